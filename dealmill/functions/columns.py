@@ -11,9 +11,14 @@ def named(**columns: Column | str) -> list[Column]:
     return [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]
 
 
+def identifier(name: str) -> str:
+    """A name as SQL must spell it, even if it has spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it has dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(identifier(name))
 
 
 def nth(constants: Iterable[str | int], number: Column | str) -> Column:

@@ -6,18 +6,21 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
-_OUTER_SPACE = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def search_form(text: Column | str) -> Column:
-    """Text in lower case without outer Unicode white space. Accents and inner white space stay."""
-    return F.lower(F.regexp_replace(text, _OUTER_SPACE, ""))
+    """Text in lower case without outer white space. Accents and inner white space stay."""
+    return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def single_spaced(text: Column | str) -> Column:
-    """Text with each run of Unicode white space replaced by one space."""
-    return F.regexp_replace(text, f"{_SPACE}+", " ")
+    """Text with each run of white space replaced by one space."""
+    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
 
 
 def non_empty(text: Column) -> Column:
@@ -25,9 +28,9 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def grams(text: Column | str, size: int, alphabet: str = ".") -> Column:
-    """Every substring of ``size`` code points from the character class ``alphabet``, repeats included."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({alphabet}{{{size}}}))."), 1)
+def grams(text: Column | str, size: int) -> Column:
+    """Every substring of ``size`` code points, repeats included."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
 
 
 def like_pattern(pattern: str) -> str:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.functions.measures import count_rows, sum_where
+from dealmill.functions.measures import count_rows
 
 WINDOW_DAYS = (1, 7, 30)
 
@@ -20,15 +20,13 @@ def approx_active_users(events: DataFrame, window_days: Sequence[int] = WINDOW_D
     The cleaned events are read once, and only one sketch per task, feature and day is shuffled.
     A theta sketch keeps the smallest hashes, so neither row order nor repeats change an estimate.
     """
-    by_day = events.dropna(subset="feature").groupBy("feature", F.col("event_timestamp").cast("date").alias("day"))
+    event_date = F.col("event_timestamp").cast("date").alias("event_date")
+    by_day = events.dropna(subset="feature").groupBy("feature", event_date)
     daily = by_day.agg(*named(events=count_rows(), users=F.theta_sketch_agg("product_user_id", _SKETCH_BITS)))
-    reaching = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(window_days) - 1))))
 
     def users_within(days: int) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(F.when(F.col("age") < days, F.col("users")), _SKETCH_BITS))
+        # A feature has one row per calendar day here, so its window is small however busy the feature is.
+        period = Window.partitionBy("feature").orderBy(F.unix_date("event_date")).rangeBetween(1 - days, 0)
+        return F.theta_sketch_estimate(F.theta_union_agg("users", _SKETCH_BITS).over(period))
 
-    windows = reaching.groupBy("feature", F.date_add("day", "age").alias("event_date")).agg(
-        sum_where(F.col("age") == 0, "events").alias("events"),
-        *(users_within(days).alias(f"users_{days}d") for days in window_days),
-    )
-    return windows.where(F.col("events") > 0)
+    return daily.withColumns({f"users_{days}d": users_within(days) for days in window_days}).drop("users")

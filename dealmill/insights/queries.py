@@ -30,19 +30,19 @@ def channel_removal_attribution(spark: SparkSession, data_dir: str, as_of: datet
 def stage_duration_percentiles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The typical and the slow stay in each stage by account segment, to find bottlenecks."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return stages.stage_duration_percentiles(snapshot.staged("stage_history"), snapshot.fct_opportunities)
+    return stages.stage_duration_percentiles(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
 def stage_moves(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How often deals advance, skip, fall back or end from each stage, by account segment."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return stages.stage_moves(snapshot.staged("stage_history"), snapshot.fct_opportunities)
+    return stages.stage_moves(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
 def stage_win_probability(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each stage's chance of ending in a win, and the open deals valued with it."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return stages.stage_win_probability(snapshot.staged("stage_history"), snapshot.fct_opportunities)
+    return stages.stage_win_probability(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
 def similar_account_names(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

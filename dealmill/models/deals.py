@@ -62,7 +62,11 @@ def with_activity(deals: DataFrame, topic_calls: DataFrame, roles: DataFrame, le
     return summarised.join(deal_lead_attribution(leads), "opp_id", "left")
 
 
+def with_account(deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add each deal's account and its segment. An unknown account counts as the largest segment."""
+    return lookup(deals, account_attributes(accounts), "account_id").withColumn("account_segment", size_segment())
+
+
 def fct_opportunities(active_deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each row of ``with_activity`` with its account. An unknown account counts as the largest segment."""
-    placed = lookup(active_deals, account_attributes(accounts), "account_id")
-    return placed.withColumn("account_segment", size_segment()).select(*DEAL_COLUMNS)
+    """Each row of ``with_activity`` with its account: one row per deal."""
+    return with_account(active_deals, accounts).select(*DEAL_COLUMNS)

@@ -67,6 +67,11 @@ class Snapshot:
         """The columns of ``fct_opportunities`` that need no other feed."""
         return deals.timed_deals(self.staged("opportunities"), self.as_of)
 
+    @cached_property
+    def placed_deals(self) -> DataFrame:
+        """``fct_opportunities`` without the columns about calls, stakeholders and leads."""
+        return deals.with_account(self.timed_deals, self.staged("accounts"))
+
     @cached_property
     def active_deals(self) -> DataFrame:
         """``fct_opportunities`` without the account's columns."""

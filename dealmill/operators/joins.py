@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_PREFILTER_KEYS = 2_000_000
+
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named keys, a null matching a null, and keep the left side's key columns."""
@@ -36,6 +38,18 @@ def not_among(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return splittable_join(rows, unwanted.select(*keys), keys, "left_anti")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_PREFILTER_KEYS) -> DataFrame:
+    """Thin out rows ahead of a shuffle: all whose key is in ``wanted`` stay, and possibly others.
+
+    ``wanted`` is counted, so it should be stored. If it is small enough, 8-byte hashes of its keys
+    are broadcast; otherwise the rows are returned as they are.
+    """
+    if wanted.count() > max_keys:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted_hash")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted_hash"), "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom), frames)

@@ -78,8 +78,9 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     left = _signatures(sets.where(F.col("left")).withColumn("level", possible_levels), "left", size_ratio)
     right = _signatures(sets.where(F.col("right")).withColumn("level", _level(size)), "right", size_ratio)
     needed = (threshold - _SLACK) * F.sqrt(F.col("left_size") * F.col("right_size"))
-    met = splittable_join(left, right, ["signature"]).where(F.least("left_reach", "right_reach") >= needed)
-    return met.select("left_id", "right_id").distinct()
+    # The optimizer doesn't see that signatures far outweigh their sets, and mustn't broadcast them.
+    met = splittable_join(left.hint("merge"), right, ["signature"])
+    return met.where(F.least("left_reach", "right_reach") >= needed).select("left_id", "right_id").distinct()
 
 
 def _level(size: Column) -> Column:

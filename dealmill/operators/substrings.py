@@ -1,10 +1,11 @@
-"""Finding the texts that may contain each of many patterns, by an equi-join.
+"""Finding the texts that contain each of many patterns, by an equi-join.
 
 A text that contains a pattern contains every literal stretch of it. So each pattern is represented
-by one such stretch, its *anchor*, and texts are joined to patterns on their own stretches of the
-same length. The anchor is as long as possible and shared by as few other patterns as possible, so
-the join grows with the amount of text rather than with patterns times texts. No match is missed;
-the caller confirms the pairs with ``contains_pattern``.
+by one such stretch, its *anchor*, and texts are joined to patterns on their own stretches of that
+size. Anchors are chosen to be long and shared by few other patterns, so the join grows with the
+amount of text rather than with patterns times texts. Each pair is then confirmed on the whole text.
+
+Stretches are cut from the UTF-8 bytes, which takes constant time anywhere in a text of any length.
 """
 
 from collections.abc import Sequence
@@ -12,63 +13,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
-from dealmill.functions.measures import count_rows
-from dealmill.functions.text import grams
+from dealmill.functions.text import contains_pattern
 from dealmill.operators.joins import lookup, splittable_join
 from dealmill.operators.ranking import first_per_key
 
 # Texts are cut up once for each anchor size in use, so only a few sizes are allowed.
-ANCHOR_SIZES = (16, 8, 4, 2, 1)
-MAX_BROADCAST_ANCHORS = 4_000_000
+ANCHOR_SIZES = (16, 10, 6, 4, 2, 1)
+MAX_BROADCAST_BYTES = 64 << 20
 
-_LITERAL = "[^%_]"
-_ANCHOR_CHOICES = 16
+# Any stretch finds the same matches, so a long pattern need only offer a few from along its longest pieces.
+_PIECES_OFFERED = 4
+_STRETCHES_PER_PIECE = 8
+_BYTES_PER_BROADCAST_ROW = 48
 
 
 def has_literal(pattern: Column) -> Column:
-    """Whether a pattern has any character that isn't a wildcard, and so can be given an anchor."""
-    return pattern.rlike(_LITERAL)
+    """Whether a pattern has any character besides the wildcards ``%`` and ``_``, and so can have an anchor."""
+    return F.btrim(pattern, F.lit("%_")) != ""
 
 
-def choose_anchors(patterns: DataFrame, column: str) -> DataFrame:
+def choose_anchors(patterns: DataFrame, pattern: str) -> DataFrame:
     """Add ``anchor_size`` and the hashed ``anchor`` to distinct patterns that satisfy ``has_literal``."""
-    pattern = F.col(column)
-    size = first_that_fits({size: pattern.rlike(f"{_LITERAL}{{{size}}}") for size in ANCHOR_SIZES})
-    stretches = F.coalesce(*(F.when(F.col("anchor_size") == n, grams(pattern, n, _LITERAL)) for n in ANCHOR_SIZES))
-    sized = patterns.withColumn("anchor_size", size).withColumn("_stretches", stretches)
-    # Any stretch finds the same matches, so a long pattern need only offer some from along its length.
-    offered = F.col("_offset") % F.ceil(F.size("_stretches") / _ANCHOR_CHOICES) == 0
-    choices = (
-        sized.select("*", F.posexplode("_stretches").alias("_offset", "_stretch"))
-        .where(offered)
-        .select(*patterns.columns, "anchor_size", F.xxhash64("_stretch").alias("anchor"))
-    )
-    crowding = choices.groupBy("anchor").agg(count_rows().alias("_crowding"))
-    return first_per_key(lookup(choices, crowding, "anchor"), [column], ["_crowding", "anchor"]).drop("_crowding")
-
-
-def anchor_hits(anchored: DataFrame, pattern: str, texts: DataFrame, text: str, text_id: str) -> DataFrame:
-    """The pairs of ``pattern`` and ``text_id`` whose text holds the pattern's anchor, possibly repeated.
+    sized = F.transform(F.split(pattern, "[%_]+"), lambda piece: F.struct(*named(n=F.octet_length(piece), text=piece)))
+    longest = F.slice(F.sort_array(sized, asc=False), 1, _PIECES_OFFERED)
+    pieces = patterns.select(pattern, F.inline(longest).alias("_bytes", "_piece")).where(F.col("_bytes") > 0)
+    pieces = pieces.withColumn("anchor_size", first_that_fits({n: F.col("_bytes") >= n for n in ANCHOR_SIZES}))
+
+    last_start = F.col("_bytes") - F.col("anchor_size") + 1
+    starts = F.sequence(F.lit(1), last_start, F.ceil(last_start / _STRETCHES_PER_PIECE).cast("int"))
+    anchor = _hashed_stretch(F.col("_piece").cast("binary"))
+    offers = pieces.withColumn("_start", F.explode(starts)).select(pattern, "anchor_size", anchor)
+    crowded = lookup(offers, offers.groupBy("anchor").count(), "anchor")
+    cost = F.col("count") / F.pow("anchor_size", 2)
+    return first_per_key(crowded, [pattern], [cost, "anchor"]).drop("count")
+
+
+def substring_join(
+    anchored: DataFrame, pattern: str, texts: DataFrame, text: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The distinct pairs of a pattern and a text that contains it, in the sense of ``contains_pattern``.
 
     ``anchored`` is read several times, so it should be stored. Rows without an anchor are ignored.
+    Patterns of as many anchor sizes as fit in ``max_broadcast_bytes`` are broadcast, so that the
+    many stretches that match nothing never leave their task. The other sizes are joined by a shuffle.
     """
-    anchored = anchored.dropna(subset="anchor")
-    counts = dict(anchored.groupBy("anchor_size").count().collect())
-    # Most stretches match no anchor. Those of sizes with few enough anchors are dropped before the shuffle.
-    screened, budget = [], MAX_BROADCAST_ANCHORS
-    for size in sorted(counts, key=counts.get):
-        budget -= counts[size]
-        if budget >= 0:
-            screened.append(size)
-    screen = F.broadcast(anchored.where(F.col("anchor_size").isin(screened)).select("anchor"))
-    stretches = _stretches(texts, text, text_id, screened).join(screen, "anchor", "left_semi")
-    stretches = stretches.unionByName(_stretches(texts, text, text_id, sorted(counts.keys() - screened)))
-    return splittable_join(stretches, anchored.select(pattern, "anchor"), ["anchor"]).select(pattern, text_id)
-
-
-def _stretches(texts: DataFrame, text: str, text_id: str, sizes: Sequence[int]) -> DataFrame:
+    anchored, texts = anchored.dropna(subset="anchor"), texts.select(text).distinct()
+    weight = F.sum(F.octet_length(pattern) + _BYTES_PER_BROADCAST_ROW)
+    weights = dict(anchored.groupBy("anchor_size").agg(weight).collect())
+    light, heavy, budget = [], [], max_broadcast_bytes
+    for size in sorted(weights, key=weights.get):
+        budget -= weights[size]
+        (light if budget >= 0 else heavy).append(size)
+
+    def patterns_of(sizes: list[int]) -> DataFrame:
+        return anchored.where(F.col("anchor_size").isin(sizes)).select(pattern, "anchor")
+
+    hits = _stretches(texts, text, light).join(F.broadcast(patterns_of(light)), "anchor").select(pattern, text)
+    if heavy:
+        # A hash stands in for the text on the way. The hints keep the optimizer, which doesn't see
+        # that the stretches far outweigh their texts, from broadcasting them.
+        hashed = texts.withColumn("_text_hash", F.xxhash64(text))
+        stretches = _stretches(hashed, text, heavy).select("_text_hash", "anchor").hint("merge")
+        met = splittable_join(stretches, patterns_of(heavy), ["anchor"]).hint("merge")
+        hits = hits.union(splittable_join(met, hashed, ["_text_hash"]).select(pattern, text))
+    return hits.where(contains_pattern(F.col(text), F.col(pattern))).distinct()
+
+
+def _stretches(texts: DataFrame, text: str, sizes: Sequence[int]) -> DataFrame:
+    """Each text once for every stretch of every given size, with that stretch's hash as ``anchor``."""
     if not sizes:
-        return texts.select(text_id, F.lit(None).cast("bigint").alias("anchor")).limit(0)
-    cut = texts.select(text_id, F.explode(F.concat(*(grams(text, size) for size in sizes))).alias("_stretch"))
-    return cut.select(text_id, F.xxhash64("_stretch").alias("anchor"))
+        return texts.limit(0).withColumn("anchor", F.lit(None).cast("bigint"))
+    sized = texts.withColumn("_encoded", F.col(text).cast("binary")).withColumn("anchor_size", F.explode(F.lit(sizes)))
+    last_start = F.length("_encoded") - F.col("anchor_size") + 1
+    cut = sized.where(last_start >= 1).withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+    return cut.select(*texts.columns, _hashed_stretch(F.col("_encoded")))
+
+
+def _hashed_stretch(encoded: Column) -> Column:
+    return F.xxhash64(F.substring(encoded, F.col("_start"), F.col("anchor_size"))).alias("anchor")

@@ -1,7 +1,5 @@
 """From a table of search strings to a draft for each, in one job."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,32 +7,29 @@ from dealmill.functions.labels import first_that_fits
 from dealmill.operators.joins import lookup
 from dealmill.outreach.context import account_highlights
 from dealmill.outreach.drafts import Templates, draft
-from dealmill.search.requests import classify
-from dealmill.search.resolution import resolve
+from dealmill.search.matching import PreparedSearches
+from dealmill.search.resolution import Resolver
 from dealmill.sources.scratch import pin
 
+_ANSWER_COLUMNS = """
+    search_text input_type status account_id account_name confidence opening_rule opening_facts reason_rule email_text
+""".split()
+
 
 def draft_for_searches(
-    searches: DataFrame,
-    marts: Mapping[str, DataFrame],
-    staging: Mapping[str, DataFrame],
-    templates: Templates = Templates(),
+    searches: PreparedSearches, resolver: Resolver, templates: Templates = Templates()
 ) -> DataFrame:
     """One row per distinct ``search_text``, with its best candidate account and that account's email.
 
     The status is ``no_match`` without a candidate, ``no_context`` if the candidate isn't a known,
     named account, and otherwise ``drafted``. Each account is drafted once, however many searches find it.
     """
-    requests = classify(searches)
-    candidates = resolve(requests, marts, staging).where(F.col("candidate_rank") == 1)
+    candidates = resolver.resolve(searches).where(F.col("candidate_rank") == 1)
     best = pin(candidates.select("search_text", "account_id", "account_name", "confidence"))
-    drafts = draft(account_highlights(marts, best), templates)
-    answered = lookup(requests.join(best, "search_text", "left"), drafts, "account_id")
+    drafts = draft(account_highlights(resolver.marts, best), templates)
+    answered = lookup(searches.requests.join(best, "search_text", "left"), drafts, "account_id")
 
     matched = F.isnotnull("confidence")
     status = F.coalesce("status", first_that_fits({"no_context": matched}, "no_match"))
     email_text = F.coalesce("email_text", F.when(matched, templates.no_information))
-    return answered.withColumns({"status": status, "email_text": email_text}).select(
-        *("search_text", "input_type", "status", "account_id", "account_name", "confidence"),
-        *("opening_rule", "opening_facts", "reason_rule", "email_text"),
-    )
+    return answered.withColumns({"status": status, "email_text": email_text}).select(*_ANSWER_COLUMNS)

@@ -9,7 +9,7 @@ from dealmill.models.snapshot import Snapshot
 from dealmill.outreach import context
 from dealmill.outreach.batch import draft_for_searches
 from dealmill.outreach.drafts import draft
-from dealmill.search.requests import typed_searches
+from dealmill.search.resolution import prepare_snapshot
 from dealmill.sources.scratch import scratch_path
 from dealmill.sources.store import TableStore
 from dealmill.vocabulary import DEFAULT_AS_OF
@@ -50,5 +50,4 @@ def draft_emails(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
 
 def outreach_batch(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """For every typed company name and sign-up email: the account it means and an email to that account."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return draft_for_searches(typed_searches(snapshot.raw), snapshot.marts(), snapshot.staging())
+    return draft_for_searches(*prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import Warehouse
-from dealmill.sources.audit import column_profile, table_sizes, with_distinct_counts
+from dealmill.sources.audit import column_profile, table_sizes, value_profile
 from dealmill.sources.csv_feeds import read_csv
 from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
 
@@ -42,8 +42,7 @@ def load_feeds(
 
 def load_audit(warehouse: Warehouse) -> DataFrame:
     """What arrived: per feed and column of the raw layer, its rows, nulls, distinct values and characters."""
-    raw = dict(warehouse.raw.latest())
-    measured = with_distinct_counts(column_profile(raw), raw).withColumnRenamed("table_name", "feed")
+    measured = value_profile(warehouse.raw.latest()).withColumnRenamed("table_name", "feed")
     return measured.select("feed", "column_name", "row_count", "null_count", "distinct_count", "total_chars")
 
 

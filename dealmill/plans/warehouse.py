@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmill.functions.columns import identifier
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.folders import Folder
@@ -70,4 +71,4 @@ class Warehouse:
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose tables to the session's SQL under their names, without storing anything."""
     for name, table in tables.items():
-        table.createOrReplaceTempView(f"`{name}`")
+        table.createOrReplaceTempView(identifier(name))

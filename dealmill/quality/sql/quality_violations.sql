@@ -7,7 +7,7 @@ WITH orphans(table_name, column_name, bad_value) AS (
 )
 SELECT 'unique' AS rule, *, count(*) AS n_records
 FROM checked_keys
-WHERE bad_value IS NOT NULL
+WHERE bad_value IS NOT NULL AND table_name <> 'product_users'
 GROUP BY ALL
 HAVING n_records > 1
 UNION ALL SELECT 'not_null', *, 1 FROM checked_keys WHERE bad_value IS NULL

@@ -29,12 +29,12 @@ def monthly_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 
 def segment_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Open amount, won revenue and deal size by account segment."""
-    return overview.segment_deals(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities)
+    return overview.segment_deals(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
 def region_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Open amount and won revenue by sales region."""
-    return overview.region_deals(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities)
+    return overview.region_deals(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
 def win_loss(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -44,7 +44,7 @@ def win_loss(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 
 def win_rate_segment(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The win rate of each account segment."""
-    return outcomes.win_rate_segment(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities)
+    return outcomes.win_rate_segment(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
 def loss_reasons(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -105,7 +105,7 @@ def source_win_rate(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
 
 def velocity_by_segment(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Time to win and to lose by account segment."""
-    return forecast.velocity_by_segment(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities)
+    return forecast.velocity_by_segment(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
 def funnel_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -1,14 +1,14 @@
 """Discovering the searchable columns of any set of tables from their names."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import nth, quoted
-from dealmill.functions.measures import count_rows
+from dealmill.functions.columns import named, nth, quoted
 from dealmill.operators.joins import union_all
 
 
@@ -52,30 +52,40 @@ class SearchableColumns:
     """The columns that have a role, numbered in discovery order. Rows carry just that number, as ``column``."""
 
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
-        self.columns = [column for column in discover_columns(tables) if column.role]
-        self.tables = {name: tables[name] for name in dict.fromkeys(column.table for column in self.columns)}
-        if not self.columns:
+        self._tables = tables
+        self._columns = [column for column in discover_columns(tables) if column.role]
+        if not self._columns:
             raise ValueError(f"none of the tables {sorted(tables)} has a searchable column")
 
-    def cells(self, table: str, *record_fields: Column) -> DataFrame:
-        """One row per non-null searchable value of a table, as ``matched_value`` and lower-cased as ``value_text``."""
-        own = {number: column for number, column in enumerate(self.columns) if column.table == table}
-        values = F.array(*(quoted(column.name).cast("string") for column in own.values()))
-        records = self.tables[table].select(*record_fields, values.alias("values"))
-        cells = records.select("*", F.posexplode("values").alias("column", "matched_value"))
-        cells = cells.drop("values").dropna(subset="matched_value")
-        return cells.withColumns({"column": F.col("column") + min(own), "value_text": F.lower("matched_value")})
-
-    def attribute(self, name: str) -> Column:
-        """A field of the ``TableColumn`` that a row's ``column`` stands for."""
-        return nth((getattr(column, name) for column in self.columns), "column")
+    def records(self, fields_of: Callable[[DataFrame], list[Column]] = lambda table: []) -> DataFrame:
+        """The rows of all tables in one shape: the given fields, and the searchable values as an array."""
+        shaped = []
+        for name, own in groupby(enumerate(self._columns), key=lambda numbered: numbered[1].table):
+            numbers, columns = zip(*own)
+            values = F.array(*(quoted(column.name).cast("string") for column in columns))
+            table = self._tables[name]
+            shaped.append(table.select(*fields_of(table), *named(first_column=F.lit(numbers[0]), values=values)))
+        return union_all(shaped)
+
+    @staticmethod
+    def cells(records: DataFrame) -> DataFrame:
+        """One row per non-null value of the records, as ``matched_value`` and in lower case as ``value_text``."""
+        cells = records.select("*", F.posexplode("values").alias("offset", "matched_value"))
+        derived = {"column": F.col("first_column") + F.col("offset"), "value_text": F.lower("matched_value")}
+        return cells.dropna(subset="matched_value").withColumns(derived).drop("values", "first_column", "offset")
+
+    def origin(self) -> dict[str, Column]:
+        """The table, name, position and role that a row's ``column`` stands for."""
+        return {
+            "table_name": nth((column.table for column in self._columns), "column"),
+            "column_name": nth((column.name for column in self._columns), "column"),
+            "position": nth((column.position for column in self._columns), "column"),
+            "role": nth((column.role for column in self._columns), "column"),
+        }
 
 
 def searchable_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct value that a search can find in the tables, with its column, role and number of rows."""
     searchable = SearchableColumns(tables)
-    cells = union_all(searchable.cells(table) for table in searchable.tables)
-    counted = cells.groupBy("column", "value_text").agg(count_rows().alias("row_count"))
-    described = {"table_name": "table", "column_name": "name", "position": "position", "role": "role"}
-    origin = (searchable.attribute(attribute).alias(name) for name, attribute in described.items())
-    return counted.select(*origin, "value_text", "row_count")
+    counted = searchable.cells(searchable.records()).groupBy("column", "value_text").count()
+    return counted.select(*named(**searchable.origin(), value_text="value_text", row_count="count"))

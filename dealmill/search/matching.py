@@ -1,23 +1,26 @@
 """Finding the records that each search matches.
 
 Emails and ids must equal a value. A name may occur anywhere in it, with ``%`` for any run of
-characters and ``_`` for any one. Only the best few records per search and column count, so the
-index keeps only as many per value, which also stops a common value from multiplying matches.
+characters and ``_`` for any one. Searches are first paired with the *distinct* values that they
+match, and only then are records fetched. As just the best few records per search and column count,
+no more are fetched per value, which stops a common value from multiplying matches.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from dealmill.concurrency import run_together
 from dealmill.functions.columns import named, quoted
-from dealmill.functions.text import contains_pattern, non_empty
-from dealmill.operators.joins import splittable_join, union_all
+from dealmill.functions.text import non_empty
+from dealmill.operators.joins import prefilter, splittable_join, union_all
 from dealmill.operators.ranking import top_per_key
-from dealmill.operators.substrings import anchor_hits, choose_anchors, has_literal
+from dealmill.operators.substrings import choose_anchors, has_literal, substring_join
 from dealmill.search.catalog import SearchableColumns
-from dealmill.search.requests import input_type
+from dealmill.search.requests import classify, input_type
 from dealmill.sources.scratch import pin
 
 MATCHES_PER_COLUMN = 10
@@ -31,40 +34,64 @@ LABEL_FIELDS = ("first_name", "last_name", "email", "company", "name", "account_
 _RECORD_ORDER = ("record_id", "usage_month", "account_id", "matched_record", "matched_value")
 
 
-class RecordIndex:
-    """The searchable values of some tables with the first ``k`` records of each, stored for any number of searches."""
+@dataclass(frozen=True)
+class PreparedSearches:
+    """Searches stored in the form in which they are matched.
 
-    def __init__(self, tables: Mapping[str, DataFrame], k: int = MATCHES_PER_COLUMN) -> None:
-        self.k = k
-        self.searchable = SearchableColumns(tables)
-        cells = union_all(
-            self.searchable.cells(name, *_record_fields(table)) for name, table in self.searchable.tables.items()
-        )
-        entries = top_per_key(cells, ["value_text", "column"], _RECORD_ORDER, k, "value_rank")
-        self._entries = pin(entries.withColumn("value_hash", F.xxhash64("value_text")))
-
-    def match(self, searches: DataFrame) -> DataFrame:
-        """The first ``k`` records per row of ``prepare_searches`` and column, exact ones first."""
-        value, text = F.col("search_value"), F.col("value_text")
-        distinct_values = self._entries.where(F.col("value_rank") == 1)
-        candidates = union_all(
-            [
-                searches.select(value, F.xxhash64(value).alias("value_hash")),
-                anchor_hits(searches, "search_value", distinct_values, "value_text", "value_hash"),
-                self._wildcard_candidates(searches),
-            ]
-        )
-        paired = splittable_join(candidates.distinct(), self._entries, ["value_hash"])
-        matches = paired.withColumns({"is_exact": value == text, "input_type": input_type()}).where(
-            F.col("is_exact") | ((F.col("input_type") == "name") & contains_pattern(text, value))
-        )
-        slim = matches.drop("value_hash", "value_text", "value_rank")
-        best = top_per_key(slim, ["search_value", "column"], [F.desc("is_exact"), *_RECORD_ORDER], self.k, "match_rank")
-        origin = {"table_name": "table", "column_name": "name", "role": "role"}
-        return best.withColumns({name: self.searchable.attribute(attribute) for name, attribute in origin.items()})
+    Attributes:
+        requests: The result of ``classify``, one row per spelling.
+        values: One row per distinct ``search_value``, with an anchor for each name that can have one.
+    """
+
+    requests: DataFrame
+    values: DataFrame
+
+    @classmethod
+    def of(cls, searches: DataFrame) -> "PreparedSearches":
+        """Prepare any table with a ``search_text`` column."""
+        requests = pin(classify(searches))
+        anchorable = (F.col("input_type") == "name") & has_literal(F.col("search_value"))
+        names, others = (requests.where(which).select("search_value").distinct() for which in (anchorable, ~anchorable))
+        return cls(requests, pin(choose_anchors(names, "search_value").unionByName(others, allowMissingColumns=True)))
+
+    def for_each_spelling(self, results: DataFrame) -> DataFrame:
+        """Give every ``search_text`` the results of its ``search_value``."""
+        return splittable_join(results, self.requests.select("search_text", "search_value"), ["search_value"])
+
+
+class SearchableRecords:
+    """The records of some tables, reduced to their searchable values, their account and their label.
 
-    def _wildcard_candidates(self, searches: DataFrame) -> DataFrame:
-        """Candidates for searches without any literal character, the empty one included.
+    Args:
+        stored: Whether to write the reduced records down. A search reads them up to three times, so
+            this pays when the tables are costly to compute, and not when they are stored already.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], stored: bool = False) -> None:
+        self._columns = SearchableColumns(tables)
+        records = self._columns.records(_record_fields)
+        self._cells = self._columns.cells(pin(records) if stored else records)
+
+    def match(self, searches: DataFrame, k: int = MATCHES_PER_COLUMN) -> DataFrame:
+        """The first ``k`` records per column for each row of ``PreparedSearches.values``, exact ones first."""
+        found = run_together(
+            searches.sparkSession, lambda: self._by_value(searches, k), lambda: self._by_length(searches, k)
+        )
+        matches = union_all(part for part in found if part is not None)
+        judged = matches.withColumn("is_exact", F.col("search_value") == F.col("value_text")).drop("value_text")
+        best = top_per_key(judged, ["search_value", "column"], [F.desc("is_exact"), *_RECORD_ORDER], k, "match_rank")
+        return best.withColumns({"input_type": input_type(), **self._columns.origin()})
+
+    def _by_value(self, searches: DataFrame, k: int) -> DataFrame:
+        """The records whose value equals a search or contains one that has an anchor."""
+        contained = substring_join(searches, "search_value", self._cells, "value_text")
+        equal = searches.select("search_value", *named(value_text="search_value"))
+        pairs = pin(contained.where("search_value != value_text").union(equal))
+        records = _first_records(prefilter(self._cells, pairs, "value_text"), "value_text", k)
+        return splittable_join(records, pairs, ["value_text"])
+
+    def _by_length(self, searches: DataFrame, k: int) -> DataFrame | None:
+        """The inexact matches of searches made of wildcards alone, the empty one included.
 
         Such a search matches every value with at least as many characters as it has ``_``. So the
         best records are found once per needed length, among the best records of each actual length.
@@ -73,31 +100,19 @@ class RecordIndex:
         wildcards = searches.where(~has_literal(F.col("search_value"))).select("search_value", needed)
         longest = wildcards.agg(F.max("length")).first()[0]
         if longest is None:
-            return wildcards.select("search_value", F.lit(None).cast("bigint").alias("value_hash"))
-
-        def best_per_length(entries: DataFrame) -> DataFrame:
-            return top_per_key(entries, ["length", "column"], _RECORD_ORDER, self.k, "value_rank")
-
-        of_length = best_per_length(self._entries.withColumn("length", F.least(F.length("value_text"), F.lit(longest))))
-        long_enough = best_per_length(of_length.withColumn("length", F.explode(F.sequence(F.lit(0), "length"))))
-        return splittable_join(wildcards, long_enough.select("length", "value_hash"), ["length"]).drop("length")
-
-
-def prepare_searches(requests: DataFrame) -> DataFrame:
-    """Store the distinct values of classified requests, with an anchor for each name that can have one."""
-    distinct = requests.select("search_value").distinct()
-    anchorable = (input_type() == "name") & has_literal(F.col("search_value"))
-    anchored = choose_anchors(distinct.where(anchorable), "search_value")
-    return pin(anchored.unionByName(distinct.where(~anchorable), allowMissingColumns=True))
+            return None
+        measured = self._cells.withColumn("length", F.least(F.length("value_text"), F.lit(longest)))
+        offered = _first_records(measured, "length", k).withColumn("length", F.explode(F.sequence(F.lit(0), "length")))
+        matches = splittable_join(wildcards, _first_records(offered, "length", k), ["length"])
+        return matches.where("search_value != value_text").drop("length")
 
 
-def for_each_request(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """Give every spelling in ``requests`` the results of its ``search_value``."""
-    return splittable_join(results, requests.select("search_text", "search_value"), ["search_value"])
+def _first_records(cells: DataFrame, key: str, k: int) -> DataFrame:
+    return top_per_key(cells, [key, "column"], _RECORD_ORDER, k, "_rank").drop("_rank")
 
 
 def _record_fields(table: DataFrame) -> list[Column]:
-    """What the index keeps of a record: its place in the order, its account and its label."""
+    """What a match shows of its record: its place in the order, its account and its label."""
     present = {name.lower() for name in table.columns}
     first = table.schema[0]
 

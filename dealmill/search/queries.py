@@ -8,13 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.concurrency import run_together
 from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import union_all
 from dealmill.search.catalog import searchable_values
-from dealmill.search.matching import RecordIndex, for_each_request, prepare_searches
 from dealmill.search.requests import classify, typed_searches
-from dealmill.search.resolution import link_accounts, resolve, score_matches
+from dealmill.search.resolution import link_accounts, prepare_snapshot, score_matches
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.vocabulary import DEFAULT_AS_OF
 
@@ -35,27 +33,24 @@ def search_index(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
 
 def match_records(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The best ten mart records per search and column."""
-    matches = _mart_matches(Snapshot.from_folder(spark, data_dir, as_of))
+    matches = _mart_matches(spark, Snapshot.from_folder(spark, data_dir, as_of))
     return matches.select(*_MATCH_KEY, "role", "record_id", "usage_month", "matched_value", "is_exact")
 
 
 def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The matched mart records that lead to an account, each with a confidence, a reason and a label."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    scored = score_matches(link_accounts(_mart_matches(snapshot), snapshot.dim_accounts))
+    scored = score_matches(link_accounts(_mart_matches(spark, snapshot), snapshot.dim_accounts))
     details = ("account_id", "account_name", "confidence", "reason", "matched_value", "matched_record")
     return scored.select(*_MATCH_KEY, *details)
 
 
 def resolve_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each search's ranked candidate accounts, from the marts or else from staging."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return resolve(classify(typed_searches(snapshot.raw)), snapshot.marts(), snapshot.staging())
+    searches, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of))
+    return resolver.resolve(searches)
 
 
-def _mart_matches(snapshot: Snapshot) -> DataFrame:
-    requests = classify(typed_searches(snapshot.raw))
-    searches, index = run_together(
-        requests.sparkSession, lambda: prepare_searches(requests), lambda: RecordIndex(snapshot.marts())
-    )
-    return for_each_request(requests, index.match(searches))
+def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+    searches, resolver = prepare_snapshot(spark, snapshot)
+    return searches.for_each_spelling(resolver.mart_records.match(searches.values))

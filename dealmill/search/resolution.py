@@ -2,20 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealmill.concurrency import run_together
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
+from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import lookup, not_among
-from dealmill.search.matching import (
-    ACCOUNT_ID_FIELDS,
-    ACCOUNT_NAME_FIELDS,
-    RecordIndex,
-    for_each_request,
-    prepare_searches,
-)
+from dealmill.search.matching import ACCOUNT_ID_FIELDS, ACCOUNT_NAME_FIELDS, PreparedSearches, SearchableRecords
+from dealmill.search.requests import typed_searches
 from dealmill.sources.scratch import pin
 
 # The points that add up to a match's confidence: for how it matched, for an input type that meets
@@ -79,26 +75,40 @@ def rank_candidates(scored: DataFrame) -> DataFrame:
     return placed.where(F.col("_place") == 1).withColumn("candidate_rank", rank).drop("_earliest", "_place")
 
 
-def resolve(requests: DataFrame, marts: Mapping[str, DataFrame], staging: Mapping[str, DataFrame]) -> DataFrame:
-    """The ranked candidate accounts of classified requests. A request without any gets no row.
+class Resolver:
+    """Resolves searches against the marts and, where they find no candidate there, against staging.
 
-    The marts are searched first, and staging only for the searches that found no candidate there.
+    Args:
+        lazy_marts: Whether the marts are computed on reading rather than stored.
     """
-    searches, mart_index, staging_index = run_together(
-        requests.sparkSession,
-        lambda: prepare_searches(requests),
-        lambda: RecordIndex(_linkable(marts)),
-        lambda: RecordIndex(_linkable(staging)),
-    )
 
-    def search(layer: str, index: RecordIndex, wanted: DataFrame) -> DataFrame:
-        scored = score_matches(link_accounts(index.match(wanted), marts["dim_accounts"]))
+    def __init__(
+        self, marts: Mapping[str, DataFrame], staging: Mapping[str, DataFrame], lazy_marts: bool = False
+    ) -> None:
+        self.marts = marts
+        self.mart_records = SearchableRecords(_linkable(marts), stored=lazy_marts)
+        self._staging = staging
+
+    def resolve(self, searches: PreparedSearches) -> DataFrame:
+        """The ranked candidate accounts of each ``search_text``. A search without any gets no row."""
+        found = pin(self._candidates("marts", self.mart_records, searches.values))
+        unresolved = pin(not_among(searches.values, found.where(F.col("candidate_rank") == 1), ["search_value"]))
+        fallback = self._candidates("staging", SearchableRecords(_linkable(self._staging)), unresolved)
+        return searches.for_each_spelling(found.unionByName(fallback)).select("search_text", *_CANDIDATE_COLUMNS)
+
+    def _candidates(self, layer: str, records: SearchableRecords, values: DataFrame) -> DataFrame:
+        scored = score_matches(link_accounts(records.match(values), self.marts["dim_accounts"]))
         return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *_CANDIDATE_COLUMNS)
 
-    found = pin(search("marts", mart_index, searches))
-    unresolved = pin(not_among(searches, found.where(F.col("candidate_rank") == 1), ["search_value"]))
-    candidates = found.unionByName(search("staging", staging_index, unresolved))
-    return for_each_request(requests, candidates).select("search_text", *_CANDIDATE_COLUMNS)
+
+def prepare_snapshot(spark: SparkSession, snapshot: Snapshot) -> tuple[PreparedSearches, Resolver]:
+    """A snapshot's own typed searches, and a resolver over its models, for working without a warehouse."""
+    searches, resolver = run_together(
+        spark,
+        lambda: PreparedSearches.of(typed_searches(snapshot.raw)),
+        lambda: Resolver(snapshot.marts(), snapshot.staging(), lazy_marts=True),
+    )
+    return searches, resolver
 
 
 def _linkable(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column doubles the time it takes to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat more plans than the default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import named, nth, quoted
-from dealmill.functions.measures import count_rows, or_zero
+from dealmill.functions.columns import identifier, named, nth
+from dealmill.functions.measures import or_zero, sum_where
 from dealmill.operators.joins import union_all
 from dealmill.sources.literals import literal_table
 
@@ -36,41 +36,64 @@ def table_sizes(tables: Mapping[str, DataFrame], totals: Mapping[str, str] | Non
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: its position and type, the table's rows, its nulls and, for text, its characters."""
-    return union_all(_profile(name, table) for name, table in tables.items())
+    """Per table and column: its position and type, the table's rows and the column's nulls. Nothing is shuffled."""
+    layout = _Layout(tables)
 
+    def counted(name: str) -> DataFrame:
+        table = layout.tables[name]
+        filled = ", ".join(f"count({identifier(column)})" for column in table.columns)
+        return table.selectExpr(f"{layout.first[name]} AS first", "count(*) AS rows", f"array({filled}) AS filled")
 
-def with_distinct_counts(profile: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the exact number of distinct values to each row of ``column_profile``, in one shuffle for all columns."""
-    cells = union_all(
-        table.select(
-            F.lit(number).alias("number"),
-            F.posexplode(F.array(*(quoted(name).cast("string") for name in table.columns))).alias("place", "value"),
-        )
-        for number, table in enumerate(tables.values())
-    )
-    counts = cells.groupBy("number", "place").agg(F.count_distinct("value").alias("distinct_count"))
-    labelled = counts.select(*named(table_name=nth(tables, "number"), position=F.col("place") + 1), "distinct_count")
-    joined = profile.join(labelled, ["table_name", "position"], "left")
-    return joined.withColumn("distinct_count", or_zero("distinct_count"))
-
-
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    names, types = zip(*table.dtypes)
-    lengths = [
-        or_zero(F.sum(F.length(quoted(column)))) if data_type == "string" else F.lit(None).cast("bigint")
-        for column, data_type in zip(names, types)
-    ]
-    filled = [F.count(quoted(column)) for column in names]
-    measured = table.agg(*named(row_count=count_rows(), filled=F.array(*filled), chars=F.array(*lengths)))
-    return measured.select("row_count", "chars", F.posexplode("filled").alias("place", "filled")).select(
-        *named(
-            table_name=F.lit(name),
-            column_name=nth(names, "place"),
-            position=F.col("place") + 1,
-            data_type=nth(types, "place"),
-            row_count="row_count",
-            null_count=F.col("row_count") - F.col("filled"),
-            total_chars=F.get("chars", "place"),
+    cells = union_all(map(counted, tables)).select("first", "rows", F.posexplode("filled").alias("offset", "filled"))
+    return cells.select(*layout.labels(), *named(row_count="rows", null_count=F.col("rows") - F.col("filled")))
+
+
+def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``column_profile`` with each column's exact number of distinct values and, for text, its characters.
+
+    All columns of all tables share one scan and one shuffle, of their distinct values.
+    """
+    layout = _Layout(tables)
+
+    def cells(name: str) -> DataFrame:
+        # Whole numbers, the bulk of the cells, are compared as they are and everything else as text.
+        slots = (
+            f"{identifier(column)}, string(NULL)" if kind == "bigint" else f"bigint(NULL), string({identifier(column)})"
+            for column, kind in layout.tables[name].dtypes
         )
-    )
+        rows = ", ".join(f"{offset}, {values}" for offset, values in enumerate(slots))
+        stack = f"stack({len(layout.tables[name].columns)}, {rows}) AS (offset, number, text)"
+        return layout.tables[name].selectExpr(f"{layout.first[name]} AS first", stack)
+
+    tallies = union_all(map(cells, tables)).groupBy("first", "offset", "number", "text").count()
+    has_value = F.isnotnull("number") | F.isnotnull("text")
+    measures = {
+        "row_count": F.sum("count"),
+        "null_count": sum_where(~has_value, "count"),
+        "distinct_count": F.count_if(has_value),
+        "total_chars": or_zero(F.sum(F.length("text") * F.col("count"))),
+    }
+    by_column = tallies.unionByName(layout.zero_counts(), allowMissingColumns=True).groupBy("first", "offset")
+    profile = by_column.agg(*named(**measures)).select(*layout.labels(), *measures)
+    return profile.withColumn("total_chars", F.when(F.col("data_type") == "string", F.col("total_chars")))
+
+
+class _Layout:
+    """The columns of several tables in one list, each found by its table's ``first`` place and its ``offset``."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+        self.tables = dict(tables)
+        self.first: dict[str, int] = {}
+        self._columns: list[tuple[str, str, str]] = []
+        for name, table in self.tables.items():
+            self.first[name] = len(self._columns)
+            self._columns += [(name, column, data_type) for column, data_type in table.dtypes]
+
+    def labels(self) -> list[Column]:
+        table, column, data_type = (nth(part, F.col("first") + F.col("offset")) for part in zip(*self._columns))
+        return named(table_name=table, column_name=column, position=F.col("offset") + 1, data_type=data_type)
+
+    def zero_counts(self) -> DataFrame:
+        """A count of 0 for every column, which keeps the columns of empty tables in a result."""
+        rows = [(self.first[name], place - self.first[name], 0) for place, (name, _, _) in enumerate(self._columns)]
+        return literal_table(next(iter(self.tables.values())).sparkSession, "first int, offset int, count bigint", rows)

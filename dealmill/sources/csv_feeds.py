@@ -1,30 +1,32 @@
-"""Reading CSV feeds without changing a character, with declared or deduced column types.
+"""Reading CSV feeds with declared or deduced column types.
 
-A feed is a file or a folder of files in UTF-8, each with a header, standard quoting, and one kind
-of line end throughout. Fields are read as text and converted here, because Spark's own conversion
-accepts more than the written forms below and ties timestamps to the session's time zone.
+Fields are read as text and converted here, because Spark's own conversion accepts more than the
+written forms below, and its deduction ties timestamps to the session's time zone.
 """
 
-import csv
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from dealmill.functions.columns import quoted
+from dealmill.functions.labels import first_that_fits
+from dealmill.sources.csv_text import FeedError, read_fields
 
-# How a value of each type is written, in the order in which types are tried. Anything is a string.
-WRITTEN_FORMS = {
+# The types that can be deduced, in the order in which they are tried. Anything is a string.
+DEDUCIBLE_TYPES = ("boolean", "bigint", "double", "date", "timestamp_ntz")
+
+# How values are written, for the types whose cast accepts more than that.
+_WRITTEN_FORMS = {
     "boolean": r"(?i:true|false)",
-    "bigint": r"[+-]?\d+",
     "double": r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))",
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?",
 }
-
-
-class FeedError(ValueError):
-    """A feed can't be loaded as it was delivered."""
+# A value of the first type is also one of the second.
+_WIDER_TYPES = {"bigint": "double", "date": "timestamp_ntz"}
+_SCREENING_ROWS = 1000
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     With a schema, a wrong header raises ``FeedError`` and a row or value that doesn't fit fails the
     job that reads it. Without one, types are deduced from all values in one extra pass.
     """
-    fields = _read_fields(spark, path)
+    fields = read_fields(spark, path)
     if schema is None:
         types = infer_types(fields)
     else:
@@ -44,40 +46,33 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def infer_types(fields: DataFrame) -> dict[str, str]:
-    """For each text column, the first type whose written form fits all its values; string without values."""
-    bits = {data_type: 1 << place for place, data_type in enumerate(WRITTEN_FORMS)}
-
-    def forms_that_fit(text: Column) -> Column:
-        fits = (F.when(_parsed(text, data_type).isNull(), 0).otherwise(bit) for data_type, bit in bits.items())
-        return F.when(text.isNotNull(), sum(fits))
-
-    common = fields.agg(*(F.bit_and(forms_that_fit(quoted(name))) for name in fields.columns)).first()
-    return {
-        name: next((data_type for data_type, bit in bits.items() if bit & (fitting or 0)), "string")
-        for name, fitting in zip(fields.columns, common)
-    }
+    """For each text column, the first type that fits all its values; string without values."""
+    # A type that a few rows rule out needn't be tried on the rest, which spares most of the tests.
+    screened = _fitting_types(fields.limit(_SCREENING_ROWS), dict.fromkeys(fields.columns, DEDUCIBLE_TYPES))
+    fitting = _fitting_types(fields, {name: screened.get(name, DEDUCIBLE_TYPES) for name in fields.columns})
+    return {name: next(iter(fitting.get(name, ())), "string") for name in fields.columns}
 
 
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    header, line_end = _read_header(spark, path)
-    # With the line end stated, Spark leaves line breaks inside quotes as they are.
-    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "lineSep": line_end}
-    all_text = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.schema(all_text).options(**options, multiLine=True).csv(path)
+def _fitting_types(fields: DataFrame, candidates: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    """For each column that has values, those of its candidate types that fit them all."""
+    bits = {data_type: 1 << place for place, data_type in enumerate(DEDUCIBLE_TYPES)}
 
+    def fitting_bits(name: str) -> Column:
+        text = quoted(name)
+        rules = {bits[t] | bits[_WIDER_TYPES.get(t, t)]: _parsed(text, t).isNotNull() for t in candidates[name]}
+        return F.bit_and(F.when(text.isNotNull(), first_that_fits(rules, 0)))
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end of one of the files. Spark holds the other files to them."""
-    first = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
-    if first is None or not first.value.strip():
-        raise FeedError(f"{path} has no header")
-    return next(csv.reader([first.value])), "\r\n" if first.value.endswith("\r") else "\n"
+    common = dict(zip(candidates, fields.agg(*map(fitting_bits, candidates)).first()))
+    return {name: [t for t in candidates[name] if bits[t] & fit] for name, fit in common.items() if fit is not None}
 
 
 def _parsed(text: Column, data_type: str) -> Column:
     """The value, or null if the text isn't one of that type."""
     value = text.try_cast(data_type)
-    return F.when(text.rlike(rf"\A{WRITTEN_FORMS[data_type]}\z"), value) if data_type in WRITTEN_FORMS else value
+    if data_type == "bigint":
+        # This cast is strict but for padding, so the commonest type gets by without a regular expression.
+        return F.when(text == F.trim(text), value)
+    return F.when(text.rlike(rf"\A{_WRITTEN_FORMS[data_type]}\z"), value) if data_type in _WRITTEN_FORMS else value
 
 
 def _converted(name: str, data_type: str) -> Column:

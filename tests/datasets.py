@@ -1,5 +1,6 @@
 """Variants of the given feeds that stress the rules."""
 
+import csv
 import random
 from datetime import datetime
 from pathlib import Path
@@ -64,3 +65,11 @@ def _disturb(row: dict, fields: list[pa.Field], hot: dict[str, int], chance: ran
         elif draw < 0.45 and field.name in hot:
             changed[field.name] = hot[field.name]
     return changed
+
+
+def write_csv_feeds(source: Path, target: Path) -> None:
+    """Render the feeds as the CSV files that an export would deliver."""
+    for feed in FEED_SCHEMAS:
+        table = pq.read_table(source / f"{feed}.parquet")
+        with (target / f"{feed}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([table.column_names, *(row.values() for row in table.to_pylist())])
