@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,8 +34,8 @@ def run_each(
             raise
 
     with ThreadPoolExecutor(workers) as pool:
-        # Each call gets its own copy of the caller's job group and scheduler pool.
-        futures = {key: pool.submit(inheritable_thread_target(spark)(guarded), key) for key in keys}
+        # Each call gets its own copy of the caller's context, job group and scheduler pool.
+        futures = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(guarded), key) for key in keys}
     return {key: future.result() for key, future in futures.items()}
 
 

@@ -9,7 +9,7 @@ from dealmill.functions.text import search_form, single_spaced
 from dealmill.operators.components import connected_components, links_by_shared_value
 from dealmill.operators.joins import among, lookup, splittable_join, union_all
 from dealmill.operators.ranking import top_per_key
-from dealmill.operators.similarity import similar_texts
+from dealmill.operators.similarity import nearest_texts
 
 
 def similar_account_names(leads: DataFrame, accounts: DataFrame, threshold: float = 0.8, k: int = 3) -> DataFrame:
@@ -19,7 +19,7 @@ def similar_account_names(leads: DataFrame, accounts: DataFrame, threshold: floa
     """
     companies = leads.select("company").dropna().distinct().withColumn("text", single_spaced(search_form("company")))
     names = accounts.select("account_id", *named(account_name="name", text=single_spaced(search_form("name"))))
-    pairs = similar_texts(companies, names, threshold)
+    pairs = nearest_texts(companies, names, threshold, k)
 
     # Of the accounts that share a name, only the first k can ever be suggested.
     suggestable = top_per_key(names.dropna(subset="text"), ["text"], ["account_id"], k, "namesake")

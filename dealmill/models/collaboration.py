@@ -1,5 +1,7 @@
 """Optional feeds from the team's own tools: the dashboard usage log and the deal chat."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from dealmill.functions.labels import first_that_fits
 from dealmill.functions.measures import count_labels, count_rows, or_zero, rounded_mean, rounded_ratio
 from dealmill.models.staging import Cleaner
 from dealmill.operators.joins import lookup
+from dealmill.sources.store import TableStore
 from dealmill.vocabulary import WORKBOOK_ACTIONS
 
 clean_bi_usage = Cleaner(required=("event_id",), event_time="event_time", unsigned=("duration_seconds",))
@@ -22,6 +25,11 @@ _USER = ["bi_user_id", "user_name", "user_role", "user_team"]
 _WORKBOOK = {"workbook_name": "name", "workbook_category": "category", "workbook_type": "type"}
 
 
+def refresh_bi_usage(store: TableStore, log: DataFrame, workbooks: DataFrame, as_of: datetime) -> DataFrame:
+    """Clean the raw log and workbook feeds, replace ``fct_bi_usage`` in the store and return it."""
+    return store.replace("fct_bi_usage", fct_bi_usage(clean_bi_usage(log, as_of), clean_bi_workbooks(workbooks)))
+
+
 def fct_bi_usage(usage: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Per user, workbook and month of the cleaned log: actions, time spent and an engagement tier."""
     seconds = or_zero(F.sum("duration_seconds"))

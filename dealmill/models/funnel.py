@@ -1,17 +1,13 @@
-"""The funnel facts and the rollups of marketing touches. Inputs are staging views.
-
-Touches are first reduced to *tallies*, one per lead and campaign. From there every measure of a
-lead, its exact number of campaigns included, is a plain sum, minimum or maximum.
-"""
+"""The funnel facts and the rollups of marketing touches. Inputs are staging views."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
 from dealmill.functions.labels import holds
-from dealmill.functions.measures import count_labels, count_rows, or_zero
+from dealmill.functions.measures import count_labels
 from dealmill.operators.joins import lookup
-from dealmill.operators.ranking import first_per_key
+from dealmill.operators.rollups import attach_rollups
 from dealmill.vocabulary import MQL_STATUSES, SQL_STATUSES, TOUCH_TYPES
 
 TOUCH_ORDER = ("activity_date", "activity_id", "campaign_id")
@@ -36,37 +32,37 @@ FUNNEL_COLUMNS = f"""
 """.split()
 
 
-def touch_tallies(activities: DataFrame) -> DataFrame:
-    """Per lead and campaign (null too): the touches by type, the earliest one and the time of the last."""
-    return activities.groupBy("lead_id", "campaign_id").agg(
-        *named(
-            adds_campaign=F.col("campaign_id").isNotNull(),
-            touches=count_rows(),
-            **count_labels("activity_type", TOUCH_TYPES),
-            earliest=F.min(F.struct(*TOUCH_ORDER)),
-            last_activity_date=F.max("activity_date"),
-        )
+def engagement_measures(campaigns_touched: Column) -> list[Column]:
+    """The aggregates of a lead's touches. The caller says how to count campaigns, as a stream has its own way."""
+    return named(
+        total_activities=F.count("activity_id"),
+        campaigns_touched=campaigns_touched,
+        first_activity_date=F.min("activity_date"),
+        last_activity_date=F.max("activity_date"),
+        **count_labels("activity_type", TOUCH_TYPES),
     )
 
 
 def lead_engagement(activities: DataFrame) -> DataFrame:
     """Per lead: how many touches, of which kinds, across how many campaigns, and when."""
-    return touch_tallies(activities).groupBy("lead_id").agg(*_engagement_measures())
+    return activities.groupBy("lead_id").agg(*engagement_measures(F.count_distinct("campaign_id")))
 
 
-def first_touch_attribution(activities: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per lead: the known campaign that touched it first, ties going to the lowest activity id."""
-    known = lookup(activities, campaigns.select("campaign_id"), "campaign_id", "left_semi")
-    first = first_per_key(known, ["lead_id"], TOUCH_ORDER)
-    return lookup(first, campaigns, "campaign_id").select("lead_id", *named(**_FIRST_CAMPAIGN))
+def with_campaign(activities: DataFrame, campaigns: DataFrame, how: str) -> DataFrame:
+    """Join each touch to its campaign, as the struct ``campaign``."""
+    described = campaigns.select("campaign_id", F.struct(*_FIRST_CAMPAIGN.values()).alias("campaign"))
+    return lookup(activities, described, "campaign_id", how)
+
+
+def first_campaign_measures() -> list[Column]:
+    """Aggregates over rows of ``with_campaign``: the fields of the earliest touch's campaign among the known ones."""
+    first = F.min_by("campaign", F.when(F.isnotnull("campaign"), F.struct(*TOUCH_ORDER)))
+    return [first[source].alias(name) for name, source in _FIRST_CAMPAIGN.items()]
 
 
-def lead_touch_summary(tallies: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The columns of ``lead_engagement`` and ``first_touch_attribution`` in one pass over the tallies."""
-    described = campaigns.select("campaign_id", F.struct(*named(**_FIRST_CAMPAIGN)).alias("campaign"))
-    first_known = F.min_by("campaign", F.when(F.col("campaign").isNotNull(), F.col("earliest")))
-    by_lead = lookup(tallies, described, "campaign_id").groupBy("lead_id")
-    return by_lead.agg(*_engagement_measures(), first_known.alias("first")).select("*", "first.*").drop("first")
+def first_touch_attribution(activities: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per lead: the known campaign that touched it first, ties going to the lowest activity id."""
+    return with_campaign(activities, campaigns, "inner").groupBy("lead_id").agg(*first_campaign_measures())
 
 
 def flagged_leads(leads: DataFrame) -> DataFrame:
@@ -84,9 +80,8 @@ def flagged_leads(leads: DataFrame) -> DataFrame:
 
 def with_touches(leads: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add each lead's engagement and first campaign. An untouched lead gets zero counts."""
-    touched = leads.join(lead_touch_summary(touch_tallies(activities), campaigns), "lead_id", "left")
-    counts = ("total_activities", "campaigns_touched", *TOUCH_TYPES)
-    return touched.withColumns({name: or_zero(name) for name in counts})
+    engaged = attach_rollups(leads, "lead_id", [lead_engagement(activities)])
+    return engaged.join(first_touch_attribution(activities, campaigns), "lead_id", "left")
 
 
 def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
@@ -98,13 +93,3 @@ def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
 def fct_funnel(touched_leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Each row of ``with_touches`` with its deal outcome: one row per lead."""
     return with_outcome(touched_leads, deals).select(*FUNNEL_COLUMNS)
-
-
-def _engagement_measures() -> list[Column]:
-    return named(
-        total_activities=F.sum("touches"),
-        campaigns_touched=F.count_if("adds_campaign"),
-        first_activity_date=F.min("earliest.activity_date"),
-        last_activity_date=F.max("last_activity_date"),
-        **{name: F.sum(name) for name in TOUCH_TYPES},
-    )

@@ -1,4 +1,7 @@
-"""Each staging view, rollup and mart, computed straight from a folder of Parquet feeds."""
+"""Each staging view, rollup and mart, computed straight from a folder of Parquet feeds.
+
+A mart is also stored, replacing its last build at ``location``, by default in a scratch folder.
+"""
 
 from datetime import datetime
 
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.models import accounts, calls, deals, funnel, reps, usage
 from dealmill.models.snapshot import Snapshot
+from dealmill.sources.feeds import parquet_feeds
+from dealmill.sources.store import open_store
 from dealmill.vocabulary import DEFAULT_AS_OF
 
 
@@ -136,31 +141,51 @@ def usage_trend(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
     return usage.with_trend(Snapshot.from_folder(spark, data_dir, as_of).monthly_usage)
 
 
-def dim_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dim_accounts(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The account dimension: deal totals, contact counts and size segment."""
-    return Snapshot.from_folder(spark, data_dir, as_of).dim_accounts
+    return _stored_mart(spark, "dim_accounts", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
-def dim_reps(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dim_reps(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    location: str | None = None,
+    roster: DataFrame | None = None,
+) -> DataFrame:
     """The rep dimension: deal totals, forecast amounts, win rate and call habits."""
-    return Snapshot.from_folder(spark, data_dir, as_of).dim_reps
+    return _stored_mart(spark, "dim_reps", Snapshot(parquet_feeds(spark, data_dir), as_of, roster), location)
 
 
-def fct_calls(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fct_calls(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The call facts: each call with its deal, account and topics."""
-    return Snapshot.from_folder(spark, data_dir, as_of).fct_calls
+    return _stored_mart(spark, "fct_calls", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
-def fct_funnel(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fct_funnel(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The funnel facts: each lead with its engagement, first campaign, outcome and steps reached."""
-    return Snapshot.from_folder(spark, data_dir, as_of).fct_funnel
+    return _stored_mart(spark, "fct_funnel", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
-def fct_opportunities(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fct_opportunities(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The deal facts: each deal with its account, calls, topics, stakeholders, lead and cycle length."""
-    return Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities
+    return _stored_mart(spark, "fct_opportunities", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
-def fct_product_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def fct_product_usage(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+) -> DataFrame:
     """The usage facts: each account's monthly activity, trend and engagement tier."""
-    return Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage
+    return _stored_mart(spark, "fct_product_usage", Snapshot.from_folder(spark, data_dir, as_of), location)
+
+
+def _stored_mart(spark: SparkSession, name: str, snapshot: Snapshot, location: str | None) -> DataFrame:
+    return open_store(spark, location).replace(name, snapshot.marts()[name])

@@ -1,9 +1,4 @@
-"""The monthly product usage facts. Inputs are staging views; a null account is one account.
-
-Events are first reduced to *tallies*: per account and month, one row for each user and one for each
-feature. That spreads a dominant account over the cluster by its users, gives both exact distinct
-counts from one scan, and lets tallies of separate deliveries be combined.
-"""
+"""The monthly product usage facts. Inputs are staging views; a null account is one account."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,51 +6,34 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.functions.dates import month_of
 from dealmill.functions.labels import first_that_fits, size_segment
-from dealmill.functions.measures import count_labels, count_rows, relative_change, sum_where
+from dealmill.functions.measures import count_labels, count_rows, relative_change
 from dealmill.models.accounts import account_attributes
 from dealmill.vocabulary import TRACKED_ACTIONS, TRACKED_FEATURES
 
 USAGE_KEY = ["account_id", "usage_month"]
-USAGE_MEASURES = ["active_users", "total_events", "unique_features_used", *TRACKED_FEATURES, *TRACKED_ACTIONS]
 USAGE_COLUMNS = f"""
-    account_id account_name industry account_arr account_segment usage_month {" ".join(USAGE_MEASURES)}
+    account_id account_name industry account_arr account_segment usage_month
+    active_users total_events unique_features_used {" ".join(TRACKED_FEATURES)} {" ".join(TRACKED_ACTIONS)}
     prev_month_events usage_trend_pct engagement_tier
 """.split()
 
-_TALLY_KEY = [*USAGE_KEY, "product_user_id", "feature"]
-
-
-def usage_tallies(events: DataFrame) -> DataFrame:
-    """Event counts per account-month and user, and (with a null user) per account-month and feature."""
-    dated = events.withColumn("usage_month", month_of("event_timestamp"))
-    grouped = dated.groupingSets([[*USAGE_KEY, "product_user_id"], [*USAGE_KEY, "feature"]], *_TALLY_KEY)
-    return grouped.agg(*named(events=count_rows(), **count_labels("action", TRACKED_ACTIONS)))
-
-
-def combine_usage_tallies(tallies: DataFrame) -> DataFrame:
-    """Reduce the stacked tallies of several deliveries to one per key."""
-    return tallies.groupBy(*_TALLY_KEY).agg(*(F.sum(name).alias(name) for name in ("events", *TRACKED_ACTIONS)))
 
+def account_monthly_usage(events: DataFrame) -> DataFrame:
+    """Per account and month with events: its active users, its events, and their split by feature and action.
 
-def monthly_from_tallies(tallies: DataFrame) -> DataFrame:
-    """Per account and month: its active users, its events, and their split by feature and action."""
-    is_feature_tally = F.col("product_user_id").isNull()
-    return tallies.groupBy(*USAGE_KEY).agg(
+    Spark shuffles by user and by feature for the distinct counts, which spreads out a dominant account.
+    """
+    return events.groupBy("account_id", month_of("event_timestamp").alias("usage_month")).agg(
         *named(
-            active_users=F.count("product_user_id"),
-            total_events=sum_where(is_feature_tally, "events"),
-            unique_features_used=F.count("feature"),
-            **{name: sum_where(F.col("feature") == label, "events") for name, label in TRACKED_FEATURES.items()},
-            **{name: sum_where(is_feature_tally, name) for name in TRACKED_ACTIONS},
+            active_users=F.count_distinct("product_user_id"),
+            total_events=count_rows(),
+            unique_features_used=F.count_distinct("feature"),
+            **count_labels("feature", TRACKED_FEATURES),
+            **count_labels("action", TRACKED_ACTIONS),
         )
     )
 
 
-def account_monthly_usage(events: DataFrame) -> DataFrame:
-    """The measures of every account-month that has events."""
-    return monthly_from_tallies(usage_tallies(events))
-
-
 def with_trend(monthly: DataFrame) -> DataFrame:
     """Compare each month with the account's previous month that had events, however long ago.
 

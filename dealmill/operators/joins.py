@@ -1,12 +1,13 @@
 """Joins and unions.
 
 Adaptive execution splits an oversized join partition only if both inputs come straight from a
-shuffle and nothing downstream relies on the join's partitioning. An input that was just grouped or
-de-duplicated by the join key breaks that condition, and a hot key then lands in a single task. The
-joins here compare keys null-safely, which Spark partitions differently from the bare key, so that
-the split always stays possible. A side that turns out to be small is broadcast as usual.
+shuffle and nothing downstream relies on the join's partitioning. A grouping or another join on the
+same key next to the join breaks that condition, and a hot key then lands in a single task. So the
+joins here also compare a seeded hash of their keys, which gives each a partitioning of its own and
+keeps the split possible. A side that turns out to be small is broadcast as usual.
 """
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -19,7 +20,9 @@ MAX_PREFILTER_KEYS = 2_000_000
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named keys, a null matching a null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    seed = F.lit(zlib.crc32(repr((how, right.columns)).encode()))
+    condition = [F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())]
+    condition += [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -15,7 +15,7 @@ from dealmill.functions.measures import count_rows
 from dealmill.operators.joins import among, not_among, splittable_join
 from dealmill.sources.scratch import pin
 
-MAX_WINDOW_ROWS = 200_000
+MAX_WINDOW_ROWS = 100_000
 
 
 def with_position(

@@ -1,10 +1,10 @@
-"""An exact join of texts by the cosine similarity of their sets of trigrams.
+"""An exact search for the most similar texts, by the cosine of their sets of trigrams.
 
 Similar sets must share many grams. With every set sorted rarest gram first, the first few shared
 grams therefore lie near the front of both (the prefix principle of Bayardo, Ma and Srikant, 2007).
 A language has few trigrams, so single grams would pair ever more texts as the tables grow. Sets are
-joined on combinations of three front grams instead, which are rare at any scale (Wang et al., 2016).
-Pairs that pass are then compared in full.
+joined on *signatures* instead, combinations of three front grams, which are far rarer (Wang et al.,
+2016). Pairs that meet are then compared in full.
 """
 
 from fractions import Fraction
@@ -13,73 +13,101 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.functions.measures import count_rows
+from dealmill.functions.measures import count_rows, or_zero
 from dealmill.functions.text import grams
-from dealmill.operators.joins import lookup, splittable_join
+from dealmill.operators.joins import among, lookup, not_among, splittable_join, union_all
 from dealmill.sources.scratch import pin
 
 GRAM_SIZE = 3
+MAX_PAIRS_PER_TEXT = 50
 
 _GRAMS_PER_SIGNATURE = 3
 # Larger sets spread their grams over classes and combine only within a class, which keeps the
 # number of signatures linear in the length of the text.
 _GRAMS_PER_CLASS = 32
+_STRICTER_THRESHOLDS = (0.96, 0.92, 0.88, 0.84)
 _SLACK = 1e-9
 
 
-def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of distinct ``text`` values whose similarity is at least ``threshold``.
+def nearest_texts(
+    left: DataFrame, right: DataFrame, threshold: float, k: int, max_pairs_per_text: float = MAX_PAIRS_PER_TEXT
+) -> DataFrame:
+    """Pairs of distinct ``text`` values with a similarity of at least ``threshold``.
 
-    Returns ``left_text``, ``right_text``, their numbers of grams as ``left_size`` and ``right_size``,
-    and the number they have in common as ``shared``. A text shorter than a gram matches nothing.
+    They include each left text's ``k`` most similar right texts and all that tie with those, and may
+    include more. The columns are ``left_text``, ``right_text``, their numbers of grams ``left_size``
+    and ``right_size``, and the number in common, ``shared``. A text shorter than a gram matches nothing.
+
+    Families of near copies, such as numbered branches, would pair up all their members. Where they
+    threaten more than ``max_pairs_per_text``, stricter thresholds are tried first, and each text
+    leaves the search as soon as it has its ``k`` matches.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
+    texts = pin(_distinct_texts(left, right))
+    sets = pin(_rarest_first(texts))
+    pending, offered, found = sets.where(F.col("left")), sets.where(F.col("right")), []
+    if _family_pairs_per_text(sets, threshold) > max_pairs_per_text:
+        for stricter in (level for level in _STRICTER_THRESHOLDS if level > threshold):
+            pairs = pin(_confirmed(_candidates(pending, offered, stricter), texts, stricter))
+            served = pairs.groupBy("left_id").count().where(F.col("count") >= k)
+            found.append(among(pairs, served, ["left_id"]))
+            pending = pin(not_among(pending, served.withColumnRenamed("left_id", "id"), ["id"]))
+    found.append(_confirmed(_candidates(pending, offered, threshold), texts, threshold))
+    return union_all(found).drop("left_id")
+
+
+def _distinct_texts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each text once, with an id, its grams, and the sides that it occurs on."""
     sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
     flags = named(left=F.bool_or("is_left"), right=F.bool_or(~F.col("is_left")))
     distinct = sides.where(F.length("text") >= GRAM_SIZE).groupBy("text").agg(*flags)
-    texts = pin(distinct.withColumns({"id": F.monotonically_increasing_id(), "grams": _gram_codes("text")}))
-    pairs = _candidates(pin(_rarest_first(texts)), threshold)
+    gram_set = F.array_distinct(F.transform(grams("text", GRAM_SIZE), _packed))
+    return distinct.withColumns({"id": F.monotonically_increasing_id(), "grams": gram_set})
 
-    for side in ("left", "right"):
-        described = texts.where(F.col(side)).select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "grams")))
-        pairs = lookup(pairs, described, f"{side}_id", "inner")
-    shared = F.size(F.array_intersect("left_grams", "right_grams"))
-    sizes = {"left_size": F.size("left_grams"), "right_size": F.size("right_grams"), "shared": shared}
-    compared = pairs.select("left_text", "right_text", *(n.cast("bigint").alias(name) for name, n in sizes.items()))
-    # Squared and in whole numbers, a pair that lies exactly on the threshold is never lost to rounding.
-    squared = Fraction(str(threshold)) ** 2
-    both_sizes = F.col("left_size") * F.col("right_size")
-    return compared.where(F.col("shared") * F.col("shared") * squared.denominator >= both_sizes * squared.numerator)
-
-
-def _gram_codes(text: str) -> Column:
-    """The distinct trigrams, each packed into one number without loss: a code point has 21 bits."""
 
-    def packed(gram: Column) -> Column:
-        points = (F.ascii(F.substring(gram, place + 1, 1)).cast("bigint") for place in range(GRAM_SIZE))
-        return sum(F.shiftleft(point, 21 * place) for place, point in enumerate(points))
-
-    return F.array_distinct(F.transform(grams(text, GRAM_SIZE), packed))
+def _packed(gram: Column) -> Column:
+    """A gram as one number, which is quicker to compare. Nothing is lost, as a code point has 21 bits."""
+    points = (F.ascii(F.substring(gram, place + 1, 1)).cast("bigint") for place in range(GRAM_SIZE))
+    return sum(F.shiftleft(point, 21 * place) for place, point in enumerate(points))
 
 
 def _rarest_first(texts: DataFrame) -> DataFrame:
+    """The sets with hashes in place of grams. A collision can only add a candidate, never lose one."""
     members = texts.select("id", "left", "right", F.explode("grams").alias("gram"))
     counted = lookup(members, members.groupBy("gram").count(), "gram")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    ordered = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("gram").alias("hash"))))["hash"]
     return counted.groupBy("id", "left", "right").agg(*named(grams=ordered, size=count_rows()))
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+def _family_pairs_per_text(sets: DataFrame, threshold: float) -> float:
+    """The pairs among texts that agree in all but their rarest grams, relative to the number of texts."""
+    common = F.ceil(F.col("size") * threshold**2).cast("int")
+    members = named(lefts=F.count_if("left"), rights=F.count_if("right"), texts=count_rows())
+    families = sets.groupBy(F.xxhash64(F.slice("grams", -common, common))).agg(*members)
+    pairs = F.sum(F.col("lefts").cast("double") * F.col("rights"))
+    return families.agg(or_zero(pairs / F.sum("texts"))).first()[0]
+
+
+def _candidates(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFrame:
     """A superset of the similar pairs, as ``left_id`` and ``right_id``."""
-    size, size_ratio = F.col("size"), threshold**2 - _SLACK
+    threshold -= _SLACK
+    size = F.col("size")
     # The right set's size fixes the number of classes, so a left set prepares for each that it may meet.
-    possible_levels = F.explode(F.sequence(_level(size * size_ratio), _level(size / size_ratio)))
-    left = _signatures(sets.where(F.col("left")).withColumn("level", possible_levels), "left", size_ratio)
-    right = _signatures(sets.where(F.col("right")).withColumn("level", _level(size)), "right", size_ratio)
-    needed = (threshold - _SLACK) * F.sqrt(F.col("left_size") * F.col("right_size"))
+    levels = F.sequence(_level(size * threshold**2), _level(size / threshold**2))
+    left = _signatures(lefts.withColumn("level", F.explode(levels)), "left", threshold)
+    right = _signatures(rights.withColumn("level", _level(size)), "right", threshold)
+
+    # In the smaller set of a similar pair, the signature comes early. Lanes keep two late signatures,
+    # which are the most common ones, from ever meeting.
+    def is_early(side: str) -> Column:
+        return F.col(f"{side}_reach") >= threshold * F.col(f"{side}_size")
+
+    left = left.withColumn("lane", F.explode(F.when(is_early("left"), F.lit([0, 1])).otherwise(F.lit([0]))))
+    right = right.withColumn("lane", F.when(is_early("right"), 0).otherwise(1))
     # The optimizer doesn't see that signatures far outweigh their sets, and mustn't broadcast them.
-    met = splittable_join(left.hint("merge"), right, ["signature"])
+    met = splittable_join(left.hint("merge"), right, ["signature", "lane"])
+    needed = threshold * F.sqrt(F.col("left_size") * F.col("right_size"))
     return met.where(F.least("left_reach", "right_reach") >= needed).select("left_id", "right_id").distinct()
 
 
@@ -88,22 +116,22 @@ def _level(size: Column) -> Column:
     return F.greatest(F.ceil(F.log2(size / _GRAMS_PER_CLASS)), F.lit(0)).cast("int")
 
 
-def _signatures(sets: DataFrame, side: str, size_ratio: float) -> DataFrame:
-    """Every combination of same-class front grams, with its *reach*.
+def _signatures(sets: DataFrame, side: str, threshold: float) -> DataFrame:
+    """Every combination of front grams of one class, with its *reach*.
 
     Among the first ``witnesses`` grams that two sets share, some class must hold a whole signature.
     The reach is the most grams that the sets can share in all if this is that signature.
     """
     classes = F.pow(2, "level").cast("int")
     witnesses = classes * (_GRAMS_PER_SIGNATURE - 1) + 1
-    front = (F.col("size") - F.ceil(F.col("size") * size_ratio) + witnesses).cast("int")
+    front = (F.col("size") - F.ceil(F.col("size") * threshold**2) + witnesses).cast("int")
     # Fillers that all sets end in stand in as witnesses where fewer real grams need to be shared.
-    padded = F.concat("grams", F.sequence(F.lit(-1).cast("bigint"), -witnesses.cast("bigint")))
-    rows = sets.withColumns({"grams": padded, "front": front, "witnesses": witnesses})
-    rows = rows.withColumn("class", F.explode(F.sequence(F.lit(0), classes - 1)))
+    padded = F.concat("grams", F.sequence(F.lit(1).cast("bigint"), witnesses.cast("bigint")))
+    rows = sets.withColumns({"grams": padded, "front": front, "witnesses": witnesses, "classes": classes})
+    rows = rows.withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
 
     def in_class(place: Column) -> Column:
-        return F.pmod(F.hash(F.element_at("grams", place)), classes) == F.col("class")
+        return F.pmod(F.element_at("grams", place), "classes") == F.col("class")
 
     rows = rows.withColumn("places", F.filter(F.sequence(F.lit(1), F.col("front")), in_class))
     options, chosen = F.col("places"), []
@@ -114,3 +142,17 @@ def _signatures(sets: DataFrame, side: str, size_ratio: float) -> DataFrame:
     reach = F.col("witnesses") + F.col("size") - F.col("place_0")
     described = {f"{side}_id": "id", f"{side}_size": "size", f"{side}_reach": reach}
     return rows.select(*named(signature=F.xxhash64("level", *chosen), **described))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    for side in ("left", "right"):
+        described = texts.where(F.col(side)).select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "grams")))
+        pairs = lookup(pairs, described, f"{side}_id", "inner")
+    shared = F.array_intersect("left_grams", "right_grams")
+    counted = {"left_size": "left_grams", "right_size": "right_grams", "shared": shared}
+    sizes = (F.size(members).cast("bigint").alias(name) for name, members in counted.items())
+    compared = pairs.select("left_id", "left_text", "right_text", *sizes)
+    # Squared and in whole numbers, a pair that lies exactly on the threshold is never lost to rounding.
+    squared = Fraction(str(threshold)) ** 2
+    both_sizes = F.col("left_size") * F.col("right_size")
+    return compared.where(F.pow("shared", 2) * squared.denominator >= both_sizes * squared.numerator)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.labels import first_that_fits
 from dealmill.operators.joins import lookup
 from dealmill.outreach.context import account_highlights
-from dealmill.outreach.drafts import Templates, draft
+from dealmill.outreach.drafts import STANDARD_WORDING, Templates, draft
 from dealmill.search.matching import PreparedSearches
 from dealmill.search.resolution import Resolver
 from dealmill.sources.scratch import pin
@@ -17,7 +17,7 @@ _ANSWER_COLUMNS = """
 
 
 def draft_for_searches(
-    searches: PreparedSearches, resolver: Resolver, templates: Templates = Templates()
+    searches: PreparedSearches, resolver: Resolver, templates: Templates = STANDARD_WORDING
 ) -> DataFrame:
     """One row per distinct ``search_text``, with its best candidate account and that account's email.
 

@@ -80,9 +80,20 @@ LEADS = Listing("fct_funnel", "converted_account_id", tuple(_LEAD_FIELDS.split()
 _LISTS = {"deals": DEALS, "calls": CALLS, "leads": LEADS}
 
 
+def account_summary(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
+    """Each account's attributes, deal totals and contact counts."""
+    accounts = marts["dim_accounts"].select(*_SUMMARY_COLUMNS)
+    return accounts if ids is None else accounts.join(ids.select("account_id").distinct(), "account_id", "left_semi")
+
+
+def latest_usage(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
+    """The last month with product events of each account that has any."""
+    return _latest_months(marts).join(account_summary(marts, ids), "account_id", "left_semi")
+
+
 def ordered_list(listing: Listing, marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
     """Each account's whole list, one row per entry, with its ``position`` from 1."""
-    return _numbered(listing, listing.entries(marts, _accounts(marts, ids)))
+    return _numbered(listing, listing.entries(marts, account_summary(marts, ids)))
 
 
 def account_highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
@@ -90,7 +101,7 @@ def account_highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None = N
 
     The heads are the structs ``top_deal``, ``latest_call`` and ``top_lead``, null for an empty list.
     """
-    accounts = _accounts(marts, ids)
+    accounts = account_summary(marts, ids)
     return _highlights(marts, accounts, {name: listing.entries(marts, accounts) for name, listing in _LISTS.items()})
 
 
@@ -102,7 +113,7 @@ def briefings(
     One row can't hold a list of any length. So a list longer than ``entries_per_page`` continues in
     further records of the account, numbered by ``page`` from 1. No entry is left out.
     """
-    accounts = _accounts(marts, ids)
+    accounts = account_summary(marts, ids)
     entries = run_each(accounts.sparkSession, lambda name: pin(_LISTS[name].entries(marts, accounts)), _LISTS)
 
     def paged(name: str) -> DataFrame:
@@ -121,9 +132,9 @@ def briefings(
     return lookup(pages, figures, "account_id").select(*figures.columns, "page", *_LISTS)
 
 
-def _accounts(marts: Mapping[str, DataFrame], ids: DataFrame | None) -> DataFrame:
-    accounts = marts["dim_accounts"].select(*_SUMMARY_COLUMNS)
-    return accounts if ids is None else accounts.join(ids.select("account_id").distinct(), "account_id", "left_semi")
+def _latest_months(marts: Mapping[str, DataFrame]) -> DataFrame:
+    months = marts["fct_product_usage"].select("account_id", *_USAGE_COLUMNS)
+    return first_per_key(months, ["account_id"], [F.desc("usage_month")])
 
 
 def _numbered(listing: Listing, entries: DataFrame) -> DataFrame:
@@ -136,8 +147,7 @@ def _highlights(marts: Mapping[str, DataFrame], accounts: DataFrame, entries: Ma
         first = F.min_by(F.struct(*_LISTS[name].fields), "precedence")
         return entries[name].groupBy("account_id").agg(count_rows().alias(length), first.alias(head))
 
-    months = marts["fct_product_usage"].select("account_id", *_USAGE_COLUMNS)
-    with_usage = accounts.join(first_per_key(months, ["account_id"], [F.desc("usage_month")]), "account_id", "left")
+    with_usage = accounts.join(_latest_months(marts), "account_id", "left")
     lists = [
         summarised("deals", "deal_count", "top_deal"),
         summarised("calls", "call_count", "latest_call"),

@@ -45,6 +45,8 @@ class Templates:
     )
 
 
+STANDARD_WORDING = Templates()
+
 # The facts behind each opening rule.
 _OPENING_FACTS = {
     1: ("name", "stage", "amount"),
@@ -72,7 +74,7 @@ def reason_rule() -> Column:
     return first_that_fits(rules, 5)
 
 
-def draft(highlights: DataFrame, templates: Templates = Templates()) -> DataFrame:
+def draft(highlights: DataFrame, templates: Templates = STANDARD_WORDING) -> DataFrame:
     """An email for each row of ``account_highlights``, with the rules and facts that shaped it.
 
     An account without a name gets the status ``no_context`` and only a notice.

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from dealmill.models.snapshot import Snapshot
 from dealmill.outreach import context
 from dealmill.outreach.batch import draft_for_searches
-from dealmill.outreach.drafts import draft
+from dealmill.outreach.drafts import STANDARD_WORDING, Templates, draft
 from dealmill.search.resolution import prepare_snapshot
-from dealmill.sources.scratch import scratch_path
-from dealmill.sources.store import TableStore
+from dealmill.sources.scratch import scratch_scope
+from dealmill.sources.store import open_store
 from dealmill.vocabulary import DEFAULT_AS_OF
 
 
+def context_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The head of every account's briefing: who it is, its deal totals and its contacts."""
+    return context.account_summary(Snapshot.from_folder(spark, data_dir, as_of).marts())
+
+
 def context_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every account's deals in briefing order: open ones first, then by latest close date."""
     return context.ordered_list(context.DEALS, Snapshot.from_folder(spark, data_dir, as_of).marts())
@@ -30,24 +35,43 @@ def context_leads(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     return context.ordered_list(context.LEADS, Snapshot.from_folder(spark, data_dir, as_of).marts())
 
 
+def context_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every account's latest month of product usage, however long ago."""
+    return context.latest_usage(Snapshot.from_folder(spark, data_dir, as_of).marts())
+
+
 def account_context(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    location: str | None = None,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Store every account's nested briefing and return its figures, one row per account.
+    """Store the nested briefing of every account, or of those in ``ids``, and return its figures.
 
     The table ``briefings`` is published at ``location``, by default in a scratch folder.
     """
-    store = TableStore(spark, location or scratch_path(spark, "briefings"))
-    records = context.briefings(Snapshot.from_folder(spark, data_dir, as_of).marts())
-    stored = store.publish({"briefings": store.write("briefings", records)})["briefings"]
+    store = open_store(spark, location)
+    with scratch_scope(spark):
+        marts = Snapshot.from_folder(spark, data_dir, as_of).marts()
+        stored = store.replace("briefings", context.briefings(marts, ids))
     return stored.where(F.col("page") == 1).drop("page", "deals", "calls", "leads")
 
 
-def draft_emails(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """An outreach email for every account, in the standard wording."""
-    return draft(context.account_highlights(Snapshot.from_folder(spark, data_dir, as_of).marts()))
+def draft_emails(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, templates: Templates = STANDARD_WORDING
+) -> DataFrame:
+    """An outreach email for every account."""
+    return draft(context.account_highlights(Snapshot.from_folder(spark, data_dir, as_of).marts()), templates)
 
 
-def outreach_batch(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """For every typed company name and sign-up email: the account it means and an email to that account."""
-    return draft_for_searches(*prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of)))
+def outreach_batch(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    searches: DataFrame | None = None,
+    templates: Templates = STANDARD_WORDING,
+) -> DataFrame:
+    """For every search, by default each typed company name and sign-up email: its account and an email to it."""
+    prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
+    return draft_for_searches(prepared, resolver, templates)

@@ -1,16 +1,9 @@
 SELECT
-    dim_accounts.account_id, name, industry, employee_count, arr, region, segment,
-    COLUMNS('_opportunities$'), open_amount, closed_won_revenue, contact_count, champion_count, economic_buyer_count,
-    latest.* EXCLUDE (account_id),
+    context_summary.*,
+    context_usage.* EXCLUDE (account_id),
     ifnull(call_count, 0) AS call_count, ifnull(lead_count, 0) AS lead_count, top_opp_id, latest_call_id, top_lead_id
-FROM dim_accounts
-LEFT JOIN (
-    SELECT DISTINCT ON (account_id)
-        account_id, usage_month, active_users, total_events, unique_features_used, usage_trend_pct, engagement_tier,
-        COLUMNS('^(api|dashboard|integration|automation)_events$')
-    FROM fct_product_usage
-    ORDER BY account_id, usage_month DESC
-) AS latest USING (account_id)
+FROM context_summary
+LEFT JOIN context_usage USING (account_id)
 LEFT JOIN (SELECT account_id, opp_id AS top_opp_id FROM context_deals WHERE position = 1) USING (account_id)
 LEFT JOIN (
     SELECT account_id, count(*) AS call_count, arg_min(call_id, position) AS latest_call_id

@@ -10,6 +10,7 @@ from dealmill.plans.warehouse import Warehouse
 from dealmill.sources.audit import column_profile, table_sizes, value_profile
 from dealmill.sources.csv_feeds import read_csv
 from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
+from dealmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ def load_feeds(
         return read_csv(warehouse.spark, csv_path(feed_dir, feed), schemas[feed])
 
     warehouse.create_layers()
-    written = (journal or Journal()).write_tables("raw", warehouse.raw, schemas, read)
+    with scratch_scope(warehouse.spark):
+        written = (journal or Journal()).write_tables("raw", warehouse.raw, schemas, read)
     raw = warehouse.raw.publish(written)
     loaded = dict(table_sizes({feed: raw[feed] for feed in schemas}).select("table_name", "row_count").collect())
     for feed, rows in loaded.items():

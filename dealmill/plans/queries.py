@@ -14,8 +14,8 @@ from dealmill.plans.export import extract_audit, write_extracts
 from dealmill.plans.refresh import published_relations, refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, Rule
-from dealmill.sources.scratch import scratch_path
-from dealmill.sources.store import TableStore
+from dealmill.sources.scratch import scratch_path, scratch_scope
+from dealmill.sources.store import TableStore, open_store
 from dealmill.vocabulary import DEFAULT_AS_OF
 
 
@@ -44,13 +44,14 @@ def build_dashboards(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None, segment: str = "%"
 ) -> DataFrame:
     """Write a fresh set of extracts and store all 33 reports from it."""
-    results = TableStore(spark, location or scratch_path(spark, "dashboards"))
+    results = open_store(spark, location)
     store_reports(_export(spark, data_dir, as_of, None), results, segment)
     return stored_reports(results)
 
 
 def _export(spark: SparkSession, data_dir: str, as_of: datetime, location: str | None) -> TableStore:
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of).pin_shared()
-    extracts = TableStore(spark, location or scratch_path(spark, "extracts"))
-    write_extracts(snapshot.marts(), snapshot, extracts)
+    extracts = open_store(spark, location)
+    with scratch_scope(spark):
+        snapshot = Snapshot.from_folder(spark, data_dir, as_of).pin_shared()
+        write_extracts(snapshot.marts(), snapshot, extracts)
     return extracts

@@ -15,6 +15,7 @@ from dealmill.plans.warehouse import Warehouse, register_views
 from dealmill.quality.checks import count_failures
 from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.audit import table_sizes
+from dealmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,8 @@ def refresh(
     if blockers:
         raise QualityGateError(blockers)
 
-    written = journal.write_tables("marts", warehouse.marts, MARTS, snapshot.pin_shared().marts().get)
+    with scratch_scope(warehouse.spark):
+        written = journal.write_tables("marts", warehouse.marts, MARTS, snapshot.pin_shared().marts().get)
     register_views(warehouse.marts.publish(written, {**staging.notes, "failures": failures}))
     return failures
 

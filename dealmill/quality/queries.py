@@ -1,5 +1,6 @@
 """The quality jobs, run straight on a folder of Parquet feeds."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.models.snapshot import Snapshot
 from dealmill.quality.checks import check_report, check_violations
 from dealmill.quality.reconciliation import reconcile
-from dealmill.quality.rules import RULES
+from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.feeds import parquet_feeds
-from dealmill.sources.scratch import scratch_path
-from dealmill.sources.store import TableStore
+from dealmill.sources.store import open_store
 from dealmill.vocabulary import DEFAULT_AS_OF
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The failures of each declared not-null, unique and foreign-key rule on the raw feeds."""
-    return check_report(parquet_feeds(spark, data_dir), RULES)
+    return check_report(parquet_feeds(spark, data_dir), rules)
 
 
-def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The null keys, repeated keys and orphans behind those failures, for the feeds' owners to repair."""
-    return check_violations(parquet_feeds(spark, data_dir), RULES)
+    return check_violations(parquet_feeds(spark, data_dir), rules)
 
 
 def staging_reconciliation(
@@ -31,5 +31,4 @@ def staging_reconciliation(
 
     The dropped rows are quarantined at ``location``, by default in a scratch folder.
     """
-    quarantine = TableStore(spark, location or scratch_path(spark, "quarantine"))
-    return reconcile(Snapshot.from_folder(spark, data_dir, as_of), quarantine)
+    return reconcile(Snapshot.from_folder(spark, data_dir, as_of), open_store(spark, location))

@@ -12,7 +12,7 @@ from dealmill.functions.measures import count_rows
 from dealmill.models.snapshot import Snapshot
 from dealmill.models.staging import CLEANERS, Cleaner
 from dealmill.operators.joins import among, not_among, union_all
-from dealmill.sources.scratch import pin
+from dealmill.sources.scratch import pin, scratch_scope
 from dealmill.sources.store import StoredTable, TableStore
 
 
@@ -32,7 +32,8 @@ def reconcile(snapshot: Snapshot, quarantine: TableStore) -> DataFrame:
     def set_aside(feed: str) -> StoredTable:
         return quarantine.write(feed, dropped_rows(snapshot.raw[feed], CLEANERS[feed], snapshot.as_of))
 
-    written = run_each(quarantine.spark, set_aside, CLEANERS)
+    with scratch_scope(quarantine.spark):
+        written = run_each(quarantine.spark, set_aside, CLEANERS)
     dropped = quarantine.publish(written, {"as_of": snapshot.as_of.isoformat()})
     outcomes = union_all(
         rows.select(*named(table_name=F.lit(feed), outcome=outcome))

@@ -3,13 +3,14 @@
 A report is given just the part of its mart that it reads, so no other feed is scanned or joined.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.models.snapshot import Snapshot
 from dealmill.reports import adoption, forecast, marketing, outcomes, overview
-from dealmill.vocabulary import DEFAULT_AS_OF
+from dealmill.vocabulary import DEFAULT_AS_OF, FORECAST_WEIGHTS
 
 
 def deal_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -68,9 +69,11 @@ def stage_conversion(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return outcomes.stage_conversion(snapshot.staged("stage_history"), snapshot.staged("opportunities"))
 
 
-def filtered_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The fifty largest deals of any segment."""
-    return outcomes.filtered_deals(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities)
+def filtered_deals(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, segment: str = "%", k: int = 50
+) -> DataFrame:
+    """The largest deals in the account segments that match a pattern."""
+    return outcomes.filtered_deals(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities, segment, k)
 
 
 def forecast_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -78,9 +81,11 @@ def forecast_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return forecast.forecast_summary(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def weighted_forecast(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Revenue expected from open deals under the standard category weights."""
-    return forecast.weighted_forecast(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
+def weighted_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, weights: Mapping[str, float] = FORECAST_WEIGHTS
+) -> DataFrame:
+    """Revenue expected from open deals under a weight for each forecast category."""
+    return forecast.weighted_forecast(Snapshot.from_folder(spark, data_dir, as_of).timed_deals, weights)
 
 
 def quarterly_trends(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -173,6 +178,6 @@ def usage_vs_arr(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     return adoption.usage_vs_arr(Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage)
 
 
-def top_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The 25 accounts that use the product most."""
-    return adoption.top_accounts(Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage)
+def top_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = 25) -> DataFrame:
+    """The accounts that use the product most."""
+    return adoption.top_accounts(Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage, k)

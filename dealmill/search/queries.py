@@ -1,6 +1,7 @@
 """The steps of account resolution, run on a folder of Parquet feeds.
 
-The searches are the company names that leads typed and the emails that product users signed up with.
+Unless others are given, the searches are the company names that leads typed and the emails that
+product users signed up with.
 """
 
 from datetime import datetime
@@ -45,10 +46,12 @@ def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return scored.select(*_MATCH_KEY, *details)
 
 
-def resolve_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def resolve_accounts(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, searches: DataFrame | None = None
+) -> DataFrame:
     """Each search's ranked candidate accounts, from the marts or else from staging."""
-    searches, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of))
-    return resolver.resolve(searches)
+    prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
+    return resolver.resolve(prepared)
 
 
 def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> DataFrame:

@@ -101,14 +101,16 @@ class Resolver:
         return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *_CANDIDATE_COLUMNS)
 
 
-def prepare_snapshot(spark: SparkSession, snapshot: Snapshot) -> tuple[PreparedSearches, Resolver]:
-    """A snapshot's own typed searches, and a resolver over its models, for working without a warehouse."""
-    searches, resolver = run_together(
+def prepare_snapshot(
+    spark: SparkSession, snapshot: Snapshot, searches: DataFrame | None = None
+) -> tuple[PreparedSearches, Resolver]:
+    """Searches, by default the snapshot's own typed ones, and a resolver that needs no stored warehouse."""
+    prepared, resolver = run_together(
         spark,
-        lambda: PreparedSearches.of(typed_searches(snapshot.raw)),
+        lambda: PreparedSearches.of(typed_searches(snapshot.raw) if searches is None else searches),
         lambda: Resolver(snapshot.marts(), snapshot.staging(), lazy_marts=True),
     )
-    return searches, resolver
+    return prepared, resolver
 
 
 def _linkable(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

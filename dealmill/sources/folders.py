@@ -31,13 +31,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def create_temporary_child(self, prefix: str) -> "Folder":
-        """Make a new, uniquely named subfolder that is removed when this application ends."""
-        child = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        child.create()
-        self._fs.deleteOnExit(child._path)
-        return child
-
     def names(self) -> list[str]:
         """The sorted names of the entries, without hidden ones."""
         if not self.exists():
@@ -72,6 +65,19 @@ class Folder:
             raise FileExistsError(f"{self.resolve(name)} was written by another job")
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that is removed on request, or at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 class NumberedFiles:
     """An append-only series of JSON files in a folder, numbered from 1 without gaps."""
 

@@ -4,22 +4,26 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.sources.folders import Folder
+from dealmill.sources.folders import TemporaryFolder
+
+# Pinned tables often feed costly work. Small row groups let their readers share out even a single file.
+_ROW_GROUP_BYTES = 8 << 20
 
 _lock = threading.Lock()
-_roots: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _roots:
-            _roots[application] = Folder(spark, _shared_folder(spark)).create_temporary_child("dealmill").location
-    return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach. It lasts as long as the ``scratch_scope`` or the application."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.location}/{label}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -30,10 +34,30 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "pinned")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block of work has used. Its results must be stored elsewhere."""
+    folder = TemporaryFolder(spark, _application_folder(spark).location, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = TemporaryFolder(spark, _shared_folder(spark), "dealmill")
+        return _application_folders[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dealmill.operators.joins import not_among, union_all
 from dealmill.operators.ranking import first_per_key
 from dealmill.sources.folders import Folder, NumberedFiles
+from dealmill.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -107,6 +108,10 @@ class TableStore:
         self._releases.create(release.number, {"tables": described, "notes": release.notes})
         return release
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in full and return it as stored."""
+        return self.publish({name: self.write(name, rows)})[name]
+
     def read(self, table: StoredTable) -> DataFrame:
         paths = [self.folder.resolve(part.folder) for part in table.parts]
         if len(paths) == 1 or not table.key:
@@ -126,3 +131,8 @@ class TableStore:
         names = [name for name in self.folder.names() if not name.startswith("_")]
         written = [f"{name}/{write}" for name in names for write in self.folder.child(name).names()]
         return [self.folder.resolve(folder) for folder in written if folder not in used]
+
+
+def open_store(spark: SparkSession, location: str | None = None) -> TableStore:
+    """The store at a location or, without one, a new store in the scratch folder."""
+    return TableStore(spark, location or scratch_path(spark, "store"))

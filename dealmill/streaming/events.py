@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealmill.concurrency import run_each
+from dealmill.concurrency import run_together
 from dealmill.functions.columns import named
 from dealmill.functions.dates import moment, month_of
 from dealmill.functions.labels import first_that_fits
@@ -21,7 +21,7 @@ from dealmill.operators.joins import among, not_among
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.folders import Folder
 from dealmill.sources.literals import literal_table
-from dealmill.sources.scratch import pin
+from dealmill.sources.scratch import pin, scratch_scope
 from dealmill.streaming.runner import Inbox, start_stream
 
 _EVENT_SCHEMA = FEED_SCHEMAS["product_events"]
@@ -53,19 +53,18 @@ class EventLanding:
         arrived = judged.withColumn("event_month", month_of("event_timestamp"))
         # Narrowing the stored ids to the batch's first means that a small batch never shuffles them.
         repeats = among(self._possible_repeats(arrived), arrived.select("event_id").distinct(), ["event_id"])
-        unseen = pin(not_among(arrived.distinct(), repeats, ["event_id"]))
-        accepted = F.col("outcome") == "accepted"
-        tables = {
-            "events": (unseen.where(accepted).drop("outcome"), "event_month"),
-            "quarantine": (unseen.where(~accepted).drop("event_month"), "outcome"),
-        }
-
-        def append(name: str) -> None:
-            rows, partition = tables[name]
-            writer = rows.hint("rebalance", partition).write.mode("append").partitionBy(partition)
-            writer.parquet(self.folder.resolve(name))
-
-        run_each(self.spark, append, tables)
+        with scratch_scope(self.spark):
+            unseen = pin(not_among(arrived.distinct(), repeats, ["event_id"]))
+            accepted = F.col("outcome") == "accepted"
+            run_together(
+                self.spark,
+                lambda: self._append("events", unseen.where(accepted).drop("outcome"), "event_month"),
+                lambda: self._append("quarantine", unseen.where(~accepted).drop("event_month"), "outcome"),
+            )
+
+    def _append(self, name: str, rows: DataFrame, partition: str) -> None:
+        # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
+        rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(self.folder.resolve(name))
 
     def _possible_repeats(self, arrived: DataFrame) -> DataFrame:
         """The stored ids in the months and the id range of a batch."""

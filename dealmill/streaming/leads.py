@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealmill.functions.columns import named
-from dealmill.functions.labels import holds
-from dealmill.models.funnel import TOUCH_ORDER, lead_touch_summary
+from dealmill.models.funnel import engagement_measures, first_campaign_measures, with_campaign
 from dealmill.models.staging import CLEANERS
 from dealmill.sources.store import TableStore
 from dealmill.streaming.runner import Inbox, start_stream
 from dealmill.streaming.upserts import upsert_sink
-from dealmill.vocabulary import TOUCH_TYPES
 
 ENGAGEMENT_TABLE = "lead_engagement"
 
@@ -30,23 +27,17 @@ def start_lead_engagement(
         as_of: Touches after this time are dropped; by default, after the time of their micro-batch.
     """
     touches = CLEANERS["lead_activities"](inbox.read(store.spark, "lead_activities"), as_of)
-    tallies = _single_touch_tallies(touches).unionByName(_first_meetings(touches), allowMissingColumns=True)
-    sink = upsert_sink(store, ENGAGEMENT_TABLE, ["lead_id"])
-    return start_stream(lead_touch_summary(tallies, campaigns), inbox, store.location, sink)
-
-
-def _single_touch_tallies(touches: DataFrame) -> DataFrame:
-    kinds = {name: holds(F.col("activity_type") == label).cast("int") for name, label in TOUCH_TYPES.items()}
-    times = named(earliest=F.struct(*TOUCH_ORDER), last_activity_date="activity_date")
-    return touches.select("lead_id", "campaign_id", *named(touches=F.lit(1), **kinds), *times)
+    rows = with_campaign(touches, campaigns, "left").unionByName(_first_meetings(touches), allowMissingColumns=True)
+    leads = rows.groupBy("lead_id").agg(*engagement_measures(F.count_if("is_meeting")), *first_campaign_measures())
+    return start_stream(leads, inbox, store.location, upsert_sink(store, ENGAGEMENT_TABLE, ["lead_id"]))
 
 
 def _first_meetings(touches: DataFrame) -> DataFrame:
-    """One row for the first time, over all batches, that a lead meets a campaign.
+    """An extra row for the first time, over all batches, that a lead meets a campaign.
 
     This counts campaigns exactly without keeping a set per lead. A stream's de-duplication has no
     step before the shuffle, so a salted one goes first and thins out any hot pair.
     """
     pairs = touches.select("lead_id", "campaign_id").dropna()
     thinned = pairs.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates().drop("salt")
-    return thinned.dropDuplicates().select("lead_id", F.lit(True).alias("adds_campaign"))
+    return thinned.dropDuplicates().select("lead_id", F.lit(True).alias("is_meeting"))

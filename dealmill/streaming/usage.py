@@ -1,8 +1,8 @@
 """The monthly usage mart, kept current from deliveries or a stream of product events.
 
-Beside the mart the store holds each delivery's tallies, so a month is recomputed, distinct users
-included, without going back to its events. Tallies are sorted by month, which lets Parquet skip the
-months that a delivery doesn't touch.
+Beside the mart the store holds each delivery's *tallies*, its event counts by user and by feature.
+From them a month is recomputed, exact distinct counts included, without going back to its events.
+Tallies are sorted by month, which lets Parquet skip the months that a delivery doesn't touch.
 """
 
 from datetime import datetime
@@ -11,18 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.functions.columns import named
+from dealmill.functions.dates import month_of
 from dealmill.functions.labels import first_that_fits
-from dealmill.models import usage
+from dealmill.functions.measures import count_labels, count_rows, sum_where
 from dealmill.models.staging import CLEANERS
-from dealmill.models.usage import USAGE_COLUMNS, USAGE_KEY
+from dealmill.models.usage import USAGE_COLUMNS, USAGE_KEY, fct_product_usage
 from dealmill.operators.joins import among, not_among, splittable_join
 from dealmill.sources.store import TableStore
 from dealmill.streaming.runner import Inbox, start_stream
 from dealmill.streaming.upserts import Delivery, extended
+from dealmill.vocabulary import TRACKED_ACTIONS, TRACKED_FEATURES
 
 USAGE_TABLE = "fct_product_usage"
 TALLY_TABLE = "usage_tallies"
 
+_TALLY_KEY = [*USAGE_KEY, "product_user_id", "feature"]
+
 
 def merge_usage(store: TableStore, events: DataFrame, accounts: DataFrame, delivery: Delivery) -> bool:
     """Merge cleaned events of any months into the stored mart. Return False if they were merged before.
@@ -32,12 +37,12 @@ def merge_usage(store: TableStore, events: DataFrame, accounts: DataFrame, deliv
     release = store.latest()
     if delivery.is_in(release):
         return False
-    written = store.write(TALLY_TABLE, _by_month(usage.usage_tallies(events)))
-    tallies = extended(release, TALLY_TABLE, written, tidy=lambda rows: _by_month(usage.combine_usage_tallies(rows)))
+    written = store.write(TALLY_TABLE, _by_month(_tallies(events)))
+    tallies = extended(release, TALLY_TABLE, written, tidy=lambda rows: _by_month(_combined(rows)))
     if USAGE_TABLE in release:
         rows = _changed_rows(release[USAGE_TABLE], store.read(tallies), store.read(written), accounts)
     else:
-        rows = usage.fct_product_usage(usage.monthly_from_tallies(store.read(written)), accounts)
+        rows = fct_product_usage(_monthly(store.read(written)), accounts)
     mart = extended(release, USAGE_TABLE, store.write(USAGE_TABLE, rows), USAGE_KEY)
     delivery.publish(release, {TALLY_TABLE: tallies, USAGE_TABLE: mart})
     return True
@@ -72,10 +77,36 @@ def _changed_rows(mart: DataFrame, tallies: DataFrame, arrived: DataFrame, accou
     months = [row.usage_month for row in arrived.select("usage_month").distinct().collect()]
     touched = arrived.select(*USAGE_KEY).distinct()
     relevant = among(tallies.where(F.col("usage_month").isin(months)), touched, USAGE_KEY)
-    recomputed = usage.monthly_from_tallies(usage.combine_usage_tallies(relevant))
+    recomputed = _monthly(_combined(relevant))
     history = among(mart, touched, ["account_id"])
     series = recomputed.unionByName(not_among(history, touched, USAGE_KEY).select(*recomputed.columns))
-    return not_among(usage.fct_product_usage(series, accounts), history, USAGE_COLUMNS)
+    return not_among(fct_product_usage(series, accounts), history, USAGE_COLUMNS)
+
+
+def _tallies(events: DataFrame) -> DataFrame:
+    """Event counts per account-month and user, and (with a null user) per account-month and feature."""
+    dated = events.withColumn("usage_month", month_of("event_timestamp"))
+    grouped = dated.groupingSets([[*USAGE_KEY, "product_user_id"], [*USAGE_KEY, "feature"]], *_TALLY_KEY)
+    return grouped.agg(*named(events=count_rows(), **count_labels("action", TRACKED_ACTIONS)))
+
+
+def _combined(tallies: DataFrame) -> DataFrame:
+    """Reduce the stacked tallies of several deliveries to one per key."""
+    return tallies.groupBy(*_TALLY_KEY).agg(*(F.sum(name).alias(name) for name in ("events", *TRACKED_ACTIONS)))
+
+
+def _monthly(tallies: DataFrame) -> DataFrame:
+    """The rows of ``account_monthly_usage`` for the events behind the tallies."""
+    is_feature_tally = F.col("product_user_id").isNull()
+    return tallies.groupBy(*USAGE_KEY).agg(
+        *named(
+            active_users=F.count("product_user_id"),
+            total_events=sum_where(is_feature_tally, "events"),
+            unique_features_used=F.count("feature"),
+            **{name: sum_where(F.col("feature") == label, "events") for name, label in TRACKED_FEATURES.items()},
+            **{name: sum_where(is_feature_tally, name) for name in TRACKED_ACTIONS},
+        )
+    )
 
 
 def _by_month(tallies: DataFrame) -> DataFrame:

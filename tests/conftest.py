@@ -1,12 +1,17 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from dealmill.concurrency import run_each
+from dealmill.plain_sql import statement
 from dealmill.session import build_session
 from tests.datasets import write_awkward_copy, write_empty_copy
+from tests.support import assert_matches_sql, name_of
+
+CHECKED_DATASETS = ("typical", "awkward", "empty")
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +42,34 @@ def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {name: str(path) for name, path in {**folders, "awkward": awkward, "empty": empty}.items()}
 
 
-@pytest.fixture(params=["typical", "awkward", "empty"])
+@pytest.fixture
+def on_each_dataset(spark: SparkSession, datasets: dict[str, str]) -> Callable[[Callable[[str], None]], None]:
+    """Run a check of a data folder on typical, awkward and empty feeds, side by side to save time."""
+
+    def run(check: Callable[[str], None]) -> None:
+        def checked(name: str) -> None:
+            try:
+                check(datasets[name])
+            except Exception as error:
+                error.add_note(f"on the {name} feeds")
+                raise
+
+        run_each(spark, checked, CHECKED_DATASETS)
+
+    return run
+
+
+@pytest.fixture
+def check_against_sql(spark: SparkSession, on_each_dataset: Callable) -> Callable[..., None]:
+    """Compare a query with the SQL statement of the same name on each dataset."""
+
+    def compare(query: Callable, ordered: bool = False, sql: str | None = None) -> None:
+        expected = sql or statement(name_of(query))
+        on_each_dataset(lambda data_dir: assert_matches_sql(query(spark, data_dir), expected, data_dir, ordered))
+
+    return compare
+
+
+@pytest.fixture(params=CHECKED_DATASETS)
 def data_dir(request: pytest.FixtureRequest, datasets: dict[str, str]) -> str:
     return datasets[request.param]

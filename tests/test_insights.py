@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.functions.dates import day
 from dealmill.insights import active_users, attribution, queries
-from dealmill.plain_sql import statement
+from dealmill.plain_sql import statement, statement_files
 from dealmill.vocabulary import CLOSED_STAGES, OPEN_STAGES
 from tests.rows import touch
-from tests.support import assert_matches_sql, assert_same_rows, name_of, queries_of, run_sql, snapshot_of, values
+from tests.support import assert_same_rows, name_of, queries_of, run_sql, snapshot_of, values
 
 STATED_IN_SQL = [query for query in queries_of(queries) if name_of(query) in statement_files()]
 
@@ -37,8 +37,8 @@ def chances_by_iteration(moves: Counter, goal: object, blocked: object = None) -
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=name_of)
-def test_insight_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(name_of(query)), data_dir)
+def test_insight_matches_its_sql(check_against_sql, query):
+    check_against_sql(query)
 
 
 def test_stage_win_probability_matches_brute_force(spark, data_dir):

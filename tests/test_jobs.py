@@ -57,9 +57,8 @@ def feed_dir(datasets, tmp_path) -> Path:
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
-@pytest.mark.parametrize("dataset", ["awkward", "empty"])
-def test_job_audit_matches_its_sql(spark, datasets, dataset, query):
-    assert_matches_sql(query(spark, datasets[dataset]), statement(name_of(query)), datasets[dataset])
+def test_job_audit_matches_its_sql(check_against_sql, query):
+    check_against_sql(query)
 
 
 def test_loading_changes_nothing_but_empty_text(spark, datasets, feed_dir, warehouse):

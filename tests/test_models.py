@@ -12,8 +12,8 @@ from tests.support import assert_matches_sql, frame, name_of, queries_of, snapsh
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
-def test_model_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(name_of(query)), data_dir)
+def test_model_matches_its_sql(check_against_sql, query):
+    check_against_sql(query)
 
 
 def test_an_earlier_snapshot_time_moves_cut_offs_and_ages(spark, datasets):

@@ -2,19 +2,22 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.functions.columns import named
 from dealmill.functions.text import contains_pattern
 from dealmill.operators.components import connected_components, links_by_shared_value
 from dealmill.operators.joins import among, lookup, not_among, prefilter
 from dealmill.operators.markov import AbsorbingChain
 from dealmill.operators.sequences import with_next, with_position
-from dealmill.operators.similarity import similar_texts
+from dealmill.operators.similarity import nearest_texts
 from dealmill.operators.substrings import choose_anchors, substring_join
 from dealmill.sources.scratch import pin
 from tests.support import final_plan, frame, session_settings, values
@@ -35,6 +38,17 @@ def text_frame(spark, column: str, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, f"{column} string", [(text,) for text in texts])
 
 
+def similar_pairs(left: list[str], right: list[str], threshold: float) -> list[tuple]:
+    sets = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in left + right}
+    least = Fraction(str(threshold)) ** 2
+    return sorted(
+        (one, other, len(sets[one]), len(sets[other]), shared)
+        for one in set(left)
+        for other in set(right)
+        if (shared := len(sets[one] & sets[other])) and shared**2 >= least * len(sets[one]) * len(sets[other])
+    )
+
+
 def test_a_lookup_never_matches_null_keys_but_membership_does(spark):
     facts = frame(spark, "key bigint", [(1,), (2,), (None,)])
     dimension = frame(spark, "key bigint, name string", [(1, "one"), (None, "none")])
@@ -53,6 +67,15 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark, hot_key):
         assert "skew=true" in final_plan(regrouped.agg(F.sum("x")))
 
 
+def test_a_hot_key_is_split_in_each_of_two_joins_on_it(spark):
+    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key")
+    facts = spark.range(0, 100_000, 1, 8).select(key, F.xxhash64("id").alias("payload"))
+    dimension = spark.range(0, 100_000, 1, 8).select(*named(key="id", label=F.col("id") + 1))
+    joined = among(lookup(facts, dimension, "key"), dimension, ["key"])
+    with session_settings(spark, SKEW_SETTINGS):
+        assert final_plan(joined.agg(F.max(F.col("payload") % F.col("label")))).count("skew=true") == 2
+
+
 def test_a_prefilter_is_skipped_beyond_its_bound(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert values(prefilter(rows, wanted, "id", max_keys=3), "id") == [0, 1, 2]
@@ -109,16 +132,25 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold):
     right = random_texts(chance, "ab😀", 120, 12) + random_texts(chance, "abcdefghij ", 40, 300)
     edited = [text[: chance.randint(len(text) // 2, len(text))] + "zq"[: chance.randint(0, 2)] for text in right]
     left = sorted({*edited, *(text + text[::-2] for text in right), *right[::5]})
-    sets = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in left + right}
-    expected = [
-        (one, other, len(sets[one]), len(sets[other]), shared)
-        for one in left
-        for other in right
-        if (shared := len(sets[one] & sets[other]))
-        and Fraction(shared**2, len(sets[one]) * len(sets[other])) >= Fraction(str(threshold)) ** 2
-    ]
-    found = similar_texts(text_frame(spark, "text", [*left, None]), text_frame(spark, "text", right * 2), threshold)
-    assert values(found) == sorted(set(expected))
+    lefts, rights = text_frame(spark, "text", [*left, None]), text_frame(spark, "text", right * 2)
+    assert values(nearest_texts(lefts, rights, threshold, k=len(right))) == similar_pairs(left, right, threshold)
+
+
+def test_a_family_of_near_copies_keeps_its_best_matches_without_pairing_up_entirely(spark):
+    left = [f"the consolidated holding company, branch {number}" for number in range(1000, 1400, 2)] + ["other firm"]
+    right = [f"the consolidated holding company, branch {number}" for number in range(1000, 1300)] + ["other firms"]
+    everything = similar_pairs(left, right, 0.8)
+    found = values(nearest_texts(text_frame(spark, "text", left), text_frame(spark, "text", right), 0.8, k=3))
+
+    def best_three(pairs: list[tuple]) -> list[list[tuple]]:
+        by_text = groupby(pairs, key=lambda pair: pair[0])
+        return [sorted(own, key=lambda pair: (-Fraction(pair[4] ** 2, pair[3]), pair[1]))[:3] for _, own in by_text]
+
+    assert best_three(found) == best_three(everything)
+    closest = similar_pairs(left, right, 0.96)
+    served_early = {text for text, count in Counter(pair[0] for pair in closest).items() if count >= 3}
+    assert len(served_early) >= 140
+    assert [pair for pair in found if pair[0] in served_early] == [pair for pair in closest if pair[0] in served_early]
 
 
 def test_components_follow_long_chains_and_crowded_values(spark):

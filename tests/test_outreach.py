@@ -8,30 +8,31 @@ from dealmill.outreach.drafts import Templates, draft
 from dealmill.plain_sql import statement
 from dealmill.sources.scratch import pin
 from tests.rows import call, deal, events, lost_deal, open_deal, tracker, won_deal
-from tests.support import assert_matches_sql, frame, name_of, run_sql, snapshot_of, values
+from tests.support import assert_matches_sql, frame, name_of, queries_of, run_sql, snapshot_of, values
 
-CONTEXT_QUERIES = [queries.context_deals, queries.context_calls, queries.context_leads, queries.account_context]
+CONTEXT_QUERIES = [query for query in queries_of(queries) if "context" in name_of(query)]
 
 
 @pytest.mark.parametrize("query", CONTEXT_QUERIES, ids=name_of)
-def test_context_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(name_of(query)), data_dir)
+def test_context_matches_its_sql(check_against_sql, query):
+    check_against_sql(query)
 
 
-def test_drafts_follow_the_rules_and_state_their_facts(spark, data_dir):
-    drafts = pin(queries.draft_emails(spark, data_dir))
-    assert_matches_sql(drafts.drop("email_text"), statement("draft_choices"), data_dir)
-    for row in drafts.where("status = 'drafted'").collect():
-        assert all(fact in row.email_text for fact in row.opening_facts.split("|") if fact != "unknown")
+def test_every_account_gets_an_email_with_its_facts_and_every_search_that_of_its_account(spark, on_each_dataset):
+    def check(data_dir: str) -> None:
+        drafts = pin(queries.draft_emails(spark, data_dir))
+        assert_matches_sql(drafts.drop("email_text"), statement("draft_choices"), data_dir)
+        for row in drafts.where("status = 'drafted'").collect():
+            assert all(fact in row.email_text for fact in row.opening_facts.split("|") if fact != "unknown")
 
+        answers = pin(queries.outreach_batch(spark, data_dir))
+        assert_matches_sql(answers.drop("email_text"), statement("outreach_choices"), data_dir)
+        emails = dict(values(drafts, "account_id", "email_text"))
+        for row in answers.collect():
+            expected = {"drafted": emails.get(row.account_id), "no_context": Templates.no_information, "no_match": None}
+            assert row.email_text == expected[row.status]
 
-def test_every_search_gets_the_email_of_its_best_account(spark, data_dir):
-    answers = pin(queries.outreach_batch(spark, data_dir))
-    assert_matches_sql(answers.drop("email_text"), statement("outreach_choices"), data_dir)
-    emails = dict(values(queries.draft_emails(spark, data_dir), "account_id", "email_text"))
-    for row in answers.collect():
-        expected = {"drafted": emails.get(row.account_id), "no_context": Templates.no_information, "no_match": None}
-        assert row.email_text == expected[row.status]
+    on_each_dataset(check)
 
 
 def test_long_lists_continue_on_further_pages_without_loss(spark, datasets):

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dealmill.models import queries as models
-from dealmill.models.snapshot import MARTS
-from dealmill.outreach import queries as outreach
+from dealmill.models.snapshot import MARTS, Snapshot
+from dealmill.outreach.context import account_highlights
 from dealmill.plain_sql import statement
 from dealmill.reports import queries as reports
-from tests.support import assert_matches_sql, name_of, session_settings
+from tests.support import assert_matches_sql, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -24,10 +24,11 @@ def scanned_feeds(result: DataFrame) -> set[str]:
     return {Path(file).stem for file in result.inputFiles()}
 
 
-@pytest.mark.parametrize("query", [*(getattr(models, name) for name in MARTS), outreach.draft_emails], ids=name_of)
-def test_no_plan_pairs_all_rows_runs_python_or_forces_a_broadcast(spark, datasets, query):
+@pytest.mark.parametrize("name", [*MARTS, "highlights"])
+def test_no_plan_pairs_all_rows_runs_python_or_forces_a_broadcast(spark, datasets, name):
+    marts = Snapshot.from_folder(spark, datasets["tiny"]).marts()
     with session_settings(spark, NO_BROADCASTS):
-        plan = planned(query(spark, datasets["tiny"]))
+        plan = planned(marts[name] if name in MARTS else account_highlights(marts))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Broadcast|SinglePartition", plan)
 
 
@@ -43,7 +44,7 @@ def test_repeated_deal_records_are_thinned_before_the_shuffle(spark, datasets):
 
 
 def test_events_are_scanned_once_for_the_usage_mart(spark, datasets):
-    assert planned(models.fct_product_usage(spark, datasets["tiny"])).count("FileScan") == 2
+    assert planned(Snapshot.from_folder(spark, datasets["tiny"]).fct_product_usage).count("FileScan") == 2
 
 
 @pytest.mark.parametrize(

@@ -1,19 +1,18 @@
 import pytest
 
 from dealmill.models.staging import CLEANERS
-from dealmill.plain_sql import statement
 from dealmill.quality import queries
 from dealmill.quality.checks import check_report, check_violations, count_failures
 from dealmill.quality.rules import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import TableStore
 from dealmill.vocabulary import DEFAULT_AS_OF
-from tests.support import assert_matches_sql, assert_same_frames, frame, name_of, queries_of, values
+from tests.support import assert_same_frames, frame, name_of, queries_of, values
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
-def test_quality_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(name_of(query)), data_dir)
+def test_quality_query_matches_its_sql(check_against_sql, query):
+    check_against_sql(query)
 
 
 def test_repeats_count_by_value_but_nulls_and_orphans_by_row(spark):

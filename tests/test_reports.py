@@ -1,15 +1,13 @@
 import pytest
 
-from dealmill.plain_sql import statement
 from dealmill.reports import adoption, forecast, marketing, outcomes, overview, queries
 from tests.rows import events, open_deal
-from tests.support import assert_matches_sql, frame, name_of, queries_of, snapshot_of, values
+from tests.support import frame, name_of, queries_of, snapshot_of, values
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
-def test_report_matches_its_sql_in_order(spark, data_dir, query):
-    ordered = query is not queries.call_insights
-    assert_matches_sql(query(spark, data_dir), statement(name_of(query)), data_dir, ordered)
+def test_report_matches_its_sql_in_order(check_against_sql, query):
+    check_against_sql(query, ordered=query is not queries.call_insights)
 
 
 def test_an_unknown_amount_is_zero_in_the_mart_but_null_in_the_report(spark):

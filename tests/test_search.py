@@ -3,13 +3,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import DataFrame
 
-from dealmill.plain_sql import statement
 from dealmill.search import queries
 from dealmill.search.catalog import discover_columns, role_of
 from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.search.requests import classify
 from dealmill.search.resolution import Resolver
-from tests.support import assert_matches_sql, frame, name_of, queries_of, snapshot_of, values
+from tests.support import frame, name_of, queries_of, snapshot_of, values
 
 
 def searches_for(spark, *texts: str | None) -> DataFrame:
@@ -17,8 +16,8 @@ def searches_for(spark, *texts: str | None) -> DataFrame:
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
-def test_search_step_matches_brute_force_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), statement(name_of(query)), data_dir)
+def test_search_step_matches_brute_force_sql(check_against_sql, query):
+    check_against_sql(query)
 
 
 def test_inputs_are_recognised_after_trimming(spark):

@@ -3,8 +3,9 @@ import tempfile
 
 import pytest
 
+from dealmill.concurrency import run_together
 from dealmill.sources.folders import Folder
-from dealmill.sources.scratch import pin, scratch_path
+from dealmill.sources.scratch import pin, scratch_path, scratch_scope
 from dealmill.sources.store import TableStore
 from dealmill.streaming.upserts import MAX_PARTS, extended
 from tests.support import assert_same_rows, frame, values
@@ -62,3 +63,13 @@ def test_pinned_rows_lie_in_the_shared_checkpoint_folder(spark):
     shared = Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()).location
     assert scratch_path(spark, "x").startswith(shared)
     assert values(pin(spark.range(3)), "id") == [0, 1, 2]
+
+
+def test_a_scope_frees_what_was_pinned_in_it_and_nothing_else(spark):
+    lasting = pin(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = run_together(spark, lambda: pin(spark.range(3)))
+        file = Folder(spark, passing.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    assert lasting.count() == 3
