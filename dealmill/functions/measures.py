@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE_INTEGER = "decimal(30,0)"
-
 
 def count_rows() -> Column:
     return F.count(F.lit(1))
@@ -42,8 +40,9 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     Integer division keeps halves exact, where a floating-point quotient could fall on either side.
     """
     scale = 10**places
-    top, bottom = numerator.cast(_WIDE_INTEGER), denominator.cast(_WIDE_INTEGER)
-    return F.when(denominator != 0, F.call_function("div", top * (2 * scale) + bottom, bottom * 2) / scale)
+    whole = F.call_function("div", numerator, denominator)
+    fraction = F.call_function("div", numerator % denominator * (2 * scale) + denominator, denominator * 2)
+    return F.when(denominator != 0, (whole * scale + fraction) / scale)
 
 
 def rounded_mean(column: str, places: int) -> Column:

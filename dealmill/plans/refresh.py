@@ -49,7 +49,7 @@ def refresh(
 
     Args:
         as_of: The one snapshot time of all views and marts.
-        blocking: The rules whose failure raises ``QualityGateError``. The other declared rules only warn.
+        blocking: The rules, declared or your own, whose failure raises ``QualityGateError``. The others only warn.
         roster: The reps as ``owner_id, rep_name``; by default the owners of accounts.
     """
     journal = journal or Journal()
@@ -57,8 +57,9 @@ def refresh(
     snapshot = Snapshot(warehouse.snapshot_behind(staging).raw, as_of, roster)
     register_views(snapshot.staging())
 
-    rules = list(dict.fromkeys([*RULES, *blocking]))
-    failures = journal.once("checks", lambda: count_failures(snapshot.raw, rules))
+    failures = journal.once("checks", lambda: count_failures(snapshot.raw, RULES))
+    if own_rules := [rule for rule in blocking if rule not in RULES]:
+        failures |= count_failures(snapshot.raw, own_rules)
     for name, count in failures.items():
         log.log(logging.WARNING if count else logging.INFO, "%s has %d failures", name, count)
     blockers = {rule.name: failures[rule.name] for rule in blocking if failures[rule.name]}

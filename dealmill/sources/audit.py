@@ -56,14 +56,10 @@ def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     layout = _Layout(tables)
 
     def cells(name: str) -> DataFrame:
-        # Whole numbers, the bulk of the cells, are compared as they are and everything else as text.
-        slots = (
-            f"{identifier(column)}, string(NULL)" if kind == "bigint" else f"bigint(NULL), string({identifier(column)})"
-            for column, kind in layout.tables[name].dtypes
-        )
-        rows = ", ".join(f"{offset}, {values}" for offset, values in enumerate(slots))
-        stack = f"stack({len(layout.tables[name].columns)}, {rows}) AS (offset, number, text)"
-        return layout.tables[name].selectExpr(f"{layout.first[name]} AS first", stack)
+        table = layout.tables[name]
+        rows = [f"{offset}, {_number_or_text(*column)}" for offset, column in enumerate(table.dtypes)]
+        stack = f"stack({len(rows)}, {', '.join(rows)}) AS (offset, number, text)"
+        return table.selectExpr(f"{layout.first[name]} AS first", stack)
 
     tallies = union_all(map(cells, tables)).groupBy("first", "offset", "number", "text").count()
     has_value = F.isnotnull("number") | F.isnotnull("text")
@@ -78,6 +74,14 @@ def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return profile.withColumn("total_chars", F.when(F.col("data_type") == "string", F.col("total_chars")))
 
 
+def _number_or_text(column: str, data_type: str) -> str:
+    """SQL for a cell as two values. Whole numbers, the bulk of the cells, are spared the conversion to text."""
+    if data_type == "bigint":
+        return f"{identifier(column)}, string(NULL)"
+    # Adding zero makes -0.0 and 0.0 the same text.
+    return f"bigint(NULL), string({identifier(column)}{' + 0' if data_type == 'double' else ''})"
+
+
 class _Layout:
     """The columns of several tables in one list, each found by its table's ``first`` place and its ``offset``."""
 

@@ -118,7 +118,7 @@ class TableStore:
             return self.spark.read.schema(table.schema).parquet(*paths)
         oldest, *later = (self.spark.read.schema(table.schema).parquet(path) for path in paths)
         versions = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(later))
-        newest = first_per_key(versions, table.key, [F.desc("_part")]).drop("_part")
+        newest = later[0] if len(later) == 1 else first_per_key(versions, table.key, [F.desc("_part")]).drop("_part")
         return not_among(oldest, versions, table.key).unionByName(newest)
 
     def unused_folders(self, keep: Iterable[Release] = ()) -> list[str]:

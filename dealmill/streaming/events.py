@@ -5,6 +5,7 @@ therefore their own memory of what was seen, however long ago, and only the id c
 months is read back. The same test makes a replayed or half-written batch harmless.
 """
 
+import secrets
 from collections.abc import Collection
 from datetime import datetime
 
@@ -64,7 +65,9 @@ class EventLanding:
 
     def _append(self, name: str, rows: DataFrame, partition: str) -> None:
         # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
-        rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(self.folder.resolve(name))
+        writer = rows.hint("rebalance", partition).write.mode("append").partitionBy(partition)
+        # Hadoop commits all that lies in an attempt's working folder, even what a killed job left there.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.folder.resolve(name))
 
     def _possible_repeats(self, arrived: DataFrame) -> DataFrame:
         """The stored ids in the months and the id range of a batch."""

@@ -26,18 +26,23 @@ def start_lead_engagement(
         campaigns: The cleaned campaigns, taken as fixed.
         as_of: Touches after this time are dropped; by default, after the time of their micro-batch.
     """
-    touches = CLEANERS["lead_activities"](inbox.read(store.spark, "lead_activities"), as_of)
-    rows = with_campaign(touches, campaigns, "left").unionByName(_first_meetings(touches), allowMissingColumns=True)
-    leads = rows.groupBy("lead_id").agg(*engagement_measures(F.count_if("is_meeting")), *first_campaign_measures())
+    cleaned = CLEANERS["lead_activities"](inbox.read(store.spark, "lead_activities"), as_of)
+    touches = with_campaign(cleaned, campaigns, "left")
+    # A lead's set of known campaigns can't outgrow the fixed table. Unknown ids have no such bound,
+    # so they are counted through one extra row each.
+    strangers = _first_meetings(touches.where(F.isnull("campaign")))
+    campaigns_touched = F.size(F.collect_set("campaign.campaign_id")) + F.count_if("is_first_meeting")
+    by_lead = touches.unionByName(strangers, allowMissingColumns=True).groupBy("lead_id")
+    leads = by_lead.agg(*engagement_measures(campaigns_touched), *first_campaign_measures())
     return start_stream(leads, inbox, store.location, upsert_sink(store, ENGAGEMENT_TABLE, ["lead_id"]))
 
 
 def _first_meetings(touches: DataFrame) -> DataFrame:
-    """An extra row for the first time, over all batches, that a lead meets a campaign.
+    """A row for the first time, over all batches, that a lead meets a campaign id.
 
-    This counts campaigns exactly without keeping a set per lead. A stream's de-duplication has no
-    step before the shuffle, so a salted one goes first and thins out any hot pair.
+    A stream's de-duplication has no step before the shuffle, so a salted one goes first and thins
+    out any hot pair.
     """
     pairs = touches.select("lead_id", "campaign_id").dropna()
     thinned = pairs.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates().drop("salt")
-    return thinned.dropDuplicates().select("lead_id", F.lit(True).alias("is_meeting"))
+    return thinned.dropDuplicates().select("lead_id", F.lit(True).alias("is_first_meeting"))

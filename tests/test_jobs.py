@@ -17,7 +17,7 @@ from dealmill.plans.ingest import load_audit, load_feeds, schema_audit
 from dealmill.plans.rebuild import rebuild, stored_results
 from dealmill.plans.refresh import QualityGateError, refresh, refresh_strictly
 from dealmill.plans.warehouse import Warehouse
-from dealmill.quality.rules import ENTITY_KEY_RULES
+from dealmill.quality.rules import ENTITY_KEY_RULES, NOT_NULL, Rule
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import TableStore
 from dealmill.vocabulary import DEFAULT_AS_OF
@@ -105,9 +105,11 @@ def test_a_blocked_refresh_leaves_marts_and_exports_at_the_earlier_time(spark, d
         assert_matches_sql(extract, statement(name, EARLIER), folder)
 
 
-def test_a_strict_refresh_publishes_clean_feeds(spark, warehouse):
+def test_clean_feeds_pass_the_strict_gate_but_an_own_rule_can_block_them(spark, warehouse):
     clean = snapshot_of(spark, accounts=[{"account_id": 1}], opportunities=[won_deal(1, amount=70)])
     warehouse.raw.publish({feed: warehouse.raw.write(feed, rows) for feed, rows in clean.raw.items()})
+    with pytest.raises(QualityGateError, match=r"accounts.name \(1\)"):
+        refresh(warehouse, DEFAULT_AS_OF, [Rule(NOT_NULL, "accounts", "name")])
     outcome = refresh_strictly(warehouse, DEFAULT_AS_OF)
     assert set(values(outcome, "status", "failed_rules")) == {("published", 0)}
     assert ("dim_accounts", 1, 70) in values(outcome, "table_name", "row_count", "control_total")

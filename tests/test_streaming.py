@@ -106,3 +106,11 @@ def test_a_late_delivery_writes_only_its_month_and_the_next_trend(spark, store):
         (None, date(2024, 3, 1), -0.5, "updated"),
     ]
     assert spark.read.parquet(store.folder.resolve(after.tables[USAGE_TABLE].parts[-1].folder)).count() == 2
+
+
+def test_files_left_by_a_killed_write_never_become_data(spark, tmp_path):
+    landing, raw = EventLanding(spark, str(tmp_path)), frame(spark, FEED_SCHEMAS["product_events"], events(1, 6, 3))
+    # Where Hadoop keeps a finished task's output until its job commits.
+    raw.write.parquet(str(tmp_path / "events/_temporary/0/task_1_0001_m_000000/event_month=2024-06-01"))
+    landing.append_unseen(with_outcome(raw, DEFAULT_AS_OF))
+    assert_same_frames(landing.events(), raw)
