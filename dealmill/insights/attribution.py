@@ -1,32 +1,21 @@
 """What campaigns and channels contribute to conversions and revenue."""
 
-from collections import Counter
-from enum import Enum, auto
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.functions.labels import holds
+from dealmill.functions.labels import first_that_fits, holds
 from dealmill.functions.measures import count_rows, or_zero, relative_change
 from dealmill.models.funnel import TOUCH_ORDER
 from dealmill.operators.joins import lookup
-from dealmill.operators.markov import AbsorbingChain
+from dealmill.operators.markov import chances_through
 from dealmill.operators.rollups import attach_rollups
 from dealmill.operators.sequences import with_next
-from dealmill.sources.literals import literal_table
 from dealmill.sources.scratch import pin
 
-# The chain is solved as a dense matrix with a row and a column per channel.
-MAX_CHANNELS = 1000
-
-
-class _PathEnd(Enum):
-    """The states of a lead's path that aren't channels."""
-
-    START = auto()
-    CONVERTED = auto()
-    DROPPED = auto()
+# The states of a lead's path. Channels get a prefix, so that no channel can be taken for another state.
+_START, _CONVERTED, _DROPPED = "start", "converted", "dropped"
+_CHANNEL_PREFIX = "via "
 
 
 def campaign_return(campaigns: DataFrame, funnel: DataFrame) -> DataFrame:
@@ -60,24 +49,23 @@ def campaign_return(campaigns: DataFrame, funnel: DataFrame) -> DataFrame:
 def channel_removal_attribution(leads: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Share out conversions by how far the chance of converting would fall without each channel.
 
-    Each lead's touches up to its conversion form a path of channels. Spark counts the moves between
-    channels on all paths; only those counts leave the cluster, to be solved as a Markov chain.
+    Each lead's touches up to its conversion form a path of channels, and the moves on all paths form
+    a Markov chain. Without a channel, exactly the converting walks that pass through it are lost.
     """
     touches = pin(_path_touches(leads, activities, campaigns))
-    reach = touches.groupBy("channel").agg(F.count_distinct("lead_id")).limit(MAX_CHANNELS + 1).collect()
-    if len(reach) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} channels are in use; group them before attributing")
-    moves = _channel_moves(touches)
-    chain = AbsorbingChain(moves, _PathEnd.CONVERTED)
-    overall = chain.chance(_PathEnd.START)
-    lost = {channel: chain.chance_through(_PathEnd.START, channel) for channel, _ in reach}
-    conversions = sum(count for (_, target), count in moves.items() if target is _PathEnd.CONVERTED)
-
-    def credit(channel: str) -> tuple[float | None, float | None]:
-        return (lost[channel] / overall, conversions * lost[channel] / sum(lost.values())) if overall else (None, None)
-
-    schema = "channel string, leads_touched bigint, removal_effect double, attributed_conversions double"
-    return literal_table(leads.sparkSession, schema, [(channel, count, *credit(channel)) for channel, count in reach])
+    moves = pin(_channel_moves(touches))
+    chances = chances_through(moves, _START, _CONVERTED)
+    overall = chances.where(F.col("state") == _START).agg(F.sum("chance")).scalar()
+    all_lost = chances.where(F.col("state") != _START).agg(F.sum("chance")).scalar()
+    conversions = moves.where(F.col("target") == _CONVERTED).agg(F.sum("count")).scalar()
+
+    reach = touches.groupBy("channel").agg(F.count_distinct("lead_id").alias("leads_touched"))
+    rated = reach.join(chances, _state("channel") == F.col("state"), "left")
+    lost = or_zero("chance")
+    credit = named(
+        removal_effect=F.try_divide(lost, overall), attributed_conversions=conversions * F.try_divide(lost, all_lost)
+    )
+    return rated.select("channel", "leads_touched", *credit)
 
 
 def _path_touches(leads: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -88,15 +76,17 @@ def _path_touches(leads: DataFrame, activities: DataFrame, campaigns: DataFrame)
     return counted.select("lead_id", "converted", "channel", *TOUCH_ORDER)
 
 
-def _channel_moves(touches: DataFrame) -> Counter:
+def _channel_moves(touches: DataFrame) -> DataFrame:
     steps = with_next(touches, "lead_id", TOUCH_ORDER, "channel", "next_channel")
-    changes = steps.where(~F.col("channel").eqNullSafe(F.col("next_channel")))
-    moves = Counter()
-    for source, target, converted, count in changes.groupBy("channel", "next_channel", "converted").count().collect():
-        end = _PathEnd.CONVERTED if converted else _PathEnd.DROPPED
-        moves[source, end if target is None else target] += count
-        # A channel is entered as often as it is left, so entries that no channel explains are path starts.
-        moves[_PathEnd.START, source] += count
-        if target is not None:
-            moves[_PathEnd.START, target] -= count
-    return moves
+    target = F.coalesce(_state("next_channel"), first_that_fits({_CONVERTED: F.col("converted")}, _DROPPED))
+    onward = steps.groupBy(*named(source=_state("channel"), target=target)).count().where("source != target")
+    # A channel is entered as often as it is left, so the entries that no channel explains are path starts.
+    surplus = F.array(
+        F.struct(*named(target="source", count="count")), F.struct(*named(target="target", count=-F.col("count")))
+    )
+    balances = onward.select(F.inline(surplus)).groupBy("target").agg(F.sum("count").alias("count"))
+    return onward.unionByName(balances.where(F.col("count") > 0).withColumn("source", F.lit(_START)))
+
+
+def _state(channel: str) -> Column:
+    return F.concat(F.lit(_CHANNEL_PREFIX), channel)

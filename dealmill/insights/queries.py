@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.insights import active_users, attribution, duplicates, health, stages
+from dealmill.insights import active_users, attribution, duplicates, health, retention, stages
 from dealmill.models.snapshot import Snapshot
 from dealmill.vocabulary import DEFAULT_AS_OF
 
@@ -60,3 +60,14 @@ def related_account_groups(spark: SparkSession, data_dir: str, as_of: datetime =
 def approx_active_users(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Estimated daily, weekly and monthly active users of every feature on each day."""
     return active_users.approx_active_users(Snapshot.from_folder(spark, data_dir, as_of).staged("product_events"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How many of the accounts that started in each month were still active in each later month."""
+    return retention.retention_cohorts(Snapshot.from_folder(spark, data_dir, as_of).monthly_usage)
+
+
+def seat_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each account's seats against those used in the last 90 days, to find the ones that lie idle."""
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    return retention.seat_usage(snapshot.staged("product_users"), snapshot.staged("product_events"), as_of)

@@ -32,12 +32,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 
 
 def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, nulls included."""
+    """The rows whose keys occur in ``wanted``, nulls included. Only ``rows`` may have a hot key."""
     return splittable_join(rows, wanted.select(*keys), keys, "left_semi")
 
 
 def not_among(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys don't occur in ``unwanted``, nulls included."""
+    """The rows whose keys don't occur in ``unwanted``, nulls included. Only ``rows`` may have a hot key."""
     return splittable_join(rows, unwanted.select(*keys), keys, "left_anti")
 
 

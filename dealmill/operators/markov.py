@@ -1,13 +1,47 @@
-"""Chances in a Markov chain whose moves Spark has already counted."""
+"""Chances in a Markov chain, in which each next state follows the observed shares of moves."""
 
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Mapping
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealmill.functions.columns import named
+from dealmill.operators.joins import lookup, splittable_join
+from dealmill.sources.literals import literal_table
+from dealmill.sources.scratch import pin
+
+MAX_MOVES_IN_MEMORY = 2000
+
+_NEGLIGIBLE = 1e-13
+
+
+def chances_through(
+    moves: DataFrame, start: str, goal: str, max_moves_in_memory: int = MAX_MOVES_IN_MEMORY
+) -> DataFrame:
+    """Per ``state``: the ``chance`` that a walk from ``start`` passes through it and reaches ``goal``.
+
+    ``moves`` is a stored table of ``source``, ``target`` and a positive ``count``, taken from walks
+    that all ended. A state with no such chance may get no row.
+    """
+    if moves.count() > max_moves_in_memory:
+        visits = _expected_visits(moves)
+        source, target = F.col("source"), F.col("target")
+        arrivals = visits.where(source == start).select(*named(state=target, arrivals="weight"))
+        returns = visits.where(source == target).select(*named(state=source, returns="weight"))
+        onward = visits.where(target == goal).select(*named(state=source, onward="weight"))
+        chance = F.col("arrivals") / F.col("returns") * F.col("onward")
+        through = arrivals.join(returns, "state").join(onward, "state").where(F.col("state") != goal)
+        return through.select("state", chance.alias("chance"))
+    counts = {(source, target): count for source, target, count in moves.select("source", "target", "count").collect()}
+    chain = AbsorbingChain(counts, goal)
+    rows = [(state, chain.chance_through(start, state)) for state in {source for source, _ in counts}]
+    return literal_table(moves.sparkSession, "state string, chance double", rows)
 
 
 class AbsorbingChain:
-    """A walk in which each next state follows the observed shares of moves, until it reaches ``goal`` or a dead end.
+    """A chain small enough to solve in memory. A walk goes on until it reaches ``goal`` or a dead end.
 
     Args:
         moves: How often each pair of states was seen in succession.
@@ -52,3 +86,23 @@ def _leading_to(goal: Hashable, moves: Iterable[tuple[Hashable, Hashable]]) -> l
         found.update(dict.fromkeys(fresh))
         frontier += fresh
     return list(found)
+
+
+def _expected_visits(moves: DataFrame) -> DataFrame:
+    """How often a walk from ``source`` is at ``target``. Each pass doubles the length of the walks covered."""
+    leaving = moves.groupBy("source").agg(F.sum("count").alias("total"))
+    step = pin(lookup(moves, leaving, "source").select("source", "target", F.expr("count / total AS weight")))
+    visits = leaving.select("source", *named(target="source", weight=F.lit(1.0)))
+    while not step.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
+        visits = pin(_summed(visits.unionByName(_followed_by(visits, step))))
+        step = pin(_summed(_followed_by(step, step)))
+    return visits
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    onward = second.select(*named(target="source", end="target", factor="weight"))
+    return splittable_join(first, onward, ["target"]).selectExpr("source", "end AS target", "weight * factor AS weight")
+
+
+def _summed(walks: DataFrame) -> DataFrame:
+    return walks.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

@@ -45,11 +45,10 @@ class Listing:
     fields: tuple[str, ...]
     order: Callable[[], list[Column]]
 
-    def entries(self, marts: Mapping[str, DataFrame], accounts: DataFrame) -> DataFrame:
-        """The accounts' entries, each with its place in the order as ``precedence``."""
+    def entries(self, marts: Mapping[str, DataFrame], ids: DataFrame | None) -> DataFrame:
+        """The entries of the given accounts or of any, each with its place in the order as ``precedence``."""
         keys = named(account_id=self.account_column, precedence=F.struct(*self.order()))
-        rows = marts[self.mart].select(*keys, *self.fields).dropna(subset="account_id")
-        return among(rows, accounts, ["account_id"])
+        return _of_accounts(marts[self.mart].select(*keys, *self.fields), ids)
 
 
 def _open_then_latest() -> list[Column]:
@@ -82,13 +81,12 @@ _LISTS = {"deals": DEALS, "calls": CALLS, "leads": LEADS}
 
 def account_summary(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
     """Each account's attributes, deal totals and contact counts."""
-    accounts = marts["dim_accounts"].select(*_SUMMARY_COLUMNS)
-    return accounts if ids is None else accounts.join(ids.select("account_id").distinct(), "account_id", "left_semi")
+    return _of_accounts(marts["dim_accounts"].select(*_SUMMARY_COLUMNS), ids)
 
 
 def latest_usage(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
     """The last month with product events of each account that has any."""
-    return _latest_months(marts).join(account_summary(marts, ids), "account_id", "left_semi")
+    return _latest_months(marts, ids).join(account_summary(marts), "account_id", "left_semi")
 
 
 def ordered_list(listing: Listing, marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
@@ -101,8 +99,7 @@ def account_highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None = N
 
     The heads are the structs ``top_deal``, ``latest_call`` and ``top_lead``, null for an empty list.
     """
-    accounts = account_summary(marts, ids)
-    return _highlights(marts, accounts, {name: listing.entries(marts, accounts) for name, listing in _LISTS.items()})
+    return _highlights(marts, ids, {name: listing.entries(marts, ids) for name, listing in _LISTS.items()})
 
 
 def briefings(
@@ -126,14 +123,19 @@ def briefings(
         rows = rows.unionByName(listed, allowMissingColumns=True)
     pages = rows.groupBy("account_id", "page").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _LISTS))
     head_ids = named(top_opp_id="top_deal.opp_id", latest_call_id="latest_call.call_id", top_lead_id="top_lead.lead_id")
-    figures = _highlights(marts, accounts, entries).select(
+    figures = _highlights(marts, ids, entries).select(
         *_SUMMARY_COLUMNS, *_USAGE_COLUMNS, "call_count", "lead_count", *head_ids
     )
     return lookup(pages, figures, "account_id").select(*figures.columns, "page", *_LISTS)
 
 
-def _latest_months(marts: Mapping[str, DataFrame]) -> DataFrame:
-    months = marts["fct_product_usage"].select("account_id", *_USAGE_COLUMNS)
+def _of_accounts(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    placed = rows.dropna(subset="account_id")
+    return placed if ids is None else among(placed, ids.select("account_id").distinct(), ["account_id"])
+
+
+def _latest_months(marts: Mapping[str, DataFrame], ids: DataFrame | None) -> DataFrame:
+    months = _of_accounts(marts["fct_product_usage"].select("account_id", *_USAGE_COLUMNS), ids)
     return first_per_key(months, ["account_id"], [F.desc("usage_month")])
 
 
@@ -142,12 +144,12 @@ def _numbered(listing: Listing, entries: DataFrame) -> DataFrame:
     return numbered.select("account_id", F.col("position").cast("int"), *listing.fields)
 
 
-def _highlights(marts: Mapping[str, DataFrame], accounts: DataFrame, entries: Mapping[str, DataFrame]) -> DataFrame:
+def _highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None, entries: Mapping[str, DataFrame]) -> DataFrame:
     def summarised(name: str, length: str, head: str) -> DataFrame:
         first = F.min_by(F.struct(*_LISTS[name].fields), "precedence")
         return entries[name].groupBy("account_id").agg(count_rows().alias(length), first.alias(head))
 
-    with_usage = accounts.join(_latest_months(marts), "account_id", "left")
+    with_usage = account_summary(marts, ids).join(_latest_months(marts, ids), "account_id", "left")
     lists = [
         summarised("deals", "deal_count", "top_deal"),
         summarised("calls", "call_count", "latest_call"),

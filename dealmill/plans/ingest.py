@@ -1,15 +1,17 @@
 """Loading CSV snapshots into the raw layer."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import Warehouse
 from dealmill.sources.audit import column_profile, table_sizes, value_profile
 from dealmill.sources.csv_feeds import read_csv
+from dealmill.sources.csv_text import FeedError
 from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
+from dealmill.sources.folders import Folder
 from dealmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -28,9 +30,10 @@ def load_feeds(
     Args:
         schemas: The feeds to load, by default all twelve, each with its schema or None to deduce it.
     """
+    paths = delivered_paths(warehouse.spark, feed_dir, schemas)
 
     def read(feed: str) -> DataFrame:
-        return read_csv(warehouse.spark, csv_path(feed_dir, feed), schemas[feed])
+        return read_csv(warehouse.spark, paths[feed], schemas[feed])
 
     warehouse.create_layers()
     with scratch_scope(warehouse.spark):
@@ -42,6 +45,14 @@ def load_feeds(
     return loaded
 
 
+def delivered_paths(spark: SparkSession, feed_dir: str, feeds: Iterable[str]) -> dict[str, str]:
+    """The path of each feed. Raises ``FeedError`` if any is missing, before work is spent on the others."""
+    paths = {feed: csv_path(feed_dir, feed) for feed in feeds}
+    if missing := [path for path in paths.values() if not Folder(spark, path).exists()]:
+        raise FeedError(f"not delivered: {', '.join(missing)}")
+    return paths
+
+
 def load_audit(warehouse: Warehouse) -> DataFrame:
     """What arrived: per feed and column of the raw layer, its rows, nulls, distinct values and characters."""
     measured = value_profile(warehouse.raw.latest()).withColumnRenamed("table_name", "feed")

@@ -11,13 +11,13 @@ from dealmill.concurrency import DEFAULT_WORKERS
 from dealmill.functions.measures import or_zero
 from dealmill.operators.joins import union_all
 from dealmill.plans.export import export_warehouse
-from dealmill.plans.ingest import load_feeds
+from dealmill.plans.ingest import delivered_paths, load_feeds
 from dealmill.plans.journal import Journal
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.audit import table_sizes
-from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
+from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.folders import Folder, NumberedFiles
 from dealmill.sources.store import TableStore
 
@@ -37,15 +37,15 @@ def rebuild(
     """Load, refresh and export in turn, halting at the first failure. Return the snapshot time used.
 
     After a stop, calling this again goes on with the same snapshot time and skips the tables that
-    were already written. If the feed files have changed in between, their work is done again.
+    were already written. Changed feed files are a new snapshot, and start a new run.
 
     Args:
         as_of: By default the time of the unfinished run, or else now. Another time starts a new run.
         blocking, roster: As for ``refresh``.
         workers, on_step: As for ``Journal``.
     """
-    run, as_of = _open_run(warehouse.folder.child("_runs"), as_of)
-    journal = Journal(run.child(_fingerprint(warehouse.spark, feed_dir)), workers, on_step)
+    run, as_of = _open_run(warehouse.folder.child("_runs"), _fingerprint(warehouse.spark, feed_dir), as_of)
+    journal = Journal(run, workers, on_step)
     journal.once("load", lambda: load_feeds(warehouse, feed_dir, journal=journal))
     journal.once("refresh", lambda: refresh(warehouse, as_of, blocking, roster, journal))
     journal.once("export", lambda: export_warehouse(warehouse, extracts, journal).number)
@@ -62,21 +62,22 @@ def stored_results(warehouse: Warehouse, extracts: TableStore) -> DataFrame:
     )
 
 
-def _open_run(folder: Folder, as_of: datetime | None) -> tuple[Folder, datetime]:
-    """The folder and snapshot time of the unfinished run that fits ``as_of``, or else of a new run."""
+def _open_run(folder: Folder, feeds: str, as_of: datetime | None) -> tuple[Folder, datetime]:
+    """The folder and snapshot time of the unfinished run on these feeds that fits ``as_of``, or of a new run."""
     runs = NumberedFiles(folder)
     last = runs.last_number()
     if last and not folder.child(str(last)).has("finished.json"):
-        started_for = datetime.fromisoformat(runs.read(last)["as_of"])
-        if as_of in (None, started_for):
+        unfinished = runs.read(last)
+        started_for = datetime.fromisoformat(unfinished["as_of"])
+        if unfinished["feeds"] == feeds and as_of in (None, started_for):
             log.info("going on with the run as of %s", started_for)
             return folder.child(str(last)), started_for
     as_of = as_of or datetime.now()
-    runs.create(last + 1, {"as_of": as_of.isoformat()})
+    runs.create(last + 1, {"as_of": as_of.isoformat(), "feeds": feeds})
     return folder.child(str(last + 1)), as_of
 
 
 def _fingerprint(spark: SparkSession, feed_dir: str) -> str:
     """A name for the present state of the feed files, from their paths, sizes and times alone."""
-    files = spark.read.format("binaryFile").load([csv_path(feed_dir, feed) for feed in FEED_SCHEMAS])
+    files = spark.read.format("binaryFile").load(list(delivered_paths(spark, feed_dir, FEED_SCHEMAS).values()))
     return files.agg(F.hex(or_zero(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]

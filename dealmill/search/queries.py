@@ -13,7 +13,7 @@ from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import union_all
 from dealmill.search.catalog import searchable_values
 from dealmill.search.requests import classify, typed_searches
-from dealmill.search.resolution import link_accounts, prepare_snapshot, score_matches
+from dealmill.search.resolution import ambiguous, link_accounts, prepare_snapshot, score_matches
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.vocabulary import DEFAULT_AS_OF
 
@@ -54,6 +54,11 @@ def resolve_accounts(
     return resolver.resolve(prepared)
 
 
+def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The searches that fit several accounts equally well and need a look before anyone writes to them."""
+    return ambiguous(resolve_accounts(spark, data_dir, as_of))
+
+
 def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     searches, resolver = prepare_snapshot(spark, snapshot)
     return searches.for_each_spelling(resolver.mart_records.match(searches.values))

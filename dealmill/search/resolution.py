@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealmill.concurrency import run_together
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
+from dealmill.functions.measures import count_rows
 from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import lookup, not_among
 from dealmill.search.matching import ACCOUNT_ID_FIELDS, ACCOUNT_NAME_FIELDS, PreparedSearches, SearchableRecords
@@ -75,6 +76,24 @@ def rank_candidates(scored: DataFrame) -> DataFrame:
     return placed.where(F.col("_place") == 1).withColumn("candidate_rank", rank).drop("_earliest", "_place")
 
 
+def ambiguous(candidates: DataFrame) -> DataFrame:
+    """The searches whose highest confidence is shared by several accounts, so that rank 1 is a guess.
+
+    Each comes with the number of tied accounts and the first two of them, for a person to decide.
+    """
+    highest = F.max("confidence").over(Window.partitionBy("search_text"))
+    tied = candidates.withColumn("highest", highest).where("confidence = highest AND account_id IS NOT NULL")
+    # A search has only a few candidates per column, so its list is short.
+    accounts = F.sort_array(F.collect_list(F.struct("candidate_rank", "account_id", "account_name")))
+    listed = tied.groupBy("search_text", "confidence").agg(*named(tied_accounts=count_rows(), accounts=accounts))
+    leaders = [
+        F.get("accounts", place)[name].alias(f"{prefix}_{name}")
+        for place, prefix in enumerate(("first", "second"))
+        for name in ("account_id", "account_name")
+    ]
+    return listed.where(F.col("tied_accounts") > 1).select("search_text", "confidence", "tied_accounts", *leaders)
+
+
 class Resolver:
     """Resolves searches against the marts and, where they find no candidate there, against staging.
 

@@ -18,7 +18,8 @@ from dealmill.sources.scratch import pin
 
 MAX_UNSPLIT_BYTES = 256 << 20
 
-_DIALECT = {"mode": "FAILFAST", "escape": '"'}
+# A doubled quote is the only escape. Left open, the last option would give that role to NUL as well.
+_DIALECT = {"mode": "FAILFAST", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPLIT = ["file", "split"]
 
 

@@ -1,12 +1,15 @@
 """Reading a folder of arriving files and handing each micro-batch to a sink."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.session import session_settings
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.folders import Folder
 
@@ -18,21 +21,25 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files of one feed arrive.
+    """A folder in which Parquet files of one feed arrive, and the pace at which they are worked off.
 
     Attributes:
         files_per_batch: The most files that one micro-batch takes.
         interval: How often to look for new files, like ``"1 minute"``. Without one, the stream
             works off what is there and stops.
+        state_partitions: How many partitions a job with keyed state keeps, by default the session's
+            number of shuffle partitions. It is fixed for good when the stream first starts.
     """
 
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, feed: str) -> DataFrame:
         reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", self.files_per_batch)
@@ -48,12 +55,17 @@ def start_stream(rows: DataFrame, inbox: Inbox, location: str, sink: Callable[[D
     spark = rows.sparkSession
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+    # A stream takes its own copy of the session's settings as it starts.
+    with _state_settings(spark, inbox.state_partitions):
         return writer.option("checkpointLocation", Folder(spark, location).resolve("_checkpoint")).start()
-    finally:
-        # The stream has taken its own copy of the settings.
-        for key in unset:
-            spark.conf.unset(key)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """For a moment, fill in the state settings that the session leaves open."""
+    with _settings_lock:
+        settings = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with session_settings(spark, settings):
+            yield

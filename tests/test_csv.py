@@ -1,5 +1,7 @@
 import csv
 import gzip
+import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -10,10 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dealmill.functions.measures import count_rows
+from dealmill.session import session_settings
 from dealmill.sources.csv_feeds import read_csv
 from dealmill.sources.csv_text import MAX_UNSPLIT_BYTES, FeedError, read_fields
 from tests.datasets import AWKWARD_TEXT
-from tests.support import assert_same_rows, final_plan, session_settings, values
+from tests.support import assert_same_rows, final_plan, values
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -38,6 +41,18 @@ def test_every_character_survives(spark, tmp_path, line_end, split):
         assert_same_rows(values(fields), [tuple(value or None for value in row) for row in rows])
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+@pytest.mark.parametrize("max_unsplit_bytes", [0, MAX_UNSPLIT_BYTES])
+@pytest.mark.parametrize("alphabet", ['""\r\n, \t\\a\ufeff', '"", \t\\a\0'])
+def test_random_text_makes_the_round_trip(spark, tmp_path, line_end, max_unsplit_bytes, alphabet):
+    chance = random.Random(9)
+    rows = [["".join(chance.choices(alphabet, k=chance.randint(0, 6))) for _ in "abc"] for _ in range(20_000)]
+    path = write_csv(tmp_path / "feed.csv", ["abc", *rows], line_end)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        fields = values(read_fields(spark, path, max_unsplit_bytes))
+    assert Counter(fields) == Counter(tuple(value or None for value in row) for row in rows)
+
+
 def test_a_large_file_of_one_line_records_is_split_without_a_shuffle(spark, tmp_path):
     rows = [(str(number), f'say "{number}",\nplease') for number in range(100)]
     path = write_csv(tmp_path / "feed.csv", [("id", "text"), *rows])

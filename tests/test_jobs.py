@@ -18,6 +18,7 @@ from dealmill.plans.rebuild import rebuild, stored_results
 from dealmill.plans.refresh import QualityGateError, refresh, refresh_strictly
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, NOT_NULL, Rule
+from dealmill.sources.csv_text import FeedError
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import TableStore
 from dealmill.vocabulary import DEFAULT_AS_OF
@@ -82,7 +83,9 @@ def test_a_load_replaces_the_last_one_unless_it_fails(tmp_path, warehouse):
     assert values(schema_audit(warehouse), "position", "data_type") == [(1, "bigint"), (2, "string")]
 
 
-def test_a_refresh_needs_all_feeds(warehouse):
+def test_missing_feeds_are_named(tmp_path, warehouse):
+    with pytest.raises(FeedError, match="accounts.csv"):
+        load_feeds(warehouse, str(tmp_path))
     with pytest.raises(LookupError, match="accounts"):
         refresh(warehouse, DEFAULT_AS_OF)
 
@@ -134,7 +137,7 @@ def test_a_rebuild_survives_a_stop_at_every_stage(spark, datasets, feed_dir, war
     assert warehouse.unused_folders() == [] and extracts.unused_folders() == []
 
 
-def test_a_rebuild_reloads_feeds_that_were_repaired_after_a_failure(datasets, tmp_path, warehouse, extracts):
+def test_new_feeds_after_a_failure_start_a_new_run_at_a_new_time(datasets, tmp_path, warehouse, extracts):
     write_csv_feeds(Path(datasets["empty"]), tmp_path)
     accounts = tmp_path / "accounts.csv"
     header = accounts.read_bytes()
@@ -142,7 +145,7 @@ def test_a_rebuild_reloads_feeds_that_were_repaired_after_a_failure(datasets, tm
     with pytest.raises(QualityGateError):
         rebuild(str(tmp_path), warehouse, extracts, EARLIER)
     accounts.write_bytes(header + b"1,A,,,,,,\r\n")
-    assert rebuild(str(tmp_path), warehouse, extracts) == EARLIER
+    assert rebuild(str(tmp_path), warehouse, extracts) > DEFAULT_AS_OF
     assert values(extracts.latest()["dim_accounts"], "name") == ["A"]
 
     # Once a run has finished, the next call is a new run.

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,12 +15,13 @@ from dealmill.functions.columns import named
 from dealmill.functions.text import contains_pattern
 from dealmill.operators.components import connected_components, links_by_shared_value
 from dealmill.operators.joins import among, lookup, not_among, prefilter
-from dealmill.operators.markov import AbsorbingChain
+from dealmill.operators.markov import AbsorbingChain, chances_through
 from dealmill.operators.sequences import with_next, with_position
 from dealmill.operators.similarity import nearest_texts
 from dealmill.operators.substrings import choose_anchors, substring_join
+from dealmill.session import session_settings
 from dealmill.sources.scratch import pin
-from tests.support import final_plan, frame, session_settings, values
+from tests.support import assert_same_frames, final_plan, frame, values
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -171,3 +172,12 @@ def test_a_chain_handles_fall_backs_dead_ends_and_closed_loops():
     assert [chain.chance(state) for state in "abcz"] == pytest.approx([1 / 3, 2 / 3, 0, 0])
     assert chain.chance_through("b", "a") == pytest.approx(1 / 6)
     assert AbsorbingChain({}, "won").chance("a") == 0
+
+
+def test_a_large_chain_is_solved_on_the_cluster_with_the_same_result(spark):
+    chance = random.Random(8)
+    walks = [["start", *chance.choices("abcdef", k=1 + n % 6), chance.choice(["won", "x"])] for n in range(50)]
+    counts = Counter(pair for walk in [*walks, ["start", "hopeless", "x"]] for pair in pairwise(walk))
+    moves = frame(spark, "source string, target string, count bigint", [(*pair, n) for pair, n in counts.items()])
+    in_memory = chances_through(moves, "start", "won").where("chance > 0")
+    assert_same_frames(chances_through(moves, "start", "won", max_moves_in_memory=0), in_memory)

@@ -11,7 +11,8 @@ from dealmill.models.snapshot import MARTS, Snapshot
 from dealmill.outreach.context import account_highlights
 from dealmill.plain_sql import statement
 from dealmill.reports import queries as reports
-from tests.support import assert_matches_sql, session_settings
+from dealmill.session import session_settings
+from tests.support import assert_matches_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
