@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.errors import JobError
 from dealmill.models.reps import ROSTER_SCHEMA
 from dealmill.models.staging import CLEANERS
 from dealmill.operators.joins import union_all
@@ -22,7 +23,7 @@ from dealmill.plans.dashboards import store_reports, stored_reports
 from dealmill.plans.export import export_warehouse
 from dealmill.plans.ingest import load_audit, load_feeds
 from dealmill.plans.rebuild import rebuild, stored_results
-from dealmill.plans.refresh import QualityGateError, published_relations, refresh
+from dealmill.plans.refresh import published_relations, refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.checks import check_report, check_violations
 from dealmill.quality.reconciliation import reconcile
@@ -32,7 +33,6 @@ from dealmill.search.resolution import Resolver
 from dealmill.session import build_session
 from dealmill.sources.audit import table_sizes
 from dealmill.sources.csv_feeds import read_csv
-from dealmill.sources.csv_text import FeedError
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.folders import Folder
 from dealmill.sources.literals import literal_table
@@ -86,8 +86,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("dealmill").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(args.master), args)
-    except (FeedError, LookupError, QualityGateError) as error:
-        log.error("%s", error)
+    except JobError as error:
+        log.error("%s", *error.args)
         return 1
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -155,7 +155,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Quarantine the rows that staging drops, and count all rows by outcome."""
     warehouse = Warehouse(spark, args.warehouse)
-    return reconcile(warehouse.snapshot_behind(warehouse.staging.latest()), TableStore(spark, args.store))
+    return reconcile(warehouse.snapshot_behind(warehouse.staging.published()), TableStore(spark, args.store))
 
 
 @_command("export", "--warehouse", "--extracts")
@@ -198,7 +198,7 @@ def _outreach(spark: SparkSession, args: Namespace) -> DataFrame:
 def _briefings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Assemble a nested record of figures, deals, calls and leads per account."""
     ids = spark.read.parquet(args.accounts) if args.accounts else None
-    return briefings(Warehouse(spark, args.warehouse).marts.latest(), ids)
+    return briefings(Warehouse(spark, args.warehouse).marts.published(), ids)
 
 
 @_command("stream-events", "--inbox", "--store", "--as-of", "--every")
@@ -241,7 +241,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one model, report or analysis straight on Parquet feeds."""
     known = ready_made_queries()
     if args.name not in known:
-        raise LookupError(f"no query is called {args.name}; there are: {', '.join(sorted(known))}")
+        raise JobError(f"no query is called {args.name}; there are: {', '.join(sorted(known))}")
     query = known[args.name]
     timing = {"as_of": args.as_of or datetime.now()} if "as_of" in inspect.signature(query).parameters else {}
     return query(spark, args.data, **timing)
@@ -277,7 +277,7 @@ def _roster(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _searches(spark: SparkSession, args: Namespace) -> PreparedSearches:
     if not args.search and not args.searches:
-        raise LookupError("give something to search for, as arguments or with --searches")
+        raise JobError("give something to search for, as arguments or with --searches")
     tables = [literal_table(spark, "search_text string", [(text,) for text in args.search])]
     if args.searches:
         tables.append(spark.read.parquet(args.searches).select("search_text"))
@@ -286,7 +286,7 @@ def _searches(spark: SparkSession, args: Namespace) -> PreparedSearches:
 
 def _resolver(spark: SparkSession, args: Namespace) -> Resolver:
     warehouse = Warehouse(spark, args.warehouse)
-    return Resolver(warehouse.marts.latest(), warehouse.staging_views())
+    return Resolver(warehouse.marts.published(), warehouse.staging_views())
 
 
 def _staged(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Naming and picking columns."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -23,4 +24,6 @@ def quoted(name: str) -> Column:
 
 def nth(constants: Iterable[str | int], number: Column | str) -> Column:
     """The constant at a place counted from 0, so that rows can travel with a number instead of its text."""
-    return F.get(F.lit(list(constants)), number)
+    listed = list(constants)
+    array_type = "array<string>" if isinstance(listed[0], str) else "array<int>"
+    return F.get(F.from_json(F.lit(json.dumps(listed)), array_type), number)

@@ -10,7 +10,10 @@ from dealmill.vocabulary import LARGEST_SEGMENT, LOST_STAGE, SEGMENT_LIMITS
 
 def first_that_fits(rules: Mapping[str | int, Column], otherwise: str | int | None = None) -> Column:
     """The label of the first rule whose condition is true. A null condition doesn't fit."""
-    return F.coalesce(*(F.when(condition, label) for label, condition in rules.items()), F.lit(otherwise))
+    cases = None
+    for label, condition in rules.items():
+        cases = F.when(condition, label) if cases is None else cases.when(condition, label)
+    return F.lit(otherwise) if cases is None else cases.otherwise(otherwise)
 
 
 def listed_order(column: str, labels: Iterable[str]) -> Column:

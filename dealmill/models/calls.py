@@ -66,7 +66,7 @@ def fct_calls(topic_calls: DataFrame, deals: DataFrame, accounts: DataFrame) ->
     deals = deals.select("opp_id", *deal_columns, "forecast_category", "account_id")
     # Accounts are joined to deals first, so that the more numerous calls are shuffled only once.
     placed_deals = lookup(deals, account_attributes(accounts), "account_id")
-    return lookup(topic_calls, placed_deals, "opp_id").select(*CALL_COLUMNS)
+    return lookup(topic_calls, placed_deals, "opp_id").selectExpr(*CALL_COLUMNS)
 
 
 def _call_measures() -> list[Column]:

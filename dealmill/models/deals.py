@@ -69,4 +69,4 @@ def with_account(deals: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def fct_opportunities(active_deals: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each row of ``with_activity`` with its account: one row per deal."""
-    return with_account(active_deals, accounts).select(*DEAL_COLUMNS)
+    return with_account(active_deals, accounts).selectExpr(*DEAL_COLUMNS)

@@ -92,4 +92,4 @@ def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
 
 def fct_funnel(touched_leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Each row of ``with_touches`` with its deal outcome: one row per lead."""
-    return with_outcome(touched_leads, deals).select(*FUNNEL_COLUMNS)
+    return with_outcome(touched_leads, deals).selectExpr(*FUNNEL_COLUMNS)

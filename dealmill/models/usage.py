@@ -59,4 +59,4 @@ def rated_usage(monthly: DataFrame) -> DataFrame:
 def fct_product_usage(monthly: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each row of ``account_monthly_usage`` with its trend, tier and account."""
     placed = rated_usage(monthly).join(account_attributes(accounts), "account_id", "left")
-    return placed.withColumn("account_segment", size_segment()).select(*USAGE_COLUMNS)
+    return placed.withColumn("account_segment", size_segment()).selectExpr(*USAGE_COLUMNS)

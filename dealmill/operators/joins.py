@@ -11,8 +11,9 @@ import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 MAX_PREFILTER_KEYS = 2_000_000
 
@@ -20,9 +21,11 @@ MAX_PREFILTER_KEYS = 2_000_000
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on like-named keys, a null matching a null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
+    # The seed follows from the join's shape, so a job that runs again can reuse its compiled code.
     seed = F.lit(zlib.crc32(repr((how, right.columns)).encode()))
-    condition = [F.xxhash64(seed, *renamed) == F.xxhash64(seed, *renamed.values())]
-    condition += [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    ours = [_widened(key, left.schema[key], right.schema[key]) for key in keys]
+    theirs = [_widened(renamed[key], right.schema[key], left.schema[key]) for key in keys]
+    condition = [F.xxhash64(seed, *ours) == F.xxhash64(seed, *theirs), *map(F.equal_null, ours, theirs)]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -33,12 +36,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 
 def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``, nulls included. Only ``rows`` may have a hot key."""
-    return splittable_join(rows, wanted.select(*keys), keys, "left_semi")
+    return splittable_join(rows, wanted, keys, "left_semi")
 
 
 def not_among(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``unwanted``, nulls included. Only ``rows`` may have a hot key."""
-    return splittable_join(rows, unwanted.select(*keys), keys, "left_anti")
+    return splittable_join(rows, unwanted, keys, "left_anti")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_PREFILTER_KEYS) -> DataFrame:
@@ -56,3 +59,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom), frames)
+
+
+def _widened(name: str, own: StructField, other: StructField) -> Column:
+    """A key in the wider of both sides' types, since equal numbers of different types hash differently."""
+    return F.col(name) if own.dataType == other.dataType else F.coalesce(name, F.lit(None).cast(other.dataType))

@@ -5,8 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from dealmill.functions.measures import or_zero
-
 
 def attach_rollups(parent: DataFrame, key: str, rollups: Iterable[DataFrame]) -> DataFrame:
     """Add the measures of rollups that, like the parent, have one row per key.
@@ -18,4 +16,4 @@ def attach_rollups(parent: DataFrame, key: str, rollups: Iterable[DataFrame]) ->
     for rollup in rollups:
         totals += [item.name for item in rollup.schema if item.name != key and item.dataType == LongType()]
         parent = parent.join(rollup, key, "left")
-    return parent.withColumns({name: or_zero(name) for name in totals})
+    return parent.fillna(0, totals)

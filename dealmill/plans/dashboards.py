@@ -70,7 +70,7 @@ def store_reports(extracts: TableStore, results: TableStore, segment: str = "%")
     Args:
         segment: The pattern that chooses the account segments of the deal list.
     """
-    release = extracts.latest()
+    release = extracts.published()
     tables = dict(release)
     reports = {f"{page}.{report.__name__}": (report, names) for page in PAGES for report, names in PAGES[page].items()}
 
@@ -86,4 +86,4 @@ def store_reports(extracts: TableStore, results: TableStore, segment: str = "%")
 def stored_reports(results: TableStore) -> DataFrame:
     """The page, name and size of every stored report."""
     name = F.split("table_name", r"\.")
-    return table_sizes(results.latest()).select(*named(page=name[0], report=name[1]), "row_count", "column_count")
+    return table_sizes(results.published()).select(*named(page=name[0], report=name[1]), "row_count", "column_count")

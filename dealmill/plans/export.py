@@ -25,11 +25,11 @@ def write_extracts(
 
 def export_warehouse(warehouse: Warehouse, extracts: TableStore, journal: Journal | None = None) -> Release:
     """Extract the published marts with the very staging views that they were built from."""
-    marts = warehouse.marts.latest()
+    marts = warehouse.marts.published()
     return write_extracts(marts, warehouse.snapshot_behind(marts), extracts, journal)
 
 
 def extract_audit(extracts: TableStore) -> DataFrame:
     """Per extract and column: its position, the extract's rows and the column's nulls."""
-    measured = column_profile(extracts.latest()).withColumnRenamed("table_name", "source_name")
+    measured = column_profile(extracts.published()).withColumnRenamed("table_name", "source_name")
     return measured.select("source_name", "column_name", "position", "row_count", "null_count")

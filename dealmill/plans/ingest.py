@@ -5,11 +5,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmill.errors import FeedError
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import Warehouse
 from dealmill.sources.audit import column_profile, table_sizes, value_profile
 from dealmill.sources.csv_feeds import read_csv
-from dealmill.sources.csv_text import FeedError
 from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
 from dealmill.sources.folders import Folder
 from dealmill.sources.scratch import scratch_scope
@@ -55,11 +55,11 @@ def delivered_paths(spark: SparkSession, feed_dir: str, feeds: Iterable[str]) ->
 
 def load_audit(warehouse: Warehouse) -> DataFrame:
     """What arrived: per feed and column of the raw layer, its rows, nulls, distinct values and characters."""
-    measured = value_profile(warehouse.raw.latest()).withColumnRenamed("table_name", "feed")
+    measured = value_profile(warehouse.raw.published()).withColumnRenamed("table_name", "feed")
     return measured.select("feed", "column_name", "row_count", "null_count", "distinct_count", "total_chars")
 
 
 def schema_audit(warehouse: Warehouse) -> DataFrame:
     """How it was understood: per feed and column of the raw layer, its position, type, rows and nulls."""
-    measured = column_profile(warehouse.raw.latest()).withColumnRenamed("table_name", "feed")
+    measured = column_profile(warehouse.raw.published()).withColumnRenamed("table_name", "feed")
     return measured.select("feed", "column_name", "position", "data_type", "row_count", "null_count")

@@ -57,7 +57,7 @@ def stored_results(warehouse: Warehouse, extracts: TableStore) -> DataFrame:
     """The rows of every raw table, mart and extract."""
     layers = {"raw": warehouse.raw, "marts": warehouse.marts, "export": extracts}
     return union_all(
-        table_sizes(store.latest()).select(F.lit(layer).alias("layer"), "table_name", "row_count")
+        table_sizes(store.published()).select(F.lit(layer).alias("layer"), "table_name", "row_count")
         for layer, store in layers.items()
     )
 

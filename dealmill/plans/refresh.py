@@ -1,12 +1,13 @@
 """The daily refresh: staging views, then the checks, then all marts at once."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.errors import QualityGateError
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.models.snapshot import MARTS, Snapshot
@@ -30,14 +31,6 @@ CONTROL_TOTALS = {
 }
 
 
-class QualityGateError(RuntimeError):
-    """Blocking rules failed, so the marts were left as they were. ``failures`` has their counts by name."""
-
-    def __init__(self, failures: Mapping[str, int]) -> None:
-        super().__init__("blocked by " + ", ".join(f"{name} ({count})" for name, count in failures.items()))
-        self.failures = failures
-
-
 def refresh(
     warehouse: Warehouse,
     as_of: datetime,
@@ -80,12 +73,12 @@ def refresh_strictly(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     except QualityGateError as error:
         status, failed_rules = "blocked", len(error.failures)
     verdict = named(status=F.lit(status), failed_rules=F.lit(failed_rules))
-    sizes = table_sizes(warehouse.marts.latest(), CONTROL_TOTALS)
+    sizes = table_sizes(warehouse.marts.published(), CONTROL_TOTALS)
     return sizes.select("table_name", *verdict, "row_count", "control_total")
 
 
 def published_relations(warehouse: Warehouse) -> DataFrame:
     """The size of every staging view and mart, with the marts' control totals."""
-    sizes = table_sizes({**warehouse.staging_views(), **warehouse.marts.latest()}, CONTROL_TOTALS)
+    sizes = table_sizes({**warehouse.staging_views(), **warehouse.marts.published()}, CONTROL_TOTALS)
     layer = first_that_fits({"marts": F.col("table_name").isin(*MARTS)}, "staging")
     return sizes.select(layer.alias("layer"), "*")

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmill.errors import NotPublishedError
 from dealmill.functions.columns import identifier
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
@@ -41,18 +42,16 @@ class Warehouse:
         raw = self.raw.latest()
         missing = [feed for feed in FEED_SCHEMAS if feed not in raw]
         if missing:
-            raise LookupError(f"load these feeds into {self.raw.location} first: {', '.join(missing)}")
+            raise NotPublishedError(f"load these feeds into {self.raw.location} first: {', '.join(missing)}")
         return self.staging.publish({}, {"raw_release": raw.number, "as_of": as_of.isoformat()})
 
     def snapshot_behind(self, release: Release) -> Snapshot:
         """The raw tables and the time that a release of the staging layer or of the marts stands on."""
-        if not release.number:
-            raise LookupError(f"{self.folder.location} has not been refreshed yet")
         return Snapshot(self.raw.release(release.notes["raw_release"]), datetime.fromisoformat(release.notes["as_of"]))
 
     def staging_views(self) -> Mapping[str, DataFrame]:
         """The latest staging views by name. After a blocked refresh they are newer than the marts."""
-        return self.snapshot_behind(self.staging.latest()).staging()
+        return self.snapshot_behind(self.staging.published()).staging()
 
     def register_views(self) -> None:
         """Make everything published so far available to SQL: ``raw_<feed>``, ``stg_<feed>`` and the marts."""

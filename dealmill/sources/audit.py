@@ -36,7 +36,7 @@ def table_sizes(tables: Mapping[str, DataFrame], totals: Mapping[str, str] | Non
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: its position and type, the table's rows and the column's nulls. Nothing is shuffled."""
+    """Per table and column: its position and type, the table's rows and the column's nulls."""
     layout = _Layout(tables)
 
     def counted(name: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealmill.errors import FeedError
 from dealmill.functions.columns import quoted
 from dealmill.functions.labels import first_that_fits
-from dealmill.sources.csv_text import FeedError, read_fields
+from dealmill.sources.csv_text import read_fields
 
 # The types that can be deduced, in the order in which they are tried. Anything is a string.
 DEDUCIBLE_TYPES = ("boolean", "bigint", "double", "date", "timestamp_ntz")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dealmill.errors import FeedError
 from dealmill.functions.columns import named
 from dealmill.operators.joins import union_all
 from dealmill.sources.scratch import pin
@@ -23,10 +24,6 @@ _DIALECT = {"mode": "FAILFAST", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPLIT = ["file", "split"]
 
 
-class FeedError(ValueError):
-    """A feed can't be loaded as it was delivered."""
-
-
 def read_fields(spark: SparkSession, path: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
     """One string column per header name. An empty field is null; a wrong number of fields fails the job."""
     names, line_end = _read_header(spark, path)

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealmill.errors import NotPublishedError
 from dealmill.operators.joins import not_among, union_all
 from dealmill.operators.ranking import first_per_key
 from dealmill.sources.folders import Folder, NumberedFiles
@@ -57,7 +58,7 @@ class Release(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise KeyError(f"{name} has not been published in {self.store.location}")
+            raise NotPublishedError(f"{name} has not been published in {self.store.location}")
         return self.store.read(self.tables[name])
 
     def __contains__(self, name: object) -> bool:
@@ -82,6 +83,13 @@ class TableStore:
     def latest(self) -> Release:
         return self.release(self._releases.last_number())
 
+    def published(self) -> Release:
+        """The latest release, for readers that have no use for an empty store."""
+        release = self.latest()
+        if not release.number:
+            raise NotPublishedError(f"nothing has been published in {self.location} yet")
+        return release
+
     def release(self, number: int) -> Release:
         content = self._releases.read(number) if number else {"tables": {}, "notes": {}}
         tables = {name: StoredTable.from_json(table) for name, table in content["tables"].items()}

@@ -11,10 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dealmill.errors import FeedError
 from dealmill.functions.measures import count_rows
 from dealmill.session import session_settings
 from dealmill.sources.csv_feeds import read_csv
-from dealmill.sources.csv_text import MAX_UNSPLIT_BYTES, FeedError, read_fields
+from dealmill.sources.csv_text import MAX_UNSPLIT_BYTES, read_fields
 from tests.datasets import AWKWARD_TEXT
 from tests.support import assert_same_rows, final_plan, values
 
@@ -83,6 +84,7 @@ def test_a_wrong_header_is_refused(spark, tmp_path, rows):
         read_csv(spark, write_csv(tmp_path / "feed.csv", rows), "id bigint, name string")
 
 
+# Made up for the test: deliberately corrupted values.
 @pytest.mark.parametrize(
     "data_type, text",
     [

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from dealmill.errors import FeedError, NotPublishedError, QualityGateError
 from dealmill.models.snapshot import Snapshot
 from dealmill.plain_sql import statement
 from dealmill.plans import queries
@@ -15,10 +16,9 @@ from dealmill.plans.dashboards import PAGES, store_reports
 from dealmill.plans.export import export_warehouse
 from dealmill.plans.ingest import load_audit, load_feeds, schema_audit
 from dealmill.plans.rebuild import rebuild, stored_results
-from dealmill.plans.refresh import QualityGateError, refresh, refresh_strictly
+from dealmill.plans.refresh import refresh, refresh_strictly
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, NOT_NULL, Rule
-from dealmill.sources.csv_text import FeedError
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import TableStore
 from dealmill.vocabulary import DEFAULT_AS_OF
@@ -86,7 +86,7 @@ def test_a_load_replaces_the_last_one_unless_it_fails(tmp_path, warehouse):
 def test_missing_feeds_are_named(tmp_path, warehouse):
     with pytest.raises(FeedError, match="accounts.csv"):
         load_feeds(warehouse, str(tmp_path))
-    with pytest.raises(LookupError, match="accounts"):
+    with pytest.raises(NotPublishedError, match="accounts"):
         refresh(warehouse, DEFAULT_AS_OF)
 
 

@@ -58,6 +58,11 @@ def test_a_lookup_never_matches_null_keys_but_membership_does(spark):
     assert values(not_among(facts, dimension, ["key"]), "key") == [2]
 
 
+def test_keys_of_different_widths_still_meet(spark):
+    narrow, wide = frame(spark, "key int", [(1,), (-2,)]), frame(spark, "key bigint", [(-2,), (2**40,)])
+    assert values(among(narrow, wide, ["key"])) == values(among(wide, narrow, ["key"])) == [(-2,)]
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
@@ -68,13 +73,13 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(spark, hot_key):
         assert "skew=true" in final_plan(regrouped.agg(F.sum("x")))
 
 
-def test_a_hot_key_is_split_in_each_of_two_joins_on_it(spark):
+def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark):
     key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key")
     facts = spark.range(0, 100_000, 1, 8).select(key, F.xxhash64("id").alias("payload"))
     dimension = spark.range(0, 100_000, 1, 8).select(*named(key="id", label=F.col("id") + 1))
-    joined = among(lookup(facts, dimension, "key"), dimension, ["key"])
+    joined = among(among(lookup(facts, dimension, "key"), dimension, ["key"]), dimension.drop("label"), ["key"])
     with session_settings(spark, SKEW_SETTINGS):
-        assert final_plan(joined.agg(F.max(F.col("payload") % F.col("label")))).count("skew=true") == 2
+        assert final_plan(joined.agg(F.max(F.col("payload") % F.col("label")))).count("skew=true") == 3
 
 
 def test_a_prefilter_is_skipped_beyond_its_bound(spark):

@@ -1,6 +1,7 @@
 """Each incremental job must end where its batch model does, however the rows are delivered."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -35,7 +36,7 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "tables"))
 
 
-def deliver(rows: DataFrame, tmp_path: Path, start: Callable[[Inbox], StreamingQuery]) -> None:
+def deliver(rows: DataFrame, tmp_path: Path, start: Callable[[Inbox], StreamingQuery]) -> StreamingQuery:
     """Feed rows to a job in four batches, one of them empty, with a crash just after the second is stored."""
     table, folder = rows.toArrow(), tmp_path / "inbox"
     third = len(table) // 3
@@ -53,11 +54,19 @@ def deliver(rows: DataFrame, tmp_path: Path, start: Callable[[Inbox], StreamingQ
     restarted = start(Inbox(str(folder), files_per_batch=1))
     restarted.awaitTermination()
     assert [progress["batchId"] for progress in restarted.recentProgress] == [1, 2, 3]
+    return restarted
 
 
 def test_the_deal_stream_ends_at_the_staging_view(snapshot, store, tmp_path):
-    deliver(snapshot.raw["opportunities"], tmp_path, lambda inbox: start_deal_upsert(inbox, store))
+    settings = store.spark.conf.getAll
+
+    def start(inbox: Inbox) -> StreamingQuery:
+        return start_deal_upsert(replace(inbox, state_partitions=3), store)
+
+    (state,) = deliver(snapshot.raw["opportunities"], tmp_path, start).lastProgress["stateOperators"]
     assert_same_frames(store.latest()[DEALS_TABLE], snapshot.staged("opportunities"))
+    assert state["numShufflePartitions"] == 3 and "rocksdbPutCount" in state["customMetrics"]
+    assert store.spark.conf.getAll == settings
 
 
 def test_the_touch_stream_ends_at_the_batch_rollups(snapshot, store, tmp_path, datasets):
