@@ -69,11 +69,13 @@ _OPTIONS = {
     "--templates": {"help": "a JSON file that replaces parts of the wording"},
     "--accounts": {"help": "a Parquet table with an account_id column; by default all accounts"},
     "--every": {"help": "keep running and look for files this often, like '1 minute'"},
+    "--files-per-batch": {"type": int, "default": Inbox.files_per_batch, "help": "the most files in a micro-batch"},
     "search": {"nargs": "*", "help": "names, emails or ids"},
     "delivery": {"help": "a Parquet file or folder of product events; its path identifies the delivery"},
     "name": {"help": "the query's name"},
     "statement": {"help": "Spark SQL over raw_<feed>, stg_<feed> and the marts"},
 }
+_STREAM_OPTIONS = ("--inbox", "--store", "--every", "--files-per-batch")
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
@@ -201,25 +203,25 @@ def _briefings(spark: SparkSession, args: Namespace) -> DataFrame:
     return briefings(Warehouse(spark, args.warehouse).marts.published(), ids)
 
 
-@_command("stream-events", "--inbox", "--store", "--as-of", "--every")
+@_command("stream-events", *_STREAM_OPTIONS, "--as-of")
 def _stream_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Store each arriving product event once, or quarantine it."""
     return start_event_ingest(_inbox(args), EventLanding(spark, args.store), args.as_of)
 
 
-@_command("stream-usage", "--inbox", "--store", "--warehouse", "--as-of", "--every")
+@_command("stream-usage", *_STREAM_OPTIONS, "--warehouse", "--as-of")
 def _stream_usage(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a usage mart current from arriving product events."""
     return start_usage_stream(_inbox(args), _staged(spark, args, "accounts"), TableStore(spark, args.store), args.as_of)
 
 
-@_command("stream-deals", "--inbox", "--store", "--every")
+@_command("stream-deals", *_STREAM_OPTIONS)
 def _stream_deals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a table of current deals from arriving deal records."""
     return start_deal_upsert(_inbox(args), TableStore(spark, args.store))
 
 
-@_command("stream-leads", "--inbox", "--store", "--warehouse", "--as-of", "--every")
+@_command("stream-leads", *_STREAM_OPTIONS, "--warehouse", "--as-of")
 def _stream_leads(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each lead's engagement current from arriving marketing touches."""
     campaigns = _staged(spark, args, "campaigns")
@@ -238,7 +240,7 @@ def _merge_usage(spark: SparkSession, args: Namespace) -> None:
 
 @_command("query", "--data", "--as-of", "--out", "name")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run one model, report or analysis straight on Parquet feeds."""
+    """Run one model, report or analysis on Parquet feeds or on a warehouse's raw folder."""
     known = ready_made_queries()
     if args.name not in known:
         raise JobError(f"no query is called {args.name}; there are: {', '.join(sorted(known))}")
@@ -294,4 +296,4 @@ def _staged(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:
 
 
 def _inbox(args: Namespace) -> Inbox:
-    return Inbox(args.inbox, interval=args.every)
+    return Inbox(args.inbox, args.files_per_batch, args.every)

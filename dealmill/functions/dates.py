@@ -12,8 +12,8 @@ def moment(value: datetime | None) -> Column:
 
 
 def day(value: date) -> Column:
-    """A date literal for a date, or for the day of a datetime."""
-    return F.lit(value.strftime("%Y-%m-%d")).cast("date")
+    """A date, or the day of a datetime, as a literal. ``lit`` would fail on a year before 1000."""
+    return F.lit(date.isoformat(value)).cast("date")
 
 
 def latest_first(column: str) -> Column:

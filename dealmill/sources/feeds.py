@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.sources.lazy import LazyTables
+from dealmill.sources.store import TableStore
 
 # Columns in file order. The first one identifies the record; any may be null.
 FEED_SCHEMAS = {
@@ -64,5 +65,9 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def parquet_feeds(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
-    """A folder of feeds that are already in Parquet. Only the feeds that are asked for must exist."""
-    return LazyTables(FEED_SCHEMAS, lambda feed: read_feed(spark, data_dir, feed))
+    """The feeds in a folder of ``<feed>.parquet``, or in a warehouse's ``raw`` folder.
+
+    Only the feeds that are asked for must exist.
+    """
+    loaded = TableStore(spark, data_dir).latest()
+    return loaded if loaded.number else LazyTables(FEED_SCHEMAS, lambda feed: read_feed(spark, data_dir, feed))

@@ -52,10 +52,10 @@ class EventLanding:
     def append_unseen(self, judged: DataFrame) -> None:
         """Store those rows of ``with_outcome`` whose id isn't stored yet."""
         arrived = judged.withColumn("event_month", month_of("event_timestamp"))
-        # Narrowing the stored ids to the batch's first means that a small batch never shuffles them.
-        repeats = among(self._possible_repeats(arrived), arrived.select("event_id").distinct(), ["event_id"])
         with scratch_scope(self.spark):
-            unseen = pin(not_among(arrived.distinct(), repeats, ["event_id"]))
+            # The repeats are few, so once they are known the batch is rid of them without a shuffle.
+            repeats = pin(among(self._possible_repeats(arrived), arrived.select("event_id").distinct(), ["event_id"]))
+            unseen = not_among(arrived, repeats, ["event_id"]).distinct()
             accepted = F.col("outcome") == "accepted"
             run_together(
                 self.spark,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.functions.columns import named
-from dealmill.functions.dates import month_of
+from dealmill.functions.dates import day, month_of
 from dealmill.functions.labels import first_that_fits
 from dealmill.functions.measures import count_labels, count_rows, sum_where
 from dealmill.models.staging import CLEANERS
@@ -74,7 +74,7 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _changed_rows(mart: DataFrame, tallies: DataFrame, arrived: DataFrame, accounts: DataFrame) -> DataFrame:
-    months = [row.usage_month for row in arrived.select("usage_month").distinct().collect()]
+    months = [day(row.usage_month) for row in arrived.select("usage_month").distinct().collect()]
     touched = arrived.select(*USAGE_KEY).distinct()
     relevant = among(tallies.where(F.col("usage_month").isin(months)), touched, USAGE_KEY)
     recomputed = _monthly(_combined(relevant))

@@ -2,7 +2,7 @@
 
 import csv
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,8 +23,14 @@ AWKWARD_VALUES = {
     pa.string(): AWKWARD_TEXT,
     pa.int64(): [0, -1, 200, 2000, -2001, 2**40],
     pa.float64(): [float("nan"), -0.5, 1e-9, 1e21],
-    # The snapshot time, the moment after it, and an hour that daylight saving time skips.
-    pa.timestamp("us"): [datetime(2025, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 1), datetime(2024, 3, 10, 2, 30)],
+    pa.date32(): [date.min, date.max],
+    # The snapshot time, the moment after it, an hour that daylight saving time skips, and a placeholder.
+    pa.timestamp("us"): [
+        datetime(2025, 1, 1),
+        datetime(2025, 1, 1, 0, 0, 0, 1),
+        datetime(2024, 3, 10, 2, 30),
+        datetime.min,
+    ],
 }
 
 

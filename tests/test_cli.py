@@ -3,7 +3,7 @@ from pathlib import Path
 
 from dealmill.cli import main
 from dealmill.plain_sql import statement
-from dealmill.sources.feeds import parquet_path
+from dealmill.sources.feeds import parquet_path, read_feed
 from dealmill.sources.store import TableStore
 from tests.datasets import write_csv_feeds
 from tests.support import assert_matches_sql
@@ -22,6 +22,8 @@ def test_a_day_from_csv_feeds_to_a_drafted_email(spark, datasets, tmp_path, caps
     assert main(["refresh", *where, *when, "--block", "entity-keys", "--roster", str(tmp_path / "roster.txt")]) == 0
     assert main(["sql", *where, "SELECT rep_name FROM dim_reps"]) == 0
     assert "First Rep" in capsys.readouterr().out
+    assert main(["query", "stage_distribution", "--data", str(tmp_path / "warehouse" / "raw")]) == 0
+    assert "Prospecting" in capsys.readouterr().out
 
     out = str(tmp_path / "drafts")
     assert main(["outreach", *where, "--templates", str(tmp_path / "wording.json"), "--out", out, "3", "qqq"]) == 0
@@ -39,6 +41,14 @@ def test_deliveries_are_recognised_by_their_path(spark, datasets, tmp_path):
     assert_matches_sql(mart, statement("fct_product_usage"), datasets["tiny"])
 
 
+def test_a_stream_works_off_its_inbox_and_stops(spark, datasets, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "deals")
+    read_feed(spark, datasets["tiny"], "opportunities").write.parquet(inbox)
+    assert main(["stream-deals", "--inbox", inbox, "--store", store]) == 0
+    deals = TableStore(spark, store).latest()["current_deals"]
+    assert_matches_sql(deals, statement("stg_opportunities"), datasets["tiny"])
+
+
 def test_a_query_runs_by_name(spark, datasets, capsys):
     assert main(["query", "segment_deals", "--data", datasets["tiny"]]) == 0
     assert "Mid-Market" in capsys.readouterr().out

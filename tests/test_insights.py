@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date
 from itertools import pairwise
 
 import numpy as np
@@ -111,12 +111,15 @@ def test_active_users_are_exact_while_they_are_few(spark, data_dir):
     users = defaultdict(list)
     for row in rows_of("stg_product_events", data_dir):
         if row["feature"] is not None:
-            users[row["feature"], row["event_timestamp"].date()].append(row["product_user_id"])
+            users[row["feature"], row["event_timestamp"].toordinal()].append(row["product_user_id"])
 
-    def within(feature: str, end: date, days: int) -> int:
-        return len({user for back in range(days) for user in users.get((feature, end - timedelta(back)), [])})
+    def within(feature: str, end: int, days: int) -> int:
+        return len({user for back in range(days) for user in users.get((feature, end - back), [])})
 
-    expected = [(*key, len(seen), *(within(*key, days) for days in (1, 7, 30))) for key, seen in users.items()]
+    expected = [
+        (feature, date.fromordinal(end), len(seen), *(within(feature, end, days) for days in (1, 7, 30)))
+        for (feature, end), seen in users.items()
+    ]
     assert_same_rows(values(queries.approx_active_users(spark, data_dir)), expected)
 
 
