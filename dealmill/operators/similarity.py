@@ -61,7 +61,7 @@ def _distinct_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each text once, with an id, its grams, and the sides that it occurs on."""
     sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
     flags = named(left=F.bool_or("is_left"), right=F.bool_or(~F.col("is_left")))
-    distinct = sides.where(F.length("text") >= GRAM_SIZE).groupBy("text").agg(*flags)
+    distinct = sides.groupBy("text").agg(*flags)
     gram_set = F.array_distinct(F.transform(grams("text", GRAM_SIZE), _packed))
     return distinct.withColumns({"id": F.monotonically_increasing_id(), "grams": gram_set})
 
@@ -127,23 +127,35 @@ def _signatures(sets: DataFrame, side: str, threshold: float) -> DataFrame:
     front = (F.col("size") - F.ceil(F.col("size") * threshold**2) + witnesses).cast("int")
     # Fillers that all sets end in stand in as witnesses where fewer real grams need to be shared.
     padded = F.concat("grams", F.sequence(F.lit(1).cast("bigint"), witnesses.cast("bigint")))
-    rows = sets.withColumns({"grams": padded, "front": front, "witnesses": witnesses, "classes": classes})
-    rows = rows.withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
-
-    def in_class(place: Column) -> Column:
-        return F.pmod(F.element_at("grams", place), "classes") == F.col("class")
-
-    rows = rows.withColumn("places", F.filter(F.sequence(F.lit(1), F.col("front")), in_class))
-    options, chosen = F.col("places"), []
+    rows = _by_class(sets.withColumns({"grams": padded, "front": front, "witnesses": witnesses, "classes": classes}))
+    available, chosen = F.size("places"), []
     for turn in range(_GRAMS_PER_SIGNATURE):
-        rows = rows.select("*", F.posexplode(options).alias(f"earlier_{turn}", f"place_{turn}"))
-        options = F.slice("places", 1, F.col(f"earlier_{turn}"))
+        rows = rows.select("*", F.posexplode(F.slice("places", 1, available)).alias(f"earlier_{turn}", f"place_{turn}"))
+        available = F.col(f"earlier_{turn}")
         chosen.append(F.element_at("grams", F.col(f"place_{turn}")))
     reach = F.col("witnesses") + F.col("size") - F.col("place_0")
     described = {f"{side}_id": "id", f"{side}_size": "size", f"{side}_reach": reach}
     return rows.select(*named(signature=F.xxhash64("level", *chosen), **described))
 
 
+def _by_class(sets: DataFrame) -> DataFrame:
+    """One row per set and class, with the ascending ``places`` of the class's grams in the set's front."""
+
+    def classified(place: Column) -> Column:
+        return F.struct(*named(kind=F.pmod(F.element_at("grams", place), "classes"), place=place))
+
+    def opens_class(index: Column) -> Column:
+        return ~F.get("sorted", index - 1)["kind"].eqNullSafe(F.get("sorted", index - 2)["kind"])
+
+    front = F.sequence(F.lit(1), F.col("front"))
+    rows = sets.withColumn("sorted", F.sort_array(F.transform(front, classified)))
+    rows = rows.withColumns({"starts": F.filter(front, opens_class), "places": F.col("sorted.place")})
+    # There is always a start. The outer form only stops the optimizer from computing them twice to check that.
+    rows = rows.select("*", F.posexplode_outer("starts").alias("number", "start"))
+    end = F.coalesce(F.get("starts", F.col("number") + 1), F.col("front") + 1)
+    return rows.withColumn("places", F.slice("places", F.col("start"), end - F.col("start")))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     for side in ("left", "right"):
         described = texts.where(F.col(side)).select(*(F.col(c).alias(f"{side}_{c}") for c in ("id", "text", "grams")))

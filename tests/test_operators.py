@@ -159,6 +159,17 @@ def test_a_family_of_near_copies_keeps_its_best_matches_without_pairing_up_entir
     assert [pair for pair in found if pair[0] in served_early] == [pair for pair in closest if pair[0] in served_early]
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    chance = random.Random(10)
+    body, other = ("".join(chance.choices("abcdefghijklmnopqrstuvwxyzéü -", k=size)) for size in (30_000, 3000))
+    texts = text_frame(spark, "text", [body + "!", other])
+    nearest = nearest_texts(text_frame(spark, "text", [other + body]), texts, 0.8, k=1)
+    assert values(nearest) == similar_pairs([other + body], [body + "!", other], 0.8) != []
+
+    patterns = pin(choose_anchors(text_frame(spark, "pattern", [body[-20:] + "!", "e%?"]), "pattern"))
+    assert values(substring_join(patterns, "pattern", texts, "text")) == [(body[-20:] + "!", body + "!")]
+
+
 def test_components_follow_long_chains_and_crowded_values(spark):
     chance = random.Random(4)
     nodes = chance.sample(range(-1000, 1000), 400)
