@@ -22,7 +22,7 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", d
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the ``scratch_scope`` or the application."""
-    folder = _scope_folder.get() or _application_folder(spark)
+    folder = _scope_folder.get() or application_folder(spark)
     return f"{folder.location}/{label}-{uuid.uuid4().hex}"
 
 
@@ -41,7 +41,7 @@ def pin(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block of work has used. Its results must be stored elsewhere."""
-    folder = TemporaryFolder(spark, _application_folder(spark).location, "scope")
+    folder = TemporaryFolder(spark, application_folder(spark).location, "scope")
     token = _scope_folder.set(folder)
     try:
         yield
@@ -50,7 +50,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """The shared scratch folder that lasts until the application ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
