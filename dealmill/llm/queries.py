@@ -6,7 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.llm import decontamination, line_dedup, packing, quality_rules, simhash, token_store
+from dealmill.llm import (
+    chat,
+    decontamination,
+    html_text,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    simhash,
+    token_store,
+    toxicity,
+)
+from dealmill.llm.sampling import is_held_out
 from dealmill.llm.tokens import ids_checksum
 from dealmill.sources.feeds import parquet_path
 from dealmill.sources.folders import Folder
@@ -57,6 +69,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing.pack_documents(docs, vocabulary, PACKING_END_ID, with_ids=False)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = html_text.extract_main_text(read_for_all_cores(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred earlier, and which lines those were."""
     cleaned = line_dedup.remove_repeated_runs(read_for_all_cores(spark, data_dir, "documents").select("doc_id", "text"))
@@ -81,3 +99,27 @@ def stored_tokens(
     docs, vocabulary = read_table(spark, data_dir, "documents"), tokenizer_file(STORE_TOKENIZER, tokenizer_dir)
     token_store.write_token_store(docs, location, vocabulary, STORE_END_ID)
     return token_store.read_token_store(spark, location).withColumn("ids_crc32", ids_checksum(spark)).drop("ids")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the assistant's spans and the repairs that its roles needed."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, ``predicted`` by the default threshold and ``flagged`` by its language's.
+
+    The labels of the held-out quarter are used for neither, so that they can measure both.
+    """
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    scored = toxicity.score_toxicity(read_for_all_cores(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
+    verdict = named(held_out=is_held_out(), score="score", predicted=predicted)
+    return scored.select("doc_id", *verdict, "threshold", "flagged")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out quarter."""
+    model = language_id.fit_languages(read_table(spark, data_dir, "documents").where(~is_held_out()))
+    identified = language_id.identify_languages(read_for_all_cores(spark, data_dir, "documents"), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
