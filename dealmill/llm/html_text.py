@@ -8,7 +8,9 @@ Whatever a page's own markup declares to be no content is taken out beforehand.
 
 import math
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 # A subtree that isn't marked up like the main one is added only with this share of its density sum.
 _RIVAL_SHARE = 0.6
+# Paragraphs beside a title are its story, rather than a byline or a summary, from this length on.
+_STORY_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -50,6 +54,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     body = parse(html)
     _drop_declared_boilerplate(body)
+    _drop_threads(body)
     measure_densities(body)
     scope = _declared_content(body)
     peak = max(scope.walk(), key=lambda node: node.density_sum)
@@ -89,73 +94,108 @@ def _count(body: Node) -> list[Node]:
 
 def _drop_declared_boilerplate(body: Node) -> None:
     nodes = _count(body)
-    in_article, around_main, around_title = set(), set(), set()
-    for node in nodes:
-        if _is_landmark(node) or node.parent in in_article:
-            in_article.add(node)
-    for node in reversed(nodes):
-        if node.tag == "h1" or node in around_title:
-            around_title.update((node, node.parent))
-        if node.tag == "main" or node in around_main or (node in around_title and _is_landmark(node)):
-            around_main.update((node, node.parent))
+    in_landmark = _downwards(nodes, _is_landmark)
+    around_title = _upwards(nodes, lambda node: node.tag == "h1")
+    around_main = _upwards(nodes, lambda node: node.tag == "main" or (node in around_title and _is_landmark(node)))
+    in_titled_article = _downwards(nodes, lambda node: node.tag == "article" and node in around_title)
 
     def is_boilerplate(node: Node) -> bool:
-        given = node.attributes
-        names = _name_words(f"{given.get('class') or ''} {given.get('id') or ''}")
-        is_hidden = "hidden" in given or _INVISIBLE_STYLE.search(given.get("style") or "")
-        if node in around_main and not is_hidden:
+        given, is_most_of_page = node.attributes, 2 * node.chars > body.chars
+        if "hidden" in given or _INVISIBLE_STYLE.search(given.get("style") or ""):
+            return True
+        if node in around_main:
             return False
-        if node.tag in _NEVER_CONTENT or given.get("role") in _SURROUNDING_ROLES or is_hidden:
+        if node.tag in _NEVER_CONTENT or given.get("role") in _SURROUNDING_ROLES:
+            return True
+        # By the HTML standard, an article within an article is a comment on it.
+        if node.tag == "article" and node in in_titled_article:
             return True
-        if node.tag == "header" or ("header" in names and not names & {"article", "entry", "post"}):
-            return node not in in_article and not (node.tag != "header" and 2 * node.chars > body.chars)
+        # Headings are named after their text, and the parts of highlighted code after their syntax.
+        if node.tag in HEADINGS or node.parent.tag in ("code", "pre"):
+            return False
+        names = _name_words(f"{given.get('class') or ''} {given.get('id') or ''}")
+        if node.tag == "header" or ("header" in names and not is_most_of_page):
+            return node not in in_landmark and not names & {"article", "entry", "post"}
         # A layout's wrapper can be a form, or have a name like "with-sidebar".
-        is_wrapper = node in around_title and 2 * node.chars > body.chars
-        is_highlighting = node.parent.tag in ("code", "pre")
-        return (node.tag == "form" or bool(names & _SURROUNDING_WORDS)) and not is_wrapper and not is_highlighting
+        is_wrapper = node in around_title and is_most_of_page
+        return (node.tag == "form" or bool(names & _SURROUNDING_WORDS)) and not is_wrapper
+
+    _drop(body, is_boilerplate)
 
-    for node in body.walk(lambda node: node.children):
-        node.children = [child for child in node.children if child.tag == TEXT or not is_boilerplate(child)]
+
+def _drop_threads(body: Node) -> None:
+    """Drop series of boxed texts, such as comments and teasers, that follow a title with its own paragraphs."""
+    nodes = _count(body)
+    story = next((node.parent for node in nodes if node.tag == "h1"), body)
+    paragraphs = [child.chars for child in story.children if child.tag == "p"]
+    if len(paragraphs) > 1 and sum(paragraphs) >= _STORY_CHARS:
+        later = set(nodes[nodes.index(story) :]) - set(story.walk())
+        if threads := {node for node in later if _is_thread(node)}:
+            _drop(body, threads.__contains__)
 
 
 def _declared_content(body: Node) -> Node:
     """Where to look for the peak: the one article that has the page's title, or else the only landmark, or the body."""
-    landmarks = [node for node in body.walk() if _is_landmark(node)]
-    articles = [node for node in landmarks if node.tag == "article"]
-    titled = [node for node in articles if any(below.tag == "h1" for below in node.walk(_is_no_article))]
-    regions = [node for node in landmarks if node.tag != "article"]
-    return next((found[0] for found in (titled, regions, articles) if len(found) == 1), body)
+    nodes = list(body.walk())
+    around_title = _upwards(nodes, lambda node: node.tag == "h1")
+    articles = [node for node in nodes if node.tag == "article"]
+    choices = (
+        [node for node in articles if node in around_title],
+        [node for node in nodes if node.tag != "article" and _is_landmark(node)],
+        [] if around_title else articles,
+    )
+    return next((found[0] for found in choices if len(found) == 1), body)
 
 
 def _whole_passage(peak: Node, scope: Node) -> Node:
-    """The subtree that a peak stands for: its article, or else the container of it and its fellow paragraphs."""
-    article = next((node for node in peak.path() if node.tag == "article" or node is scope))
-    if article.parent:
-        return article
+    """The subtree that a peak stands for: its landmark, or else the container of it and its fellow paragraphs."""
+    landmark = next(node for node in peak.path() if node.tag == "article" or node is scope)
+    if landmark.parent:
+        return landmark
     while not any(child.tag in TEXT_BLOCKS for child in peak.children):
         heavy = next((child for child in peak.children if 2 * child.chars > peak.chars and _is_container(child)), None)
         if heavy is None:
             break
         peak = heavy
-    return next(node for node in peak.path() if _is_container(node) or node is scope or _is_lone_block(node))
+    return next(node for node in peak.path() if _is_container(node) or _is_lone_block(node) or node is scope)
 
 
-def _further_parts(main: Node, scope: Node, threshold: float, rival_sum: float) -> list[Node]:
+def _further_parts(main: Node, scope: Node, threshold: float, rival_sum: float) -> Iterator[Node]:
     """The subtrees beside the path to the body that continue the main one, and its title."""
-    parts = []
-    for on_path in main.path():
-        if on_path is scope or on_path.tag == "article":
-            break
-        siblings = on_path.parent.children
-        before = set(siblings[: siblings.index(on_path)])
-        for node in (node for node in siblings if node is not on_path and node.chars > node.link_chars):
-            is_beside = on_path is main
-            is_title = node in before and (node.tag == "h1" or (is_beside and node.tag in HEADINGS))
-            is_alike = is_beside and _is_marked_up_alike(node, main)
-            is_rival = node.density >= threshold and max(below.density_sum for below in node.walk()) >= rival_sum
-            if is_title or is_rival or (is_alike and not _is_link_list(node, threshold)):
-                parts.append(node)
-    return parts
+
+    def continues(node: Node) -> bool:
+        if node.parent is main.parent and _is_marked_up_alike(node, main):
+            return True
+        return node.density >= threshold and max(below.density_sum for below in node.walk()) >= rival_sum
+
+    for on_path in takewhile(lambda node: node is not scope, main.path()):
+        siblings, titles = on_path.parent.children, HEADINGS if on_path is main else ("h1",)
+        place = siblings.index(on_path)
+        yield from (node for node in siblings[:place] if node.tag in titles and node.chars > node.link_chars)
+        if main.tag != "article":
+            yield from filter(continues, siblings[:place] + siblings[place + 1 :])
+
+
+def _drop(body: Node, is_unwanted: Callable[[Node], bool]) -> None:
+    for node in body.walk(lambda node: node.children):
+        node.children = [child for child in node.children if child.tag == TEXT or not is_unwanted(child)]
+
+
+def _downwards(nodes: list[Node], is_chosen: Callable[[Node], bool]) -> set[Node]:
+    """The chosen nodes and all below them."""
+    found = set()
+    for node in nodes:
+        if node.parent in found or is_chosen(node):
+            found.add(node)
+    return found
+
+
+def _upwards(nodes: list[Node], is_chosen: Callable[[Node], bool]) -> set[Node]:
+    """The chosen nodes and all above them."""
+    found: set[Node] = set()
+    for node in filter(is_chosen, nodes):
+        found.update(list(takewhile(lambda above: above not in found, node.path())))
+    return found
 
 
 def _text_of(part: Node, threshold: float) -> str:
@@ -195,8 +235,9 @@ def _is_landmark(node: Node) -> bool:
     return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
 
 
-def _is_no_article(node: Node) -> bool:
-    return node.tag != "article"
+def _is_thread(node: Node) -> bool:
+    boxes = sum(child.tag in ("div", "li", "article") and child.tags > child.link_tags for child in node.children)
+    return boxes > 1 and all(child.tag != "p" for child in node.children)
 
 
 @lru_cache(maxsize=4096)
