@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.errors import JobError
+from dealmill.functions.dates import snapshot_time
 from dealmill.models.reps import ROSTER_SCHEMA
 from dealmill.models.staging import CLEANERS
 from dealmill.operators.joins import union_all
@@ -149,7 +150,7 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the staging views, run the checks and rebuild the marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    refresh(warehouse, args.as_of or datetime.now(), _BLOCKING[args.block], _roster(spark, args))
+    refresh(warehouse, snapshot_time(args.as_of), _BLOCKING[args.block], _roster(spark, args))
     return published_relations(warehouse)
 
 
@@ -245,7 +246,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.name not in known:
         raise JobError(f"no query is called {args.name}; there are: {', '.join(sorted(known))}")
     query = known[args.name]
-    timing = {"as_of": args.as_of or datetime.now()} if "as_of" in inspect.signature(query).parameters else {}
+    timing = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
     return query(spark, args.data, **timing)
 
 

@@ -1,10 +1,20 @@
 """Calendar expressions that don't depend on the session's time zone."""
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+AS_OF_VARIABLE = "DEALMILL_AS_OF"
+
+
+def snapshot_time(as_of: datetime | None = None) -> datetime:
+    """The given time, or else the one that a scheduler set in ``DEALMILL_AS_OF`` for a whole run, or else now."""
+    if as_of is None and os.environ.get(AS_OF_VARIABLE):
+        return datetime.fromisoformat(os.environ[AS_OF_VARIABLE])
+    return as_of or datetime.now()
+
 
 def moment(value: datetime | None) -> Column:
     """A zoneless timestamp, where ``lit`` would attach a zone. None is the time of the query or micro-batch."""

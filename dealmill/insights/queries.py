@@ -6,68 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.insights import active_users, attribution, duplicates, health, retention, stages
 from dealmill.models.snapshot import Snapshot
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 
-def account_health(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def account_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each paying account's usage change, call signals and open amount, to spot churn and expansion."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return health.account_health(snapshot.dim_accounts, snapshot.monthly_usage, snapshot.fct_calls, as_of)
+    return health.account_health(snapshot.dim_accounts, snapshot.monthly_usage, snapshot.fct_calls, snapshot.as_of)
 
 
-def campaign_return(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def campaign_return(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each campaign's cost against its first-touch leads and their revenue, every deal counted once."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return attribution.campaign_return(snapshot.staged("campaigns"), snapshot.fct_funnel)
 
 
-def channel_removal_attribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def channel_removal_attribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Conversions shared among channels by how much conversion would fall without each."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return attribution.channel_removal_attribution(*map(snapshot.staged, ("leads", "lead_activities", "campaigns")))
 
 
-def stage_duration_percentiles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stage_duration_percentiles(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The typical and the slow stay in each stage by account segment, to find bottlenecks."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return stages.stage_duration_percentiles(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
-def stage_moves(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stage_moves(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How often deals advance, skip, fall back or end from each stage, by account segment."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return stages.stage_moves(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
-def stage_win_probability(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stage_win_probability(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each stage's chance of ending in a win, and the open deals valued with it."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return stages.stage_win_probability(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
-def similar_account_names(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def similar_account_names(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The three accounts most like each typed company name, which catches misspellings."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return duplicates.similar_account_names(snapshot.staged("leads"), snapshot.staged("accounts"))
 
 
-def related_account_groups(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def related_account_groups(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Accounts grouped by shared names and people, to find duplicates before outreach."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return duplicates.related_account_groups(*map(snapshot.staged, ("accounts", "contacts", "product_users")))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Estimated daily, weekly and monthly active users of every feature on each day."""
     return active_users.approx_active_users(Snapshot.from_folder(spark, data_dir, as_of).staged("product_events"))
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def retention_cohorts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How many of the accounts that started in each month were still active in each later month."""
     return retention.retention_cohorts(Snapshot.from_folder(spark, data_dir, as_of).monthly_usage)
 
 
-def seat_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def seat_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each account's seats against those used in the last 90 days, to find the ones that lie idle."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return retention.seat_usage(snapshot.staged("product_users"), snapshot.staged("product_events"), as_of)
+    return retention.seat_usage(snapshot.staged("product_users"), snapshot.staged("product_events"), snapshot.as_of)

@@ -11,138 +11,137 @@ from dealmill.models import accounts, calls, deals, funnel, reps, usage
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import open_store
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 
-def stg_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_accounts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Accounts with negative head counts and revenue repaired."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("accounts")
 
 
-def stg_opportunities(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_opportunities(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The newest possible record of each deal, with its amount and days in stage repaired."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("opportunities")
 
 
-def stg_stage_history(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_stage_history(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Complete stage stays, with negative lengths made 0."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("stage_history")
 
 
-def stg_contacts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_contacts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Contacts that have an account, with malformed emails blanked out."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("contacts")
 
 
-def stg_contact_roles(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_contact_roles(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """One role per contact and deal: the first that was entered."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("contact_roles")
 
 
-def stg_leads(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Leads with malformed emails blanked out and negative scores repaired."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("leads")
 
 
-def stg_calls(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_calls(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Calls up to the snapshot time, with durations and talk ratios repaired."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("calls")
 
 
-def stg_call_trackers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_call_trackers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Named topic detections, with negative mention counts repaired."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("call_trackers")
 
 
-def stg_campaigns(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_campaigns(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Campaigns with negative costs repaired."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("campaigns")
 
 
-def stg_lead_activities(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_lead_activities(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Marketing touches that have a lead, up to the snapshot time."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("lead_activities")
 
 
-def stg_product_users(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_product_users(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each product user's latest sign-up, with malformed emails blanked out."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("product_users")
 
 
-def stg_product_events(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stg_product_events(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Product events that have a user, up to the snapshot time."""
     return Snapshot.from_folder(spark, data_dir, as_of).staged("product_events")
 
 
-def account_deal_stats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def account_deal_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each account's deal counts, amounts and first and last deal dates."""
     return accounts.account_deal_stats(Snapshot.from_folder(spark, data_dir, as_of).staged("opportunities"))
 
 
-def account_contact_stats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def account_contact_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each account's number of contacts, champions and economic buyers."""
     return accounts.account_contact_stats(Snapshot.from_folder(spark, data_dir, as_of).staged("contacts"))
 
 
-def rep_deal_metrics(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rep_deal_metrics(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each deal owner's totals, forecast amounts and win rate, on the roster or not."""
     return reps.rep_deal_metrics(Snapshot.from_folder(spark, data_dir, as_of).staged("opportunities"))
 
 
-def rep_call_metrics(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rep_call_metrics(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each caller's number of calls and habits in them, on the roster or not."""
     return reps.rep_call_metrics(Snapshot.from_folder(spark, data_dir, as_of).staged("calls"))
 
 
-def call_topic_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def call_topic_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The topics detected in each call and how often they were mentioned."""
     return calls.call_topic_summary(Snapshot.from_folder(spark, data_dir, as_of).staged("call_trackers"))
 
 
-def deal_call_stats(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def deal_call_stats(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each deal's calls: how many, how long, who talked, and when."""
     return calls.deal_call_stats(Snapshot.from_folder(spark, data_dir, as_of).staged("calls"))
 
 
-def deal_topic_mentions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def deal_topic_mentions(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How often each kind of topic came up across a deal's calls."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return calls.deal_topic_mentions(snapshot.staged("calls"), snapshot.staged("call_trackers"))
 
 
-def deal_stakeholders(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def deal_stakeholders(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The people in each deal by role, which shows the deals that hang on one contact."""
     return deals.deal_stakeholders(Snapshot.from_folder(spark, data_dir, as_of).staged("contact_roles"))
 
 
-def deal_lead_attribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def deal_lead_attribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The lead and the lead source that each deal is credited to."""
     return deals.deal_lead_attribution(Snapshot.from_folder(spark, data_dir, as_of).staged("leads"))
 
 
-def lead_engagement(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def lead_engagement(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each lead's marketing touches: how many, of which kinds, and when."""
     return funnel.lead_engagement(Snapshot.from_folder(spark, data_dir, as_of).staged("lead_activities"))
 
 
-def first_touch_attribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def first_touch_attribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The known campaign that touched each lead first."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return funnel.first_touch_attribution(snapshot.staged("lead_activities"), snapshot.staged("campaigns"))
 
 
-def account_monthly_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def account_monthly_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each account's users, events and features in every month with activity."""
     return Snapshot.from_folder(spark, data_dir, as_of).monthly_usage
 
 
-def usage_trend(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def usage_trend(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each account-month's usage against the account's previous active month."""
     return usage.with_trend(Snapshot.from_folder(spark, data_dir, as_of).monthly_usage)
 
 
 def dim_accounts(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """The account dimension: deal totals, contact counts and size segment."""
     return _stored_mart(spark, "dim_accounts", Snapshot.from_folder(spark, data_dir, as_of), location)
@@ -151,7 +150,7 @@ def dim_accounts(
 def dim_reps(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     location: str | None = None,
     roster: DataFrame | None = None,
 ) -> DataFrame:
@@ -160,28 +159,28 @@ def dim_reps(
 
 
 def fct_calls(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """The call facts: each call with its deal, account and topics."""
     return _stored_mart(spark, "fct_calls", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
 def fct_funnel(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """The funnel facts: each lead with its engagement, first campaign, outcome and steps reached."""
     return _stored_mart(spark, "fct_funnel", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
 def fct_opportunities(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """The deal facts: each deal with its account, calls, topics, stakeholders, lead and cycle length."""
     return _stored_mart(spark, "fct_opportunities", Snapshot.from_folder(spark, data_dir, as_of), location)
 
 
 def fct_product_usage(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """The usage facts: each account's monthly activity, trend and engagement tier."""
     return _stored_mart(spark, "fct_product_usage", Snapshot.from_folder(spark, data_dir, as_of), location)

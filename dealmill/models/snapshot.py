@@ -7,12 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.concurrency import run_together
+from dealmill.functions.dates import snapshot_time
 from dealmill.models import accounts, calls, deals, funnel, reps, usage
 from dealmill.models.staging import CLEANERS
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.lazy import LazyTables
 from dealmill.sources.scratch import pin
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 MARTS = ("dim_accounts", "dim_reps", "fct_calls", "fct_funnel", "fct_opportunities", "fct_product_usage")
 
@@ -22,18 +22,18 @@ class Snapshot:
 
     Args:
         raw: The raw tables by feed name.
-        as_of: Rows after this time are dropped, and open deals age up to it.
+        as_of: Rows after this time are dropped, and open deals age up to it. None is as for ``snapshot_time``.
         roster: The reps as ``owner_id, rep_name``; by default the owners of accounts.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], as_of: datetime, roster: DataFrame | None = None) -> None:
+    def __init__(self, raw: Mapping[str, DataFrame], as_of: datetime | None, roster: DataFrame | None = None) -> None:
         self.raw = raw
-        self.as_of = as_of
+        self.as_of = snapshot_time(as_of)
         self._roster = roster
         self._staged: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> "Snapshot":
+    def from_folder(cls, spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> "Snapshot":
         """The snapshot held by a folder of ``<feed>.parquet`` files."""
         return cls(parquet_feeds(spark, data_dir), as_of)
 

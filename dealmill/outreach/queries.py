@@ -12,30 +12,29 @@ from dealmill.outreach.drafts import STANDARD_WORDING, Templates, draft
 from dealmill.search.resolution import prepare_snapshot
 from dealmill.sources.scratch import scratch_scope
 from dealmill.sources.store import open_store
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 
-def context_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def context_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The head of every account's briefing: who it is, its deal totals and its contacts."""
     return context.account_summary(Snapshot.from_folder(spark, data_dir, as_of).marts())
 
 
-def context_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def context_deals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every account's deals in briefing order: open ones first, then by latest close date."""
     return context.ordered_list(context.DEALS, Snapshot.from_folder(spark, data_dir, as_of).marts())
 
 
-def context_calls(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def context_calls(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every account's calls, newest first, with the signals heard in each."""
     return context.ordered_list(context.CALLS, Snapshot.from_folder(spark, data_dir, as_of).marts())
 
 
-def context_leads(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def context_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The leads converted to every account, best score first, with their engagement."""
     return context.ordered_list(context.LEADS, Snapshot.from_folder(spark, data_dir, as_of).marts())
 
 
-def context_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def context_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every account's latest month of product usage, however long ago."""
     return context.latest_usage(Snapshot.from_folder(spark, data_dir, as_of).marts())
 
@@ -43,7 +42,7 @@ def context_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 def account_context(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     location: str | None = None,
     ids: DataFrame | None = None,
 ) -> DataFrame:
@@ -59,7 +58,7 @@ def account_context(
 
 
 def draft_emails(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, templates: Templates = STANDARD_WORDING
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, templates: Templates = STANDARD_WORDING
 ) -> DataFrame:
     """An outreach email for every account."""
     return draft(context.account_highlights(Snapshot.from_folder(spark, data_dir, as_of).marts()), templates)
@@ -68,7 +67,7 @@ def draft_emails(
 def outreach_batch(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     searches: DataFrame | None = None,
     templates: Templates = STANDARD_WORDING,
 ) -> DataFrame:

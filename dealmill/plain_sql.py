@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
-from dealmill.vocabulary import DEFAULT_AS_OF
+from dealmill.functions.dates import snapshot_time
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
@@ -20,7 +20,7 @@ def statement_files(extra_folders: Iterable[Path] = ()) -> dict[str, Path]:
     return {path.stem: path for folder in folders for path in folder.glob("*.sql")}
 
 
-def statement(name: str, as_of: datetime = DEFAULT_AS_OF, extra_folders: Iterable[Path] = ()) -> str:
+def statement(name: str, as_of: datetime | None = None, extra_folders: Iterable[Path] = ()) -> str:
     """The statement called ``name``, with those that it reads put in front as common table expressions."""
     files = statement_files(extra_folders)
     texts: dict[str, str] = {}
@@ -34,4 +34,4 @@ def statement(name: str, as_of: datetime = DEFAULT_AS_OF, extra_folders: Iterabl
 
     add(name)
     definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in texts.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}".replace(":as_of", f"(TIMESTAMP '{as_of}')")
+    return f"WITH {definitions}\nSELECT * FROM {name}".replace(":as_of", f"(TIMESTAMP '{snapshot_time(as_of)}')")

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmill.functions.dates import snapshot_time
 from dealmill.models.snapshot import Snapshot
 from dealmill.plans.dashboards import store_reports, stored_reports
 from dealmill.plans.export import extract_audit, write_extracts
@@ -16,32 +17,31 @@ from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, Rule
 from dealmill.sources.scratch import scratch_path, scratch_scope
 from dealmill.sources.store import TableStore, open_store
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 
 def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     location: str | None = None,
     blocking: Collection[Rule] = ENTITY_KEY_RULES,
 ) -> DataFrame:
     """Publish the staging views, check the feeds and store the marts. Only broken entity keys block."""
     warehouse = Warehouse(spark, location or scratch_path(spark, "warehouse"))
     warehouse.attach_parquet_feeds(data_dir)
-    refresh(warehouse, as_of, blocking)
+    refresh(warehouse, snapshot_time(as_of), blocking)
     return published_relations(warehouse)
 
 
 def export_report_sources(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """Write the eight extracts that the dashboards read."""
     return extract_audit(_export(spark, data_dir, as_of, location))
 
 
 def build_dashboards(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None, segment: str = "%"
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None, segment: str = "%"
 ) -> DataFrame:
     """Write a fresh set of extracts and store all 33 reports from it."""
     results = open_store(spark, location)

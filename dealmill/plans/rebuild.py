@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.concurrency import DEFAULT_WORKERS
+from dealmill.functions.dates import snapshot_time
 from dealmill.functions.measures import or_zero
 from dealmill.operators.joins import union_all
 from dealmill.plans.export import export_warehouse
@@ -72,7 +73,7 @@ def _open_run(folder: Folder, feeds: str, as_of: datetime | None) -> tuple[Folde
         if unfinished["feeds"] == feeds and as_of in (None, started_for):
             log.info("going on with the run as of %s", started_for)
             return folder.child(str(last)), started_for
-    as_of = as_of or datetime.now()
+    as_of = snapshot_time(as_of)
     runs.create(last + 1, {"as_of": as_of.isoformat(), "feeds": feeds})
     return folder.child(str(last + 1)), as_of
 

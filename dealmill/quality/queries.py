@@ -11,7 +11,6 @@ from dealmill.quality.reconciliation import reconcile
 from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import open_store
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 
 def quality_report(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -25,7 +24,7 @@ def quality_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule]
 
 
 def staging_reconciliation(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """How many rows of each feed were kept and why the others weren't.
 

@@ -10,174 +10,174 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.models.snapshot import Snapshot
 from dealmill.reports import adoption, forecast, marketing, outcomes, overview
-from dealmill.vocabulary import DEFAULT_AS_OF, FORECAST_WEIGHTS
+from dealmill.vocabulary import FORECAST_WEIGHTS
 
 
-def deal_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def deal_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Headline sales figures."""
     return overview.deal_summary(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def stage_distribution(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stage_distribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Open deals and their amount by stage."""
     return overview.stage_distribution(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def monthly_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def monthly_deals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Deals by month of creation."""
     return overview.monthly_deals(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def segment_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def segment_deals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Open amount, won revenue and deal size by account segment."""
     return overview.segment_deals(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
-def region_deals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def region_deals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Open amount and won revenue by sales region."""
     return overview.region_deals(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
-def win_loss(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def win_loss(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Won, lost and open deals side by side."""
     return outcomes.win_loss(Snapshot.from_folder(spark, data_dir, as_of).active_deals)
 
 
-def win_rate_segment(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def win_rate_segment(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The win rate of each account segment."""
     return outcomes.win_rate_segment(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
-def loss_reasons(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def loss_reasons(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Why deals were lost, and what each reason cost."""
     return outcomes.loss_reasons(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def competitor_analysis(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def competitor_analysis(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The record against each competitor."""
     return outcomes.competitor_analysis(Snapshot.from_folder(spark, data_dir, as_of).active_deals)
 
 
-def call_insights(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def call_insights(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How the calls of won deals differ from those of lost ones."""
     return outcomes.call_insights(Snapshot.from_folder(spark, data_dir, as_of).active_deals)
 
 
-def stage_conversion(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stage_conversion(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The share of deals won in the end among those that passed through each stage."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return outcomes.stage_conversion(snapshot.staged("stage_history"), snapshot.staged("opportunities"))
 
 
 def filtered_deals(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, segment: str = "%", k: int = 50
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, segment: str = "%", k: int = 50
 ) -> DataFrame:
     """The largest deals in the account segments that match a pattern."""
     return outcomes.filtered_deals(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities, segment, k)
 
 
-def forecast_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def forecast_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Open and booked deals by forecast category."""
     return forecast.forecast_summary(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
 def weighted_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, weights: Mapping[str, float] = FORECAST_WEIGHTS
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, weights: Mapping[str, float] = FORECAST_WEIGHTS
 ) -> DataFrame:
     """Revenue expected from open deals under a weight for each forecast category."""
     return forecast.weighted_forecast(Snapshot.from_folder(spark, data_dir, as_of).timed_deals, weights)
 
 
-def quarterly_trends(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def quarterly_trends(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Won, open and lost amounts by quarter of closing."""
     return forecast.quarterly_trends(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def rep_performance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rep_performance(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The reps ranked by won revenue."""
     return forecast.rep_performance(Snapshot.from_folder(spark, data_dir, as_of).dim_reps)
 
 
-def rep_commit(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def rep_commit(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each rep's committed and best-case amounts."""
     return forecast.rep_commit(Snapshot.from_folder(spark, data_dir, as_of).dim_reps)
 
 
-def source_win_rate(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def source_win_rate(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Win rate, revenue and time to win by deal source."""
     return forecast.source_win_rate(Snapshot.from_folder(spark, data_dir, as_of).timed_deals)
 
 
-def velocity_by_segment(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def velocity_by_segment(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Time to win and to lose by account segment."""
     return forecast.velocity_by_segment(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
 
 
-def funnel_summary(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def funnel_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Leads at each funnel step and the rates between the steps."""
     return marketing.funnel_summary(Snapshot.from_folder(spark, data_dir, as_of).lead_outcomes)
 
 
-def conversion_rates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def conversion_rates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The four funnel rates as labelled percentages."""
     return marketing.conversion_rates(Snapshot.from_folder(spark, data_dir, as_of).lead_outcomes)
 
 
-def source_performance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def source_performance(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Lead sources by volume, conversion and won revenue."""
     return marketing.source_performance(Snapshot.from_folder(spark, data_dir, as_of).lead_outcomes)
 
 
-def channel_roi(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def channel_roi(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Leads, conversions and revenue by channel of first touch."""
     return marketing.channel_roi(Snapshot.from_folder(spark, data_dir, as_of).fct_funnel)
 
 
-def monthly_leads(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def monthly_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """New, qualified and converted leads by month."""
     return marketing.monthly_leads(Snapshot.from_folder(spark, data_dir, as_of).flagged_leads)
 
 
-def engagement_vs_conversion(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def engagement_vs_conversion(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The conversion rate by number of marketing touches."""
     return marketing.engagement_vs_conversion(Snapshot.from_folder(spark, data_dir, as_of).touched_leads)
 
 
-def campaign_type_perf(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def campaign_type_perf(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Leads and revenue by type of first campaign."""
     return marketing.campaign_type_perf(Snapshot.from_folder(spark, data_dir, as_of).fct_funnel)
 
 
-def usage_overview(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def usage_overview(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Headline adoption figures."""
     return adoption.usage_overview(Snapshot.from_folder(spark, data_dir, as_of).rated_usage)
 
 
-def monthly_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def monthly_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Active accounts, users and events by month."""
     return adoption.monthly_usage(Snapshot.from_folder(spark, data_dir, as_of).rated_usage)
 
 
-def segment_usage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def segment_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Product use by account segment."""
     return adoption.segment_usage(Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage)
 
 
-def feature_adoption(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def feature_adoption(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The tracked features ranked by events."""
     return adoption.feature_adoption(Snapshot.from_folder(spark, data_dir, as_of).rated_usage)
 
 
-def engagement_tiers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def engagement_tiers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The accounts and the typical month of each engagement tier."""
     return adoption.engagement_tiers(Snapshot.from_folder(spark, data_dir, as_of).rated_usage)
 
 
-def usage_vs_arr(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def usage_vs_arr(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Paying accounts' revenue by segment and engagement tier."""
     return adoption.usage_vs_arr(Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage)
 
 
-def top_accounts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = 25) -> DataFrame:
+def top_accounts(spark: SparkSession, data_dir: str, as_of: datetime | None = None, k: int = 25) -> DataFrame:
     """The accounts that use the product most."""
     return adoption.top_accounts(Snapshot.from_folder(spark, data_dir, as_of).fct_product_usage, k)

@@ -8,21 +8,21 @@ from dealmill.models.snapshot import Snapshot
 from dealmill.scoring.churn import score_churn
 from dealmill.scoring.deals import score_deals
 from dealmill.scoring.leads import score_leads
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 
-def deal_win_model(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def deal_win_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every deal's chance of being won, learnt from the calls, people and accounts of closed deals."""
-    return score_deals(Snapshot.from_folder(spark, data_dir, as_of).fct_opportunities, as_of).rows
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    return score_deals(snapshot.fct_opportunities, snapshot.as_of).rows
 
 
-def lead_conversion_model(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def lead_conversion_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every lead's chance of becoming a deal, learnt from sources and early marketing touches."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return score_leads(*map(snapshot.staged, ("leads", "lead_activities", "campaigns")), as_of).rows
+    return score_leads(*map(snapshot.staged, ("leads", "lead_activities", "campaigns")), snapshot.as_of).rows
 
 
-def account_churn_model(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def account_churn_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every active account's chance of falling silent in the next quarter, learnt from monthly usage."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return score_churn(snapshot.monthly_usage, snapshot.staged("accounts"), as_of).rows
+    return score_churn(snapshot.monthly_usage, snapshot.staged("accounts"), snapshot.as_of).rows

@@ -15,7 +15,6 @@ from dealmill.search.catalog import searchable_values
 from dealmill.search.requests import classify, typed_searches
 from dealmill.search.resolution import ambiguous, link_accounts, prepare_snapshot, score_matches
 from dealmill.sources.feeds import parquet_feeds
-from dealmill.vocabulary import DEFAULT_AS_OF
 
 _MATCH_KEY = ("search_text", "table_name", "column_name", "match_rank")
 
@@ -25,20 +24,20 @@ def classify_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(typed_searches(parquet_feeds(spark, data_dir)))
 
 
-def search_index(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def search_index(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Every value that a search can find in the marts and in staging."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     layers = {"marts": snapshot.marts(), "staging": snapshot.staging()}
     return union_all(searchable_values(layers[name]).select(F.lit(name).alias("layer"), "*") for name in layers)
 
 
-def match_records(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def match_records(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The best ten mart records per search and column."""
     matches = _mart_matches(spark, Snapshot.from_folder(spark, data_dir, as_of))
     return matches.select(*_MATCH_KEY, "role", "record_id", "usage_month", "matched_value", "is_exact")
 
 
-def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The matched mart records that lead to an account, each with a confidence, a reason and a label."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     scored = score_matches(link_accounts(_mart_matches(spark, snapshot), snapshot.dim_accounts))
@@ -47,14 +46,14 @@ def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
 
 
 def resolve_accounts(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, searches: DataFrame | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, searches: DataFrame | None = None
 ) -> DataFrame:
     """Each search's ranked candidate accounts, from the marts or else from staging."""
     prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
     return resolver.resolve(prepared)
 
 
-def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The searches that fit several accounts equally well and need a look before anyone writes to them."""
     return ambiguous(resolve_accounts(spark, data_dir, as_of))
 

@@ -1,10 +1,5 @@
 """The labels and thresholds of the business. Feeds must spell labels exactly like this to be counted."""
 
-from datetime import datetime
-
-# The snapshot time of the ready-made queries when their caller gives none.
-DEFAULT_AS_OF = datetime(2025, 1, 1)
-
 # Sales stages, in the order a deal passes through them.
 OPEN_STAGES = ("Prospecting", "Discovery", "Qualification", "Proposal", "Negotiation")
 WON_STAGE = "Closed Won"

@@ -6,14 +6,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dealmill.concurrency import run_each
+from dealmill.functions.dates import AS_OF_VARIABLE
 from dealmill.plain_sql import statement
 from dealmill.session import build_session
 from tests.datasets import write_awkward_copy, write_empty_copy
-from tests.support import assert_matches_sql, name_of
+from tests.support import AS_OF, assert_matches_sql, name_of
 
 CHECKED_DATASETS = ("typical", "awkward", "empty")
 
 
+@pytest.fixture(autouse=True)
+def fixed_snapshot_time(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setenv(AS_OF_VARIABLE, AS_OF.isoformat())
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # A zone with daylight saving time, because no result may depend on the session's zone.
@@ -34,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of Parquet feeds: three sizes as given, one made awkward and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward_copy(given / "sf0.001", awkward)

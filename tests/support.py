@@ -3,6 +3,7 @@
 import inspect
 import math
 from collections.abc import Callable, Iterable
+from datetime import datetime
 from types import ModuleType
 
 import duckdb
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
-from dealmill.vocabulary import DEFAULT_AS_OF
+
+# The time at which the given feeds were taken.
+AS_OF = datetime(2025, 1, 1)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -27,7 +30,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 def snapshot_of(spark: SparkSession, **feeds: list[dict]) -> Snapshot:
     """A snapshot of the given rows; the other feeds are empty."""
     raw = {feed: frame(spark, schema, feeds.get(feed, [])) for feed, schema in FEED_SCHEMAS.items()}
-    return Snapshot(raw, DEFAULT_AS_OF)
+    return Snapshot(raw, AS_OF)
 
 
 def values(result: DataFrame, *columns: str) -> list:

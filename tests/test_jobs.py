@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from dealmill.errors import FeedError, NotPublishedError, QualityGateError
+from dealmill.functions.dates import AS_OF_VARIABLE
 from dealmill.models.snapshot import Snapshot
 from dealmill.plain_sql import statement
 from dealmill.plans import queries
@@ -21,10 +22,9 @@ from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, NOT_NULL, Rule
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import TableStore
-from dealmill.vocabulary import DEFAULT_AS_OF
 from tests.datasets import write_csv_feeds
 from tests.rows import won_deal
-from tests.support import assert_matches_sql, assert_same_frames, name_of, queries_of, snapshot_of, values
+from tests.support import AS_OF, assert_matches_sql, assert_same_frames, name_of, queries_of, snapshot_of, values
 
 EARLIER = datetime(2024, 7, 1)
 
@@ -87,7 +87,7 @@ def test_missing_feeds_are_named(tmp_path, warehouse):
     with pytest.raises(FeedError, match="accounts.csv"):
         load_feeds(warehouse, str(tmp_path))
     with pytest.raises(NotPublishedError, match="accounts"):
-        refresh(warehouse, DEFAULT_AS_OF)
+        refresh(warehouse, AS_OF)
 
 
 def test_a_blocked_refresh_leaves_marts_and_exports_at_the_earlier_time(spark, datasets, warehouse, extracts):
@@ -97,7 +97,7 @@ def test_a_blocked_refresh_leaves_marts_and_exports_at_the_earlier_time(spark, d
     published = warehouse.marts.latest().tables
 
     with pytest.raises(QualityGateError) as blocked:
-        refresh(warehouse, DEFAULT_AS_OF)
+        refresh(warehouse, AS_OF)
     assert blocked.value.failures == {name: count for name, count in warnings.items() if count}
     assert warehouse.marts.latest().tables == published
     assert warehouse.unused_folders() == []
@@ -112,8 +112,8 @@ def test_clean_feeds_pass_the_strict_gate_but_an_own_rule_can_block_them(spark,
     clean = snapshot_of(spark, accounts=[{"account_id": 1}], opportunities=[won_deal(1, amount=70)])
     warehouse.raw.publish({feed: warehouse.raw.write(feed, rows) for feed, rows in clean.raw.items()})
     with pytest.raises(QualityGateError, match=r"accounts.name \(1\)"):
-        refresh(warehouse, DEFAULT_AS_OF, [Rule(NOT_NULL, "accounts", "name")])
-    outcome = refresh_strictly(warehouse, DEFAULT_AS_OF)
+        refresh(warehouse, AS_OF, [Rule(NOT_NULL, "accounts", "name")])
+    outcome = refresh_strictly(warehouse, AS_OF)
     assert set(values(outcome, "status", "failed_rules")) == {("published", 0)}
     assert ("dim_accounts", 1, 70) in values(outcome, "table_name", "row_count", "control_total")
 
@@ -137,7 +137,8 @@ def test_a_rebuild_survives_a_stop_at_every_stage(spark, datasets, feed_dir, war
     assert warehouse.unused_folders() == [] and extracts.unused_folders() == []
 
 
-def test_new_feeds_after_a_failure_start_a_new_run_at_a_new_time(datasets, tmp_path, warehouse, extracts):
+def test_new_feeds_after_a_failure_start_a_new_run_at_a_new_time(datasets, tmp_path, warehouse, extracts, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
     write_csv_feeds(Path(datasets["empty"]), tmp_path)
     accounts = tmp_path / "accounts.csv"
     header = accounts.read_bytes()
@@ -145,7 +146,7 @@ def test_new_feeds_after_a_failure_start_a_new_run_at_a_new_time(datasets, tmp_p
     with pytest.raises(QualityGateError):
         rebuild(str(tmp_path), warehouse, extracts, EARLIER)
     accounts.write_bytes(header + b"1,A,,,,,,\r\n")
-    assert rebuild(str(tmp_path), warehouse, extracts) > DEFAULT_AS_OF
+    assert rebuild(str(tmp_path), warehouse, extracts) > AS_OF
     assert values(extracts.latest()["dim_accounts"], "name") == ["A"]
 
     # Once a run has finished, the next call is a new run.

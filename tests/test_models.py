@@ -1,14 +1,14 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
+from dealmill.functions.dates import AS_OF_VARIABLE
 from dealmill.models import collaboration, queries
 from dealmill.models.reps import ROSTER_SCHEMA
 from dealmill.models.snapshot import Snapshot
 from dealmill.plain_sql import statement
-from dealmill.vocabulary import DEFAULT_AS_OF
 from tests.rows import call, deal, events, lost_deal, open_deal, touch, tracker, won_deal
-from tests.support import assert_matches_sql, frame, name_of, queries_of, snapshot_of, values
+from tests.support import AS_OF, assert_matches_sql, frame, name_of, queries_of, snapshot_of, values
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
@@ -21,6 +21,13 @@ def test_an_earlier_snapshot_time_moves_cut_offs_and_ages(spark, datasets):
     assert_matches_sql(queries.fct_opportunities(spark, folder, as_of), statement("fct_opportunities", as_of), folder)
 
 
+def test_without_a_snapshot_time_rows_count_up_to_the_present(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    calls = [call(days, call_date=datetime.now() + timedelta(days)) for days in (-1, 1)]
+    snapshot_of(spark, calls=calls).raw["calls"].write.parquet(f"{tmp_path}/calls.parquet")
+    assert values(queries.stg_calls(spark, str(tmp_path)), "call_id") == [-1]
+
+
 def test_segments_follow_the_absolute_head_count(spark):
     sizes = [200, 201, 2000, 2001, -50, None]
     accounts = [{"account_id": number, "employee_count": size} for number, size in enumerate(sizes)]
@@ -31,7 +38,7 @@ def test_segments_follow_the_absolute_head_count(spark):
 def test_a_given_roster_replaces_the_account_owners(spark):
     raw = snapshot_of(spark, opportunities=[open_deal(1, owner_id=1), won_deal(2, owner_id=3)]).raw
     roster = frame(spark, ROSTER_SCHEMA, [(1, "Busy"), (2, "Idle")])
-    reps = Snapshot(raw, DEFAULT_AS_OF, roster).dim_reps
+    reps = Snapshot(raw, AS_OF, roster).dim_reps
     assert values(reps, "rep_name", "total_opportunities", "win_rate") == [("Busy", 1, 0.0), ("Idle", 0, 0.0)]
 
 
@@ -105,7 +112,7 @@ def test_dashboard_usage_is_summed_per_user_workbook_and_month(spark):
     ]
     workbooks = frame(spark, "workbook_id bigint, name string, category string, type string", [(1, "Sales", "", "")])
     facts = collaboration.fct_bi_usage(
-        collaboration.clean_bi_usage(frame(spark, schema, log), DEFAULT_AS_OF),
+        collaboration.clean_bi_usage(frame(spark, schema, log), AS_OF),
         collaboration.clean_bi_workbooks(workbooks),
     )
     columns = ("workbook_name", "views", "total_duration_minutes", "avg_duration_seconds", "engagement_tier")

@@ -6,8 +6,7 @@ from dealmill.quality.checks import check_report, check_violations, count_failur
 from dealmill.quality.rules import NOT_NULL, RELATIONSHIPS, UNIQUE, Rule
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import TableStore
-from dealmill.vocabulary import DEFAULT_AS_OF
-from tests.support import assert_same_frames, frame, name_of, queries_of, values
+from tests.support import AS_OF, assert_same_frames, frame, name_of, queries_of, values
 
 
 @pytest.mark.parametrize("query", queries_of(queries), ids=name_of)
@@ -50,5 +49,5 @@ def test_the_quarantine_holds_the_dropped_rows_unchanged(spark, datasets, tmp_pa
     queries.staging_reconciliation(spark, datasets["awkward"], location=str(tmp_path))
     quarantine = TableStore(spark, str(tmp_path)).latest()
     for feed, raw in parquet_feeds(spark, datasets["awkward"]).items():
-        kept = CLEANERS[feed].choose(CLEANERS[feed].usable(raw, DEFAULT_AS_OF))
+        kept = CLEANERS[feed].choose(CLEANERS[feed].usable(raw, AS_OF))
         assert_same_frames(kept.unionByName(quarantine[feed].drop("drop_reason")), raw)

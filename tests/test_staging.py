@@ -5,15 +5,14 @@ import pytest
 from dealmill.models import collaboration
 from dealmill.models.snapshot import Snapshot
 from dealmill.models.staging import CLEANERS
-from dealmill.vocabulary import DEFAULT_AS_OF
 from tests.rows import call, deal
-from tests.support import assert_same_frames, frame, snapshot_of, values
+from tests.support import AS_OF, assert_same_frames, frame, snapshot_of, values
 
 
 @pytest.mark.parametrize("feed", CLEANERS)
 def test_cleaning_twice_changes_nothing(spark, datasets, feed):
     cleaned = Snapshot.from_folder(spark, datasets["awkward"]).staged(feed)
-    assert_same_frames(CLEANERS[feed](cleaned, DEFAULT_AS_OF), cleaned)
+    assert_same_frames(CLEANERS[feed](cleaned, AS_OF), cleaned)
 
 
 def test_a_newer_impossible_record_does_not_hide_an_older_one(spark):
@@ -45,7 +44,7 @@ def test_a_malformed_email_is_blanked_but_its_row_stays(spark):
 
 
 def test_rows_up_to_the_snapshot_time_are_kept(spark):
-    times = [DEFAULT_AS_OF, DEFAULT_AS_OF + timedelta(microseconds=1), None]
+    times = [AS_OF, AS_OF + timedelta(microseconds=1), None]
     calls = [call(number, call_date=time) for number, time in enumerate(times)]
     assert values(snapshot_of(spark, calls=calls).staged("calls"), "call_id") == [0]
 
@@ -65,4 +64,4 @@ def test_chat_feeds_are_cleaned(spark):
         [(1, 9, -4, past), (2, None, 1, past), (3, 9, 1, future), (4, 9, 1, None)],
     )
     assert values(collaboration.clean_chat_channels(channels)) == [(1, ""), (1, "")]
-    assert values(collaboration.clean_chat_messages(messages, DEFAULT_AS_OF)) == [(1, 9, 4, past)]
+    assert values(collaboration.clean_chat_messages(messages, AS_OF)) == [(1, 9, 4, past)]

@@ -21,9 +21,8 @@ from dealmill.streaming.leads import ENGAGEMENT_TABLE, start_lead_engagement
 from dealmill.streaming.runner import Inbox
 from dealmill.streaming.upserts import Delivery
 from dealmill.streaming.usage import USAGE_TABLE, label_changes, merge_usage, start_usage_stream
-from dealmill.vocabulary import DEFAULT_AS_OF
 from tests.rows import events
-from tests.support import assert_matches_sql, assert_same_frames, frame, snapshot_of, values
+from tests.support import AS_OF, assert_matches_sql, assert_same_frames, frame, snapshot_of, values
 
 
 @pytest.fixture
@@ -70,13 +69,13 @@ def test_the_deal_stream_ends_at_the_staging_view(snapshot, store, tmp_path):
 
 
 def test_the_touch_stream_ends_at_the_batch_rollups(snapshot, store, tmp_path, datasets):
-    start = partial(start_lead_engagement, campaigns=snapshot.staged("campaigns"), store=store, as_of=DEFAULT_AS_OF)
+    start = partial(start_lead_engagement, campaigns=snapshot.staged("campaigns"), store=store, as_of=AS_OF)
     deliver(snapshot.raw["lead_activities"], tmp_path, start)
     assert_matches_sql(store.latest()[ENGAGEMENT_TABLE], statement("lead_touch_summary"), datasets["awkward"])
 
 
 def test_the_usage_stream_ends_at_the_mart(snapshot, store, tmp_path):
-    start = partial(start_usage_stream, accounts=snapshot.staged("accounts"), store=store, as_of=DEFAULT_AS_OF)
+    start = partial(start_usage_stream, accounts=snapshot.staged("accounts"), store=store, as_of=AS_OF)
     deliver(snapshot.raw["product_events"], tmp_path, start)
     assert_same_frames(store.latest()[USAGE_TABLE], snapshot.fct_product_usage)
 
@@ -84,7 +83,7 @@ def test_the_usage_stream_ends_at_the_mart(snapshot, store, tmp_path):
 def test_each_event_is_landed_once(spark, snapshot, tmp_path):
     landing, raw = EventLanding(spark, str(tmp_path / "tables")), snapshot.raw["product_events"]
     assert landing.summary().count() == 0
-    deliver(raw, tmp_path, lambda inbox: start_event_ingest(inbox, landing, DEFAULT_AS_OF))
+    deliver(raw, tmp_path, lambda inbox: start_event_ingest(inbox, landing, AS_OF))
     assert_same_frames(landing.events(), snapshot.staged("product_events").distinct())
     assert_same_frames(landing.quarantine().drop("outcome"), raw.subtract(snapshot.staged("product_events")))
     assert set(values(landing.summary(), "outcome")) == {"accepted", "no_user", "no_time", "future"}
@@ -93,7 +92,7 @@ def test_each_event_is_landed_once(spark, snapshot, tmp_path):
 def test_a_quarantined_event_is_not_accepted_when_it_comes_again_later(spark, tmp_path):
     landing, raw = EventLanding(spark, str(tmp_path)), frame(spark, FEED_SCHEMAS["product_events"], events(1, 6, 1))
     landing.append_unseen(with_outcome(raw, datetime(2024, 1, 1)))
-    landing.append_unseen(with_outcome(raw, DEFAULT_AS_OF))
+    landing.append_unseen(with_outcome(raw, AS_OF))
     assert values(landing.summary()) == [("future", date(2024, 6, 15), 1, 1)]
 
 
@@ -121,5 +120,5 @@ def test_files_left_by_a_killed_write_never_become_data(spark, tmp_path):
     landing, raw = EventLanding(spark, str(tmp_path)), frame(spark, FEED_SCHEMAS["product_events"], events(1, 6, 3))
     # Where Hadoop keeps a finished task's output until its job commits.
     raw.write.parquet(str(tmp_path / "events/_temporary/0/task_1_0001_m_000000/event_month=2024-06-01"))
-    landing.append_unseen(with_outcome(raw, DEFAULT_AS_OF))
+    landing.append_unseen(with_outcome(raw, AS_OF))
     assert_same_frames(landing.events(), raw)
