@@ -30,6 +30,11 @@ class MinimumRun:
         if min(self.lines, self.words) < 1:
             raise ValueError("a run has at least one line and one word")
 
+    @property
+    def reach(self) -> int:
+        """The lines by which a match is extended. With at least one, the pieces of a long run overlap."""
+        return max(self.lines - 1, 1)
+
     def is_met_by(self, run: Column) -> Column:
         words = F.aggregate(run["words"], F.lit(0), lambda total, count: total + count)
         return (F.size(run) >= self.lines) | (words >= self.words)
@@ -81,8 +86,8 @@ def winnow(docs: DataFrame, minimum: MinimumRun = MinimumRun()) -> DataFrame:
             return start + once(window["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes))) - 1
 
         def anchor(at: Column) -> Column:
-            first = F.greatest(at - (minimum.lines - 1), F.lit(0))
-            around = _between(lines, first, F.least(at + (minimum.lines - 1), last))
+            first = F.greatest(at - minimum.reach, F.lit(0))
+            around = _between(lines, first, F.least(at + minimum.reach, last))
             return F.struct(*named(fingerprint=lines[at]["hash"], around=around, centre=at - first))
 
         chosen = F.array_distinct(F.array_compact(F.transform(lines, window_minimum)))
@@ -105,7 +110,7 @@ def _extensions(minimum: MinimumRun) -> Column:
     around, centre = F.col("around"), F.col("centre")
 
     def to_the_right(first: Column) -> Column:
-        lasts = F.sequence(centre, F.least(first + minimum.lines, F.size(around)) - 1)
+        lasts = F.sequence(centre, F.least(first + minimum.reach, F.size(around) - 1))
         return F.transform(lasts, lambda last: _between(around, first, last))
 
     def described(run: Column) -> Column:
