@@ -25,6 +25,8 @@ CONTAMINATED_PERCENT = 5
 SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 
+_MATCHES = "array<struct<start: long, length: long>>"
+
 
 def find_contamination(
     docs: DataFrame,
@@ -100,25 +102,26 @@ def _search(
         raise ValueError("a window has at least one word")
     spark = docs.sparkSession
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    result_type = f"n_words long, matches array<struct<start: long, length: long>>, item_ids array<{id_type}>"
+    result_type = f"n_words long, matches {_MATCHES}, item_ids array<{id_type}>"
 
-    found, shared = docs.select(*named(row=F.struct("*"), matches=F.array(), item_ids=F.array())), None
+    found, earlier = docs.select(F.struct("*").alias("row")), None
     for items in _blocks(benchmark, block_bytes):
-        if shared is not None:
-            found = pin(found)
-            shared.destroy()
         shared = spark.sparkContext.broadcast(_TestSuffixes.of(items, window))
         new = map_texts(
             spark, lambda texts, tests=shared: _search_shard(texts, tests.value), result_type, "row.text", shard_bytes
         )
-        gathered = {name: F.concat(name, new[name]) for name in ("matches", "item_ids")}
-        found = found.withColumns({"n_words": new["n_words"], **gathered})
+        matches, item_ids = new["matches"], new["item_ids"]
+        if earlier is not None:
+            found = pin(found)
+            earlier.destroy()
+            matches = F.arrow_udf(_outermost, _MATCHES)(F.concat("matches", matches))
+            item_ids = F.concat("item_ids", item_ids)
+        found = found.withColumns({"n_words": new["n_words"], "matches": matches, "item_ids": item_ids})
+        earlier = shared
 
-    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
-    found = found.withColumns({"item_ids": item_ids, "cover": _cover(F.col("matches"))})
-    hit = F.col("cover.words")
-    is_contaminated = (hit > 0) & (100 * hit >= percent * F.col("n_words"))
-    return found.withColumns({"matches": F.col("cover.matches"), "n_hit": hit, "contaminated": is_contaminated})
+    item_ids, hit = F.sort_array(F.array_distinct(F.array_compact("item_ids"))), F.col("n_hit")
+    counted = found.withColumns({"item_ids": item_ids, "n_hit": _covered_words(F.col("matches"))})
+    return counted.withColumn("contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words")))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -130,21 +133,28 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
 
 
-def _cover(matches: Column) -> Column:
-    """The ``matches`` that lie in no other, and the number of ``words`` in them."""
+def _covered_words(matches: Column) -> Column:
+    """The words in matches that may overlap, but ascend in both start and end."""
 
     def add(cover: Column, match: Column) -> Column:
         end = match["start"] + match["length"]
-        words = cover["words"] + end - F.greatest(match["start"], cover["end"])
-        grown = F.struct(*named(matches=F.array_append(cover["matches"], match), words=words, end=end))
-        return F.when(end > cover["end"], grown).otherwise(cover)
-
-    def earlier_then_longer(one: Column, other: Column) -> Column:
-        return (2 * F.sign(one["start"] - other["start"]) + F.sign(other["length"] - one["length"])).cast("int")
+        return F.struct(*named(words=cover["words"] + end - F.greatest(match["start"], cover["end"]), end=end))
 
     zero = F.lit(0).cast("long")
-    nothing = F.struct(*named(matches=F.slice(matches, 1, 0), words=zero, end=zero))
-    return F.aggregate(F.array_sort(matches, earlier_then_longer), nothing, add)
+    return F.aggregate(matches, F.struct(*named(words=zero, end=zero)), add)["words"]
+
+
+def _outermost(lists: pa.Array) -> pa.Array:
+    """Each list's matches that lie in no other, in order."""
+    matches, rows = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+    starts, lengths = (rows << 32) + matches.field("start").to_numpy(), matches.field("length").to_numpy()
+    order = np.lexsort([-lengths, starts])
+    kept = order[_reach_further((starts + lengths)[order])]
+    return pa.ListArray.from_arrays(np.searchsorted(rows[kept], range(len(lists) + 1)), matches.take(kept))
+
+
+def _reach_further(ends: np.ndarray) -> np.ndarray:
+    return np.diff(np.maximum.accumulate(ends), prepend=0) > 0
 
 
 def _search_shard(texts: pa.Array, tests: _TestSuffixes) -> pa.Array:
@@ -154,7 +164,7 @@ def _search_shard(texts: pa.Array, tests: _TestSuffixes) -> pa.Array:
     bounds = word_bounds + np.arange(len(word_bounds))
 
     starts = np.flatnonzero(longest)
-    starts = starts[np.diff(np.maximum.accumulate(starts + longest[starts]), prepend=0) > 0]
+    starts = starts[_reach_further(starts + longest[starts])]
     within_text = starts - bounds[np.searchsorted(bounds, starts, "right") - 1]
     matches = pa.StructArray.from_arrays([within_text, longest[starts]], ["start", "length"])
 
