@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed length by hierarchical best fit.
 
 Groups of a bounded size are packed side by side by best-fit decreasing. Nearly full bins are final.
-The others become the items of the next round, in which fewer groups pack them again, until one group
-has seen them all or nothing merges any more. The rounds move only lengths, never token ids.
+The others become the items of the next level, at which fewer groups pack them again, until one group
+has seen them all or nothing merges any more. The levels move only lengths, never token ids.
 """
 
 import math
@@ -58,29 +58,29 @@ def best_fit(
     Pieces of equal length are placed in the order in which they were read.
 
     Args:
-        nearly_full: The share of the capacity from which a bin takes no part in further rounds.
+        nearly_full: The share of the capacity from which a bin takes no part in further levels.
         group_items: The mean number of items that are packed together.
-        fan_in: The number of groups whose underfull bins meet in one group of the next round.
+        fan_in: The number of groups whose underfull bins meet in one group of the next level.
     """
     if fan_in < 2:
-        raise ValueError("rounds must merge at least two groups into one")
+        raise ValueError("levels must merge at least two groups into one")
     ship_package(pieces.sparkSession)
     stored = pin(pieces.select(*named(item=F.monotonically_increasing_id(), size="length", row=F.struct("*"))))
     items, count = stored.select("item", "size"), stored.count()
-    groups, rounds = max(1, math.ceil(count / group_items)), []
+    groups, levels = max(1, math.ceil(count / group_items)), []
     while True:
-        rounds.append(pin(_pack_round(items, groups, len(rounds), capacity)))
-        bins = rounds[-1].where(F.col("item") == F.col("bin")).select("item", F.col("fill").alias("size"))
+        levels.append(pin(_pack_level(items, groups, len(levels), capacity)))
+        bins = levels[-1].where(F.col("item") == F.col("bin")).select("item", F.col("fill").alias("size"))
         items = bins.where(F.col("size") < nearly_full * capacity)
         if groups == 1 or (left := items.count()) < 2:
             break
         fewer = max(math.ceil(groups / fan_in), math.ceil(left / group_items))
-        # Bins that are all over half full can't merge, so more rounds would only shuffle them.
+        # Bins that are all over half full can't merge, so more levels would only shuffle them.
         if fewer == groups and left >= nearly_full * count:
             break
         groups, count = fewer, left
 
-    placed = stored.join(_final_places(rounds), "item")
+    placed = stored.join(_final_places(levels), "item")
     row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
 
@@ -111,7 +111,7 @@ def _cut(tokenized: pa.RecordBatch, capacity: int) -> pa.RecordBatch:
     )
 
 
-def _pack_round(items: DataFrame, groups: int, number: int, capacity: int) -> DataFrame:
+def _pack_level(items: DataFrame, groups: int, number: int, capacity: int) -> DataFrame:
     """Each ``item``'s ``bin``, which is named after its first item, its ``offset`` there and the bin's ``fill``."""
 
     def pack_group(group: pa.Table) -> pa.Table:
@@ -141,10 +141,10 @@ def _fit(sizes: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
     return openers, offsets
 
 
-def _final_places(rounds: Sequence[DataFrame]) -> DataFrame:
-    """Follow the first round's items through the bins that theirs were packed into, smallest tables first."""
-    places = rounds[-1]
-    for earlier in reversed(rounds[:-1]):
+def _final_places(levels: Sequence[DataFrame]) -> DataFrame:
+    """Follow the first level's items through the bins that theirs were packed into, smallest tables first."""
+    places = levels[-1]
+    for earlier in reversed(levels[:-1]):
         moves = places.select(*named(bin="item", outer_bin="bin", shift="offset"))
         moved = named(bin=F.coalesce("outer_bin", "bin"), offset=F.col("offset") + F.coalesce("shift", F.lit(0)))
         places = earlier.join(moves, "bin", "left").select("item", *moved)
