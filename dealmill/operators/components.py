@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
 from dealmill.operators.joins import lookup, splittable_join
-from dealmill.sources.scratch import pin
+from dealmill.sources.scratch import pin, unpin
 
 
 def links_by_shared_value(holdings: DataFrame, node: str, value: Sequence[str]) -> DataFrame:
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = pin(links)
     while True:
-        links = pin(_small_star(_large_star(links.select("high", "low"))))
+        earlier, links = links, pin(_small_star(_large_star(links.select("high", "low"))))
+        unpin(earlier)
         if links.where("moved").isEmpty():
             return links.select(*named(node="high", component="low"))
 

@@ -45,6 +45,12 @@ class Folder:
         """The bytes in a file or under a subfolder."""
         return self._fs.getContentSummary(self._new_path(self._path, name)).getLength()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. An existing one is never replaced."""
+        source, target = (self._new_path(self._path, entry) for entry in (name, new_name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"{self.resolve(name)} can't be renamed to {new_name}")
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._new_path(self._path, name))
         try:
@@ -69,12 +75,17 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder that is removed on request, or at the latest when the application ends."""
+    """A new, uniquely named folder that is removed on request.
+
+    Args:
+        until_exit: Also remove it when the application ends. One inside another temporary folder goes with that.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, until_exit: bool = True) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self.create()
-        self._fs.deleteOnExit(self._path)
+        if until_exit:
+            self.create()
+            self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

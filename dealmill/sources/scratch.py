@@ -4,9 +4,11 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +20,12 @@ _ROW_GROUP_BYTES = 8 << 20
 _lock = threading.Lock()
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
+_pinned_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the ``scratch_scope`` or the application."""
-    folder = _scope_folder.get() or application_folder(spark)
-    return f"{folder.location}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark).location}/{label}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -32,10 +34,24 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share one computation, and tells the optimizer the
     true size, so that it broadcasts the table if and only if it is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "pinned")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _pin_in(_current_folder(rows.sparkSession), rows)
+
+
+def unpin(pinned: DataFrame) -> None:
+    """Free a result of ``pin`` that nothing will read again."""
+    _pinned_folders.pop(pinned).remove()
+
+
+def frees_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session pin its result, and free all else that it pinned on the way."""
+
+    @wraps(query)
+    def tidy_query(spark: SparkSession, *args: object, **kwargs: object) -> DataFrame:
+        outer = _current_folder(spark)
+        with scratch_scope(spark):
+            return _pin_in(outer, query(spark, *args, **kwargs))
+
+    return tidy_query
 
 
 @contextmanager
@@ -59,6 +75,19 @@ def application_folder(spark: SparkSession) -> TemporaryFolder:
         return _application_folders[application]
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or application_folder(spark)
+
+
+def _pin_in(parent: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, parent.location, "pinned", until_exit=False)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.location)
+    pinned = spark.read.schema(rows.schema).parquet(folder.location)
+    _pinned_folders[pinned] = folder
+    return pinned
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
