@@ -1,80 +1,143 @@
 """Reading the fields of a CSV feed as text, unchanged and in parallel however large its files are.
 
-A feed is a file or a folder of files in UTF-8, each with the same header, standard quoting, and one
-kind of line end. Spark can't split a file whose values may hold line breaks, so it reads such a
-file in one task. That is fine for files of moderate size. Larger ones are split anyway, and the few
-records that span lines are put together again.
+A feed is a file or a folder of files in UTF-8, each with the same header and one kind of line end. A
+quote opens a quoted field only at the start of a field, and is an ordinary character elsewhere. An
+empty line is skipped, except in a feed of one column, where it is a null.
+
+Spark's CSV reader can't split a file whose values may hold line breaks. So files are read as lines. A
+first pass finds the splits in which a record spans lines, and only those are shuffled to put their
+records together. Every record is then cut by one grammar, whatever the size of its file.
 """
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from dealmill.errors import FeedError
 from dealmill.functions.columns import named
-from dealmill.operators.joins import union_all
+from dealmill.functions.labels import holds
 from dealmill.sources.scratch import pin
 
-MAX_UNSPLIT_BYTES = 256 << 20
+# A longer record is taken for a quote that was left open, and refused before its lines meet in one task.
+MAX_RECORD_BYTES = 256 << 20
 
-# A doubled quote is the only escape. Left open, the last option would give that role to NUL as well.
-_DIALECT = {"mode": "FAILFAST", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 _SPLIT = ["file", "split"]
 
 
-def read_fields(spark: SparkSession, path: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
-    """One string column per header name. An empty field is null; a wrong number of fields fails the job."""
-    names, line_end = _read_header(spark, path)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    # With the line end stated, Spark leaves line breaks inside quotes as they are.
-    reader = spark.read.schema(schema).options(**_DIALECT, header=True, enforceSchema=False, lineSep=line_end)
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > max_unsplit_bytes).isEmpty():
-        return reader.csv(path, multiLine=True)
+def read_fields(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """One string column per header name. An empty field is null.
 
-    lines = _read_lines(spark, path, line_end)
-    splits = pin(lines.groupBy(*_SPLIT).agg(F.sum("unbalanced").alias("unbalanced")))
-    if splits.where(F.col("unbalanced") > 0).isEmpty():
-        return reader.csv(path)
-    return _parse_records(_whole_records(lines, splits, line_end), schema)
+    A file with another header, or a quote that is left open, raises ``FeedError``. Text after a closing
+    quote, or a wrong number of fields, fails the job that reads the rows.
+    """
+    header, line_end = _read_header(spark, path)
+    lines = _read_lines(spark, path, header, line_end)
+    irregular = pin(_irregular_splits(lines))
+    records = lines.where(~F.col("like_header"))
+    if worst := irregular.orderBy(F.desc("lacks_header")).first():
+        if worst.lacks_header:
+            raise FeedError(f"{worst.file} doesn't begin with the header {header}")
+        rebuilt = _whole_records(lines.join(irregular, _SPLIT), line_end, max_record_bytes)
+        records = records.join(irregular, _SPLIT, "left_anti").select("value").union(rebuilt)
+    return _cut_records(records, next(csv.reader([header])))
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and the line end of one of the files. The others are held to them when read."""
+def _read_header(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The first line and the line end of one of the files. The others are held to them."""
     first = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
     if first is None or not first.value.strip():
         raise FeedError(f"{path} has no header")
-    return next(csv.reader([first.value])), "\r\n" if first.value.endswith("\r") else "\n"
+    return first.value.removesuffix("\r"), "\r\n" if first.value.endswith("\r") else "\n"
+
+
+def _read_lines(spark: SparkSession, path: str, header: str, line_end: str) -> DataFrame:
+    """Each line with its place, whether it ``opens`` a quote if none is open, and whether it ``closes`` an open one."""
+    value, split = F.col("value"), F.col("_metadata.file_block_start")
+    described = named(
+        file="_metadata.file_path",
+        split=split,
+        line=F.monotonically_increasing_id(),
+        like_header=(split == 0) & (F.replace(value, F.lit('"')) == header.replace('"', "")),
+        opens=value.contains('"') & value.rlike(_UNFINISHED_RECORD),
+        closes=value.contains('"') & F.concat(F.lit('"'), value).rlike(_RECORD),
+    )
+    return spark.read.text(path, lineSep=line_end).select("value", *described)
 
 
-def _read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    """Each line with its place. A line with an odd number of quotes opens or closes a record of several lines."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    place = named(file="_metadata.file_path", split="_metadata.file_block_start", line=F.monotonically_increasing_id())
-    return spark.read.text(path, lineSep=line_end).select(*place, "value", (quotes % 2).alias("unbalanced"))
+def _irregular_splits(lines: DataFrame) -> DataFrame:
+    """The splits whose lines aren't simply records, with the number of ``earlier`` turns in their file.
 
+    A turn is a line that opens or closes a quote, so one is open after an odd number of turns.
+    """
 
-def _whole_records(lines: DataFrame, splits: DataFrame, line_end: str) -> DataFrame:
-    """Join the lines from each odd-numbered unbalanced line of a file to the next one."""
-    earlier = F.sum("unbalanced").over(Window.partitionBy("file").orderBy("split")) - F.col("unbalanced")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    counted = lines.join(splits.select(*_SPLIT, earlier.alias("earlier")), _SPLIT, "left").withColumns(
-        {
-            "so_far": F.col("earlier") + F.sum("unbalanced").over(in_split),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
-        }
+    def after_line(turns: Column, line: Column) -> Column:
+        return turns + F.when(turns % 2 == 0, line["opens"]).otherwise(line["closes"]).cast("long")
+
+    candidate = F.when(F.col("opens") | F.col("closes"), F.struct("line", "opens", "closes"))
+    splits = lines.groupBy(*_SPLIT).agg(
+        *named(
+            candidates=F.sort_array(F.collect_list(candidate)),
+            headers=F.count_if("like_header"),
+            lacks_header=(F.col("split") == 0) & ~F.min_by("like_header", "line"),
+        )
     )
-    stands_alone = (F.col("unbalanced") == 0) & (F.col("so_far") % 2 == 0)
+    zero = F.lit(0).cast("long")
+    turns_by_state = F.array(*(F.aggregate("candidates", zero + state, after_line) - state for state in (0, 1)))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    chained = splits.withColumn("turns", F.when(F.size("candidates") > 0, turns_by_state))
+    chained = chained.withColumn("chain", F.collect_list("turns").over(before))
+    counted = chained.withColumn("earlier", F.aggregate("chain", zero, lambda total, turns: total + turns[total % 2]))
+    spans_lines = (F.col("earlier") % 2 == 1) | holds(F.col("turns")[0] > 0)
+    irregular = counted.where(spans_lines | F.col("lacks_header") | (F.col("headers") > 1))
+    return irregular.select(*_SPLIT, "earlier", "lacks_header")
+
+
+def _whole_records(lines: DataFrame, line_end: str, max_record_bytes: int) -> DataFrame:
+    """Join the lines from each odd-numbered turn of a file to the next one, and drop the headers."""
+    counted = pin(_with_turns(lines))
+    stands_alone = ~F.col("is_turn") & (F.col("turns") % 2 == 0)
+    spans = counted.where(~stands_alone).groupBy("file", F.shiftright(F.col("turns") + 1, 1))
+    measured = spans.agg(*named(ends=F.count_if("is_turn"), size=F.sum(F.octet_length("value") + len(line_end))))
+    if runaway := measured.where((F.col("ends") < 2) | (F.col("size") > max_record_bytes)).first():
+        raise FeedError(f"{runaway.file} has a quote that is still open after {runaway['size']} bytes")
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    spans = counted.where(~stands_alone).groupBy("file", F.shiftright(F.col("so_far") + 1, 1))
-    joined = spans.agg(*named(value=F.array_join(in_order, line_end), is_header=F.bool_or("is_header")))
-    return union_all(rows.select("file", "value", "is_header") for rows in (counted.where(stands_alone), joined))
+    joined = spans.agg(F.array_join(in_order, line_end).alias("value"))
+    return counted.where(stands_alone).select("value").union(joined.select("value"))
+
+
+def _with_turns(lines: DataFrame) -> DataFrame:
+    """The lines below the header, each with the ``turns`` so far in its file and whether it ``is_turn``."""
+    in_order = Window.partitionBy(*_SPLIT).orderBy("line")
+    opens, closes, entry = F.col("opens"), F.col("closes"), F.col("earlier") % 2
+    # A line that could both open and close a quote flips the state. One that can do only one settles it.
+    settled = F.last(F.when(opens != closes, opens.cast("long") + F.col("flips")), ignorenulls=True).over(in_order)
+    return (
+        lines.withColumn("flips", F.count_if(opens & closes).over(in_order))
+        .withColumn("state", (F.coalesce(settled, entry) + F.col("flips")) % 2)
+        .withColumn("previous", F.lag("state").over(in_order))
+        .withColumn("is_turn", F.col("state") != F.coalesce("previous", entry))
+        .withColumn("turns", F.col("earlier") + F.count_if("is_turn").over(in_order))
+        .where((F.col("split") > 0) | F.isnotnull("previous"))
+        .select(*_SPLIT, "line", "value", "is_turn", "turns")
+    )
 
 
-def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    parsed = records.where(F.col("value") != "").withColumn("fields", F.from_csv("value", schema.toDDL(), _DIALECT))
-    expected = F.struct(*(F.lit(name).alias(name) for name in schema.names))
-    wrong_header = F.raise_error(F.concat(F.lit("CSV header does not conform to the schema in "), "file"))
-    is_data = F.when(~F.col("is_header"), True).when(F.col("fields") == expected, False).otherwise(wrong_header)
-    return parsed.where(is_data).select("fields.*")
+def _cut_records(records: DataFrame, names: list[str]) -> DataFrame:
+    def content(number: int) -> Column:
+        field = F.col("fields")[number]
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+    value = F.col("value")
+    with_quotes = F.regexp_extract_all(F.concat(value, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    cut = F.when(~value.contains('"'), F.split(value, ",")).when(value.rlike(_RECORD), with_quotes)
+    complaint = F.concat(F.lit(f"not a CSV record of {len(names)} fields: "), F.left(value, F.lit(200)))
+    fields = F.when(F.size("cut") == len(names), F.col("cut")).otherwise(F.raise_error(complaint))
+    rows = records if len(names) == 1 else records.where(value != "")
+    checked = rows.withColumn("cut", cut).select(fields.alias("fields"))
+    return checked.select(*(content(number).alias(name) for number, name in enumerate(names)))

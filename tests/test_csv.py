@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,11 +16,12 @@ from dealmill.errors import FeedError
 from dealmill.functions.measures import count_rows
 from dealmill.session import session_settings
 from dealmill.sources.csv_feeds import read_csv
-from dealmill.sources.csv_text import MAX_UNSPLIT_BYTES, read_fields
+from dealmill.sources.csv_text import read_fields
 from tests.datasets import AWKWARD_TEXT
 from tests.support import assert_same_rows, final_plan, values
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
+WHOLE_FILES = "128m"
 
 # Made up for the tests: values that are hard to quote.
 HARD_VALUES = [*AWKWARD_TEXT, '"', '""', '",', 'a\\"', "a\\", "\r\r\n", '"\n"', "#no comment", "\0", "x\r\n" * 90]
@@ -32,25 +34,25 @@ def write_csv(path: Path, rows: Iterable[Sequence], line_end: str = "\r\n") -> s
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
-@pytest.mark.parametrize("split", [False, True])
-def test_every_character_survives(spark, tmp_path, line_end, split):
+@pytest.mark.parametrize("split_bytes", ["150", WHOLE_FILES])
+def test_every_character_survives(spark, tmp_path, line_end, split_bytes):
     rows = [(text, str(number), text) for number, text in enumerate(HARD_VALUES * 3)] + [("a", "b", "c")]
     write_csv(tmp_path / "1.csv", [("a", "b", "c"), *rows[:50]], line_end)
     write_csv(tmp_path / "2.csv", [("a", "b", "c"), *rows[50:]], line_end)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        fields = read_fields(spark, str(tmp_path), 0 if split else MAX_UNSPLIT_BYTES)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        fields = read_fields(spark, str(tmp_path))
         assert_same_rows(values(fields), [tuple(value or None for value in row) for row in rows])
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
-@pytest.mark.parametrize("max_unsplit_bytes", [0, MAX_UNSPLIT_BYTES])
+@pytest.mark.parametrize("split_bytes", ["20000", WHOLE_FILES])
 @pytest.mark.parametrize("alphabet", ['""\r\n, \t\\a\ufeff', '"", \t\\a\0'])
-def test_random_text_makes_the_round_trip(spark, tmp_path, line_end, max_unsplit_bytes, alphabet):
+def test_random_text_makes_the_round_trip(spark, tmp_path, line_end, split_bytes, alphabet):
     chance = random.Random(9)
     rows = [["".join(chance.choices(alphabet, k=chance.randint(0, 6))) for _ in "abc"] for _ in range(20_000)]
     path = write_csv(tmp_path / "feed.csv", ["abc", *rows], line_end)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        fields = values(read_fields(spark, path, max_unsplit_bytes))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        fields = values(read_fields(spark, path))
     assert Counter(fields) == Counter(tuple(value or None for value in row) for row in rows)
 
 
@@ -58,19 +60,59 @@ def test_a_large_file_of_one_line_records_is_split_without_a_shuffle(spark, tmp_
     rows = [(str(number), f'say "{number}",\nplease') for number in range(100)]
     path = write_csv(tmp_path / "feed.csv", [("id", "text"), *rows])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        fields = read_fields(spark, path, max_unsplit_bytes=500)
+        fields = read_fields(spark, path)
         assert values(fields) == sorted(rows)
         assert "Exchange" not in final_plan(fields)
         assert fields.select(F.spark_partition_id()).distinct().count() > 4
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [0, MAX_UNSPLIT_BYTES])
+def test_only_the_split_with_a_record_of_several_lines_is_put_together(spark, tmp_path):
+    rows = [(str(number), "two\r\nlines" if number == 500 else "plain") for number in range(1000)]
+    path = write_csv(tmp_path / "feed.csv", [("id", "text"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        fields = read_fields(spark, path)
+        assert values(fields) == sorted(rows)
+        plan = final_plan(fields)
+    assert plan.count("Exchange hashpartitioning") == plan.count("partial_collect_list") == 1
+    stored = [pq.read_metadata(file.removeprefix("file://")) for file in fields.inputFiles() if "pinned" in file]
+    assert sum(file.num_rows for file in stored) < 200
+
+
+@pytest.mark.parametrize("split_bytes", ["7", WHOLE_FILES])
+@pytest.mark.parametrize(
+    "content, expected",
+    [
+        ('id,size\n1,5" disk\n\n2,"a\nb"\n3,7"\nid,size\n', [("1", '5" disk'), ("2", "a\nb"), ("3", '7"'), ("id", "size")]),
+        ('size\n5" disk\nx\n7" disk\n \n\n""\n', [('5" disk',), ("x",), ('7" disk',), (" ",), (None,), (None,)]),
+    ],
+    ids=["two columns", "one column"],
+)
+def test_stray_quotes_and_blank_values_give_the_same_rows_at_any_size(spark, tmp_path, split_bytes, content, expected):
+    (tmp_path / "feed.csv").write_text(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_same_rows(values(read_fields(spark, str(tmp_path))), expected)
+
+
+# Made up for the test: deliberately broken quoting.
+@pytest.mark.parametrize("split_bytes", ["100", WHOLE_FILES])
+@pytest.mark.parametrize(
+    "rows, complaint",
+    [('1,"a\n2,b\n', "still open"), ('1,"a\n' + "2,b\n" * 99 + '3,c"\n', "still open"), ('1,"a"b\n', "not a CSV record")],
+    ids=["never closed", "closed too late", "text after the quote"],
+)
+def test_broken_quoting_gives_the_same_error_at_any_size(spark, tmp_path, split_bytes, rows, complaint):
+    (tmp_path / "feed.csv").write_text(f"id,text\n{rows}")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        with pytest.raises((FeedError, *JOB_FAILURE), match=complaint):
+            read_fields(spark, str(tmp_path), max_record_bytes=300).collect()
+
+
 @pytest.mark.parametrize("other_file", [[("b", "a"), (1, 2)], [("a", "b"), (1,)], [("a", "b"), (1, 2, 3)]])
-def test_files_must_agree_in_header_and_width(spark, tmp_path, max_unsplit_bytes, other_file):
+def test_files_must_agree_in_header_and_width(spark, tmp_path, other_file):
     write_csv(tmp_path / "1.csv", [("a", "b"), (1, "two\r\nlines")])
     write_csv(tmp_path / "2.csv", other_file)
-    with pytest.raises(JOB_FAILURE):
-        read_fields(spark, str(tmp_path), max_unsplit_bytes).collect()
+    with pytest.raises((FeedError, *JOB_FAILURE), match="the header|of 2 fields"):
+        read_fields(spark, str(tmp_path)).collect()
 
 
 def test_a_byte_order_mark_and_compression_are_understood(spark, tmp_path):
