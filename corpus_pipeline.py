@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealmill.llm import decontamination, line_dedup, packing, quality_rules, queries, simhash
 from dealmill.llm.documents import WORD
-from dealmill.sources.scratch import pin
+from dealmill.sources.scratch import frees_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = queries.read_for_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+        docs = frees_scratch(stage)(spark, docs, sf_dir)
     return docs
