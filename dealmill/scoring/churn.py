@@ -25,7 +25,7 @@ def score_churn(usage: DataFrame, accounts: DataFrame, as_of: datetime) -> Scori
     cutoff = F.col("cutoff")
     split = first_that_fits({"score": cutoff == scored, "test": cutoff == tested}, "train")
     label = F.when(cutoff < scored, ~F.col("active_next_quarter"))
-    quarters = _active_quarters(usage).where(cutoff.between(earliest, scored))
+    quarters = active_quarters(usage).where(cutoff.between(earliest, scored))
     known = quarters.join(accounts, "account_id")
     examples = known.withColumns({"split": split, "label": label, "segment": size_segment()})
 
@@ -42,7 +42,7 @@ def score_churn(usage: DataFrame, accounts: DataFrame, as_of: datetime) -> Scori
     return fit_and_score(examples, keep, numbers, ["segment"], "churn_probability")
 
 
-def _active_quarters(usage: DataFrame) -> DataFrame:
+def active_quarters(usage: DataFrame) -> DataFrame:
     """Each account's quarters with usage, named by the day after them, with a look at both neighbours."""
     month_in_quarter = (F.month("usage_month") - 1) % 3
     quarters = usage.groupBy("account_id", F.add_months(quarter_of("usage_month"), 3).alias("cutoff")).agg(
@@ -60,7 +60,7 @@ def _active_quarters(usage: DataFrame) -> DataFrame:
     follows_directly = F.lag("cutoff").over(series) == F.add_months("cutoff", -3)
     return quarters.withColumns(
         {
-            "prior_events": F.when(follows_directly, F.lag("recent_events").over(series)),
+            "prior_events": F.when(follows_directly, F.lag("recent_events").over(series)).otherwise(0),
             "active_next_quarter": holds(F.lead("cutoff").over(series) == F.add_months("cutoff", 3)),
         }
     )

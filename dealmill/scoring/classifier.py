@@ -6,20 +6,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.concurrency import run_together
 from dealmill.functions.columns import named
 from dealmill.functions.measures import count_rows
 from dealmill.sources.scratch import pin
 
 log = logging.getLogger(__name__)
 
-# Only the most frequent category values get a weight of their own. Rarer and unseen ones count as average.
-MAX_CATEGORY_VALUES = 100
-
+# Category values are hashed into a sparse vector. So many slots for each value make collisions rare.
+_SLOTS_PER_VALUE = 64
+_MOST_SLOTS = 1 << 22
 # The penalty on large weights counts as much as this many examples, so it fades as the data grows.
 _PENALTY_EXAMPLES = 20
 _MAX_ITERATIONS = 30
@@ -38,7 +38,7 @@ class HeldOutQuality:
 
 @dataclass(frozen=True)
 class Scoring:
-    """Every example with its probability, the quality on the test split, and the log odds per feature."""
+    """Every example with its probability, the quality on the test split, and the log odds per number."""
 
     rows: DataFrame
     quality: HeldOutQuality
@@ -56,8 +56,8 @@ def fit_and_score(
 ) -> Scoring:
     """Fit on the ``train`` examples and give all examples a probability.
 
-    A missing number counts as its mean in training. If training lacks either label, every example
-    gets the smoothed share of positives.
+    Every category value seen in training counts, however rare. A missing number counts as its mean in
+    training. If training lacks either label, every example gets the smoothed share of positives.
 
     Args:
         keep: The columns to return beside the probability, ``split`` and ``label`` among them.
@@ -65,23 +65,21 @@ def fit_and_score(
         categories: Text columns to use as features.
     """
     prepared = pin(examples.select(*keep, *named(**numbers), *categories))
-    training = prepared.where(F.col("split") == "train")
-    (size, positives, *means), indicators = run_together(
-        examples.sparkSession,
-        lambda: training.agg(count_rows(), F.count_if("label"), *map(F.avg, numbers)).first(),
-        lambda: _category_indicators(training, categories),
-    )
-    features = {name: F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)} | indicators
+    is_training = F.col("split") == "train"
+    distinct_values = sum(map(F.approx_count_distinct, categories), F.lit(1))
+    summary = prepared.where(is_training).agg(count_rows(), F.count_if("label"), distinct_values, *map(F.avg, numbers))
+    size, positives, values, *means = summary.first()
     if 0 < positives < size:
-        vector = array_to_vector(F.array(*features.values()))
-        vectors = training.select(*named(features=vector, label=F.col("label").cast("double")))
-        model = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=_PENALTY_EXAMPLES / size, tol=1e-4).fit(vectors)
-        intercept, weights = model.intercept, dict(zip(features, model.coefficients.toArray().tolist()))
+        filled = prepared.withColumns({name: F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)})
+        vectors = _with_features(filled, list(numbers), list(categories), values)
+        regression = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=_PENALTY_EXAMPLES / size, tol=1e-4)
+        model = regression.fit(vectors.where(is_training).select("features", F.col("label").cast("double")))
+        intercept, weights = model.intercept, dict(zip(numbers, model.coefficients.toArray().tolist()))
+        scored = model.transform(vectors).select(*keep, vector_to_array(F.col("probability"))[1].alias(probability))
     else:
         intercept, weights = math.log((positives + 1) / (size - positives + 1)), {}
+        scored = prepared.select(*keep, F.lit((positives + 1) / (size + 2)).alias(probability))
 
-    log_odds = sum((features[name] * weight for name, weight in weights.items()), F.lit(intercept))
-    scored = prepared.select(*keep, (1 / (1 + F.exp(-log_odds))).alias(probability))
     quality = held_out_quality(scored.where(F.col("split") == "test"), probability)
     log.info("%s, fitted on %d examples: %s", probability, size, quality)
     return Scoring(scored, quality, intercept, weights)
@@ -104,7 +102,10 @@ def held_out_quality(scored: DataFrame, probability: str) -> HeldOutQuality:
     )
 
 
-def _category_indicators(training: DataFrame, categories: Sequence[str]) -> dict[str, Column]:
-    seen = training.unpivot([], list(categories), "category", "value").dropna().groupBy("category", "value").count()
-    frequent = seen.orderBy(F.desc("count"), "category", "value").limit(MAX_CATEGORY_VALUES).collect()
-    return {f"{name}={value}": F.col(name).eqNullSafe(value).cast("double") for name, value, _ in frequent}
+def _with_features(examples: DataFrame, numbers: list[str], categories: list[str], values: int) -> DataFrame:
+    """Add the vector ``features``: the numbers, and then the slots for about so many category values."""
+    slots = min(1 << (values * _SLOTS_PER_VALUE).bit_length(), _MOST_SLOTS)
+    hashed = FeatureHasher(numFeatures=slots, inputCols=categories, outputCol="slots").transform(examples)
+    # Assembling names every slot in the column's metadata, which would then travel with each plan.
+    assembled = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features").transform(hashed)
+    return assembled.withMetadata("features", {})

@@ -1,28 +1,56 @@
-"""Each model, fitted and applied on a folder of Parquet feeds. Its quality on the test split is logged."""
+"""Each model, fitted and applied on a folder of Parquet feeds.
 
+The scores are stored at ``location``, by default in a scratch folder, under the query's name. Beside
+them, the one row of ``<name>_quality`` says how the model did on the test split.
+"""
+
+from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.models.snapshot import Snapshot
 from dealmill.scoring.churn import score_churn
+from dealmill.scoring.classifier import Scoring
 from dealmill.scoring.deals import score_deals
 from dealmill.scoring.leads import score_leads
+from dealmill.sources.literals import literal_table
+from dealmill.sources.scratch import scratch_scope
+from dealmill.sources.store import TableStore, open_store
+
+_QUALITY_SCHEMA = "examples bigint, positives bigint, mean_probability double, area_under_roc double"
 
 
-def deal_win_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def deal_win_model(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
+) -> DataFrame:
     """Every deal's chance of being won, learnt from the calls, people and accounts of closed deals."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return score_deals(snapshot.fct_opportunities, snapshot.as_of).rows
+    snapshot, store = Snapshot.from_folder(spark, data_dir, as_of), open_store(spark, location)
+    with scratch_scope(spark):
+        return _publish(store, "deal_win_model", score_deals(snapshot.fct_opportunities, snapshot.as_of))
 
 
-def lead_conversion_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def lead_conversion_model(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
+) -> DataFrame:
     """Every lead's chance of becoming a deal, learnt from sources and early marketing touches."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return score_leads(*map(snapshot.staged, ("leads", "lead_activities", "campaigns")), snapshot.as_of).rows
+    snapshot, store = Snapshot.from_folder(spark, data_dir, as_of), open_store(spark, location)
+    with scratch_scope(spark):
+        scoring = score_leads(*map(snapshot.staged, ("leads", "lead_activities", "campaigns")), snapshot.as_of)
+        return _publish(store, "lead_conversion_model", scoring)
 
 
-def account_churn_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def account_churn_model(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
+) -> DataFrame:
     """Every active account's chance of falling silent in the next quarter, learnt from monthly usage."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    return score_churn(snapshot.monthly_usage, snapshot.staged("accounts"), snapshot.as_of).rows
+    snapshot, store = Snapshot.from_folder(spark, data_dir, as_of), open_store(spark, location)
+    with scratch_scope(spark):
+        scoring = score_churn(snapshot.monthly_usage, snapshot.staged("accounts"), snapshot.as_of)
+        return _publish(store, "account_churn_model", scoring)
+
+
+def _publish(store: TableStore, name: str, scoring: Scoring) -> DataFrame:
+    quality = literal_table(store.spark, _QUALITY_SCHEMA, [astuple(scoring.quality)])
+    tables = {name: scoring.rows, f"{name}_quality": quality}
+    return store.publish({table: store.write(table, rows) for table, rows in tables.items()})[name]

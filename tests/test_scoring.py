@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from dealmill.plain_sql import statement
 from dealmill.scoring import queries
+from dealmill.scoring.churn import active_quarters
 from dealmill.scoring.classifier import fit_and_score
-from tests.support import assert_matches_sql, frame, name_of, values
+from dealmill.sources.store import TableStore
+from tests.rows import events
+from tests.support import assert_matches_sql, frame, name_of, snapshot_of, values
 
 # For each model: SQL for everything but the probability, and the area under the ROC curve that it must reach.
 EXPECTATIONS = {
@@ -40,11 +43,13 @@ def test_every_example_gets_its_split_label_and_a_probability(spark, datasets, d
 
 @pytest.mark.parametrize("query", EXPECTATIONS, ids=name_of)
 @pytest.mark.parametrize("dataset", ["typical", "large"])
-def test_held_out_examples_are_ranked_and_calibrated(spark, datasets, dataset, query):
-    scored = query(spark, datasets[dataset]).where("split = 'test'")
+def test_held_out_examples_are_ranked_and_calibrated(spark, datasets, dataset, query, tmp_path):
+    scored = query(spark, datasets[dataset], location=str(tmp_path)).where("split = 'test'")
     labels, scores = map(np.array, zip(*values(scored, "label", scored.columns[-1])))
     assert area_under_roc(labels, scores) >= EXPECTATIONS[query][1]
     assert abs(scores.mean() - labels.mean()) <= 0.12
+    (reported,) = values(TableStore(spark, str(tmp_path)).latest()[f"{name_of(query)}_quality"])
+    assert reported == pytest.approx((len(labels), labels.sum(), scores.mean(), area_under_roc(labels, scores)), abs=1e-3)
 
 
 def test_only_training_examples_shape_the_model(spark):
@@ -65,3 +70,16 @@ def test_one_sided_training_gives_the_smoothed_share(spark):
     scoring = score(spark, [(number, "train", False, 1.0, None) for number in range(3)])
     assert values(scoring.rows, "chance") == pytest.approx([0.2] * 3)
     assert scoring.quality.area_under_roc is None
+
+
+def test_a_signal_in_the_rarest_of_many_category_values_is_learnt(spark):
+    common = [(f"common {n % 100}", n // 100 % 2 == 0) for n in range(3000)]
+    rare = [(f"rare {n % 200}", n % 2 == 0) for n in range(2000)]
+    examples = [("train", *example) for example in common + rare] + [("test", *example) for example in rare[:200]]
+    scoring = score(spark, [(n, split, label, 1.0, kind) for n, (split, kind, label) in enumerate(examples)])
+    assert scoring.quality.area_under_roc > 0.99
+
+
+def test_a_silent_quarter_counts_as_no_events(spark):
+    usage = snapshot_of(spark, product_events=events(1, 1, 5) + events(1, 4, 6) + events(1, 10, 7)).monthly_usage
+    assert values(active_quarters(usage), "recent_events", "prior_events") == [(5, 0), (6, 5), (7, 0)]
