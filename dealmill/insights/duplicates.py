@@ -19,7 +19,7 @@ def similar_account_names(leads: DataFrame, accounts: DataFrame, threshold: floa
     """
     companies = leads.select("company").dropna().distinct().withColumn("text", single_spaced(search_form("company")))
     names = accounts.select("account_id", *named(account_name="name", text=single_spaced(search_form("name"))))
-    pairs = nearest_texts(companies, names, threshold, k)
+    pairs = nearest_texts(companies, names, threshold, k, tie_break="account_id")
 
     # Of the accounts that share a name, only the first k can ever be suggested.
     suggestable = top_per_key(names.dropna(subset="text"), ["text"], ["account_id"], k, "namesake")

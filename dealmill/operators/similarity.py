@@ -5,6 +5,10 @@ grams therefore lie near the front of both (the prefix principle of Bayardo, Ma
 A language has few trigrams, so single grams would pair ever more texts as the tables grow. Sets are
 joined on *signatures* instead, combinations of three front grams, which are far rarer (Wang et al.,
 2016). Pairs that meet are then compared in full.
+
+In a *family* of texts with one long stem, such as numbered branches, all would meet all. But members
+that agree in a signature, in everything after it and in size are equally close to any text that first
+meets them there, so only the best few of them are offered.
 """
 
 from fractions import Fraction
@@ -13,54 +17,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.functions.measures import count_rows, or_zero
+from dealmill.functions.measures import count_rows
 from dealmill.functions.text import grams
 from dealmill.operators.joins import among, lookup, not_among, splittable_join, union_all
+from dealmill.operators.ranking import top_per_key
 from dealmill.sources.scratch import pin
 
 GRAM_SIZE = 3
-MAX_PAIRS_PER_TEXT = 50
+FAMILY_TEXTS = 30
 
 _GRAMS_PER_SIGNATURE = 3
 # Larger sets spread their grams over classes and combine only within a class, which keeps the
 # number of signatures linear in the length of the text.
 _GRAMS_PER_CLASS = 32
-_STRICTER_THRESHOLDS = (0.96, 0.92, 0.88, 0.84)
+# Families do without classes. Their signatures have two grams up to this size of set, and one beyond.
+_MOST_GRAMS_FOR_PAIRS = 256
 _SLACK = 1e-9
 
 
-def nearest_texts(
-    left: DataFrame, right: DataFrame, threshold: float, k: int, max_pairs_per_text: float = MAX_PAIRS_PER_TEXT
-) -> DataFrame:
+def nearest_texts(left: DataFrame, right: DataFrame, threshold: float, k: int, tie_break: str = "text") -> DataFrame:
     """Pairs of distinct ``text`` values with a similarity of at least ``threshold``.
 
-    They include each left text's ``k`` most similar right texts and all that tie with those, and may
-    include more. The columns are ``left_text``, ``right_text``, their numbers of grams ``left_size``
-    and ``right_size``, and the number in common, ``shared``. A text shorter than a gram matches nothing.
-
-    Families of near copies, such as numbered branches, would pair up all their members. Where they
-    threaten more than ``max_pairs_per_text``, stricter thresholds are tried first, and each text
-    leaves the search as soon as it has its ``k`` matches.
+    They include each left text's ``k`` most similar right texts, ties going to the lowest value of the
+    right column ``tie_break``, and may include more. The columns are ``left_text``, ``right_text``,
+    their numbers of grams ``left_size`` and ``right_size``, and the number in common, ``shared``. A text
+    shorter than a gram matches nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    texts = pin(_distinct_texts(left, right))
-    sets = pin(_rarest_first(texts))
-    pending, offered, found = sets.where(F.col("left")), sets.where(F.col("right")), []
-    if _family_pairs_per_text(sets, threshold) > max_pairs_per_text:
-        for stricter in (level for level in _STRICTER_THRESHOLDS if level > threshold):
-            pairs = pin(_confirmed(_candidates(pending, offered, stricter), texts, stricter))
-            served = pairs.groupBy("left_id").count().where(F.col("count") >= k)
-            found.append(among(pairs, served, ["left_id"]))
-            pending = pin(not_among(pending, served.withColumnRenamed("left_id", "id"), ["id"]))
-    found.append(_confirmed(_candidates(pending, offered, threshold), texts, threshold))
-    return union_all(found).drop("left_id")
-
-
-def _distinct_texts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each text once, with an id, its grams, and the sides that it occurs on."""
-    sides = left.select("text", F.lit(True).alias("is_left")).union(right.select("text", F.lit(False)))
-    flags = named(left=F.bool_or("is_left"), right=F.bool_or(~F.col("is_left")))
+    texts = pin(_distinct_texts(left, right, tie_break))
+    return _confirmed(_candidates(pin(_rarest_first(texts)), threshold - _SLACK, k), texts, threshold)
+
+
+def _distinct_texts(left: DataFrame, right: DataFrame, tie_break: str) -> DataFrame:
+    """Each text once, with an id, its grams, the sides that it occurs on, and its ``precedence`` in a tie."""
+    offered = right.select("text", *named(is_left=F.lit(False), precedence=tie_break))
+    sides = left.select("text", F.lit(True).alias("is_left")).unionByName(offered, allowMissingColumns=True)
+    flags = named(left=F.bool_or("is_left"), right=F.bool_or(~F.col("is_left")), precedence=F.min("precedence"))
     distinct = sides.groupBy("text").agg(*flags)
     gram_set = F.array_distinct(F.transform(grams("text", GRAM_SIZE), _packed))
     return distinct.withColumns({"id": F.monotonically_increasing_id(), "grams": gram_set})
@@ -74,29 +67,54 @@ def _packed(gram: Column) -> Column:
 
 def _rarest_first(texts: DataFrame) -> DataFrame:
     """The sets with hashes in place of grams. A collision can only add a candidate, never lose one."""
-    members = texts.select("id", "left", "right", F.explode("grams").alias("gram"))
+    members = texts.select("id", "left", "right", "precedence", F.explode("grams").alias("gram"))
     counted = lookup(members, members.groupBy("gram").count(), "gram")
     ordered = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("gram").alias("hash"))))["hash"]
-    return counted.groupBy("id", "left", "right").agg(*named(grams=ordered, size=count_rows()))
+    return counted.groupBy("id", "left", "right", "precedence").agg(*named(grams=ordered, size=count_rows()))
 
 
-def _family_pairs_per_text(sets: DataFrame, threshold: float) -> float:
-    """The pairs among texts that agree in all but their rarest grams, relative to the number of texts."""
+def _candidates(sets: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Pairs of ``left_id`` and ``right_id`` that include each left set's ``k`` best."""
     common = F.ceil(F.col("size") * threshold**2).cast("int")
-    members = named(lefts=F.count_if("left"), rights=F.count_if("right"), texts=count_rows())
-    families = sets.groupBy(F.xxhash64(F.slice("grams", -common, common))).agg(*members)
-    pairs = F.sum(F.col("lefts").cast("double") * F.col("rights"))
-    return families.agg(or_zero(pairs / F.sum("texts"))).first()[0]
-
-
-def _candidates(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFrame:
-    """A superset of the similar pairs, as ``left_id`` and ``right_id``."""
-    threshold -= _SLACK
+    lefts = sets.where(F.col("left"))
+    rights = sets.where(F.col("right")).withColumn("stem", F.xxhash64(F.slice("grams", -common, common)))
+    stems = rights.groupBy("stem").agg(*named(texts=count_rows(), smallest=F.min("size"), largest=F.max("size")))
+    families = stems.where(F.col("texts") >= FAMILY_TEXTS)
+    smallest, largest = families.agg(F.min("smallest"), F.max("largest")).first()
+    if smallest is None:
+        return _ordinary_pairs(lefts, rights, threshold).distinct()
+
+    families = pin(families)
+    pairs = [_ordinary_pairs(lefts, not_among(rights, families, ["stem"]), threshold)]
+    sizes = {2: (smallest, min(largest, _MOST_GRAMS_FOR_PAIRS)), 1: (max(smallest, _MOST_GRAMS_FOR_PAIRS + 1), largest)}
+    for length, (low, high) in sizes.items():
+        if low <= high:
+            seekers = lefts.where(F.col("size").between(low * threshold**2, high / threshold**2))
+            members = among(rights, families, ["stem"]).where(F.col("size").between(low, high))
+            pairs.append(_family_pairs(seekers, members, threshold, k, length))
+    return union_all(pairs).distinct()
+
+
+def _ordinary_pairs(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFrame:
     size = F.col("size")
     # The right set's size fixes the number of classes, so a left set prepares for each that it may meet.
     levels = F.sequence(_level(size * threshold**2), _level(size / threshold**2))
-    left = _signatures(lefts.withColumn("level", F.explode(levels)), "left", threshold)
-    right = _signatures(rights.withColumn("level", _level(size)), "right", threshold)
+    left = _signatures(lefts.withColumn("level", F.explode(levels)), threshold)
+    return _meet(left, _signatures(rights.withColumn("level", _level(size)), threshold), threshold)
+
+
+def _family_pairs(lefts: DataFrame, members: DataFrame, threshold: float, k: int, length: int) -> DataFrame:
+    left, right = (_signatures(sets.withColumn("level", F.lit(0)), threshold, length) for sets in (lefts, members))
+    with_rest = right.withColumn("rest", F.xxhash64(F.slice("grams", F.col("place_0"), F.size("grams"))))
+    return _meet(left, top_per_key(with_rest, ["signature", "rest", "size"], ["precedence"], k, "rank"), threshold)
+
+
+def _meet(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """The ids of the sets that share a signature with enough reach, once for each such signature."""
+    left, right = (
+        rows.select("signature", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "reach")))
+        for side, rows in (("left", left), ("right", right))
+    )
 
     # In the smaller set of a similar pair, the signature comes early. Lanes keep two late signatures,
     # which are the most common ones, from ever meeting.
@@ -108,7 +126,7 @@ def _candidates(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFr
     # The optimizer doesn't see that signatures far outweigh their sets, and mustn't broadcast them.
     met = splittable_join(left.hint("merge"), right, ["signature", "lane"])
     needed = threshold * F.sqrt(F.col("left_size") * F.col("right_size"))
-    return met.where(F.least("left_reach", "right_reach") >= needed).select("left_id", "right_id").distinct()
+    return met.where(F.least("left_reach", "right_reach") >= needed).select("left_id", "right_id")
 
 
 def _level(size: Column) -> Column:
@@ -116,26 +134,25 @@ def _level(size: Column) -> Column:
     return F.greatest(F.ceil(F.log2(size / _GRAMS_PER_CLASS)), F.lit(0)).cast("int")
 
 
-def _signatures(sets: DataFrame, side: str, threshold: float) -> DataFrame:
-    """Every combination of front grams of one class, with its *reach*.
+def _signatures(sets: DataFrame, threshold: float, length: int = _GRAMS_PER_SIGNATURE) -> DataFrame:
+    """Every combination of ``length`` front grams of one class, with its *reach*.
 
     Among the first ``witnesses`` grams that two sets share, some class must hold a whole signature.
     The reach is the most grams that the sets can share in all if this is that signature.
     """
     classes = F.pow(2, "level").cast("int")
-    witnesses = classes * (_GRAMS_PER_SIGNATURE - 1) + 1
+    witnesses = classes * (length - 1) + 1
     front = (F.col("size") - F.ceil(F.col("size") * threshold**2) + witnesses).cast("int")
     # Fillers that all sets end in stand in as witnesses where fewer real grams need to be shared.
     padded = F.concat("grams", F.sequence(F.lit(1).cast("bigint"), witnesses.cast("bigint")))
     rows = _by_class(sets.withColumns({"grams": padded, "front": front, "witnesses": witnesses, "classes": classes}))
     available, chosen = F.size("places"), []
-    for turn in range(_GRAMS_PER_SIGNATURE):
+    for turn in range(length):
         rows = rows.select("*", F.posexplode(F.slice("places", 1, available)).alias(f"earlier_{turn}", f"place_{turn}"))
         available = F.col(f"earlier_{turn}")
         chosen.append(F.element_at("grams", F.col(f"place_{turn}")))
     reach = F.col("witnesses") + F.col("size") - F.col("place_0")
-    described = {f"{side}_id": "id", f"{side}_size": "size", f"{side}_reach": reach}
-    return rows.select(*named(signature=F.xxhash64("level", *chosen), **described))
+    return rows.withColumns({"signature": F.xxhash64("level", *chosen), "reach": reach})
 
 
 def _by_class(sets: DataFrame) -> DataFrame:
@@ -163,7 +180,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFram
     shared = F.array_intersect("left_grams", "right_grams")
     counted = {"left_size": "left_grams", "right_size": "right_grams", "shared": shared}
     sizes = (F.size(members).cast("bigint").alias(name) for name, members in counted.items())
-    compared = pairs.select("left_id", "left_text", "right_text", *sizes)
+    compared = pairs.select("left_text", "right_text", *sizes)
     # Squared and in whole numbers, a pair that lies exactly on the threshold is never lost to rounding.
     squared = Fraction(str(threshold)) ** 2
     both_sizes = F.col("left_size") * F.col("right_size")

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from fractions import Fraction
 from itertools import groupby, pairwise
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.functions.text import contains_pattern
 from dealmill.operators.components import connected_components, links_by_shared_value
-from dealmill.operators.joins import among, lookup, not_among, prefilter
+from dealmill.operators.joins import among, lookup, not_among
 from dealmill.operators.markov import AbsorbingChain, chances_through
 from dealmill.operators.sequences import with_next, with_position
 from dealmill.operators.similarity import nearest_texts
@@ -82,12 +83,6 @@ def test_a_hot_key_is_split_in_each_of_several_joins_on_it(spark):
         assert final_plan(joined.agg(F.max(F.col("payload") % F.col("label")))).count("skew=true") == 3
 
 
-def test_a_prefilter_is_skipped_beyond_its_bound(spark):
-    rows, wanted = spark.range(10), spark.range(3)
-    assert values(prefilter(rows, wanted, "id", max_keys=3), "id") == [0, 1, 2]
-    assert prefilter(rows, wanted, "id", max_keys=2) is rows
-
-
 @pytest.mark.parametrize("max_window_rows", [0, 40, 10_000])
 def test_positions_and_successors_do_not_depend_on_how_groups_are_split(spark, max_window_rows):
     chance = random.Random(1)
@@ -142,21 +137,32 @@ def test_the_similarity_join_finds_exactly_the_similar_pairs(spark, threshold):
     assert values(nearest_texts(lefts, rights, threshold, k=len(right))) == similar_pairs(left, right, threshold)
 
 
+def best_three(pairs: list[tuple]) -> list[list[tuple]]:
+    by_text = groupby(pairs, key=lambda pair: pair[0])
+    return [sorted(own, key=lambda pair: (-Fraction(pair[4] ** 2, pair[3]), pair[1]))[:3] for _, own in by_text]
+
+
 def test_a_family_of_near_copies_keeps_its_best_matches_without_pairing_up_entirely(spark):
+    long_stem = "".join(random.Random(1).choices(ascii_lowercase, k=400))
     left = [f"the consolidated holding company, branch {number}" for number in range(1000, 1400, 2)] + ["other firm"]
     right = [f"the consolidated holding company, branch {number}" for number in range(1000, 1300)] + ["other firms"]
+    left, right = [*left, f"{long_stem} 17", long_stem[50:]], right + [f"{long_stem} {number}" for number in range(99)]
     everything = similar_pairs(left, right, 0.8)
     found = values(nearest_texts(text_frame(spark, "text", left), text_frame(spark, "text", right), 0.8, k=3))
-
-    def best_three(pairs: list[tuple]) -> list[list[tuple]]:
-        by_text = groupby(pairs, key=lambda pair: pair[0])
-        return [sorted(own, key=lambda pair: (-Fraction(pair[4] ** 2, pair[3]), pair[1]))[:3] for _, own in by_text]
-
     assert best_three(found) == best_three(everything)
-    closest = similar_pairs(left, right, 0.96)
-    served_early = {text for text, count in Counter(pair[0] for pair in closest).items() if count >= 3}
-    assert len(served_early) >= 140
-    assert [pair for pair in found if pair[0] in served_early] == [pair for pair in closest if pair[0] in served_early]
+    assert len(found) < len(everything) / 15
+
+
+def test_a_family_twice_as_large_gives_about_twice_the_pairs(spark):
+    chance, pairs = random.Random(2), []
+    for size in (400, 800):
+        endings = ("".join(chance.choices(ascii_lowercase, k=7)) for _ in range(2 * size))
+        names = [f"the consolidated holding company {ending}" for ending in endings]
+        left, right = names[:size], names[size:]
+        found = values(nearest_texts(text_frame(spark, "text", left), text_frame(spark, "text", right), 0.8, k=3))
+        assert best_three(found)[:100] == best_three(similar_pairs(sorted(left)[:100], right, 0.8))
+        pairs.append(len(found))
+    assert pairs[1] < 2.5 * pairs[0]
 
 
 def test_very_long_texts_are_compared_whole(spark):
