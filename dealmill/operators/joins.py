@@ -15,23 +15,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-MAX_PREFILTER_KEYS = 2_000_000
 
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", salts: Sequence[Column] = ()
+) -> DataFrame:
+    """Join on like-named keys, a null matching a null, and keep the left side's key columns.
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on like-named keys, a null matching a null, and keep the left side's key columns."""
+    Args:
+        salts: Values that scatter left rows which need no partner. They must be null on all other rows.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     # The seed follows from the join's shape, so a job that runs again can reuse its compiled code.
     seed = F.lit(zlib.crc32(repr((how, right.columns)).encode()))
     ours = [_widened(key, left.schema[key], right.schema[key]) for key in keys]
     theirs = [_widened(renamed[key], right.schema[key], left.schema[key]) for key in keys]
-    condition = [F.xxhash64(seed, *ours) == F.xxhash64(seed, *theirs), *map(F.equal_null, ours, theirs)]
+    condition = [F.xxhash64(seed, *ours, *salts) == F.xxhash64(seed, *theirs), *map(F.equal_null, ours, theirs)]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Give each fact the columns of the dimension row with its key. A null key finds nothing."""
-    return splittable_join(facts, dimension.where(F.col(key).isNotNull()), [key], how)
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", spread_by: str | None = None
+) -> DataFrame:
+    """Give each fact the columns of the dimension row with its key. A null key finds nothing.
+
+    Args:
+        spread_by: Where many keys are null, a column by which to deal those facts over all partitions.
+    """
+    salts = [F.when(F.col(key).isNull(), F.col(spread_by))] if spread_by else []
+    return splittable_join(facts, dimension.where(F.col(key).isNotNull()), [key], how, salts)
 
 
 def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,18 +55,6 @@ def not_among(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return splittable_join(rows, unwanted, keys, "left_anti")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_PREFILTER_KEYS) -> DataFrame:
-    """Thin out rows ahead of a shuffle: all whose key is in ``wanted`` stay, and possibly others.
-
-    ``wanted`` is counted, so it should be stored. If it is small enough, 8-byte hashes of its keys
-    are broadcast; otherwise the rows are returned as they are.
-    """
-    if wanted.count() > max_keys:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted_hash")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted_hash"), "left_semi")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom), frames)

@@ -53,13 +53,13 @@ def choose_anchors(patterns: DataFrame, pattern: str) -> DataFrame:
 def substring_join(
     anchored: DataFrame, pattern: str, texts: DataFrame, text: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """The distinct pairs of a pattern and a text that contains it, in the sense of ``contains_pattern``.
+    """Each row of ``texts`` once with every pattern that its text contains, in the sense of ``contains_pattern``.
 
-    ``anchored`` is read several times, so it should be stored. Rows without an anchor are ignored.
-    Patterns of as many anchor sizes as fit in ``max_broadcast_bytes`` are broadcast, so that the
-    many stretches that match nothing never leave their task. The other sizes are joined by a shuffle.
+    Both tables are read several times, so they should be stored. Rows without an anchor are ignored.
+    Patterns of as many anchor sizes as fit in ``max_broadcast_bytes`` are broadcast, so that neither
+    stretches nor matches leave their task. The other sizes are joined by a shuffle.
     """
-    anchored, texts = anchored.dropna(subset="anchor"), texts.select(text).distinct()
+    anchored = anchored.dropna(subset="anchor")
     weight = F.sum(F.octet_length(pattern) + _BYTES_PER_BROADCAST_ROW)
     weights = dict(anchored.groupBy("anchor_size").agg(weight).collect())
     light, heavy, budget = [], [], max_broadcast_bytes
@@ -70,25 +70,31 @@ def substring_join(
     def patterns_of(sizes: list[int]) -> DataFrame:
         return anchored.where(F.col("anchor_size").isin(sizes)).select(pattern, "anchor")
 
-    hits = _stretches(texts, text, light).join(F.broadcast(patterns_of(light)), "anchor").select(pattern, text)
+    met = _stretches(texts, text, light).join(F.broadcast(patterns_of(light)), "anchor")
+    hits = met.where(_is_first_occurrence(text)).select(pattern, *texts.columns)
     if heavy:
         # A hash stands in for the text on the way. The hints keep the optimizer, which doesn't see
         # that the stretches far outweigh their texts, from broadcasting them.
         hashed = texts.withColumn("_text_hash", F.xxhash64(text))
         stretches = _stretches(hashed, text, heavy).select("_text_hash", "anchor").hint("merge")
-        met = splittable_join(stretches, patterns_of(heavy), ["anchor"]).hint("merge")
-        hits = hits.union(splittable_join(met, hashed, ["_text_hash"]).select(pattern, text))
-    return hits.where(contains_pattern(F.col(text), F.col(pattern))).distinct()
+        pairs = splittable_join(stretches, patterns_of(heavy), ["anchor"]).select(pattern, "_text_hash").distinct()
+        hits = hits.union(splittable_join(pairs.hint("merge"), hashed, ["_text_hash"]).select(*hits.columns))
+    return hits.where(contains_pattern(F.col(text), F.col(pattern)))
 
 
 def _stretches(texts: DataFrame, text: str, sizes: Sequence[int]) -> DataFrame:
-    """Each text once for every stretch of every given size, with that stretch's hash as ``anchor``."""
-    if not sizes:
-        return texts.limit(0).withColumn("anchor", F.lit(None).cast("bigint"))
-    sized = texts.withColumn("_encoded", F.col(text).cast("binary")).withColumn("anchor_size", F.explode(F.lit(sizes)))
+    """Each row once for every stretch of every given size, with that stretch's hash as ``anchor``."""
+    encoded = texts.withColumn("_encoded", F.col(text).cast("binary"))
+    sized = encoded.withColumn("anchor_size", F.explode(F.lit(sizes).cast("array<int>")))
     last_start = F.length("_encoded") - F.col("anchor_size") + 1
     cut = sized.where(last_start >= 1).withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-    return cut.select(*texts.columns, _hashed_stretch(F.col("_encoded")))
+    return cut.select("*", _hashed_stretch(F.col("_encoded")))
+
+
+def _is_first_occurrence(text: str) -> Column:
+    """Whether a row of ``_stretches`` is the first with its bytes, which spares a shuffle to remove repeats."""
+    stretch = F.substring("_encoded", F.col("_start"), F.col("anchor_size")).cast("string")
+    return F.octet_length(F.call_function("substring_index", F.col(text), stretch, F.lit(1))) == F.col("_start") - 1
 
 
 def _hashed_stretch(encoded: Column) -> Column:

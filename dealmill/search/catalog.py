@@ -1,6 +1,5 @@
 """Discovering the searchable columns of any set of tables from their names."""
 
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,20 +22,25 @@ class TableColumn:
     role: str | None
 
 
-# The roles, each with the lower-cased ``table.column`` names that have it. The first that fits counts.
-ROLE_PATTERNS = {
-    "email": r".*\..*email.*",
-    "accountId": r".*\.(account_id|converted_account_id)",
-    "id": r".*\..*(account|contact|lead|opp).*_id",
-    "accountName": r".*\.(account_name|company)|.*account.*\.name",
-    "personName": r".*\.(first_name|last_name)",
-    "opportunityName": r".*\.(opp_name|opportunity_name)",
+# The columns that have a role by their whole name, and the entities whose ids can be searched.
+ROLES_BY_NAME = {
+    "account_id": "accountId",
+    "converted_account_id": "accountId",
+    "account_name": "accountName",
+    "company": "accountName",
+    "first_name": "personName",
+    "last_name": "personName",
+    "opp_name": "opportunityName",
+    "opportunity_name": "opportunityName",
 }
+ENTITIES_WITH_IDS = ("account", "contact", "lead", "opp")
 
 
 def role_of(table: str, column: str) -> str | None:
-    full_name = ".".join(name.replace(".", " ") for name in (table, column)).lower()
-    return next((role for role, pattern in ROLE_PATTERNS.items() if re.fullmatch(pattern, full_name)), None)
+    """What a column holds, going by its name in any case. The ``name`` in a table of accounts is an account's."""
+    name = "account_name" if column.lower() == "name" and "account" in table.lower() else column.lower()
+    is_id = name.endswith("_id") and any(entity in name for entity in ENTITIES_WITH_IDS)
+    return ROLES_BY_NAME.get(name, "email" if "email" in name else "id" if is_id else None)
 
 
 def discover_columns(tables: Mapping[str, DataFrame]) -> list[TableColumn]:

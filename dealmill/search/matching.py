@@ -1,22 +1,21 @@
 """Finding the records that each search matches.
 
 Emails and ids must equal a value. A name may occur anywhere in it, with ``%`` for any run of
-characters and ``_`` for any one. Searches are first paired with the *distinct* values that they
-match, and only then are records fetched. As just the best few records per search and column count,
-no more are fetched per value, which stops a common value from multiplying matches.
+characters and ``_`` for any one. As just the best few records per search and column count, searches
+run on an index that holds no more than that for each value. Matches are cut to the best few in the
+task that finds them, so a broad search sends no more rows on than a narrow one.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from dealmill.concurrency import run_together
 from dealmill.functions.columns import named, quoted
 from dealmill.functions.text import non_empty
-from dealmill.operators.joins import prefilter, splittable_join, union_all
+from dealmill.operators.joins import splittable_join, union_all
 from dealmill.operators.ranking import top_per_key
 from dealmill.operators.substrings import choose_anchors, has_literal, substring_join
 from dealmill.search.catalog import SearchableColumns
@@ -32,6 +31,7 @@ LABEL_FIELDS = ("first_name", "last_name", "email", "company", "name", "account_
 
 # Records go by their table's first column and then by month. The rest only orders records of other tables.
 _RECORD_ORDER = ("record_id", "usage_month", "account_id", "matched_record", "matched_value")
+_RECORD_FIELDS = (*_RECORD_ORDER, "stated_name")
 
 
 @dataclass(frozen=True)
@@ -63,48 +63,73 @@ class SearchableRecords:
     """The records of some tables, reduced to their searchable values, their account and their label.
 
     Args:
-        stored: Whether to write the reduced records down. A search reads them up to three times, so
-            this pays when the tables are costly to compute, and not when they are stored already.
+        index: The result of ``build_index`` for these tables, if it is stored. Otherwise it is built when needed.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], stored: bool = False) -> None:
+    def __init__(self, tables: Mapping[str, DataFrame], index: DataFrame | None = None) -> None:
         self._columns = SearchableColumns(tables)
-        records = self._columns.records(_record_fields)
-        self._cells = self._columns.cells(pin(records) if stored else records)
+        self._cells = self._columns.cells(self._columns.records(_record_fields))
+        self._index = index
+
+    def build_index(self) -> DataFrame:
+        """One row per ``value_text`` and ``column``, with the first ``records`` that have it."""
+        first = _first_records(self._cells, "value_text", MATCHES_PER_COLUMN)
+        return first.groupBy("value_text", "column").agg(F.collect_list(F.struct(*_RECORD_FIELDS)).alias("records"))
+
+    def index(self) -> DataFrame:
+        if self._index is None:
+            self._index = pin(self.build_index())
+        return self._index
 
     def match(self, searches: DataFrame, k: int = MATCHES_PER_COLUMN) -> DataFrame:
         """The first ``k`` records per column for each row of ``PreparedSearches.values``, exact ones first."""
-        found = run_together(
-            searches.sparkSession, lambda: self._by_value(searches, k), lambda: self._by_length(searches, k)
-        )
-        matches = union_all(part for part in found if part is not None)
-        judged = matches.withColumn("is_exact", F.col("search_value") == F.col("value_text")).drop("value_text")
-        best = top_per_key(judged, ["search_value", "column"], [F.desc("is_exact"), *_RECORD_ORDER], k, "match_rank")
-        return best.withColumns({"input_type": input_type(), **self._columns.origin()})
-
-    def _by_value(self, searches: DataFrame, k: int) -> DataFrame:
-        """The records whose value equals a search or contains one that has an anchor."""
-        contained = substring_join(searches, "search_value", self._cells, "value_text")
-        equal = searches.select("search_value", *named(value_text="search_value"))
-        pairs = pin(contained.where("search_value != value_text").union(equal))
-        records = _first_records(prefilter(self._cells, pairs, "value_text"), "value_text", k)
-        return splittable_join(records, pairs, ["value_text"])
-
-    def _by_length(self, searches: DataFrame, k: int) -> DataFrame | None:
-        """The inexact matches of searches made of wildcards alone, the empty one included.
-
-        Such a search matches every value with at least as many characters as it has ``_``. So the
-        best records are found once per needed length, among the best records of each actual length.
-        """
-        needed = F.length(F.replace(F.col("search_value"), F.lit("%"))).alias("length")
-        wildcards = searches.where(~has_literal(F.col("search_value"))).select("search_value", needed)
-        longest = wildcards.agg(F.max("length")).first()[0]
-        if longest is None:
-            return None
-        measured = self._cells.withColumn("length", F.least(F.length("value_text"), F.lit(longest)))
-        offered = _first_records(measured, "length", k).withColumn("length", F.explode(F.sequence(F.lit(0), "length")))
-        matches = splittable_join(wildcards, _first_records(offered, "length", k), ["length"])
-        return matches.where("search_value != value_text").drop("length")
+        if k > MATCHES_PER_COLUMN:
+            raise ValueError(f"the index holds only {MATCHES_PER_COLUMN} records per value")
+
+        def records_of(entries: DataFrame) -> DataFrame:
+            return entries.select("*", F.inline("records")).drop("records")
+
+        by_length = _by_length(searches, records_of(self.index()), lambda cells: _first_records(cells, "length", k))
+        matches = self._judged([records_of(_by_value(searches, self.index())), *by_length])
+        best = top_per_key(matches, ["search_value", "column"], [F.desc("is_exact"), *_RECORD_ORDER], k, "match_rank")
+        return self._described(best)
+
+    def match_accounts(self, searches: DataFrame) -> DataFrame:
+        """Every ``account_id`` that each search matches in each column, however many there are."""
+        holdings = pin(self._cells.select("value_text", "column", "account_id").dropna().distinct())
+        by_length = _by_length(searches, holdings, lambda cells: cells)
+        return self._described(self._judged([_by_value(searches, holdings), *by_length]))
+
+    @staticmethod
+    def _judged(found: list[DataFrame]) -> DataFrame:
+        return union_all(found).withColumn("is_exact", F.col("search_value") == F.col("value_text")).drop("value_text")
+
+    def _described(self, matches: DataFrame) -> DataFrame:
+        return matches.withColumns({"input_type": input_type(), **self._columns.origin()})
+
+
+def _by_value(searches: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose value contains a search that has an anchor, or equals one that hasn't."""
+    whole = searches.where(F.isnull("anchor")).select("search_value", *named(value_text="search_value"))
+    equal = splittable_join(values, whole, ["value_text"])
+    return substring_join(searches, "search_value", values, "value_text").unionByName(equal)
+
+
+def _by_length(searches: DataFrame, cells: DataFrame, thin_out: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """The inexact matches of searches made of wildcards alone, the empty one included, if there are such searches.
+
+    Such a search matches every value with at least as many characters as it has ``_``. So rows can be
+    thinned out for each actual ``length``, and again for each needed one, before they meet any search.
+    """
+    needed = F.length(F.replace(F.col("search_value"), F.lit("%"))).alias("length")
+    wildcards = searches.where(~has_literal(F.col("search_value"))).select("search_value", needed)
+    longest = wildcards.agg(F.max("length")).first()[0]
+    if longest is None:
+        return []
+    measured = cells.withColumn("length", F.least(F.length("value_text"), F.lit(longest)))
+    offered = thin_out(measured).withColumn("length", F.explode(F.sequence(F.lit(0), "length")))
+    matches = splittable_join(wildcards, thin_out(offered), ["length"])
+    return [matches.where("search_value != value_text").drop("length")]
 
 
 def _first_records(cells: DataFrame, key: str, k: int) -> DataFrame:

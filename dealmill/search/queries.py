@@ -13,8 +13,9 @@ from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import union_all
 from dealmill.search.catalog import searchable_values
 from dealmill.search.requests import classify, typed_searches
-from dealmill.search.resolution import ambiguous, link_accounts, prepare_snapshot, score_matches
+from dealmill.search.resolution import link_accounts, prepare_snapshot, score_matches
 from dealmill.sources.feeds import parquet_feeds
+from dealmill.sources.scratch import frees_scratch
 
 _MATCH_KEY = ("search_text", "table_name", "column_name", "match_rank")
 
@@ -31,12 +32,14 @@ def search_index(spark: SparkSession, data_dir: str, as_of: datetime | None = No
     return union_all(searchable_values(layers[name]).select(F.lit(name).alias("layer"), "*") for name in layers)
 
 
+@frees_scratch
 def match_records(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The best ten mart records per search and column."""
     matches = _mart_matches(spark, Snapshot.from_folder(spark, data_dir, as_of))
     return matches.select(*_MATCH_KEY, "role", "record_id", "usage_month", "matched_value", "is_exact")
 
 
+@frees_scratch
 def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The matched mart records that lead to an account, each with a confidence, a reason and a label."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
@@ -45,6 +48,7 @@ def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime | None
     return scored.select(*_MATCH_KEY, *details)
 
 
+@frees_scratch
 def resolve_accounts(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, searches: DataFrame | None = None
 ) -> DataFrame:
@@ -53,11 +57,13 @@ def resolve_accounts(
     return resolver.resolve(prepared)
 
 
+@frees_scratch
 def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The searches that fit several accounts equally well and need a look before anyone writes to them."""
-    return ambiguous(resolve_accounts(spark, data_dir, as_of))
+    searches, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of))
+    return resolver.ambiguous(searches)
 
 
 def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
-    searches, resolver = prepare_snapshot(spark, snapshot)
-    return searches.for_each_spelling(resolver.mart_records.match(searches.values))
+    searches, resolver = prepare_snapshot(spark, snapshot, layers=["marts"])
+    return searches.for_each_spelling(resolver.records["marts"].match(searches.values))

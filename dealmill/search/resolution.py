@@ -1,16 +1,15 @@
 """From matched records to ranked candidate accounts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealmill.concurrency import run_together
+from dealmill.concurrency import run_each, run_together
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
-from dealmill.functions.measures import count_rows
 from dealmill.models.snapshot import Snapshot
-from dealmill.operators.joins import lookup, not_among
+from dealmill.operators.joins import among, lookup, not_among, union_all
 from dealmill.search.matching import ACCOUNT_ID_FIELDS, ACCOUNT_NAME_FIELDS, PreparedSearches, SearchableRecords
 from dealmill.search.requests import typed_searches
 from dealmill.sources.scratch import pin
@@ -29,7 +28,9 @@ ROLE_POINTS = {
 }
 ACCOUNT_TABLE_POINTS = 10
 
-_CANDIDATE_COLUMNS = """
+LAYERS = ("marts", "staging")
+
+CANDIDATE_COLUMNS = """
     candidate_rank account_id account_name confidence reason layer table_name column_name matched_value matched_record
 """.split()
 
@@ -76,59 +77,79 @@ def rank_candidates(scored: DataFrame) -> DataFrame:
     return placed.where(F.col("_place") == 1).withColumn("candidate_rank", rank).drop("_earliest", "_place")
 
 
-def ambiguous(candidates: DataFrame) -> DataFrame:
-    """The searches whose highest confidence is shared by several accounts, so that rank 1 is a guess.
-
-    Each comes with the number of tied accounts and the first two of them, for a person to decide.
-    """
-    highest = F.max("confidence").over(Window.partitionBy("search_text"))
-    tied = candidates.withColumn("highest", highest).where("confidence = highest AND account_id IS NOT NULL")
-    # A search has only a few candidates per column, so its list is short.
-    accounts = F.sort_array(F.collect_list(F.struct("candidate_rank", "account_id", "account_name")))
-    listed = tied.groupBy("search_text", "confidence").agg(*named(tied_accounts=count_rows(), accounts=accounts))
-    leaders = [
-        F.get("accounts", place)[name].alias(f"{prefix}_{name}")
-        for place, prefix in enumerate(("first", "second"))
-        for name in ("account_id", "account_name")
-    ]
-    return listed.where(F.col("tied_accounts") > 1).select("search_text", "confidence", "tied_accounts", *leaders)
-
-
 class Resolver:
     """Resolves searches against the marts and, where they find no candidate there, against staging.
 
     Args:
-        lazy_marts: Whether the marts are computed on reading rather than stored.
+        indexes: The stored result of ``SearchableRecords.build_index`` for each layer that has one.
     """
 
     def __init__(
-        self, marts: Mapping[str, DataFrame], staging: Mapping[str, DataFrame], lazy_marts: bool = False
+        self,
+        marts: Mapping[str, DataFrame],
+        staging: Mapping[str, DataFrame],
+        indexes: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.marts = marts
-        self.mart_records = SearchableRecords(_linkable(marts), stored=lazy_marts)
-        self._staging = staging
+        self.records = {
+            layer: SearchableRecords(_linkable(tables), (indexes or {}).get(layer))
+            for layer, tables in zip(LAYERS, (marts, staging))
+        }
 
     def resolve(self, searches: PreparedSearches) -> DataFrame:
         """The ranked candidate accounts of each ``search_text``. A search without any gets no row."""
-        found = pin(self._candidates("marts", self.mart_records, searches.values))
-        unresolved = pin(not_among(searches.values, found.where(F.col("candidate_rank") == 1), ["search_value"]))
-        fallback = self._candidates("staging", SearchableRecords(_linkable(self._staging)), unresolved)
-        return searches.for_each_spelling(found.unionByName(fallback)).select("search_text", *_CANDIDATE_COLUMNS)
-
-    def _candidates(self, layer: str, records: SearchableRecords, values: DataFrame) -> DataFrame:
-        scored = score_matches(link_accounts(records.match(values), self.marts["dim_accounts"]))
-        return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *_CANDIDATE_COLUMNS)
+        return searches.for_each_spelling(self._resolve(searches.values)).select("search_text", *CANDIDATE_COLUMNS)
+
+    def ambiguous(self, searches: PreparedSearches) -> DataFrame:
+        """The searches whose highest confidence is shared by several accounts, so that rank 1 is a guess.
+
+        ``tied_accounts`` counts them all, also beyond the few records per column that become candidates.
+        The first two candidates among them are named, for a person to decide.
+        """
+        highest = F.max("confidence").over(Window.partitionBy("search_value"))
+        tied = self._resolve(searches.values).withColumn("highest", highest).where("confidence = highest")
+        # A search has only a few candidates per column, so its list is short.
+        account = F.when(F.isnotnull("account_id"), F.struct("candidate_rank", "account_id", "account_name"))
+        listed = F.sort_array(F.collect_list(account)).alias("accounts")
+        best = pin(tied.groupBy("search_value", "layer", "confidence").agg(listed))
+
+        def ties_in(layer: str) -> DataFrame:
+            own = best.where(F.col("layer") == layer)
+            matches = self.records[layer].match_accounts(pin(among(searches.values, own, ["search_value"])))
+            by_confidence = score_matches(matches).groupBy("search_value", "confidence")
+            counts = by_confidence.agg(F.count_distinct("account_id").alias("tied_accounts"))
+            return own.join(counts.where(F.col("tied_accounts") > 1), ["search_value", "confidence"])
+
+        leaders = [
+            F.get("accounts", place)[name].alias(f"{prefix}_{name}")
+            for place, prefix in enumerate(("first", "second"))
+            for name in ("account_id", "account_name")
+        ]
+        ties = union_all(run_each(best.sparkSession, ties_in, LAYERS).values())
+        return searches.for_each_spelling(ties).select("search_text", "confidence", "tied_accounts", *leaders)
+
+    def _resolve(self, values: DataFrame) -> DataFrame:
+        found = pin(self._candidates("marts", values))
+        unresolved = pin(not_among(values, found.where(F.col("candidate_rank") == 1), ["search_value"]))
+        return found.unionByName(self._candidates("staging", unresolved))
+
+    def _candidates(self, layer: str, values: DataFrame) -> DataFrame:
+        scored = score_matches(link_accounts(self.records[layer].match(values), self.marts["dim_accounts"]))
+        return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *CANDIDATE_COLUMNS)
 
 
 def prepare_snapshot(
-    spark: SparkSession, snapshot: Snapshot, searches: DataFrame | None = None
+    spark: SparkSession, snapshot: Snapshot, searches: DataFrame | None = None, layers: Sequence[str] = LAYERS
 ) -> tuple[PreparedSearches, Resolver]:
-    """Searches, by default the snapshot's own typed ones, and a resolver that needs no stored warehouse."""
-    prepared, resolver = run_together(
-        spark,
-        lambda: PreparedSearches.of(typed_searches(snapshot.raw) if searches is None else searches),
-        lambda: Resolver(snapshot.marts(), snapshot.staging(), lazy_marts=True),
-    )
+    """Searches, by default the snapshot's own typed ones, and a resolver with fresh indexes of ``layers``."""
+
+    def indexed_resolver() -> Resolver:
+        resolver = Resolver(snapshot.marts(), snapshot.staging())
+        run_each(spark, lambda layer: resolver.records[layer].index(), layers)
+        return resolver
+
+    texts = typed_searches(snapshot.raw) if searches is None else searches
+    prepared, resolver = run_together(spark, lambda: PreparedSearches.of(texts), indexed_resolver)
     return prepared, resolver
 
 

@@ -9,4 +9,3 @@ SELECT *, (row_number() OVER best_first)::INT AS match_rank
 FROM found
 JOIN searched_cells USING (value_text)
 WINDOW best_first AS (PARTITION BY search_text, table_name, column_name ORDER BY is_exact DESC, record_id, usage_month)
-QUALIFY match_rank <= 10

@@ -1,6 +1,7 @@
 WITH ordered AS (
     SELECT *, row_number() OVER (PARTITION BY search_text ORDER BY table_name, position, match_rank) AS place
     FROM scores_in_all_layers
+    WHERE match_rank <= 10
     QUALIFY layer = min(layer) OVER (PARTITION BY search_text)
 ), best AS (
     SELECT *, min(place) OVER (PARTITION BY search_text, account_id, account_name) AS earliest

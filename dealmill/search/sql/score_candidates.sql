@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (layer, position)
 FROM scores_in_all_layers
-WHERE layer = 'marts'
+WHERE layer = 'marts' AND match_rank <= 10

@@ -1,5 +1,8 @@
+import re
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -8,7 +11,8 @@ from dealmill.search.catalog import discover_columns, role_of
 from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.search.requests import classify
 from dealmill.search.resolution import Resolver
-from tests.support import frame, name_of, queries_of, snapshot_of, values
+from dealmill.sources.scratch import scratch_path, scratch_scope
+from tests.support import final_plan, frame, name_of, queries_of, snapshot_of, values
 
 
 def searches_for(spark, *texts: str | None) -> DataFrame:
@@ -93,3 +97,28 @@ def test_confidences_and_the_fallback_to_staging(spark):
         ("only.contact@apex.example", 1, 501, "Apex Group", 80, "staging"),
         ("orla", 1, 999, "Gone Ltd", 45, "marts"),
     ]
+
+
+def test_broad_searches_are_cut_before_anything_is_shuffled_or_stored(spark):
+    tickets = spark.range(3000).selectExpr("id", "concat('abcdefghijklmnopqrstuvwxyz ', id) AS company")
+    records = SearchableRecords({"tickets": tickets})
+    searches = PreparedSearches.of(searches_for(spark, *"abcdefghijklmnopqrstuvwxyz"))
+    with scratch_scope(spark):
+        matches = records.match(searches.values)
+        assert values(matches, "record_id") == sorted([*range(10)] * 26)
+        assert re.search(r"Exchange hashpartitioning\(search_value.*\n.*WindowGroupLimit.*Partial", final_plan(matches))
+        assert final_plan(matches).count("Exchange hashpartitioning") == 1
+        stored = Path(scratch_path(spark, "x").removeprefix("file:")).parent.rglob("*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in stored) == 3000
+
+
+def test_all_namesakes_count_as_tied_and_not_just_the_first_ten(spark):
+    accounts = [{"account_id": number, "name": "Orchards"} for number in range(1, 27)]
+    snapshot = snapshot_of(spark, accounts=[*accounts, {"account_id": 27, "name": "Orchards East"}])
+    searches = PreparedSearches.of(searches_for(spark, "orchards", "orch", "east", "_"))
+    found = Resolver(snapshot.marts(), snapshot.staging()).ambiguous(searches)
+    assert values(found, "search_text", "confidence", "tied_accounts", "first_account_id", "second_account_id") == [
+        ("_", 75, 27, 1, 2),
+        ("orch", 75, 27, 1, 2),
+        ("orchards", 85, 26, 1, 2),
+    ]
