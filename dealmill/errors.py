@@ -15,9 +15,25 @@ class NotPublishedError(JobError, KeyError):
     """A table is needed that no earlier job has published."""
 
 
+class RecordTooLargeError(JobError):
+    """A nested record would hold more than one row can."""
+
+
+class MissingTalliesError(JobError):
+    """A usage mart lacks the tallies of its events, so nothing can be merged into it."""
+
+
 class QualityGateError(JobError):
     """Blocking rules failed, so the marts were left as they were. ``failures`` has their counts by name."""
 
     def __init__(self, failures: Mapping[str, int]) -> None:
         super().__init__("blocked by " + ", ".join(f"{name} ({count})" for name, count in failures.items()))
         self.failures = failures
+
+
+class MartCheckError(JobError):
+    """Blocking rules failed on marts that stay published. ``failures`` has their counts by name."""
+
+    def __init__(self, failures: Mapping[str, int]) -> None:
+        super().__init__("the marts fail " + ", ".join(f"{name} ({count})" for name, count in failures.items()))
+        self.failures = failures

@@ -1,15 +1,16 @@
-"""From a table of search strings to a draft for each, in one job."""
+"""From a table of search strings to a briefing or a draft for each, in one job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.labels import first_that_fits
 from dealmill.operators.joins import lookup
-from dealmill.outreach.context import account_highlights
+from dealmill.outreach.context import account_highlights, briefings_of_any_ids
 from dealmill.outreach.drafts import STANDARD_WORDING, Templates, draft
 from dealmill.search.matching import PreparedSearches
 from dealmill.search.resolution import Resolver
 from dealmill.sources.scratch import pin
+from dealmill.sources.store import Release, TableStore
 
 _ANSWER_COLUMNS = """
     search_text input_type status account_id account_name confidence opening_rule opening_facts reason_rule email_text
@@ -27,9 +28,30 @@ def draft_for_searches(
     candidates = resolver.resolve(searches).where(F.col("candidate_rank") == 1)
     best = pin(candidates.select("search_text", "account_id", "account_name", "confidence"))
     drafts = draft(account_highlights(resolver.marts, best), templates)
-    answered = lookup(searches.requests.join(best, "search_text", "left"), drafts, "account_id")
+    requests = searches.requests.join(best, "search_text", "left")
+    answered = lookup(requests, drafts, "account_id", spread_by="search_text")
 
     matched = F.isnotnull("confidence")
     status = F.coalesce("status", first_that_fits({"no_context": matched}, "no_match"))
     email_text = F.coalesce("email_text", F.when(matched, templates.no_information))
     return answered.withColumns({"status": status, "email_text": email_text}).select(*_ANSWER_COLUMNS)
+
+
+def brief_searches(searches: PreparedSearches, resolver: Resolver, store: TableStore) -> Release:
+    """Publish each search's best candidate as ``matches``, and the ``briefings`` of the accounts that they name.
+
+    Searches that reach one account share its record, to which their ``account_id`` leads.
+    """
+    candidates = resolver.resolve(searches).where(F.col("candidate_rank") == 1).drop("candidate_rank")
+    matches = store.write("matches", candidates)
+    records = store.write("briefings", briefings_of_any_ids(resolver.marts, store.read(matches)))
+    return store.publish({"matches": matches, "briefings": records})
+
+
+def briefed_searches(briefed: Release) -> DataFrame:
+    """Each match of ``brief_searches`` with the main figures of its briefing. Without an account, its counts are 0."""
+    lists = (F.size("deals").cast("bigint").alias("deal_count"), "call_count", "lead_count")
+    heads = ("top_opp_id", "latest_call_id", "top_lead_id", "usage_month", "engagement_tier")
+    figures = briefed["briefings"].select("account_id", "has_summary", "segment", "arr", *lists, *heads)
+    answered = lookup(briefed["matches"], figures, "account_id", spread_by="search_text")
+    return answered.fillna({"has_summary": False, "deal_count": 0, "call_count": 0, "lead_count": 0})

@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.concurrency import run_each
+from dealmill.errors import RecordTooLargeError
 from dealmill.functions.columns import named
 from dealmill.functions.dates import latest_first
 from dealmill.functions.measures import count_rows
-from dealmill.operators.joins import among, lookup
+from dealmill.operators.joins import among, union_all
 from dealmill.operators.ranking import first_per_key
 from dealmill.operators.rollups import attach_rollups
 from dealmill.operators.sequences import with_position
 from dealmill.sources.scratch import pin
 
-ENTRIES_PER_PAGE = 10_000
+# A record with more entries than this would come near the size that one row can have.
+MAX_RECORD_ENTRIES = 2_000_000
 
 _SUMMARY_COLUMNS = """
     account_id name industry employee_count arr region segment total_opportunities open_opportunities
@@ -91,7 +93,7 @@ def latest_usage(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -
 
 def ordered_list(listing: Listing, marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
     """Each account's whole list, one row per entry, with its ``position`` from 1."""
-    return _numbered(listing, listing.entries(marts, account_summary(marts, ids)))
+    return _numbered(listing, pin(listing.entries(marts, account_summary(marts, ids))))
 
 
 def account_highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None = None) -> DataFrame:
@@ -99,34 +101,80 @@ def account_highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None = N
 
     The heads are the structs ``top_deal``, ``latest_call`` and ``top_lead``, null for an empty list.
     """
-    return _highlights(marts, ids, {name: listing.entries(marts, ids) for name, listing in _LISTS.items()})
+
+    def summarised(listing: Listing, length: str, head: str) -> DataFrame:
+        first = F.min_by(F.struct(*listing.fields), "precedence")
+        return listing.entries(marts, ids).groupBy("account_id").agg(count_rows().alias(length), first.alias(head))
+
+    with_usage = account_summary(marts, ids).join(_latest_months(marts, ids), "account_id", "left")
+    lists = [
+        summarised(DEALS, "deal_count", "top_deal"),
+        summarised(CALLS, "call_count", "latest_call"),
+        summarised(LEADS, "lead_count", "top_lead"),
+    ]
+    return attach_rollups(with_usage, "account_id", lists)
 
 
 def briefings(
-    marts: Mapping[str, DataFrame], ids: DataFrame | None = None, entries_per_page: int = ENTRIES_PER_PAGE
+    marts: Mapping[str, DataFrame], ids: DataFrame | None = None, max_entries: int = MAX_RECORD_ENTRIES
 ) -> DataFrame:
-    """A nested record per account: its figures and its ordered ``deals``, ``calls`` and ``leads``.
+    """One nested record per known account: its figures and its whole, ordered ``deals``, ``calls`` and ``leads``.
 
-    One row can't hold a list of any length. So a list longer than ``entries_per_page`` continues in
-    further records of the account, numbered by ``page`` from 1. No entry is left out.
+    If an account has more than ``max_entries``, ``RecordTooLargeError`` is raised before any list is
+    gathered. ``briefing_pages`` serves accounts of any size.
     """
+    return _records(account_summary(marts, ids), marts, max_entries)
+
+
+def briefings_of_any_ids(
+    marts: Mapping[str, DataFrame], ids: DataFrame, max_entries: int = MAX_RECORD_ENTRIES
+) -> DataFrame:
+    """Like ``briefings``, but an id that ``dim_accounts`` lacks keeps its lists and usage, without ``has_summary``."""
+    known = account_summary(marts).withColumn("has_summary", F.lit(True))
+    accounts = ids.select("account_id").dropna().distinct().join(known, "account_id", "left")
+    return _records(accounts.fillna({"has_summary": False}), marts, max_entries)
+
+
+def briefing_pages(marts: Mapping[str, DataFrame], entries_per_page: int, ids: DataFrame | None = None) -> DataFrame:
+    """The lists of ``briefings`` alone, cut into records that are numbered by ``page`` from 1."""
     accounts = account_summary(marts, ids)
-    entries = run_each(accounts.sparkSession, lambda name: pin(_LISTS[name].entries(marts, accounts)), _LISTS)
 
     def paged(name: str) -> DataFrame:
         page = F.ceil(F.col("position") / entries_per_page).cast("int")
         entry = F.struct("position", *_LISTS[name].fields)
-        return _numbered(_LISTS[name], entries[name]).select("account_id", page.alias("page"), entry.alias(name))
+        return ordered_list(_LISTS[name], marts, ids).select("account_id", page.alias("page"), entry.alias(name))
 
     rows = accounts.select("account_id", F.lit(1).alias("page"))
     for listed in run_each(accounts.sparkSession, paged, _LISTS).values():
         rows = rows.unionByName(listed, allowMissingColumns=True)
-    pages = rows.groupBy("account_id", "page").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _LISTS))
-    head_ids = named(top_opp_id="top_deal.opp_id", latest_call_id="latest_call.call_id", top_lead_id="top_lead.lead_id")
-    figures = _highlights(marts, ids, entries).select(
-        *_SUMMARY_COLUMNS, *_USAGE_COLUMNS, "call_count", "lead_count", *head_ids
+    return rows.groupBy("account_id", "page").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _LISTS))
+
+
+def _records(accounts: DataFrame, marts: Mapping[str, DataFrame], max_entries: int) -> DataFrame:
+    entries = run_each(accounts.sparkSession, lambda name: pin(_LISTS[name].entries(marts, accounts)), _LISTS)
+    sizes = union_all(rows.select("account_id") for rows in entries.values()).groupBy("account_id").count()
+    if oversized := sizes.where(F.col("count") > max_entries).first():
+        raise RecordTooLargeError(f"account {oversized[0]} has {oversized[1]} entries; ask for its lists in pages")
+
+    def gathered(name: str) -> DataFrame:
+        def numbered(entry: Column, index: Column) -> Column:
+            return F.struct((index + 1).alias("position"), *(entry[field].alias(field) for field in fields))
+
+        fields = _LISTS[name].fields
+        in_order = F.sort_array(F.collect_list(F.struct("precedence", *fields)))
+        return entries[name].groupBy("account_id").agg(F.transform(in_order, numbered).alias(name))
+
+    figures = accounts.join(_latest_months(marts, accounts), "account_id", "left")
+    records = attach_rollups(figures, "account_id", map(gathered, _LISTS))
+    heads = named(
+        call_count=F.size("calls").cast("bigint"),
+        lead_count=F.size("leads").cast("bigint"),
+        top_opp_id=F.get("deals", 0)["opp_id"],
+        latest_call_id=F.get("calls", 0)["call_id"],
+        top_lead_id=F.get("leads", 0)["lead_id"],
     )
-    return lookup(pages, figures, "account_id").select(*figures.columns, "page", *_LISTS)
+    filled = records.withColumns({name: F.coalesce(name, F.array()) for name in _LISTS})
+    return filled.select(*figures.columns, *heads, *_LISTS)
 
 
 def _of_accounts(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
@@ -142,17 +190,3 @@ def _latest_months(marts: Mapping[str, DataFrame], ids: DataFrame | None) -> Dat
 def _numbered(listing: Listing, entries: DataFrame) -> DataFrame:
     numbered = with_position(entries, "account_id", ["precedence"], "position")
     return numbered.select("account_id", F.col("position").cast("int"), *listing.fields)
-
-
-def _highlights(marts: Mapping[str, DataFrame], ids: DataFrame | None, entries: Mapping[str, DataFrame]) -> DataFrame:
-    def summarised(name: str, length: str, head: str) -> DataFrame:
-        first = F.min_by(F.struct(*_LISTS[name].fields), "precedence")
-        return entries[name].groupBy("account_id").agg(count_rows().alias(length), first.alias(head))
-
-    with_usage = account_summary(marts, ids).join(_latest_months(marts, ids), "account_id", "left")
-    lists = [
-        summarised("deals", "deal_count", "top_deal"),
-        summarised("calls", "call_count", "latest_call"),
-        summarised("leads", "lead_count", "top_lead"),
-    ]
-    return attach_rollups(with_usage, "account_id", lists)

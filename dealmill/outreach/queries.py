@@ -3,14 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealmill.models.snapshot import Snapshot
 from dealmill.outreach import context
-from dealmill.outreach.batch import draft_for_searches
+from dealmill.outreach.batch import brief_searches, briefed_searches, draft_for_searches
 from dealmill.outreach.drafts import STANDARD_WORDING, Templates, draft
 from dealmill.search.resolution import prepare_snapshot
-from dealmill.sources.scratch import scratch_scope
+from dealmill.sources.scratch import frees_scratch, scratch_scope
 from dealmill.sources.store import open_store
 
 
@@ -31,7 +30,9 @@ def context_calls(spark: SparkSession, data_dir: str, as_of: datetime | None = N
 
 def context_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The leads converted to every account, best score first, with their engagement."""
-    return context.ordered_list(context.LEADS, Snapshot.from_folder(spark, data_dir, as_of).marts())
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    marts = {"dim_accounts": snapshot.dim_accounts, "fct_funnel": snapshot.touched_leads}
+    return context.ordered_list(context.LEADS, marts)
 
 
 def context_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def account_context(
     with scratch_scope(spark):
         marts = Snapshot.from_folder(spark, data_dir, as_of).marts()
         stored = store.replace("briefings", context.briefings(marts, ids))
-    return stored.where(F.col("page") == 1).drop("page", "deals", "calls", "leads")
+    return stored.drop("deals", "calls", "leads")
 
 
 def draft_emails(
@@ -64,6 +65,24 @@ def draft_emails(
     return draft(context.account_highlights(Snapshot.from_folder(spark, data_dir, as_of).marts()), templates)
 
 
+def search_briefings(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    searches: DataFrame | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Store the best match of every search with its account's nested briefing, and return both in short.
+
+    The tables ``matches`` and ``briefings`` are published at ``location``, by default in a scratch folder.
+    """
+    store = open_store(spark, location)
+    with scratch_scope(spark):
+        prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
+        return briefed_searches(brief_searches(prepared, resolver, store))
+
+
+@frees_scratch
 def outreach_batch(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,5 @@
 SELECT
     account_id, name, industry, employee_count, arr, region, segment,
-    COLUMNS('_opportunities$'), open_amount, closed_won_revenue, contact_count, champion_count, economic_buyer_count
+    total_opportunities, open_opportunities, won_opportunities, lost_opportunities,
+    open_amount, closed_won_revenue, contact_count, champion_count, economic_buyer_count
 FROM dim_accounts

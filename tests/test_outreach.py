@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 
+from dealmill.errors import RecordTooLargeError
 from dealmill.models.snapshot import Snapshot
 from dealmill.outreach import context, queries
 from dealmill.outreach.drafts import Templates, draft
@@ -13,7 +14,7 @@ from tests.support import assert_matches_sql, frame, name_of, queries_of, run_sq
 CONTEXT_QUERIES = [query for query in queries_of(queries) if "context" in name_of(query)]
 
 
-@pytest.mark.parametrize("query", CONTEXT_QUERIES, ids=name_of)
+@pytest.mark.parametrize("query", [*CONTEXT_QUERIES, queries.search_briefings], ids=name_of)
 def test_context_matches_its_sql(check_against_sql, query):
     check_against_sql(query)
 
@@ -35,21 +36,32 @@ def test_every_account_gets_an_email_with_its_facts_and_every_search_that_of_its
     on_each_dataset(check)
 
 
-def test_long_lists_continue_on_further_pages_without_loss(spark, datasets):
+def test_records_and_pages_hold_the_whole_lists_in_order(spark, datasets):
     marts = Snapshot.from_folder(spark, datasets["awkward"]).marts()
-    pages = context.briefings(marts, entries_per_page=7).orderBy("account_id", "page").collect()
+    records = context.briefings(marts).orderBy("account_id").collect()
+    pages = context.briefing_pages(marts, entries_per_page=7).orderBy("account_id", "page").collect()
     assert max(page.page for page in pages) > 5
     for name in ("deals", "calls", "leads"):
         assert all(len(page[name]) <= 7 for page in pages)
-        entries = [(page.account_id, *entry) for page in pages for entry in page[name]]
         expected = run_sql(statement(f"context_{name}") + " ORDER BY account_id, position", datasets["awkward"])
-        assert entries == [tuple(row.values()) for row in expected.to_pylist()]
+        for rows in (records, pages):
+            entries = [(row.account_id, *entry) for row in rows for entry in row[name]]
+            assert entries == [tuple(row.values()) for row in expected.to_pylist()]
+
+
+def test_a_large_account_is_one_record_or_an_error(spark):
+    calls = [call(number, opp_id=1) for number in range(10_001)]
+    marts = snapshot_of(spark, accounts=[{"account_id": 1}], opportunities=[deal(1)], calls=calls).marts()
+    (record,) = context.briefings(marts).collect()
+    assert (record.call_count, len(record.calls), len(record.deals)) == (10_001, 10_001, 1)
+    with pytest.raises(RecordTooLargeError, match="account 1 has 10002 entries"):
+        context.briefings(marts, max_entries=10_001)
 
 
 def test_briefings_cover_the_known_accounts_that_are_asked_for(spark):
     marts = snapshot_of(spark, accounts=[{"account_id": 1}, {"account_id": 2}], opportunities=[deal(1)]).marts()
     (record,) = context.briefings(marts, frame(spark, "account_id bigint", [(2,), (2,), (9,), (None,)])).collect()
-    assert (record.account_id, record.page, record.deals, record.calls, record.leads) == (2, 1, [], [], [])
+    assert (record.account_id, record.deals, record.calls, record.leads) == (2, [], [], [])
 
 
 def test_each_opening_and_reason_is_chosen_and_worded_by_the_templates(spark):
