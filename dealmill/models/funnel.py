@@ -7,7 +7,6 @@ from dealmill.functions.columns import named
 from dealmill.functions.labels import holds
 from dealmill.functions.measures import count_labels
 from dealmill.operators.joins import lookup
-from dealmill.operators.rollups import attach_rollups
 from dealmill.vocabulary import MQL_STATUSES, SQL_STATUSES, TOUCH_TYPES
 
 TOUCH_ORDER = ("activity_date", "activity_id", "campaign_id")
@@ -80,14 +79,16 @@ def flagged_leads(leads: DataFrame) -> DataFrame:
 
 def with_touches(leads: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add each lead's engagement and first campaign. An untouched lead gets zero counts."""
-    engaged = attach_rollups(leads, "lead_id", [lead_engagement(activities)])
-    return engaged.join(first_touch_attribution(activities, campaigns), "lead_id", "left")
+    measures = (*engagement_measures(F.count_distinct("campaign_id")), *first_campaign_measures())
+    touches = with_campaign(activities, campaigns, "left").groupBy("lead_id").agg(*measures)
+    return leads.join(touches, "lead_id", "left").fillna(0, ["total_activities", "campaigns_touched", *TOUCH_TYPES])
 
 
 def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Add the state of the deal that each lead converted to, and whether it was won."""
     outcomes = deals.select(*named(converted_opp_id="opp_id", **_DEAL_OUTCOME))
-    return lookup(leads, outcomes, "converted_opp_id").withColumn("reached_closed_won", holds(F.col("opp_is_won")))
+    with_deal = lookup(leads, outcomes, "converted_opp_id", spread_by="lead_id")
+    return with_deal.withColumn("reached_closed_won", holds(F.col("opp_is_won")))
 
 
 def fct_funnel(touched_leads: DataFrame, deals: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from dealmill.models import queries as models
 from dealmill.models.snapshot import MARTS, Snapshot
-from dealmill.outreach.context import account_highlights
+from dealmill.outreach import context
+from dealmill.outreach import queries as outreach
 from dealmill.plain_sql import statement
 from dealmill.reports import queries as reports
 from dealmill.session import session_settings
@@ -29,7 +30,7 @@ def scanned_feeds(result: DataFrame) -> set[str]:
 def test_no_plan_pairs_all_rows_runs_python_or_forces_a_broadcast(spark, datasets, name):
     marts = Snapshot.from_folder(spark, datasets["tiny"]).marts()
     with session_settings(spark, NO_BROADCASTS):
-        plan = planned(marts[name] if name in MARTS else account_highlights(marts))
+        plan = planned(marts[name] if name in MARTS else context.account_highlights(marts))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Broadcast|SinglePartition", plan)
 
 
@@ -48,6 +49,19 @@ def test_events_are_scanned_once_for_the_usage_mart(spark, datasets):
     assert planned(Snapshot.from_folder(spark, datasets["tiny"]).fct_product_usage).count("FileScan") == 2
 
 
+def test_the_funnel_scans_touches_once_and_spreads_leads_without_a_deal(spark, datasets):
+    with session_settings(spark, NO_BROADCASTS):
+        plan = planned(Snapshot.from_folder(spark, datasets["tiny"]).fct_funnel)
+    assert plan.count("FileScan") == 4
+    assert re.search(r"Exchange hashpartitioning\(xxhash64\(.*isnull\(converted_opp_id.* THEN lead_id", plan)
+
+
+def test_lists_are_numbered_from_stored_entries_and_leads_need_no_deals(spark, datasets, monkeypatch):
+    assert "Join" not in planned(outreach.context_calls(spark, datasets["tiny"]))
+    monkeypatch.setattr(context, "pin", lambda rows: rows)
+    assert "opportunities" not in planned(outreach.context_leads(spark, datasets["tiny"]))
+
+
 @pytest.mark.parametrize(
     "query, feeds",
     [
