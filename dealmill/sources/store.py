@@ -33,18 +33,23 @@ class Part:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The folders of a table, oldest first. If it has a key, later rows replace earlier ones with that key."""
+    """The folders of a table, oldest first. If it has a key, later rows replace earlier ones with that key.
+
+    A table that only serves another isn't listed. It ``backs`` the newest folder of that one.
+    """
 
     schema: str
     parts: tuple[Part, ...]
     key: tuple[str, ...] = ()
+    backs: str | None = None
 
     def to_json(self) -> dict:
         return asdict(self)
 
     @classmethod
     def from_json(cls, content: dict) -> "StoredTable":
-        return cls(content["schema"], tuple(Part(**part) for part in content["parts"]), tuple(content["key"]))
+        parts = tuple(Part(**part) for part in content["parts"])
+        return cls(content["schema"], parts, tuple(content["key"]), content.get("backs"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,15 +70,17 @@ class Release(Mapping[str, DataFrame]):
         return name in self.tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self.tables)
+        return (name for name, table in self.tables.items() if not table.backs)
 
     def __len__(self) -> int:
-        return len(self.tables)
+        return sum(1 for _ in self)
 
 
 class TableStore:
     """The tables under one location. It has any number of readers but one writing job at a time."""
 
+    _writes = ""
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -97,7 +104,7 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:
         """Write rows to a new folder. They stay invisible until published."""
-        path = f"{name}/{uuid.uuid4().hex}"
+        path = f"{self._writes}{name}/{uuid.uuid4().hex}"
         rows.write.parquet(self.folder.resolve(path))
         return StoredTable(rows.schema.toNullable().toDDL(), (Part(path, self.folder.size_of(path)),))
 
@@ -136,7 +143,8 @@ class TableStore:
         """
         tables = [table for release in (self.latest(), *keep) for table in release.tables.values()]
         used = {part.folder for table in tables for part in table.parts}
-        names = [name for name in self.folder.names() if not name.startswith("_")]
+        entries = self.folder.child(f"./{self._writes}").names()
+        names = [f"{self._writes}{name}" for name in entries if not name.startswith("_")]
         written = [f"{name}/{write}" for name in names for write in self.folder.child(name).names()]
         return [self.folder.resolve(folder) for folder in written if folder not in used]
 

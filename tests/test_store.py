@@ -5,7 +5,8 @@ import pytest
 
 from dealmill.concurrency import run_together
 from dealmill.sources.folders import Folder
-from dealmill.sources.scratch import pin, scratch_path, scratch_scope
+from dealmill.sources.plain_store import PlainStore
+from dealmill.sources.scratch import frees_scratch, pin, scratch_path, scratch_scope, unpin
 from dealmill.sources.store import TableStore
 from dealmill.streaming.upserts import MAX_PARTS, extended
 from tests.support import assert_same_rows, frame, values
@@ -59,6 +60,28 @@ def test_upserts_keep_the_last_row_per_key_in_a_bounded_number_of_parts(spark, s
     assert release.tables["t"].parts[0] == bulk.parts[0]
 
 
+def test_a_plain_folder_holds_exactly_the_current_rows_and_earlier_ones_are_kept_aside(spark, tmp_path):
+    store = PlainStore(spark, str(tmp_path))
+    first = store.publish({"t": store.write("t", spark.range(5))})
+    store.replace("t", spark.range(2))
+    assert values(spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/t"), "id") == [0, 1]
+    assert first["t"].count() == 5
+    assert store.unused_folders() == [store.folder.resolve(first.tables["t"].parts[0].folder)]
+
+
+def test_a_plain_store_finishes_a_stopped_publication_and_leaves_foreign_folders_alone(spark, tmp_path):
+    store = PlainStore(spark, str(tmp_path))
+    store.replace("t", spark.range(5))
+    TableStore.publish(store, {"t": store.write("t", spark.range(2))})
+    assert store.latest()["t"].count() == 2
+    store.publish({})
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 2
+
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError):
+        store.replace("theirs", spark.range(1))
+
+
 def test_pinned_rows_lie_in_the_shared_checkpoint_folder(spark):
     shared = Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()).location
     assert scratch_path(spark, "x").startswith(shared)
@@ -73,3 +96,18 @@ def test_a_scope_frees_what_was_pinned_in_it_and_nothing_else(spark):
         assert file.exists()
     assert not file.exists()
     assert lasting.count() == 3
+
+
+def test_a_tidy_query_leaves_only_its_result_until_that_is_unpinned(spark):
+    @frees_scratch
+    def doubled(session, count):
+        return pin(pin(session.range(count)).selectExpr("2 * id AS id"))
+
+    with scratch_scope(spark):
+        scope = Folder(spark, scratch_path(spark, "x")).child("..")
+        before = scope.child("..").names()
+        result = doubled(spark, count=2)
+        assert values(result, "id") == [0, 2]
+        assert len(scope.names()) == 1 and scope.child("..").names() == before
+        unpin(result)
+        assert scope.names() == []
