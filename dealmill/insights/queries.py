@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.insights import active_users, attribution, duplicates, health, retention, stages
+from dealmill.insights import active_users, attribution, backtest, duplicates, health, retention, routing, stages
 from dealmill.models.snapshot import Snapshot
+from dealmill.sources.scratch import frees_scratch
 
 
 def account_health(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -20,6 +21,7 @@ def campaign_return(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return attribution.campaign_return(snapshot.staged("campaigns"), snapshot.fct_funnel)
 
 
+@frees_scratch
 def channel_removal_attribution(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Conversions shared among channels by how much conversion would fall without each."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
@@ -44,12 +46,14 @@ def stage_win_probability(spark: SparkSession, data_dir: str, as_of: datetime |
     return stages.stage_win_probability(snapshot.staged("stage_history"), snapshot.placed_deals)
 
 
+@frees_scratch
 def similar_account_names(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The three accounts most like each typed company name, which catches misspellings."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return duplicates.similar_account_names(snapshot.staged("leads"), snapshot.staged("accounts"))
 
 
+@frees_scratch
 def related_account_groups(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Accounts grouped by shared names and people, to find duplicates before outreach."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
@@ -70,3 +74,16 @@ def seat_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = None
     """Each account's seats against those used in the last 90 days, to find the ones that lie idle."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return retention.seat_usage(snapshot.staged("product_users"), snapshot.staged("product_events"), snapshot.as_of)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """A stage-weighted forecast replayed at the start of each past quarter, against what was won in it."""
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    return backtest.forecast_backtest(*map(snapshot.staged, ("opportunities", "stage_history")), snapshot.as_of)
+
+
+@frees_scratch
+def route_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The existing account and rep of each unconverted lead, found by email, email domain or company name."""
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    return routing.route_leads(*map(snapshot.staged, ("leads", "accounts", "contacts", "product_users")))

@@ -82,3 +82,6 @@ WORKBOOK_ACTIONS = {
     "schedules": "schedule",
     "embed_views": "embed_view",
 }
+
+# Addresses that forms fill in for people who give none.
+PLACEHOLDER_EMAILS = ("nobody@nowhere.invalid",)
