@@ -17,18 +17,22 @@ from dealmill.functions.dates import snapshot_time
 from dealmill.models.reps import ROSTER_SCHEMA
 from dealmill.models.staging import CLEANERS
 from dealmill.operators.joins import union_all
-from dealmill.outreach.batch import draft_for_searches
-from dealmill.outreach.context import briefings
+from dealmill.outreach.batch import brief_searches, briefed_searches, draft_for_searches
+from dealmill.outreach.context import briefing_pages, briefings
 from dealmill.outreach.drafts import Templates
+from dealmill.plans.catalog import describe_relations, publish_mart_folders
 from dealmill.plans.dashboards import store_reports, stored_reports
 from dealmill.plans.export import export_warehouse
+from dealmill.plans.indexing import publish_search_indexes, warehouse_resolver
 from dealmill.plans.ingest import load_audit, load_feeds
+from dealmill.plans.mart_checks import MartChecks
+from dealmill.plans.optional_feeds import OptionalFeeds
 from dealmill.plans.rebuild import rebuild, stored_results
 from dealmill.plans.refresh import published_relations, refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.checks import check_report, check_violations
 from dealmill.quality.reconciliation import reconcile
-from dealmill.quality.rules import ENTITY_KEY_RULES, RULES
+from dealmill.quality.rules import ENTITY_KEY_RULES, OPTIONAL_FEED_RULES, RULES, WORKBOOK_KEY_RULES
 from dealmill.search.matching import PreparedSearches
 from dealmill.search.resolution import Resolver
 from dealmill.session import build_session
@@ -37,6 +41,7 @@ from dealmill.sources.csv_feeds import read_csv
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.folders import Folder
 from dealmill.sources.literals import literal_table
+from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.store import TableStore
 from dealmill.streaming.deals import start_deal_upsert
 from dealmill.streaming.events import EventLanding, start_event_ingest
@@ -48,6 +53,7 @@ from dealmill.streaming.usage import merge_usage, start_usage_stream
 log = logging.getLogger(__name__)
 
 _BLOCKING = {"all": RULES, "entity-keys": ENTITY_KEY_RULES, "none": ()}
+_OPTIONAL_BLOCKING = {"all": OPTIONAL_FEED_RULES, "entity-keys": WORKBOOK_KEY_RULES, "none": ()}
 _QUERY_PACKAGES = ("models", "quality", "reports", "plans", "search", "outreach", "insights", "scoring")
 _ROWS_SHOWN = 60
 
@@ -69,6 +75,7 @@ _OPTIONS = {
     "--searches": {"help": "a Parquet table with a search_text column"},
     "--templates": {"help": "a JSON file that replaces parts of the wording"},
     "--accounts": {"help": "a Parquet table with an account_id column; by default all accounts"},
+    "--page-size": {"type": int, "help": "give only the lists, in records of at most so many entries each"},
     "--every": {"help": "keep running and look for files this often, like '1 minute'"},
     "--files-per-batch": {"type": int, "default": Inbox.files_per_batch, "help": "the most files in a micro-batch"},
     "search": {"nargs": "*", "help": "names, emails or ids"},
@@ -148,12 +155,37 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("refresh", "--warehouse", "--as-of", "--block", "--roster")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the staging views, run the checks and rebuild the marts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    refresh(warehouse, snapshot_time(args.as_of), _BLOCKING[args.block], _roster(spark, args))
+    """Publish the staging views, check the feeds, rebuild the marts and check those."""
+    warehouse, as_of = Warehouse(spark, args.warehouse), snapshot_time(args.as_of)
+    refresh(warehouse, as_of, _BLOCKING[args.block], _roster(spark, args), mart_checks=MartChecks())
     return published_relations(warehouse)
 
 
+@_command("refresh-optional", "--feeds", "--warehouse", "--as-of", "--block")
+def _refresh_optional(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load and check the dashboard and chat feeds, and rebuild the dashboard usage mart."""
+    optional = OptionalFeeds(Warehouse(spark, args.warehouse))
+    return optional.refresh(args.feeds, snapshot_time(args.as_of), _OPTIONAL_BLOCKING[args.block])
+
+
+@_command("index", "--warehouse")
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Store the search indexes of the current marts, so that no search has to build them."""
+    publish_search_indexes(Warehouse(spark, args.warehouse))
+
+
+@_command("publish", "--warehouse")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """From now on, keep each mart in the plain Parquet folder published/<mart> too."""
+    publish_mart_folders(Warehouse(spark, args.warehouse))
+
+
+@_command("catalog", "--warehouse", "--out")
+def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the columns, types and sizes of all raw tables, staging views and marts."""
+    return describe_relations(Warehouse(spark, args.warehouse))
+
+
 @_command("reconcile", "--warehouse", "--store")
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Quarantine the rows that staging drops, and count all rows by outcome."""
@@ -164,15 +196,16 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("export", "--warehouse", "--extracts")
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the extracts that the dashboards read."""
-    extracts = export_warehouse(Warehouse(spark, args.warehouse), TableStore(spark, args.extracts))
+    extracts = export_warehouse(Warehouse(spark, args.warehouse), PlainStore(spark, args.extracts))
     return table_sizes(extracts).drop("control_total")
 
 
 @_command("rebuild", "--feeds", "--warehouse", "--extracts", "--as-of", "--block", "--roster")
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, refresh and export, going on where a stopped run left off."""
-    warehouse, extracts = Warehouse(spark, args.warehouse), TableStore(spark, args.extracts)
-    rebuild(args.feeds, warehouse, extracts, args.as_of, _BLOCKING[args.block], _roster(spark, args))
+    warehouse, extracts = Warehouse(spark, args.warehouse), PlainStore(spark, args.extracts)
+    blocking, roster = _BLOCKING[args.block], _roster(spark, args)
+    rebuild(args.feeds, warehouse, extracts, args.as_of, blocking, roster, mart_checks=MartChecks())
     return stored_results(warehouse, extracts)
 
 
@@ -180,7 +213,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
 def _dashboards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store all reports from the extracts."""
     results = TableStore(spark, args.store)
-    store_reports(TableStore(spark, args.extracts), results, args.segment)
+    store_reports(PlainStore(spark, args.extracts), results, args.segment)
     return stored_reports(results)
 
 
@@ -197,11 +230,19 @@ def _outreach(spark: SparkSession, args: Namespace) -> DataFrame:
     return draft_for_searches(_searches(spark, args), _resolver(spark, args), Templates(**wording))
 
 
-@_command("briefings", "--warehouse", "--accounts", "--out")
+@_command("briefings", "--warehouse", "--accounts", "--page-size", "--out")
 def _briefings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Assemble a nested record of figures, deals, calls and leads per account."""
     ids = spark.read.parquet(args.accounts) if args.accounts else None
-    return briefings(Warehouse(spark, args.warehouse).marts.published(), ids)
+    marts = Warehouse(spark, args.warehouse).marts.published()
+    return briefing_pages(marts, args.page_size, ids) if args.page_size else briefings(marts, ids)
+
+
+@_command("brief", "--warehouse", "--searches", "--store", "search")
+def _brief(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the best match of each name, email or id together with its account's briefing."""
+    store = TableStore(spark, args.store)
+    return briefed_searches(brief_searches(_searches(spark, args), _resolver(spark, args), store))
 
 
 @_command("stream-events", *_STREAM_OPTIONS, "--as-of")
@@ -253,14 +294,17 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("sql", "--warehouse", "--out", "statement")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ask the warehouse anything in Spark SQL."""
-    Warehouse(spark, args.warehouse).register_views()
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.register_views()
+    OptionalFeeds(warehouse).register_views()
     return spark.sql(args.statement)
 
 
 @_command("unused", "--warehouse")
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse's folders that nothing reads any more."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
+    warehouse = Warehouse(spark, args.warehouse)
+    for folder in warehouse.unused_folders() + OptionalFeeds(warehouse).layers.unused_folders():
         print(folder)
 
 
@@ -288,8 +332,7 @@ def _searches(spark: SparkSession, args: Namespace) -> PreparedSearches:
 
 
 def _resolver(spark: SparkSession, args: Namespace) -> Resolver:
-    warehouse = Warehouse(spark, args.warehouse)
-    return Resolver(warehouse.marts.published(), warehouse.staging_views())
+    return warehouse_resolver(Warehouse(spark, args.warehouse))
 
 
 def _staged(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:

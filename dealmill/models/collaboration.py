@@ -20,6 +20,12 @@ clean_chat_channels = Cleaner(required=("channel_id", "channel_name"))
 clean_chat_messages = Cleaner(
     required=("message_id", "channel_id"), event_time="sent_at", unsigned=("response_time_minutes",)
 )
+OPTIONAL_CLEANERS = {
+    "bi_usage": clean_bi_usage,
+    "bi_workbooks": clean_bi_workbooks,
+    "chat_channels": clean_chat_channels,
+    "chat_messages": clean_chat_messages,
+}
 
 _USER = ["bi_user_id", "user_name", "user_role", "user_team"]
 _WORKBOOK = {"workbook_name": "name", "workbook_category": "category", "workbook_type": "type"}

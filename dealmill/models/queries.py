@@ -3,14 +3,17 @@
 A mart is also stored, replacing its last build at ``location``, by default in a scratch folder.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.models import accounts, calls, deals, funnel, reps, usage
+from dealmill.models import accounts, calls, deal_history, deals, funnel, people, reps, usage
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.store import open_store
+from dealmill.streaming.usage import build_usage
+from dealmill.vocabulary import PLACEHOLDER_EMAILS
 
 
 def stg_accounts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -183,7 +186,29 @@ def fct_product_usage(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
     """The usage facts: each account's monthly activity, trend and engagement tier."""
-    return _stored_mart(spark, "fct_product_usage", Snapshot.from_folder(spark, data_dir, as_of), location)
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    return build_usage(open_store(spark, location), snapshot.staged("product_events"), snapshot.staged("accounts"))
+
+
+def dim_people(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    location: str | None = None,
+    ignored_emails: Collection[str] = PLACEHOLDER_EMAILS,
+) -> DataFrame:
+    """The person dimension: the contacts, leads and product users behind each email, and what they did."""
+    staging = Snapshot.from_folder(spark, data_dir, as_of).staging()
+    return open_store(spark, location).replace("dim_people", people.dim_people(staging, ignored_emails))
+
+
+def fct_deal_snapshots(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
+) -> DataFrame:
+    """The deal history: which deals were open, and in which stage, at the start of every month."""
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    rows = deal_history.fct_deal_snapshots(snapshot.placed_deals, snapshot.staged("stage_history"), snapshot.as_of)
+    return open_store(spark, location).replace("fct_deal_snapshots", rows)
 
 
 def _stored_mart(spark: SparkSession, name: str, snapshot: Snapshot, location: str | None) -> DataFrame:

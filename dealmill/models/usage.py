@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.functions.dates import month_of
 from dealmill.functions.labels import first_that_fits, size_segment
-from dealmill.functions.measures import count_labels, count_rows, relative_change
+from dealmill.functions.measures import count_labels, count_rows, relative_change, sum_where
 from dealmill.models.accounts import account_attributes
 from dealmill.vocabulary import TRACKED_ACTIONS, TRACKED_FEATURES
 
 USAGE_KEY = ["account_id", "usage_month"]
+TALLY_KEY = [*USAGE_KEY, "product_user_id", "feature"]
 USAGE_COLUMNS = f"""
     account_id account_name industry account_arr account_segment usage_month
     active_users total_events unique_features_used {" ".join(TRACKED_FEATURES)} {" ".join(TRACKED_ACTIONS)}
@@ -18,30 +19,53 @@ USAGE_COLUMNS = f"""
 """.split()
 
 
-def account_monthly_usage(events: DataFrame) -> DataFrame:
-    """Per account and month with events: its active users, its events, and their split by feature and action.
+def usage_tallies(events: DataFrame) -> DataFrame:
+    """Event counts per account-month and user, and (with a null user) per account-month and feature.
 
-    Spark shuffles by user and by feature for the distinct counts, which spreads out a dominant account.
+    Shuffling by user and by feature spreads out a dominant account. And unlike distinct counts, the
+    tallies of two sets of events can be added up.
     """
-    return events.groupBy("account_id", month_of("event_timestamp").alias("usage_month")).agg(
+    dated = events.withColumn("usage_month", month_of("event_timestamp"))
+    grouped = dated.groupingSets([[*USAGE_KEY, "product_user_id"], [*USAGE_KEY, "feature"]], *TALLY_KEY)
+    return grouped.agg(*named(events=count_rows(), **count_labels("action", TRACKED_ACTIONS)))
+
+
+def combined_tallies(tallies: DataFrame) -> DataFrame:
+    """Reduce the stacked tallies of several deliveries to one per key."""
+    return tallies.groupBy(*TALLY_KEY).agg(*(F.sum(name).alias(name) for name in ("events", *TRACKED_ACTIONS)))
+
+
+def monthly_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The rows of ``account_monthly_usage`` for the events behind the tallies."""
+    is_feature_tally = F.col("product_user_id").isNull()
+    return tallies.groupBy(*USAGE_KEY).agg(
         *named(
-            active_users=F.count_distinct("product_user_id"),
-            total_events=count_rows(),
-            unique_features_used=F.count_distinct("feature"),
-            **count_labels("feature", TRACKED_FEATURES),
-            **count_labels("action", TRACKED_ACTIONS),
+            active_users=F.count("product_user_id"),
+            total_events=sum_where(is_feature_tally, "events"),
+            unique_features_used=F.count("feature"),
+            **{name: sum_where(F.col("feature") == label, "events") for name, label in TRACKED_FEATURES.items()},
+            **{name: sum_where(is_feature_tally, name) for name in TRACKED_ACTIONS},
         )
     )
 
 
+def account_monthly_usage(events: DataFrame) -> DataFrame:
+    """Per account and month with events: its active users, its events, and their split by feature and action."""
+    return monthly_from_tallies(usage_tallies(events))
+
+
+def monthly_feature_events(events: DataFrame) -> DataFrame:
+    """Per month, the events of each tracked feature over all accounts, which needs no distinct count."""
+    return events.groupBy(month_of("event_timestamp")).agg(*named(**count_labels("feature", TRACKED_FEATURES)))
+
+
 def with_trend(monthly: DataFrame) -> DataFrame:
     """Compare each month with the account's previous month that had events, however long ago.
 
     An account has one row per calendar month here, so its window is always small.
     """
     previous = F.lag("total_events").over(Window.partitionBy("account_id").orderBy("usage_month"))
-    trend = relative_change(F.col("total_events"), F.col("prev_month_events"))
-    return monthly.withColumn("prev_month_events", previous).withColumn("usage_trend_pct", trend)
+    return monthly.withColumn("prev_month_events", previous).withColumn("usage_trend_pct", _trend())
 
 
 def engagement_tier() -> Column:
@@ -56,7 +80,17 @@ def rated_usage(monthly: DataFrame) -> DataFrame:
     return with_trend(monthly).withColumn("engagement_tier", engagement_tier())
 
 
+def described_usage(months: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The mart's rows for account-months whose ``prev_month_events`` are known."""
+    derived = {"usage_trend_pct": _trend(), "engagement_tier": engagement_tier(), "account_segment": size_segment()}
+    placed = months.join(account_attributes(accounts), "account_id", "left")
+    return placed.withColumns(derived).selectExpr(*USAGE_COLUMNS)
+
+
 def fct_product_usage(monthly: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each row of ``account_monthly_usage`` with its trend, tier and account."""
-    placed = rated_usage(monthly).join(account_attributes(accounts), "account_id", "left")
-    return placed.withColumn("account_segment", size_segment()).selectExpr(*USAGE_COLUMNS)
+    return described_usage(with_trend(monthly), accounts)
+
+
+def _trend() -> Column:
+    return relative_change(F.col("total_events"), F.col("prev_month_events"))

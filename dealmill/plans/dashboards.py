@@ -7,6 +7,7 @@ from dealmill.functions.columns import named
 from dealmill.plans.journal import Journal
 from dealmill.reports import adoption, forecast, marketing, outcomes, overview
 from dealmill.sources.audit import table_sizes
+from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.store import Release, TableStore
 
 _DEALS = ("fct_opportunities",)
@@ -62,7 +63,7 @@ PAGES = {
 }
 
 
-def store_reports(extracts: TableStore, results: TableStore, segment: str = "%") -> Release:
+def store_reports(extracts: PlainStore, results: TableStore, segment: str = "%") -> Release:
     """Store every report as ``<page>.<report>``, all from one set of extracts.
 
     If any report fails, the previous build stays in place.

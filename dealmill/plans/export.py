@@ -1,4 +1,4 @@
-"""Extracts of the tables that the dashboards read, in a store of their own."""
+"""Extracts of the tables that the dashboards read, each in a plain Parquet folder of its name."""
 
 from collections.abc import Mapping
 
@@ -8,13 +8,14 @@ from dealmill.models.snapshot import MARTS, Snapshot
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import Warehouse
 from dealmill.sources.audit import column_profile
-from dealmill.sources.store import Release, TableStore
+from dealmill.sources.plain_store import PlainStore
+from dealmill.sources.store import Release
 
 EXPORTED_FEEDS = ("opportunities", "stage_history")
 
 
 def write_extracts(
-    marts: Mapping[str, DataFrame], snapshot: Snapshot, extracts: TableStore, journal: Journal | None = None
+    marts: Mapping[str, DataFrame], snapshot: Snapshot, extracts: PlainStore, journal: Journal | None = None
 ) -> Release:
     """Replace the extracts, as one set, by the six marts and two staging views of their snapshot."""
     views = {f"stg_{feed}": snapshot.staged(feed) for feed in EXPORTED_FEEDS}
@@ -23,13 +24,13 @@ def write_extracts(
     return extracts.publish(written, {"as_of": snapshot.as_of.isoformat()})
 
 
-def export_warehouse(warehouse: Warehouse, extracts: TableStore, journal: Journal | None = None) -> Release:
+def export_warehouse(warehouse: Warehouse, extracts: PlainStore, journal: Journal | None = None) -> Release:
     """Extract the published marts with the very staging views that they were built from."""
     marts = warehouse.marts.published()
     return write_extracts(marts, warehouse.snapshot_behind(marts), extracts, journal)
 
 
-def extract_audit(extracts: TableStore) -> DataFrame:
+def extract_audit(extracts: PlainStore) -> DataFrame:
     """Per extract and column: its position, the extract's rows and the column's nulls."""
     measured = column_profile(extracts.published()).withColumnRenamed("table_name", "source_name")
     return measured.select("source_name", "column_name", "position", "row_count", "null_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.errors import FeedError
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import Warehouse
-from dealmill.sources.audit import column_profile, table_sizes, value_profile
+from dealmill.sources.audit import column_profile, row_counts, value_profile
 from dealmill.sources.csv_feeds import read_csv
 from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
 from dealmill.sources.folders import Folder
@@ -39,7 +39,7 @@ def load_feeds(
     with scratch_scope(warehouse.spark):
         written = (journal or Journal()).write_tables("raw", warehouse.raw, schemas, read)
     raw = warehouse.raw.publish(written)
-    loaded = dict(table_sizes({feed: raw[feed] for feed in schemas}).select("table_name", "row_count").collect())
+    loaded = row_counts({feed: raw[feed] for feed in schemas})
     for feed, rows in loaded.items():
         log.info("loaded %d rows into %s", rows, feed)
     return loaded

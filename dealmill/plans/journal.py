@@ -52,8 +52,15 @@ class Journal:
         self, stage: str, store: TableStore, names: Iterable[str], build: Callable[[str], DataFrame]
     ) -> dict[str, StoredTable]:
         """Write one table per name, each as the step ``<stage>.<name>``, ready to be published together."""
+        return self.write_groups(stage, store, names, lambda name: {name: store.write(name, build(name))})
 
-        def write(name: str) -> StoredTable:
-            return StoredTable.from_json(self.once(f"{stage}.{name}", lambda: store.write(name, build(name)).to_json()))
+    def write_groups(
+        self, stage: str, store: TableStore, names: Iterable[str], write: Callable[[str], dict[str, StoredTable]]
+    ) -> dict[str, StoredTable]:
+        """Like ``write_tables``, for steps that do their own writing and may give several tables."""
+
+        def step(name: str) -> dict[str, dict]:
+            return self.once(f"{stage}.{name}", lambda: {key: table.to_json() for key, table in write(name).items()})
 
-        return run_each(store.spark, write, names, self._workers)
+        groups = run_each(store.spark, step, names, self._workers).values()
+        return {name: StoredTable.from_json(table) for group in groups for name, table in group.items()}

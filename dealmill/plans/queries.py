@@ -12,11 +12,13 @@ from dealmill.functions.dates import snapshot_time
 from dealmill.models.snapshot import Snapshot
 from dealmill.plans.dashboards import store_reports, stored_reports
 from dealmill.plans.export import extract_audit, write_extracts
+from dealmill.plans.mart_checks import REPORT_TABLE, MartChecks
 from dealmill.plans.refresh import published_relations, refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, Rule
+from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.scratch import scratch_path, scratch_scope
-from dealmill.sources.store import TableStore, open_store
+from dealmill.sources.store import open_store
 
 
 def refresh_warehouse(
@@ -33,6 +35,20 @@ def refresh_warehouse(
     return published_relations(warehouse)
 
 
+def check_marts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    location: str | None = None,
+    checks: MartChecks = MartChecks(),
+) -> DataFrame:
+    """Refresh, then check the stored marts' keys and references. By default a repeated key fails the run."""
+    warehouse = Warehouse(spark, location or scratch_path(spark, "warehouse"))
+    warehouse.attach_parquet_feeds(data_dir)
+    refresh(warehouse, snapshot_time(as_of), ENTITY_KEY_RULES, mart_checks=checks)
+    return warehouse.checks.published()[REPORT_TABLE]
+
+
 def export_report_sources(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:
@@ -49,8 +65,8 @@ def build_dashboards(
     return stored_reports(results)
 
 
-def _export(spark: SparkSession, data_dir: str, as_of: datetime, location: str | None) -> TableStore:
-    extracts = open_store(spark, location)
+def _export(spark: SparkSession, data_dir: str, as_of: datetime, location: str | None) -> PlainStore:
+    extracts = PlainStore(spark, location or scratch_path(spark, "extracts"))
     with scratch_scope(spark):
         snapshot = Snapshot.from_folder(spark, data_dir, as_of).pin_shared()
         write_extracts(snapshot.marts(), snapshot, extracts)

@@ -14,13 +14,14 @@ from dealmill.operators.joins import union_all
 from dealmill.plans.export import export_warehouse
 from dealmill.plans.ingest import delivered_paths, load_feeds
 from dealmill.plans.journal import Journal
+from dealmill.plans.mart_checks import MartChecks
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.audit import table_sizes
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.folders import Folder, NumberedFiles
-from dealmill.sources.store import TableStore
+from dealmill.sources.plain_store import PlainStore
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +29,13 @@ log = logging.getLogger(__name__)
 def rebuild(
     feed_dir: str,
     warehouse: Warehouse,
-    extracts: TableStore,
+    extracts: PlainStore,
     as_of: datetime | None = None,
     blocking: Collection[Rule] = RULES,
     roster: DataFrame | None = None,
     workers: int = DEFAULT_WORKERS,
     on_step: Callable[[str], None] | None = None,
+    mart_checks: MartChecks | None = None,
 ) -> datetime:
     """Load, refresh and export in turn, halting at the first failure. Return the snapshot time used.
 
@@ -42,19 +44,19 @@ def rebuild(
 
     Args:
         as_of: By default the time of the unfinished run, or else now. Another time starts a new run.
-        blocking, roster: As for ``refresh``.
+        blocking, roster, mart_checks: As for ``refresh``.
         workers, on_step: As for ``Journal``.
     """
     run, as_of = _open_run(warehouse.folder.child("_runs"), _fingerprint(warehouse.spark, feed_dir), as_of)
     journal = Journal(run, workers, on_step)
     journal.once("load", lambda: load_feeds(warehouse, feed_dir, journal=journal))
-    journal.once("refresh", lambda: refresh(warehouse, as_of, blocking, roster, journal))
+    journal.once("refresh", lambda: refresh(warehouse, as_of, blocking, roster, journal, mart_checks))
     journal.once("export", lambda: export_warehouse(warehouse, extracts, journal).number)
     run.create_json("finished.json", {})
     return as_of
 
 
-def stored_results(warehouse: Warehouse, extracts: TableStore) -> DataFrame:
+def stored_results(warehouse: Warehouse, extracts: PlainStore) -> DataFrame:
     """The rows of every raw table, mart and extract."""
     layers = {"raw": warehouse.raw, "marts": warehouse.marts, "export": extracts}
     return union_all(

@@ -1,6 +1,5 @@
-"""The daily refresh: staging views, then the checks, then all marts at once."""
+"""The daily refresh: staging views, the checks of the feeds, all marts at once, and the checks of those."""
 
-import logging
 from collections.abc import Collection
 from datetime import datetime
 
@@ -11,14 +10,17 @@ from dealmill.errors import QualityGateError
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.models.snapshot import MARTS, Snapshot
+from dealmill.plans.catalog import publish_mart_folders
 from dealmill.plans.journal import Journal
+from dealmill.plans.mart_checks import MartChecks
 from dealmill.plans.warehouse import Warehouse, register_views
-from dealmill.quality.checks import count_failures
+from dealmill.quality.checks import blocking_failures, count_failures
 from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.audit import table_sizes
 from dealmill.sources.scratch import scratch_scope
-
-log = logging.getLogger(__name__)
+from dealmill.sources.store import StoredTable
+from dealmill.streaming.upserts import forgetting_deliveries
+from dealmill.streaming.usage import USAGE_TABLE, write_usage
 
 # The column of each mart whose sum shows at a glance that the mart is whole.
 CONTROL_TOTALS = {
@@ -37,6 +39,7 @@ def refresh(
     blocking: Collection[Rule] = RULES,
     roster: DataFrame | None = None,
     journal: Journal | None = None,
+    mart_checks: MartChecks | None = None,
 ) -> dict[str, int]:
     """Rebuild the marts from the current raw tables and return the failures of every rule.
 
@@ -44,6 +47,7 @@ def refresh(
         as_of: The one snapshot time of all views and marts.
         blocking: The rules, declared or your own, whose failure raises ``QualityGateError``. The others only warn.
         roster: The reps as ``owner_id, rep_name``; by default the owners of accounts.
+        mart_checks: What to check on the marts once they are stored, if anything.
     """
     journal = journal or Journal()
     staging = warehouse.publish_staging(as_of)
@@ -53,15 +57,23 @@ def refresh(
     failures = journal.once("checks", lambda: count_failures(snapshot.raw, RULES))
     if own_rules := [rule for rule in blocking if rule not in RULES]:
         failures |= count_failures(snapshot.raw, own_rules)
-    for name, count in failures.items():
-        log.log(logging.WARNING if count else logging.INFO, "%s has %d failures", name, count)
-    blockers = {rule.name: failures[rule.name] for rule in blocking if failures[rule.name]}
-    if blockers:
+    if blockers := blocking_failures(failures, blocking):
         raise QualityGateError(blockers)
 
+    def write(mart: str) -> dict[str, StoredTable]:
+        if mart == USAGE_TABLE:
+            return write_usage(warehouse.marts, snapshot.staged("product_events"), snapshot.staged("accounts"))
+        return {mart: warehouse.marts.write(mart, snapshot.marts()[mart])}
+
     with scratch_scope(warehouse.spark):
-        written = journal.write_tables("marts", warehouse.marts, MARTS, snapshot.pin_shared().marts().get)
-    register_views(warehouse.marts.publish(written, {**staging.notes, "failures": failures}))
+        snapshot.pin_shared()
+        written = journal.write_groups("marts", warehouse.marts, MARTS, write)
+    notes = {**staging.notes, **forgetting_deliveries(warehouse.marts.latest()), "failures": failures}
+    register_views(warehouse.marts.publish(written, notes))
+    if warehouse.published.latest().number:
+        publish_mart_folders(warehouse)
+    if mart_checks:
+        mart_checks.run(warehouse)
     return failures
 
 

@@ -5,11 +5,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmill.concurrency import run_each
 from dealmill.errors import NotPublishedError
 from dealmill.functions.columns import identifier
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.folders import Folder
+from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.store import Part, Release, StoredTable, TableStore
 
 
@@ -17,7 +19,8 @@ class Warehouse:
     """Raw tables, staging views over them, and marts.
 
     The staging layer stores no rows. Like the marts, it notes the raw release and the snapshot time
-    that it stands on, and its views are derived from those whenever they are read.
+    that it stands on, and its views are derived from those whenever they are read. Beside the
+    layers lie the marts' ``search`` indexes, the report of their ``checks``, and their ``published`` copies.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -26,6 +29,9 @@ class Warehouse:
         self.raw = TableStore(spark, self.folder.resolve("raw"))
         self.staging = TableStore(spark, self.folder.resolve("staging"))
         self.marts = TableStore(spark, self.folder.resolve("marts"))
+        self.search = TableStore(spark, self.folder.resolve("search"))
+        self.checks = TableStore(spark, self.folder.resolve("checks"))
+        self.published = PlainStore(spark, self.folder.resolve("published"))
 
     def create_layers(self) -> None:
         for layer in (self.raw, self.staging, self.marts):
@@ -37,6 +43,10 @@ class Warehouse:
         parts = {feed: Part(parquet_path(folder, feed)) for feed in FEED_SCHEMAS}
         self.raw.publish({feed: StoredTable(FEED_SCHEMAS[feed], (part,)) for feed, part in parts.items()})
 
+    def store_raw(self, feeds: Mapping[str, DataFrame]) -> None:
+        """Replace raw tables by copies of the given ones."""
+        self.raw.publish(run_each(self.spark, lambda feed: self.raw.write(feed, feeds[feed]), feeds))
+
     def publish_staging(self, as_of: datetime) -> Release:
         """Point the staging views at the current raw tables and a snapshot time."""
         raw = self.raw.latest()
@@ -63,8 +73,9 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders of replaced or never published tables, which retention may remove between runs."""
         releases = (self.staging.latest(), self.marts.latest())
-        still_read = [self.raw.release(release.notes["raw_release"]) for release in releases if release.number]
-        return self.raw.unused_folders(still_read) + self.marts.unused_folders()
+        still_read = [self.raw.release(release.notes.get("raw_release", 0)) for release in releases]
+        others = (self.marts, self.search, self.checks, self.published)
+        return self.raw.unused_folders(still_read) + [folder for store in others for folder in store.unused_folders()]
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

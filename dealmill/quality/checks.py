@@ -4,7 +4,8 @@ The checked columns are stacked as (rule number, value) rows, so all rules of on
 plan and the number of shuffles doesn't grow with the number of rules.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from dealmill.operators.joins import not_among, union_all
 from dealmill.quality.rules import NOT_NULL, RELATIONSHIPS, RULES, UNIQUE, Rule
 from dealmill.sources.literals import literal_table
 
+log = logging.getLogger(__name__)
+
 _VALUE_OF_RULE = ["number", "bad_value"]
 
 
@@ -51,6 +54,13 @@ def count_failures(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULE
     return {rule.name: found[rule.kind, rule.table, rule.column] for rule in rules}
 
 
+def blocking_failures(failures: Mapping[str, int], blocking: Iterable[Rule]) -> dict[str, int]:
+    """Log the result of ``count_failures``, and return the part of it that stops a run."""
+    for name, count in failures.items():
+        log.log(logging.WARNING if count else logging.INFO, "%s has %d failures", name, count)
+    return {rule.name: failures[rule.name] for rule in blocking if failures.get(rule.name)}
+
+
 class _CheckedValues:
     """The values that the rules look at: bigint if all checked columns are whole numbers, otherwise text."""
 
@@ -59,7 +69,7 @@ class _CheckedValues:
         self._parents = {number: (rule.parent, rule.parent_column) for number, rule in enumerate(rules) if rule.parent}
         columns = {(rule.table, rule.column) for rule in rules} | set(self._parents.values())
         self._tables = {name: tables[name] for name in {table for table, _ in columns}}
-        types = (self._tables[table].schema[column].dataType for table, column in columns)
+        types = (None if "," in column else self._tables[table].schema[column].dataType for table, column in columns)
         self._type = "bigint" if all(isinstance(found, IntegralType) for found in types) else "string"
         self.spark = self._tables[rules[0].table].sparkSession
 
@@ -83,11 +93,19 @@ class _CheckedValues:
         if not columns:
             return literal_table(self.spark, f"number int, bad_value {self._type}", [])
         return union_all(
-            self._tables[table].select(*named(number=F.lit(number), bad_value=quoted(column).cast(self._type)))
+            self._tables[table].select(*named(number=F.lit(number), bad_value=_value(column).cast(self._type)))
             for number, (table, column) in columns.items()
         )
 
 
+def _value(columns: str) -> Column:
+    """One column, or several as one text that is null if any of them is."""
+    if "," not in columns:
+        return quoted(columns)
+    parts = F.array(*(quoted(name).cast("string") for name in columns.split(",")))
+    return F.when(F.forall(parts, F.isnotnull), F.to_json(parts))
+
+
 def _rule_columns(rules: Sequence[Rule]) -> list[Column]:
     return named(
         rule=nth((rule.kind for rule in rules), "number"),

@@ -1,4 +1,4 @@
-"""The declared expectations about the raw feeds."""
+"""The declared expectations about the raw feeds and the marts."""
 
 from dataclasses import dataclass
 
@@ -9,7 +9,7 @@ RELATIONSHIPS = "relationships"
 
 @dataclass(frozen=True)
 class Rule:
-    """An expectation about one column. A relationship also names the parent table and its key."""
+    """An expectation about a column, or several joined by commas. A relationship also names its parent and key."""
 
     kind: str
     table: str
@@ -58,3 +58,34 @@ ENTITY_KEY_RULES = tuple(
     for rule in RULES
     if rule.kind != RELATIONSHIPS and rule.table in ("accounts", "contacts", "leads", "calls", "campaigns")
 )
+
+MART_RULES = (
+    *_key("dim_accounts", "account_id"),
+    *_key("dim_reps", "owner_id"),
+    *_key("fct_calls", "call_id"),
+    Rule(RELATIONSHIPS, "fct_calls", "account_id", "dim_accounts", "account_id"),
+    Rule(RELATIONSHIPS, "fct_calls", "owner_id", "dim_reps", "owner_id"),
+    Rule(RELATIONSHIPS, "fct_calls", "opp_id", "fct_opportunities", "opp_id"),
+    *_key("fct_funnel", "lead_id"),
+    Rule(RELATIONSHIPS, "fct_funnel", "converted_account_id", "dim_accounts", "account_id"),
+    Rule(RELATIONSHIPS, "fct_funnel", "converted_opp_id", "fct_opportunities", "opp_id"),
+    *_key("fct_opportunities", "opp_id"),
+    Rule(RELATIONSHIPS, "fct_opportunities", "account_id", "dim_accounts", "account_id"),
+    Rule(RELATIONSHIPS, "fct_opportunities", "owner_id", "dim_reps", "owner_id"),
+    Rule(NOT_NULL, "fct_product_usage", "account_id"),
+    Rule(UNIQUE, "fct_product_usage", "account_id,usage_month"),
+    Rule(RELATIONSHIPS, "fct_product_usage", "account_id", "dim_accounts", "account_id"),
+)
+
+# Were one of these broken, sums over the mart would count rows twice.
+MART_KEY_RULES = tuple(rule for rule in MART_RULES if rule.kind == UNIQUE)
+
+WORKBOOK_KEY_RULES = _key("bi_workbooks", "workbook_id")
+OPTIONAL_FEED_RULES = (
+    *_key("bi_usage", "event_id"),
+    Rule(RELATIONSHIPS, "bi_usage", "workbook_id", "bi_workbooks", "workbook_id"),
+    *WORKBOOK_KEY_RULES,
+    *_key("chat_channels", "channel_id"),
+    *_key("chat_messages", "message_id"),
+    Rule(RELATIONSHIPS, "chat_messages", "channel_id", "chat_channels", "channel_id"),
+)

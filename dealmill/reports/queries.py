@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.models.snapshot import Snapshot
+from dealmill.models.usage import monthly_feature_events
 from dealmill.reports import adoption, forecast, marketing, outcomes, overview
 from dealmill.vocabulary import FORECAST_WEIGHTS
 
@@ -165,7 +166,8 @@ def segment_usage(spark: SparkSession, data_dir: str, as_of: datetime | None = N
 
 def feature_adoption(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The tracked features ranked by events."""
-    return adoption.feature_adoption(Snapshot.from_folder(spark, data_dir, as_of).rated_usage)
+    events = Snapshot.from_folder(spark, data_dir, as_of).staged("product_events")
+    return adoption.feature_adoption(monthly_feature_events(events))
 
 
 def engagement_tiers(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

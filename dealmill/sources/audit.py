@@ -35,6 +35,11 @@ def table_sizes(tables: Mapping[str, DataFrame], totals: Mapping[str, str] | Non
     )
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, from one job."""
+    return dict(table_sizes(tables).select("table_name", "row_count").collect())
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its position and type, the table's rows and the column's nulls."""
     layout = _Layout(tables)

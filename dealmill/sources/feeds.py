@@ -1,4 +1,4 @@
-"""The twelve raw feeds and their declared columns."""
+"""The twelve raw feeds, four optional ones, and their declared columns."""
 
 from collections.abc import Mapping
 
@@ -49,6 +49,20 @@ FEED_SCHEMAS = {
         event_id bigint, product_user_id bigint, account_id bigint, feature string, action string,
         event_timestamp timestamp_ntz""",
 }
+OPTIONAL_FEED_SCHEMAS = {
+    "bi_usage": """
+        event_id bigint, bi_user_id bigint, user_name string, user_role string, user_team string,
+        workbook_id bigint, workbook_name string, workbook_category string, action string,
+        duration_seconds bigint, queries_run bigint, event_time timestamp_ntz""",
+    "bi_workbooks": """
+        workbook_id bigint, name string, category string, type string""",
+    "chat_channels": """
+        channel_id bigint, channel_name string, opp_id bigint, account_id bigint, num_members bigint,
+        is_archived boolean, created_at timestamp_ntz""",
+    "chat_messages": """
+        message_id bigint, channel_id bigint, sender string, message_type string, word_count bigint,
+        response_time_minutes bigint, has_mention boolean, has_emoji_reaction boolean, sent_at timestamp_ntz""",
+}
 
 
 def csv_path(feed_dir: str, feed: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from dealmill.sources.store import Release, StoredTable, TableStore
 
 MAX_PARTS = 16
+STREAM = "stream"
 
 
 @dataclass(frozen=True)
@@ -26,11 +27,16 @@ class Delivery:
         return after.store.publish(tables, {"merged": merged}, after)
 
 
+def forgetting_deliveries(release: Release) -> dict:
+    """The notes for a full rebuild, which holds no delivery. A stream keeps its place, so that it repeats no batch."""
+    return {"merged": {source: last for source, last in release.notes.get("merged", {}).items() if source == STREAM}}
+
+
 def upsert_sink(store: TableStore, name: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A stream sink that replaces the stored rows with each batch's keys. A replayed batch changes nothing."""
 
     def upsert(rows: DataFrame, batch_number: int) -> None:
-        release, delivery = store.latest(), Delivery("stream", batch_number)
+        release, delivery = store.latest(), Delivery(STREAM, batch_number)
         if delivery.is_in(release):
             # The rows are stored, but Spark saves a batch's state only while the batch is computed.
             rows.write.format("noop").mode("append").save()

@@ -1,50 +1,74 @@
 """The monthly usage mart, kept current from deliveries or a stream of product events.
 
-Beside the mart the store holds each delivery's *tallies*, its event counts by user and by feature.
-From them a month is recomputed, exact distinct counts included, without going back to its events.
-Tallies are sorted by month, which lets Parquet skip the months that a delivery doesn't touch.
+Whoever builds the mart also stores its *tallies*, the event counts by user and by feature. From them
+a month is recomputed, exact distinct counts included, without going back to its events. Both tables
+are sorted by month and account, which lets Parquet skip what a delivery doesn't touch.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dealmill.functions.columns import named
-from dealmill.functions.dates import day, month_of
+from dealmill.errors import MissingTalliesError
+from dealmill.functions.dates import day
 from dealmill.functions.labels import first_that_fits
-from dealmill.functions.measures import count_labels, count_rows, sum_where
 from dealmill.models.staging import CLEANERS
-from dealmill.models.usage import USAGE_COLUMNS, USAGE_KEY, fct_product_usage
+from dealmill.models.usage import (
+    USAGE_COLUMNS,
+    USAGE_KEY,
+    combined_tallies,
+    described_usage,
+    fct_product_usage,
+    monthly_from_tallies,
+    usage_tallies,
+)
 from dealmill.operators.joins import among, not_among, splittable_join
-from dealmill.sources.store import TableStore
+from dealmill.operators.ranking import first_per_key
+from dealmill.sources.store import Release, StoredTable, TableStore
 from dealmill.streaming.runner import Inbox, start_stream
-from dealmill.streaming.upserts import Delivery, extended
-from dealmill.vocabulary import TRACKED_ACTIONS, TRACKED_FEATURES
+from dealmill.streaming.upserts import STREAM, Delivery, extended, forgetting_deliveries
 
 USAGE_TABLE = "fct_product_usage"
 TALLY_TABLE = "usage_tallies"
 
-_TALLY_KEY = [*USAGE_KEY, "product_user_id", "feature"]
+# Up to so many accounts are named in a filter on the files. More are found by a join.
+_MAX_LISTED_ACCOUNTS = 100
+
+
+def build_usage(store: TableStore, events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Replace the mart in full by that of the cleaned events, ready for merges, and return it."""
+    written = write_usage(store, events, accounts)
+    return store.publish(written, forgetting_deliveries(store.latest()))[USAGE_TABLE]
+
+
+def write_usage(store: TableStore, events: DataFrame, accounts: DataFrame) -> dict[str, StoredTable]:
+    """Write the mart of the cleaned events and its tallies, to be published together."""
+    tallies = store.write(TALLY_TABLE, _in_order(usage_tallies(events)))
+    rows = fct_product_usage(monthly_from_tallies(store.read(tallies)), accounts)
+    return _paired(store.write(USAGE_TABLE, _in_order(rows)), tallies)
 
 
 def merge_usage(store: TableStore, events: DataFrame, accounts: DataFrame, delivery: Delivery) -> bool:
     """Merge cleaned events of any months into the stored mart. Return False if they were merged before.
 
     Only rows that change are written: the delivery's account-months, and the trends that follow them.
+    A mart that was stored without its tallies raises ``MissingTalliesError`` and stays as it is.
     """
     release = store.latest()
+    if USAGE_TABLE not in release:
+        delivery.publish(release, write_usage(store, events, accounts))
+        return True
+    _require_tallies(release)
     if delivery.is_in(release):
         return False
-    written = store.write(TALLY_TABLE, _by_month(_tallies(events)))
-    tallies = extended(release, TALLY_TABLE, written, tidy=lambda rows: _by_month(_combined(rows)))
-    if USAGE_TABLE in release:
-        rows = _changed_rows(release[USAGE_TABLE], store.read(tallies), store.read(written), accounts)
-    else:
-        rows = fct_product_usage(_monthly(store.read(written)), accounts)
-    mart = extended(release, USAGE_TABLE, store.write(USAGE_TABLE, rows), USAGE_KEY)
-    delivery.publish(release, {TALLY_TABLE: tallies, USAGE_TABLE: mart})
+    arrived = store.write(TALLY_TABLE, _in_order(usage_tallies(events)))
+    tallies = extended(release, TALLY_TABLE, arrived, tidy=lambda rows: _in_order(combined_tallies(rows)))
+    rows = changed_rows(release[USAGE_TABLE], store.read(tallies), store.read(arrived), accounts)
+    mart = extended(release, USAGE_TABLE, store.write(USAGE_TABLE, _in_order(rows)), USAGE_KEY, _in_order)
+    delivery.publish(release, _paired(mart, tallies))
     return True
 
 
@@ -59,7 +83,7 @@ def start_usage_stream(
     """
 
     def merge(batch: DataFrame, batch_number: int) -> None:
-        merge_usage(store, batch, accounts, Delivery("stream", batch_number))
+        merge_usage(store, batch, accounts, Delivery(STREAM, batch_number))
 
     events = CLEANERS["product_events"](inbox.read(store.spark, "product_events"), as_of)
     return start_stream(events, inbox, store.location, merge)
@@ -73,41 +97,59 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*USAGE_COLUMNS, change.alias("change"))
 
 
-def _changed_rows(mart: DataFrame, tallies: DataFrame, arrived: DataFrame, accounts: DataFrame) -> DataFrame:
-    months = [day(row.usage_month) for row in arrived.select("usage_month").distinct().collect()]
-    touched = arrived.select(*USAGE_KEY).distinct()
-    relevant = among(tallies.where(F.col("usage_month").isin(months)), touched, USAGE_KEY)
-    recomputed = _monthly(_combined(relevant))
-    history = among(mart, touched, ["account_id"])
-    series = recomputed.unionByName(not_among(history, touched, USAGE_KEY).select(*recomputed.columns))
-    return not_among(fct_product_usage(series, accounts), history, USAGE_COLUMNS)
-
-
-def _tallies(events: DataFrame) -> DataFrame:
-    """Event counts per account-month and user, and (with a null user) per account-month and feature."""
-    dated = events.withColumn("usage_month", month_of("event_timestamp"))
-    grouped = dated.groupingSets([[*USAGE_KEY, "product_user_id"], [*USAGE_KEY, "feature"]], *_TALLY_KEY)
-    return grouped.agg(*named(events=count_rows(), **count_labels("action", TRACKED_ACTIONS)))
+def changed_rows(mart: DataFrame, tallies: DataFrame, arrived: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The new rows for the account-months of the ``arrived`` tallies, and for the active month after each."""
+    account, month = F.col("account_id"), F.col("usage_month")
+    months, lowest, highest = arrived.agg(F.sort_array(F.collect_set(month)), F.min(account), F.max(account)).first()
+    if not months:
+        return mart.limit(0)
+    touched, in_range = arrived.select(*USAGE_KEY).distinct(), account.between(lowest, highest) | account.isNull()
+    relevant = among(tallies.where(month.isin(*map(day, months)) & in_range), touched, USAGE_KEY)
+    recomputed = monthly_from_tallies(combined_tallies(relevant))
+
+    # An account that is active every month needs nothing from before the month ahead of the delivery.
+    is_recent = month >= F.add_months(day(months[0]), -1)
+    recent = among(mart.where(is_recent & in_range), touched, ["account_id"])
+    returning = not_among(arrived.select(account).distinct(), mart.where(is_recent & in_range), ["account_id"])
+    stored = recent.unionByName(_last_rows(mart.where(~is_recent & in_range), returning))
+
+    old = stored.select(*recomputed.columns, "prev_month_events", F.lit(False).alias("is_new"))
+    versions = old.unionByName(recomputed.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    return described_usage(_affected(versions), accounts)
+
+
+def _affected(versions: DataFrame) -> DataFrame:
+    """Of stored and new versions of months, the new ones and their followers, with their ``prev_month_events``."""
+    of_account, is_new = Window.partitionBy("account_id"), F.col("is_new")
+    in_order = of_account.orderBy("usage_month", is_new.desc())
+    before_all = F.min_by("prev_month_events", F.when(~is_new, F.col("usage_month"))).over(of_account)
+    is_replaced = F.lag("usage_month").over(in_order).eqNullSafe(F.col("usage_month"))
+    current = versions.withColumns({"opening": before_all, "is_replaced": is_replaced}).where("NOT is_replaced")
+    placed = {
+        "prev_month_events": F.coalesce(F.lag("total_events").over(in_order), "opening"),
+        "is_affected": is_new | F.lag(is_new).over(in_order),
+    }
+    return current.withColumns(placed).where("is_affected")
+
+
+def _last_rows(mart: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The latest row of each of the accounts that has any."""
+    ids = [row.account_id for row in accounts.limit(_MAX_LISTED_ACCOUNTS + 1).collect()]
+    if len(ids) > _MAX_LISTED_ACCOUNTS:
+        rows = among(mart, accounts, ["account_id"])
+    else:
+        rows = mart.where(F.col("account_id").isin(set(ids) - {None}) | (F.isnull("account_id") & (None in ids)))
+    return first_per_key(rows, ["account_id"], [F.desc("usage_month")])
 
 
-def _combined(tallies: DataFrame) -> DataFrame:
-    """Reduce the stacked tallies of several deliveries to one per key."""
-    return tallies.groupBy(*_TALLY_KEY).agg(*(F.sum(name).alias(name) for name in ("events", *TRACKED_ACTIONS)))
+def _paired(mart: StoredTable, tallies: StoredTable) -> dict[str, StoredTable]:
+    return {USAGE_TABLE: mart, TALLY_TABLE: replace(tallies, backs=mart.parts[-1].folder)}
 
 
-def _monthly(tallies: DataFrame) -> DataFrame:
-    """The rows of ``account_monthly_usage`` for the events behind the tallies."""
-    is_feature_tally = F.col("product_user_id").isNull()
-    return tallies.groupBy(*USAGE_KEY).agg(
-        *named(
-            active_users=F.count("product_user_id"),
-            total_events=sum_where(is_feature_tally, "events"),
-            unique_features_used=F.count("feature"),
-            **{name: sum_where(F.col("feature") == label, "events") for name, label in TRACKED_FEATURES.items()},
-            **{name: sum_where(is_feature_tally, name) for name in TRACKED_ACTIONS},
-        )
-    )
+def _require_tallies(release: Release) -> None:
+    if TALLY_TABLE not in release or release.tables[TALLY_TABLE].backs != release.tables[USAGE_TABLE].parts[-1].folder:
+        raise MissingTalliesError(f"{USAGE_TABLE} in {release.store.location} lacks its tallies; rebuild it first")
 
 
-def _by_month(tallies: DataFrame) -> DataFrame:
-    return tallies.sortWithinPartitions("usage_month", "account_id")
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("usage_month", "account_id")

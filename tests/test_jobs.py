@@ -8,23 +8,29 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from dealmill.errors import FeedError, NotPublishedError, QualityGateError
+from dealmill.errors import FeedError, MartCheckError, NotPublishedError, QualityGateError
 from dealmill.functions.dates import AS_OF_VARIABLE
-from dealmill.models.snapshot import Snapshot
+from dealmill.models.snapshot import MARTS, Snapshot
 from dealmill.plain_sql import statement
 from dealmill.plans import queries
+from dealmill.plans.catalog import describe_relations, publish_mart_folders, relations
 from dealmill.plans.dashboards import PAGES, store_reports
 from dealmill.plans.export import export_warehouse
+from dealmill.plans.indexing import publish_search_indexes, warehouse_resolver
 from dealmill.plans.ingest import load_audit, load_feeds, schema_audit
+from dealmill.plans.mart_checks import REPORT_TABLE, MartChecks
+from dealmill.plans.optional_feeds import OptionalFeeds
 from dealmill.plans.rebuild import rebuild, stored_results
 from dealmill.plans.refresh import refresh, refresh_strictly
 from dealmill.plans.warehouse import Warehouse
-from dealmill.quality.rules import ENTITY_KEY_RULES, NOT_NULL, Rule
-from dealmill.sources.feeds import parquet_feeds
+from dealmill.quality.rules import ENTITY_KEY_RULES, NOT_NULL, WORKBOOK_KEY_RULES, Rule
+from dealmill.search.matching import PreparedSearches
+from dealmill.sources.feeds import OPTIONAL_FEED_SCHEMAS, parquet_feeds
+from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.store import TableStore
 from tests.datasets import write_csv_feeds
-from tests.rows import won_deal
-from tests.support import AS_OF, assert_matches_sql, assert_same_frames, name_of, queries_of, snapshot_of, values
+from tests.rows import events, won_deal
+from tests.support import AS_OF, assert_matches_sql, assert_same_frames, frame, name_of, queries_of, snapshot_of, values
 
 EARLIER = datetime(2024, 7, 1)
 
@@ -47,8 +53,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def extracts(spark, tmp_path) -> TableStore:
-    return TableStore(spark, str(tmp_path / "extracts"))
+def extracts(spark, tmp_path) -> PlainStore:
+    return PlainStore(spark, str(tmp_path / "extracts"))
 
 
 @pytest.fixture
@@ -154,9 +160,14 @@ def test_new_feeds_after_a_failure_start_a_new_run_at_a_new_time(datasets, tmp_p
         rebuild(str(tmp_path), warehouse, extracts, workers=1, on_step=stop_after("raw."))
 
 
-def test_dashboards_are_replaced_only_by_a_complete_build(spark, datasets, extracts, tmp_path):
+def test_extracts_are_plain_folders_and_dashboards_are_replaced_only_whole(spark, datasets, extracts, tmp_path):
     folder, results = datasets["tiny"], TableStore(spark, str(tmp_path / "results"))
-    queries.export_report_sources(spark, folder, location=extracts.location)
+    for as_of in (EARLIER, AS_OF):
+        queries.export_report_sources(spark, folder, as_of, extracts.location)
+    assert len(extracts.latest()) == 8
+    for name in extracts.latest():
+        assert_matches_sql(spark.read.parquet(f"{extracts.location}/{name}"), statement(name), folder)
+
     built = store_reports(extracts, results, segment="SMB")
     assert len(built) == sum(map(len, PAGES.values())) == 33
     assert set(values(built["deals.filtered_deals"], "account_segment")) == {"SMB"}
@@ -167,3 +178,61 @@ def test_dashboards_are_replaced_only_by_a_complete_build(spark, datasets, extra
     with pytest.raises(AnalysisException):
         store_reports(extracts, results)
     assert results.latest().tables == built.tables
+
+
+def test_fixed_names_follow_every_refresh_even_if_its_mart_checks_fail(spark, warehouse):
+    warehouse.store_raw(snapshot_of(spark, accounts=[{"account_id": 5}]).raw)
+    refresh(warehouse, EARLIER, mart_checks=MartChecks(rules=()))
+    publish_mart_folders(warehouse)
+
+    usage = events(1, 1, 1) + events(1, 2, 1) + events(9, 1, 1)
+    warehouse.store_raw(snapshot_of(spark, accounts=[{"account_id": 1}] * 2, product_events=usage).raw)
+    with pytest.raises(MartCheckError):
+        refresh(warehouse, AS_OF, blocking=(), mart_checks=MartChecks())
+    report = warehouse.checks.latest()[REPORT_TABLE]
+    assert report.count() == 20
+    assert values(report.where("status != 'pass'")) == [
+        ("relationships", "fct_product_usage", "account_id", 5, 1, "warn"),
+        ("unique", "dim_accounts", "account_id", 2, 1, "error"),
+        ("unique", "fct_product_usage", "account_id,usage_month", 5, 2, "error"),
+    ]
+
+    elsewhere = Warehouse(spark.newSession(), warehouse.folder.location)
+    assert len(relations(elsewhere)) == 30 and set(MARTS) < set(warehouse.published.folder.names())
+    assert values(spark.read.parquet(warehouse.folder.resolve("published/dim_accounts")), "account_id") == [1, 1]
+    assert ("marts", "fct_product_usage", "usage_month", 6, "date", 5) in values(describe_relations(elsewhere))
+
+
+def test_searches_use_the_stored_index_and_never_the_snapshot_of_a_blocked_refresh(spark, warehouse):
+    def load(email: str, copies: int) -> None:
+        contacts = [{"contact_id": 1, "account_id": 1, "email": email}] * copies
+        warehouse.store_raw(snapshot_of(spark, accounts=[{"account_id": 1}], contacts=contacts).raw)
+
+    # The addresses are made up for the test.
+    load("old@a.example", copies=1)
+    refresh(warehouse, AS_OF)
+    load("new@a.example", copies=2)
+    with pytest.raises(QualityGateError):
+        refresh(warehouse, AS_OF)
+    publish_search_indexes(warehouse)
+
+    resolver = warehouse_resolver(warehouse)
+    searches = PreparedSearches.of(frame(spark, "search_text string", [("old@a.example",), ("new@a.example",)]))
+    assert values(resolver.resolve(searches), "search_text", "layer") == [("old@a.example", "staging")]
+    assert all("/search/marts/" in file for file in resolver.records["marts"].index().inputFiles())
+
+
+def test_a_repeated_workbook_blocks_the_optional_mart_but_an_orphan_only_warns(spark, tmp_path, warehouse):
+    def deliver(**rows: str) -> str:
+        for feed, schema in OPTIONAL_FEED_SCHEMAS.items():
+            header = ",".join(column.split()[0] for column in schema.split(","))
+            (tmp_path / f"{feed}.csv").write_text(f"{header}\n{rows.get(feed, '')}")
+        return str(tmp_path)
+
+    optional, log = OptionalFeeds(warehouse), "1,1,,,,7,,,view,-60,0,2024-05-01\n2,1,,,,7,,,view,60,0,2030-01-01\n"
+    report = values(optional.refresh(deliver(bi_usage=log), AS_OF, WORKBOOK_KEY_RULES))
+    assert len(report) == 19
+    assert {("relationships", "bi_usage", 2, 2), ("staging", "stg_bi_usage", 1, None)} < set(report)
+    with pytest.raises(QualityGateError, match="unique:bi_workbooks"):
+        optional.refresh(deliver(bi_workbooks="7,,,\n7,,,\n"), AS_OF, WORKBOOK_KEY_RULES)
+    assert values(optional.layers.marts.latest()["fct_bi_usage"], "total_duration_minutes") == [1.0]

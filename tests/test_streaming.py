@@ -11,8 +11,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dealmill.errors import MissingTalliesError
 from dealmill.models.snapshot import Snapshot
+from dealmill.models.usage import usage_tallies
 from dealmill.plain_sql import statement
+from dealmill.plans.refresh import refresh
+from dealmill.plans.warehouse import Warehouse
+from dealmill.session import session_settings
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.store import TableStore
 from dealmill.streaming.deals import DEALS_TABLE, start_deal_upsert
@@ -20,9 +25,17 @@ from dealmill.streaming.events import EventLanding, start_event_ingest, with_out
 from dealmill.streaming.leads import ENGAGEMENT_TABLE, start_lead_engagement
 from dealmill.streaming.runner import Inbox
 from dealmill.streaming.upserts import Delivery
-from dealmill.streaming.usage import USAGE_TABLE, label_changes, merge_usage, start_usage_stream
+from dealmill.streaming.usage import (
+    TALLY_TABLE,
+    USAGE_TABLE,
+    build_usage,
+    changed_rows,
+    label_changes,
+    merge_usage,
+    start_usage_stream,
+)
 from tests.rows import events
-from tests.support import AS_OF, assert_matches_sql, assert_same_frames, frame, snapshot_of, values
+from tests.support import AS_OF, assert_matches_sql, assert_same_frames, frame, rows_scanned, snapshot_of, values
 
 
 @pytest.fixture
@@ -116,6 +129,67 @@ def test_a_late_delivery_writes_only_its_month_and_the_next_trend(spark, store):
     assert spark.read.parquet(store.folder.resolve(after.tables[USAGE_TABLE].parts[-1].folder)).count() == 2
 
 
+def test_merges_before_and_after_a_refresh_equal_a_full_rebuild(spark, tmp_path):
+    warehouse, accounts = Warehouse(spark, str(tmp_path)), snapshot_of(spark).staged("accounts")
+    early, loaded, late = events(1, 1, 3), events(1, 1, 9, users=4) + events(1, 5, 2), events(1, 1, 7, 2, users=6)
+
+    def merge(name: str, rows: list[dict]) -> bool:
+        return merge_usage(warehouse.marts, frame(spark, FEED_SCHEMAS["product_events"], rows), accounts, Delivery(name))
+
+    assert merge("early", early)
+    warehouse.store_raw(snapshot_of(spark, product_events=early + loaded).raw)
+    refresh(warehouse, AS_OF, blocking=())
+    assert merge("late", late) and not merge("late", late)
+    rebuilt = snapshot_of(spark, product_events=early + loaded + late).fct_product_usage
+    assert_same_frames(warehouse.marts.latest()[USAGE_TABLE], rebuilt)
+
+
+def test_a_mart_without_its_own_tallies_is_not_merged_into(spark, store):
+    snapshot = snapshot_of(spark, product_events=events(1, 1, 3))
+    inputs = (snapshot.staged("product_events"), snapshot.staged("accounts"))
+    for _ in ("with no tallies at all", "with those of another build"):
+        store.replace(USAGE_TABLE, snapshot.fct_product_usage)
+        with pytest.raises(MissingTalliesError):
+            merge_usage(store, *inputs, Delivery("new"))
+        build_usage(store, *inputs)
+
+
+def test_a_small_delivery_reads_little_of_the_mart_and_corrects_trends_across_gaps(spark, store):
+    history = spark.range(240_000).selectExpr(
+        "id AS event_id",
+        "id % 20000 AS product_user_id",
+        "id % 20000 AS account_id",
+        "'API' AS feature",
+        "'view' AS action",
+        "make_timestamp_ntz(2024, id DIV 20000 + 1, 1, 0, 0, 0) AS event_timestamp",
+    )
+    accounts = snapshot_of(spark).staged("accounts")
+    with session_settings(spark, {"parquet.page.row.count.limit": "100"}):
+        mart = build_usage(store, history.where("account_id != 7 OR month(event_timestamp) IN (2, 12)"), accounts)
+    arrived = usage_tallies(frame(spark, FEED_SCHEMAS["product_events"], events(7, 9, 4) + events(8, 11, 1)))
+    changed = changed_rows(mart, store.latest()[TALLY_TABLE].union(arrived), arrived, accounts)
+    assert values(changed, "account_id", "usage_month", "total_events", "prev_month_events") == [
+        (7, date(2024, 9, 1), 4, 1),
+        (7, date(2024, 12, 1), 1, 4),
+        (8, date(2024, 11, 1), 2, 1),
+        (8, date(2024, 12, 1), 1, 2),
+    ]
+    assert 0 < rows_scanned(changed, USAGE_TABLE) < mart.count() / 10
+
+
+def test_an_account_that_returns_after_long_silence_is_compared_with_its_last_month(spark, store):
+    def delivery(month: int, accounts: int, count: int) -> DataFrame:
+        rows = [row for account in (None, *range(accounts)) for row in events(account, month, count)]
+        return frame(spark, FEED_SCHEMAS["product_events"], rows)
+
+    accounts = snapshot_of(spark).staged("accounts")
+    build_usage(store, delivery(1, 150, 2), accounts)
+    for month, returning in ((6, 2), (11, 150)):
+        merge_usage(store, delivery(month, returning, 3), accounts, Delivery(str(month)))
+    previous = values(store.latest()[USAGE_TABLE].groupBy("usage_month", "prev_month_events").count())
+    assert [row[1:] for row in previous] == [(None, 151), (2, 3), (2, 148), (3, 3)]
+
+
 def test_files_left_by_a_killed_write_never_become_data(spark, tmp_path):
     landing, raw = EventLanding(spark, str(tmp_path)), frame(spark, FEED_SCHEMAS["product_events"], events(1, 6, 3))
     # Where Hadoop keeps a finished task's output until its job commits.
