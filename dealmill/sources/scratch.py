@@ -42,14 +42,19 @@ def unpin(pinned: DataFrame) -> None:
     _pinned_folders.pop(pinned).remove()
 
 
+def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin the result of ``compute``, and free all else that it pinned on the way."""
+    outer = _current_folder(spark)
+    with scratch_scope(spark):
+        return _pin_in(outer, compute())
+
+
 def frees_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a session pin its result, and free all else that it pinned on the way."""
+    """Run a function of a session through ``pin_result``."""
 
     @wraps(query)
     def tidy_query(spark: SparkSession, *args: object, **kwargs: object) -> DataFrame:
-        outer = _current_folder(spark)
-        with scratch_scope(spark):
-            return _pin_in(outer, query(spark, *args, **kwargs))
+        return pin_result(spark, lambda: query(spark, *args, **kwargs))
 
     return tidy_query
 

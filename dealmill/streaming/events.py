@@ -55,7 +55,7 @@ class EventLanding:
         with scratch_scope(self.spark):
             # The repeats are few, so once they are known the batch is rid of them without a shuffle.
             repeats = pin(among(self._possible_repeats(arrived), arrived.select("event_id").distinct(), ["event_id"]))
-            unseen = not_among(arrived, repeats, ["event_id"]).distinct()
+            unseen = pin(not_among(arrived, repeats, ["event_id"]).distinct())
             accepted = F.col("outcome") == "accepted"
             run_together(
                 self.spark,
