@@ -1,7 +1,8 @@
 WITH addresses AS (
     SELECT *, split_part(address, '@', -1) AS domain FROM person_records WHERE domain <> ''
 ), held AS (
-    SELECT DISTINCT account_id, address, domain FROM addresses SEMI JOIN stg_accounts USING (account_id) WHERE kind <> 'lead'
+    SELECT DISTINCT account_id, address, domain
+    FROM addresses SEMI JOIN stg_accounts USING (account_id) WHERE kind <> 'lead'
 ), majorities AS (
     SELECT account_id, domain FROM held AS own GROUP BY account_id, domain
     HAVING 2 * count(*) > (SELECT count(DISTINCT address) FROM held WHERE domain = own.domain)

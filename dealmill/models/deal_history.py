@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import named
 from dealmill.functions.dates import day
 from dealmill.functions.labels import is_closed
 from dealmill.operators.ranking import first_per_key

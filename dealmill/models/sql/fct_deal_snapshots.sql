@@ -1,5 +1,6 @@
 WITH firsts AS (
-    SELECT *, unnest(generate_series(date_trunc('month', created_date), :as_of, INTERVAL 1 MONTH))::DATE AS snapshot_date
+    SELECT *,
+        unnest(generate_series(date_trunc('month', created_date), :as_of, INTERVAL 1 MONTH))::DATE AS snapshot_date
     FROM fct_opportunities
 )
 SELECT DISTINCT ON (snapshot_date, deal.opp_id)

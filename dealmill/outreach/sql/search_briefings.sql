@@ -5,7 +5,8 @@ WITH deals AS (
     SELECT account_id, count(*) AS entries, first(call_id ORDER BY call_date DESC, call_id) AS head
     FROM fct_calls GROUP BY account_id
 ), converted AS (
-    SELECT converted_account_id AS account_id, count(*) AS entries, first(lead_id ORDER BY lead_score DESC, lead_id) AS head
+    SELECT converted_account_id AS account_id, count(*) AS entries,
+        first(lead_id ORDER BY lead_score DESC, lead_id) AS head
     FROM fct_funnel GROUP BY converted_account_id
 ), latest AS (
     SELECT DISTINCT ON (account_id) * FROM fct_product_usage ORDER BY account_id, usage_month DESC

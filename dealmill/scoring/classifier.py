@@ -70,8 +70,8 @@ def fit_and_score(
     summary = prepared.where(is_training).agg(count_rows(), F.count_if("label"), distinct_values, *map(F.avg, numbers))
     size, positives, values, *means = summary.first()
     if 0 < positives < size:
-        filled = prepared.withColumns({name: F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)})
-        vectors = _with_features(filled, list(numbers), list(categories), values)
+        filled = {name: F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)}
+        vectors = _with_features(prepared.withColumns(filled), list(numbers), list(categories), values)
         regression = LogisticRegression(maxIter=_MAX_ITERATIONS, regParam=_PENALTY_EXAMPLES / size, tol=1e-4)
         model = regression.fit(vectors.where(is_training).select("features", F.col("label").cast("double")))
         intercept, weights = model.intercept, dict(zip(numbers, model.coefficients.toArray().tolist()))

@@ -82,7 +82,10 @@ def test_only_the_split_with_a_record_of_several_lines_is_put_together(spark, tm
 @pytest.mark.parametrize(
     "content, expected",
     [
-        ('id,size\n1,5" disk\n\n2,"a\nb"\n3,7"\nid,size\n', [("1", '5" disk'), ("2", "a\nb"), ("3", '7"'), ("id", "size")]),
+        (
+            'id,size\n1,5" disk\n\n2,"a\nb"\n3,7"\nid,size\n',
+            [("1", '5" disk'), ("2", "a\nb"), ("3", '7"'), ("id", "size")],
+        ),
         ('size\n5" disk\nx\n7" disk\n \n\n""\n', [('5" disk',), ("x",), ('7" disk',), (" ",), (None,), (None,)]),
     ],
     ids=["two columns", "one column"],
@@ -97,7 +100,11 @@ def test_stray_quotes_and_blank_values_give_the_same_rows_at_any_size(spark, tmp
 @pytest.mark.parametrize("split_bytes", ["100", WHOLE_FILES])
 @pytest.mark.parametrize(
     "rows, complaint",
-    [('1,"a\n2,b\n', "still open"), ('1,"a\n' + "2,b\n" * 99 + '3,c"\n', "still open"), ('1,"a"b\n', "not a CSV record")],
+    [
+        ('1,"a\n2,b\n', "still open"),
+        ('1,"a\n' + "2,b\n" * 99 + '3,c"\n', "still open"),
+        ('1,"a"b\n', "not a CSV record"),
+    ],
     ids=["never closed", "closed too late", "text after the quote"],
 )
 def test_broken_quoting_gives_the_same_error_at_any_size(spark, tmp_path, split_bytes, rows, complaint):

@@ -49,7 +49,8 @@ def test_held_out_examples_are_ranked_and_calibrated(spark, datasets, dataset, q
     assert area_under_roc(labels, scores) >= EXPECTATIONS[query][1]
     assert abs(scores.mean() - labels.mean()) <= 0.12
     (reported,) = values(TableStore(spark, str(tmp_path)).latest()[f"{name_of(query)}_quality"])
-    assert reported == pytest.approx((len(labels), labels.sum(), scores.mean(), area_under_roc(labels, scores)), abs=1e-3)
+    measured = (len(labels), labels.sum(), scores.mean(), area_under_roc(labels, scores))
+    assert reported == pytest.approx(measured, abs=1e-3)
 
 
 def test_only_training_examples_shape_the_model(spark):

@@ -134,7 +134,8 @@ def test_merges_before_and_after_a_refresh_equal_a_full_rebuild(spark, tmp_path)
     early, loaded, late = events(1, 1, 3), events(1, 1, 9, users=4) + events(1, 5, 2), events(1, 1, 7, 2, users=6)
 
     def merge(name: str, rows: list[dict]) -> bool:
-        return merge_usage(warehouse.marts, frame(spark, FEED_SCHEMAS["product_events"], rows), accounts, Delivery(name))
+        delivered = frame(spark, FEED_SCHEMAS["product_events"], rows)
+        return merge_usage(warehouse.marts, delivered, accounts, Delivery(name))
 
     assert merge("early", early)
     warehouse.store_raw(snapshot_of(spark, product_events=early + loaded).raw)

@@ -29,11 +29,18 @@ EXPECTED = {
     "monthly_deals": [(JAN, 1000, 400, 5)],
     "segment_deals": [("SMB", 4, 1000, 400, 200.0), ("Enterprise", 1, None, 0, None)],
     "region_deals": [("West", 4, 1000, 400)],
-    "win_loss": [("Open", 2, 1000, 1000.0, 366.0, 0.0), ("Won", 2, 400, 200.0, 60.0, 1.0), ("Lost", 1, 50, 50.0, 60.0, 0.0)],
+    "win_loss": [
+        ("Open", 2, 1000, 1000.0, 366.0, 0.0),
+        ("Won", 2, 400, 200.0, 60.0, 1.0),
+        ("Lost", 1, 50, 50.0, 60.0, 0.0),
+    ],
     "win_rate_segment": [("SMB", 2, 1, 3, 2 / 3), ("Enterprise", 0, 0, 0, None)],
     "loss_reasons": [("Price", 1, 50, 50.0)],
     "competitor_analysis": [("Rival", 2, 1, 1, 0.5, 2.0)],
-    "call_insights": [("Won", 1.0, 15.0, 0.5, 4.0, 0.5, 2.0, 0.0, 0.0), ("Lost", 0.0, 0.0, None, None, 0.0, 0.0, 0.0, 0.0)],
+    "call_insights": [
+        ("Won", 1.0, 15.0, 0.5, 4.0, 0.5, 2.0, 0.0, 0.0),
+        ("Lost", 0.0, 0.0, None, None, 0.0, 0.0, 0.0, 0.0),
+    ],
     "stage_conversion": [("Discovery", 2, 1, 0.5)],
     "forecast_summary": [("Closed", 1, 100, 100.0), ("Commit", 1, 1000, 1000.0), ("Pipeline", 1, None, None)],
     "weighted_forecast": [("Commit", 1000, 900.0), ("Pipeline", None, None)],
@@ -63,6 +70,7 @@ def stay(number: int, opp_id: int, stage: str, entered_at: datetime | None = Non
 @pytest.fixture(scope="module")
 def extracts(spark) -> dict:
     held = {"disposition": "Completed", "duration_minutes": 30, "talk_ratio_rep": 0.5, "question_count": 4}
+    api_use = [{**row, "feature": "API"} for row in events(1, 2, 6)]
     snapshot = snapshot_of(
         spark,
         accounts=[{"account_id": 1, "name": "Small", "employee_count": 10, "region": "West", "arr": 900}],
@@ -73,7 +81,7 @@ def extracts(spark) -> dict:
             open_deal(4, amount=1000, forecast_category="Commit"),
             open_deal(5, account_id=2, stage="Proposal", forecast_category="Pipeline"),
         ],
-        stage_history=[stay(1, 1, "Discovery"), stay(2, 1, "Discovery"), stay(3, 3, "Discovery"), stay(4, 3, "Closed Won")],
+        stage_history=[*[stay(1, 1, "Discovery")] * 2, stay(3, 3, "Discovery"), stay(4, 3, "Closed Won")],
         calls=[call(1, opp_id=1, **held), call(2, opp_id=1, duration_minutes=99, next_steps_mentioned=True)],
         call_trackers=[tracker(1, 1, "Competitor", 4)],
         leads=[
@@ -84,7 +92,7 @@ def extracts(spark) -> dict:
         ],
         campaigns=[{"campaign_id": 1, "channel": "Email", "type": "Nurture"}],
         lead_activities=[touch(1, 1, 1, 1), touch(2, 3, 1, 1)],
-        product_events=[*events(1, 1, 40, 2, 3), *({**row, "feature": "API"} for row in events(1, 2, 6)), *events(2, 1, 1)],
+        product_events=[*events(1, 1, 40, 2, 3), *api_use, *events(2, 1, 1)],
     )
     tables = {**snapshot.staging(), **snapshot.marts()}
     return {name: pin(tables[name]) for name in set().union(*REPORTS.values())}
@@ -137,11 +145,11 @@ def test_an_account_stays_in_its_first_cohort_when_it_comes_back(spark):
 
 
 def test_a_seat_last_used_exactly_ninety_days_ago_is_idle(spark):
-    edge = AS_OF - timedelta(days=90)
+    last_uses = enumerate(AS_OF - timedelta(days=90, seconds=seconds) for seconds in (0, -1))
     snapshot = snapshot_of(
         spark,
         product_users=[{"product_user_id": n, "account_id": 1, "is_active": n < 3} for n in range(4)],
-        product_events=[{"event_id": n, "product_user_id": n, "event_timestamp": edge + timedelta(0, n)} for n in (0, 1)],
+        product_events=[{"event_id": n, "product_user_id": n, "event_timestamp": time} for n, time in last_uses],
     )
     seats = seat_usage(snapshot.staged("product_users"), snapshot.staged("product_events"), AS_OF)
     assert values(seats) == [(1, 4, 3, 1, 2, 0.25)]
@@ -194,9 +202,10 @@ def test_records_with_one_address_are_one_person_unless_it_is_ignored(spark):
 
 
 def test_a_lead_goes_by_email_then_domain_then_company_and_only_to_a_sole_candidate(spark):
-    held = [(1, "a@one.example"), (1, "b@one.example"), (2, "b@one.example"), (1, "c@mail.example"), (2, "d@mail.example")]
+    held = [(1, "a@one.example"), (1, "b@one.example"), (2, "b@one.example")]
+    held += [(1, "c@mail.example"), (2, "d@mail.example")]
     typed = [(" A@one.example", "Two"), ("b@one.example", "Two"), ("z@one.example", "Two"), ("z@mail.example", "two ")]
-    leads = [{"lead_id": n, "email": email, "company": company} for n, (email, company) in enumerate([*typed, ("z@", "")])]
+    leads = [{"lead_id": n, "email": email, "company": firm} for n, (email, firm) in enumerate([*typed, ("z@", "")])]
     snapshot = snapshot_of(
         spark,
         accounts=[{"account_id": 1, "name": " ", "owner_id": 11}, {"account_id": 2, "name": "Two", "owner_id": 22}],
