@@ -57,7 +57,7 @@ def main_text(html: str) -> str:
     _drop_threads(body)
     measure_densities(body)
     scope = _declared_content(body)
-    peak = max(scope.walk(), key=lambda node: node.density_sum)
+    peak = max(_from_the_title_on(scope), key=lambda node: node.density_sum)
     threshold = min(node.density for node in peak.path())
     main = _whole_passage(peak, scope)
     chosen = {main, *_further_parts(main, scope, threshold, _RIVAL_SHARE * peak.density_sum)}
@@ -127,9 +127,10 @@ def _drop_threads(body: Node) -> None:
     """Drop series of boxed texts, such as comments and teasers, that follow a title with its own paragraphs."""
     nodes = _count(body)
     story = next((node.parent for node in nodes if node.tag == "h1"), body)
-    paragraphs = [child.chars for child in story.children if child.tag == "p"]
-    if len(paragraphs) > 1 and sum(paragraphs) >= _STORY_CHARS:
-        later = set(nodes[nodes.index(story) :]) - set(story.walk())
+    paragraphs = [child for child in story.children if child.tag == "p"]
+    if len(paragraphs) > 1 and sum(paragraph.chars for paragraph in paragraphs) >= _STORY_CHARS:
+        own_lists = {node for node in story.walk() if node.tag not in CONTAINERS}
+        later = set(nodes[nodes.index(paragraphs[-1]) :]) - own_lists
         if threads := {node for node in later if _is_thread(node)}:
             _drop(body, threads.__contains__)
 
@@ -147,10 +148,18 @@ def _declared_content(body: Node) -> Node:
     return next((found[0] for found in choices if len(found) == 1), body)
 
 
+def _from_the_title_on(scope: Node) -> list[Node]:
+    """The nodes that hold the title or follow it, if any text does. What ends before the title is no article."""
+    nodes = list(scope.walk())
+    title = next((node for node in nodes if node.tag == "h1"), scope)
+    following = nodes[nodes.index(title) + sum(1 for _ in title.walk()) :]
+    return [*reversed(list(title.path())), *following] if any(node.chars for node in following) else nodes
+
+
 def _whole_passage(peak: Node, scope: Node) -> Node:
-    """The subtree that a peak stands for: its landmark, or else the container of it and its fellow paragraphs."""
+    """The subtree that a peak stands for: its article, or else the container of it and its fellow paragraphs."""
     landmark = next(node for node in peak.path() if node.tag == "article" or node is scope)
-    if landmark.parent:
+    if landmark.tag == "article":
         return landmark
     while not any(child.tag in TEXT_BLOCKS for child in peak.children):
         heavy = next((child for child in peak.children if 2 * child.chars > peak.chars and _is_container(child)), None)
@@ -162,18 +171,27 @@ def _whole_passage(peak: Node, scope: Node) -> Node:
 
 def _further_parts(main: Node, scope: Node, threshold: float, rival_sum: float) -> Iterator[Node]:
     """The subtrees beside the path to the body that continue the main one, and its title."""
+    eligible, lacks_title = set(_from_the_title_on(scope)), all(node.tag != "h1" for node in main.walk())
 
     def continues(node: Node) -> bool:
         if node.parent is main.parent and _is_marked_up_alike(node, main):
             return True
+        # Within a page's declared main region, only boxes have to prove themselves.
+        if scope.parent and (node.tag != "div" or (node.density >= threshold and not node.link_chars)):
+            return True
         return node.density >= threshold and max(below.density_sum for below in node.walk()) >= rival_sum
 
+    def introduces(node: Node) -> bool:
+        titles = HEADINGS if node.parent is main.parent else ("h1",)
+        is_title = node.tag in titles or (node.parent.parent and any(child.tag == "h1" for child in node.children))
+        return lacks_title and is_title and 2 * node.link_chars < node.chars
+
     for on_path in takewhile(lambda node: node is not scope, main.path()):
-        siblings, titles = on_path.parent.children, HEADINGS if on_path is main else ("h1",)
+        siblings = on_path.parent.children
         place = siblings.index(on_path)
-        yield from (node for node in siblings[:place] if node.tag in titles and node.chars > node.link_chars)
+        yield from filter(introduces, siblings[:place])
         if main.tag != "article":
-            yield from filter(continues, siblings[:place] + siblings[place + 1 :])
+            yield from (node for node in siblings if node is not on_path and node in eligible and continues(node))
 
 
 def _drop(body: Node, is_unwanted: Callable[[Node], bool]) -> None:

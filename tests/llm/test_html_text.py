@@ -26,7 +26,7 @@ LAYOUTS = {
     "long comments": f"<div>{ARTICLE}</div><div id=comments><p>{OTHER}</p>{REMARKS}</div>",
     "unnamed comments": f"<div><div>{ARTICLE}</div><div><h3>Replies</h3>{REMARKS}</div></div>",
     "unnamed plain comments": f"<div>{ARTICLE}</div><div>{f'<div><p>{OTHER}</p></div>' * 6}</div>",
-    "comments as articles": f"<article>{ARTICLE}<section>{f'<article><p>{OTHER}</p></article>' * 5}</section></article>",
+    "nested articles": f"<article>{ARTICLE}<section>{f'<article><p>{OTHER}</p></article>' * 5}</section></article>",
     "teasers": f"<article><h2><a href=/1>Other</a></h2><p>Teaser</p></article><div>{ARTICLE}</div>",
     "title outside": f"<div>{LINKS}</div><div><h1>{TITLE}</h1><div>{STORY}</div></div><div>Imprint</div>",
     "split by an advert": f"""<div><div class=part><h1>{TITLE}</h1><p>{FIRST}</p><p>Short.</p></div>
@@ -34,10 +34,15 @@ LAYOUTS = {
     "sections": f"""<nav>{LINKS}</nav><main><h1>{TITLE}</h1><p>{FIRST}</p><section><p>Short.</p></section>
         <section><p>{SECOND}</p><p>{THIRD}</p></section></main>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td colspan=2>Imprint</table>",
-    "line breaks": f"<div>{LINKS}</div><div><b>{TITLE}</b><br>{FIRST}<br>Short.<br>{SECOND}<br>{THIRD}</div><div>Bye</div>",
+    "line breaks": f"{LINKS}<div><b>{TITLE}</b><br>{FIRST}<br>Short.<br>{SECOND}<br>{THIRD}</div><div>Bye</div>",
     "divs as paragraphs": f"{LINKS}<div>{ARTICLE.replace('p>', 'div>')}</div><div>Imprint</div>",
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{ARTICLE}<form>Mail <input></form></div></form>",
     "link list inside": f"<article>{ARTICLE}{LINKS}<p hidden>Secret</p><p style='display: none'>Secret</p></article>",
+    "comments inside": f"<article>{ARTICLE}<div><h3>Replies</h3>{REMARKS}</div></article>",
+    "box in the main region": f"<main><div>{ARTICLE}</div><div><p>About us</p><a href=/more>More</a></div></main>",
+    "title in a box": f"<div><div><h1>{TITLE}</h1></div><div>{STORY}</div></div><div>Imprint</div>",
+    "long notice first": f"<div>{f'<p>{OTHER}</p>' * 4}</div><div>{ARTICLE}</div>",
+    "site name as a heading": f"<div><div><h1>Site</h1>All the news</div><div>{ARTICLE}</div></div>",
     "bare": ARTICLE,
 }
 
@@ -52,7 +57,7 @@ def test_the_article_is_found_in_any_layout(layout):
     "html, text",
     [
         ("<p>a &amp; b &lt;i&gt; &#233;&#x1F600;&nbsp;&eacute; &amp;amp;</p>", "a & b <i> é😀 é &amp;"),
-        ("<div><p> in<b>li</b>ne\n\t<a href=x>link</a>,<br>next<p><b>open<p>last</div></i>", "inline link, next open last"),
+        ("<div><p> in<b>li</b>ne\n\t<a href=x>link</a>,<br>an<p><b>open<p>end</div></i>", "inline link, an open end"),
         ("<article><p>a<!-- no --><![if x]><![odd]>b</p><ul><li>one<li>two</ul></article>", "ab one two"),
         ("<article><pre><code><span class=comment># why</span></code></pre></article>", "# why"),
         ("<article><h2 id=social-life>Social life</h2><p>Text</p></article>", "Social life Text"),
