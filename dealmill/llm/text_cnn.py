@@ -93,9 +93,9 @@ class TextCNN:
 
 def fit_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 20, max_steps: int = 400) -> TextCNN:
     """Fit on the ``hashed_words`` of texts with labels 0 and 1. The same examples give the same network."""
-    counts = np.zeros((2, BUCKETS), np.float32)
-    for words, label in zip(texts, labels):
-        counts[label, words] += 1
+    counts, tallies = np.zeros((2, BUCKETS), np.float32), [_distinct_words_by_bucket(words) for words in texts]
+    for (used, tally), label in zip(tallies, labels):
+        counts[label, used] += tally
     prior = (counts.sum(axis=1) + 1) / (counts.sum() + 2) * _PRIOR_TEXTS
 
     def log_odds(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
@@ -106,9 +106,12 @@ def fit_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 20, m
     dense = Adam([network.filters, network.filter_bias, network.output], rate=0.02)
     for batch in minibatches(random, len(texts), 32, epochs, max_steps):
         steps = []
-        for words, label in ((texts[number], int(labels[number])) for number in batch):
+        for number in batch:
+            words, label, (used, tally) = texts[number], int(labels[number]), tallies[number]
             # A text's own counts are left out, so that it looks the way an unseen one will.
-            others = log_odds(counts[0].take(words) - (1 - label), counts[1].take(words) - label)
+            counts[label, used] -= tally
+            others = log_odds(*counts.take(words, axis=1))
+            counts[label, used] += tally
             gradients, (buckets, by_embedding) = network.gradients(words, others, label)
             np.subtract.at(network.embeddings, buckets, 0.02 * by_embedding)
             steps.append(gradients)
@@ -116,6 +119,13 @@ def fit_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 20, m
     return network
 
 
+def _distinct_words_by_bucket(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeating a word adds no evidence, but using several words of one stem does."""
+    _, first_uses = np.unique(words[:, 0], return_index=True)
+    buckets, counts = np.unique(words[first_uses], return_counts=True)
+    return buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _untrained(random: np.random.Generator, log_odds: np.ndarray) -> TextCNN:
     """A network whose filters begin by responding to high log-odds, and that takes a text for negative."""
     filters = random.normal(0, 0.1, _TAPS.shape)
