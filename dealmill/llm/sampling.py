@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealmill.llm.batches import valid_text
 from dealmill.llm.documents import uniform_draw
 from dealmill.operators.joins import lookup
+from dealmill.sources.literals import literal_table
 from dealmill.sources.scratch import pin, scratch_scope
 
 
@@ -38,12 +39,13 @@ def collect_examples(sample: DataFrame, limit: SampleLimit) -> pa.Table:
     pairs = sample.groupBy(valid_text("text").alias("text"), "label").agg(F.min("rank").alias("rank"))
     in_order = ["rank", "example"]
     with scratch_scope(sample.sparkSession):
-        examples = pin(pairs.withColumn("example", F.xxhash64("text", "label")).orderBy(in_order).limit(limit.rows))
-        room, too_long = limit.text_bytes, []
-        for _, example, size in sorted(examples.select(*in_order, F.octet_length("text")).collect()):
+        examples = pin(pairs.withColumn("example", F.xxhash64("text", "label")))
+        sizes = examples.select(*in_order, F.octet_length("text")).orderBy(in_order).limit(limit.rows)
+        room, chosen = limit.text_bytes, []
+        for _, example, size in sizes.collect():
             if size <= room:
                 room -= size
-            else:
-                too_long.append(example)
-        fitting = examples.where(~F.col("example").isin(too_long)).toArrow()
+                chosen.append((example,))
+        wanted = F.broadcast(literal_table(sample.sparkSession, "example bigint", chosen))
+        fitting = examples.join(wanted, "example", "left_semi").toArrow()
     return fitting.sort_by([(name, "ascending") for name in in_order]).select(["text", "label"])
