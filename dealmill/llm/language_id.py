@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguity_margin:
     def identify(texts: pa.Array) -> list[tuple]:
         return [shared.value.identify(text, ambiguity_margin) for text in texts.to_pylist()]
 
-    return with_fields(docs, map_texts(docs.sparkSession, identify, "lang_pred string, score double, ambiguous boolean"))
+    verdict = map_texts(docs.sparkSession, identify, "lang_pred string, score double, ambiguous boolean")
+    return with_fields(docs, verdict)
 
 
 def fit_codes(examples: Sequence[tuple[str, str]], epochs: int = 30, max_steps: int = 400) -> LanguageModel:

@@ -10,7 +10,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def minibatches(random: np.random.Generator, examples: int, size: int, epochs: int, most: int) -> Iterator[np.ndarray]:
-    """The examples' numbers, shuffled for each epoch, in batches. Only whole epochs are cut, beyond ``most`` batches."""
+    """Shuffled batches of the examples' numbers, for as many whole epochs as fit in ``most``, and at least one."""
     per_epoch = -(-examples // size)
     for _ in range(min(epochs, max(1, most // per_epoch)) if examples else 0):
         yield from np.array_split(random.permutation(examples), per_epoch)

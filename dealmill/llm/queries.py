@@ -65,7 +65,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    docs, vocabulary = read_for_all_cores(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     return packing.pack_documents(docs, vocabulary, PACKING_END_ID, with_ids=False)
 
 

@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\r\n\x0b\x0c"),
         (4, "two Words"),
-        (5, "ÉCOLE école İstanbul 😀   日本語\0nul <|endoftext|> it's 1,234.5 é."),
+        (5, "ÉCOLE école\xa0İstanbul 😀 \u2028 日本語\0nul <|endoftext|> it's 1,234.5 é."),
         (6, prose(60, 60)),
         (6, prose(60, 60)),
         (7, prose(61, 70)),

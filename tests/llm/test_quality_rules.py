@@ -55,7 +55,7 @@ def test_selectivity_and_cost_are_measured(spark):
 
 def test_a_rejected_text_never_reaches_a_later_rule(spark):
     empty = Rule("empty", ("n_words",), lambda words: words == 0)
-    fragile = Rule("fragile", ("word_chars",), lambda chars: F.when(chars == 0, F.raise_error("reached")) | F.lit(False))
+    fragile = Rule("fragile", ("word_chars",), lambda chars: F.isnotnull(F.assert_true(chars > 0)))
     judged = apply_cascade(documents(spark, [(1, None), (2, "word")]).repartition(1), [empty, fragile])
     assert values(judged, "doc_id", "rejected_by") == [(1, "empty"), (2, None)]
 

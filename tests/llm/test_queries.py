@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dealmill.llm import queries, statements
+from dealmill.llm.__main__ import main
 from tests.llm import brute_force
 from tests.support import assert_same_rows, values
 
@@ -38,7 +39,8 @@ def test_a_query_matches_its_sql(spark, datasets, query, sql):
 
 
 def test_fingerprints_are_written_in_hexadecimal_with_their_groups(spark, datasets):
-    prints = {doc_id: brute_force.simhash(text) for doc_id, text in given(datasets["tiny"], "documents", "doc_id", "text")}
+    docs = given(datasets["tiny"], "documents", "doc_id", "text")
+    prints = {doc_id: brute_force.simhash(text) for doc_id, text in docs}
     groups = [[n for n in prints if prints[n] in group] for group in brute_force.close_groups(prints.values(), 2)]
     expected = [(doc_id, f"{prints[doc_id]:016x}", group[0]) for group in groups for doc_id in group]
     assert values(queries.simhash_groups(spark, datasets["tiny"])) == sorted(expected)
@@ -57,11 +59,12 @@ def test_documents_are_packed_into_hardly_more_sequences_than_they_must(spark, d
     assert len(set(sequences)) <= math.ceil(sum(lengths) / 4096) + 1
 
 
-def test_stored_tokens_have_the_library_s_checksums(spark, datasets):
+def test_stored_tokens_have_the_library_s_checksums(spark, datasets, tmp_path):
     ids, texts = zip(*given(datasets["tiny"], "documents", "doc_id", "text"))
     encoded = brute_force.token_ids(queries.tokenizer_file(queries.STORE_TOKENIZER), texts, queries.STORE_END_ID)
     expected = zip(ids, accumulate(map(len, encoded), initial=0), map(len, encoded), map(brute_force.checksum, encoded))
-    assert values(queries.stored_tokens(spark, datasets["tiny"])) == list(expected)
+    main(["stored_tokens", "--data", datasets["tiny"], "--location", f"{tmp_path}/store", "--out", f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out")) == list(expected)
 
 
 def test_each_page_gives_the_text_of_its_article(spark, datasets):
