@@ -5,12 +5,14 @@ tables. All but the last return the columns of ``documents`` and no others. Null
 ``lang``, ``source`` and ``n_chars`` decide nothing, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.llm import decontamination, line_dedup, packing, quality_rules, queries, simhash
 from dealmill.llm.documents import WORD
-from dealmill.sources.scratch import frees_scratch
+from dealmill.sources.scratch import pin_result
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = queries.read_for_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = frees_scratch(stage)(spark, docs, sf_dir)
+        docs = pin_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
