@@ -98,7 +98,8 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self._current.children.append(Node(TEXT, self._current, text=data))
+        if self._current.tag not in ("script", "style"):
+            self._current.children.append(Node(TEXT, self._current, text=data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Take ``<![...]>`` for a comment, as browsers do. The base class raises an error on unknown keywords."""

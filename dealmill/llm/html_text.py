@@ -97,6 +97,7 @@ def _drop_declared_boilerplate(body: Node) -> None:
     in_landmark = _downwards(nodes, _is_landmark)
     around_title = _upwards(nodes, lambda node: node.tag == "h1")
     around_main = _upwards(nodes, lambda node: node.tag == "main" or (node in around_title and _is_landmark(node)))
+    around_paragraph = _upwards(nodes, lambda node: node.tag == "p")
     in_titled_article = _downwards(nodes, lambda node: node.tag == "article" and node in around_title)
 
     def is_boilerplate(node: Node) -> bool:
@@ -117,7 +118,8 @@ def _drop_declared_boilerplate(body: Node) -> None:
         if node.tag == "header" or ("header" in names and not is_most_of_page):
             return node not in in_landmark and not names & {"article", "entry", "post"}
         # A layout's wrapper can be a form, or have a name like "with-sidebar".
-        is_wrapper = node in around_title and is_most_of_page
+        may_wrap = node.tag == "form" or names & {"with", "has", "no"} or node in around_title
+        is_wrapper = (may_wrap and is_most_of_page) or (node in around_title and node in around_paragraph)
         return (node.tag == "form" or bool(names & _SURROUNDING_WORDS)) and not is_wrapper
 
     _drop(body, is_boilerplate)

@@ -43,6 +43,7 @@ LAYOUTS = {
     "title in a box": f"<div><div><h1>{TITLE}</h1></div><div>{STORY}</div></div><div>Imprint</div>",
     "long notice first": f"<div>{f'<p>{OTHER}</p>' * 4}</div><div>{ARTICLE}</div>",
     "site name as a heading": f"<div><div><h1>Site</h1>All the news</div><div>{ARTICLE}</div></div>",
+    "form and a long script": f"<form>{LINKS}<div><h2>{TITLE}</h2>{STORY}</div></form><script>{OTHER * 9}</script>",
     "bare": ARTICLE,
 }
 
