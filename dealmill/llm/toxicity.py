@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.llm.batches import chunks, map_texts
+from dealmill.llm.batches import CHUNK_BYTES, chunks, map_texts
 from dealmill.llm.sampling import SampleLimit, balanced_sample, collect_examples
 from dealmill.llm.text_cnn import TextCNN, fit_cnn, hashed_words
 from dealmill.operators.joins import lookup
@@ -20,7 +20,8 @@ DEFAULT_THRESHOLD = 0.3
 MIN_CALIBRATION_ROWS = 10
 THRESHOLD_STEPS = 100
 
-_CHUNK_BYTES = 4 << 20
+# Each distinct word of a chunk is hashed once, so scoring takes larger chunks than usual.
+_SCORING_CHUNK_BYTES = 4 << 20
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, limit: SampleLimit = TRAINING_SAMPLE) -> DataFrame:
@@ -46,7 +47,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: SampleLimit = TRAINI
     chosen = F.broadcast(balanced_sample(labels, "doc_id", limit.rows))
     examples = collect_examples(docs.select("doc_id", "text").join(chosen, "doc_id"), limit)
     texts = examples["text"].combine_chunks()
-    words = [text for chunk in chunks(texts, _CHUNK_BYTES) for text in hashed_words(texts[chunk])]
+    words = [text for chunk in chunks(texts, CHUNK_BYTES) for text in hashed_words(texts[chunk])]
     return fit_cnn(words, examples["label"].to_numpy())
 
 
@@ -57,7 +58,7 @@ def toxicity_score(spark: SparkSession, network: TextCNN) -> Column:
     def probabilities(texts: pa.Array) -> list[float]:
         return [shared.value.probability(words) for words in hashed_words(texts)]
 
-    return map_texts(spark, probabilities, "double", chunk_bytes=_CHUNK_BYTES)
+    return map_texts(spark, probabilities, "double", chunk_bytes=_SCORING_CHUNK_BYTES)
 
 
 def calibrate_thresholds(scored: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS) -> DataFrame:
