@@ -1,7 +1,7 @@
 """Rule-based quality filtering as a short-circuit cascade, made of built-in Spark expressions only.
 
-Each rule is timed and counted on a sample. The rules then become the branches of one ``CASE``, with
-the most rejections per unit of time first, so a costly rule sees only what the others let through.
+Each rule is timed and counted on a sample. The rules then become nested ``CASE`` branches, with the
+most rejections per unit of time first, so a costly rule sees only what the others let through.
 """
 
 from collections.abc import Callable, Sequence
@@ -132,11 +132,22 @@ def cascade_order(estimates: Sequence[RuleEstimate]) -> list[Rule]:
 
 
 def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
-    """Add ``rejected_by``, the first of ``rules`` to reject a text, and ``kept``. Later rules don't run."""
+    """Add ``rejected_by``, the first of ``rules`` to reject a text, and ``kept``.
+
+    Later rules don't run. A measure is computed once, when the first rule that needs it is reached.
+    """
+
+    def first_to_reject(rules: Sequence[Rule], known: dict[str, Column]) -> Column:
+        if not rules:
+            return F.lit(None).cast("string")
+        rule, *later = rules
+        if name := next((name for name in rule.measures if name not in known), None):
+            return once(measure(name, text), lambda value: first_to_reject(rules, {**known, name: value}))
+        rejects = rule.rejects(*(known[name] for name in rule.measures))
+        return F.when(rejects, rule.name).otherwise(first_to_reject(later, known))
+
     text = or_empty("text")
-    cascade = F.when(F.lit(False), F.lit(None).cast("string"))
-    for rule in rules:
-        cascade = cascade.when(rule.on_text(text, report), rule.name)
+    cascade = first_to_reject(rules, {name: F.col(name) for name in report})
     measured = docs.withColumns({name: measure(name, text) for name in report})
     return measured.withColumn("rejected_by", cascade).withColumn("kept", F.col("rejected_by").isNull())
 
