@@ -22,7 +22,7 @@ from dealmill.llm.documents import document_key, keyed_rows
 from dealmill.operators.components import connected_components
 from dealmill.operators.joins import among, lookup, not_among, splittable_join
 from dealmill.operators.ranking import first_per_key
-from dealmill.sources.scratch import pin
+from dealmill.sources.scratch import pin, pin_result
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -56,11 +56,19 @@ def drop_near_duplicates(
 
     The lowest id stays, and a null id only if the group has no other. Ties go by the rows' hashes.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("document") == F.col("leader")).select("document").distinct()
-    # Repeated rows are thinned out ahead of the one shuffle of the texts, which the join then reuses.
-    single_rows = first_per_key(keyed_rows(docs), ["document"], [F.xxhash64(F.col("row").cast("string"))])
-    return single_rows.join(leaders, "document", "left_semi").select("row.*")
+
+    def followers_and_repeats() -> DataFrame:
+        leads = (F.col("document") == F.col("leader")).alias("leads")
+        copies = _with_leaders(docs, shingle_words, max_distance).groupBy("document", leads).count()
+        return copies.where(~F.col("leads") | (F.col("count") > 1))
+
+    # Once their size is known, few exceptions are broadcast and the texts stay where they are.
+    rows, exceptions = keyed_rows(docs), pin_result(docs.sparkSession, followers_and_repeats)
+    kept, repeated_leaders = not_among(rows, exceptions, ["document"]), exceptions.where("leads")
+    if not repeated_leaders.isEmpty():
+        repeats = among(rows, repeated_leaders, ["document"])
+        kept = kept.union(first_per_key(repeats, ["document"], [F.xxhash64(F.col("row").cast("string"))]))
+    return kept.select("row.*")
 
 
 def fingerprint(spark: SparkSession, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -100,7 +108,8 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``document`` key and ``fingerprint``, and the first document of its group as ``leader``."""
-    signed = pin(docs.select(*named(document=document_key(), fingerprint=fingerprint(docs.sparkSession, shingle_words))))
+    signature = fingerprint(docs.sparkSession, shingle_words)
+    signed = pin(docs.select(*named(document=document_key(), fingerprint=signature)))
     roots = connected_components(close_links(signed, max_distance)).withColumnRenamed("node", "fingerprint")
     grouped = lookup(signed, roots, "fingerprint").withColumn("component", F.coalesce("component", "fingerprint"))
     return lookup(grouped, grouped.groupBy("component").agg(F.min("document").alias("leader")), "component")
