@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from dealmill.llm.batches import chunks, cut_bytes, ship_package, utf8_bytes, valid_text
 
+_IDS = pa.list_(pa.int32())
 _CHUNK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
 # The library's encodings take a hundred times the memory of their text.
@@ -38,6 +40,8 @@ _WORD_SPLITTERS = (
     },
 )
 _BYTE_MAPPERS = ({"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},)
+# Those steps spell a word of these letters one letter at a time, and never split it.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def tokenize(
@@ -99,6 +103,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self.is_wordwise = _is_wordwise(json.loads(definition))
+        self._spelling = self._plain_spelling() if self.is_wordwise else {}
         self._remembered = self._table_of(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -113,17 +118,36 @@ class Encoder:
         known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
         new = self._table_of(words.filter(pc.invert(pc.is_in(words, known["word"]))))
         needed = pa.concat_tables([known, new])
+        # When room runs out, the words met first stay, since most of the common ones are among them.
         has_room = self._remembered.nbytes < _REMEMBERED_BYTES
-        self._remembered = (pa.concat_tables([self._remembered, new]) if has_room else needed).combine_chunks()
+        staying = self._remembered if has_room else self._remembered[: len(self._remembered) // 2]
+        self._remembered = pa.concat_tables([staying, new]).combine_chunks()
         return needed["ids"].take(pc.index_in(words, needed["word"])).combine_chunks()
 
     def _table_of(self, words: pa.Array) -> pa.Table:
-        return pa.table({"word": words, "ids": self._ask_library(words)})
+        """The ids of new words. Plain ones go straight to the tokenizer's model, which takes a third of the time."""
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_PLAIN_LETTERS}]+$")
+        plain, others, model = words.filter(is_plain), words.filter(pc.invert(is_plain)), self._tokenizer.model
+        spelled = (word.translate(self._spelling) for word in plain.to_numpy(zero_copy_only=False))
+        ids = pa.array(([token.id for token in model.tokenize(word)] for word in spelled), _IDS, size=len(plain))
+        columns = {"word": [plain, others], "ids": [ids, self._ask_library(others)]}
+        return pa.table({name: pa.concat_arrays(parts) for name, parts in columns.items()})
+
+    def _plain_spelling(self) -> dict[int, str]:
+        """What the tokenizer's own steps make of each plain letter, and of a space before one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            ((piece, _),) = splitter.pre_tokenize_str(text if normalizer is None else normalizer.normalize_str(text))
+            return piece
+
+        letters = {ord(letter): spelled(letter) for letter in _PLAIN_LETTERS}
+        return {**letters, ord(" "): spelled(" a").removesuffix("a")}
 
     def _ask_library(self, texts: pa.Array) -> pa.Array:
         def encoded(chunk: slice) -> pa.Array:
             encodings = self._tokenizer.encode_batch_fast(texts[chunk].to_pylist(), add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+            return pa.array([encoding.ids for encoding in encodings], _IDS)
 
         return pa.concat_arrays([encoded(chunk) for chunk in chunks(texts, _LIBRARY_CHUNK_BYTES)])
 
@@ -138,14 +162,20 @@ def _worker_encoder(definition: str) -> Encoder:
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut where every splitter in ``_WORD_SPLITTERS`` does, and say between which cuts each text lies."""
     data, bounds = utf8_bytes(texts)
-    before, after = data[:-1], data[1:]
-    follows_visible = (before > ord(" ")) & (before < 0x7F)
-    # No two-byte character from U+00C0 on is white space.
-    follows_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)
-    follows_letter = (before >= ord("a")) & (before <= ord("z"))
+    is_ascii, is_break = data < 0x80, data == ord("\n")
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # The letters from U+00C0 to U+00FF are two bytes that begin with C3. Only the signs × and ÷ lie among them.
+    accented = np.flatnonzero(data == 0xC3)
+    accented = accented[~np.isin(data[accented + 1], (0x97, 0xB7))]
+    is_letter[accented] = is_letter[accented + 1] = True
+    is_visible = is_letter | (is_ascii & (data > ord(" ")))
+    # No other two-byte character from there on is white space either.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = follows_visible & ((after == ord(" ")) | (after == ord("\n")))
-    is_cut[1:-1] |= follows_letter & ((after == ord(".")) | (after == ord(",")))
+    is_cut[1:-1] = is_visible[:-1] & (is_break | (data == ord(" ")))[1:]
+    is_cut[1:-1] |= is_letter[:-1] & (is_ascii & ~is_letter)[1:]
+    is_cut[2:-1] |= is_visible[:-2] & is_break[1:-1] & is_letter[2:]
     is_cut[bounds] = True
     starts = np.flatnonzero(is_cut[:-1])
     return cut_bytes(data, starts), np.searchsorted(starts, bounds)

@@ -12,7 +12,7 @@ from tests.llm import brute_force
 
 # Whatever could make a word's tokens depend on its neighbours.
 PIECES = [
-    *"ab zsé.,'\n\r\t!1ΣİÅ×̸́ \u0085 ​\x1c\0😀日",
+    *"ab zsZéÉßÿµ.,'\n\r\t!1ΣİÅ×😀日\u0301\u0338\xa0\x85\u2028\u200b\x1c\0",
     *("  ", "'s", "'ll", "<|endoftext|>", "the", ". ", "\n\n"),
 ]
 
