@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.llm.documents import WHITE_SPACE, document_key, keyed_rows, once, word_count
 from dealmill.operators.joins import among, splittable_join
-from dealmill.sources.scratch import pin
+from dealmill.sources.scratch import pin, pin_result
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,13 @@ def remove_repeated_runs(docs: DataFrame, minimum: MinimumRun = MinimumRun()) ->
     Null ids come last, texts that share an id are ordered by their hashes, and a repeated row is one
     document whose rows all get the same result. An empty table gives no rows.
     """
-    lines = repeated_runs(docs, minimum).select("document", F.explode(F.sequence("first_line", "last_line")))
-    removals = lines.groupBy("document").agg(F.sort_array(F.collect_set("col")).alias("removed"))
+
+    def removed_lines() -> DataFrame:
+        lines = repeated_runs(docs, minimum).withColumn("line", F.explode(F.sequence("first_line", "last_line")))
+        return lines.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+
+    # Lists of line numbers are far larger in memory than stored, so their size on disk mustn't invite a broadcast.
+    removals = pin_result(docs.sparkSession, removed_lines).hint("merge")
     row, removed = F.col("row"), F.col("removed")
     text = F.when(removed.isNull(), row["text"]).otherwise(_without_lines(row["text"], removed))
     edited = row.withField("text", text).withField("removed_lines", F.coalesce(removed, F.array()))
