@@ -1,7 +1,9 @@
 """Evaluating rules.
 
-The checked columns are stacked as (rule number, value) rows, so all rules of one kind share a single
-plan and the number of shuffles doesn't grow with the number of rules.
+The checked columns are stacked as numbered values, so the number of shuffles doesn't grow with the
+number of rules. The report needs only counts: it scans each table once, and tallies every value of a key
+together with the references to it, without a join. The list of violations keeps the rows apart instead,
+so that the many failures of one value never have to come from a single task.
 """
 
 import logging
@@ -27,14 +29,8 @@ def check_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES)
     A failure is a row with a null, a value that occurs more than once, or a row whose parent is missing.
     """
     checked = _CheckedValues(tables, rules)
-    one = F.lit(1).alias("count")
-    failures = [
-        checked.spark.range(0, len(rules), 1, 1).select(*named(number=F.col("id").cast("int"), count=F.lit(0))),
-        checked.nulls().select("number", one),
-        checked.repeats().select("number", one),
-        checked.without_parent(checked.children().groupBy(*_VALUE_OF_RULE).count()).select("number", "count"),
-    ]
-    totals = union_all(failures).groupBy("number").agg(F.sum("count").alias("failures"))
+    zeros = checked.spark.range(0, len(rules), 1, 1).select(*named(number=F.col("id").cast("int"), count=F.lit(0)))
+    totals = zeros.unionByName(checked.failure_counts()).groupBy("number").agg(F.sum("count").alias("failures"))
     failed = F.col("failures") > 0
     return totals.select(*_rule_columns(rules), "failures", *named(should_warn=failed, should_error=failed))
 
@@ -66,13 +62,33 @@ class _CheckedValues:
 
     def __init__(self, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> None:
         self._rules = dict(enumerate(rules))
-        self._parents = {number: (rule.parent, rule.parent_column) for number, rule in enumerate(rules) if rule.parent}
+        self._parents = {number: _key_of(rule) for number, rule in enumerate(rules) if rule.kind == RELATIONSHIPS}
         columns = {(rule.table, rule.column) for rule in rules} | set(self._parents.values())
         self._tables = {name: tables[name] for name in {table for table, _ in columns}}
         types = (None if "," in column else self._tables[table].schema[column].dataType for table, column in columns)
         self._type = "bigint" if all(isinstance(found, IntegralType) for found in types) else "string"
         self.spark = self._tables[rules[0].table].sparkSession
 
+    def failure_counts(self) -> DataFrame:
+        """For each value that may break a rule: the ``count`` of its failures under each rule ``number``."""
+        references: dict[tuple[str, str], list[int]] = {_key_of(rule): [] for rule in self._rules.values()}
+        for number, parent in self._parents.items():
+            references[parent].append(number)
+        is_null, rows = F.col("bad_value").isNull(), F.col("rows")
+
+        def failures(number: int, rule: Rule) -> Column:
+            if rule.kind == NOT_NULL:
+                fails, count = is_null, rows[0]
+            elif rule.kind == UNIQUE:
+                fails, count = ~is_null & (rows[0] > 1), F.lit(1).cast("long")
+            else:
+                fails, count = ~is_null & (rows[0] == 0), rows[1 + references[_key_of(rule)].index(number)]
+            applies = F.col("key") == list(references).index(_key_of(rule))
+            return F.struct(*named(number=F.lit(number), count=F.when(applies & fails, count)))
+
+        suspects = self._tallies(references).where(is_null | (rows[0] != 1))
+        return suspects.select(F.inline(F.array(*(failures(number, rule) for number, rule in self._rules.items()))))
+
     def nulls(self) -> DataFrame:
         return self._of_kind(NOT_NULL).where(F.col("bad_value").isNull())
 
@@ -85,6 +101,21 @@ class _CheckedValues:
     def without_parent(self, children: DataFrame) -> DataFrame:
         return not_among(children, self._stacked(self._parents).distinct(), _VALUE_OF_RULE)
 
+    def _tallies(self, references: Mapping[tuple[str, str], Sequence[int]]) -> DataFrame:
+        """Per ``key`` and value, its ``rows``: those in the key's own column, then those of each referring rule."""
+        compared = {_key_of(rule) for rule in self._rules.values() if rule.kind != NOT_NULL}
+        entries: dict[str, list[Column]] = {table: [] for table in sorted(self._tables)}
+        for key, (own, numbers) in enumerate(references.items()):
+            referring = [(self._rules[number].table, self._rules[number].column) for number in numbers]
+            for place, (table, column) in enumerate([own, *referring]):
+                value = _value(column).cast(self._type)
+                fields = named(key=F.lit(key), place=F.lit(place), bad_value=value, is_compared=F.lit(own in compared))
+                entries[table].append(F.struct(*fields))
+        stacked = union_all(self._tables[table].select(F.inline(F.array(*found))) for table, found in entries.items())
+        places = range(1 + max(map(len, references.values())))
+        rows = F.array(*(F.count_if(F.col("place") == place) for place in places))
+        return stacked.where("is_compared OR bad_value IS NULL").groupBy("key", "bad_value").agg(rows.alias("rows"))
+
     def _of_kind(self, kind: str) -> DataFrame:
         chosen = {number: (rule.table, rule.column) for number, rule in self._rules.items() if rule.kind == kind}
         return self._stacked(chosen)
@@ -98,6 +129,11 @@ class _CheckedValues:
         )
 
 
+def _key_of(rule: Rule) -> tuple[str, str]:
+    """The table and column whose values decide a rule: the parent's for a relationship, otherwise its own."""
+    return (rule.parent, rule.parent_column) if rule.kind == RELATIONSHIPS else (rule.table, rule.column)
+
+
 def _value(columns: str) -> Column:
     """One column, or several as one text that is null if any of them is."""
     if "," not in columns:

@@ -11,6 +11,7 @@ from dealmill.models.snapshot import MARTS, Snapshot
 from dealmill.outreach import context
 from dealmill.outreach import queries as outreach
 from dealmill.plain_sql import statement
+from dealmill.quality import queries as quality
 from dealmill.reports import queries as reports
 from dealmill.session import session_settings
 from tests.support import assert_matches_sql
@@ -49,6 +50,11 @@ def test_events_are_scanned_once_for_the_usage_mart(spark, datasets):
     assert planned(Snapshot.from_folder(spark, datasets["tiny"]).fct_product_usage).count("FileScan") == 2
 
 
+def test_the_quality_report_scans_each_feed_once_and_joins_nothing(spark, datasets):
+    plan = planned(quality.quality_report(spark, datasets["tiny"]))
+    assert plan.count("FileScan") == 12 and "Join" not in plan
+
+
 def test_the_funnel_scans_touches_once_and_spreads_leads_without_a_deal(spark, datasets):
     with session_settings(spark, NO_BROADCASTS):
         plan = planned(Snapshot.from_folder(spark, datasets["tiny"]).fct_funnel)

@@ -32,6 +32,19 @@ def test_repeats_count_by_value_but_nulls_and_orphans_by_row(spark):
     ]
 
 
+def test_references_to_one_key_are_counted_apart_even_within_its_own_table(spark):
+    staff = [(1, None, 7), (2, 1, 7), (3, 8, 2), (None, 8, 9), (None, None, 9)]
+    tables = {"staff": frame(spark, "id bigint, manager_id int, mentor_id bigint", staff)}
+    rules = [
+        Rule(RELATIONSHIPS, "staff", "manager_id", "staff", "id"),
+        Rule(RELATIONSHIPS, "staff", "mentor_id", "staff", "id"),
+        Rule(NOT_NULL, "staff", "manager_id"),
+        Rule(NOT_NULL, "staff", "mentor_id"),
+        Rule(UNIQUE, "staff", "manager_id"),
+    ]
+    assert list(count_failures(tables, rules).values()) == [2, 4, 2, 0, 1]
+
+
 def test_rules_can_be_about_text_columns(spark):
     tables = {"people": frame(spark, "id bigint, name string", [(1, "Ada"), (2, "Ada"), (3, "ada")])}
     rules = [Rule(UNIQUE, "people", "id"), Rule(UNIQUE, "people", "name")]
