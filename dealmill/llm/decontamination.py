@@ -26,6 +26,7 @@ SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 
 _MATCHES = "array<struct<start: long, length: long>>"
+_NO_WORD = -1
 
 
 def find_contamination(
@@ -76,6 +77,7 @@ class _TestSuffixes:
     item_ids: pa.Array
     vocabulary: pa.Array
     symbols: np.ndarray
+    previous: np.ndarray
     item: np.ndarray
     length: np.ndarray
     shortest_match: np.ndarray
@@ -85,10 +87,12 @@ class _TestSuffixes:
         words, bounds = folded_words(items["text"].combine_chunks())
         coded, sizes = words.dictionary_encode(), np.diff(bounds)
         item = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        symbols = coded.indices.to_numpy() + 1
         return cls(
             item_ids=items["item_id"].combine_chunks(),
             vocabulary=coded.dictionary,
-            symbols=coded.indices.to_numpy() + 1,
+            symbols=symbols,
+            previous=np.where(bounds[item] < np.arange(len(words)), np.roll(symbols, 1), _NO_WORD),
             item=item,
             length=(bounds[item + 1] - np.arange(len(words))).astype(np.int32),
             shortest_match=np.minimum(sizes, window).astype(np.int32)[item],
@@ -178,10 +182,14 @@ def _search_shard(texts: pa.Array, tests: _TestSuffixes) -> pa.Array:
 
 
 def _longest_matches(shard: SuffixArray, tests: _TestSuffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The length of the longest match that starts at each position, and the positions and items of all matches."""
+    """The length of the longest match found at each position, and the positions and items of those matches.
+
+    A suffix is given up once all its occurrences follow the word before it in its item, since they then
+    lie inside the matches of a longer suffix. So a copied item is followed once, not from every word.
+    """
     longest = np.zeros(len(shard.symbols), np.int64)
     positions, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    suffixes = np.arange(len(tests.symbols))
+    suffixes = np.flatnonzero(tests.length >= tests.shortest_match)
     low, high, depth = np.zeros_like(suffixes), np.full_like(suffixes, len(longest)), 0
     while len(suffixes):
         low, high = shard.narrow(low, high, depth, tests.symbols[suffixes + depth])
@@ -197,6 +205,7 @@ def _longest_matches(shard: SuffixArray, tests: _TestSuffixes) -> tuple[np.ndarr
             positions.append(shard.positions(first, end))
             items.append(np.repeat(item, end - first))
 
-        goes_on = occurs & (tests.length[suffixes] > depth)
+        goes_on = np.flatnonzero(occurs & (tests.length[suffixes] > depth))
+        goes_on = goes_on[~shard.all_follow(low[goes_on], high[goes_on], tests.previous[suffixes[goes_on]])]
         suffixes, low, high = suffixes[goes_on], low[goes_on], high[goes_on]
     return longest, np.concatenate(positions), np.concatenate(items)

@@ -12,6 +12,8 @@ class SuffixArray:
     def __init__(self, symbols: np.ndarray) -> None:
         self.symbols = symbols
         self.starts = _sorted_suffixes(symbols)
+        self._before = symbols[self.starts - 1]
+        self._changes_before = np.cumsum(np.diff(self._before, prepend=STOP) != 0, dtype=np.int32)
 
     def narrow(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
@@ -25,6 +27,10 @@ class SuffixArray:
         sizes = high - low
         return self.starts[np.arange(sizes.sum()) + np.repeat(high - np.cumsum(sizes), sizes)]
 
+    def all_follow(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Whether all suffixes of each range, which mustn't be empty, come right after ``symbol``."""
+        return (self._before[low] == symbol) & (self._changes_before[low] == self._changes_before[high - 1])
+
     def _first_not_below(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
         while (is_open := low < high).any():
             middle = (low + high) >> 1

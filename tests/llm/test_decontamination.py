@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from dealmill.llm import decontamination
 from dealmill.llm.decontamination import drop_contaminated, find_contamination
 from dealmill.llm.suffix_array import STOP, SuffixArray
 from tests.llm import brute_force
@@ -12,6 +14,11 @@ from tests.support import assert_same_rows, final_plan, frame, values
 BENCHMARK = "item_id bigint, text string"
 
 
+def search_one_shard(texts: list[str], items: list[str], window: int) -> list[dict]:
+    tests = decontamination._TestSuffixes.of(pa.table({"item_id": range(len(items)), "text": items}), window)
+    return decontamination._search_shard(pa.array(texts), tests).to_pylist()
+
+
 @pytest.mark.parametrize("weights", [(1, 5, 5), (1, 200, 1), (0, 1, 0)])
 def test_suffixes_are_sorted_up_to_their_first_stop(weights):
     symbols = [*random.Random(1).choices([STOP, 1, 2], weights, k=700), STOP]
@@ -50,6 +57,32 @@ def test_the_longest_matches_are_located_and_never_span_two_documents(spark):
     assert values(drop_contaminated(docs, benchmark), "doc_id") == [1, 2, 4]
 
 
+def test_overlapping_phrases_of_a_tiny_vocabulary_equal_brute_force():
+    chance = random.Random(3)
+    for _ in range(300):
+        letters, window = "abcd"[: chance.randint(1, 4)], chance.randint(1, 6)
+        texts, items = ([" ".join(chance.choices(letters, k=chance.randint(0, 25))) for _ in range(3)] for _ in "ab")
+        found = [
+            (row["n_words"], len({m["start"] + n for m in row["matches"] for n in range(m["length"])}), row["item_ids"])
+            for row in search_one_shard(texts, items, window)
+        ]
+        assert found == list(brute_force.contamination(texts, list(enumerate(items)), window=window))
+
+
+def test_the_work_for_a_copied_item_is_linear_in_its_length(monkeypatch):
+    searched, narrow = [], SuffixArray.narrow
+
+    def counted_narrow(shard, low, *others):
+        searched.append(len(low))
+        return narrow(shard, low, *others)
+
+    monkeypatch.setattr(SuffixArray, "narrow", counted_narrow)
+    item = prose(1, 3_000)
+    found = search_one_shard([f"one two {item} end", item], [item], window=13)
+    assert [row["matches"] for row in found] == [[{"start": 2, "length": 3_000}], [{"start": 0, "length": 3_000}]]
+    assert sum(searched) < 3 * 3_000
+
+
 def test_the_corpus_is_searched_once_and_never_shuffled(spark, datasets):
     docs, benchmark = (spark.read.parquet(f"{datasets['tiny']}/{name}.parquet") for name in ("documents", "benchmark"))
     for operator in (find_contamination, drop_contaminated):
