@@ -1,5 +1,6 @@
 """A page as a tree of nodes, built by the standard library's HTML parser. Nothing recurses, so any depth will do."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -24,6 +25,7 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_UNFINISHED_MARKUP = re.compile(r"<!--|<[a-zA-Z/!?][^>]*\Z")
 
 
 @dataclass(slots=True, eq=False)
@@ -59,10 +61,15 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The body of a page. References are decoded, omitted end tags implied and stray ones ignored."""
+    """The body of a page. References are decoded, omitted end tags implied and stray ones ignored.
+
+    As in browsers, a tag or comment that never ends takes the rest of the page with it.
+    """
     builder = _TreeBuilder()
     builder.feed(html)
-    builder.close()
+    # Closing would turn such a rest into text, and scan to its end again from every "<" in it.
+    if not _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.close()
     return builder.body
 
 

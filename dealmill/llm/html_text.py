@@ -20,16 +20,18 @@ from dealmill.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT, TEXT_BLOCKS, No
 
 # Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
 _NEVER_CONTENT = set(
-    "title script style noscript template svg canvas iframe object audio video "
-    "nav menu aside footer dialog button select textarea label".split()
+    "title script style noscript noembed noframes template svg canvas iframe object audio video "
+    "nav menu aside footer dialog button select datalist textarea label".split()
 )
 _SURROUNDING_ROLES = set("navigation menu menubar banner contentinfo complementary search dialog alertdialog".split())
 _SURROUNDING_WORDS = set(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot "
-    "sidebar side aside widget related recommended share sharing social ad ads advert adverts advertisement "
-    "advertising sponsor sponsored promo banner cookie cookies consent gdpr notice copyright popup modal "
-    "newsletter subscribe signup login comment comments commentlist replies reply respond responses".split()
+    "nav navbar navigation menu skip breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot "
+    "sidebar side aside widget related recommended share sharing social ad ads adbox adslot adunit advert adverts "
+    "advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice copyright popup "
+    "modal newsletter subscribe signup login comment comments commentlist replies reply respond responses".split()
 )
+# Class names that give a post's topics or settings, rather than say what kind of element it is.
+_POST_PROPERTIES = re.compile(r"(?<!\S)(?:(?:tag|category)-\S+|comments-(?:open|closed)\b)")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -102,11 +104,14 @@ def _drop_declared_boilerplate(body: Node) -> None:
 
     def is_boilerplate(node: Node) -> bool:
         given, is_most_of_page = node.attributes, 2 * node.chars > body.chars
-        if "hidden" in given or _INVISIBLE_STYLE.search(given.get("style") or ""):
+        if _is_invisible(node):
             return True
         if node in around_main:
             return False
-        if node.tag in _NEVER_CONTENT or given.get("role") in _SURROUNDING_ROLES:
+        if node.tag in _NEVER_CONTENT or _SURROUNDING_ROLES.intersection((given.get("role") or "").lower().split()):
+            return True
+        # While a dialog is open, the whole page behind it is hidden from screen readers too.
+        if given.get("aria-hidden") == "true" and not is_most_of_page:
             return True
         # By the HTML standard, an article within an article is a comment on it.
         if node.tag == "article" and node in in_titled_article:
@@ -114,17 +119,32 @@ def _drop_declared_boilerplate(body: Node) -> None:
         # Headings are named after their text, and the parts of highlighted code after their syntax.
         if node.tag in HEADINGS or node.parent.tag in ("code", "pre"):
             return False
-        names = _name_words(f"{given.get('class') or ''} {given.get('id') or ''}")
+        names = _names(node)
         if node.tag == "header" or ("header" in names and not is_most_of_page):
             return node not in in_landmark and not names & {"article", "entry", "post"}
-        # A layout's wrapper can be a form, or have a name like "with-sidebar".
-        may_wrap = node.tag == "form" or names & {"with", "has", "no"} or node in around_title
-        is_wrapper = (may_wrap and is_most_of_page) or (node in around_title and node in around_paragraph)
-        return (node.tag == "form" or bool(names & _SURROUNDING_WORDS)) and not is_wrapper
+        if node.tag != "form" and not names & _SURROUNDING_WORDS:
+            return False
+        if node in around_title:
+            return not (is_most_of_page or node in around_paragraph)
+        return not (is_most_of_page and _may_wrap_the_layout(node))
 
     _drop(body, is_boilerplate)
 
 
+def _is_invisible(node: Node) -> bool:
+    """A section that is only folded away, until it is opened or searched, still counts as visible."""
+    is_hidden = node.attributes.get("hidden", "until-found") != "until-found"
+    return is_hidden or bool(_INVISIBLE_STYLE.search(node.attributes.get("style") or ""))
+
+
+def _may_wrap_the_layout(node: Node) -> bool:
+    """A wrapper can be a form or a page builder's widget, or be named after the sidebar that it holds."""
+    names = _names(node)
+    if node.tag == "form" or names & {"with", "has", "no"} or names & _SURROUNDING_WORDS == {"widget"}:
+        return True
+    return any({"sidebar"} <= _names(child) < names for child in node.children)
+
+
 def _drop_threads(body: Node) -> None:
     """Drop series of boxed texts, such as comments and teasers, that follow a title with its own paragraphs."""
     nodes = _count(body)
@@ -155,7 +175,10 @@ def _from_the_title_on(scope: Node) -> list[Node]:
     nodes = list(scope.walk())
     title = next((node for node in nodes if node.tag == "h1"), scope)
     following = nodes[nodes.index(title) + sum(1 for _ in title.walk()) :]
-    return [*reversed(list(title.path())), *following] if any(node.chars for node in following) else nodes
+    if any(node.chars for node in following):
+        return [*reversed(list(title.path())), *following]
+    stands_among_links = title is not scope and scope.chars - scope.link_chars <= title.chars
+    return [title] if stands_among_links else nodes
 
 
 def _whole_passage(peak: Node, scope: Node) -> Node:
@@ -233,7 +256,8 @@ def _text_of(part: Node, threshold: float) -> str:
 
 def _is_link_list(node: Node, threshold: float) -> bool:
     is_list = node.tag in CONTAINERS or node.tag in ("ul", "ol")
-    return is_list and node.link_tags > 1 and node.density <= threshold and 2 * node.link_chars > node.chars
+    is_sparse = node.density <= threshold or node.link_chars == node.chars
+    return is_list and node.link_tags > 1 and is_sparse and 2 * node.link_chars > node.chars
 
 
 def _is_container(node: Node) -> bool:
@@ -260,6 +284,16 @@ def _is_thread(node: Node) -> bool:
     return boxes > 1 and all(child.tag != "p" for child in node.children)
 
 
+def _names(node: Node) -> frozenset[str]:
+    """The words by which a page calls an element. A box's label counts only as one word: more are a heading."""
+    given = node.attributes
+    label = (given.get("aria-label") or "") if node.tag in CONTAINERS else ""
+    names = (given.get("class"), given.get("id"), given.get("itemprop"), label if label.isalpha() else None)
+    return _name_words(" ".join(filter(None, names)), node.tag == "article")
+
+
 @lru_cache(maxsize=4096)
-def _name_words(names: str) -> frozenset[str]:
+def _name_words(names: str, is_article: bool) -> frozenset[str]:
+    if is_article or {"post", "entry", "hentry"}.intersection(names.split()):
+        names = _POST_PROPERTIES.sub("", names)
     return frozenset(word.lower() for word in _NAME_WORDS.findall(names))

@@ -44,6 +44,19 @@ LAYOUTS = {
     "long notice first": f"<div>{f'<p>{OTHER}</p>' * 4}</div><div>{ARTICLE}</div>",
     "site name as a heading": f"<div><div><h1>Site</h1>All the news</div><div>{ARTICLE}</div></div>",
     "form and a long script": f"<form>{LINKS}<div><h2>{TITLE}</h2>{STORY}</div></form><script>{OTHER * 9}</script>",
+    "topics as classes": f"{LINKS}<div class='post tag-ads category-social-media'><h2>{TITLE}</h2>{STORY}</div>",
+    "settings as classes": f"{LINKS}<article class=comments-open><h2>{TITLE}</h2>{STORY}</article>",
+    "menu of topics": f"<main>{ARTICLE}<section class=category-menu>Sport</section></main>",
+    "wrapper named after its sidebar": f"""<div class=content-sidebar-wrap><div><h2>{TITLE}</h2>{STORY}</div>
+        <div class=sidebar>About us</div></div>""",
+    "page builder": f"<div class=widget><h2>{TITLE}</h2>{STORY}</div><div class=widget><p>{OTHER}</p></div>",
+    "screen reader hints": f"""<main><a class=skip-link href=#top>Skip</a>{ARTICLE}<p aria-hidden=true>Share</p>
+        <section aria-label=Advertisement>Buy now</section><div role='Complementary note'>{OTHER}</div></main>""",
+    "behind a dialog": f"<div aria-hidden=true>{ARTICLE}</div><div role=dialog>We use cookies.</div>",
+    "labelled by its heading": f"<article><section aria-label='Social life'>{ARTICLE}</section></article>",
+    "microdata": f"<article>{ARTICLE}<div itemprop=comment><p>{OTHER}</p></div></article>",
+    "fallbacks": f"<article>{ARTICLE}<datalist><option>One</datalist><noframes>No frames</noframes></article>",
+    "folded": f"<article><h1>{TITLE}</h1><div hidden=until-found>{STORY}</div></article>",
     "bare": ARTICLE,
 }
 
@@ -65,13 +78,20 @@ def test_the_article_is_found_in_any_layout(layout):
         (f"<nav>{LINKS}</nav><div>{OTHER}</div><article><h1></h1></article>", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<div>{LINKS}</div>", ""),
+        (f"<div>{LINKS}</div><div><h1>Title</h1></div>", "Title"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_text_is_decoded_and_spaced(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("rest", ['<a href="/cut', "</p", "<a " * 200_000, "<!-- <p>x " * 200_000], ids=range(4))
+def test_markup_that_never_ends_is_no_text(rest):
+    assert main_text(f"<p>1 < 2 &amp; more {rest}") == "1 < 2 & more"
+
+
 def test_density_is_characters_per_tag_discounted_by_links():
     body = dom.parse(f"<div><p>{'x' * 80}</p><p>{'y' * 10}<a href=z>{'z' * 10}</a></p></div>")
     measure_densities(body)
