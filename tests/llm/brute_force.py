@@ -1,5 +1,6 @@
 """The operators' definitions in the plainest Python, without regard to speed."""
 
+import math
 import re
 import struct
 import zlib
@@ -95,3 +96,42 @@ def token_ids(tokenizer_file: str, texts: Iterable[str | None], end_id: int) ->
 
 def checksum(ids: Sequence[int]) -> int:
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
+def hard_negatives(
+    rows: Iterable[tuple], every: int, positives: int = 5, negatives: int = 10, percents: tuple = (30, 90)
+) -> list[tuple]:
+    """The triples of rows of id, label and vector, with the multiples of ``every`` as anchors."""
+    usable: dict[int, tuple] = {}
+    for vec_id, label, vector in rows:
+        if None not in (vec_id, label, vector) and all(x is not None and math.isfinite(x) for x in vector):
+            version = (label, [math.floor(256 * x) for x in vector])
+            usable[vec_id] = min(version, usable.get(vec_id, version))
+
+    mined, (low, high) = [], percents
+    for anchor, (own_label, own) in ((vec_id, row) for vec_id, row in usable.items() if vec_id % every == 0):
+        scores = {vec_id: sum(a * b for a, b in zip(own, vector)) for vec_id, (_, vector) in usable.items()}
+        ranked = sorted(usable.keys() - {anchor}, key=lambda vec_id: (-scores[vec_id], vec_id))
+        others = [vec_id for vec_id in ranked if usable[vec_id][0] != own_label]
+        for positive in [vec_id for vec_id in ranked if usable[vec_id][0] == own_label][:positives]:
+            top = scores[positive]
+            hard = [vec_id for vec_id in others if low * top <= 100 * scores[vec_id] <= high * top][:negatives]
+            mined += [(anchor, positive, rank, vec_id, top, scores[vec_id]) for rank, vec_id in enumerate(hard, 1)]
+    return mined
+
+
+def periodic_runs(words: Sequence[str], min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by start and period."""
+    runs = []
+    for period in range(1, len(words) // min_repeats + 1):
+        recurs = "".join("1" if word == later else "0" for word, later in zip(words, words[period:]))
+        for match in re.finditer(f"1{{{max(min_words, min_repeats * period) - period},}}", recurs):
+            stretch = words[match.start() : match.end() + period]
+            if not any(stretch[smaller:] == stretch[:-smaller] for smaller in range(1, period)):
+                runs.append((match.start(), len(stretch), period))
+    return sorted(runs, key=lambda run: run[::2])
+
+
+def collapsed_words(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
