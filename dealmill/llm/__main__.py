@@ -7,16 +7,19 @@ from dealmill.llm import queries
 from dealmill.session import build_session
 
 JOBS = (
+    queries.archived_pages,
     queries.page_texts,
     queries.document_languages,
     queries.quality_verdicts,
     queries.toxicity_scores,
+    queries.periodic_runs,
     queries.deduplicated_lines,
     queries.simhash_groups,
     queries.benchmark_contamination,
     queries.formatted_chats,
     queries.packed_pieces,
     queries.stored_tokens,
+    queries.hard_negatives,
 )
 
 
@@ -28,8 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="the folder that holds documents.parquet and the others")
         command.add_argument("--out", required=True, help="a new folder for the result, as Parquet")
-        if job is queries.stored_tokens:
-            command.add_argument("--location", required=True, help="a new folder for the token store")
+        if job in (queries.stored_tokens, queries.archived_pages):
+            command.add_argument("--location", required=True, help="a new folder for the files that the job writes")
 
     options = vars(parser.parse_args(argv))
     job, data_dir, out = (options.pop(name) for name in ("job", "data", "out"))

@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
@@ -17,15 +17,19 @@ from dealmill.llm import (
     simhash,
     token_store,
     toxicity,
+    warc,
 )
+from dealmill.llm.hard_negatives import mine_hard_negatives
+from dealmill.llm.periodic_runs import find_periodic_runs
 from dealmill.llm.sampling import is_held_out
 from dealmill.llm.tokens import ids_checksum
 from dealmill.sources.feeds import parquet_path
 from dealmill.sources.folders import Folder
-from dealmill.sources.scratch import scratch_path
+from dealmill.sources.scratch import pin, scratch_path
 
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
+ANCHOR_EVERY = 100
 
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -124,3 +128,52 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_languages(read_table(spark, data_dir, "documents").where(~is_held_out()))
     identified = language_id.identify_languages(read_for_all_cores(spark, data_dir, "documents"), model)
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples of anchor, positive and hard negative from the embeddings."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """With every hundredth id as an anchor: ten hard negatives for each of its five best positives, among all rows."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many periodic runs each document has, and the one that repeats most often."""
+    return run_summaries(read_for_all_cores(spark, data_dir, "documents"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the first of those that repeat most often, and two checksums.
+
+    These are of the list of all runs, and of the words that stay when the runs are collapsed.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    def as_line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    strongest = found.withColumn("strongest", F.aggregate("runs", F.get("runs", 0), more_repeated))
+    kept_words = F.trim(F.regexp_replace("collapsed", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    summary = named(
+        exponent_milli=F.expr("1000 * strongest.length div strongest.period"),
+        runs_sha256=F.sha2(F.array_join(F.transform("runs", as_line), ""), 256),
+        collapsed_sha256=F.sha2(kept_words, 256),
+    )
+    return strongest.select("doc_id", *named(n_runs=F.size("runs").cast("long")), "strongest.*", *summary, "n_words")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write all pages to web archives, and describe each one's record and full payload as read back from them."""
+    location = location or scratch_path(spark, "archives")
+    warc.write_warc(read_for_all_cores(spark, data_dir, "pages"), location)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = warc.read_warc(spark, location)
+    measured = pin(records.select("page_id", "record_type", "record_id", "refers_to", *named(**measures)))
+    followed = warc.follow_revisits(measured, list(measures))
+    return followed.select("page_id", *measures, "record_type", *named(refers_to="original_page_id"))

@@ -1,4 +1,4 @@
-"""Two of the queries restated in plain DuckDB SQL, as a readable definition and a cross-check."""
+"""Some of the queries restated in plain DuckDB SQL, as a readable definition and a cross-check."""
 
 QUALITY_VERDICTS = r"""
 WITH texts AS (
@@ -69,3 +69,42 @@ SELECT
 FROM texts LEFT JOIN hits USING (place)
 WHERE NOT is_item
 """
+
+HARD_NEGATIVES = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
+        list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM usable AS anchor JOIN usable AS other ON anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id
+), positives AS (
+    FROM scores WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT
+    anchor_id,
+    positive.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY negative.score DESC, negative.vec_id)::INT AS rank,
+    negative.vec_id AS negative_id,
+    positive.score AS positive_score,
+    negative.score AS negative_score
+FROM positives AS positive JOIN scores AS negative USING (anchor_id)
+WHERE NOT negative.is_alike AND 100 * negative.score BETWEEN 30 * positive.score AND 90 * positive.score
+QUALIFY rank <= 10
+"""
+
+ARCHIVED_PAGES = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS latest FROM pages
+), judged AS (
+    SELECT *, strlen(payload) >= 1000 AND page_id < latest AS is_revisit FROM payloads
+)
+SELECT
+    page_id,
+    strlen(payload) AS payload_bytes,
+    sha1(payload) AS payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, latest, NULL) AS refers_to
+FROM judged
+"""

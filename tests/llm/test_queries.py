@@ -26,16 +26,19 @@ def given(folder: str, table: str, *columns: str) -> list[tuple]:
     [
         (queries.quality_verdicts, statements.QUALITY_VERDICTS),
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
+        (queries.hard_negatives, statements.HARD_NEGATIVES),
+        (queries.archived_pages, statements.ARCHIVED_PAGES),
     ],
-    ids=["quality", "contamination"],
+    ids=["quality", "contamination", "negatives", "archives"],
 )
 def test_a_query_matches_its_sql(spark, datasets, query, sql):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings", "pages"):
             connection.read_parquet(f"{datasets['tiny']}/{table}.parquet").create_view(table)
-        expected = connection.sql(sql).to_arrow_table().sort_by("doc_id")
-    found = query(spark, datasets["tiny"]).toArrow().sort_by("doc_id")
-    assert found.schema.types == expected.schema.types and found.to_pylist() == expected.to_pylist()
+        expected = connection.sql(sql).to_arrow_table()
+    found, order = query(spark, datasets["tiny"]).toArrow(), [(name, "ascending") for name in expected.column_names]
+    assert found.schema.types == expected.schema.types and len(expected)
+    assert found.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
 
 
 def test_fingerprints_are_written_in_hexadecimal_with_their_groups(spark, datasets):
