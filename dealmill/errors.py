@@ -23,6 +23,14 @@ class MissingTalliesError(JobError):
     """A usage mart lacks the tallies of its events, so nothing can be merged into it."""
 
 
+class SnapshotError(JobError):
+    """A snapshot doesn't fit the history that it was to be applied to."""
+
+
+class StreamEndedError(JobError):
+    """A stream was finished for good, so it takes no more rows."""
+
+
 class QualityGateError(JobError):
     """Blocking rules failed, so the marts were left as they were. ``failures`` has their counts by name."""
 

@@ -11,6 +11,7 @@ from dealmill.functions.dates import snapshot_time
 from dealmill.models import accounts, calls, deals, funnel, reps, usage
 from dealmill.models.staging import CLEANERS
 from dealmill.sources.feeds import parquet_feeds
+from dealmill.sources.json_feeds import UNDECLARED
 from dealmill.sources.lazy import LazyTables
 from dealmill.sources.scratch import pin
 
@@ -38,9 +39,9 @@ class Snapshot:
         return cls(parquet_feeds(spark, data_dir), as_of)
 
     def staged(self, feed: str) -> DataFrame:
-        """The cleaned view of one feed."""
+        """The cleaned view of one feed. Fields that nobody declared stay in the raw table."""
         if feed not in self._staged:
-            self._staged[feed] = CLEANERS[feed](self.raw[feed], self.as_of)
+            self._staged[feed] = CLEANERS[feed](self.raw[feed].drop(UNDECLARED), self.as_of)
         return self._staged[feed]
 
     def staging(self) -> Mapping[str, DataFrame]:

@@ -29,15 +29,15 @@ class OnePerKey:
     def order(self, columns: list[str]) -> list[Column]:
         """The order of a key's rows. The other raw columns break ties, so row order never matters."""
         leading = F.desc_nulls_last(self.by) if self.latest else F.asc_nulls_last(self.by)
-        return [leading, *map(F.asc_nulls_last, self._tie_breakers(columns))]
+        return [leading, *map(F.asc_nulls_last, self.tie_breakers(columns))]
 
     def precedence(self, columns: list[str]) -> Column:
         """The same order as one value whose minimum is the row to keep, for streams, which can't sort."""
         leading = latest_first(self.by) if self.latest else F.col(self.by)
-        values = [leading, *map(F.col, self._tie_breakers(columns))]
+        values = [leading, *map(F.col, self.tie_breakers(columns))]
         return F.struct(*(part for value in values for part in (value.isNull(), value)))
 
-    def _tie_breakers(self, columns: list[str]) -> list[str]:
+    def tie_breakers(self, columns: list[str]) -> list[str]:
         return [name for name in columns if name not in (*self.key, self.by)]
 
 

@@ -1,15 +1,42 @@
 """Fixed names and folders by which other sessions and outside tools find a warehouse's tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import named
+from dealmill.errors import JobError
+from dealmill.functions.columns import identifier, named
 from dealmill.plans.journal import Journal
-from dealmill.plans.warehouse import Warehouse
+from dealmill.plans.warehouse import LAYERS, Warehouse
 from dealmill.sources.audit import table_sizes
 from dealmill.sources.literals import literal_table
+from dealmill.sources.sql_names import catalog_lock, view_names
 from dealmill.sources.store import Release
 
+# Calls are first summed up by deal, the column of the buckets, so that they meet the deals without a shuffle.
+ATTENTION_AND_USAGE = """
+WITH deal_months AS (
+    SELECT opp_id, account_id, trunc(date(call_date), 'month') AS month, count(*) AS calls
+    FROM marts.fct_calls
+    WHERE account_id IS NOT NULL
+    GROUP BY ALL
+), attention AS (
+    SELECT called.account_id, month, sum(calls) AS calls, count(opp_id) AS deals_called,
+        sum(amount) FILTER (WHERE is_won) AS won_amount
+    FROM deal_months AS called LEFT JOIN marts.fct_opportunities USING (opp_id)
+    GROUP BY ALL
+), usage AS (
+    SELECT account_id, usage_month AS month, total_events, active_users
+    FROM marts.fct_product_usage
+    WHERE account_id IS NOT NULL
+)
+SELECT
+    account_id, month, name AS account_name,
+    zeroifnull(calls) AS calls, zeroifnull(deals_called) AS deals_called, zeroifnull(won_amount) AS won_amount,
+    zeroifnull(total_events) AS total_events, zeroifnull(active_users) AS active_users
+FROM attention FULL JOIN usage USING (account_id, month) LEFT JOIN staging.stg_accounts USING (account_id)
+"""
+
 
 def publish_mart_folders(warehouse: Warehouse) -> Release:
     """Copy each current mart to ``<warehouse>/published/<mart>``. From then on, every refresh does so too."""
@@ -18,11 +45,29 @@ def publish_mart_folders(warehouse: Warehouse) -> Release:
     return warehouse.published.publish(written, {"marts_release": marts.number})
 
 
+def query_warehouse(spark: SparkSession, location: str, statement: str) -> DataFrame:
+    """Run a Spark SQL query that may name any table of the warehouse at a location as ``layer.table``.
+
+    The result stays with the tables as they are now, whatever is published or opened later. A statement
+    that is no query, and so could change something, raises ``JobError``.
+    """
+    statement = statement.strip().removesuffix(";")
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    except ParseException as error:
+        raise JobError(f"this is no query: {error}") from error
+    with catalog_lock:
+        Warehouse(spark, location).register_layers()
+        return spark.sql(statement)
+
+
 def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """All that is published so far, by names like ``raw.accounts``, ``staging.stg_calls`` and ``marts.dim_reps``."""
-    staging = warehouse.staging_views() if warehouse.staging.latest().number else {}
-    layers = {"raw": warehouse.raw.published(), "staging": staging, "marts": warehouse.marts.latest()}
-    return {f"{layer}.{name}": table for layer, tables in layers.items() for name, table in tables.items()}
+    """All that the catalog then lists, by names like ``raw.accounts``, ``staging.stg_calls`` and ``marts.dim_reps``."""
+    spark = warehouse.spark
+    with catalog_lock:
+        warehouse.register_layers()
+        listed = [(layer, name) for layer in LAYERS for name in view_names(spark, layer)]
+        return {f"{layer}.{name}": spark.table(f"{layer}.{identifier(name)}") for layer, name in listed}
 
 
 def describe_relations(warehouse: Warehouse) -> DataFrame:

@@ -4,15 +4,20 @@ import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dealmill.errors import FeedError
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import Warehouse
-from dealmill.sources.audit import column_profile, row_counts, value_profile
+from dealmill.sources.audit import column_profile, value_profile
 from dealmill.sources.csv_feeds import read_csv
+from dealmill.sources.csv_text import MAX_RECORD_BYTES
 from dealmill.sources.feeds import FEED_SCHEMAS, csv_path
 from dealmill.sources.folders import Folder
+from dealmill.sources.literals import literal_table
+from dealmill.sources.observed import observing_session, write_counted
 from dealmill.sources.scratch import scratch_scope
+from dealmill.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -22,24 +27,30 @@ def load_feeds(
     feed_dir: str,
     schemas: Mapping[str, str | None] = FEED_SCHEMAS,
     journal: Journal | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> dict[str, int]:
     """Replace raw tables in full by the files or folders ``<feed_dir>/<feed>.csv``; return the rows loaded.
 
     Nothing is cleaned. The tables change together, so if one feed fails all keep their last load.
+    Rows and nulls are counted as they are written, and published with the tables.
 
     Args:
         schemas: The feeds to load, by default all twelve, each with its schema or None to deduce it.
+        max_record_bytes: As for ``read_csv``.
     """
     paths = delivered_paths(warehouse.spark, feed_dir, schemas)
+    session = observing_session(warehouse.spark)
 
-    def read(feed: str) -> DataFrame:
-        return read_csv(warehouse.spark, paths[feed], schemas[feed])
+    def write(feed: str) -> dict[str, StoredTable]:
+        rows = read_csv(session, paths[feed], schemas[feed], max_record_bytes)
+        return {feed: write_counted(warehouse.raw, feed, rows)}
 
     warehouse.create_layers()
     with scratch_scope(warehouse.spark):
-        written = (journal or Journal()).write_tables("raw", warehouse.raw, schemas, read)
-    raw = warehouse.raw.publish(written)
-    loaded = row_counts({feed: raw[feed] for feed in schemas})
+        written = (journal or Journal()).write_groups("raw", warehouse.raw, schemas, write)
+    warehouse.raw.publish(written)
+    warehouse.update_layer("raw")
+    loaded = {feed: table.rows for feed, table in written.items()}
     for feed, rows in loaded.items():
         log.info("loaded %d rows into %s", rows, feed)
     return loaded
@@ -60,6 +71,19 @@ def load_audit(warehouse: Warehouse) -> DataFrame:
 
 
 def schema_audit(warehouse: Warehouse) -> DataFrame:
-    """How it was understood: per feed and column of the raw layer, its position, type, rows and nulls."""
-    measured = column_profile(warehouse.raw.published()).withColumnRenamed("table_name", "feed")
-    return measured.select("feed", "column_name", "position", "data_type", "row_count", "null_count")
+    """How it was understood: per feed and column of the raw layer, its position, type, rows and nulls.
+
+    Loaded feeds were counted on the way in. Only the others, such as attached ones, are read for this.
+    """
+    raw = warehouse.raw.published()
+    counted = [
+        (feed, field.name, position, field.dataType.simpleString(), table.rows, nulls)
+        for feed, table in raw.tables.items()
+        if table.rows is not None
+        for position, (field, nulls) in enumerate(zip(StructType.fromDDL(table.schema), table.parts[0].nulls), start=1)
+    ]
+    schema = "feed string, column_name string, position int, data_type string, row_count bigint, null_count bigint"
+    audit = literal_table(warehouse.spark, schema, counted)
+    if uncounted := {feed: raw[feed] for feed in raw if raw.tables[feed].rows is None}:
+        return audit.unionByName(column_profile(uncounted).withColumnRenamed("table_name", "feed"))
+    return audit

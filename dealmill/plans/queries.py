@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.functions.dates import snapshot_time
 from dealmill.models.snapshot import Snapshot
+from dealmill.plans.catalog import ATTENTION_AND_USAGE, query_warehouse
 from dealmill.plans.dashboards import store_reports, stored_reports
 from dealmill.plans.export import extract_audit, write_extracts
 from dealmill.plans.mart_checks import REPORT_TABLE, MartChecks
 from dealmill.plans.refresh import published_relations, refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES, Rule
+from dealmill.sources.feeds import parquet_feeds
 from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.scratch import scratch_path, scratch_scope
 from dealmill.sources.store import open_store
@@ -49,6 +51,20 @@ def check_marts(
     return warehouse.checks.published()[REPORT_TABLE]
 
 
+def warehouse_sql(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    location: str | None = None,
+    statement: str = ATTENTION_AND_USAGE,
+) -> DataFrame:
+    """Publish a warehouse and query it from another session: by default, each account's calls and usage by month."""
+    warehouse = Warehouse(spark, location or scratch_path(spark, "warehouse"))
+    warehouse.store_raw(parquet_feeds(spark, data_dir))
+    refresh(warehouse, snapshot_time(as_of), ENTITY_KEY_RULES)
+    return query_warehouse(spark.newSession(), warehouse.folder.location, statement)
+
+
 def export_report_sources(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:

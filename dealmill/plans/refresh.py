@@ -1,5 +1,6 @@
 """The daily refresh: staging views, the checks of the feeds, all marts at once, and the checks of those."""
 
+import math
 from collections.abc import Collection
 from datetime import datetime
 
@@ -17,10 +18,11 @@ from dealmill.plans.warehouse import Warehouse, register_views
 from dealmill.quality.checks import blocking_failures, count_failures
 from dealmill.quality.rules import RULES, Rule
 from dealmill.sources.audit import table_sizes
+from dealmill.sources.layouts import Layout
 from dealmill.sources.scratch import scratch_scope
-from dealmill.sources.store import StoredTable
+from dealmill.sources.store import Release, StoredTable
 from dealmill.streaming.upserts import forgetting_deliveries
-from dealmill.streaming.usage import USAGE_TABLE, write_usage
+from dealmill.streaming.usage import BY_MONTH, USAGE_TABLE, write_usage
 
 # The column of each mart whose sum shows at a glance that the mart is whole.
 CONTROL_TOTALS = {
@@ -31,6 +33,10 @@ CONTROL_TOTALS = {
     "fct_opportunities": "amount",
     "fct_product_usage": "total_events",
 }
+MARTS_BY_DEAL = ("fct_calls", "fct_opportunities")
+# Those marts get a bucket for about this many bytes of the larger of their feeds.
+BUCKET_BYTES = 128 << 20
+MIN_BUCKETS, MAX_BUCKETS = 4, 1 << 16
 
 
 def refresh(
@@ -43,6 +49,8 @@ def refresh(
 ) -> dict[str, int]:
     """Rebuild the marts from the current raw tables and return the failures of every rule.
 
+    Usage is stored by month, and calls and deals in the same buckets by deal.
+
     Args:
         as_of: The one snapshot time of all views and marts.
         blocking: The rules, declared or your own, whose failure raises ``QualityGateError``. The others only warn.
@@ -62,14 +70,16 @@ def refresh(
 
     def write(mart: str) -> dict[str, StoredTable]:
         if mart == USAGE_TABLE:
-            return write_usage(warehouse.marts, snapshot.staged("product_events"), snapshot.staged("accounts"))
-        return {mart: warehouse.marts.write(mart, snapshot.marts()[mart])}
+            return write_usage(warehouse.marts, *map(snapshot.staged, ("product_events", "accounts")), BY_MONTH)
+        layout = _by_deal(snapshot.raw) if mart in MARTS_BY_DEAL else Layout()
+        return {mart: warehouse.marts.write(mart, snapshot.marts()[mart], layout)}
 
     with scratch_scope(warehouse.spark):
         snapshot.pin_shared()
         written = journal.write_groups("marts", warehouse.marts, MARTS, write)
     notes = {**staging.notes, **forgetting_deliveries(warehouse.marts.latest()), "failures": failures}
     register_views(warehouse.marts.publish(written, notes))
+    warehouse.update_layer("marts")
     if warehouse.published.latest().number:
         publish_mart_folders(warehouse)
     if mart_checks:
@@ -94,3 +104,9 @@ def published_relations(warehouse: Warehouse) -> DataFrame:
     sizes = table_sizes({**warehouse.staging_views(), **warehouse.marts.published()}, CONTROL_TOTALS)
     layer = first_that_fits({"marts": F.col("table_name").isin(*MARTS)}, "staging")
     return sizes.select(layer.alias("layer"), "*")
+
+
+def _by_deal(raw: Release) -> Layout:
+    """The number of buckets is a power of two, so that it changes only when the feeds have doubled."""
+    wanted = max(MIN_BUCKETS, *(raw.size_of(feed) / BUCKET_BYTES for feed in ("calls", "opportunities")))
+    return Layout(bucket_by="opp_id", buckets=min(2 ** math.ceil(math.log2(wanted)), MAX_BUCKETS))

@@ -9,11 +9,17 @@ from dealmill.concurrency import run_each
 from dealmill.errors import NotPublishedError
 from dealmill.functions.columns import identifier
 from dealmill.models.snapshot import Snapshot
+from dealmill.models.staging import CLEANERS
+from dealmill.models.staging_views import cleaning_query
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.folders import Folder
+from dealmill.sources.json_feeds import UNDECLARED
 from dealmill.sources.plain_store import PlainStore
+from dealmill.sources.sql_names import catalog_lock, owner_of, replace_views, stored_query
 from dealmill.sources.store import Part, Release, StoredTable, TableStore
 
+LAYERS = ("raw", "staging", "marts")
+
 
 class Warehouse:
     """Raw tables, staging views over them, and marts.
@@ -33,6 +39,13 @@ class Warehouse:
         self.checks = TableStore(spark, self.folder.resolve("checks"))
         self.published = PlainStore(spark, self.folder.resolve("published"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The warehouse at a location, with all its tables ready for SQL by names like ``marts.dim_accounts``."""
+        warehouse = cls(spark, location)
+        warehouse.register_layers()
+        return warehouse
+
     def create_layers(self) -> None:
         for layer in (self.raw, self.staging, self.marts):
             layer.folder.create()
@@ -42,10 +55,12 @@ class Warehouse:
         folder = Folder(self.spark, data_dir).location
         parts = {feed: Part(parquet_path(folder, feed)) for feed in FEED_SCHEMAS}
         self.raw.publish({feed: StoredTable(FEED_SCHEMAS[feed], (part,)) for feed, part in parts.items()})
+        self.update_layer("raw")
 
     def store_raw(self, feeds: Mapping[str, DataFrame]) -> None:
         """Replace raw tables by copies of the given ones."""
         self.raw.publish(run_each(self.spark, lambda feed: self.raw.write(feed, feeds[feed]), feeds))
+        self.update_layer("raw")
 
     def publish_staging(self, as_of: datetime) -> Release:
         """Point the staging views at the current raw tables and a snapshot time."""
@@ -53,7 +68,9 @@ class Warehouse:
         missing = [feed for feed in FEED_SCHEMAS if feed not in raw]
         if missing:
             raise NotPublishedError(f"load these feeds into {self.raw.location} first: {', '.join(missing)}")
-        return self.staging.publish({}, {"raw_release": raw.number, "as_of": as_of.isoformat()})
+        staging = self.staging.publish({}, {"raw_release": raw.number, "as_of": as_of.isoformat()})
+        self.update_layer("staging")
+        return staging
 
     def snapshot_behind(self, release: Release) -> Snapshot:
         """The raw tables and the time that a release of the staging layer or of the marts stands on."""
@@ -63,8 +80,25 @@ class Warehouse:
         """The latest staging views by name. After a blocked refresh they are newer than the marts."""
         return self.snapshot_behind(self.staging.published()).staging()
 
+    def register_layers(self) -> None:
+        """Make the catalog's databases ``raw``, ``staging`` and ``marts`` show what is published here.
+
+        They serve all sessions of the application, until another warehouse is registered in it.
+        """
+        self.raw.published()
+        with catalog_lock:
+            for layer in LAYERS:
+                self._register_layer(layer)
+
+    def update_layer(self, layer: str) -> None:
+        """After publishing to a layer, move its names along if it is this warehouse that the catalog shows."""
+        with catalog_lock:
+            if owner_of(self.spark, layer) == self.folder.location:
+                self._register_layer(layer)
+
     def register_views(self) -> None:
-        """Make everything published so far available to SQL: ``raw_<feed>``, ``stg_<feed>`` and the marts."""
+        """Register the layers, and in this session the short names ``raw_<feed>``, ``stg_<feed>`` and ``<mart>``."""
+        self.register_layers()
         register_views({f"raw_{feed}": table for feed, table in self.raw.latest().items()})
         if self.staging.latest().number:
             register_views(self.staging_views())
@@ -77,6 +111,20 @@ class Warehouse:
         others = (self.marts, self.search, self.checks, self.published)
         return self.raw.unused_folders(still_read) + [folder for store in others for folder in store.unused_folders()]
 
+    def _register_layer(self, layer: str) -> None:
+        release = getattr(self, layer).latest()
+        if layer == "staging" and release.number:
+            snapshot = self.snapshot_behind(release)
+            queries = {f"stg_{feed}": _staging_query(snapshot.raw, feed, snapshot.as_of) for feed in CLEANERS}
+        else:
+            queries = {name: stored_query(release, name) for name in release}
+        replace_views(self.spark, layer, queries, self.folder.location)
+
+
+def _staging_query(raw: Release, feed: str, as_of: datetime) -> str:
+    columns = [column for column in raw.tables[feed].columns if column != UNDECLARED]
+    return cleaning_query(CLEANERS[feed], stored_query(raw, feed), columns, as_of)
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose tables to the session's SQL under their names, without storing anything."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from dealmill.errors import FeedError
 from dealmill.functions.columns import quoted
 from dealmill.functions.labels import first_that_fits
-from dealmill.sources.csv_text import read_fields
+from dealmill.sources.csv_text import MAX_RECORD_BYTES, read_fields
 
 # The types that can be deduced, in the order in which they are tried. Anything is a string.
 DEDUCIBLE_TYPES = ("boolean", "bigint", "double", "date", "timestamp_ntz")
@@ -30,13 +30,16 @@ _WIDER_TYPES = {"bigint": "double", "date": "timestamp_ntz"}
 _SCREENING_ROWS = 1000
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Read a feed. Only an empty field becomes null.
 
     With a schema, a wrong header raises ``FeedError`` and a row or value that doesn't fit fails the
-    job that reads it. Without one, types are deduced from all values in one extra pass.
+    job that reads it. Without one, types are deduced from all values in one extra pass. A quote that is
+    still open after ``max_record_bytes`` raises ``FeedError`` too.
     """
-    fields = read_fields(spark, path)
+    fields = read_fields(spark, path, max_record_bytes)
     if schema is None:
         types = infer_types(fields)
     else:

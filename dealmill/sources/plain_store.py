@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from dealmill.sources.layouts import Layout
 from dealmill.sources.store import Part, Release, StoredTable, TableStore
 
 # The file in which a write keeps the name of its own folder.
@@ -27,10 +28,10 @@ class PlainStore(TableStore):
 
     _writes = "_writes/"
 
-    def write(self, name: str, rows: DataFrame) -> StoredTable:
+    def write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> StoredTable:
         if self.folder.has(name) and not self.folder.child(name).has(_ORIGIN):
             raise FileExistsError(f"{self.folder.resolve(name)} holds files that this store didn't write")
-        table = super().write(name, rows)
+        table = super().write(name, rows, layout)
         self.folder.child(table.parts[0].folder).create_json(_ORIGIN, table.parts[0].folder)
         return table
 

@@ -15,20 +15,31 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dealmill.errors import NotPublishedError
+from dealmill.functions.columns import quoted
 from dealmill.operators.joins import not_among, union_all
 from dealmill.operators.ranking import first_per_key
 from dealmill.sources.folders import Folder, NumberedFiles
+from dealmill.sources.layouts import Layout
 from dealmill.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table, with its size in bytes if the store wrote it."""
+    """One folder of a table, with its size in bytes if the store wrote it, and any counts taken on the way."""
 
     folder: str
     size: int | None = None
+    layout: Layout = Layout()
+    rows: int | None = None
+    nulls: tuple[int, ...] = ()
+
+    @classmethod
+    def from_json(cls, content: dict) -> "Part":
+        layout, nulls = Layout(**content.get("layout", {})), tuple(content.get("nulls", ()))
+        return cls(content["folder"], content["size"], layout, content.get("rows"), nulls)
 
 
 @dataclass(frozen=True)
@@ -43,12 +54,21 @@ class StoredTable:
     key: tuple[str, ...] = ()
     backs: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def rows(self) -> int | None:
+        """The number of rows, if the table is one folder that was counted as it was written."""
+        return self.parts[0].rows if len(self.parts) == 1 else None
+
     def to_json(self) -> dict:
         return asdict(self)
 
     @classmethod
     def from_json(cls, content: dict) -> "StoredTable":
-        parts = tuple(Part(**part) for part in content["parts"])
+        parts = tuple(map(Part.from_json, content["parts"]))
         return cls(content["schema"], parts, tuple(content["key"]), content.get("backs"))
 
 
@@ -75,6 +95,10 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a table's files."""
+        return sum(part.size or self.store.folder.size_of(part.folder) for part in self.tables[name].parts)
+
 
 class TableStore:
     """The tables under one location. It has any number of readers but one writing job at a time."""
@@ -102,11 +126,11 @@ class TableStore:
         tables = {name: StoredTable.from_json(table) for name, table in content["tables"].items()}
         return Release(self, number, tables, content["notes"])
 
-    def write(self, name: str, rows: DataFrame) -> StoredTable:
+    def write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> StoredTable:
         """Write rows to a new folder. They stay invisible until published."""
         path = f"{self._writes}{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.resolve(path))
-        return StoredTable(rows.schema.toNullable().toDDL(), (Part(path, self.folder.size_of(path)),))
+        layout.write(rows, self.folder.resolve(path))
+        return StoredTable(rows.schema.toNullable().toDDL(), (Part(path, self.folder.size_of(path), layout),))
 
     def publish(
         self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None, after: Release | None = None
@@ -128,14 +152,18 @@ class TableStore:
         return self.publish({name: self.write(name, rows)})[name]
 
     def read(self, table: StoredTable) -> DataFrame:
-        paths = [self.folder.resolve(part.folder) for part in table.parts]
-        if len(paths) == 1 or not table.key:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        oldest, *later = (self.spark.read.schema(table.schema).parquet(path) for path in paths)
+        oldest, *later = (self._read_part(table, part) for part in table.parts)
+        if not later or not table.key:
+            return union_all([oldest, *later])
         versions = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(later))
         newest = later[0] if len(later) == 1 else first_per_key(versions, table.key, [F.desc("_part")]).drop("_part")
         return not_among(oldest, versions, table.key).unionByName(newest)
 
+    def _read_part(self, table: StoredTable, part: Part) -> DataFrame:
+        rows = self.spark.read.schema(table.schema).parquet(self.folder.resolve(part.folder))
+        # Spark moves the column of the subfolders to the end.
+        return rows.select(*map(quoted, table.columns)) if part.layout.partition_by else rows
+
     def unused_folders(self, keep: Iterable[Release] = ()) -> list[str]:
         """The folders that neither the latest release nor those in ``keep`` name.
 

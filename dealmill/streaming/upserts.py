@@ -32,8 +32,8 @@ def forgetting_deliveries(release: Release) -> dict:
     return {"merged": {source: last for source, last in release.notes.get("merged", {}).items() if source == STREAM}}
 
 
-def upsert_sink(store: TableStore, name: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A stream sink that replaces the stored rows with each batch's keys. A replayed batch changes nothing."""
+def upsert_sink(store: TableStore, name: str, key: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A stream sink that adds each batch, in place of stored rows with its keys. A replayed batch changes nothing."""
 
     def upsert(rows: DataFrame, batch_number: int) -> None:
         release, delivery = store.latest(), Delivery(STREAM, batch_number)
@@ -66,4 +66,5 @@ def extended(
     while start > 0 and table.parts[start - 1].size <= 2 * sum(part.size for part in table.parts[start:]):
         start -= 1
     newest = release.store.read(replace(table, parts=table.parts[start:]))
-    return replace(table, parts=table.parts[:start] + release.store.write(name, tidy(newest)).parts)
+    rewritten = release.store.write(name, tidy(newest), addition.parts[-1].layout)
+    return replace(table, parts=table.parts[:start] + rewritten.parts)

@@ -27,12 +27,14 @@ from dealmill.models.usage import (
 )
 from dealmill.operators.joins import among, not_among, splittable_join
 from dealmill.operators.ranking import first_per_key
+from dealmill.sources.layouts import Layout
 from dealmill.sources.store import Release, StoredTable, TableStore
 from dealmill.streaming.runner import Inbox, start_stream
 from dealmill.streaming.upserts import STREAM, Delivery, extended, forgetting_deliveries
 
 USAGE_TABLE = "fct_product_usage"
 TALLY_TABLE = "usage_tallies"
+BY_MONTH = Layout(partition_by="usage_month", sort_by="account_id")
 
 # Up to so many accounts are named in a filter on the files. More are found by a join.
 _MAX_LISTED_ACCOUNTS = 100
@@ -44,11 +46,13 @@ def build_usage(store: TableStore, events: DataFrame, accounts: DataFrame) -> Da
     return store.publish(written, forgetting_deliveries(store.latest()))[USAGE_TABLE]
 
 
-def write_usage(store: TableStore, events: DataFrame, accounts: DataFrame) -> dict[str, StoredTable]:
-    """Write the mart of the cleaned events and its tallies, to be published together."""
+def write_usage(
+    store: TableStore, events: DataFrame, accounts: DataFrame, layout: Layout = Layout()
+) -> dict[str, StoredTable]:
+    """Write the mart of the cleaned events and its tallies, to be published together. Merges keep the layout."""
     tallies = store.write(TALLY_TABLE, _in_order(usage_tallies(events)))
     rows = fct_product_usage(monthly_from_tallies(store.read(tallies)), accounts)
-    return _paired(store.write(USAGE_TABLE, _in_order(rows)), tallies)
+    return _paired(store.write(USAGE_TABLE, _in_order(rows), layout), tallies)
 
 
 def merge_usage(store: TableStore, events: DataFrame, accounts: DataFrame, delivery: Delivery) -> bool:
@@ -67,7 +71,8 @@ def merge_usage(store: TableStore, events: DataFrame, accounts: DataFrame, deliv
     arrived = store.write(TALLY_TABLE, _in_order(usage_tallies(events)))
     tallies = extended(release, TALLY_TABLE, arrived, tidy=lambda rows: _in_order(combined_tallies(rows)))
     rows = changed_rows(release[USAGE_TABLE], store.read(tallies), store.read(arrived), accounts)
-    mart = extended(release, USAGE_TABLE, store.write(USAGE_TABLE, _in_order(rows)), USAGE_KEY, _in_order)
+    changed = store.write(USAGE_TABLE, _in_order(rows), release.tables[USAGE_TABLE].parts[0].layout)
+    mart = extended(release, USAGE_TABLE, changed, USAGE_KEY, _in_order)
     delivery.publish(release, _paired(mart, tallies))
     return True
 

@@ -20,6 +20,10 @@ def lost_deal(opp_id: int, **fields: object) -> dict:
     return deal(opp_id, **{"is_closed": True, "is_won": False, "stage": "Closed Lost", **fields})
 
 
+def stay(opp_id: int, entered_at: datetime, stage: str = "Discovery", **fields: object) -> dict:
+    return {"stage_history_id": 1, "opp_id": opp_id, "stage": stage, "entered_at": entered_at, **fields}
+
+
 def call(call_id: int, **fields: object) -> dict:
     return {"call_id": call_id, "call_date": datetime(2024, 2, 1), **fields}
 

@@ -83,14 +83,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_scanned(result: DataFrame, folder: str) -> int:
-    """Run a query and count the rows that it read from the files under a folder."""
+def rows_scanned(result: DataFrame, folder: str, metric: str = "numOutputRows") -> int:
+    """Run a query and count the rows, or another metric of its scans, that it read from the files under a folder."""
 
     def below(node: object) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "FileSourceScanExec":
             is_wanted = folder in node.relation().location().rootPaths().toString()
-            return node.metrics().apply("numOutputRows").value() if is_wanted else 0
+            return node.metrics().apply(metric).value() if is_wanted else 0
         if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
             return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
         return sum(below(node.children().apply(number)) for number in range(node.children().size()))

@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from dealmill.errors import FeedError, MartCheckError, NotPublishedError, QualityGateError
 from dealmill.functions.dates import AS_OF_VARIABLE
@@ -89,6 +92,20 @@ def test_a_load_replaces_the_last_one_unless_it_fails(tmp_path, warehouse):
     assert values(schema_audit(warehouse), "position", "data_type") == [(1, "bigint"), (2, "string")]
 
 
+def test_counts_come_from_the_write_itself_and_models_still_work_afterwards(spark, tmp_path, warehouse):
+    (tmp_path / "plans.csv").write_text("id,odd.name\n1,a\n2,\n,\n")
+    (tmp_path / "nothing.csv").write_text("id\n")
+    assert load_feeds(warehouse, str(tmp_path), {"plans": None, "nothing": None}) == {"plans": 3, "nothing": 0}
+    audit = schema_audit(Warehouse(spark.newSession(), warehouse.folder.location))
+    counted = [("nothing", "id", 0, 0), ("plans", "id", 3, 1), ("plans", "odd.name", 3, 2)]
+    assert audit.inputFiles() == [] and values(audit.drop("position", "data_type")) == counted
+    warehouse.store_raw({"uncounted": spark.range(5)})
+    assert values(schema_audit(warehouse).drop("position", "data_type")) == [*counted, ("uncounted", "id", 5, 0)]
+
+    examples = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), (F.col("id") % 2).alias("label"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 4
+
+
 def test_missing_feeds_are_named(tmp_path, warehouse):
     with pytest.raises(FeedError, match="accounts.csv"):
         load_feeds(warehouse, str(tmp_path))
