@@ -8,9 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.models import accounts, calls, deal_history, deals, funnel, people, reps, usage
+from dealmill.models import accounts, calls, deal_history, deals, funnel, people, reps, stage_calls, usage
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.feeds import parquet_feeds
+from dealmill.sources.scratch import scratch_scope
 from dealmill.sources.store import open_store
 from dealmill.streaming.usage import build_usage
 from dealmill.vocabulary import PLACEHOLDER_EMAILS
@@ -211,5 +212,15 @@ def fct_deal_snapshots(
     return open_store(spark, location).replace("fct_deal_snapshots", rows)
 
 
+def fct_stage_calls(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
+) -> DataFrame:
+    """The calls by stage: each call in every stay of its deal that covers it, and its place in that stay."""
+    snapshot, store = Snapshot.from_folder(spark, data_dir, as_of), open_store(spark, location)
+    with scratch_scope(spark):
+        rows = stage_calls.fct_stage_calls(snapshot.staged("calls"), snapshot.staged("stage_history"))
+        return store.replace("fct_stage_calls", rows)
+
+
 def _stored_mart(spark: SparkSession, name: str, snapshot: Snapshot, location: str | None) -> DataFrame:
     return open_store(spark, location).replace(name, snapshot.marts()[name])

@@ -1,17 +1,17 @@
-"""Positions and successors within groups of any size.
+"""Positions, successors and running totals within groups of any size.
 
 A window sorts each group in one task. These operators use a window only for groups of moderate
 size. Larger groups are sorted across the cluster in ranges, and each range is numbered on from the
 ranges before it. The order must tell apart any two rows of a group that aren't interchangeable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.functions.measures import count_rows
+from dealmill.functions.measures import count_rows, or_zero
 from dealmill.operators.joins import among, not_among, splittable_join
 from dealmill.sources.scratch import pin
 
@@ -45,6 +45,43 @@ def with_next(
     return paired.unionByName(splittable_join(numbered, shifted, [key, "_position"], "left").drop("_position"))
 
 
+def with_running_sums(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Replace each of ``columns`` by its sum over the group's rows up to and including this one."""
+    small, large = _split_by_size(rows, key, max_window_rows)
+    summed = small.withColumns({name: F.sum(name).over(_so_far([key], order)) for name in columns})
+    if large is None:
+        return summed
+    in_range = _so_far([key, "_range"], order)
+    sums = {name: F.sum(name).over(in_range) + or_zero(F.col("_before")[name]) for name in columns}
+    return summed.unionByName(_in_ranges(large, [key], order, columns, F.sum).withColumns(sums).select(*rows.columns))
+
+
+def with_running_max(rows: DataFrame, order: Sequence[Column | str], column: str, name: str) -> DataFrame:
+    """Add as ``name`` the highest value of ``column`` among all rows up to and including this one."""
+    highest = F.greatest(F.max(column).over(_so_far(["_range"], order)), F.col("_before")[column])
+    return _in_ranges(rows, [], order, [column], F.max).select(*rows.columns, highest.alias(name))
+
+
+def _so_far(keys: Sequence[str], order: Sequence[Column | str], last: int = Window.currentRow) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+
+
+def _in_ranges(
+    rows: DataFrame, keys: list[str], order: Sequence[Column | str], columns: Sequence[str], total: Callable
+) -> DataFrame:
+    """Each row with its ``_range`` and, as ``_before``, the columns' totals over its group's earlier ranges."""
+    ranges = pin(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*keys, "_range").agg(*(total(name).alias(name) for name in columns))
+    before = F.struct(*(total(name).over(_so_far(keys, ["_range"], last=-1)).alias(name) for name in columns))
+    return splittable_join(ranges, pin(totals.select(*keys, "_range", before.alias("_before"))), [*keys, "_range"])
+
+
 def _split_by_size(rows: DataFrame, key: str, max_window_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in a window, and the other rows if there are any."""
     oversized = rows.groupBy(key).count().where(F.col("count") > max_window_rows)
