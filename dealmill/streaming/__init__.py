@@ -1,6 +1,9 @@
 """Keeping tables current as data arrives, instead of rebuilding them.
 
-No job here has a watermark, because no row may be dropped for being late. Jobs about product events
-remember the past in their stored tables and read back only the months that a batch touches. Deals
-and leads have no such locality, so their jobs keep one small entry per key in Spark's state store.
+The jobs that mirror a batch table have no watermark, because no row may be dropped for being late.
+Those about product events remember the past in their stored tables and read back only the months that
+a batch touches. Those about deals and leads keep one small entry per key in Spark's state store.
+
+Sessions, stalled deals and follow-ups work in event time instead. Their watermarks decide when a
+result is final, and their state holds only what can still change.
 """

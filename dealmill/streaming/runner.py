@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without this, all rows of a hot key's session window meet in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _settings_lock = threading.Lock()
 
@@ -46,7 +48,9 @@ class Inbox:
         return reader.parquet(self.path)
 
 
-def start_stream(rows: DataFrame, inbox: Inbox, location: str, sink: Callable[[DataFrame, int], Any]) -> StreamingQuery:
+def start_stream(
+    rows: DataFrame, inbox: Inbox, location: str, sink: Callable[[DataFrame, int], Any], mode: str = "update"
+) -> StreamingQuery:
     """Start, or resume, a stream whose sink writes to ``location``.
 
     The checkpoint lies with the tables, because its batch numbers only make sense together with them.
@@ -54,7 +58,7 @@ def start_stream(rows: DataFrame, inbox: Inbox, location: str, sink: Callable[[D
     """
     spark = rows.sparkSession
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
     # A stream takes its own copy of the session's settings as it starts.
     with _state_settings(spark, inbox.state_partitions):
         return writer.option("checkpointLocation", Folder(spark, location).resolve("_checkpoint")).start()
