@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.insights import active_users, attribution, backtest, duplicates, health, retention, routing, stages
+from dealmill.insights.survival import close_curves
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.scratch import frees_scratch
 
@@ -87,3 +88,8 @@ def route_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
     """The existing account and rep of each unconverted lead, found by email, email domain or company name."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
     return routing.route_leads(*map(snapshot.staged, ("leads", "accounts", "contacts", "product_users")))
+
+
+def deal_close_curves(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Each segment's chance that a deal is won, lost or still open by each age, with the open deals counted."""
+    return close_curves(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
