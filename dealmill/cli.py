@@ -5,7 +5,8 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 
@@ -20,9 +21,12 @@ from dealmill.operators.joins import union_all
 from dealmill.outreach.batch import brief_searches, briefed_searches, draft_for_searches
 from dealmill.outreach.context import briefing_pages, briefings
 from dealmill.outreach.drafts import Templates
-from dealmill.plans.catalog import describe_relations, publish_mart_folders
+from dealmill.plans.call_documents import load_call_documents
+from dealmill.plans.catalog import describe_relations, publish_mart_folders, query_warehouse
 from dealmill.plans.dashboards import store_reports, stored_reports
+from dealmill.plans.erasure import erase
 from dealmill.plans.export import export_warehouse
+from dealmill.plans.history import History
 from dealmill.plans.indexing import publish_search_indexes, warehouse_resolver
 from dealmill.plans.ingest import load_audit, load_feeds
 from dealmill.plans.mart_checks import MartChecks
@@ -44,9 +48,13 @@ from dealmill.sources.literals import literal_table
 from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.store import TableStore
 from dealmill.streaming.deals import start_deal_upsert
+from dealmill.streaming.event_time import EventTimeJob
 from dealmill.streaming.events import EventLanding, start_event_ingest
+from dealmill.streaming.followups import StageFollowups
 from dealmill.streaming.leads import start_lead_engagement
 from dealmill.streaming.runner import Inbox
+from dealmill.streaming.sessions import ProductSessions
+from dealmill.streaming.stalls import StalledDeals
 from dealmill.streaming.upserts import Delivery
 from dealmill.streaming.usage import merge_usage, start_usage_stream
 
@@ -78,10 +86,18 @@ _OPTIONS = {
     "--page-size": {"type": int, "help": "give only the lists, in records of at most so many entries each"},
     "--every": {"help": "keep running and look for files this often, like '1 minute'"},
     "--files-per-batch": {"type": int, "default": Inbox.files_per_batch, "help": "the most files in a micro-batch"},
+    "--calls-inbox": {"required": True, "help": "the folder in which Parquet files of calls arrive"},
+    "--days": {"type": int, "help": "how long a deal may rest (default: 30) or wait for a call (default: 7)"},
+    "--gap": {"type": lambda text: timedelta(minutes=float(text)), "help": "the minutes of silence that end a session"},
+    "--lateness": {"type": lambda text: timedelta(float(text)), "help": "the days that a row may arrive out of order"},
+    "--finish": {"action": "store_true", "help": "end the stream for good, and settle all that is still open"},
+    "--on": {"type": date.fromisoformat, "help": "give the deals as they were on this date, instead of all versions"},
+    "documents": {"help": "a file or folder of JSON lines, each a call with its list of trackers"},
+    "requests": {"help": "a Parquet table with an email column"},
     "search": {"nargs": "*", "help": "names, emails or ids"},
     "delivery": {"help": "a Parquet file or folder of product events; its path identifies the delivery"},
     "name": {"help": "the query's name"},
-    "statement": {"help": "Spark SQL over raw_<feed>, stg_<feed> and the marts"},
+    "statement": {"help": "a Spark SQL query over raw.<feed>, staging.stg_<feed> and marts.<mart>"},
 }
 _STREAM_OPTIONS = ("--inbox", "--store", "--every", "--files-per-batch")
 
@@ -135,6 +151,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load_feeds(Warehouse(spark, args.warehouse), args.feeds, schemas)
 
 
+@_command("load-calls", "--warehouse", "documents")
+def _load_calls(spark: SparkSession, args: Namespace) -> None:
+    """Replace the raw calls and their trackers by a feed of JSON documents."""
+    load_call_documents(Warehouse(spark, args.warehouse), args.documents)
+
+
 @_command("attach", "--data", "--warehouse")
 def _attach(spark: SparkSession, args: Namespace) -> None:
     """Use feeds that are already in Parquet as the raw tables."""
@@ -193,6 +215,28 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return reconcile(warehouse.snapshot_behind(warehouse.staging.published()), TableStore(spark, args.store))
 
 
+@_command("record-deals", "--warehouse", "--store")
+def _record_deals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the deals of the last refresh, dated by its snapshot time, to their history."""
+    warehouse, history = Warehouse(spark, args.warehouse), History(TableStore(spark, args.store))
+    snapshot = warehouse.snapshot_behind(warehouse.marts.published())
+    history.apply(snapshot.staged("opportunities"), snapshot.as_of.date())
+    return history.changes()
+
+
+@_command("deal-history", "--store", "--on", "--out")
+def _deal_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the recorded versions of all deals, or rebuild a past snapshot from them."""
+    history = History(TableStore(spark, args.store))
+    return history.snapshot_on(args.on) if args.on else history.versions()
+
+
+@_command("erase", "--warehouse", "requests")
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take people out of all tables. Afterwards, remove the folders that the command 'unused' lists."""
+    return erase(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests))
+
+
 @_command("export", "--warehouse", "--extracts")
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the extracts that the dashboards read."""
@@ -270,6 +314,27 @@ def _stream_leads(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return start_lead_engagement(_inbox(args), campaigns, TableStore(spark, args.store), args.as_of)
 
 
+@_command("stream-sessions", *_STREAM_OPTIONS, "--gap", "--lateness", "--as-of", "--finish")
+def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
+    """Append each user's finished sessions from arriving product events, and set late events aside."""
+    job = ProductSessions(_inbox(args), TableStore(spark, args.store))
+    _run_in_event_time(job, args)
+    log.info("%d events have come too late so far", job.late_count())
+
+
+@_command("stream-stalls", *_STREAM_OPTIONS, "--days", "--lateness", "--as-of", "--finish")
+def _stream_stalls(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert for each open deal that stops moving, from the arriving stage history."""
+    _run_in_event_time(StalledDeals(_inbox(args), TableStore(spark, args.store)), args)
+
+
+@_command("stream-followups", *_STREAM_OPTIONS, "--calls-inbox", "--days", "--lateness", "--as-of", "--finish")
+def _stream_followups(spark: SparkSession, args: Namespace) -> None:
+    """Pair arriving stage entries with the calls that follow them, and append those that got none."""
+    calls = replace(_inbox(args), path=args.calls_inbox)
+    _run_in_event_time(StageFollowups(_inbox(args), calls, TableStore(spark, args.store)), args)
+
+
 @_command("merge-usage", "--store", "--warehouse", "--as-of", "delivery")
 def _merge_usage(spark: SparkSession, args: Namespace) -> None:
     """Merge one delivery of product events into a usage mart."""
@@ -297,7 +362,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     warehouse.register_views()
     OptionalFeeds(warehouse).register_views()
-    return spark.sql(args.statement)
+    return query_warehouse(spark, args.warehouse, args.statement)
 
 
 @_command("unused", "--warehouse")
@@ -341,3 +406,12 @@ def _staged(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:
 
 def _inbox(args: Namespace) -> Inbox:
     return Inbox(args.inbox, args.files_per_batch, args.every)
+
+
+def _run_in_event_time(job: EventTimeJob, args: Namespace) -> None:
+    given = {name: getattr(args, name, None) for name in ("days", "gap", "lateness", "as_of")}
+    job = replace(job, **{name: value for name, value in given.items() if value is not None})
+    if args.finish:
+        job.finish()
+    else:
+        job.run()
