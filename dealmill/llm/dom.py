@@ -41,6 +41,8 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    is_doubted: bool = False
+    weight: float = 1.0
     density: float = 0.0
     density_sum: float = 0.0
 

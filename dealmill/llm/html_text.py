@@ -1,247 +1,175 @@
 """The main text of web pages by composite text density (Sun, Song and Liao, 2011).
 
-Every node's density is its characters per tag, discounted by its links. The content is the subtree
-whose children's densities have the highest sum. The lowest density on the path from there to the body
-is the threshold that further subtrees must reach to be added, and link lists inside it to stay.
-Whatever a page's own markup declares to be no content is taken out beforehand.
+1. Every node's density is its characters per tag, discounted by its links and weighted by the markup's hints.
+2. The *peak* is the node of the whole body whose children's densities have the highest sum.
+3. The lowest density on the path from the peak to the body is the threshold for subtrees beside that path.
+4. Within what was chosen, a box of links or of doubted text goes if it is sparser than the main passage.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import takewhile
+from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.llm.batches import map_texts
 from dealmill.llm.dom import BLOCKS, CONTAINERS, HEADINGS, TEXT, TEXT_BLOCKS, Node, parse
+from dealmill.llm.markup_hints import weigh_by_markup
 
-# Elements, ARIA roles and words in class names and ids that mark what surrounds an article.
-_NEVER_CONTENT = set(
+# Elements whose content a browser doesn't show as running text.
+_NOT_TEXT = set(
     "title script style noscript noembed noframes template svg canvas iframe object audio video "
-    "nav menu aside footer dialog button select datalist textarea label".split()
+    "button select datalist textarea label".split()
 )
-_SURROUNDING_ROLES = set("navigation menu menubar banner contentinfo complementary search dialog alertdialog".split())
-_SURROUNDING_WORDS = set(
-    "nav navbar navigation menu skip breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer foot "
-    "sidebar side aside widget related recommended share sharing social ad ads adbox adslot adunit advert adverts "
-    "advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice copyright popup "
-    "modal newsletter subscribe signup login comment comments commentlist replies reply respond responses".split()
-)
-# Class names that give a post's topics or settings, rather than say what kind of element it is.
-_POST_PROPERTIES = re.compile(r"(?<!\S)(?:(?:tag|category)-\S+|comments-(?:open|closed)\b)")
-_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A subtree that isn't marked up like the main one is added only with this share of its density sum.
+# A subtree that nothing else ties to the main one is added only with this share of the peak's density sum.
 _RIVAL_SHARE = 0.6
-# Paragraphs beside a title are its story, rather than a byline or a summary, from this length on.
-_STORY_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add each page's main ``text``, taken from its whole ``html``, and that text's ``n_chars``.
 
     Blocks come in page order, and all white space in and between them is one space. A null or empty
-    page, or one with nothing but boilerplate, has the empty text. Broken markup is read leniently. Of
-    two subtrees with the same sum, the earlier one is the main one. Repeated rows each get a row, an
+    page, or one with nothing but links and notices, has the empty text. Broken markup is read leniently.
+    Of two subtrees with the same sum, the earlier one is the peak. Repeated rows each get a row, an
     empty table gives none, and input columns with the added names are replaced. Nothing is shuffled.
     """
-    text = map_texts(pages.sparkSession, lambda chunk: list(map(main_text, chunk.to_pylist())), "string", "html")
+    text = map_texts(pages.sparkSession, lambda chunk: [main_text(page.as_py()) for page in chunk], "string", "html")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_text(html: str) -> str:
     body = parse(html)
-    _drop_declared_boilerplate(body)
-    _drop_threads(body)
-    measure_densities(body)
-    scope = _declared_content(body)
-    peak = max(_from_the_title_on(scope), key=lambda node: node.density_sum)
-    threshold = min(node.density for node in peak.path())
-    main = _whole_passage(peak, scope)
-    chosen = {main, *_further_parts(main, scope, threshold, _RIVAL_SHARE * peak.density_sum)}
-    parts = (node for node in scope.walk(lambda node: node.parent not in chosen) if node in chosen)
-    return " ".join(" ".join(_text_of(part, threshold) for part in parts).split())
-
-
-def measure_densities(body: Node) -> None:
-    """Fill in every node's totals, composite text density and sum of its children's densities."""
+    for node in body.walk(lambda node: node.children):
+        node.children = [child for child in node.children if child.tag == TEXT or _is_shown(child)]
+    favoured = measure_densities(body)
+    peak, threshold = find_peak(body)
+
+    main = _whole_passage(peak)
+    chosen = {main, *_further_parts(main, favoured.union(peak.walk()), threshold, _RIVAL_SHARE * peak.density_sum)}
+    parts = [node for node in body.walk(lambda node: node.parent not in chosen) if node in chosen]
+    inserts = _inserts(parts, set(peak.path()), _composite_density(main, body))
+    return " ".join(" ".join(_text_of(part, inserts) for part in parts).split())
+
+
+def measure_densities(body: Node) -> set[Node]:
+    """Fill in every node's totals, density and sum of its children's densities. Return the nodes that hints favour."""
     nodes = _count(body)
-    page_link_share = body.link_chars / max(body.chars, 1)
-    for node in (node for node in nodes if node.chars):
-        chars, tags, link_chars = node.chars, max(node.tags, 1), max(node.link_chars, 1)
-        base = math.log(chars / max(chars - node.link_chars, 1) * link_chars + page_link_share * chars + math.e)
-        node.density = chars / tags * math.log(chars / link_chars * tags / max(node.link_tags, 1), base)
-        if node.parent:
-            node.parent.density_sum += node.density
+    favoured = weigh_by_markup(nodes)
+    for node in (node for node in reversed(nodes) if node.chars):
+        if node.children:
+            node.weight = sum(child.weight * child.chars for child in node.children) / node.chars
+            node.density_sum = sum(child.density for child in node.children)
+        node.density = node.weight * _composite_density(node, body)
+    return favoured
+
+
+def find_peak(body: Node) -> tuple[Node, float]:
+    """The first node with the highest density sum, and the lowest density on its path to the body."""
+    peak = max(body.walk(), key=lambda node: node.density_sum)
+    return peak, min(node.density for node in peak.path())
+
+
+def _is_shown(node: Node) -> bool:
+    """A section that is only folded away, until it is opened or searched, still counts as shown."""
+    is_hidden = node.tag in _NOT_TEXT or node.attributes.get("hidden", "until-found") != "until-found"
+    return not is_hidden and not _INVISIBLE_STYLE.search(node.attributes.get("style") or "")
 
 
 def _count(body: Node) -> list[Node]:
     """Total characters and tags from the leaves up. Tags that only style text say nothing of layout and don't count."""
-    nodes = list(body.walk())
+    nodes, linked = list(body.walk()), set()
+    for node in nodes:
+        if node.parent in linked or (node.tag == "a" and "href" in node.attributes):
+            linked.add(node)
     for node in reversed(nodes):
-        node.chars, node.link_chars, node.tags, node.link_tags = len(node.text.strip()), 0, 0, 0
+        node.chars = len(node.text.strip())
+        node.link_chars, node.tags, node.link_tags = node.chars * (node in linked), 0, 0
         for child in node.children:
             node.chars += child.chars
             node.link_chars += child.link_chars
             node.tags += child.tags + (child.tag in BLOCKS or child.tag == "a")
             node.link_tags += child.link_tags + (child.tag == "a")
-        if node.tag == "a" and "href" in node.attributes:
-            node.link_chars = node.chars
     return nodes
 
 
-def _drop_declared_boilerplate(body: Node) -> None:
-    nodes = _count(body)
-    in_landmark = _downwards(nodes, _is_landmark)
-    around_title = _upwards(nodes, lambda node: node.tag == "h1")
-    around_main = _upwards(nodes, lambda node: node.tag == "main" or (node in around_title and _is_landmark(node)))
-    around_paragraph = _upwards(nodes, lambda node: node.tag == "p")
-    in_titled_article = _downwards(nodes, lambda node: node.tag == "article" and node in around_title)
-
-    def is_boilerplate(node: Node) -> bool:
-        given, is_most_of_page = node.attributes, 2 * node.chars > body.chars
-        if _is_invisible(node):
-            return True
-        if node in around_main:
-            return False
-        if node.tag in _NEVER_CONTENT or _SURROUNDING_ROLES.intersection((given.get("role") or "").lower().split()):
-            return True
-        # While a dialog is open, the whole page behind it is hidden from screen readers too.
-        if given.get("aria-hidden") == "true" and not is_most_of_page:
-            return True
-        # By the HTML standard, an article within an article is a comment on it.
-        if node.tag == "article" and node in in_titled_article:
-            return True
-        # Headings are named after their text, and the parts of highlighted code after their syntax.
-        if node.tag in HEADINGS or node.parent.tag in ("code", "pre"):
-            return False
-        names = _names(node)
-        if node.tag == "header" or ("header" in names and not is_most_of_page):
-            return node not in in_landmark and not names & {"article", "entry", "post"}
-        if node.tag != "form" and not names & _SURROUNDING_WORDS:
-            return False
-        if node in around_title:
-            return not (is_most_of_page or node in around_paragraph)
-        return not (is_most_of_page and _may_wrap_the_layout(node))
-
-    _drop(body, is_boilerplate)
-
-
-def _is_invisible(node: Node) -> bool:
-    """A section that is only folded away, until it is opened or searched, still counts as visible."""
-    is_hidden = node.attributes.get("hidden", "until-found") != "until-found"
-    return is_hidden or bool(_INVISIBLE_STYLE.search(node.attributes.get("style") or ""))
-
-
-def _may_wrap_the_layout(node: Node) -> bool:
-    """A wrapper can be a form or a page builder's widget, or be named after the sidebar that it holds."""
-    names = _names(node)
-    if node.tag == "form" or names & {"with", "has", "no"} or names & _SURROUNDING_WORDS == {"widget"}:
-        return True
-    return any({"sidebar"} <= _names(child) < names for child in node.children)
-
-
-def _drop_threads(body: Node) -> None:
-    """Drop series of boxed texts, such as comments and teasers, that follow a title with its own paragraphs."""
-    nodes = _count(body)
-    story = next((node.parent for node in nodes if node.tag == "h1"), body)
-    paragraphs = [child for child in story.children if child.tag == "p"]
-    if len(paragraphs) > 1 and sum(paragraph.chars for paragraph in paragraphs) >= _STORY_CHARS:
-        own_lists = {node for node in story.walk() if node.tag not in CONTAINERS}
-        later = set(nodes[nodes.index(paragraphs[-1]) :]) - own_lists
-        if threads := {node for node in later if _is_thread(node)}:
-            _drop(body, threads.__contains__)
-
-
-def _declared_content(body: Node) -> Node:
-    """Where to look for the peak: the one article that has the page's title, or else the only landmark, or the body."""
-    nodes = list(body.walk())
-    around_title = _upwards(nodes, lambda node: node.tag == "h1")
-    articles = [node for node in nodes if node.tag == "article"]
-    choices = (
-        [node for node in articles if node in around_title],
-        [node for node in nodes if node.tag != "article" and _is_landmark(node)],
-        [] if around_title else articles,
-    )
-    return next((found[0] for found in choices if len(found) == 1), body)
-
-
-def _from_the_title_on(scope: Node) -> list[Node]:
-    """The nodes that hold the title or follow it, if any text does. What ends before the title is no article."""
-    nodes = list(scope.walk())
-    title = next((node for node in nodes if node.tag == "h1"), scope)
-    following = nodes[nodes.index(title) + sum(1 for _ in title.walk()) :]
-    if any(node.chars for node in following):
-        return [*reversed(list(title.path())), *following]
-    stands_among_links = title is not scope and scope.chars - scope.link_chars <= title.chars
-    return [title] if stands_among_links else nodes
-
-
-def _whole_passage(peak: Node, scope: Node) -> Node:
-    """The subtree that a peak stands for: its article, or else the container of it and its fellow paragraphs."""
-    landmark = next(node for node in peak.path() if node.tag == "article" or node is scope)
-    if landmark.tag == "article":
-        return landmark
+def _composite_density(node: Node, body: Node) -> float:
+    if not node.chars:
+        return 0.0
+    chars, tags, link_chars = node.chars, max(node.tags, 1), max(node.link_chars, 1)
+    expected_links = body.link_chars / body.chars * chars
+    base = math.log(chars / max(chars - node.link_chars, 1) * link_chars + expected_links + math.e)
+    return chars / tags * math.log(chars / link_chars * tags / max(node.link_tags, 1), base)
+
+
+def _whole_passage(peak: Node) -> Node:
+    """The subtree that a peak stands for.
+
+    A mere wrapper stands for the box that gives most of its sum. A paragraph, list or section stands
+    for its article, or else for the box that it shares with its fellows.
+    """
     while not any(child.tag in TEXT_BLOCKS for child in peak.children):
-        heavy = next((child for child in peak.children if 2 * child.chars > peak.chars and _is_container(child)), None)
-        if heavy is None:
+        heavy = max(peak.children, key=lambda child: child.density, default=None)
+        if heavy is None or heavy.is_doubted or not _is_container(heavy) or 2 * heavy.density <= peak.density_sum:
             break
         peak = heavy
-    return next(node for node in peak.path() if _is_container(node) or _is_lone_block(node) or node is scope)
+    boxes = [node for node in peak.path() if _is_container(node) or _is_lone_block(node) or not node.parent]
+    return next((node for node in peak.path() if node.tag == "article"), boxes[0])
 
 
-def _further_parts(main: Node, scope: Node, threshold: float, rival_sum: float) -> Iterator[Node]:
+def _further_parts(main: Node, favoured: set[Node], threshold: float, rival_sum: float) -> Iterator[Node]:
     """The subtrees beside the path to the body that continue the main one, and its title."""
-    eligible, lacks_title = set(_from_the_title_on(scope)), all(node.tag != "h1" for node in main.walk())
+    lacks_title = all(node.tag != "h1" for node in main.walk())
 
     def continues(node: Node) -> bool:
-        if node.parent is main.parent and _is_marked_up_alike(node, main):
-            return True
-        # Within a page's declared main region, only boxes have to prove themselves.
-        if scope.parent and (node.tag != "div" or (node.density >= threshold and not node.link_chars)):
-            return True
-        return node.density >= threshold and max(below.density_sum for below in node.walk()) >= rival_sum
+        is_dense = node.density >= threshold
+        if main.tag != "article":
+            if node.parent is main.parent and _is_marked_up_alike(node, main):
+                return True
+            # Under the peak, a title or a landmark, only boxes have to prove themselves.
+            if node.parent in favoured and (node.tag != "div" or (is_dense and not node.link_chars)):
+                return True
+        return is_dense and max(below.density_sum for below in node.walk()) >= rival_sum
 
     def introduces(node: Node) -> bool:
         titles = HEADINGS if node.parent is main.parent else ("h1",)
-        is_title = node.tag in titles or (node.parent.parent and any(child.tag == "h1" for child in node.children))
+        is_below_the_top = node.parent.parent or node.tag == "article"
+        is_title = node.tag in titles or (is_below_the_top and any(child.tag == "h1" for child in node.children))
         return lacks_title and is_title and 2 * node.link_chars < node.chars
 
-    for on_path in takewhile(lambda node: node is not scope, main.path()):
-        siblings = on_path.parent.children
-        place = siblings.index(on_path)
-        yield from filter(introduces, siblings[:place])
-        if main.tag != "article":
-            yield from (node for node in siblings if node is not on_path and node in eligible and continues(node))
-
-
-def _drop(body: Node, is_unwanted: Callable[[Node], bool]) -> None:
-    for node in body.walk(lambda node: node.children):
-        node.children = [child for child in node.children if child.tag == TEXT or not is_unwanted(child)]
-
-
-def _downwards(nodes: list[Node], is_chosen: Callable[[Node], bool]) -> set[Node]:
-    """The chosen nodes and all below them."""
-    found = set()
-    for node in nodes:
-        if node.parent in found or is_chosen(node):
-            found.add(node)
-    return found
-
-
-def _upwards(nodes: list[Node], is_chosen: Callable[[Node], bool]) -> set[Node]:
-    """The chosen nodes and all above them."""
-    found: set[Node] = set()
-    for node in filter(is_chosen, nodes):
-        found.update(list(takewhile(lambda above: above not in found, node.path())))
-    return found
-
-
-def _text_of(part: Node, threshold: float) -> str:
+    for on_path in (node for node in main.path() if node.parent):
+        siblings = [node for node in on_path.parent.children if node is on_path or not node.is_doubted]
+        yield from filter(introduces, siblings[: siblings.index(on_path)])
+        yield from (node for node in siblings if node is not on_path and continues(node))
+
+
+def _inserts(parts: list[Node], around_peak: set[Node], passage_density: float) -> set[Node]:
+    """The sparse elements in the parts that are doubted, or that hold several bare links and no more paragraphs."""
+    inserts, bare_links, paragraphs = set(), Counter(), Counter()
+    for node in reversed([node for part in parts for node in part.walk(lambda node: node.children)]):
+        if node.tag in BLOCKS:
+            inline = [child for child in node.children if child.tag not in BLOCKS]
+            chars, link_chars = sum(child.chars for child in inline), sum(child.link_chars for child in inline)
+            if 2 * link_chars > chars:
+                bare_links[node] += sum(child.link_tags + (child.tag == "a") for child in inline)
+            elif chars and node.tag not in HEADINGS:
+                paragraphs[node] += 1
+
+        is_box = node.tag in CONTAINERS or node.tag in ("ul", "ol")
+        is_of_links = is_box and bare_links[node] >= max(2, paragraphs[node])
+        is_sparse = node.density < passage_density and node not in around_peak
+        if (is_of_links or node.is_doubted) and (is_sparse or node.link_chars == node.chars):
+            inserts.add(node)
+        else:
+            bare_links[node.parent] += bare_links[node]
+            paragraphs[node.parent] += paragraphs[node]
+    return inserts
+
+
+def _text_of(part: Node, inserts: set[Node]) -> str:
     pieces, space, waiting = [], Node(TEXT, text=" "), [part]
     while waiting:
         node = waiting.pop()
@@ -249,17 +177,11 @@ def _text_of(part: Node, threshold: float) -> str:
         if node.tag in BLOCKS or node.tag == "br":
             pieces.append(" ")
             waiting.append(space)
-        if not _is_link_list(node, threshold):
+        if node not in inserts:
             waiting.extend(reversed(node.children))
     return "".join(pieces)
 
 
-def _is_link_list(node: Node, threshold: float) -> bool:
-    is_list = node.tag in CONTAINERS or node.tag in ("ul", "ol")
-    is_sparse = node.density <= threshold or node.link_chars == node.chars
-    return is_list and node.link_tags > 1 and is_sparse and 2 * node.link_chars > node.chars
-
-
 def _is_container(node: Node) -> bool:
     """Whether an element groups blocks. One that holds only text is a paragraph by another name."""
     return (node.tag in CONTAINERS or node.tag == "td") and node.tags > node.link_tags
@@ -273,27 +195,3 @@ def _is_lone_block(node: Node) -> bool:
 def _is_marked_up_alike(one: Node, other: Node) -> bool:
     kind = one.attributes.get("class")
     return one.tag == other.tag and kind == other.attributes.get("class") and (bool(kind) or one.tag == "section")
-
-
-def _is_landmark(node: Node) -> bool:
-    return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
-
-
-def _is_thread(node: Node) -> bool:
-    boxes = sum(child.tag in ("div", "li", "article") and child.tags > child.link_tags for child in node.children)
-    return boxes > 1 and all(child.tag != "p" for child in node.children)
-
-
-def _names(node: Node) -> frozenset[str]:
-    """The words by which a page calls an element. A box's label counts only as one word: more are a heading."""
-    given = node.attributes
-    label = (given.get("aria-label") or "") if node.tag in CONTAINERS else ""
-    names = (given.get("class"), given.get("id"), given.get("itemprop"), label if label.isalpha() else None)
-    return _name_words(" ".join(filter(None, names)), node.tag == "article")
-
-
-@lru_cache(maxsize=4096)
-def _name_words(names: str, is_article: bool) -> frozenset[str]:
-    if is_article or {"post", "entry", "hentry"}.intersection(names.split()):
-        names = _POST_PROPERTIES.sub("", names)
-    return frozenset(word.lower() for word in _NAME_WORDS.findall(names))

@@ -1,11 +1,12 @@
 """All pages here are made up for the tests."""
 
 import math
+import random
 
 import pytest
 
-from dealmill.llm import dom
-from dealmill.llm.html_text import extract_main_text, main_text, measure_densities
+from dealmill.llm import dom, html_text
+from dealmill.llm.html_text import extract_main_text, find_peak, main_text, measure_densities
 from tests.llm.corpora import assert_other_columns_are_kept, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, values
 
@@ -57,6 +58,13 @@ LAYOUTS = {
     "microdata": f"<article>{ARTICLE}<div itemprop=comment><p>{OTHER}</p></div></article>",
     "fallbacks": f"<article>{ARTICLE}<datalist><option>One</datalist><noframes>No frames</noframes></article>",
     "folded": f"<article><h1>{TITLE}</h1><div hidden=until-found>{STORY}</div></article>",
+    "topics as ids": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><section id=side-effects><p>Short.</p></section>
+        <div id=related-work><p>{SECOND}</p></div><section id=social-life><p>{THIRD}</p></section></article>""",
+    "boxed sections": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><p>Short.</p>
+        <div><div><p>{SECOND}</p></div><div><p>{THIRD}</p></div></div></article>""",
+    "boxed sections without an article": f"""{LINKS}<div><h1>{TITLE}</h1><p>{FIRST}</p><p>Short.</p>
+        <div><div><p>{SECOND}</p></div><div><p>{THIRD}</p></div></div></div>""",
+    "beside a teaser": f"<div><h2>{TITLE}</h2>{STORY}</div><article><h3>Next</h3><p>A teaser.</p></article>",
     "bare": ARTICLE,
 }
 
@@ -75,13 +83,16 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><p>a<!-- no --><![if x]><![odd]>b</p><ul><li>one<li>two</ul></article>", "ab one two"),
         ("<article><pre><code><span class=comment># why</span></code></pre></article>", "# why"),
         ("<article><h2 id=social-life>Social life</h2><p>Text</p></article>", "Social life Text"),
-        (f"<nav>{LINKS}</nav><div>{OTHER}</div><article><h1></h1></article>", ""),
+        (f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><article><h1></h1></article><footer>Bye</footer>", ""),
+        (f"<nav>{LINKS}</nav><div>{OTHER}</div><article><h1></h1></article>", OTHER),
+        ("<article><h1>Title</h1><p>Short story.</p></article><div>About this site.</div>", "Title Short story."),
+        (f"<main><h1>Title</h1><p>Short story.</p></main><div>{OTHER[:210]}</div>", "Title Short story."),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<div>{LINKS}</div>", ""),
         (f"<div>{LINKS}</div><div><h1>Title</h1></div>", "Title"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_text_is_decoded_and_spaced(html, text):
     assert main_text(html) == text
@@ -101,6 +112,82 @@ def test_density_is_characters_per_tag_discounted_by_links():
     assert division.density_sum == plain.density + linked.density and plain.density > 20 * linked.density
 
 
+def random_tree(chance: random.Random, tags: list[str], depth: int = 4) -> tuple[str, list] | str:
+    """An element as its start tag's content and its children, or a text."""
+    if depth == 0 or chance.random() < 0.25:
+        return " ".join(f"w{chance.getrandbits(40)}" for _ in range(int(chance.expovariate(0.15)) + 1))
+    tag = chance.choice(tags)
+    below = [other for other in tags if other != tag] if tag.startswith("a ") else tags
+    children = [random_tree(chance, below, depth - 1) for _ in range(chance.randint(0, 4))]
+    return tag, [("b", [child]) if isinstance(child, str) else child for child in children]
+
+
+def as_html(tree: tuple[str, list] | str) -> str:
+    if isinstance(tree, str):
+        return f" {tree} "
+    return f"<{tree[0]}>{''.join(map(as_html, tree[1]))}</{tree[0].split()[0]}>"
+
+
+def naive_peak(body: tuple[str, list]) -> tuple[list[int], float]:
+    """The way from the body to the subtree with the highest density sum, and the threshold, by plain recursion."""
+
+    def totals(tree: tuple | str, in_link: bool) -> list[int]:
+        if isinstance(tree, str):
+            return [len(tree), len(tree) * in_link, 0, 0]
+        below = [totals(child, in_link or tree[0] == "a href") for child in tree[1]]
+        own = [[0, 0, child[0] != "b", child[0] == "a href"] for child in tree[1] if not isinstance(child, str)]
+        return [sum(column) for column in zip([0] * 4, *below, *own)]
+
+    page_chars, page_links, _, _ = totals(body, False)
+
+    def density(tree: tuple | str, in_link: bool) -> float:
+        chars, links, tags, link_tags = totals(tree, in_link)
+        if not chars:
+            return 0
+        base = math.log(chars / (chars - links or 1) * (links or 1) + page_links / page_chars * chars + math.e)
+        return chars / (tags or 1) * math.log(chars / (links or 1) * (tags or 1) / (link_tags or 1), base)
+
+    def candidates(tree: tuple | str, in_link: bool, way: list[int], lowest: float) -> list[tuple]:
+        if isinstance(tree, str):
+            return []
+        lowest, in_link = min(lowest, density(tree, in_link)), in_link or tree[0] == "a href"
+        below = [found for n, child in enumerate(tree[1]) for found in candidates(child, in_link, [*way, n], lowest)]
+        return [(sum(density(child, in_link) for child in tree[1]), way, lowest), *below]
+
+    return max(candidates(body, False, [], math.inf), key=lambda found: found[0])[1:]
+
+
+def test_the_peak_and_the_threshold_of_random_trees_equal_a_naive_search():
+    chance, tags = random.Random(1), ["div", "div", "section", "ul", "a href"]
+    for _ in range(2000):
+        tree = ("body", [("div", [random_tree(chance, tags, depth=3)]) for _ in range(3)])
+        way, threshold = naive_peak(tree)
+        expected = body = dom.parse(as_html(tree))
+        measure_densities(body)
+        for place in way:
+            expected = expected.children[place]
+        assert find_peak(body) == (expected, pytest.approx(threshold))
+        text = main_text(as_html(tree))
+        for dense in (child for child in expected.children if child.density >= threshold and not child.link_chars):
+            assert " ".join(node.text.strip() for node in dense.walk() if node.text) in text
+
+
+def test_any_nesting_of_hints_gives_some_of_the_page_s_words_in_order():
+    chance = random.Random(2)
+    tags = "div,div,p,p,h1,h2,article,main,section,nav,header,form,ul,li,td,a href,div class=ad,div hidden".split(",")
+    for _ in range(3000):
+        page = "".join(as_html(random_tree(chance, tags)) for _ in range(3))
+        remaining = iter(page.split())
+        assert all(word in remaining for word in main_text(page).split())
+
+
+@pytest.mark.parametrize("layout", ["unnamed", "unnamed comments", "table", "beside a teaser", "named", "semantic"])
+def test_the_markup_alone_does_not_find_the_article(monkeypatch, layout):
+    expected = main_text(LAYOUTS[layout])
+    monkeypatch.setattr(html_text, "_composite_density", lambda node, body: 0.0)
+    assert main_text(LAYOUTS[layout]) != expected
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_page = "<article>" + f"<p>{FIRST}" * 6000
     pages = [(1, None), (2, ""), (None, "<p>😀 é</p>"), (3, "<p>x"), (3, "<p>x"), (4, long_page)]
