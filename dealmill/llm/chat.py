@@ -1,32 +1,26 @@
 """Conversations as training text: repair their roles at the lowest cost, then render them.
 
-A legal conversation is an optional system prompt, then user and assistant in turn, with the assistant
-last. A very long one is handled in parts on many tasks: each part is summed up as a small cost matrix,
-the matrices are combined in a tree, and each part is repaired between the states that the best path
-of the whole conversation takes.
+A legal conversation is an optional system prompt, then user and assistant in turn, with the assistant last.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from dealmill.errors import RecordTooLargeError
 from dealmill.functions.columns import named
-from dealmill.llm import role_repair
 from dealmill.llm.batches import ship_package, valid_text
 from dealmill.llm.documents import WHITE_SPACE
-from dealmill.llm.role_repair import FINAL, START, STATES, RepairCosts
-from dealmill.operators.joins import among, not_among, splittable_join
+from dealmill.llm.role_repair import FINAL, RepairCosts, repair
 from dealmill.operators.sequences import with_position
-from dealmill.sources.scratch import pin
 
-PART_TURNS = 1_000
+MAX_ROW_BYTES = 128 << 20
 # What logs commonly call the three roles.
 ROLE_NAMES = {
     "system": ("system", "developer"),
@@ -34,6 +28,8 @@ ROLE_NAMES = {
     "assistant": ("assistant", "bot", "model"),
 }
 
+# What a turn counts towards the size of a row, beside its text.
+_TURN_BYTES = 128
 _RENDERED = (
     "text string, assistant_spans array<struct<start: long, end: long>>, n_turns int, "
     "n_merged int, n_relabelled int, n_inserted int, repair_cost long"
@@ -58,116 +54,74 @@ def format_conversations(
     turns: DataFrame,
     costs: RepairCosts = RepairCosts(),
     template: ChatTemplate = ChatTemplate(),
-    part_turns: int = PART_TURNS,
+    part_turns: int | None = None,
+    max_row_bytes: int = MAX_ROW_BYTES,
 ) -> DataFrame:
-    """Render the turns (``conv_id``, ``turn``, ``role``, ``text``) of every conversation in a legal order.
+    """Render the turns (``conv_id``, ``turn``, ``role``, ``text``) of every conversation as one legal text.
 
-    A row has ``conv_id``, ``part``, ``n_parts``, the ``text``, the ``assistant_spans`` to train on (in
-    code points, without inserted turns), ``n_turns``, the number of edits of each kind and their
-    ``repair_cost``. A conversation of up to ``part_turns`` turns is one row. A longer one has several,
-    whose texts, joined in the order of ``part``, and whose counts, added up, are those of the whole.
+    A row has ``conv_id``, the ``text``, the ``assistant_spans`` to train on, ``n_turns``, the number of
+    edits of each kind and their ``repair_cost``. The spans, in code points, cover only what the
+    assistant itself wrote and the marker that closes it: no relabelled text and no inserted turn.
 
-    Turns go by ``turn`` with nulls last, and ties by role and text. A repeated row counts once. A null
-    or unknown role is relabelled, a null text is empty, and no text is dropped. Null ids form one
+    Turns go by ``turn`` with nulls last, and ties by role and text. Rows that agree in all four columns
+    count once. A null or unknown role is relabelled, and a null text is empty. Null ids form one
     conversation. Other input columns are ignored, and an empty table gives no rows.
+
+    Args:
+        part_turns: Cut conversations into parts of so many turns, numbered in a column ``part``. Each is
+            repaired on its own and is a legal conversation. The parts of a long one go to many tasks.
+        max_row_bytes: A larger conversation or part raises ``RecordTooLargeError`` before any is gathered.
     """
-    if part_turns < 2:
-        raise ValueError("a part has at least two turns")
     ship_package(turns.sparkSession)
-    is_last = F.col("part") == F.col("n_parts") - 1
+    spelling = F.lower(F.btrim("role", F.lit(WHITE_SPACE)))
+    role = F.coalesce(*(F.when(spelling.isin(*names), role) for role, names in ROLE_NAMES.items()))
+    turn = F.struct(*named(lacks_number=F.col("turn").isNull(), number="turn", role=role, text=valid_text("text")))
+    turns, key = turns.select("conv_id", turn.alias("turn")), ["conv_id"]
+    if part_turns:
+        numbered = with_position(turns.distinct(), "conv_id", ["turn"], "position")
+        turns, key = numbered.withColumn("part", F.floor((F.col("position") - 1) / part_turns)), ["conv_id", "part"]
 
-    def summed_up(roles: list, ends: bool) -> list:
-        return role_repair.product(role_repair.cost_matrices(roles, costs, ends)).tolist()
+    sizes = turns.groupBy(*key).agg(F.sum(F.octet_length("turn.text") + _TURN_BYTES).alias("bytes"))
+    for conv_id, *_, size in sizes.where(F.col("bytes") > max_row_bytes).orderBy(F.desc("bytes")).take(1):
+        raise RecordTooLargeError(f"conversation {conv_id} would take {size} bytes in one row; cut it with part_turns")
 
-    def render(roles: list, texts: list, entry: int, exit: int, ends: bool) -> tuple:
-        return _render(role_repair.repair(roles, costs, entry, exit, ends), roles, texts, entry, ends, costs, template)
+    spark_type = DataType.fromDDL(_RENDERED)
+    arrow_type = to_arrow_type(spark_type)
 
-    matrix = _for_each_row(summed_up, "array<array<double>>", "turns.role", is_last)
-    parts = _with_end_states(*_parts(turns, part_turns), matrix, part_turns)
-    rendered = _for_each_row(render, _RENDERED, "turns.role", "turns.text", "entry", "exit", is_last)
-    return parts.withColumn("rendered", rendered).select("conv_id", "part", "n_parts", "rendered.*")
+    def render_all(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        rows = (render(spoke.as_py(), said.as_py(), costs, template) for spoke, said in zip(roles, texts))
+        return pa.array(rows, arrow_type)
 
+    gathered = turns.groupBy(*key).agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    rendered = F.arrow_udf(render_all, spark_type)("turns.role", "turns.text")
+    return gathered.withColumn("rendered", rendered).select(*key, "rendered.*")
+
+
+def render(roles: Sequence[str | None], texts: Sequence[str], costs: RepairCosts, template: ChatTemplate) -> tuple:
+    """The values of one conversation's row."""
+    edits, turns = repair(roles, costs), []
+    for edit, given, text in zip(edits, roles, texts):
+        if edit.inserted:
+            turns.append((edit.inserted, []))
+        if not edit.merges:
+            turns.append((edit.role, []))
+        turns[-1][1].append((template.defused(text), given == edit.role == FINAL))
+    if lacks_reply := edits[-1].role != FINAL:
+        turns.append((FINAL, []))
 
-def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame | None]:
-    """The sorted ``turns`` of the conversations that are one part, and of the parts of the others if there are any."""
-    spelling = F.lower(F.btrim("role", F.lit(WHITE_SPACE)))
-    role = F.coalesce(*(F.when(spelling.isin(*names), role) for role, names in ROLE_NAMES.items()))
-    turn = F.struct(*named(lacks_number=F.col("turn").isNull(), number="turn", role=role, text=valid_text("text")))
-    turns = turns.select("conv_id", turn.alias("turn"))
-    in_order = F.sort_array(F.collect_set("turn")).alias("turns")
-
-    def whole(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conv_id", *named(part=F.lit(0).cast("long"), n_parts=F.lit(1).cast("long"))).agg(in_order)
-
-    long_ones = pin(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    if long_ones.isEmpty():
-        return whole(turns), None
-    long_turns = pin(among(turns, long_ones, ["conv_id"]).distinct())
-    sizes = long_turns.groupBy("conv_id").agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
-    numbered = with_position(long_turns, "conv_id", ["turn"], "position", part_turns)
-    parts = numbered.groupBy("conv_id", F.floor((F.col("position") - 1) / part_turns).alias("part")).agg(in_order)
-    return whole(not_among(turns, long_ones, ["conv_id"])), pin(splittable_join(parts, sizes, ["conv_id"]))
-
-
-def _with_end_states(whole: DataFrame, parts: DataFrame | None, matrix: Column, fan_in: int) -> DataFrame:
-    """Stack whole conversations and parts, each with the ``entry`` and ``exit`` state of the best path."""
-    ends = {"entry": F.lit(STATES.index(START)), "exit": F.lit(STATES.index(FINAL))}
-    if parts is None or parts.isEmpty():
-        return whole.withColumns(ends)
-
-    members = parts.select("conv_id", "part", "n_parts", F.struct("part", matrix.alias("matrix")).alias("member"))
-    parent = named(part=F.floor(F.col("part") / fan_in), n_parts=F.ceil(F.col("n_parts") / fan_in))
-    parents = pin(members.groupBy("conv_id", *parent).agg(F.sort_array(F.collect_list("member")).alias("members")))
-    parent_matrix = _for_each_row(
-        lambda matrices: role_repair.product(np.array(matrices)).tolist(), "array<array<double>>", "members.matrix"
-    )
-    solved = _with_end_states(parents.where("n_parts = 1"), parents.where("n_parts > 1"), parent_matrix, fan_in)
-
-    def best_path(matrices: list, entry: int, exit: int) -> list[int]:
-        return role_repair.cheapest_path(np.array(matrices), entry, exit)
-
-    paths = solved.withColumn("path", _for_each_row(best_path, "array<int>", "members.matrix", "entry", "exit"))
-    steps = paths.select("conv_id", "path", F.posexplode("members.part").alias("at", "part"))
-    states = steps.select("conv_id", "part", *named(entry=F.get("path", "at"), exit=F.get("path", F.col("at") + 1)))
-    return whole.withColumns(ends).unionByName(splittable_join(parts, states, ["conv_id", "part"]))
-
-
-def _render(
-    edits: list[role_repair.Edit],
-    roles: list,
-    texts: list,
-    entry: int,
-    ends: bool,
-    costs: RepairCosts,
-    template: ChatTemplate,
-) -> tuple:
-    """A turn is closed only when the next one opens, since a later part may still merge into it."""
     pieces: list[tuple[str, bool]] = []
-    speaker, inserted = STATES[entry], [edit.inserted for edit in edits if edit.inserted]
-
-    def close_and_insert(empty_role: str) -> None:
-        if speaker != START:
-            pieces.extend([(template.closing, speaker == FINAL), ("\n", False)])
-        if empty_role:
-            pieces.append((f"{template.opening}{empty_role}\n{template.closing}\n", False))
-
-    for edit, text in zip(edits, texts):
-        if edit.merges:
-            pieces.append((template.between_merged, speaker == FINAL))
-        else:
-            close_and_insert(edit.inserted)
-            pieces.append((f"{template.opening}{edit.role}\n", False))
-        speaker = edit.role
-        pieces.append((template.defused(text), speaker == FINAL))
-    lacks_reply = ends and speaker != FINAL
-    if ends:
-        close_and_insert(FINAL if lacks_reply else "")
-
-    n_merged, n_inserted = sum(edit.merges for edit in edits), len(inserted) + lacks_reply
+    for role, said in turns:
+        pieces.append((f"{template.opening}{role}\n", False))
+        for place, (text, is_trained) in enumerate(said):
+            if place:
+                pieces.append((template.between_merged, is_trained and pieces[-1][1]))
+            pieces.append((text, is_trained))
+        pieces += [(template.closing, pieces[-1][1]), ("\n", False)]
+
+    n_merged, n_inserted = sum(edit.merges for edit in edits), sum(not said for _, said in turns)
     n_relabelled = sum(edit.role != role for edit, role in zip(edits, roles))
     cost = sum(edit.cost for edit in edits) + lacks_reply * costs.insert
-    rendered = "".join(piece for piece, _ in pieces)
-    return rendered, _spans(pieces), len(edits) - n_merged + n_inserted, n_merged, n_relabelled, n_inserted, cost
+    return "".join(piece for piece, _ in pieces), _spans(pieces), len(turns), n_merged, n_relabelled, n_inserted, cost
 
 
 def _spans(pieces: Iterable[tuple[str, bool]]) -> list[tuple[int, int]]:
@@ -179,13 +133,3 @@ def _spans(pieces: Iterable[tuple[str, bool]]) -> list[tuple[int, int]]:
             spans.append((start, position + len(piece)))
         position += len(piece)
     return spans
-
-
-def _for_each_row(function: Callable, result_type: str, *columns: Column | str) -> Column:
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    def on_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array((function(*(value.as_py() for value in row)) for row in zip(*arrays)), arrow_type)
-
-    return F.arrow_udf(on_batch, spark_type)(*columns)

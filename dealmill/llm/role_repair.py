@@ -1,13 +1,12 @@
 """The cheapest edits that make a series of roles legal, by dynamic programming over an automaton.
 
 The automaton's state is the role that spoke last. Each turn is a matrix of the costs of getting from
-one state to another while using it up. A stretch of turns is the min-plus product of their matrices,
-so the stretches of a long conversation can be solved apart and still give the optimum of the whole.
+one state to another while using it up. The repair is the cheapest path through all of them.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -37,31 +36,24 @@ class Edit:
     inserted: str = ""
 
 
-def repair(roles: Sequence[str | None], costs: RepairCosts, entry: int, exit: int, ends: bool) -> list[Edit]:
-    """The cheapest edits between two states, one for each turn. A role that isn't known is None."""
-    path = cheapest_path(cost_matrices(roles, costs, ends), entry, exit)
-    return [_best_edits(role, costs)[STATES[one], STATES[other]] for role, (one, other) in zip(roles, pairwise(path))]
-
-
-def cost_matrices(roles: Sequence[str | None], costs: RepairCosts, ends: bool) -> list[np.ndarray]:
-    """Each turn's matrix and, where the conversation ``ends``, one for the reply that may be missing."""
-    matrices = [_turn_matrix(role, costs) for role in roles]
-    return [*matrices, _matrix({(FINAL, FINAL): 0, ("user", FINAL): costs.insert})] if ends else matrices
+def repair(roles: Sequence[str | None], costs: RepairCosts) -> list[Edit]:
+    """The cheapest edits, one for each turn. A role that isn't known is None.
 
-
-def product(matrices: Sequence[np.ndarray]) -> np.ndarray:
-    """The lowest cost from each state to each other through all the matrices."""
-    return reduce(lambda left, right: (left[:, :, None] + right).min(axis=1), matrices)
+    If the last edit leaves the user speaking, the price of an empty reply has been taken into account.
+    """
+    ending = _matrix({(FINAL, FINAL): 0, ("user", FINAL): costs.insert})
+    path = _cheapest_path([*(_turn_matrix(role, costs) for role in roles), ending])
+    return [_best_edits(role, costs)[STATES[one], STATES[other]] for role, (one, other) in zip(roles, pairwise(path))]
 
 
-def cheapest_path(matrices: Sequence[np.ndarray], entry: int, exit: int) -> list[int]:
+def _cheapest_path(matrices: Sequence[np.ndarray]) -> list[int]:
     """The states before, between and after the matrices. Among equal paths, earlier states win, from the end."""
-    totals, choices = np.where(np.arange(len(STATES)) == entry, 0, np.inf), []
+    totals, choices = np.where(np.array(STATES) == START, 0, np.inf), []
     for matrix in matrices:
         options = totals[:, None] + matrix
         choices.append(options.argmin(axis=0))
         totals = options.min(axis=0)
-    path = [exit]
+    path = [STATES.index(FINAL)]
     for previous in reversed(choices):
         path.append(int(previous[path[-1]]))
     return path[::-1]

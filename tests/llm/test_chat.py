@@ -2,9 +2,11 @@
 
 import random
 import re
-from collections import defaultdict
 from itertools import product
 
+import pytest
+
+from dealmill.errors import RecordTooLargeError
 from dealmill.llm import role_repair
 from dealmill.llm.chat import ChatTemplate, format_conversations
 from dealmill.llm.role_repair import RepairCosts
@@ -39,7 +41,7 @@ def cheapest_by_trying_all(roles: tuple, costs: RepairCosts) -> int:
 def test_the_repair_is_as_cheap_as_any():
     for costs in (RepairCosts(), RepairCosts(merge=5, relabel=2, insert=1)):
         for roles in (roles for length in (1, 2, 3) for roles in product(ROLES, repeat=length)):
-            edits = role_repair.repair(roles, costs, entry=0, exit=3, ends=True)
+            edits = role_repair.repair(roles, costs)
             paid = sum(edit.cost for edit in edits) + (edits[-1].role == "user") * costs.insert
             assert paid == cheapest_by_trying_all(roles, costs), roles
 
@@ -63,21 +65,36 @@ def test_each_kind_of_repair_and_odd_row_is_rendered_as_stated(spark):
         short = found[conv_id].text.removeprefix("<<").removesuffix(">>\n").replace(">>\n<<", " ").replace("\n", ":")
         assert (short, found[conv_id].repair_cost) == (expected, cost)
     spans = {conv_id: [row.text[start:end] for start, end in row.assistant_spans] for conv_id, row in found.items()}
-    assert (spans[4], spans[5], spans[6]) == (["1>>", "3>>"], [], [long_text + ">>"])
+    assert (spans[3], spans[4], spans[5], spans[6]) == ([], ["1>>", "3>>"], [], [])
     assert format_conversations(table.limit(0)).count() == 0
 
 
-def test_a_conversation_in_parts_is_repaired_as_cheaply_as_in_one_piece(spark):
+def test_every_short_order_of_roles_is_rendered_legally_at_the_lowest_cost(spark):
+    orders = [roles for length in (1, 2, 3) for roles in product(ROLES, repeat=length)]
+    orders += random.Random(1).sample(list(product(ROLES, repeat=4)), 25)
+    rows = [(conv, n, role or "tool", str(n)) for conv, roles in enumerate(orders) for n, role in enumerate(roles)]
+    found = format_conversations(frame(spark, TURNS, rows), template=BRACKETS).orderBy("conv_id").collect()
+    for roles, row in zip(orders, found, strict=True):
+        assert LEGAL.fullmatch(row.text) and row.repair_cost == cheapest_by_trying_all(roles, RepairCosts())
+        assert re.findall(r"\d", row.text) == list(map(str, range(len(roles))))
+        replied = re.findall(r"\d", "".join(re.findall("<<assistant[^>]*", row.text)))
+        trained = re.findall(r"\d", "".join(row.text[start:end] for start, end in row.assistant_spans))
+        assert trained == [number for number in replied if roles[int(number)] == "assistant"]
+
+
+def test_a_long_conversation_is_one_row_or_is_refused_or_comes_in_legal_parts(spark):
     chance = random.Random(1)
-    lengths = {None: 9, **{conv_id: chance.randint(1, 16) for conv_id in range(30)}, 99: 60}
+    lengths = {None: 9, 1: 2, 99: 1002}
     rows = [(conv_id, n, chance.choice(ROLES), str(n)) for conv_id, length in lengths.items() for n in range(length)]
     table = frame(spark, TURNS, rows + rows[::7])
-    texts, costs = defaultdict(str), defaultdict(int)
-    parts = format_conversations(table, template=BRACKETS, part_turns=4)
-    for conv_id, _, text, cost in values(parts, "conv_id", "part", "text", "repair_cost"):
-        texts[conv_id] += text
-        costs[conv_id] += cost
-    assert costs == dict(values(format_conversations(table), "conv_id", "repair_cost"))
-    for conv_id, length in lengths.items():
-        assert LEGAL.fullmatch(texts[conv_id])
-        assert re.findall(r"\d+", texts[conv_id]) == list(map(str, range(length)))
+    whole = values(format_conversations(table, template=BRACKETS), "conv_id", "text")
+    with pytest.raises(RecordTooLargeError, match="conversation 99"):
+        format_conversations(table, max_row_bytes=10_000)
+    parts = format_conversations(table, template=BRACKETS, part_turns=4, max_row_bytes=10_000)
+    in_parts = [(conv_id, text) for conv_id, _, text in values(parts, "conv_id", "part", "text")]
+
+    assert (len(whole), len(in_parts)) == (3, 3 + 1 + 251)
+    for rendered in (whole, in_parts):
+        assert all(LEGAL.fullmatch(text) for _, text in rendered)
+        said = [(conv_id, int(number)) for conv_id, text in rendered for number in re.findall(r"\d+", text)]
+        assert said == [row[:2] for row in rows]
