@@ -7,7 +7,7 @@ has seen them all or nothing merges any more. The levels move only lengths, neve
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,12 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    with_ids: bool = True,
+    spell_out_specials: bool = False,
 ) -> DataFrame:
     """Tokenize every row and place it in a sequence of at most ``capacity`` tokens.
 
@@ -41,8 +46,13 @@ def pack_documents(
 
     Args:
         with_ids: False leaves the ids out, for a caller who needs only the layout.
+        spell_out_specials: As for ``tokenize``.
     """
-    pieces = tokenize(docs, tokenizer_file, end_id, lambda batches: (_cut(each, capacity) for each in batches), _PIECES)
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut(batch, capacity) for batch in batches)
+
+    pieces = tokenize(docs, tokenizer_file, end_id, cut_all, _PIECES, spell_out_specials)
     return best_fit(pieces if with_ids else pieces.drop("ids"), capacity)
 
 

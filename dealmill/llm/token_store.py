@@ -10,6 +10,7 @@ its stripes side by side. The statistics of files, stripes and indexed row group
 on ``doc_id``, let a reader skip all that can't hold the documents it asks for.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from dealmill.llm.tokens import tokenize
 from dealmill.operators.joins import lookup
 
+SHARD_DOCUMENTS = 20_000
 STRIPE_BYTES = 16 << 20
 INDEX_STRIDE_ROWS = 1_000
 
@@ -35,6 +37,7 @@ def write_token_store(
     end_id: int,
     shards: int | None = None,
     stripe_bytes: int = STRIPE_BYTES,
+    spell_out_specials: bool = False,
 ) -> None:
     """Encode every row's whole text, append ``end_id``, and write the ids to a new store.
 
@@ -44,13 +47,15 @@ def write_token_store(
     list of shards, which is written last, is there.
 
     Args:
-        shards: The number of files. By default the session's shuffle settings decide.
+        shards: The number of files. By default one for ``SHARD_DOCUMENTS`` rows, and one per core at least.
+        spell_out_specials: As for ``tokenize``.
     """
     # The texts are sorted ahead of encoding, because they are smaller than their ids.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select("doc_id", "text")
-    ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
-    tokenized = tokenize(ranges.sortWithinPartitions(*order), tokenizer_file, end_id, _with_offsets, _TOKENS)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = shards or max(math.ceil(docs.count() / SHARD_DOCUMENTS), cores)
+    texts = docs.select("doc_id", "text").repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    tokenized = tokenize(texts, tokenizer_file, end_id, _with_offsets, _TOKENS, spell_out_specials)
     layout = {
         "compression": "zstd",
         # This version of the format has the second generation of integer run-length encoding.

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
@@ -50,22 +51,25 @@ def tokenize(
     end_id: int,
     then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
     schema: str = "doc_id long, ids array<int>",
+    spell_out_specials: bool = False,
 ) -> DataFrame:
     """For every row, in order: ``doc_id`` and the ``ids`` of its whole text followed by ``end_id``.
 
-    A null text is encoded as an empty one. No special token is added, and the name of one inside a
-    text is ordinary text. The file is read here and sent to the executors.
+    A null text is encoded as an empty one. No special token is added. The file is read here and sent
+    to the executors.
 
     Args:
         then: Reshapes each partition's batches to ``schema`` before they leave Python, which saves
             sending all ids there a second time.
+        spell_out_specials: Encode the name of a special token inside a text as ordinary text, so that
+            a document can't forge one. By default it becomes that token, as in the library.
     """
     spark = docs.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(definition.value)
+        encoder = _worker_encoder(definition.value, spell_out_specials)
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 ids, bounds = flat_ids(encoder.encode(batch["text"][chunk]))
@@ -97,11 +101,13 @@ def flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Encoder:
     """Gives the library's ids, but asks it only once for each distinct word where the tokenizer allows that."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, spell_out_specials: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = spell_out_specials
+        specials = () if spell_out_specials else self._tokenizer.get_added_tokens_decoder().values()
+        self._special_names = "|".join(re.escape(token.content) for token in specials)
         self.is_wordwise = _is_wordwise(json.loads(definition))
         self._spelling = self._plain_spelling() if self.is_wordwise else {}
         self._remembered = self._table_of(pa.array([], pa.string()))
@@ -109,6 +115,16 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.is_wordwise:
             return self._ask_library(texts)
+        if self._special_names:
+            # Such a name spans several words, and a tokenizer that folds case finds it in any.
+            has_special = pc.match_substring_regex(texts, self._special_names, ignore_case=True)
+            if has_special.true_count:
+                plain, special = texts.filter(pc.invert(has_special)), texts.filter(has_special)
+                encoded = pa.concat_arrays([self._encode_by_word(plain), self._ask_library(special)])
+                return encoded.take(pc.rank(has_special, tiebreaker="first").to_numpy() - 1)
+        return self._encode_by_word(texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words, bounds = _split_words(texts)
         coded = words.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
@@ -153,10 +169,10 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
+def _worker_encoder(definition: str, spell_out_specials: bool) -> Encoder:
     """One encoder per Python worker, so that its words outlive a task. Spark already keeps every core busy."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition)
+    return Encoder(definition, spell_out_specials)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

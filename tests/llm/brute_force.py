@@ -89,7 +89,6 @@ def contamination(texts: Iterable[str | None], items: Iterable[tuple], window: i
 
 def token_ids(tokenizer_file: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     encodings = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 

@@ -53,6 +53,25 @@ def test_an_item_goes_into_the_fullest_bin_with_room(spark):
     assert_other_columns_are_kept(placed, ["length", "sequence_id", "offset"])
 
 
+def test_one_group_is_packed_as_by_plain_best_fit_and_nearly_as_well_as_possible(spark):
+    def fewest_bins(sizes: list[int], fills: tuple[int, ...] = ()) -> int:
+        if not sizes:
+            return len(fills)
+        added = [(*fills[:n], fill + sizes[0], *fills[n + 1 :]) for n, fill in enumerate((*fills, 0))]
+        return min(fewest_bins(sizes[1:], option) for option in added if max(option) <= 100)
+
+    chance = random.Random(3)
+    for count in (9, 10, 500):
+        lengths, fills = [chance.randint(10, 70) for _ in range(count)], []
+        for length in sorted(lengths, reverse=True):
+            fullest = max((fill for fill in fills if fill + length <= 100), default=0)
+            fills.append(fullest + length)
+            if fullest:
+                fills.remove(fullest)
+        assert sequence_lengths(best_fit(pieces_of(spark, lengths), capacity=100), 100) == sorted(fills)
+        assert count > 10 or len(fills) <= fewest_bins(lengths) + 1
+
+
 def test_levels_merge_the_underfull_bins_of_many_groups(spark):
     chance = random.Random(1)
     lengths = [chance.randint(1, 12) for _ in range(600)]

@@ -13,7 +13,7 @@ from tests.llm import brute_force
 # Whatever could make a word's tokens depend on its neighbours.
 PIECES = [
     *"ab zsZéÉßÿµ.,'\n\r\t!1ΣİÅ×😀日\u0301\u0338\xa0\x85\u2028\u200b\x1c\0",
-    *("  ", "'s", "'ll", "<|endoftext|>", "the", ". ", "\n\n"),
+    *("  ", "'s", "'ll", "<|endoftext|>", "<|StartOfText|>", "the", ". ", "\n\n"),
 ]
 
 
@@ -34,3 +34,12 @@ def test_an_unfamiliar_tokenizer_is_given_whole_texts():
     encoder, library = tokens.Encoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition))
     assert not encoder.is_wordwise
     assert encoder.encode(pa.array(["a b", ""])).to_pylist() == [library.encode("c").ids, []]
+
+
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORE_TOKENIZER])
+def test_the_name_of_a_special_token_is_that_token_unless_it_is_to_be_spelled_out(name):
+    definition, texts = Path(tokenizer_file(name)).read_text(encoding="utf-8"), pa.array(["a <|endoftext|> b"])
+    library = Tokenizer.from_str(definition)
+    (usual,), (spelled,) = (tokens.Encoder(definition, spell).encode(texts).to_pylist() for spell in (False, True))
+    assert usual == library.encode(texts[0].as_py(), add_special_tokens=False).ids
+    assert library.token_to_id("<|endoftext|>") in set(usual) - set(spelled)
