@@ -1,23 +1,26 @@
 """Finding benchmark passages in training documents with suffix arrays over shards of the corpus.
 
 Each task builds a suffix array over the words of a few megabytes of documents at a time, and
-binary-searches every suffix of every benchmark item in it for as long as it matches. The corpus is
-never shuffled. The benchmark goes to the tasks in blocks of a bounded size, one pass for each block.
+binary-searches every suffix of every benchmark item in it for as long as it matches. The benchmark goes
+to the tasks in blocks of a bounded size, with one pass over the corpus for each. With one block nothing
+is stored or shuffled. Of further ones only the hits are stored, and joined on once by their text's digest.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
 from dealmill.llm.batches import folded_words, map_texts, valid_text
+from dealmill.llm.documents import with_fields
 from dealmill.llm.suffix_array import STOP, SuffixArray
+from dealmill.operators.joins import lookup, union_all
 from dealmill.sources.scratch import pin
 
 WINDOW_WORDS = 13
@@ -104,37 +107,43 @@ def _search(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
-    spark = docs.sparkSession
+    spark, rows = docs.sparkSession, docs.select(F.struct("*").alias("row"))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     result_type = f"n_words long, matches {_MATCHES}, item_ids array<{id_type}>"
 
-    found, earlier = docs.select(F.struct("*").alias("row")), None
-    for items in _blocks(benchmark, block_bytes):
-        shared = spark.sparkContext.broadcast(_TestSuffixes.of(items, window))
-        new = map_texts(
-            spark, lambda texts, tests=shared: _search_shard(texts, tests.value), result_type, "row.text", shard_bytes
-        )
-        matches, item_ids = new["matches"], new["item_ids"]
-        if earlier is not None:
-            found = pin(found)
-            earlier.destroy()
-            matches = F.arrow_udf(_outermost, _MATCHES)(F.concat("matches", matches))
-            item_ids = F.concat("item_ids", item_ids)
-        found = found.withColumns({"n_words": new["n_words"], "matches": matches, "item_ids": item_ids})
-        earlier = shared
+    def searched(items: DataFrame) -> tuple[DataFrame, Broadcast]:
+        tests = spark.sparkContext.broadcast(_TestSuffixes.of(items.toArrow(), window))
+        result = map_texts(spark, lambda texts: _search_shard(texts, tests.value), result_type, "row.text", shard_bytes)
+        return with_fields(rows, result).withColumn("digest", F.unhex(F.sha2("row.text", 256))), tests
+
+    *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
+    hits = []
+    for found, tests in map(searched, earlier_blocks):
+        hits.append(pin(found.where(F.size("matches") > 0).select("digest", "matches", "item_ids").distinct()))
+        tests.destroy()
+    found, _ = searched(last_block)
+    if hits:
+        found = _with_earlier_hits(found, union_all(hits))
 
     item_ids, hit = F.sort_array(F.array_distinct(F.array_compact("item_ids"))), F.col("n_hit")
     counted = found.withColumns({"item_ids": item_ids, "n_hit": _covered_words(F.col("matches"))})
     return counted.withColumn("contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words")))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _with_earlier_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add the ``hits`` of other blocks, which have one row per text and block at most."""
+    gathered = (F.flatten(F.collect_list(name)).alias(f"earlier_{name}") for name in ("matches", "item_ids"))
+    both = lookup(found, pin(hits.groupBy("digest").agg(*gathered)), "digest")
+    matches, item_ids = (F.concat(name, F.coalesce(f"earlier_{name}", F.array())) for name in ("matches", "item_ids"))
+    return both.withColumns({"matches": F.arrow_udf(_outermost, _MATCHES)(matches), "item_ids": item_ids})
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, dealt by their hashes into blocks of about ``block_bytes``. There is at least one."""
     items = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     count = max(1, math.ceil((size or 0) / block_bytes))
-    for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
 
 
 def _covered_words(matches: Column) -> Column:

@@ -90,6 +90,17 @@ def test_the_corpus_is_searched_once_and_never_shuffled(spark, datasets):
         assert plan.count("in_chunks(") == 1 and "Exchange" not in plan
 
 
+def test_further_blocks_store_only_their_hits_and_no_text(spark, monkeypatch):
+    stored, pin = [], decontamination.pin
+    monkeypatch.setattr(decontamination, "pin", lambda rows: stored.append(pin(rows)) or stored[-1])
+    items = [(n, prose(n, 15)) for n in range(12)]
+    texts = [*(prose(100 + n, 40) for n in range(50)), *[f"{items[0][1]} and {items[5][1]} {items[9][1]}"] * 30]
+    found = find_contamination(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, items), block_bytes=250)
+    expected = [(doc_id, *row) for doc_id, row in enumerate(brute_force.contamination(texts, items))]
+    assert values(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
+    assert len(stored) >= 5 and all(table.count() <= 1 and "string" not in str(table.dtypes) for table in stored)
+
+
 def test_either_table_may_be_empty(spark):
     assert values(drop_contaminated(documents(spark, [(1, "a")]), frame(spark, BENCHMARK, [])), "doc_id") == [1]
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, [(1, "a")])).count() == 0
