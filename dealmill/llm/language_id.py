@@ -3,13 +3,16 @@
 Every language has a codeword, and every bit of it a logistic classifier on hashed byte n-grams. A text
 gets the language whose codeword is nearest to the classifiers' outputs by loss-weighted decoding
 (Escalera, Pujol and Radeva, 2008): a bit counts the more for a language, the more often it was right
-about it. The classifiers are fitted on a bounded sample, and Spark applies them to every whole text.
+about it. A text is ambiguous if it lies between two codewords, or farther from all of them than nearly
+any text that was left out of the fit. The classifiers are fitted on a bounded sample, and Spark applies
+them to every whole text.
 """
 
 import math
 import string
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from dealmill.llm.sampling import SampleLimit, balanced_sample, collect_examples
 TRAINING_SAMPLE = SampleLimit(rows=4_000)
 UNDETERMINED = "und"
 AMBIGUITY_MARGIN = 0.25
+# The share of unseen texts of the known languages that must count as near their codeword.
+PLAIN_SHARE = 0.98
 LONGEST_NGRAM = 4
 BUCKET_BITS = 14
 
@@ -32,6 +37,9 @@ _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte) in string.ascii_letters e
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 1 << 20
 _MAX_EXHAUSTIVE_LANGUAGES = 6
+_LEFT_OUT_EVERY = 8
+# A text whose bits are all predicted with a probability of 0.99 is never too far from its codeword.
+_HARMLESS_LOSS_PER_BIT = 0.01
 
 
 @dataclass(frozen=True)
@@ -42,18 +50,23 @@ class LanguageModel:
     codewords: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    max_distance: float = math.inf
 
     def identify(self, text: str, ambiguity_margin: float = AMBIGUITY_MARGIN) -> tuple[str, float, bool]:
         if not self.languages or not _has_letter(text):
             return UNDETERMINED, 0.0, True
-        return self.decode(self.weights @ _ngram_profile(text), ambiguity_margin)
+        return self.decode(self.weights @ ngram_profile(text), ambiguity_margin)
+
+    def distances(self, margins: np.ndarray) -> np.ndarray:
+        """How far the classifiers' outputs are from each codeword: their logistic losses, weighted by trust."""
+        return (self.trust * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
 
     def decode(self, margins: np.ndarray, ambiguity_margin: float = AMBIGUITY_MARGIN) -> tuple[str, float, bool]:
-        """The nearest codeword's language, its share of the likelihood, and whether the runner-up is close."""
-        losses = (self.trust * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
-        likelihoods = np.exp(losses.min() - losses)
+        """The nearest codeword's language, its share of the likelihood, and whether that is ambiguous."""
+        losses = self.distances(margins)
+        likelihoods, is_far = np.exp(losses.min() - losses), losses.min() > self.max_distance
         *_, second, best = np.sort(np.append(likelihoods / likelihoods.sum(), 0)).tolist()
-        return self.languages[losses.argmin()], best, best - second < ambiguity_margin
+        return self.languages[losses.argmin()], best, bool(best - second < ambiguity_margin or is_far)
 
 
 def fit_languages(labelled: DataFrame, limit: SampleLimit = TRAINING_SAMPLE) -> LanguageModel:
@@ -69,10 +82,13 @@ def fit_languages(labelled: DataFrame, limit: SampleLimit = TRAINING_SAMPLE) ->
 def identify_languages(docs: DataFrame, model: LanguageModel, ambiguity_margin: float = AMBIGUITY_MARGIN) -> DataFrame:
     """Add ``lang_pred``, a ``score`` from 0 to 1 and ``ambiguous`` to every row, from its text alone.
 
-    A text is ambiguous if the next language's score is less than ``ambiguity_margin`` behind, and a tie
-    goes to the first language in sorted order. A null text, one without a letter, and any text under a
-    model that learned nothing are ``und`` with score 0 and ambiguous. Repeated rows each get a row, an
-    empty table gives none, and input columns with the added names are replaced.
+    A text is ambiguous if the next language's score is less than ``ambiguity_margin`` behind, or if it is
+    far from every codeword, as mixtures and unknown languages are. A tie goes to the first language in
+    sorted order.
+
+    A null text, one without a letter, and any text under a model that learned nothing are ``und`` with
+    score 0 and ambiguous. Repeated rows each get a row, an empty table gives none, and input columns
+    with the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -84,14 +100,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguity_margin:
 
 
 def fit_codes(examples: Sequence[tuple[str, str]], epochs: int = 30, max_steps: int = 400) -> LanguageModel:
-    """Fit the bit classifiers on pairs of text and language, and on excerpts of them for the sake of short texts."""
+    """Fit a model on pairs of text and language. Some of each language are left out, to set its ``max_distance``."""
+    fitted, left_out, seen = [], [], Counter()
+    for text, language in examples:
+        seen[language] += 1
+        (fitted if seen[language] % _LEFT_OUT_EVERY else left_out).append((text, language))
+    model = _fit_bits(fitted, epochs, max_steps)
+    nearest = [model.distances(model.weights @ ngram_profile(text)).min() for text, _ in left_out]
+    usual = float(np.quantile(nearest, PLAIN_SHARE)) if nearest else math.inf
+    return replace(model, max_distance=max(usual, _HARMLESS_LOSS_PER_BIT * len(model.weights)))
+
+
+def _fit_bits(examples: Sequence[tuple[str, str]], epochs: int, max_steps: int) -> LanguageModel:
+    """Fit the bit classifiers on the examples, and on excerpts of them for the sake of short texts."""
     random = np.random.default_rng(0)
     languages, classes = np.unique([language for _, language in examples], return_inverse=True)
     codewords = make_codewords(len(languages), random)
     weights = np.zeros((codewords.shape[1], 1 << BUCKET_BITS), np.float32)
 
     def profiles(numbers: Sequence[int]) -> np.ndarray:
-        return np.stack([_ngram_profile(_excerpt(examples[number][0], random)) for number in numbers])
+        return np.stack([ngram_profile(_excerpt(examples[number][0], random)) for number in numbers])
 
     optimizer = Adam([weights], rate=0.05)
     for batch in minibatches(random, len(examples), 32, epochs, max_steps):
@@ -114,7 +142,7 @@ def make_codewords(languages: int, random: np.random.Generator) -> np.ndarray:
     return min(candidates, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _ngram_profile(text: str) -> np.ndarray:
+def ngram_profile(text: str) -> np.ndarray:
     """The square roots of the hashed n-grams' shares in the whole text, which makes a vector of length one."""
     letters = np.frombuffer(f" {text} ".lower().encode().translate(_LETTERS_ONLY), np.uint8)
     counts = np.zeros(1 << BUCKET_BITS, np.float32)

@@ -3,12 +3,13 @@
 A word and some of its prefixes are hashed into a table of embeddings. Filters of several widths slide
 over the whole text, and each keeps its few highest responses (k-max pooling), which lets the output
 tell one stray word from several. Beside its learned embedding, each hash has a fixed channel with its
-log-odds in the training texts. That is what makes a few dozen positive examples enough to learn from.
+log-odds in the training texts, which helps where positive examples are few. Training often hides that
+channel, so the embeddings have to learn the task on their own too.
 """
 
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,9 @@ _WIDEST = max(FILTER_WIDTHS)
 _TAPS = np.arange(_WIDEST * _CHANNELS) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None] * _CHANNELS
 _PRIOR_TEXTS = 8
 _WORDS_AT_ONCE = 1 << 16
+_EMBEDDING_RATE = 0.03
+# An embedding learns at half that rate if so many texts use it, and not at all if one does, which it would memorize.
+_COMMON_IN_TEXTS = 10
 
 
 def hashed_words(texts: pa.Array) -> list[np.ndarray]:
@@ -62,6 +66,10 @@ class TextCNN:
             strongest = np.partition(np.hstack([strongest, responses]), -POOLED)[:, -POOLED:]
         return float(sigmoid(self.output @ _summary(np.sort(strongest), len(words))))
 
+    def with_odds_times(self, factor: float) -> "TextCNN":
+        """The network for texts among which positive ones are so many times likelier than they were in training."""
+        return replace(self, output=np.append(self.output[:-1], self.output[-1] + np.log(np.float32(factor))))
+
     def gradients(self, words: np.ndarray, log_odds: np.ndarray, label: int) -> tuple[list[np.ndarray], tuple]:
         """The log loss's gradients for filters, their biases and the output, and the buckets with theirs."""
         windows = np.vstack([self._windows(words, log_odds), np.zeros((POOLED, _TAPS.shape[1]), np.float32)])
@@ -91,29 +99,40 @@ class TextCNN:
         return self.filters @ windows.T + self.filter_bias[:, None]
 
 
-def fit_cnn(texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 20, max_steps: int = 400) -> TextCNN:
-    """Fit on the ``hashed_words`` of texts with labels 0 and 1. The same examples give the same network."""
+def fit_cnn(
+    texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 20, max_steps: int = 400, use_odds: bool = True
+) -> TextCNN:
+    """Fit on the ``hashed_words`` of texts with labels 0 and 1. The same examples give the same network.
+
+    Args:
+        use_odds: False leaves the log-odds at zero, so that there are only the embeddings.
+    """
     counts, tallies = np.zeros((2, BUCKETS), np.float32), [_distinct_words_by_bucket(words) for words in texts]
+    users = np.zeros(BUCKETS, np.float32)
     for (used, tally), label in zip(tallies, labels):
         counts[label, used] += tally
+        users[used] += 1
+    rates = _EMBEDDING_RATE * (users - 1) / (users + _COMMON_IN_TEXTS)
     prior = (counts.sum(axis=1) + 1) / (counts.sum() + 2) * _PRIOR_TEXTS
 
     def log_odds(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
-        return np.maximum(np.log((1 + positives / prior[1]) / (1 + negatives / prior[0])), 0)
+        return np.maximum(np.log((1 + positives / prior[1]) / (1 + negatives / prior[0])), 0) * use_odds
 
     random = np.random.default_rng(0)
     network = _untrained(random, log_odds(*counts))
     dense = Adam([network.filters, network.filter_bias, network.output], rate=0.02)
-    for batch in minibatches(random, len(texts), 32, epochs, max_steps):
-        steps = []
+    batches = list(minibatches(random, len(texts), 32, epochs, max_steps))
+    for done, batch in enumerate(batches):
+        # The last steps hide nothing, so that the probabilities are right for texts as they are scored.
+        steps, dropout = [], 0.5 if done < 0.75 * len(batches) else 0
         for number in batch:
             words, label, (used, tally) = texts[number], int(labels[number]), tallies[number]
             # A text's own counts are left out, so that it looks the way an unseen one will.
             counts[label, used] -= tally
-            others = log_odds(*counts.take(words, axis=1))
+            others = log_odds(*counts.take(words, axis=1)) * (random.random() >= dropout)
             counts[label, used] += tally
             gradients, (buckets, by_embedding) = network.gradients(words, others, label)
-            np.subtract.at(network.embeddings, buckets, 0.02 * by_embedding)
+            np.subtract.at(network.embeddings, buckets, rates[buckets, None] * by_embedding)
             steps.append(gradients)
         dense.step([np.mean(gradients, axis=0) for gradients in zip(*steps)])
     return network
@@ -127,13 +146,16 @@ def _distinct_words_by_bucket(words: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _untrained(random: np.random.Generator, log_odds: np.ndarray) -> TextCNN:
-    """A network whose filters begin by responding to high log-odds, and that takes a text for negative."""
+    """A network that takes a text for negative. Half its filters start on log-odds, half on embeddings."""
     filters = random.normal(0, 0.1, _TAPS.shape)
     filters[:, : len(PREFIXES)] += random.dirichlet(np.ones(len(PREFIXES)), len(filters))
+    biases = random.uniform(-1.5, -0.5, len(filters))
+    filters[::2] *= 3 * np.tile(np.arange(_CHANNELS) >= len(PREFIXES), _WIDEST)
+    biases[::2] = 0.05
     arrays = (
         np.zeros((BUCKETS, EMBEDDING_SIZE)),
         filters * _TAPS,
-        random.uniform(-1.5, -0.5, len(filters)),
+        biases,
         np.append(np.full(len(filters) * POOLED, 0.1), [0, -3]),
     )
     return TextCNN(log_odds, *(values.astype(np.float32) for values in arrays))

@@ -1,9 +1,14 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold for each language.
 
-The network is fitted on a bounded sample of labelled texts. Spark then scores every whole text, and
-calibrates the thresholds on all labelled rows.
+The network is fitted on a bounded sample of labelled texts. Spark then scores every whole text.
+A network is too sure of its own examples, so the thresholds come from a *trial* network that is fitted
+without a quarter of the texts. They are calibrated on its scores for all labelled rows of that quarter.
 """
 
+import zlib
+from itertools import compress
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,30 +40,47 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, limit: SampleLimit = TRAI
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = pin(known.agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label")))
-    network = fit_toxicity(docs, known, limit)
-    scored = pin(docs.select("doc_id", "lang", toxicity_score(docs.sparkSession, network).alias("score")))
-    thresholds = pin(calibrate_thresholds(lookup(scored, known, "doc_id", "inner")))
-    judged = lookup(scored, thresholds, "lang").fillna({"threshold": DEFAULT_THRESHOLD})
+    scores = toxicity_scores(docs.sparkSession, *fit_toxicity(docs, known, limit))
+    scored = pin(docs.select("doc_id", "lang", scores.alias("scores")).select("doc_id", "lang", "scores.*"))
+    tried = scored.select("doc_id", "lang", *named(score="trial_score")).dropna(subset="score")
+    thresholds = pin(calibrate_thresholds(lookup(tried, known, "doc_id", "inner")))
+    judged = lookup(scored.drop("trial_score"), thresholds, "lang").fillna({"threshold": DEFAULT_THRESHOLD})
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: SampleLimit = TRAINING_SAMPLE) -> TextCNN:
-    """Fit the network on a sample of the ``labels`` (``doc_id``, ``label``). No other text is shuffled."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: SampleLimit = TRAINING_SAMPLE) -> tuple[TextCNN, TextCNN]:
+    """Fit the network and the trial network on a sample of the ``labels`` (``doc_id``, ``label``).
+
+    The sample favours the rarer label, so both are corrected to the share that it has among all labels.
+    """
     chosen = F.broadcast(balanced_sample(labels, "doc_id", limit.rows))
     examples = collect_examples(docs.select("doc_id", "text").join(chosen, "doc_id"), limit)
-    texts = examples["text"].combine_chunks()
+    texts, sampled = examples["text"].combine_chunks(), examples["label"].to_numpy()
     words = [text for chunk in chunks(texts, CHUNK_BYTES) for text in hashed_words(texts[chunk])]
-    return fit_cnn(words, examples["label"].to_numpy())
+    true_odds = _odds(*labels.agg(F.count_if(F.col("label") == 1), F.count("*")).first())
+
+    def fitted(is_used: np.ndarray) -> TextCNN:
+        network = fit_cnn(list(compress(words, is_used)), sampled[is_used])
+        return network.with_odds_times(true_odds / _odds(sampled[is_used].sum(), is_used.sum()))
+
+    return fitted(np.ones(len(words), bool)), fitted(~is_for_calibration(texts))
 
 
-def toxicity_score(spark: SparkSession, network: TextCNN) -> Column:
-    """The network's probability for ``text``. Its size is fixed by the number of hash buckets."""
-    shared = spark.sparkContext.broadcast(network)
+def toxicity_scores(spark: SparkSession, network: TextCNN, trial: TextCNN) -> Column:
+    """The ``score`` of ``text`` and, if it is for calibration, its ``trial_score``. The networks' size is fixed."""
+    shared = spark.sparkContext.broadcast((network, trial))
 
-    def probabilities(texts: pa.Array) -> list[float]:
-        return [shared.value.probability(words) for words in hashed_words(texts)]
+    def probabilities(texts: pa.Array) -> list[tuple]:
+        final, tried = (each.probability for each in shared.value)
+        pairs = zip(hashed_words(texts), is_for_calibration(texts))
+        return [(final(words), tried(words) if is_tried else None) for words, is_tried in pairs]
 
-    return map_texts(spark, probabilities, "double", chunk_bytes=_SCORING_CHUNK_BYTES)
+    return map_texts(spark, probabilities, "score double, trial_score double", chunk_bytes=_SCORING_CHUNK_BYTES)
+
+
+def is_for_calibration(texts: pa.Array) -> np.ndarray:
+    """The quarter of all texts that the trial network never sees. Copies of a text go together."""
+    return np.array([zlib.crc32(text.as_buffer()) % 4 == 0 for text in texts], bool)
 
 
 def calibrate_thresholds(scored: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS) -> DataFrame:
@@ -81,3 +103,7 @@ def calibrate_thresholds(scored: DataFrame, min_rows: int = MIN_CALIBRATION_ROWS
     merit = F.struct("f1", -F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
     supported = rated.where(F.col("support") >= min_rows)
     return supported.groupBy("lang").agg(F.max_by("threshold", merit).alias("threshold"))
+
+
+def _odds(toxic: int, rows: int) -> float:
+    return (toxic + 1) / (rows - toxic + 1)

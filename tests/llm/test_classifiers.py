@@ -1,14 +1,17 @@
 """Toxicity and language. The languages and insults here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dealmill.llm import text_cnn
+from dealmill.llm import language_id, text_cnn, toxicity
 from dealmill.llm.language_id import LanguageModel, fit_codes, fit_languages, identify_languages, make_codewords
 from dealmill.llm.sampling import SampleLimit, balanced_sample, collect_examples
 from dealmill.llm.text_cnn import fit_cnn, hashed_words
@@ -50,6 +53,53 @@ def test_the_network_s_gradients_equal_finite_differences():
         assert slope == pytest.approx(np.linalg.norm(gradient), rel=0.05), name
 
 
+def test_the_network_equals_a_forward_pass_in_plain_loops():
+    texts = hashed_words(pa.array([*(remark(n, n % 2) for n in range(20)), "", "one"]))
+    network = fit_cnn(texts[:20], np.arange(20) % 2, epochs=3)
+    for words in texts:
+        inputs = [[*network.log_odds[word], *sum(network.embeddings[bucket] for bucket in word)] for word in words]
+        pooled = []
+        for weights, bias, width in zip(network.filters, network.filter_bias, np.repeat(text_cnn.FILTER_WIDTHS, 4)):
+            windows = [sum(inputs[start : start + width], []) for start in range(len(words))]
+            responses = [bias + sum(weight * value for weight, value in zip(weights, window)) for window in windows]
+            pooled += sorted(responses + [0] * text_cnn.POOLED)[-text_cnn.POOLED :]
+        logit = sum(weight * value for weight, value in zip(network.output, [*pooled, math.log1p(len(words) / 100), 1]))
+        assert network.probability(words) == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-5)
+
+
+def test_the_embeddings_learn_without_the_log_odds():
+    texts = hashed_words(pa.array([remark(n, n % 2 * 2) for n in range(800)]))
+    for use_odds in (False, True):
+        network = fit_cnn(texts[:600], np.arange(600) % 2, use_odds=use_odds)
+        alone = replace(network, log_odds=np.zeros_like(network.log_odds))
+        assert [alone.probability(words) > 0.5 for words in texts[600:]] == [False, True] * 100
+
+
+def test_scores_do_not_depend_on_how_much_of_the_labels_the_sample_holds(spark):
+    """A twentieth is toxic. Four in five of those have an insult, and so do a few clean texts."""
+    chance, vocabulary = random.Random(1), prose(0, 300).split()
+    labels = [(n, int(n % 20 == 0)) for n in range(84_000)]
+    insults = [chance.choices(INSULTS, k=chance.random() < (0.8 if toxic else 0.005)) for _, toxic in labels]
+    docs = documents(spark, enumerate(" ".join(chance.choices(vocabulary, k=12) + extra) for extra in insults))
+    f1 = []
+    for labelled in (4_000, 80_000):
+        scored = score_toxicity(docs, frame(spark, LABELS, labels[:labelled]))
+        ids, scores = np.array(values(scored.where("doc_id >= 80000"), "doc_id", "score")).T
+        f1.append(2 * (scores[ids % 20 == 0] >= 0.3).sum() / ((scores >= 0.3).sum() + 200))
+        assert scores.mean() == pytest.approx(0.05, abs=0.02)
+    assert f1[1] >= max(f1[0] - 0.01, 0.8)
+
+
+def test_thresholds_come_from_texts_that_their_network_never_saw(spark, monkeypatch):
+    fits, fit, calibrations, calibrate = [], toxicity.fit_cnn, [], calibrate_thresholds
+    monkeypatch.setattr(toxicity, "fit_cnn", lambda texts, labels: fits.append(texts) or fit(texts, labels, epochs=1))
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", lambda rows: calibrations.append(rows) or calibrate(rows))
+    docs = documents(spark, [(n, prose(n, n)) for n in range(1, 81)])
+    score_toxicity(docs, frame(spark, LABELS, [(n, n % 2) for n in range(1, 81)]))
+    final, trial, calibrated = *(set(map(len, texts)) for texts in fits), set(values(calibrations[0], "doc_id"))
+    assert len(final) == 80 and calibrated == final - trial and len(calibrated) > 10
+
+
 def test_a_long_text_is_scored_alike_in_blocks(monkeypatch):
     texts = hashed_words(pa.array([remark(n, n % 2) for n in range(20)]))
     network = fit_cnn(texts, np.arange(20) % 2, epochs=2)
@@ -99,6 +149,43 @@ def test_decoding_corrects_a_wrong_bit_heeds_trust_and_flags_a_tie():
     assert replace(model, trust=trust).decode(between)[0] == "d"
 
 
+def test_n_gram_counts_and_decoding_equal_plain_loops(monkeypatch):
+    monkeypatch.setattr(language_id, "_BYTES_AT_ONCE", 50)
+    model = fit_codes([(prose(n, 20, letters=letters), lang) for n, (lang, letters) in enumerate(ALPHABETS.items())], 3)
+    for text in ("a", "Sil, 12 mat!", prose(7, 30, letters=ALPHABETS["bb"] + ALPHABETS["cc"])):
+        letters = [byte - 32 if byte > 127 or chr(byte).isalpha() else 0 for byte in f" {text} ".lower().encode()]
+        counts = Counter()
+        for start in range(len(letters)):
+            value = 0
+            for step, letter in enumerate(letters[start : start + language_id.LONGEST_NGRAM]):
+                value = (value + letter) * (0x9E3779B1 + (step << 20)) % 2**32
+                counts[value >> (32 - language_id.BUCKET_BITS)] += 1
+        del counts[0]
+        shares = {bucket: math.sqrt(count / counts.total()) for bucket, count in counts.items()}
+        assert {n: x for n, x in enumerate(language_id.ngram_profile(text)) if x} == pytest.approx(shares)
+
+        margins = [sum(weights[bucket] * share for bucket, share in shares.items()) for weights in model.weights]
+        likelihoods = [
+            math.prod((1 + math.exp(-bit * margin)) ** -weight for bit, margin, weight in zip(codeword, margins, trust))
+            for codeword, trust in zip(model.codewords, model.trust)
+        ]
+        best, language = max(zip(likelihoods, model.languages))
+        assert model.identify(text)[:2] == (language, pytest.approx(best / sum(likelihoods), rel=1e-4))
+
+
+def test_most_mixtures_and_unknown_scripts_are_flagged_but_few_plain_texts(datasets):
+    table = pq.read_table(f"{datasets['typical']}/documents.parquet")
+    examples = list(zip(table["text"].to_pylist(), table["lang"].to_pylist()))
+    model, unseen = fit_codes(examples[:600]), examples[600:]
+    pairs = [(one, other) for (one, first), (other, second) in zip(unseen, unseen[1:]) if first != second]
+    mixtures = [f"{one[: len(other)]} {other[: len(one)]}" for one, other in pairs]
+    foreign = ["これは日本語の文章です。", "Это предложение на русском языке."]
+    plain, mixed, unknown = (
+        np.mean([model.identify(text)[2] for text in texts]) for texts in (dict(unseen), mixtures, foreign)
+    )
+    assert plain < 0.04 and mixed > 0.8 and unknown == 1
+
+
 def test_many_similar_languages_are_told_apart():
     alphabets = ["".join(random.Random(n).sample("abcdefghijklmnop", 9)) for n in range(12)]
     model = fit_codes([(prose(n, 40, letters=alphabets[n % 12]), f"l{n % 12}") for n in range(240)])
