@@ -8,12 +8,13 @@ joined on *signatures* instead, combinations of three front grams, which are far
 
 In a *family* of texts with one long stem, such as numbered branches, all would meet all. But members
 that agree in a signature, in everything after it and in size are equally close to any text that first
-meets them there, so only the best few of them are offered.
+meets them there, so only the best few of them are offered. Those that still meet are compared on the
+spot, and each text sends only its best few on.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
@@ -32,7 +33,12 @@ _GRAMS_PER_SIGNATURE = 3
 _GRAMS_PER_CLASS = 32
 # Families do without classes. Their signatures have two grams up to this size of set, and one beyond.
 _MOST_GRAMS_FOR_PAIRS = 256
+# A family's signatures carry their whole set up to this size. Pairs with a larger one are compared later.
+_MOST_GRAMS_CARRIED = 96
+_STEM_PARTS = 4
+_FEWEST_GRAMS_IN_PART = 5
 _SLACK = 1e-9
+_SET_COLUMNS = ("id", "size", "reach", "members", "precedence")
 
 
 def nearest_texts(left: DataFrame, right: DataFrame, threshold: float, k: int, tie_break: str = "text") -> DataFrame:
@@ -66,7 +72,7 @@ def _packed(gram: Column) -> Column:
 
 
 def _rarest_first(texts: DataFrame) -> DataFrame:
-    """The sets with hashes in place of grams. A collision can only add a candidate, never lose one."""
+    """The sets with hashes in place of grams. They never collide, as a gram is a single 64-bit number."""
     members = texts.select("id", "left", "right", "precedence", F.explode("grams").alias("gram"))
     counted = lookup(members, members.groupBy("gram").count(), "gram")
     ordered = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("gram").alias("hash"))))["hash"]
@@ -77,42 +83,65 @@ def _candidates(sets: DataFrame, threshold: float, k: int) -> DataFrame:
     """Pairs of ``left_id`` and ``right_id`` that include each left set's ``k`` best."""
     common = F.ceil(F.col("size") * threshold**2).cast("int")
     lefts = sets.where(F.col("left"))
-    rights = sets.where(F.col("right")).withColumn("stem", F.xxhash64(F.slice("grams", -common, common)))
-    stems = rights.groupBy("stem").agg(*named(texts=count_rows(), smallest=F.min("size"), largest=F.max("size")))
-    families = stems.where(F.col("texts") >= FAMILY_TEXTS)
-    smallest, largest = families.agg(F.min("smallest"), F.max("largest")).first()
-    if smallest is None:
+    stem_grams = F.slice("grams", -common, common)
+    rights = sets.where(F.col("right")).withColumns({"stem_grams": stem_grams, "stem": F.xxhash64(stem_grams)})
+    families = rights.groupBy("stem").count().where(F.col("count") >= FAMILY_TEXTS)
+    if families.isEmpty():
         return _ordinary_pairs(lefts, rights, threshold).distinct()
 
-    families = pin(families)
-    pairs = [_ordinary_pairs(lefts, not_among(rights, families, ["stem"]), threshold)]
+    kin = pin(_with_relatives(rights, families))
+    smallest, largest = kin.agg(F.min("size"), F.max("size")).first()
+    pairs = [_ordinary_pairs(lefts, not_among(rights, kin, ["id"]), threshold)]
     sizes = {2: (smallest, min(largest, _MOST_GRAMS_FOR_PAIRS)), 1: (max(smallest, _MOST_GRAMS_FOR_PAIRS + 1), largest)}
     for length, (low, high) in sizes.items():
         if low <= high:
             seekers = lefts.where(F.col("size").between(low * threshold**2, high / threshold**2))
-            members = among(rights, families, ["stem"]).where(F.col("size").between(low, high))
+            members = among(rights, kin, ["id"]).where(F.col("size").between(low, high))
             pairs.append(_family_pairs(seekers, members, threshold, k, length))
     return union_all(pairs).distinct()
 
 
+def _with_relatives(sets: DataFrame, families: DataFrame) -> DataFrame:
+    """The ``id`` and ``size`` of the families' members, and of the sets whose stem agrees with theirs in one part.
+
+    A stray common gram gives a member a stem of its own, but spoils only one or two of its parts.
+    """
+
+    def part(number: int) -> Column:
+        return F.filter("stem_grams", lambda gram: F.pmod(gram, F.lit(_STEM_PARTS)) == number)
+
+    cut = sets.select("id", "size", "stem", F.explode(F.array(*map(part, range(_STEM_PARTS)))).alias("part"))
+    is_telling = F.size("part") >= _FEWEST_GRAMS_IN_PART
+    parts = cut.withColumn("part", F.when(is_telling, F.xxhash64("part")).otherwise(F.col("stem")))
+    known = among(parts, families, ["stem"]).select("part").distinct()
+    return among(parts, known, ["part"]).select("id", "size").distinct()
+
+
 def _ordinary_pairs(lefts: DataFrame, rights: DataFrame, threshold: float) -> DataFrame:
     size = F.col("size")
     # The right set's size fixes the number of classes, so a left set prepares for each that it may meet.
     levels = F.sequence(_level(size * threshold**2), _level(size / threshold**2))
     left = _signatures(lefts.withColumn("level", F.explode(levels)), threshold)
-    return _meet(left, _signatures(rights.withColumn("level", _level(size)), threshold), threshold)
+    met = _meet(left, _signatures(rights.withColumn("level", _level(size)), threshold), threshold)
+    return met.select("left_id", "right_id")
 
 
 def _family_pairs(lefts: DataFrame, members: DataFrame, threshold: float, k: int, length: int) -> DataFrame:
     left, right = (_signatures(sets.withColumn("level", F.lit(0)), threshold, length) for sets in (lefts, members))
     with_rest = right.withColumn("rest", F.xxhash64(F.slice("grams", F.col("place_0"), F.size("grams"))))
-    return _meet(left, top_per_key(with_rest, ["signature", "rest", "size"], ["precedence"], k, "rank"), threshold)
+    met = _meet(left, top_per_key(with_rest, ["signature", "rest", "size"], ["precedence"], k, "rank"), threshold)
+    closeness = F.pow(F.array_size(F.array_intersect("left_members", "right_members")), 2) / F.col("right_size")
+    # A pair takes one place however many signatures it shares, and so do all uncompared pairs together.
+    order = [F.desc_nulls_first("closeness"), F.when(F.isnotnull("closeness"), F.col("right_precedence"))]
+    place = F.dense_rank().over(Window.partitionBy("left_id").orderBy(*order))
+    placed = met.withColumn("closeness", closeness).withColumn("place", place)
+    return placed.where(F.col("place") <= k + 1).select("left_id", "right_id")
 
 
 def _meet(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The ids of the sets that share a signature with enough reach, once for each such signature."""
+    """The pairs of sets that share a signature with enough reach, once for each such signature."""
     left, right = (
-        rows.select("signature", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "reach")))
+        rows.select("signature", *(F.col(name).alias(f"{side}_{name}") for name in _SET_COLUMNS))
         for side, rows in (("left", left), ("right", right))
     )
 
@@ -126,7 +155,7 @@ def _meet(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     # The optimizer doesn't see that signatures far outweigh their sets, and mustn't broadcast them.
     met = splittable_join(left.hint("merge"), right, ["signature", "lane"])
     needed = threshold * F.sqrt(F.col("left_size") * F.col("right_size"))
-    return met.where(F.least("left_reach", "right_reach") >= needed).select("left_id", "right_id")
+    return met.where(F.least("left_reach", "right_reach") >= needed)
 
 
 def _level(size: Column) -> Column:
@@ -145,7 +174,9 @@ def _signatures(sets: DataFrame, threshold: float, length: int = _GRAMS_PER_SIGN
     front = (F.col("size") - F.ceil(F.col("size") * threshold**2) + witnesses).cast("int")
     # Fillers that all sets end in stand in as witnesses where fewer real grams need to be shared.
     padded = F.concat("grams", F.sequence(F.lit(1).cast("bigint"), witnesses.cast("bigint")))
-    rows = _by_class(sets.withColumns({"grams": padded, "front": front, "witnesses": witnesses, "classes": classes}))
+    members = F.when(F.col("size") <= _MOST_GRAMS_CARRIED, F.col("grams"))
+    laid_out = {"members": members, "grams": padded, "front": front, "witnesses": witnesses, "classes": classes}
+    rows = _by_class(sets.withColumns(laid_out))
     available, chosen = F.size("places"), []
     for turn in range(length):
         rows = rows.select("*", F.posexplode(F.slice("places", 1, available)).alias(f"earlier_{turn}", f"place_{turn}"))

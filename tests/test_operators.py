@@ -165,6 +165,17 @@ def test_a_family_twice_as_large_gives_about_twice_the_pairs(spark):
     assert pairs[1] < 2.5 * pairs[0]
 
 
+def test_large_families_of_several_stems_send_on_only_a_few_pairs_per_text(spark):
+    chance, stems = random.Random(5), ("the consolidated holding company", "northern mutual insurance group of")
+    names = [f"{chance.choice(stems)} {''.join(chance.choices(ascii_lowercase, k=6))}" for _ in range(8000)]
+    left, right = names[:4000], names[4000:]
+    nearest = nearest_texts(text_frame(spark, "text", left), text_frame(spark, "text", right), 0.8, k=3)
+    assert re.search(r"hashpartitioning\(left_id.*\n.*WindowGroupLimit.*dense_rank.*Partial", final_plan(nearest))
+    found = sorted(map(tuple, nearest.collect()))
+    assert best_three(found)[:40] == best_three(similar_pairs(sorted(left)[:40], right, 0.8))
+    assert len(found) <= 4 * len(left)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     chance = random.Random(10)
     body, other = ("".join(chance.choices("abcdefghijklmnopqrstuvwxyzéü -", k=size)) for size in (30_000, 3000))
