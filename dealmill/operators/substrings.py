@@ -55,11 +55,12 @@ def substring_join(
 ) -> DataFrame:
     """Each row of ``texts`` once with every pattern that its text contains, in the sense of ``contains_pattern``.
 
-    Both tables are read several times, so they should be stored. Rows without an anchor are ignored.
+    Both tables are read several times, so they should be stored. Rows without an anchor are ignored,
+    and a pattern's other columns come with it.
     Patterns of as many anchor sizes as fit in ``max_broadcast_bytes`` are broadcast, so that neither
     stretches nor matches leave their task. The other sizes are joined by a shuffle.
     """
-    anchored = anchored.dropna(subset="anchor")
+    anchored, carried = anchored.dropna(subset="anchor"), anchored.drop("anchor_size", "anchor").columns
     weight = F.sum(F.octet_length(pattern) + _BYTES_PER_BROADCAST_ROW)
     weights = dict(anchored.groupBy("anchor_size").agg(weight).collect())
     light, heavy, budget = [], [], max_broadcast_bytes
@@ -68,16 +69,16 @@ def substring_join(
         (light if budget >= 0 else heavy).append(size)
 
     def patterns_of(sizes: list[int]) -> DataFrame:
-        return anchored.where(F.col("anchor_size").isin(sizes)).select(pattern, "anchor")
+        return anchored.where(F.col("anchor_size").isin(sizes)).select(*carried, "anchor")
 
     met = _stretches(texts, text, light).join(F.broadcast(patterns_of(light)), "anchor")
-    hits = met.where(_is_first_occurrence(text)).select(pattern, *texts.columns)
+    hits = met.where(_is_first_occurrence(text)).select(*carried, *texts.columns)
     if heavy:
         # A hash stands in for the text on the way. The hints keep the optimizer, which doesn't see
         # that the stretches far outweigh their texts, from broadcasting them.
         hashed = texts.withColumn("_text_hash", F.xxhash64(text))
         stretches = _stretches(hashed, text, heavy).select("_text_hash", "anchor").hint("merge")
-        pairs = splittable_join(stretches, patterns_of(heavy), ["anchor"]).select(pattern, "_text_hash").distinct()
+        pairs = splittable_join(stretches, patterns_of(heavy), ["anchor"]).select(*carried, "_text_hash").distinct()
         hits = hits.union(splittable_join(pairs.hint("merge"), hashed, ["_text_hash"]).select(*hits.columns))
     return hits.where(contains_pattern(F.col(text), F.col(pattern)))
 

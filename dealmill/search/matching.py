@@ -32,6 +32,7 @@ LABEL_FIELDS = ("first_name", "last_name", "email", "company", "name", "account_
 # Records go by their table's first column and then by month. The rest only orders records of other tables.
 _RECORD_ORDER = ("record_id", "usage_month", "account_id", "matched_record", "matched_value")
 _RECORD_FIELDS = (*_RECORD_ORDER, "stated_name")
+_ANCHOR = ("anchor_size", "anchor")
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,10 @@ class SearchableRecords:
         return self._described(best)
 
     def match_accounts(self, searches: DataFrame) -> DataFrame:
-        """Every ``account_id`` that each search matches in each column, however many there are."""
+        """Every ``account_id`` that each search matches in each column, however many there are.
+
+        Further columns of ``searches`` come along, so that matches can be filtered where they are found.
+        """
         holdings = pin(self._cells.select("value_text", "column", "account_id").dropna().distinct())
         by_length = _by_length(searches, holdings, lambda cells: cells)
         return self._described(self._judged([_by_value(searches, holdings), *by_length]))
@@ -110,8 +114,8 @@ class SearchableRecords:
 
 def _by_value(searches: DataFrame, values: DataFrame) -> DataFrame:
     """The rows whose value contains a search that has an anchor, or equals one that hasn't."""
-    whole = searches.where(F.isnull("anchor")).select("search_value", *named(value_text="search_value"))
-    equal = splittable_join(values, whole, ["value_text"])
+    whole = searches.where(F.isnull("anchor")).drop(*_ANCHOR)
+    equal = splittable_join(values, whole.withColumn("value_text", F.col("search_value")), ["value_text"])
     return substring_join(searches, "search_value", values, "value_text").unionByName(equal)
 
 
@@ -122,7 +126,7 @@ def _by_length(searches: DataFrame, cells: DataFrame, thin_out: Callable[[DataFr
     thinned out for each actual ``length``, and again for each needed one, before they meet any search.
     """
     needed = F.length(F.replace(F.col("search_value"), F.lit("%"))).alias("length")
-    wildcards = searches.where(~has_literal(F.col("search_value"))).select("search_value", needed)
+    wildcards = searches.where(~has_literal(F.col("search_value"))).select("*", needed).drop(*_ANCHOR)
     longest = wildcards.agg(F.max("length")).first()[0]
     if longest is None:
         return []

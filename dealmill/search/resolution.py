@@ -9,8 +9,14 @@ from dealmill.concurrency import run_each, run_together
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.models.snapshot import Snapshot
-from dealmill.operators.joins import among, lookup, not_among, union_all
-from dealmill.search.matching import ACCOUNT_ID_FIELDS, ACCOUNT_NAME_FIELDS, PreparedSearches, SearchableRecords
+from dealmill.operators.joins import lookup, not_among
+from dealmill.search.matching import (
+    ACCOUNT_ID_FIELDS,
+    ACCOUNT_NAME_FIELDS,
+    MATCHES_PER_COLUMN,
+    PreparedSearches,
+    SearchableRecords,
+)
 from dealmill.search.requests import typed_searches
 from dealmill.sources.scratch import pin
 
@@ -106,28 +112,38 @@ class Resolver:
         ``tied_accounts`` counts them all, also beyond the few records per column that become candidates.
         The first two candidates among them are named, for a person to decide.
         """
-        highest = F.max("confidence").over(Window.partitionBy("search_value"))
-        tied = self._resolve(searches.values).withColumn("highest", highest).where("confidence = highest")
-        # A search has only a few candidates per column, so its list is short.
-        account = F.when(F.isnotnull("account_id"), F.struct("candidate_rank", "account_id", "account_name"))
-        listed = F.sort_array(F.collect_list(account)).alias("accounts")
-        best = pin(tied.groupBy("search_value", "layer", "confidence").agg(listed))
-
-        def ties_in(layer: str) -> DataFrame:
-            own = best.where(F.col("layer") == layer)
-            matches = self.records[layer].match_accounts(pin(among(searches.values, own, ["search_value"])))
-            by_confidence = score_matches(matches).groupBy("search_value", "confidence")
-            counts = by_confidence.agg(F.count_distinct("account_id").alias("tied_accounts"))
-            return own.join(counts.where(F.col("tied_accounts") > 1), ["search_value", "confidence"])
-
+        in_marts, resolved = self._ties("marts", searches.values)
+        in_staging, _ = self._ties("staging", pin(not_among(searches.values, resolved, ["search_value"])))
         leaders = [
             F.get("accounts", place)[name].alias(f"{prefix}_{name}")
             for place, prefix in enumerate(("first", "second"))
             for name in ("account_id", "account_name")
         ]
-        ties = union_all(run_each(best.sparkSession, ties_in, LAYERS).values())
+        ties = in_marts.unionByName(in_staging).where("tied_accounts > 1")
         return searches.for_each_spelling(ties).select("search_text", "confidence", "tied_accounts", *leaders)
 
+    def _ties(self, layer: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each search's best ``confidence``, ``accounts`` and ``tied_accounts`` in a layer, and the resolved searches.
+
+        Only a search whose matches were cut off at its best confidence is matched again in full, and
+        only its matches of that confidence leave their task to be counted.
+        """
+        matches = pin(score_matches(self.records[layer].match(values)))
+        candidates = rank_candidates(link_accounts(matches, self.marts["dim_accounts"]))
+        highest = F.max("confidence").over(Window.partitionBy("search_value"))
+        tied = candidates.withColumn("highest", highest).where("confidence = highest")
+        # A search has only a few candidates per column, so its list is short.
+        account = F.when(F.isnotnull("account_id"), F.struct("candidate_rank", "account_id", "account_name"))
+        best = pin(tied.groupBy("search_value", "highest").agg(F.sort_array(F.collect_list(account)).alias("accounts")))
+
+        cut_off = matches.where(F.col("match_rank") == MATCHES_PER_COLUMN).join(best, "search_value")
+        unfinished = cut_off.where("confidence >= highest").select("search_value", "highest").distinct()
+        in_full = score_matches(self.records[layer].match_accounts(pin(values.join(unfinished, "search_value"))))
+        recounted = in_full.where("confidence = highest").groupBy("search_value").agg(F.count_distinct("account_id"))
+        count = F.coalesce("in_full", F.size(F.array_distinct("accounts.account_id")))
+        counted = best.join(recounted.toDF("search_value", "in_full"), "search_value", "left")
+        return counted.select("search_value", "accounts", *named(confidence="highest", tied_accounts=count)), best
+
     def _resolve(self, values: DataFrame) -> DataFrame:
         found = pin(self._candidates("marts", values))
         unresolved = pin(not_among(values, found.where(F.col("candidate_rank") == 1), ["search_value"]))
