@@ -4,7 +4,7 @@ Each rule is timed and counted on a sample. The rules then become nested ``CASE`
 most rejections per unit of time first, so a costly rule sees only what the others let through.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,6 +52,16 @@ def _repeated_words(text: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _most_repeated_words(text: Column) -> Column:
+    """A quick upper bound: a window whose hash came before covers its words and that earlier window's."""
+
+    def repeats(words: Column) -> Column:
+        hashes = F.transform(words, lambda _, at: F.xxhash64(*(F.get(words, at + n) for n in range(REPEAT_WINDOW))))
+        return F.size(words) - F.size(F.array_distinct(hashes))
+
+    return 2 * REPEAT_WINDOW * once(F.regexp_extract_all(text, F.lit(WORD), 0), repeats).cast("long")
+
+
 # What rules can ask about a text. Lines count only if they hold a word, and a repeated word is one
 # inside a window of three words that occurs more than once.
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -62,31 +72,49 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_lines": lambda text: F.size(_lines(text)),
     "n_dup_lines": _duplicate_lines,
     "n_repeat_words": _repeated_words,
+    "most_repeat_words": _most_repeated_words,
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A test that ``rejects`` a text, given the values of the named ``measures``."""
+    """A test that ``rejects`` a text, given the values of the named ``measures``.
+
+    Its ``screen`` is a cheaper test that rejects at least the same texts. Those that pass it are spared the rule.
+    """
 
     name: str
     measures: tuple[str, ...]
     rejects: Callable[..., Column]
+    screen: "Rule | None" = None
 
     def on_text(self, text: Column, measured: Sequence[str] = ()) -> Column:
         """The verdict. Measures in ``measured`` are read from their columns; the others are computed here."""
-        return self.rejects(*(F.col(name) if name in measured else measure(name, text) for name in self.measures))
+        return self.given(text, {name: F.col(name) for name in measured})
+
+    def given(self, text: Column, known: Mapping[str, Column]) -> Column:
+        verdict = self.rejects(*(known[name] if name in known else measure(name, text) for name in self.measures))
+        return verdict if self.first_test(known) is self else F.when(self.screen.given(text, known), verdict)
+
+    def first_test(self, known: Mapping[str, Column]) -> "Rule":
+        """The screen, unless there is none or the rule's own measures are at hand anyway."""
+        return self.screen if self.screen and not known.keys() >= set(self.measures) else self
+
+
+def _is_over_half(part: Column, whole: Column) -> Column:
+    return 2 * part > whole
 
 
+_MAYBE_REPETITIVE = Rule("maybe_repetitive", ("most_repeat_words", "n_words"), _is_over_half)
 BASE_RULES = (
     Rule("too_short", ("n_words",), lambda words: words < 50),
-    Rule("repetitive", ("n_repeat_words", "n_words"), lambda repeated, words: 2 * repeated > words),
+    Rule("repetitive", ("n_repeat_words", "n_words"), _is_over_half, _MAYBE_REPETITIVE),
 )
 RULES = (
     *BASE_RULES,
     Rule("symbol_heavy", ("n_symbols", "n_words"), lambda symbols, words: 4 * symbols > words),
-    Rule("shouting", ("n_capital_runs", "n_words"), lambda capitals, words: 2 * capitals > words),
-    Rule("duplicate_lines", ("n_dup_lines", "n_lines"), lambda duplicates, lines: 2 * duplicates > lines),
+    Rule("shouting", ("n_capital_runs", "n_words"), _is_over_half),
+    Rule("duplicate_lines", ("n_dup_lines", "n_lines"), _is_over_half),
     Rule("odd_word_length", ("word_chars", "n_words"), lambda chars, words: ~F.try_divide(chars, words).between(2, 20)),
 )
 
@@ -141,10 +169,9 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
         if not rules:
             return F.lit(None).cast("string")
         rule, *later = rules
-        if name := next((name for name in rule.measures if name not in known), None):
+        if name := next((name for name in rule.first_test(known).measures if name not in known), None):
             return once(measure(name, text), lambda value: first_to_reject(rules, {**known, name: value}))
-        rejects = rule.rejects(*(known[name] for name in rule.measures))
-        return F.when(rejects, rule.name).otherwise(first_to_reject(later, known))
+        return F.when(rule.given(text, known), rule.name).otherwise(first_to_reject(later, known))
 
     text = or_empty("text")
     cascade = first_to_reject(rules, {name: F.col(name) for name in report})

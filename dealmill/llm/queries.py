@@ -54,11 +54,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, whether it is too short or repetitive, and whether all rules keep it."""
+    """Each document's measures, whether it is too short or repetitive, and the rule that rejected it, if any."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality_rules.judge_quality(read_for_all_cores(spark, data_dir, "documents"), report=measures)
     too_short, repetitive = (rule.on_text(F.col("text"), measures) for rule in quality_rules.BASE_RULES)
-    return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept")
+    return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept", "rejected_by")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

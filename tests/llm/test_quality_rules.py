@@ -3,7 +3,15 @@ import re
 
 from pyspark.sql import functions as F
 
-from dealmill.llm.quality_rules import Rule, RuleEstimate, apply_cascade, cascade_order, estimate_rules, judge_quality
+from dealmill.llm.quality_rules import (
+    BASE_RULES,
+    Rule,
+    RuleEstimate,
+    apply_cascade,
+    cascade_order,
+    estimate_rules,
+    judge_quality,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import assert_other_columns_are_kept, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, final_plan, values
@@ -22,6 +30,15 @@ def test_measures_equal_brute_force_on_odd_and_random_rows(spark):
     assert_other_columns_are_kept(judged, ["n_words", "kept"])
 
 
+def test_the_screen_spares_most_texts_the_exact_count_and_changes_no_verdict(spark):
+    chance, repetitive = random.Random(2), BASE_RULES[1]
+    texts = [" ".join(chance.choices(prose(0, chance.randint(1, 40)).split(), k=n % 90)) for n in range(600)]
+    measured = map(brute_force.quality_measures, texts)
+    docs, expected = documents(spark, enumerate(texts)), [2 * repeated <= words for words, *_, repeated in measured]
+    assert values(apply_cascade(docs, [repetitive]), "doc_id", "kept") == list(enumerate(expected))
+    assert 400 < apply_cascade(docs, [repetitive.screen]).where("kept").count() < sum(expected) < 580
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_prose_is_kept(spark):
     words = prose(1, 80).split()
     texts = {

@@ -36,7 +36,8 @@ def test_a_query_matches_its_sql(spark, datasets, query, sql):
         for table in ("documents", "benchmark", "embeddings", "pages"):
             connection.read_parquet(f"{datasets['tiny']}/{table}.parquet").create_view(table)
         expected = connection.sql(sql).to_arrow_table()
-    found, order = query(spark, datasets["tiny"]).toArrow(), [(name, "ascending") for name in expected.column_names]
+    found = query(spark, datasets["tiny"]).drop("rejected_by").toArrow()
+    order = [(name, "ascending") for name in expected.column_names]
     assert found.schema.types == expected.schema.types and len(expected)
     assert found.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
 
