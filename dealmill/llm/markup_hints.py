@@ -58,7 +58,7 @@ def weigh_by_markup(nodes: list[Node]) -> set[Node]:
         node.weight = node.parent.weight * (DOUBTED if node.is_doubted else 1)
 
     landmarks = {node for node in landmarks if node.weight == 1}
-    title_boxes = {_box_of(node) for node in nodes if node.tag == "h1" and node.weight == 1}
+    title_boxes = _title_boxes(node for node in nodes[1:] if node in around_title)
     homes = (landmarks, title_boxes, landmarks & around_title)
     for home, weight in zip(homes, (OUTSIDE_LANDMARKS, OUTSIDE_TITLE_BOXES, OUTSIDE_TITLED_LANDMARKS)):
         for node in set(nodes) - _downwards(nodes, home) if home else ():
@@ -66,9 +66,13 @@ def weigh_by_markup(nodes: list[Node]) -> set[Node]:
     return _downwards(nodes, landmarks | title_boxes)
 
 
-def _box_of(title: Node) -> Node:
-    """The nearest element that holds more text than the title alone."""
-    return next((node for node in title.path() if node.chars > title.chars or _is_landmark(node)), title)
+def _title_boxes(around_title: Iterable[Node]) -> set[Node]:
+    """For each undoubted title, the nearest element that is a landmark or holds more text than the title alone."""
+    boxes: dict[Node, Node] = {}
+    for node in around_title:
+        is_box = node.parent.chars > node.chars or _is_landmark(node.parent)
+        boxes[node] = node.parent if is_box else boxes.get(node.parent, node.parent)
+    return {box for node, box in boxes.items() if node.tag == "h1" and node.weight == 1}
 
 
 def _is_landmark(node: Node) -> bool:
