@@ -18,12 +18,15 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them all null and empty ones."""
+    """Drop the documents that a quality rule rejects, such as null and empty ones. Repeated rows share one fate."""
     return quality_rules.judge_quality(docs).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and recount ``n_chars``. A document goes only if that took its last word."""
+    """Delete repeated runs of lines and recount ``n_chars``. A document goes only if that took its last word.
+
+    Null and empty texts stay as they are. Repeated rows are one document, so they all get the same text.
+    """
     cleaned = line_dedup.remove_repeated_runs(docs.select(DOCUMENT_COLUMNS))
     is_unchanged = F.size("removed_lines") == 0
     n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
@@ -37,7 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows all stay or all go.
+    """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark)
 
