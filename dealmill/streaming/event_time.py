@@ -20,10 +20,10 @@ log = logging.getLogger(__name__)
 
 # A watermark starts at 1970 and drops what is older. So the clock runs 2,000 years ahead: Spark reports 2025 as 4025.
 _CLOCK_AHEAD = timedelta(days=5 * 146_097)
-_END_OF_TIME_SECONDS = 10**12
+_END_OF_TIME = 10**18
 # Spark treats a row exactly on the watermark as late, and watermarks count whole milliseconds.
 _WATERMARK_STEP = timedelta(milliseconds=1)
-_END_MARK = "ended.txt"
+_END_MARK = "ended.json"
 
 
 def on_clock(time: str) -> Column:
@@ -49,15 +49,15 @@ class EventTimeJob(ABC):
 
     def run(self) -> None:
         """Start or resume. This returns once all files are worked off, unless the inbox has an interval."""
-        if self._end.has(_END_MARK):
+        if self._marks.has(_END_MARK):
             raise StreamEndedError(f"the stream of {self.table} in {self.store.location} was finished")
         self._run(once=False)
 
     def finish(self) -> None:
         """End the stream for good: work off all files, then let its time run out, which settles and frees all state."""
-        if not self._end.has(_END_MARK):
+        if not self._marks.has(_END_MARK):
             self._run(once=True)
-            self._end.create_file(_END_MARK, b"ended")
+            self._marks.create_json(_END_MARK, {"all": _END_OF_TIME})
         self._run(once=True)
 
     def stored(self) -> DataFrame:
@@ -69,22 +69,32 @@ class EventTimeJob(ABC):
         """Run the job's streams. ``once`` overrides the inbox's interval."""
 
     @property
-    def _end(self) -> Folder:
-        return self.store.folder.child("_stream/end")
+    def _marks(self) -> Folder:
+        """Small files that the stream reads beside its rows. Each sets ``all`` clocks, or the named ones, to a time."""
+        return self.store.folder.child("_stream/marks")
 
     def _watermarked(
         self, rows: DataFrame, time: str, lateness: timedelta, clock: str = "clock", wanted: Column | bool = True
     ) -> DataFrame:
-        """The ``wanted`` rows with their time on the ``clock``. All rows move the watermark, as does the end mark.
+        """The ``wanted`` rows with their time on the ``clock``. All rows move the watermark, as do the marks.
 
         For that the filter is one comparison with the clock, which Spark can't apply ahead of the watermark.
         """
-        self._end.create()
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
-        marks = self.store.spark.readStream.text(self._end.location).select(end_of_time.alias(clock))
-        timed = rows.withColumn(clock, on_clock(time)).unionByName(marks, allowMissingColumns=True)
-        watermarked = timed.withWatermark(clock, duration(lateness + _WATERMARK_STEP))
-        return watermarked.where(F.col(clock) < F.when(F.lit(wanted), end_of_time))
+        self._marks.create()
+        # Marks are read with the rows' columns. Null literals would let the optimizer drop the other side of a join.
+        schema = f"{rows.schema.toNullable().toDDL()}, `all` bigint, {clock} bigint"
+        marks = self.store.spark.readStream.json(self._marks.location, schema, multiLine=True)
+        marked = marks.select(*rows.columns, F.timestamp_micros(F.coalesce("all", clock)).alias(clock))
+        timed = rows.withColumn(clock, on_clock(time)).unionByName(marked)
+        observed = timed.observe(clock, F.max(F.unix_micros(clock)).alias("reached"))
+        limit = F.when(F.isnotnull(time) & wanted, F.timestamp_micros(F.lit(_END_OF_TIME)))
+        return observed.withWatermark(clock, duration(lateness + _WATERMARK_STEP)).where(F.col(clock) < limit)
+
+    def _remember_clocks(self, stream: StreamingQuery) -> None:
+        """Leave the next run a mark of how far each clock has come. Of several, Spark remembers only the slowest."""
+        readings = (metric for batch in stream.recentProgress for metric in batch.observedMetrics.items())
+        if reached := dict(sorted((clock, row.reached) for clock, row in readings if row.reached)):
+            self._marks.create_json(f"{stream.runId}.json", reached)
 
     def _append(self, rows: DataFrame, pace: Inbox) -> StreamingQuery:
         return start_stream(rows, pace, self.store.location, upsert_sink(self.store, self.table), mode="append")

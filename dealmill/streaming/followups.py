@@ -56,7 +56,11 @@ class StageFollowups(EventTimeJob):
         status = first_that_fits({"called": F.isnotnull("call_id"), "missed": is_overdue})
         rows = pairs.select("opp_id", "stage", "entered_at", "call_id", "call_date", status.alias("status"))
         pace = replace(self.history, interval=None) if once else self.history
-        await_streams(self._append(rows.dropna(subset="status"), pace))
+        stream = self._append(rows.dropna(subset="status"), pace)
+        try:
+            await_streams(stream)
+        finally:
+            self._remember_clocks(stream)
 
     def _entries(self) -> DataFrame:
         history = CLEANERS["stage_history"](self.history.read(self.store.spark, "stage_history"))

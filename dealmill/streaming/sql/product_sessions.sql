@@ -3,15 +3,17 @@ WITH counted AS (
     FROM product_events
     WHERE product_user_id IS NOT NULL AND event_timestamp < :as_of
 ), judged AS (
-    SELECT *, max(event_timestamp) OVER (ORDER BY event_id) > event_timestamp + INTERVAL 30 DAYS AS is_late FROM counted
+    SELECT *, max(event_timestamp) OVER so_far > event_timestamp + INTERVAL 30 DAYS AS is_late
+    FROM counted
+    WINDOW so_far AS (ORDER BY event_id ROWS UNBOUNDED PRECEDING)
 ), marked AS (
     SELECT *, is_late OR event_timestamp > lag(event_timestamp) OVER in_order + INTERVAL 30 MINUTES AS is_new
     FROM judged
     WINDOW in_order AS (PARTITION BY product_user_id, is_late ORDER BY event_timestamp, event_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER so_far AS session
+    SELECT *, sum(if(is_new, 1, 0)) OVER so_far AS session
     FROM marked
-    WINDOW so_far AS (PARTITION BY product_user_id, is_late ORDER BY event_timestamp, event_id)
+    WINDOW so_far AS (PARTITION BY product_user_id, is_late ORDER BY event_timestamp, event_id ROWS UNBOUNDED PRECEDING)
 )
 SELECT
     min(event_id) AS first_event_id, product_user_id, is_late,

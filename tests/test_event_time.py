@@ -1,5 +1,7 @@
 """The streams with watermarks: what they append and when, what they forget, and that batching changes nothing."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -14,6 +16,7 @@ from dealmill.errors import StreamEndedError
 from dealmill.plain_sql import statement
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.store import TableStore
+from dealmill.streaming import stalls
 from dealmill.streaming.event_time import EventTimeJob
 from dealmill.streaming.followups import StageFollowups
 from dealmill.streaming.runner import Inbox
@@ -70,8 +73,8 @@ def state_of(job: EventTimeJob, column: str, **options: str) -> list:
     return values(reader.load(job.store.folder.resolve("_checkpoint")), column)
 
 
-def event(event_id: int, user: int | None, time: datetime | None, feature: str | None = None) -> dict:
-    return {"event_id": event_id, "product_user_id": user, "event_timestamp": time, "feature": feature}
+def event(event_id: int, user: int | None, when: datetime | None, feature: str | None = None) -> dict:
+    return {"event_id": event_id, "product_user_id": user, "event_timestamp": when, "feature": feature}
 
 
 def test_sessions_equal_the_batch_answer_across_restarts_and_replays(datasets, tmp_path, inboxes, store):
@@ -105,6 +108,25 @@ def test_a_session_is_stored_and_forgotten_once_no_punctual_event_can_join_it(in
         job.run()
 
 
+def test_with_an_interval_sessions_are_appended_while_both_streams_run(spark, inboxes, store):
+    job = ProductSessions(replace(inboxes["product_events"], interval="200 milliseconds"), store, as_of=AS_OF)
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(job.run), time.monotonic() + 120
+        deliver(job.inbox, [event(1, 1, at()), event(2, 2, at(40))])
+        while time.monotonic() < deadline and not (running.done() or (store.latest() and job.stored().count())):
+            time.sleep(0.5)
+        active = spark.streams.active
+        active[0].stop()
+    assert len(active) == 2 and not spark.streams.active and values(job.stored(), "first_event_id") == [1]
+
+
+def test_a_hot_key_s_windows_are_merged_before_the_shuffle(inboxes, store, monkeypatch, capsys):
+    monkeypatch.setattr(stalls, "await_streams", lambda stream: stream.awaitTermination() or stream.explain())
+    deliver(inboxes["stage_history"], [stay(1, at(minutes=number)) for number in range(100)])
+    StalledDeals(inboxes["stage_history"], store).run()
+    assert "MergingSessions" in capsys.readouterr().out.partition("Exchange hashpartitioning(opp_id")[2]
+
+
 def test_alerts_equal_the_batch_answer_across_restarts_and_replays(datasets, tmp_path, inboxes, store):
     job = StalledDeals(inboxes["stage_history"], store, as_of=AS_OF)
     for part in in_parts(datasets["awkward"], "stage_history", "entered_at", 0.01, 0.5):
@@ -146,17 +168,31 @@ def test_followups_equal_the_batch_join(datasets, tmp_path, inboxes, store, entr
     assert_matches_sql(job.stored(), statement("stage_followups"), folder)
 
 
+def test_batches_with_rows_of_one_stream_alone_still_meet_the_other_s_state(inboxes, store):
+    job = StageFollowups(*(replace(inboxes[feed], files_per_batch=1) for feed in ("stage_history", "calls")), store)
+    calls = {n: call(n, opp_id=n, call_date=at(), disposition="Completed") for n in range(4)}
+    for inbox, files in (
+        (job.history, [[stay(0, at()), stay(1, at())]]),
+        (job.calls, [[calls[0], calls[2]], [calls[1], calls[3]]]),
+        (job.history, [[stay(2, at())], [stay(3, at())]]),
+    ):
+        for rows in files:
+            deliver(inbox, rows)
+        job.run()
+    assert values(job.stored(), "opp_id", "call_id") == [(n, n) for n in range(4)]
+
+
 def test_an_entry_is_missed_only_when_both_streams_have_passed_its_deadline(inboxes, store):
     def completed(call_id: int, opp_id: int, time: datetime) -> dict:
         return call(call_id, opp_id=opp_id, call_date=time, disposition="Completed")
 
     job = StageFollowups(inboxes["stage_history"], inboxes["calls"], store, days=6, as_of=at(46))
     deliver(job.history, [stay(1, at()), stay(1, at()), stay(2, at()), stay(3, at()), stay(9, at(30), "Closed Won")])
+    deliver(job.history, [stay(4, at(40) - INSTANT), stay(5, at(40))])
     deliver(job.calls, [completed(1, 1, at()), completed(1, 1, at()), call(2, opp_id=3, call_date=at(6))])
     job.run()
     assert values(job.stored(), "opp_id", "call_id") == [(1, 1)]
 
-    deliver(job.history, [stay(4, at(40) - INSTANT), stay(5, at(40))])
     deliver(job.calls, [completed(3, 2, at(6)), completed(4, 3, at(6) + INSTANT), call(5, call_date=at(6, 1))])
     job.run()
     outcomes = [(1, 1, "called"), (2, 3, "called"), (3, None, "missed")]
