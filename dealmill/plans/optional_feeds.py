@@ -20,7 +20,8 @@ class OptionalFeeds:
     """The optional feeds' own three ``layers``, under ``<warehouse>/optional``, so that they can't block the rest."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.layers = Warehouse(warehouse.spark, warehouse.folder.resolve("optional"))
+        self._warehouse = warehouse
+        self.layers = warehouse.optional()
 
     def refresh(self, feed_dir: str, as_of: datetime, blocking: Collection[Rule] = OPTIONAL_FEED_RULES) -> DataFrame:
         """Load the four CSV feeds, publish their staging views, check them and store ``fct_bi_usage``.
@@ -32,6 +33,8 @@ class OptionalFeeds:
         raw = self.layers.raw.latest()
         self.layers.staging.publish({}, {"raw_release": raw.number, "as_of": as_of.isoformat()})
         self.register_views()
+        for layer in ("raw", "staging"):
+            self._warehouse.update_layer(layer)
 
         rules = list(dict.fromkeys([*OPTIONAL_FEED_RULES, *blocking]))
         failures = count_failures(raw, rules)
@@ -40,6 +43,7 @@ class OptionalFeeds:
         refresh_bi_usage(self.layers.marts, raw["bi_usage"], raw["bi_workbooks"], as_of)
         marts = self.layers.marts.latest()
         register_views(marts)
+        self._warehouse.update_layer("marts")
 
         derived = row_counts({**self.staging_views(), **marts})
         steps = [

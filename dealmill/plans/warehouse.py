@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.concurrency import run_each
 from dealmill.errors import NotPublishedError
 from dealmill.functions.columns import identifier
+from dealmill.models.collaboration import OPTIONAL_CLEANERS
 from dealmill.models.snapshot import Snapshot
 from dealmill.models.staging import CLEANERS
 from dealmill.models.staging_views import cleaning_query
@@ -46,6 +47,10 @@ class Warehouse:
         warehouse.register_layers()
         return warehouse
 
+    def optional(self) -> "Warehouse":
+        """The layers of the optional feeds. They are stored apart, but appear in the same SQL databases."""
+        return Warehouse(self.spark, self.folder.resolve("optional"))
+
     def create_layers(self) -> None:
         for layer in (self.raw, self.staging, self.marts):
             layer.folder.create()
@@ -112,18 +117,20 @@ class Warehouse:
         return self.raw.unused_folders(still_read) + [folder for store in others for folder in store.unused_folders()]
 
     def _register_layer(self, layer: str) -> None:
-        release = getattr(self, layer).latest()
-        if layer == "staging" and release.number:
-            snapshot = self.snapshot_behind(release)
-            queries = {f"stg_{feed}": _staging_query(snapshot.raw, feed, snapshot.as_of) for feed in CLEANERS}
-        else:
-            queries = {name: stored_query(release, name) for name in release}
+        queries = {**self.optional()._queries(layer), **self._queries(layer)}
         replace_views(self.spark, layer, queries, self.folder.location)
 
-
-def _staging_query(raw: Release, feed: str, as_of: datetime) -> str:
-    columns = [column for column in raw.tables[feed].columns if column != UNDECLARED]
-    return cleaning_query(CLEANERS[feed], stored_query(raw, feed), columns, as_of)
+    def _queries(self, layer: str) -> dict[str, str]:
+        release = getattr(self, layer).latest()
+        if layer != "staging" or not release.number:
+            return {name: stored_query(release, name) for name in release}
+        snapshot = self.snapshot_behind(release)
+        raw, queries = snapshot.raw, {}
+        for feed, cleaner in (CLEANERS | OPTIONAL_CLEANERS).items():
+            if feed in raw:
+                columns = [column for column in raw.tables[feed].columns if column != UNDECLARED]
+                queries[f"stg_{feed}"] = cleaning_query(cleaner, stored_query(raw, feed), columns, snapshot.as_of)
+        return queries
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

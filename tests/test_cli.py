@@ -22,6 +22,12 @@ def test_a_day_from_csv_feeds_to_a_drafted_email(spark, datasets, tmp_path, caps
     assert main(["refresh", *where, *when, "--block", "entity-keys", "--roster", str(tmp_path / "roster.txt")]) == 0
     assert main(["sql", *where, "SELECT rep_name FROM dim_reps"]) == 0
     assert "First Rep" in capsys.readouterr().out
+    assert main(["sql", *where, "SELECT upper(rep_name) FROM marts.dim_reps"]) == 0
+    assert "FIRST REP" in capsys.readouterr().out
+    history, rebuilt = ["--store", str(tmp_path / "history")], str(tmp_path / "rebuilt")
+    assert main(["record-deals", *where, *history]) == 0
+    assert main(["deal-history", *history, "--on", "2025-01-02", "--out", rebuilt]) == 0
+    assert spark.read.parquet(rebuilt).count() == spark.table("staging.stg_opportunities").count()
     assert main(["query", "stage_distribution", "--data", str(tmp_path / "warehouse" / "raw")]) == 0
     assert "Prospecting" in capsys.readouterr().out
 
@@ -49,6 +55,15 @@ def test_a_stream_works_off_its_inbox_and_stops(spark, datasets, tmp_path):
     assert_matches_sql(deals, statement("stg_opportunities"), datasets["tiny"])
 
 
+def test_a_stream_in_event_time_takes_its_settings_and_can_be_finished_only_once(spark, datasets, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "alerts")
+    read_feed(spark, datasets["tiny"], "stage_history").write.parquet(inbox)
+    command = ["stream-stalls", "--inbox", inbox, "--store", store, "--days", "45", "--as-of", "2025-01-01"]
+    assert main([*command, "--lateness", "1.5", "--finish"]) == 0 and main(command) == 1
+    alerts = TableStore(spark, store).latest()["stalled_deals"]
+    assert_matches_sql(alerts, statement("stalled_deals").replace("30 DAYS", "45 DAYS"), datasets["tiny"])
+
+
 def test_a_query_runs_by_name(spark, datasets, capsys):
     assert main(["query", "segment_deals", "--data", datasets["tiny"]]) == 0
     assert "Mid-Market" in capsys.readouterr().out

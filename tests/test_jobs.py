@@ -253,3 +253,7 @@ def test_a_repeated_workbook_blocks_the_optional_mart_but_an_orphan_only_warns(s
     with pytest.raises(QualityGateError, match="unique:bi_workbooks"):
         optional.refresh(deliver(bi_workbooks="7,,,\n7,,,\n"), AS_OF, WORKBOOK_KEY_RULES)
     assert values(optional.layers.marts.latest()["fct_bi_usage"], "total_duration_minutes") == [1.0]
+
+    warehouse.store_raw({"accounts": snapshot_of(spark).raw["accounts"]})
+    found = relations(warehouse)
+    assert (len(found), found["marts.fct_bi_usage"].count(), found["staging.stg_bi_workbooks"].count()) == (10, 1, 2)
