@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dealmill.llm.tokens import tokenize
 from dealmill.operators.joins import lookup
 
-SHARD_DOCUMENTS = 20_000
+MAX_SHARD_DOCUMENTS = 100_000
 STRIPE_BYTES = 16 << 20
 INDEX_STRIDE_ROWS = 1_000
 
@@ -47,15 +47,16 @@ def write_token_store(
     list of shards, which is written last, is there.
 
     Args:
-        shards: The number of files. By default one for ``SHARD_DOCUMENTS`` rows, and one per core at least.
+        shards: The number of files. By default adaptive execution sizes them, unless the session has too
+            few shuffle partitions to keep them within ``MAX_SHARD_DOCUMENTS`` rows.
         spell_out_specials: As for ``tokenize``.
     """
     # The texts are sorted ahead of encoding, because they are smaller than their ids.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = shards or max(math.ceil(docs.count() / SHARD_DOCUMENTS), cores)
-    texts = docs.select("doc_id", "text").repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    tokenized = tokenize(texts, tokenizer_file, end_id, _with_offsets, _TOKENS, spell_out_specials)
+    texts, shards = docs.select("doc_id", "text"), shards or _needed_shards(docs)
+    ranges = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    in_order = ranges.sortWithinPartitions(*order)
+    tokenized = tokenize(in_order, tokenizer_file, end_id, _with_offsets, _TOKENS, spell_out_specials)
     layout = {
         "compression": "zstd",
         # This version of the format has the second generation of integer run-length encoding.
@@ -86,6 +87,12 @@ def read_token_store(spark: SparkSession, location: str) -> DataFrame:
     return lookup(tokens, shards, "shard").select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
+def _needed_shards(docs: DataFrame) -> int | None:
+    """The number of shards that the rows call for, or None if the session's shuffle partitions are enough."""
+    needed = math.ceil(docs.count() / MAX_SHARD_DOCUMENTS)
+    return needed if needed > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard, written = TaskContext.get().partitionId(), 0
     for batch in batches:

@@ -50,3 +50,10 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_
     assert read_token_store(spark, str(tmp_path)).count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(*arguments)
+
+
+def test_a_large_corpus_gets_more_shards_than_the_session_has_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dealmill.llm.token_store.MAX_SHARD_DOCUMENTS", 10)
+    docs = documents(spark, [(doc_id, "word") for doc_id in range(120)])
+    write_token_store(docs, str(tmp_path), tokenizer_file(STORE_TOKENIZER), end_id=2)
+    assert len(list(tmp_path.glob("tokens/*.orc"))) == 12
