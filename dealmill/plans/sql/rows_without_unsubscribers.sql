@@ -16,9 +16,12 @@ WITH people AS (
     UNION ALL SELECT 'lead_activities', 'leads', lead_id, NULL FROM lead_activities
     UNION ALL SELECT 'product_events', 'product_users', product_user_id, NULL FROM product_events
 ), remaining AS (
-    FROM owned ANTI JOIN requests USING (address) ANTI JOIN (FROM people SEMI JOIN requests USING (address)) USING (feed, id)
+    FROM owned
+    ANTI JOIN requests USING (address)
+    ANTI JOIN (FROM people SEMI JOIN requests USING (address)) USING (feed, id)
 )
 SELECT table_name, count(feed) AS row_count
-FROM unnest(['contacts', 'leads', 'product_users', 'contact_roles', 'lead_activities', 'product_events']) AS _(table_name)
+FROM unnest(['contacts', 'leads', 'product_users', 'contact_roles', 'lead_activities', 'product_events'])
+    AS feeds(table_name)
 LEFT JOIN remaining USING (table_name)
 GROUP BY ALL

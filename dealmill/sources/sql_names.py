@@ -36,7 +36,8 @@ def stored_query(release: Release, name: str) -> str:
         WITH versions AS ({versions})
         SELECT {columns} FROM {oldest} AS old ANTI JOIN versions AS new ON {same_key}
         UNION ALL
-        SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _part DESC) AS _age FROM versions)
+        SELECT {columns}
+        FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _part DESC) AS _age FROM versions)
         WHERE _age = 1"""
 
 

@@ -76,7 +76,7 @@ def test_new_fields_are_kept_at_every_level_and_broken_lines_load_nothing(spark,
     summary = loaded_calls(raw, {"score": "bigint"})
     figures = values(summary, "call_id", "score", "lines", "tracker_count", "topics", "total_mentions")
     assert figures == [(None, None, len(BROKEN_LINES), None, None, None), (7, 12, 1, 2, 1, -2), (8, None, 1, 0, 0, 0)]
-    assert ("calls", "undeclared", 2, 1) in values(load_audit(warehouse), "feed", "column_name", "row_count", "null_count")
+    assert ("calls", "undeclared", 2, 1) in [row[:4] for row in load_audit(warehouse).collect()]
 
 
 def test_a_feed_is_read_without_a_shuffle_and_a_missing_one_is_named(spark, tmp_path, warehouse):
