@@ -125,14 +125,16 @@ def _further_parts(main: Node, favoured: set[Node], threshold: float, rival_sum:
     lacks_title = all(node.tag != "h1" for node in main.walk())
 
     def continues(node: Node) -> bool:
-        is_dense = node.density >= threshold
+        below = list(node.walk())
+        best_sum = max(each.density_sum for each in below)
         if main.tag != "article":
             if node.parent is main.parent and _is_marked_up_alike(node, main):
                 return True
             # Under the peak, a title or a landmark, only boxes have to prove themselves.
-            if node.parent in favoured and (node.tag != "div" or (is_dense and not node.link_chars)):
+            is_prose = max(node.density, best_sum) >= threshold and not any(map(_bare_links, below))
+            if node.parent in favoured and (node.tag != "div" or is_prose):
                 return True
-        return is_dense and max(below.density_sum for below in node.walk()) >= rival_sum
+        return node.density >= threshold and best_sum >= rival_sum
 
     def introduces(node: Node) -> bool:
         titles = HEADINGS if node.parent is main.parent else ("h1",)
@@ -150,13 +152,10 @@ def _inserts(parts: list[Node], around_peak: set[Node], passage_density: float)
     """The sparse elements in the parts that are doubted, or that hold several bare links and no more paragraphs."""
     inserts, bare_links, paragraphs = set(), Counter(), Counter()
     for node in reversed([node for part in parts for node in part.walk(lambda node: node.children)]):
-        if node.tag in BLOCKS:
-            inline = [child for child in node.children if child.tag not in BLOCKS]
-            chars, link_chars = sum(child.chars for child in inline), sum(child.link_chars for child in inline)
-            if 2 * link_chars > chars:
-                bare_links[node] += sum(child.link_tags + (child.tag == "a") for child in inline)
-            elif chars and node.tag not in HEADINGS:
-                paragraphs[node] += 1
+        if own_links := _bare_links(node):
+            bare_links[node] += own_links
+        elif node.tag not in HEADINGS and any(child.chars for child in _own_line(node)):
+            paragraphs[node] += 1
 
         is_box = node.tag in CONTAINERS or node.tag in ("ul", "ol")
         is_of_links = is_box and bare_links[node] >= max(2, paragraphs[node])
@@ -169,6 +168,18 @@ def _inserts(parts: list[Node], around_peak: set[Node], passage_density: float)
     return inserts
 
 
+def _own_line(node: Node) -> list[Node]:
+    """The children that make up a block's own running text."""
+    return [child for child in node.children if child.tag not in BLOCKS] if node.tag in BLOCKS else []
+
+
+def _bare_links(node: Node) -> int:
+    """The links in a block's own text, if they are most of it."""
+    line = _own_line(node)
+    is_bare = 2 * sum(child.link_chars for child in line) > sum(child.chars for child in line)
+    return sum(child.link_tags + (child.tag == "a") for child in line) if is_bare else 0
+
+
 def _text_of(part: Node, inserts: set[Node]) -> str:
     pieces, space, waiting = [], Node(TEXT, text=" "), [part]
     while waiting:

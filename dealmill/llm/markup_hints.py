@@ -25,7 +25,8 @@ _SURROUNDING_WORDS = set(
 _LAYOUT_WORDS = set(
     "top bottom left right inner outer inline main primary secondary site page global mobile sticky js "
     "area bar block box column container panel section slot unit wrap wrapper form list thread item items "
-    "link links button buttons icons post posts article articles story stories category reader user".split()
+    "link links button buttons icons post posts article articles story stories category reader user "
+    "content text body label tools".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -39,6 +40,7 @@ def weigh_by_markup(nodes: list[Node]) -> set[Node]:
     in_landmark, around_title = _downwards(nodes, landmarks), _upwards(node for node in nodes if node.tag == "h1")
     around_main = _upwards(node for node in landmarks if node.tag == "main" or node in around_title)
     around_story = around_title & _upwards(node for node in nodes if node.tag == "p")
+    with_paragraphs = {node.parent for node in nodes if node.tag == "p" and node.parent.parent}
     in_titled_article = _downwards(nodes, {node for node in around_title if node.tag == "article"})
 
     def looks_like_surroundings(node: Node) -> bool:
@@ -49,7 +51,7 @@ def weigh_by_markup(nodes: list[Node]) -> set[Node]:
         if node.tag == "article" and node.parent in in_titled_article:
             return True
         if _is_header(node):
-            return node not in in_landmark
+            return node not in in_landmark and node.parent not in with_paragraphs
         is_marked = node.tag == "form" or node.attributes.get("aria-hidden") == "true"
         return (is_marked or _is_named_as_surroundings(node)) and node not in around_story
 

@@ -14,6 +14,7 @@ TITLE = "A title"
 FIRST, SECOND, THIRD, OTHER = (prose(seed, 60, per_line=60) for seed in range(4))
 STORY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>{THIRD}</p>"
 ARTICLE = f"<h1>{TITLE}</h1>{STORY}"
+LINKED_FIRST = " ".join(word if place % 5 else f"<a href=/x>{word}</a>" for place, word in enumerate(FIRST.split()))
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8)) + "</ul>"
 REMARKS = f"<div><a href='/u'>reader</a><p>{OTHER}</p></div>" * 6
 
@@ -65,6 +66,11 @@ LAYOUTS = {
     "boxed sections without an article": f"""{LINKS}<div><h1>{TITLE}</h1><p>{FIRST}</p><p>Short.</p>
         <div><div><p>{SECOND}</p></div><div><p>{THIRD}</p></div></div></div>""",
     "beside a teaser": f"<div><h2>{TITLE}</h2>{STORY}</div><article><h3>Next</h3><p>A teaser.</p></article>",
+    "lead with links in a box": f"""{LINKS}<div><h1>{TITLE}</h1><div class=lead><p>{LINKED_FIRST}</p></div>
+        <div class=body><p>Short.</p><p>{SECOND}</p><p>{THIRD}</p></div></div><div>Bye</div>""",
+    "unnamed comments in the main region": f"<main><div>{ARTICLE}</div><div>{REMARKS}</div></main>",
+    "header of a post": f"{LINKS}<div class=post><header><h1>{TITLE}</h1></header>{STORY}</div>",
+    "long sidebar": f"<div><h2>{TITLE}</h2>{STORY}</div><div class=sidebar-content>{f'<p>{OTHER}</p>' * 9}</div>",
     "bare": ARTICLE,
 }
 
