@@ -48,7 +48,7 @@ from dealmill.sources.literals import literal_table
 from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.store import TableStore
 from dealmill.streaming.deals import start_deal_upsert
-from dealmill.streaming.event_time import EventTimeJob
+from dealmill.streaming.event_time import DealJob, EventTimeJob
 from dealmill.streaming.events import EventLanding, start_event_ingest
 from dealmill.streaming.followups import StageFollowups
 from dealmill.streaming.leads import start_lead_engagement
@@ -91,6 +91,7 @@ _OPTIONS = {
     "--gap": {"type": lambda text: timedelta(minutes=float(text)), "help": "the minutes of silence that end a session"},
     "--lateness": {"type": lambda text: timedelta(float(text)), "help": "the days that a row may arrive out of order"},
     "--finish": {"action": "store_true", "help": "end the stream for good, and settle all that is still open"},
+    "--corrections": {"action": "store_true", "help": "don't run, but list the rows that late input adds or withdraws"},
     "--on": {"type": date.fromisoformat, "help": "give the deals as they were on this date, instead of all versions"},
     "documents": {"help": "a file or folder of JSON lines, each a call with its list of trackers"},
     "requests": {"help": "a Parquet table with an email column"},
@@ -100,6 +101,7 @@ _OPTIONS = {
     "statement": {"help": "a Spark SQL query over raw.<feed>, staging.stg_<feed> and marts.<mart>"},
 }
 _STREAM_OPTIONS = ("--inbox", "--store", "--every", "--files-per-batch")
+_DEAL_STREAM_OPTIONS = (*_STREAM_OPTIONS, "--days", "--lateness", "--as-of", "--finish", "--corrections", "--out")
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
@@ -317,22 +319,20 @@ def _stream_leads(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @_command("stream-sessions", *_STREAM_OPTIONS, "--gap", "--lateness", "--as-of", "--finish")
 def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Append each user's finished sessions from arriving product events, and set late events aside."""
-    job = ProductSessions(_inbox(args), TableStore(spark, args.store))
-    _run_in_event_time(job, args)
-    log.info("%d events have come too late so far", job.late_count())
+    _run_in_event_time(ProductSessions(_inbox(args), TableStore(spark, args.store)), args)
 
 
-@_command("stream-stalls", *_STREAM_OPTIONS, "--days", "--lateness", "--as-of", "--finish")
-def _stream_stalls(spark: SparkSession, args: Namespace) -> None:
+@_command("stream-stalls", *_DEAL_STREAM_OPTIONS)
+def _stream_stalls(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Append an alert for each open deal that stops moving, from the arriving stage history."""
-    _run_in_event_time(StalledDeals(_inbox(args), TableStore(spark, args.store)), args)
+    return _run_in_event_time(StalledDeals(_inbox(args), TableStore(spark, args.store)), args)
 
 
-@_command("stream-followups", *_STREAM_OPTIONS, "--calls-inbox", "--days", "--lateness", "--as-of", "--finish")
-def _stream_followups(spark: SparkSession, args: Namespace) -> None:
+@_command("stream-followups", *_DEAL_STREAM_OPTIONS, "--calls-inbox")
+def _stream_followups(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Pair arriving stage entries with the calls that follow them, and append those that got none."""
     calls = replace(_inbox(args), path=args.calls_inbox)
-    _run_in_event_time(StageFollowups(_inbox(args), calls, TableStore(spark, args.store)), args)
+    return _run_in_event_time(StageFollowups(_inbox(args), calls, TableStore(spark, args.store)), args)
 
 
 @_command("merge-usage", "--store", "--warehouse", "--as-of", "delivery")
@@ -408,10 +408,14 @@ def _inbox(args: Namespace) -> Inbox:
     return Inbox(args.inbox, args.files_per_batch, args.every)
 
 
-def _run_in_event_time(job: EventTimeJob, args: Namespace) -> None:
+def _run_in_event_time(job: EventTimeJob, args: Namespace) -> DataFrame | None:
     given = {name: getattr(args, name, None) for name in ("days", "gap", "lateness", "as_of")}
     job = replace(job, **{name: value for name, value in given.items() if value is not None})
+    if isinstance(job, DealJob) and args.corrections:
+        return job.corrections()
     if args.finish:
         job.finish()
     else:
         job.run()
+    log.info("%d rows have come too late so far", job.late_count())
+    return None

@@ -5,5 +5,5 @@ Those about product events remember the past in their stored tables and read bac
 a batch touches. Those about deals and leads keep one small entry per key in Spark's state store.
 
 Sessions, stalled deals and follow-ups work in event time instead. Their watermarks decide when a
-result is final, and their state holds only what can still change.
+result is final, and their state holds only what can still change. Rows that come later are kept aside.
 """

@@ -1,7 +1,10 @@
-"""What the jobs in event time share: a clock for watermarks, an append-only result, and a way to end."""
+"""What the jobs in event time share: admission, watermarks, an append-only result, corrections and a way to end."""
 
-import logging
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import ClassVar
 
@@ -11,108 +14,149 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.errors import StreamEndedError
 from dealmill.functions.dates import moment
+from dealmill.functions.labels import first_that_fits
+from dealmill.operators.joins import among, not_among, union_all
 from dealmill.sources.folders import Folder
+from dealmill.sources.scratch import pin
 from dealmill.sources.store import TableStore
+from dealmill.streaming.admission import Admission
+from dealmill.streaming.clock import duration, microseconds, on_clock
 from dealmill.streaming.runner import Inbox, start_stream
 from dealmill.streaming.upserts import upsert_sink
 
-log = logging.getLogger(__name__)
-
-# A watermark starts at 1970 and drops what is older. So the clock runs 2,000 years ahead: Spark reports 2025 as 4025.
-_CLOCK_AHEAD = timedelta(days=5 * 146_097)
 _END_OF_TIME = 10**18
 # Spark treats a row exactly on the watermark as late, and watermarks count whole milliseconds.
 _WATERMARK_STEP = timedelta(milliseconds=1)
 _END_MARK = "ended.json"
 
 
-def on_clock(time: str) -> Column:
-    """A zoneless time as the kind of timestamp that watermarks need, without going through the session's zone."""
-    seconds = (F.col(time) - moment(datetime(1970, 1, 1))).cast("decimal(18, 6)")
-    return F.timestamp_seconds(seconds + int(_CLOCK_AHEAD.total_seconds()))
-
-
-def microseconds(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def duration(span: timedelta) -> str:
-    """A span as Spark spells it. Days are avoided, since their length would depend on the session's zone."""
-    return f"{microseconds(span)} microseconds"
-
-
 class EventTimeJob(ABC):
-    """A stream that appends a row to its ``table`` once no row that may still arrive can change it."""
+    """A stream that appends a row to its ``table`` once no punctual row can change it. Late rows are kept aside."""
 
     table: ClassVar[str]
     store: TableStore
+    lateness: timedelta
+    as_of: datetime | None
 
     def run(self) -> None:
         """Start or resume. This returns once all files are worked off, unless the inbox has an interval."""
         if self._marks.has(_END_MARK):
             raise StreamEndedError(f"the stream of {self.table} in {self.store.location} was finished")
-        self._run(once=False)
+        pace = self._admissions()[0].inbox
+        self._mark_clocks()
+        with self._admitting(pace) as admissions:
+            await_streams(*admissions, self._append(pace))
 
     def finish(self) -> None:
         """End the stream for good: work off all files, then let its time run out, which settles and frees all state."""
+        pace = replace(self._admissions()[0].inbox, interval=None)
         if not self._marks.has(_END_MARK):
-            self._run(once=True)
-            self._marks.create_json(_END_MARK, {"all": _END_OF_TIME})
-        self._run(once=True)
+            with self._admitting(pace):
+                ended_at = self.as_of or self.store.spark.range(1).select(moment(None)).first()[0]
+                self._marks.create_json(_END_MARK, {"all": _END_OF_TIME, "ended_at": ended_at.isoformat()})
+        await_streams(self._append(pace))
 
     def stored(self) -> DataFrame:
         """The rows that are final so far."""
         return self.store.latest()[self.table]
 
+    def late_rows(self) -> dict[str, DataFrame]:
+        """The rows that were set aside, by feed."""
+        return {admission.feed: admission.late_rows() for admission in self._admissions()}
+
+    def late_count(self) -> int:
+        return sum(admission.progress()["late_rows"] for admission in self._admissions())
+
+    @abstractmethod
+    def _admissions(self) -> list[Admission]:
+        """One for each feed. The inbox of the first sets the pace of all streams."""
+
     @abstractmethod
-    def _run(self, once: bool) -> None:
-        """Run the job's streams. ``once`` overrides the inbox's interval."""
+    def _results(self) -> DataFrame:
+        """The stream of final rows."""
+
+    @contextmanager
+    def _admitting(self, pace: Inbox) -> Iterator[list[StreamingQuery]]:
+        """The running streams that admit the feeds. Without an interval, they have all run out before the block."""
+        with ExitStack() as running:
+            streams = []
+            for admission in self._admissions():
+                streams.append(admission.start(pace))
+                running.callback(streams[-1].stop)
+            while streams and not pace.interval:
+                streams.pop().awaitTermination()
+            yield streams
+
+    def _append(self, pace: Inbox) -> StreamingQuery:
+        return start_stream(self._results(), pace, self.store.location, upsert_sink(self.store, self.table), "append")
 
     @property
     def _marks(self) -> Folder:
         """Small files that the stream reads beside its rows. Each sets ``all`` clocks, or the named ones, to a time."""
         return self.store.folder.child("_stream/marks")
 
-    def _watermarked(
-        self, rows: DataFrame, time: str, lateness: timedelta, clock: str = "clock", wanted: Column | bool = True
-    ) -> DataFrame:
-        """The ``wanted`` rows with their time on the ``clock``. All rows move the watermark, as do the marks.
+    def _mark_clocks(self) -> None:
+        """Tell a run how far each clock had come. Of several, Spark remembers only the slowest."""
+        reached = {admission.clock: admission.progress()["latest"] for admission in self._admissions()}
+        if len(set(reached.values())) > 1:
+            self._marks.create_json(f"{uuid.uuid4().hex}.json", reached)
+
+    def _watermarked(self, admission: Admission, wanted: Column | bool = True) -> DataFrame:
+        """The stream of a feed's punctual, ``wanted`` rows. All rows move the watermark, as do the marks.
 
         For that the filter is one comparison with the clock, which Spark can't apply ahead of the watermark.
         """
         self._marks.create()
+        rows, clock = admission.punctual(), admission.clock
         # Marks are read with the rows' columns. Null literals would let the optimizer drop the other side of a join.
-        schema = f"{rows.schema.toNullable().toDDL()}, `all` bigint, {clock} bigint"
+        schema = f"{rows.drop(clock).schema.toNullable().toDDL()}, `all` bigint, {clock} bigint"
         marks = self.store.spark.readStream.json(self._marks.location, schema, multiLine=True)
-        marked = marks.select(*rows.columns, F.timestamp_micros(F.coalesce("all", clock)).alias(clock))
-        timed = rows.withColumn(clock, on_clock(time)).unionByName(marked)
-        observed = timed.observe(clock, F.max(F.unix_micros(clock)).alias("reached"))
-        limit = F.when(F.isnotnull(time) & wanted, F.timestamp_micros(F.lit(_END_OF_TIME)))
-        return observed.withWatermark(clock, duration(lateness + _WATERMARK_STEP)).where(F.col(clock) < limit)
+        marked = marks.select(*admission.columns, F.timestamp_micros(F.coalesce("all", clock)).alias(clock))
+        timed = rows.unionByName(marked).withWatermark(clock, duration(self.lateness + _WATERMARK_STEP))
+        limit = F.when(F.isnotnull(admission.time) & wanted, F.timestamp_micros(F.lit(_END_OF_TIME)))
+        return timed.where(F.col(clock) < limit)
+
+
+class DealJob(EventTimeJob):
+    """A job whose rows each follow from one deal's input, so that a late row is made good by recomputing its deal.
+
+    The stored table stays the record of what was reported. Only deals with late rows are recomputed.
+    """
 
-    def _remember_clocks(self, stream: StreamingQuery) -> None:
-        """Leave the next run a mark of how far each clock has come. Of several, Spark remembers only the slowest."""
-        readings = (metric for batch in stream.recentProgress for metric in batch.observedMetrics.items())
-        if reached := dict(sorted((clock, row.reached) for clock, row in readings if row.reached)):
-            self._marks.create_json(f"{stream.runId}.json", reached)
+    def corrected(self) -> DataFrame:
+        """The rows that would be final by now if nothing had come late."""
+        stored, deals = self.stored(), self._late_deals()
+        return not_among(stored, deals, ["opp_id"]).unionByName(self._recomputed(deals))
 
-    def _append(self, rows: DataFrame, pace: Inbox) -> StreamingQuery:
-        return start_stream(rows, pace, self.store.location, upsert_sink(self.store, self.table), mode="append")
+    def corrections(self) -> DataFrame:
+        """The rows by which ``corrected`` differs from ``stored``, with ``correction`` ``added`` or ``withdrawn``."""
+        stored, deals = self.stored(), self._late_deals()
+        sides = {1: self._recomputed(deals), -1: among(stored, deals, ["opp_id"])}
+        signed = union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in sides.items())
+        correction = first_that_fits({"added": F.sum("sign") > 0, "withdrawn": F.sum("sign") < 0})
+        return signed.groupBy(*stored.columns).agg(correction.alias("correction")).dropna(subset="correction")
+
+    @abstractmethod
+    def _recomputed(self, deals: DataFrame) -> DataFrame:
+        """The final rows of some deals, from all that was admitted of them."""
+
+    def _late_deals(self) -> DataFrame:
+        return pin(union_all(rows.select("opp_id") for rows in self.late_rows().values()).dropna().distinct())
+
+    def _has_passed(self, deadline: str) -> Column:
+        """Whether a time lies before ``as_of`` and before any punctual row that may still arrive."""
+        if self._marks.has(_END_MARK):
+            return F.col(deadline) < moment(datetime.fromisoformat(self._marks.read_json(_END_MARK)["ended_at"]))
+        slowest = min(admission.progress()["latest"] for admission in self._admissions())
+        is_settled = F.unix_micros(on_clock(deadline)) < slowest - microseconds(self.lateness)
+        return is_settled & (F.col(deadline) < moment(self.as_of))
 
 
 def await_streams(*streams: StreamingQuery) -> None:
-    """Wait until one of the streams stops or fails, and stop the others. Rows that came too late are logged."""
-    reported = {stream.id: -1 for stream in streams}
+    """Wait until one of the streams stops or fails, and stop the others."""
     try:
-        has_stopped = False
-        while not has_stopped:
-            has_stopped = any(stream.awaitTermination(5) for stream in streams)
-            for stream in streams:
-                for batch in stream.recentProgress:
-                    dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                    if dropped and batch.batchId > reported[stream.id]:
-                        log.warning("batch %d left out rows that came later than allowed: %d", batch.batchId, dropped)
-                        reported[stream.id] = batch.batchId
+        while not any(stream.awaitTermination(5) for stream in streams):
+            pass
     finally:
         for stream in streams:
             stream.stop()

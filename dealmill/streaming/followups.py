@@ -5,24 +5,29 @@ loses a match by running ahead. The join is on the deal and a period as long as
 thus meets only the calls of two periods, and a hot deal is spread over all of its own.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealmill.functions.columns import named
 from dealmill.functions.dates import moment
 from dealmill.functions.labels import first_that_fits
-from dealmill.models.staging import CLEANERS
+from dealmill.operators.joins import among
 from dealmill.sources.store import TableStore
-from dealmill.streaming.event_time import EventTimeJob, await_streams, microseconds
+from dealmill.streaming.admission import Admission
+from dealmill.streaming.clock import period_of
+from dealmill.streaming.event_time import DealJob
 from dealmill.streaming.runner import Inbox
+from dealmill.streaming.stalls import MOVE_COLUMNS
 from dealmill.vocabulary import CLOSED_STAGES
 
+_CALL_COLUMNS = ("call_id", "opp_id", "call_date", "disposition")
+
 
 @dataclass(frozen=True)
-class StageFollowups(EventTimeJob):
+class StageFollowups(DealJob):
     """Appends to ``stage_followups`` each entry into an open stage with every completed call of the next ``days``.
 
     Such a row has the ``status`` ``called`` and appears as soon as both have arrived. An entry without
@@ -30,7 +35,8 @@ class StageFollowups(EventTimeJob):
 
     Attributes:
         history: The inbox of the stage history. It sets the pace of both.
-        lateness: How far rows may arrive out of the order of their times. Later ones are left out, with a warning.
+        lateness: How far rows may arrive out of the order of their times. Later ones are kept aside, and
+            count in ``corrected``.
         as_of: Later rows are ignored, and only deadlines before it can be missed. By default the micro-batch's time.
     """
 
@@ -43,39 +49,40 @@ class StageFollowups(EventTimeJob):
     lateness: timedelta = timedelta(0)
     as_of: datetime | None = None
 
-    def _run(self, once: bool) -> None:
+    def _admissions(self) -> list[Admission]:
+        limits = (self.lateness, self.as_of)
+        return [
+            Admission(self.store, self.history, "stage_history", MOVE_COLUMNS, "entered_at", *limits),
+            Admission(self.store, self.calls, "calls", _CALL_COLUMNS, "call_date", *limits),
+        ]
+
+    def _results(self) -> DataFrame:
+        return self._outcomes(self._watermarked, is_overdue=F.col("deadline") < moment(self.as_of))
+
+    def _recomputed(self, deals: DataFrame) -> DataFrame:
+        def admitted(feed: Admission, wanted: Column) -> DataFrame:
+            return among(feed.rows().where(wanted), deals, ["opp_id"])
+
+        return self._outcomes(admitted, is_overdue=self._has_passed("deadline"))
+
+    def _outcomes(self, rows_of: Callable[[Admission, Column], DataFrame], is_overdue: Column) -> DataFrame:
+        """The same join serves streams and tables. Each call is offered to its own period and to the one before."""
+        history, calls = self._admissions()
+        entry_period, call_period = (period_of(feed.clock, self.days) for feed in (history, calls))
+        entries = rows_of(history, ~F.col("stage").isin(*CLOSED_STAGES)).drop("stage_history_id").dropDuplicates()
+        completed = rows_of(calls, F.col("disposition") == "Completed").dropDuplicates()
+        offered = completed.withColumn("period", F.explode(F.array(call_period, call_period - 1)))
+
         # From this range, in seconds, Spark works out when a row can leave the state.
-        entered, called = (F.col(clock).cast("decimal(18, 6)") for clock in ("entry_clock", "call_clock"))
+        entered, called = (F.col(feed.clock).cast("decimal(18, 6)") for feed in (history, calls))
         follows = [
             F.col("opp_id") == F.col("call_opp_id"),
-            F.col("period") == F.col("entry_period"),
+            F.col("entry_period") == F.col("period"),
             called.between(entered, entered + int(timedelta(self.days).total_seconds())),
         ]
-        pairs = self._entries().join(self._completed_calls(), follows, "left")
-        is_overdue = F.col("entered_at") + F.make_dt_interval(F.lit(self.days)) < moment(self.as_of)
+        placed = entries.withColumn("entry_period", entry_period)
+        pairs = placed.join(offered.withColumnRenamed("opp_id", "call_opp_id"), follows, "left")
+        timed = pairs.withColumn("deadline", F.col("entered_at") + F.make_dt_interval(F.lit(self.days)))
         status = first_that_fits({"called": F.isnotnull("call_id"), "missed": is_overdue})
-        rows = pairs.select("opp_id", "stage", "entered_at", "call_id", "call_date", status.alias("status"))
-        pace = replace(self.history, interval=None) if once else self.history
-        stream = self._append(rows.dropna(subset="status"), pace)
-        try:
-            await_streams(stream)
-        finally:
-            self._remember_clocks(stream)
-
-    def _entries(self) -> DataFrame:
-        history = CLEANERS["stage_history"](self.history.read(self.store.spark, "stage_history"))
-        past = history.where(F.col("entered_at") <= moment(self.as_of)).select("opp_id", "stage", "entered_at")
-        is_open = ~F.col("stage").isin(*CLOSED_STAGES)
-        entries = self._watermarked(past, "entered_at", self.lateness, "entry_clock", is_open).dropDuplicates()
-        return entries.withColumn("period", self._period("entry_clock"))
-
-    def _completed_calls(self) -> DataFrame:
-        """Each call twice, for the entries of its own period and of the one before."""
-        calls = CLEANERS["calls"](self.calls.read(self.store.spark, "calls"), self.as_of)
-        narrow = calls.select("call_id", "call_date", "disposition", *named(call_opp_id="opp_id"))
-        is_completed, period = F.col("disposition") == "Completed", self._period("call_clock")
-        completed = self._watermarked(narrow, "call_date", self.lateness, "call_clock", is_completed).dropDuplicates()
-        return completed.withColumn("entry_period", F.explode(F.array(period, period - 1)))
-
-    def _period(self, clock: str) -> Column:
-        return F.call_function("div", F.unix_micros(clock), F.lit(microseconds(timedelta(max(self.days, 1)))))
+        rows = timed.select("opp_id", "stage", "entered_at", "call_id", "call_date", status.alias("status"))
+        return rows.dropna(subset="status")

@@ -1,15 +1,10 @@
 """Each user's sessions in the product, from a stream of events.
 
-A watermark alone would drop late events unseen, and which ones would depend on how the files happen to
-be batched. So there are two streams. The first admits each event once and judges it by the events
-before it. The second builds session windows from the punctual ones, which its watermark never drops::
-
-    <store>/_stream/admitted/batch=<number>/is_late=<true or false>/part-*.parquet
+Which events are late must not depend on how the files happen to be batched. So each event is admitted
+once and judged by all events before it, also those of its own batch. The punctual ones form session windows.
 """
 
-import logging
-import uuid
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import takewhile
 
@@ -21,27 +16,14 @@ from dealmill.functions.dates import moment
 from dealmill.functions.measures import count_rows
 from dealmill.operators.joins import not_among
 from dealmill.operators.sequences import with_running_max
-from dealmill.sources.feeds import FEED_SCHEMAS
-from dealmill.sources.folders import Folder
-from dealmill.sources.scratch import scratch_scope
 from dealmill.sources.store import TableStore
-from dealmill.streaming.event_time import EventTimeJob, await_streams, duration, microseconds, on_clock
-from dealmill.streaming.runner import Inbox, start_stream
-
-log = logging.getLogger(__name__)
+from dealmill.streaming.admission import Admission
+from dealmill.streaming.clock import duration
+from dealmill.streaming.event_time import EventTimeJob
+from dealmill.streaming.runner import Inbox
 
-_EVENTS = FEED_SCHEMAS["product_events"]
+_EVENT_COLUMNS = ("event_id", "product_user_id", "account_id", "feature", "action", "event_timestamp")
 _COLUMNS = "first_event_id product_user_id is_late started_at ended_at events features".split()
-_PROGRESS = "_progress.json"
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """The highest id, the latest time on the clock, and the number of late events, up to the end of a batch."""
-
-    highest_id: int | None = None
-    latest: int | None = None
-    late_events: int = 0
 
 
 @dataclass(frozen=True)
@@ -67,10 +49,7 @@ class ProductSessions(EventTimeJob):
 
     def late_events(self) -> DataFrame:
         """The events that were set aside, as they arrived."""
-        return self._read_admitted(self._admitted.location).where("is_late").drop("batch", "is_late")
-
-    def late_count(self) -> int:
-        return self._progress(len(self._admitted.names()) - 1).late_events
+        return self.late_rows()["product_events"]
 
     def sessions_and_late_events(self) -> DataFrame:
         """The finished sessions, and each late event as a session of its own that ``is_late``."""
@@ -78,64 +57,44 @@ class ProductSessions(EventTimeJob):
         both = self.stored().withColumn("is_late", F.lit(False)).unionByName(alone.withColumn("is_late", F.lit(True)))
         return both.select(*_COLUMNS)
 
-    def _run(self, once: bool) -> None:
-        spark, pace = self.store.spark, replace(self.inbox, interval=None) if once else self.inbox
-        self._admitted.create()
-        arriving = pace.read(spark, "product_events").dropna(subset=["event_id", "product_user_id"])
-        counted = arriving.where(F.col("event_timestamp") < moment(self.as_of))
-        streams = [start_stream(counted, pace, self.store.folder.resolve("_stream"), self._admit)]
-        if not pace.interval:
-            await_streams(streams.pop())
-
-        # This stream takes all new files at once, as a part of a batch could move the watermark past the rest.
-        punctual = spark.readStream.schema(_EVENTS).parquet(self._admitted.resolve("*/is_late=false"))
-        timed = self._watermarked(punctual, "event_timestamp", self.lateness)
-        sessions = timed.groupBy("product_user_id", F.session_window("clock", duration(self.gap))).agg(*_measures())
-        await_streams(*streams, self._append(sessions.drop("session_window"), pace))
-
-    def _admit(self, batch: DataFrame, number: int) -> None:
-        """Store a batch's new events as late or not. Its folder appears in one step, so a replay finds it whole."""
-        if self._admitted.has(f"batch={number}"):
-            return
-        before, timed = self._progress(number - 1), batch.withColumn("time", F.unix_micros(on_clock("event_timestamp")))
-        highest = {"event_id": before.highest_id, "time": before.latest}
-        reached = (F.greatest(F.max(name), F.lit(earlier)) for name, earlier in highest.items())
-        lowest_id, highest_id, latest = timed.agg(F.min("event_id"), *reached).first()
-
-        draft = self.store.folder.child(f"_stream/drafts/{uuid.uuid4().hex}")
-        is_late = F.greatest("latest", F.lit(before.latest)) - F.col("time") > microseconds(self.lateness)
-        with scratch_scope(batch.sparkSession):
-            judged = with_running_max(self._unseen(timed, number, lowest_id), ["event_id"], "time", "latest")
-            judged.select(*batch.columns, is_late.alias("is_late")).write.partitionBy("is_late").parquet(draft.location)
-        late = self._read_admitted(draft.location, base=draft).where("is_late").count()
-        draft.create_json(_PROGRESS, asdict(_Progress(highest_id, latest, before.late_events + late)))
-        self._admitted.move(draft.location, f"batch={number}")
-        log.info("batch %d set %d late events aside", number, late)
-
-    def _unseen(self, events: DataFrame, number: int, lowest_id: int | None) -> DataFrame:
-        """The events once each, without redeliveries. Only batches that had reached ``lowest_id`` are read for that."""
+    def _admissions(self) -> list[Admission]:
+        limits = (self.lateness, self.as_of)
+        return [_EventAdmission(self.store, self.inbox, "product_events", _EVENT_COLUMNS, "event_timestamp", *limits)]
+
+    def _results(self) -> DataFrame:
+        [events] = self._admissions()
+        window = F.session_window(events.clock, duration(self.gap))
+        return self._watermarked(events).groupBy("product_user_id", window).agg(*_measures()).drop("session_window")
+
+
+class _EventAdmission(Admission):
+    """Leaves out redeliveries, and also judges an event by those with lower ids in its batch."""
+
+    def _arriving(self) -> DataFrame:
+        events = self.inbox.read(self.store.spark, self.feed).dropna(subset=["event_id", "product_user_id"])
+        return events.where(F.col(self.time) < moment(self.as_of))
+
+    def _with_latest(self, batch: DataFrame, number: int) -> DataFrame:
+        judged = with_running_max(self._unseen(batch, number), ["event_id"], "microsecond", "latest")
+        return judged.withColumn("latest", F.greatest("latest", F.lit(self.progress(number - 1)["latest"])))
+
+    def _totals(self, before: dict[str, int]) -> dict[str, Column]:
+        return {**super()._totals(before), "highest_id": F.greatest(F.max("event_id"), F.lit(before.get("highest_id")))}
+
+    def _unseen(self, events: DataFrame, number: int) -> DataFrame:
+        """The events once each, without redeliveries. Only batches that had reached their lowest id are read."""
+        lowest_id = events.agg(F.min("event_id")).first()[0]
 
         def had_reached(earlier: int) -> bool:
-            highest_id = self._progress(earlier).highest_id
+            highest_id = self.progress(earlier).get("highest_id")
             return None not in (highest_id, lowest_id) and highest_id >= lowest_id
 
-        overlapping = [self._admitted.resolve(f"batch={n}") for n in takewhile(had_reached, reversed(range(number)))]
+        overlapping = [f"batch={earlier}" for earlier in takewhile(had_reached, reversed(range(number)))]
         if not overlapping:
             return events.distinct()
-        seen = self._read_admitted(*overlapping).select("event_id").where(F.col("event_id") >= lowest_id)
+        seen = self._read(self._admitted, *overlapping).select("event_id").where(F.col("event_id") >= lowest_id)
         return not_among(events.distinct(), seen, ["event_id"])
 
-    @property
-    def _admitted(self) -> Folder:
-        return self.store.folder.child("_stream/admitted")
-
-    def _progress(self, number: int) -> _Progress:
-        return _Progress(**self._admitted.read_json(f"batch={number}/{_PROGRESS}")) if number >= 0 else _Progress()
-
-    def _read_admitted(self, *paths: str, base: Folder | None = None) -> DataFrame:
-        reader = self.store.spark.read.schema(f"{_EVENTS}, batch bigint, is_late boolean")
-        return reader.option("basePath", (base or self._admitted).location).parquet(*paths)
-
 
 def _measures() -> list[Column]:
     return named(

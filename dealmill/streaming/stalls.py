@@ -5,22 +5,28 @@ in event time: every move pushes it out, and when the watermark passes it Spark
 frees its state. The state is the last move alone, and a hot deal is reduced to that before the shuffle.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
 from dealmill.functions.dates import latest_first, moment
-from dealmill.models.staging import CLEANERS
+from dealmill.functions.labels import holds
+from dealmill.operators.joins import among
 from dealmill.sources.store import TableStore
-from dealmill.streaming.event_time import EventTimeJob, await_streams, duration
+from dealmill.streaming.admission import Admission
+from dealmill.streaming.clock import duration, period_of
+from dealmill.streaming.event_time import DealJob
 from dealmill.streaming.runner import Inbox
 from dealmill.vocabulary import CLOSED_STAGES
 
+MOVE_COLUMNS = ("stage_history_id", "opp_id", "stage", "entered_at")
+
 
 @dataclass(frozen=True)
-class StalledDeals(EventTimeJob):
+class StalledDeals(DealJob):
     """Appends to ``stalled_deals`` every move that no other of its deal followed within ``days``, unless it closed it.
 
     An alert has ``opp_id``, the move's ``entered_at`` and ``stage``, and ``alert_at``, when the time was
@@ -28,6 +34,7 @@ class StalledDeals(EventTimeJob):
 
     Attributes:
         lateness: How far rows may arrive out of the order of ``entered_at``. Alerts wait that much longer.
+            Later rows are kept aside, and count in ``corrected``.
         as_of: Later moves are ignored, and only alerts due before it are raised. By default the micro-batch's time.
     """
 
@@ -39,18 +46,38 @@ class StalledDeals(EventTimeJob):
     lateness: timedelta = timedelta(0)
     as_of: datetime | None = None
 
-    def _run(self, once: bool) -> None:
-        pace, quiet = replace(self.inbox, interval=None) if once else self.inbox, timedelta(self.days)
-        history = CLEANERS["stage_history"](pace.read(self.store.spark, "stage_history"))
-        moves = self._watermarked(history.where(F.col("entered_at") <= moment(self.as_of)), "entered_at", self.lateness)
+    def __post_init__(self) -> None:
+        if self.days < 1:
+            raise ValueError("a deal has to rest for at least a day before it stalls")
+
+    def _admissions(self) -> list[Admission]:
+        limits = (self.lateness, self.as_of)
+        return [Admission(self.store, self.inbox, "stage_history", MOVE_COLUMNS, "entered_at", *limits)]
+
+    def _results(self) -> DataFrame:
+        [moves] = self._admissions()
+        window = F.session_window(moves.clock, duration(timedelta(self.days)))
+        timed_out = self._watermarked(moves).groupBy("opp_id", window).agg(*self._last_move())
+        return _alerts(timed_out.where(F.col("alert_at") < moment(self.as_of)))
 
+    def _recomputed(self, deals: DataFrame) -> DataFrame:
+        """Of a period as long as the quiet time, only the last move can time out. So a deal sends one row for each."""
+        [moves] = self._admissions()
+        by_period = among(moves.rows(), deals, ["opp_id"]).groupBy("opp_id", period_of(moves.clock, self.days))
+        periods = by_period.agg(*self._last_move(), F.min("entered_at").alias("first_at"))
+        next_move = F.lead("first_at").over(Window.partitionBy("opp_id").orderBy("first_at"))
+        timed_out = periods.withColumn("goes_on", holds(next_move <= F.col("alert_at"))).where("NOT goes_on")
+        return _alerts(timed_out.where(self._has_passed("alert_at")))
+
+    def _last_move(self) -> list[Column]:
         last_first = F.struct(latest_first("entered_at"), F.bitwise_not("stage_history_id"), "stage")
-        last_move = named(
+        return named(
             entered_at=F.max("entered_at"),
             stage=F.min_by("stage", last_first),
             alert_at=F.max("entered_at") + F.make_dt_interval(F.lit(self.days)),
             closed_at=F.max(F.when(F.col("stage").isin(*CLOSED_STAGES), F.col("entered_at"))),
         )
-        timed_out = moves.groupBy("opp_id", F.session_window("clock", duration(quiet))).agg(*last_move)
-        is_due = ~F.equal_null("closed_at", "entered_at") & (F.col("alert_at") < moment(self.as_of))
-        await_streams(self._append(timed_out.where(is_due).drop("session_window", "closed_at"), pace))
+
+
+def _alerts(timed_out: DataFrame) -> DataFrame:
+    return timed_out.where(~F.equal_null("closed_at", "entered_at")).select("opp_id", "entered_at", "stage", "alert_at")

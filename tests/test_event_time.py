@@ -12,18 +12,19 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dealmill.cli import main
 from dealmill.errors import StreamEndedError
 from dealmill.plain_sql import statement
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.store import TableStore
-from dealmill.streaming import stalls
+from dealmill.streaming import event_time
 from dealmill.streaming.event_time import EventTimeJob
 from dealmill.streaming.followups import StageFollowups
 from dealmill.streaming.runner import Inbox
 from dealmill.streaming.sessions import ProductSessions
 from dealmill.streaming.stalls import StalledDeals
 from tests.rows import call, stay
-from tests.support import AS_OF, assert_matches_sql, values
+from tests.support import AS_OF, assert_matches_sql, assert_same_frames, values
 
 # The session's zone changes to daylight saving time within a week of this.
 START = datetime(2024, 3, 5)
@@ -77,6 +78,10 @@ def event(event_id: int, user: int | None, when: datetime | None, feature: str |
     return {"event_id": event_id, "product_user_id": user, "event_timestamp": when, "feature": feature}
 
 
+def completed(call_id: int, opp_id: int | None, when: datetime) -> dict:
+    return call(call_id, opp_id=opp_id, call_date=when, disposition="Completed")
+
+
 def test_sessions_equal_the_batch_answer_across_restarts_and_replays(datasets, tmp_path, inboxes, store):
     job = ProductSessions(inboxes["product_events"], store, as_of=AS_OF)
     for part in in_parts(datasets["awkward"], "product_events", "event_id", 0.02, 0.6):
@@ -121,7 +126,7 @@ def test_with_an_interval_sessions_are_appended_while_both_streams_run(spark, in
 
 
 def test_a_hot_key_s_windows_are_merged_before_the_shuffle(inboxes, store, monkeypatch, capsys):
-    monkeypatch.setattr(stalls, "await_streams", lambda stream: stream.awaitTermination() or stream.explain())
+    monkeypatch.setattr(event_time, "await_streams", lambda stream: stream.awaitTermination() or stream.explain())
     deliver(inboxes["stage_history"], [stay(1, at(minutes=number)) for number in range(100)])
     StalledDeals(inboxes["stage_history"], store).run()
     assert "MergingSessions" in capsys.readouterr().out.partition("Exchange hashpartitioning(opp_id")[2]
@@ -183,9 +188,6 @@ def test_batches_with_rows_of_one_stream_alone_still_meet_the_other_s_state(inbo
 
 
 def test_an_entry_is_missed_only_when_both_streams_have_passed_its_deadline(inboxes, store):
-    def completed(call_id: int, opp_id: int, time: datetime) -> dict:
-        return call(call_id, opp_id=opp_id, call_date=time, disposition="Completed")
-
     job = StageFollowups(inboxes["stage_history"], inboxes["calls"], store, days=6, as_of=at(46))
     deliver(job.history, [stay(1, at()), stay(1, at()), stay(2, at()), stay(3, at()), stay(9, at(30), "Closed Won")])
     deliver(job.history, [stay(4, at(40) - INSTANT), stay(5, at(40))])
@@ -201,3 +203,50 @@ def test_an_entry_is_missed_only_when_both_streams_have_passed_its_deadline(inbo
 
     replace(job, history=replace(job.history, interval="1 hour")).finish()
     assert values(job.stored(), "opp_id", "call_id", "status") == [*outcomes, (4, None, "missed")]
+
+
+def test_late_moves_are_kept_and_add_or_withdraw_only_alerts_that_are_settled(spark, tmp_path, inboxes, store):
+    job = StalledDeals(inboxes["stage_history"], store, days=10, lateness=timedelta(2), as_of=AS_OF)
+    deliver(job.inbox, [stay(1, at()), stay(2, at()), stay(3, at()), stay(4, at()), stay(9, at(30))])
+    job.run()
+    late = [stay(1, at(10)), stay(2, at(), "Closed Lost"), stay(3, at()), stay(5, at(18) - INSTANT), stay(6, at(18))]
+    deliver(job.inbox, [*late, stay(7, at(28) - INSTANT), stay(8, at(28))])
+    job.run()
+    assert values(job.late_rows()["stage_history"], "opp_id") == [1, 2, 3, 5, 6, 7] and job.late_count() == 6
+    assert values(job.stored(), "opp_id") == [1, 2, 3, 4] and values(job.corrected(), "opp_id") == [1, 3, 4, 5]
+
+    command = ["stream-stalls", "--inbox", job.inbox.path, "--store", store.location, "--days", "10", "--lateness", "2"]
+    assert main([*command, "--corrections", "--out", f"{tmp_path}/corrections"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/corrections"), "opp_id", "entered_at", "correction") == [
+        (1, at(), "withdrawn"),
+        (1, at(10), "added"),
+        (2, at(), "withdrawn"),
+        (5, at(18) - INSTANT, "added"),
+    ]
+
+
+def test_corrected_alerts_equal_the_batch_answer_when_half_the_moves_come_late(datasets, inboxes, store):
+    job = StalledDeals(replace(inboxes["stage_history"], files_per_batch=1), store, as_of=AS_OF)
+    [history] = in_parts(datasets["awkward"], "stage_history", "entered_at")
+    for half in range(2):
+        deliver(job.inbox, history[half::2])
+    job.finish()
+    assert job.late_count() > len(history) / 3
+    assert_matches_sql(job.corrected(), statement("stalled_deals"), datasets["awkward"])
+
+
+def test_corrections_lead_from_the_stored_followups_to_the_batch_join(datasets, tmp_path, inboxes, store):
+    job, folder = StageFollowups(inboxes["stage_history"], inboxes["calls"], store, as_of=AS_OF), datasets["awkward"]
+    [history], [calls] = in_parts(folder, "stage_history", "entered_at"), in_parts(folder, "calls", "call_date")
+    for half, step in enumerate((job.run, job.finish)):
+        deliver(job.history, history[half::2])
+        deliver(job.calls, calls[half::2])
+        step()
+        lose_last_commits(tmp_path)
+    assert job.late_count() == sum(rows.count() for rows in job.late_rows().values()) > len(calls) / 2
+    assert_matches_sql(job.corrected(), statement("stage_followups"), folder)
+
+    changes = job.corrections()
+    added, withdrawn = (changes.where(changes.correction == kind).drop("correction") for kind in ("added", "withdrawn"))
+    assert set(values(withdrawn, "status")) == {"missed"}
+    assert_same_frames(job.stored().exceptAll(withdrawn).union(added), job.corrected())
