@@ -118,7 +118,9 @@ class Gnat:
         scores = np.matmul(queries.vectors, self._vectors[rows].T, dtype=float if fits_doubles else np.int64)
         self.scored += scores.size
         still_wanted = np.where(queries.lowest <= queries.highest, queries.lowest, -NO_SCORE).min(axis=1)
-        query, column = np.nonzero(scores >= still_wanted[:, None])
+        # A zero query ties with every row, so rows that would lose the tie are ruled out before any are listed.
+        wins_tie = self._ids[rows] <= best.last_ids(asking)[:, None]
+        query, column = np.nonzero((scores > still_wanted[:, None]) | ((scores == still_wanted[:, None]) & wins_tie))
         found, row = scores[query, column].astype(np.int64)[:, None], rows[column]
         is_other = (queries.tags[query] != self._tags[row])[:, None]
         hit, window = np.nonzero(is_other & (queries.lowest[query] <= found) & (found <= queries.highest[query]))
@@ -132,7 +134,12 @@ class _Best:
     def __init__(self, queries: Queries, k: int) -> None:
         self.queries = Queries(queries.vectors, queries.tags, queries.lowest.copy(), queries.highest)
         self.scores = np.full((*queries.lowest.shape, k), NO_SCORE)
-        self.ids = np.zeros_like(self.scores)
+        self.ids = np.full_like(self.scores, np.iinfo(np.int64).max)
+
+    def last_ids(self, query: np.ndarray) -> np.ndarray:
+        """The highest id with which a row can still win a tie at the lower end of one of each query's windows."""
+        is_open = self.queries.lowest[query] <= self.queries.highest[query]
+        return self.ids[query, :, -1].max(axis=1, where=is_open, initial=NO_SCORE)
 
     def add(self, query: np.ndarray, window: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         _, windows, k = self.scores.shape

@@ -71,10 +71,11 @@ def mine_hard_negatives(
         return literal_table(spark, _MINED, [])
     tile_rows = max(1, tile_numbers // max(width, 1))
     branches = min(max(math.ceil(count / tile_rows), MIN_BRANCHES), MAX_BRANCHES)
-    rows, root = _split_at_root(usable, branches, width, squared_radius)
+    eligible = _without_surplus_copies(usable, max(positives + 1, negatives))
+    rows, root = _split_at_root(eligible, branches, width, squared_radius)
+    anchors = pin(usable.where("is_anchor").select("label", *named(anchor_id="vec_id", anchor="vector")))
     unpin(usable)
 
-    anchors = rows.where("is_anchor").select("label", *named(anchor_id="vec_id", anchor="vector"))
     best_positives = pin(_best_positives(rows, anchors, positives, tile_rows))
     asking = anchors.join(_score_windows(best_positives, percents), "anchor_id")
     routed = asking.withColumns({"cell": F.explode(_branches_to_ask(root)), "tag": F.col("label")})
@@ -102,6 +103,18 @@ def _extent(rows: DataFrame) -> tuple[int, int, float]:
     return count, width, squared_radius
 
 
+def _without_surplus_copies(rows: DataFrame, needed: int) -> DataFrame:
+    """Rows with the same label and vector always tie, so only the first few by id can ever be chosen.
+
+    A hash finds the crowded groups without moving any vector, and their members are then compared exactly.
+    """
+    hashed = rows.withColumn("content", F.xxhash64("label", "vector"))
+    crowded = pin(hashed.groupBy("content").count().where(F.col("count") > needed).select("content"))
+    copies, others = (lookup(hashed, crowded, "content", how) for how in ("left_semi", "left_anti"))
+    first = top_per_key(copies, ["content", "label", "vector"], ["vec_id"], needed, "copy")
+    return others.unionByName(first.drop("copy")).drop("content")
+
+
 def _split_at_root(rows: DataFrame, branches: int, width: int, squared_radius: float) -> tuple[DataFrame, Splits]:
     """The rows with their ``branch``, and the root. Its points come from a sample, but its ranges from all rows."""
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealmill.llm import hard_negatives
+from dealmill.llm import gnat, hard_negatives
 from dealmill.llm.gnat import NO_SCORE, Gnat, Queries
 from dealmill.llm.hard_negatives import mine_hard_negatives
 from tests.llm import brute_force
@@ -93,6 +93,29 @@ def test_an_anchor_travels_only_to_the_branches_that_its_windows_meet(spark, mon
     assert mined and sent[-1] <= 2 * 40
 
 
+def test_of_many_copies_only_those_that_can_be_chosen_are_searched(spark, monkeypatch):
+    rows = [(vec_id, vec_id % 2, [1.0, 0.0] if vec_id % 2 else [0.6, 0.8]) for vec_id in range(400)]
+    searched, search_cells = [], hard_negatives._search_cells
+
+    def counting(candidates, *others):
+        searched.append(candidates.count())
+        return search_cells(candidates, *others)
+
+    monkeypatch.setattr(hard_negatives, "_search_cells", counting)
+    mined = values(mine_hard_negatives(frame(spark, EMBEDDINGS, rows), F.col("vec_id") % 5 == 0, 3, 2))
+    assert_same_rows(mined, brute_force.hard_negatives(rows, 5, 3, 2))
+    assert len(mined) == 80 * 3 * 2 and searched == [8, 8]
+
+
+def test_a_zero_anchor_ties_with_every_row_but_ranks_few_of_them(monkeypatch):
+    random, ranked, add = np.random.default_rng(5), [], gnat._Best.add
+    monkeypatch.setattr(gnat._Best, "add", lambda best, *hits: ranked.append(len(hits[0])) or add(best, *hits))
+    vectors, ids = random.integers(-99, 99, (20_000, 8)), random.permutation(20_000)
+    queries = Queries(np.zeros((1, 8), np.int64), np.array([-1]), np.array([[0, 1]]), np.array([[0, 0]]))
+    assert_equals_a_full_scan(Gnat(ids, ids, vectors), ids, ids, vectors, queries, k=10)
+    assert sum(ranked) < 1000
+
+
 def test_tables_with_nothing_to_mine_and_scores_that_cannot_fit(spark):
     everyone, alike = F.lit(True), frame(spark, EMBEDDINGS, [(1, 1, [1.0]), (2, 1, [1.0])])
     assert mine_hard_negatives(alike.limit(0), everyone).dtypes == mine_hard_negatives(alike, F.lit(False)).dtypes
