@@ -1,9 +1,11 @@
 """Web archives in the WARC 1.1 format, with each record a gzip member of its own.
 
 The reader needs no index: each task scans a range of bytes and owns the records that start in it.
-It opens files with PyArrow, which reaches shared local paths, S3, GCS, Azure and HDFS.
+It opens files with PyArrow, which reaches shared local paths, S3, GCS, Azure and HDFS. From a file
+system that only Hadoop can reach, Spark hands each task whole files, which may have up to 2 GB.
 """
 
+import logging
 import math
 import re
 import zlib
@@ -29,6 +31,8 @@ from dealmill.operators.ranking import first_per_key
 from dealmill.sources.folders import Folder
 from dealmill.sources.scratch import pin
 
+log = logging.getLogger(__name__)
+
 MIN_REVISIT_BYTES = 1000
 SPLIT_BYTES = 32 << 20
 
@@ -107,16 +111,13 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, al
             nothing but its place instead. So is a file that was compressed as a whole, not by record.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
-    total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
-    tasks = max(math.ceil(total_bytes / max(split_bytes, SPLIT_BYTES)), spark.sparkContext.defaultParallelism)
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, size, start in zip(*batch.to_pydict().values()):
-                yield from _read_range(file, start, min(start + split_bytes, size), schema, allow_damage)
+        for file, start, end, content in (row for batch in batches for row in zip(*batch.columns)):
+            with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(file.as_py()) as opened:
+                stretches = Archive(opened).stretches(start.as_py(), end.as_py())
+                yield from _in_batches(file.as_py(), stretches, schema, allow_damage)
 
     header = F.col("headers").getItem
     described = named(
@@ -127,7 +128,7 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, al
         refers_to=header("warc-refers-to"),
         page_id=header("page-id").try_cast("long"),
     )
-    records = ranges.repartition(tasks).mapInArrow(read_ranges, _RECORDS)
+    records = _byte_ranges(spark, path, split_bytes).mapInArrow(read_ranges, _RECORDS)
     return records.select("file", "offset", "length", *described, "headers", "http_head", "payload")
 
 
@@ -135,12 +136,13 @@ def follow_revisits(records: DataFrame, restored: Sequence[str] = ("payload",))
     """Give each revisit the ``restored`` columns of the record that it refers to, and that one's ``original_page_id``.
 
     They are null where that record is missing, and other rows stay as they are. ``records`` is read
-    three times, so compute what is needed of the payloads and pin that first.
+    several times, so compute what is needed of the payloads and pin that first.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     others = records.where(~is_revisit)
     originals = others.select(*named(refers_to="record_id", original_page_id="page_id"), *restored)
-    distinct = first_per_key(originals, ["refers_to"], ["original_page_id"])
+    wanted = pin(records.where(is_revisit).select("refers_to").distinct())
+    distinct = first_per_key(lookup(originals, wanted, "refers_to", "left_semi"), ["refers_to"], ["original_page_id"])
     revisits = lookup(records.where(is_revisit).drop(*restored), distinct, "refers_to")
     return others.unionByName(revisits, allowMissingColumns=True)
 
@@ -181,17 +183,30 @@ def _members_without_final_zero(records: pa.Array) -> pa.Array:
     return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
 
 
-def _read_range(file: str, start: int, end: int, schema: pa.Schema, allow_damage: bool) -> Iterator[pa.RecordBatch]:
+def _byte_ranges(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """Each task's ranges as ``path``, ``start`` and ``end``, with the ``content`` of files that it can't open."""
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    total_bytes, first_file = files.agg(F.sum("length"), F.min("path")).first()
+    if first_file is None or not _can_open(first_file):
+        return files.select("path", *named(start=F.lit(0), end="length"), "content")
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
+    rest = named(end=F.least(F.col("start") + split_bytes, "length"), content=F.lit(None).cast("binary"))
+    tasks = max(math.ceil(total_bytes / max(split_bytes, SPLIT_BYTES)), spark.sparkContext.defaultParallelism)
+    return ranges.select("path", "start", *rest).repartition(tasks)
+
+
+def _in_batches(
+    file: str, stretches: Iterator[Stretch], schema: pa.Schema, allow_damage: bool
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    with _open(file) as opened:
-        for stretch in Archive(opened).stretches(start, end):
-            if stretch.headers is None and not allow_damage:
-                raise ValueError(f"bytes {stretch.offset} to {stretch.end} of {file} are no gzipped WARC records")
-            rows.append(_row(file, stretch))
-            size += len(stretch.block) + stretch.end - stretch.offset
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
+    for stretch in stretches:
+        if stretch.headers is None and not allow_damage:
+            raise ValueError(f"bytes {stretch.offset} to {stretch.end} of {file} are no gzipped WARC records")
+        rows.append(_row(file, stretch))
+        size += len(stretch.block) + stretch.end - stretch.offset
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -205,6 +220,15 @@ def _row(file: str, stretch: Stretch) -> dict:
     return {**place, "headers": stretch.headers, "http_head": http_head.decode("latin-1"), "payload": payload}
 
 
+def _can_open(file: str) -> bool:
+    try:
+        _open(file).close()
+    except (OSError, pa.ArrowException) as error:
+        log.warning("archives are read whole instead of in ranges, as PyArrow can't open %s: %s", file, error)
+        return False
+    return True
+
+
 def _open(file: str) -> pa.NativeFile:
     """Open a file by the name that Hadoop gives it, which is no proper URI and has its own scheme for S3."""
     scheme, host, path = _HADOOP_PATH.fullmatch(file).groups("")

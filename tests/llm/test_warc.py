@@ -124,6 +124,15 @@ def test_odd_pages_come_back_whole_and_copies_are_stored_once(spark, tmp_path, b
         assert headers["WARC-Date"] == "2025-01-01T00:00:00Z"
 
 
+def test_a_file_system_that_only_hadoop_knows_gives_the_same_records(spark, tmp_path, caplog):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    pages = [(number, f"http://site/{number}", prose(number % 7, 300)) for number in range(20)]
+    write_warc(frame(spark, PAGES, pages), "viewfs://crawls/mounted/archives")
+    whole, ranged = (read_warc(spark, f"{root}/archives", 999) for root in ("viewfs://crawls/mounted", tmp_path))
+    assert values(whole, "page_id", "offset", "payload") == values(ranged, "page_id", "offset", "payload")
+    assert whole.count() == len(pages) and caplog.text.count("read whole") == 1
+
+
 def test_an_empty_table_gives_no_records_and_no_archive_is_overwritten(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), f"{tmp_path}/archives")
     assert follow_revisits(read_warc(spark, f"{tmp_path}/archives")).count() == 0
