@@ -8,6 +8,7 @@ from dealmill.session import build_session
 
 JOBS = (
     queries.archived_pages,
+    queries.pages_of_crawl,
     queries.page_texts,
     queries.document_languages,
     queries.quality_verdicts,
@@ -29,7 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--data", required=True, help="the folder that holds documents.parquet and the others")
+        inputs = "*.warc.gz files" if job is queries.pages_of_crawl else "documents.parquet and the others"
+        command.add_argument("--data", required=True, help=f"the folder that holds {inputs}")
         command.add_argument("--out", required=True, help="a new folder for the result, as Parquet")
         if job in (queries.stored_tokens, queries.archived_pages):
             command.add_argument("--location", required=True, help="a new folder for the files that the job writes")

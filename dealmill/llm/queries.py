@@ -19,6 +19,7 @@ from dealmill.llm import (
     toxicity,
     warc,
 )
+from dealmill.llm.crawl_pages import crawl_pages
 from dealmill.llm.hard_negatives import mine_hard_negatives
 from dealmill.llm.periodic_runs import find_periodic_runs
 from dealmill.llm.sampling import is_held_out
@@ -177,3 +178,8 @@ def archived_pages(spark: SparkSession, data_dir: str, location: str | None = No
     measured = pin(records.select("page_id", "record_type", "record_id", "refers_to", *named(**measures)))
     followed = warc.follow_revisits(measured, list(measures))
     return followed.select("page_id", *measures, "record_type", *named(refers_to="original_page_id"))
+
+
+def pages_of_crawl(spark: SparkSession, archives: str) -> DataFrame:
+    """The table of pages that the other jobs read, from a file, folder or pattern of web archives."""
+    return crawl_pages(warc.read_warc(spark, archives))
