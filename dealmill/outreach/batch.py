@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.concurrency import run_together
 from dealmill.functions.labels import first_that_fits
 from dealmill.operators.joins import lookup
 from dealmill.outreach.context import account_highlights, briefings_of_any_ids
@@ -18,16 +19,30 @@ _ANSWER_COLUMNS = """
 
 
 def draft_for_searches(
-    searches: PreparedSearches, resolver: Resolver, templates: Templates = STANDARD_WORDING
+    searches: PreparedSearches, resolver: Resolver, templates: Templates = STANDARD_WORDING, draft_all: bool = False
 ) -> DataFrame:
     """One row per distinct ``search_text``, with its best candidate account and that account's email.
 
     The status is ``no_match`` without a candidate, ``no_context`` if the candidate isn't a known,
     named account, and otherwise ``drafted``. Each account is drafted once, however many searches find it.
+
+    Args:
+        draft_all: Draft for every account while the searches are resolved, instead of for the found
+            ones afterwards. The result is the same, and comes sooner if the searches reach most accounts.
     """
-    candidates = resolver.resolve(searches).where(F.col("candidate_rank") == 1)
-    best = pin(candidates.select("search_text", "account_id", "account_name", "confidence"))
-    drafts = draft(account_highlights(resolver.marts, best), templates)
+
+    def best_candidates() -> DataFrame:
+        candidates = resolver.resolve(searches).where(F.col("candidate_rank") == 1)
+        return pin(candidates.select("search_text", "account_id", "account_name", "confidence"))
+
+    def drafts_for(ids: DataFrame | None) -> DataFrame:
+        return draft(account_highlights(resolver.marts, ids), templates)
+
+    if draft_all:
+        best, drafts = run_together(searches.values.sparkSession, best_candidates, lambda: pin(drafts_for(None)))
+    else:
+        best = best_candidates()
+        drafts = drafts_for(best)
     requests = searches.requests.join(best, "search_text", "left")
     answered = lookup(requests, drafts, "account_id", spread_by="search_text")
 

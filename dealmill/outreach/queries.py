@@ -92,4 +92,4 @@ def outreach_batch(
 ) -> DataFrame:
     """For every search, by default each typed company name and sign-up email: its account and an email to it."""
     prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
-    return draft_for_searches(prepared, resolver, templates)
+    return draft_for_searches(prepared, resolver, templates, draft_all=searches is None)

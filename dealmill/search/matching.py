@@ -6,7 +6,9 @@ run on an index that holds no more than that for each value. Matches are cut to
 task that finds them, so a broad search sends no more rows on than a narrow one.
 """
 
+import string
 from collections.abc import Callable, Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,8 @@ LABEL_FIELDS = ("first_name", "last_name", "email", "company", "name", "account_
 _RECORD_ORDER = ("record_id", "usage_month", "account_id", "matched_record", "matched_value")
 _RECORD_FIELDS = (*_RECORD_ORDER, "stated_name")
 _ANCHOR = ("anchor_size", "anchor")
+# Sought ids are hashed to so many slots, which bounds their broadcast however many searches there are.
+_ID_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -82,6 +86,31 @@ class SearchableRecords:
             self._index = pin(self.build_index())
         return self._index
 
+    def within_reach(self, searches: DataFrame) -> "SearchableRecords":
+        """The records without the numbers that none of the searches can match, unless all are indexed already.
+
+        Most values are ids, and those of the largest tables all are. Only the same number finds one,
+        or a pattern of digits and wildcards.
+        """
+        if self._index is not None:
+            return self
+
+        def holds_only(text: str, characters: str) -> Column:
+            return F.btrim(text, F.lit(characters)) == ""
+
+        def slot(text: str) -> Column:
+            return F.pmod(F.xxhash64(text), F.lit(_ID_SLOTS))
+
+        narrowed, fits_numbers = copy(self), holds_only("search_value", f"{string.digits}%_")
+        has_number_pattern = searches.agg(F.bool_or(fits_numbers & (input_type() == "name"))).first()[0]
+        if has_number_pattern is None:
+            narrowed._cells = self._cells.limit(0)
+        elif not has_number_pattern:
+            sought = searches.where(fits_numbers).select(slot("search_value").alias("slot")).distinct()
+            marked = self._cells.join(F.broadcast(sought), slot("value_text") == F.col("slot"), "left")
+            narrowed._cells = marked.where(F.isnotnull("slot") | ~holds_only("value_text", string.digits)).drop("slot")
+        return narrowed
+
     def match(self, searches: DataFrame, k: int = MATCHES_PER_COLUMN) -> DataFrame:
         """The first ``k`` records per column for each row of ``PreparedSearches.values``, exact ones first."""
         if k > MATCHES_PER_COLUMN:

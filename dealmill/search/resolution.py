@@ -1,11 +1,11 @@
 """From matched records to ranked candidate accounts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealmill.concurrency import run_each, run_together
+from dealmill.concurrency import run_together
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.models.snapshot import Snapshot
@@ -128,7 +128,8 @@ class Resolver:
         Only a search whose matches were cut off at its best confidence is matched again in full, and
         only its matches of that confidence leave their task to be counted.
         """
-        matches = pin(score_matches(self.records[layer].match(values)))
+        records = self.records[layer].within_reach(values)
+        matches = pin(score_matches(records.match(values)))
         candidates = rank_candidates(link_accounts(matches, self.marts["dim_accounts"]))
         highest = F.max("confidence").over(Window.partitionBy("search_value"))
         tied = candidates.withColumn("highest", highest).where("confidence = highest")
@@ -138,7 +139,7 @@ class Resolver:
 
         cut_off = matches.where(F.col("match_rank") == MATCHES_PER_COLUMN).join(best, "search_value")
         unfinished = cut_off.where("confidence >= highest").select("search_value", "highest").distinct()
-        in_full = score_matches(self.records[layer].match_accounts(pin(values.join(unfinished, "search_value"))))
+        in_full = score_matches(records.match_accounts(pin(values.join(unfinished, "search_value"))))
         recounted = in_full.where("confidence = highest").groupBy("search_value").agg(F.count_distinct("account_id"))
         count = F.coalesce("in_full", F.size(F.array_distinct("accounts.account_id")))
         counted = best.join(recounted.toDF("search_value", "in_full"), "search_value", "left")
@@ -150,18 +151,22 @@ class Resolver:
         return found.unionByName(self._candidates("staging", unresolved))
 
     def _candidates(self, layer: str, values: DataFrame) -> DataFrame:
-        scored = score_matches(link_accounts(self.records[layer].match(values), self.marts["dim_accounts"]))
+        matches = self.records[layer].within_reach(values).match(values)
+        scored = score_matches(link_accounts(matches, self.marts["dim_accounts"]))
         return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *CANDIDATE_COLUMNS)
 
 
 def prepare_snapshot(
-    spark: SparkSession, snapshot: Snapshot, searches: DataFrame | None = None, layers: Sequence[str] = LAYERS
+    spark: SparkSession, snapshot: Snapshot, searches: DataFrame | None = None
 ) -> tuple[PreparedSearches, Resolver]:
-    """Searches, by default the snapshot's own typed ones, and a resolver with fresh indexes of ``layers``."""
+    """Searches, by default the snapshot's own typed ones, and a resolver with a fresh index of the marts.
+
+    Staging is indexed later, and only as far as the searches that the marts leave unresolved need it.
+    """
 
     def indexed_resolver() -> Resolver:
         resolver = Resolver(snapshot.marts(), snapshot.staging())
-        run_each(spark, lambda layer: resolver.records[layer].index(), layers)
+        resolver.records["marts"].index()
         return resolver
 
     texts = typed_searches(snapshot.raw) if searches is None else searches

@@ -12,7 +12,7 @@ from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.search.requests import classify
 from dealmill.search.resolution import Resolver
 from dealmill.sources.scratch import scratch_path, scratch_scope
-from tests.support import final_plan, frame, name_of, queries_of, snapshot_of, values
+from tests.support import assert_same_frames, final_plan, frame, name_of, queries_of, snapshot_of, values
 
 
 def searches_for(spark, *texts: str | None) -> DataFrame:
@@ -112,6 +112,16 @@ def test_broad_searches_are_cut_before_anything_is_shuffled_or_stored(spark):
         assert sum(pq.read_metadata(file).num_rows for file in stored) == 3000
 
 
+@pytest.mark.parametrize("texts, indexed", [(("17", "007", "-4", "shop 2"), 106), (("17", "1_"), 200), ((), 0)])
+def test_only_the_numbers_that_a_search_can_match_are_indexed_for_it(spark, texts, indexed):
+    tickets = spark.range(-5, 95).selectExpr("id AS account_id", "concat('shop ', id) AS company")
+    records, searches = SearchableRecords({"tickets": tickets}), PreparedSearches.of(searches_for(spark, *texts)).values
+    narrowed = records.within_reach(searches)
+    assert narrowed.index().count() == indexed
+    assert_same_frames(narrowed.match(searches), records.match(searches))
+    assert records.within_reach(searches) is records
+
+
 def test_all_namesakes_count_as_tied_and_not_just_the_first_ten(spark):
     accounts = [{"account_id": number, "name": "Orchards"} for number in range(1, 27)]
     snapshot = snapshot_of(spark, accounts=[*accounts, {"account_id": 27, "name": "Orchards East"}])
