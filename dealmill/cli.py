@@ -32,7 +32,7 @@ from dealmill.plans.ingest import load_audit, load_feeds
 from dealmill.plans.mart_checks import MartChecks
 from dealmill.plans.optional_feeds import OptionalFeeds
 from dealmill.plans.rebuild import rebuild, stored_results
-from dealmill.plans.refresh import published_relations, refresh
+from dealmill.plans.refresh import merge_into_marts, published_relations, refresh
 from dealmill.plans.warehouse import Warehouse
 from dealmill.quality.checks import check_report, check_violations
 from dealmill.quality.reconciliation import reconcile
@@ -341,7 +341,11 @@ def _merge_usage(spark: SparkSession, args: Namespace) -> None:
     raw = spark.read.schema(FEED_SCHEMAS["product_events"]).parquet(args.delivery)
     events = CLEANERS["product_events"](raw, args.as_of)
     delivery = Delivery(Folder(spark, args.delivery).location)
-    is_new = merge_usage(TableStore(spark, args.store), events, _staged(spark, args, "accounts"), delivery)
+    store, warehouse = TableStore(spark, args.store), Warehouse(spark, args.warehouse)
+    if store.location == warehouse.marts.location:
+        is_new = merge_into_marts(warehouse, events, delivery)
+    else:
+        is_new = merge_usage(store, events, _staged(spark, args, "accounts"), delivery)
     log.info("%s %s", delivery.source, "is merged" if is_new else "was merged before")
 
 

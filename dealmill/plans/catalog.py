@@ -39,10 +39,23 @@ FROM attention FULL JOIN usage USING (account_id, month) LEFT JOIN staging.stg_a
 
 
 def publish_mart_folders(warehouse: Warehouse) -> Release:
-    """Copy each current mart to ``<warehouse>/published/<mart>``. From then on, every refresh does so too."""
-    marts = warehouse.marts.published()
-    written = Journal().write_tables("published", warehouse.published, marts, marts.get)
-    return warehouse.published.publish(written, {"marts_release": marts.number})
+    """Copy each mart to ``<warehouse>/published/<mart>``, unless it is there as it stands.
+
+    From then on, every refresh and merge does so too.
+    """
+    marts, store = warehouse.marts.published(), warehouse.published
+    current = {name: marts.tables[name].parts[-1].folder for name in marts}
+    copied = store.latest().notes.get("copied", {})
+    stale = [name for name in marts if copied.get(name) != current[name] or not store.folder.has(name)]
+    written = Journal().write_tables("published", store, stale, marts.get)
+    return store.publish(written, {"marts_release": marts.number, "copied": current})
+
+
+def expose_marts(warehouse: Warehouse) -> None:
+    """After the marts have changed, move their SQL names along, and their fixed folders if they have any."""
+    warehouse.update_layer("marts")
+    if warehouse.published.latest().number:
+        publish_mart_folders(warehouse)
 
 
 def query_warehouse(spark: SparkSession, location: str, statement: str) -> DataFrame:

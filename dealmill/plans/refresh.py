@@ -11,7 +11,7 @@ from dealmill.errors import QualityGateError
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.models.snapshot import MARTS, Snapshot
-from dealmill.plans.catalog import publish_mart_folders
+from dealmill.plans.catalog import expose_marts
 from dealmill.plans.journal import Journal
 from dealmill.plans.mart_checks import MartChecks
 from dealmill.plans.warehouse import Warehouse, register_views
@@ -21,8 +21,8 @@ from dealmill.sources.audit import table_sizes
 from dealmill.sources.layouts import Layout
 from dealmill.sources.scratch import scratch_scope
 from dealmill.sources.store import Release, StoredTable
-from dealmill.streaming.upserts import forgetting_deliveries
-from dealmill.streaming.usage import BY_MONTH, USAGE_TABLE, write_usage
+from dealmill.streaming.upserts import Delivery, forgetting_deliveries
+from dealmill.streaming.usage import BY_MONTH, USAGE_TABLE, merge_usage, write_usage
 
 # The column of each mart whose sum shows at a glance that the mart is whole.
 CONTROL_TOTALS = {
@@ -79,14 +79,24 @@ def refresh(
         written = journal.write_groups("marts", warehouse.marts, MARTS, write)
     notes = {**staging.notes, **forgetting_deliveries(warehouse.marts.latest()), "failures": failures}
     register_views(warehouse.marts.publish(written, notes))
-    warehouse.update_layer("marts")
-    if warehouse.published.latest().number:
-        publish_mart_folders(warehouse)
+    expose_marts(warehouse)
     if mart_checks:
         mart_checks.run(warehouse)
     return failures
 
 
+def merge_into_marts(warehouse: Warehouse, events: DataFrame, delivery: Delivery) -> bool:
+    """Between refreshes, merge cleaned events into the usage mart for all its readers. False if they were in it.
+
+    Accounts are described as by the refresh that built the marts, whatever has been loaded since.
+    """
+    accounts = warehouse.snapshot_behind(warehouse.marts.published()).staged("accounts")
+    is_new = merge_usage(warehouse.marts, events, accounts, delivery)
+    register_views(warehouse.marts.latest())
+    expose_marts(warehouse)
+    return is_new
+
+
 def refresh_strictly(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Attempt a refresh in which every rule blocks, and describe the marts that readers see afterwards."""
     try:

@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
+from dealmill.cli import main
 from dealmill.concurrency import run_each
 from dealmill.errors import JobError, NotPublishedError
 from dealmill.plain_sql import statement
-from dealmill.plans.catalog import ATTENTION_AND_USAGE, query_warehouse
+from dealmill.plans.catalog import ATTENTION_AND_USAGE, publish_mart_folders, query_warehouse
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import LAYERS, Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES
@@ -124,3 +125,19 @@ def test_names_follow_loads_refreshes_and_merges_but_results_keep_their_tables(s
     sql = "SELECT account_id, month(usage_month), total_events FROM marts.fct_product_usage"
     assert values(query_warehouse(spark, str(tmp_path), sql)) == [(None, 1, 9), (1, 1, 2), (1, 2, 1)]
     assert all("usage_month=" in file for file in warehouse.marts.latest()["fct_product_usage"].inputFiles())
+
+
+def test_a_merge_reaches_the_names_and_the_fixed_folder_and_copies_no_other_mart(spark, tmp_path):
+    location, delivery = str(tmp_path / "warehouse"), str(tmp_path / "delivery")
+    warehouse = Warehouse(spark, location)
+    warehouse.store_raw(snapshot_of(spark, product_events=events(1, 1, 2)).raw)
+    refresh(Warehouse.open(spark, location), AS_OF)
+    before = publish_mart_folders(warehouse).tables
+    frame(spark, FEED_SCHEMAS["product_events"], events(1, 1, 3)).write.parquet(delivery)
+    for _ in range(2):
+        assert main(["merge-usage", "--warehouse", location, "--store", f"{location}/marts", delivery]) == 0
+
+    readers = spark.table("marts.fct_product_usage"), spark.read.parquet(f"{location}/published/fct_product_usage")
+    assert [values(rows, "total_events") for rows in readers] == [[5], [5]]
+    after = warehouse.published.latest().tables
+    assert [name for name in after if after[name] != before[name]] == ["fct_product_usage"]
