@@ -1,18 +1,24 @@
 """Fixed names and folders by which other sessions and outside tools find a warehouse's tables."""
 
+from dataclasses import astuple
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.errors import JobError
 from dealmill.functions.columns import identifier, named
+from dealmill.operators.joins import union_all
 from dealmill.plans.journal import Journal
 from dealmill.plans.warehouse import LAYERS, Warehouse
+from dealmill.search.catalog import discover_columns, searchable_values
 from dealmill.sources.audit import table_sizes
 from dealmill.sources.literals import literal_table
 from dealmill.sources.sql_names import catalog_lock, view_names
 from dealmill.sources.store import Release
 
+SEARCHED_LAYERS = ("marts", "staging")
+
 # Calls are first summed up by deal, the column of the buckets, so that they meet the deals without a shuffle.
 ATTENTION_AND_USAGE = """
 WITH deal_months AS (
@@ -96,3 +102,23 @@ def describe_relations(warehouse: Warehouse) -> DataFrame:
     name = F.split("table_name", r"\.", 2)
     labels = named(layer=name[0], table_name=name[1])
     return described.select(*labels, "column_name", "position", "data_type", "row_count")
+
+
+def searched_columns(warehouse: Warehouse) -> DataFrame:
+    """Every column that the catalog lists in the marts and staging and that has a search role, with what it holds.
+
+    That is its number of ``filled_rows``, its ``distinct_values`` in any case, and the rows of its
+    commonest value as ``largest_tie``, which shows how little a match in it can tell apart.
+    """
+    found = relations(warehouse)
+    measures = {"filled_rows": F.sum("row_count"), "distinct_values": F.count("*"), "largest_tie": F.max("row_count")}
+    schema = "table_name string, column_name string, position int, data_type string, role string"
+
+    def of_layer(layer: str) -> DataFrame:
+        tables = {name.partition(".")[2]: table for name, table in found.items() if name.startswith(f"{layer}.")}
+        columns = literal_table(warehouse.spark, schema, [astuple(one) for one in discover_columns(tables) if one.role])
+        held = searchable_values(tables).groupBy("table_name", "column_name").agg(*named(**measures))
+        return columns.join(held, ["table_name", "column_name"], "left").select(F.lit(layer).alias("layer"), "*")
+
+    warehouse.marts.published()
+    return union_all(map(of_layer, SEARCHED_LAYERS)).fillna(0, list(measures))

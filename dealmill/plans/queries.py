@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.functions.dates import snapshot_time
 from dealmill.models.snapshot import Snapshot
-from dealmill.plans.catalog import ATTENTION_AND_USAGE, query_warehouse
+from dealmill.plans.catalog import ATTENTION_AND_USAGE, query_warehouse, searched_columns
 from dealmill.plans.dashboards import store_reports, stored_reports
 from dealmill.plans.export import extract_audit, write_extracts
 from dealmill.plans.mart_checks import REPORT_TABLE, MartChecks
@@ -65,6 +65,16 @@ def warehouse_sql(
     return query_warehouse(spark.newSession(), warehouse.folder.location, statement)
 
 
+def discover_columns(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
+) -> DataFrame:
+    """Publish a warehouse, find its searchable columns in another session's catalog, and measure what each holds."""
+    warehouse = Warehouse(spark, location or scratch_path(spark, "warehouse"))
+    warehouse.attach_parquet_feeds(data_dir)
+    refresh(warehouse, snapshot_time(as_of), ENTITY_KEY_RULES)
+    return searched_columns(Warehouse(spark.newSession(), warehouse.folder.location))
+
+
 def export_report_sources(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, location: str | None = None
 ) -> DataFrame:

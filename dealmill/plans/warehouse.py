@@ -14,6 +14,7 @@ from dealmill.models.staging import CLEANERS
 from dealmill.models.staging_views import cleaning_query
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.folders import Folder
+from dealmill.sources.information_schema import describe_databases
 from dealmill.sources.json_feeds import UNDECLARED
 from dealmill.sources.plain_store import PlainStore
 from dealmill.sources.sql_names import catalog_lock, owner_of, replace_views, stored_query
@@ -88,18 +89,21 @@ class Warehouse:
     def register_layers(self) -> None:
         """Make the catalog's databases ``raw``, ``staging`` and ``marts`` show what is published here.
 
-        They serve all sessions of the application, until another warehouse is registered in it.
+        ``information_schema`` describes them. They serve all sessions of the application, until another
+        warehouse is registered in it.
         """
         self.raw.published()
         with catalog_lock:
             for layer in LAYERS:
                 self._register_layer(layer)
+            self._describe_layers()
 
     def update_layer(self, layer: str) -> None:
         """After publishing to a layer, move its names along if it is this warehouse that the catalog shows."""
         with catalog_lock:
-            if owner_of(self.spark, layer) == self.folder.location:
+            if self._is_shown(layer):
                 self._register_layer(layer)
+                self._describe_layers()
 
     def register_views(self) -> None:
         """Register the layers, and in this session the short names ``raw_<feed>``, ``stg_<feed>`` and ``<mart>``."""
@@ -116,6 +120,16 @@ class Warehouse:
         others = (self.marts, self.search, self.checks, self.published)
         return self.raw.unused_folders(still_read) + [folder for store in others for folder in store.unused_folders()]
 
+    def _is_shown(self, layer: str) -> bool:
+        return owner_of(self.spark, layer) == self.folder.location
+
+    def _describe_layers(self) -> None:
+        def stored(layer: str) -> dict[str, StoredTable]:
+            return {**getattr(self.optional(), layer).latest().tables, **getattr(self, layer).latest().tables}
+
+        shown = {layer: stored(layer) for layer in LAYERS if self._is_shown(layer)}
+        describe_databases(self.spark, shown, self.folder.location)
+
     def _register_layer(self, layer: str) -> None:
         queries = {**self.optional()._queries(layer), **self._queries(layer)}
         replace_views(self.spark, layer, queries, self.folder.location)

@@ -66,18 +66,18 @@ def _claim_database(spark: SparkSession, database: str, owner: str) -> None:
     if (present := owner_of(spark, database)) == owner:
         return
     if present:
-        spark.sql(f"COMMENT ON DATABASE {database} IS {_literal(_OURS + owner)}")
+        spark.sql(f"COMMENT ON DATABASE {database} IS {text_literal(_OURS + owner)}")
     elif spark.catalog.databaseExists(database):
         raise JobError(f"the catalog already has a database {database}, which dealmill didn't create")
     else:
         # Dropping a database deletes its folder, so that must never be one with stored tables.
         folder = application_folder(spark).resolve(f"{database}.db")
-        spark.sql(f"CREATE DATABASE {database} COMMENT {_literal(_OURS + owner)} LOCATION {_literal(folder)}")
+        spark.sql(f"CREATE DATABASE {database} COMMENT {text_literal(_OURS + owner)} LOCATION {text_literal(folder)}")
 
 
 def _folder_table(release: Release, name: str, part: Part) -> str:
     spark, path = release.store.spark, release.store.folder.resolve(part.folder)
-    definition = f"({release.tables[name].schema}) USING parquet {part.layout.clause()} LOCATION {_literal(path)}"
+    definition = f"({release.tables[name].schema}) USING parquet {part.layout.clause()} LOCATION {text_literal(path)}"
     table = f"{_FOLDERS_DATABASE}.folder_{sha256(definition.encode()).hexdigest()[:32]}"
     with catalog_lock:
         _claim_database(spark, _FOLDERS_DATABASE, "the folders behind its views")
@@ -91,5 +91,6 @@ def _folder_table(release: Release, name: str, part: Part) -> str:
     return table
 
 
-def _literal(text: str) -> str:
+def text_literal(text: str) -> str:
+    """A text as it is written in SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -63,6 +63,11 @@ class StoredTable:
         """The number of rows, if the table is one folder that was counted as it was written."""
         return self.parts[0].rows if len(self.parts) == 1 else None
 
+    @property
+    def nulls(self) -> dict[str, int]:
+        """The number of nulls in each column if ``rows`` is known, and otherwise nothing."""
+        return {} if self.rows is None else dict(zip(self.columns, self.parts[0].nulls))
+
     def to_json(self) -> dict:
         return asdict(self)
 

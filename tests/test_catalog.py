@@ -1,6 +1,7 @@
 """The layers' names in Spark's catalog, and the layouts that make queries on them cheap."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -11,7 +12,8 @@ from dealmill.cli import main
 from dealmill.concurrency import run_each
 from dealmill.errors import JobError, NotPublishedError
 from dealmill.plain_sql import statement
-from dealmill.plans.catalog import ATTENTION_AND_USAGE, publish_mart_folders, query_warehouse
+from dealmill.plans.catalog import ATTENTION_AND_USAGE, publish_mart_folders, query_warehouse, searched_columns
+from dealmill.plans.ingest import load_feeds
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import LAYERS, Warehouse
 from dealmill.quality.rules import ENTITY_KEY_RULES
@@ -22,7 +24,7 @@ from dealmill.sources.sql_names import replace_views
 from dealmill.streaming.upserts import Delivery
 from dealmill.streaming.usage import merge_usage
 from tests.rows import call, events
-from tests.support import AS_OF, assert_matches_sql, final_plan, frame, rows_scanned, snapshot_of, values
+from tests.support import AS_OF, assert_matches_sql, final_plan, frame, rows_scanned, run_sql, snapshot_of, values
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,56 @@ def test_another_session_finds_all_thirty_tables_by_their_names(spark, datasets,
     run_each(spark, check, names)
 
 
+def test_the_information_schema_describes_every_name_and_its_layout(spark, location):
+    columns = query_warehouse(spark, location, "FROM information_schema.columns").drop("null_count")
+    assert values(columns) == sorted(
+        (layer, table.name, column, position, data_type)
+        for layer in LAYERS
+        for table in spark.catalog.listTables(layer)
+        if not table.isTemporary
+        for position, (column, data_type) in enumerate(spark.table(f"{layer}.{table.name}").dtypes, start=1)
+    )
+    tables = spark.table("information_schema.tables")
+    kinds = [("marts", "BASE TABLE", 6), ("raw", "BASE TABLE", 12), ("staging", "VIEW", 12)]
+    assert values(tables.groupBy("table_schema", "table_type").count()) == kinds
+    arranged = tables.where("size_bytes > 0 AND coalesce(partitioned_by, bucketed_by) IS NOT NULL")
+    assert values(arranged, "table_name", "partitioned_by", "bucketed_by", "buckets") == [
+        ("fct_calls", None, "opp_id", 4),
+        ("fct_opportunities", None, "opp_id", 4),
+        ("fct_product_usage", "usage_month", None, None),
+    ]
+
+
+def test_the_information_schema_follows_a_load_and_shows_its_counts(spark, tmp_path):
+    (tmp_path / "Notes.csv").write_text("id,rep's note\n1,\n2,yes\n3,\n")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    warehouse.store_raw({"calls": frame(spark, FEED_SCHEMAS["calls"], [])})
+    load_feeds(Warehouse.open(spark, warehouse.folder.location), str(tmp_path), {"Notes": None})
+    tables = spark.table("information_schema.tables")
+    assert values(tables, "table_name", "row_count") == [("calls", None), ("notes", 3)]
+    columns = spark.sql("SELECT column_name, null_count FROM information_schema.columns WHERE table_name = 'notes'")
+    assert values(columns) == [("id", 0), ("rep's note", 2)]
+
+
+def test_a_catalog_keeps_its_own_information_schema(spark, location):
+    spark.sql("DROP DATABASE IF EXISTS information_schema CASCADE")
+    spark.sql("CREATE DATABASE information_schema")
+    Warehouse.open(spark, location)
+    is_untouched = not spark.catalog.tableExists("information_schema.columns")
+    spark.sql("DROP DATABASE information_schema CASCADE")
+    assert is_untouched
+
+
+def test_searchable_columns_are_discovered_from_the_catalog(spark, datasets, location):
+    found = searched_columns(Warehouse(spark.newSession(), location)).collect()
+    assert [sum(row.layer == layer for row in found) for layer in LAYERS] == [0, 25, 21]
+    for row in found:
+        table = run_sql(statement(row.table_name), datasets["awkward"])
+        held = Counter(str(value).lower() for value in table[row.position - 1].drop_null().to_pylist())
+        assert table.column_names[row.position - 1] == row.column_name
+        assert row[-3:] == (held.total(), len(held), max(held.values(), default=0))
+
+
 def test_one_month_of_usage_lists_only_its_folder(spark, location):
     month = query_warehouse(spark, location, "SELECT * FROM marts.fct_product_usage WHERE usage_month = '2024-06-01';")
     assert rows_scanned(month, "fct_product_usage", "numFiles") == 1
