@@ -4,7 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.insights import active_users, attribution, backtest, duplicates, health, retention, routing, stages
+from dealmill.insights import (
+    active_users,
+    attribution,
+    backtest,
+    call_usage,
+    duplicates,
+    health,
+    retention,
+    routing,
+    stages,
+)
 from dealmill.insights.survival import close_curves
 from dealmill.models.snapshot import Snapshot
 from dealmill.sources.scratch import frees_scratch
@@ -93,3 +103,18 @@ def route_leads(spark: SparkSession, data_dir: str, as_of: datetime | None = Non
 def deal_close_curves(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each segment's chance that a deal is won, lost or still open by each age, with the open deals counted."""
     return close_curves(Snapshot.from_folder(spark, data_dir, as_of).placed_deals)
+
+
+@frees_scratch
+def last_use_before_calls(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Each sales call with the last thing that its account did in the product, and how long ago that was."""
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    return call_usage.last_use_before_calls(*map(snapshot.staged, ("calls", "opportunities", "product_events")))
+
+
+@frees_scratch
+def usage_around_calls(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Each sales call with its account's product events in the two weeks before and after it."""
+    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    staged = map(snapshot.staged, ("calls", "opportunities", "product_events"))
+    return call_usage.usage_around_calls(*staged, snapshot.as_of)

@@ -57,11 +57,30 @@ def with_running_sums(
     summed = small.withColumns({name: F.sum(name).over(_so_far([key], order)) for name in columns})
     if large is None:
         return summed
-    in_range = _so_far([key, "_range"], order)
-    sums = {name: F.sum(name).over(in_range) + or_zero(F.col("_before")[name]) for name in columns}
+    in_range, before = _so_far([key, "_range"], order), F.col("_before")
+    sums = {name: F.coalesce(F.sum(name).over(in_range) + or_zero(before[name]), before[name]) for name in columns}
     return summed.unionByName(_in_ranges(large, [key], order, columns, F.sum).withColumns(sums).select(*rows.columns))
 
 
+def with_running_extreme(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    column: str,
+    lowest: bool = False,
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Replace ``column`` by its highest, or ``lowest``, value over the group's rows up to and including this one."""
+    of_rows, of_two = (F.min, F.least) if lowest else (F.max, F.greatest)
+    small, large = _split_by_size(rows, key, max_window_rows)
+    carried = small.withColumn(column, of_rows(column).over(_so_far([key], order)))
+    if large is None:
+        return carried
+    extreme = of_two(of_rows(column).over(_so_far([key, "_range"], order)), F.col("_before")[column])
+    ranges = _in_ranges(large, [key], order, [column], of_rows)
+    return carried.unionByName(ranges.withColumn(column, extreme).select(*rows.columns))
+
+
 def with_running_max(rows: DataFrame, order: Sequence[Column | str], column: str, name: str) -> DataFrame:
     """Add as ``name`` the highest value of ``column`` among all rows up to and including this one."""
     highest = F.greatest(F.max(column).over(_so_far(["_range"], order)), F.col("_before")[column])
