@@ -55,8 +55,9 @@ def extended(
 ) -> StoredTable:
     """The table with newly written rows appended or, given a key, replacing the rows with their keys.
 
-    Once a table has too many parts, the newest are rewritten as one, passing through ``tidy``. An
-    older part joins them only if it isn't much larger, so the bulk of a table is rewritten rarely.
+    Once a table has too many parts, the newest are rewritten as one, passing through ``tidy``, in the
+    layout of the oldest. An older part joins them only if it isn't much larger, so the bulk of a table is
+    rewritten rarely.
     """
     earlier = release.tables[name].parts if name in release else ()
     table = replace(addition, parts=earlier + addition.parts, key=tuple(key))
@@ -66,5 +67,5 @@ def extended(
     while start > 0 and table.parts[start - 1].size <= 2 * sum(part.size for part in table.parts[start:]):
         start -= 1
     newest = release.store.read(replace(table, parts=table.parts[start:]))
-    rewritten = release.store.write(name, tidy(newest), addition.parts[-1].layout)
+    rewritten = release.store.write(name, tidy(newest), table.parts[0].layout)
     return replace(table, parts=table.parts[:start] + rewritten.parts)

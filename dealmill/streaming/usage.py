@@ -2,7 +2,8 @@
 
 Whoever builds the mart also stores its *tallies*, the event counts by user and by feature. From them
 a month is recomputed, exact distinct counts included, without going back to its events. Both tables
-are sorted by month and account, which lets Parquet skip what a delivery doesn't touch.
+are sorted by month and account, which lets Parquet skip what a delivery doesn't touch. Stored
+``BY_MONTH``, as a refresh does it, the files of the other months aren't even opened.
 """
 
 from dataclasses import replace
@@ -50,7 +51,7 @@ def write_usage(
     store: TableStore, events: DataFrame, accounts: DataFrame, layout: Layout = Layout()
 ) -> dict[str, StoredTable]:
     """Write the mart of the cleaned events and its tallies, to be published together. Merges keep the layout."""
-    tallies = store.write(TALLY_TABLE, _in_order(usage_tallies(events)))
+    tallies = store.write(TALLY_TABLE, _in_order(usage_tallies(events)), layout)
     rows = fct_product_usage(monthly_from_tallies(store.read(tallies)), accounts)
     return _paired(store.write(USAGE_TABLE, _in_order(rows), layout), tallies)
 

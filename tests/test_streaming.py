@@ -20,12 +20,14 @@ from dealmill.plans.warehouse import Warehouse
 from dealmill.session import session_settings
 from dealmill.sources.feeds import FEED_SCHEMAS
 from dealmill.sources.store import TableStore
+from dealmill.streaming import upserts
 from dealmill.streaming.deals import DEALS_TABLE, start_deal_upsert
 from dealmill.streaming.events import EventLanding, start_event_ingest, with_outcome
 from dealmill.streaming.leads import ENGAGEMENT_TABLE, start_lead_engagement
 from dealmill.streaming.runner import Inbox
 from dealmill.streaming.upserts import Delivery
 from dealmill.streaming.usage import (
+    BY_MONTH,
     TALLY_TABLE,
     USAGE_TABLE,
     build_usage,
@@ -33,6 +35,7 @@ from dealmill.streaming.usage import (
     label_changes,
     merge_usage,
     start_usage_stream,
+    write_usage,
 )
 from tests.rows import events
 from tests.support import AS_OF, assert_matches_sql, assert_same_frames, frame, rows_scanned, snapshot_of, values
@@ -178,6 +181,23 @@ def test_a_small_delivery_reads_little_of_the_mart_and_corrects_trends_across_ga
     assert 0 < rows_scanned(changed, USAGE_TABLE) < mart.count() / 10
 
 
+def test_a_delivery_for_all_accounts_opens_the_tallies_of_its_month_alone(spark, store, monkeypatch):
+    def in_months(*months: int) -> list[dict]:
+        return [row for month in months for account in (None, 1, 2) for row in events(account, month, 2)]
+
+    built, delivered = (snapshot_of(spark, product_events=rows) for rows in (in_months(*range(1, 13)), in_months(11)))
+    accounts, late = built.staged("accounts"), delivered.staged("product_events")
+    stored = store.publish(write_usage(store, built.staged("product_events"), accounts, BY_MONTH))
+    changed = changed_rows(stored[USAGE_TABLE], stored[TALLY_TABLE], usage_tallies(late), accounts)
+    assert rows_scanned(changed, TALLY_TABLE, "numFiles") == 1
+
+    monkeypatch.setattr(upserts, "MAX_PARTS", 1)
+    merge_usage(store, late, accounts, Delivery("late"))
+    rebuilt = snapshot_of(spark, product_events=in_months(*range(1, 13), 11)).fct_product_usage
+    assert_same_frames(store.latest()[USAGE_TABLE], rebuilt)
+    assert sum("usage_month=" in file for file in store.latest()[TALLY_TABLE].inputFiles()) == 12
+
+
 def test_an_account_that_returns_after_long_silence_is_compared_with_its_last_month(spark, store):
     def delivery(month: int, accounts: int, count: int) -> DataFrame:
         rows = [row for account in (None, *range(accounts)) for row in events(account, month, count)]
