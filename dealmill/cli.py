@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealmill.errors import JobError
 from dealmill.functions.dates import snapshot_time
+from dealmill.insights.waterfall import open_amount_waterfall
 from dealmill.models.reps import ROSTER_SCHEMA
 from dealmill.models.staging import CLEANERS
 from dealmill.operators.joins import union_all
@@ -29,6 +30,7 @@ from dealmill.plans.export import export_warehouse
 from dealmill.plans.history import History
 from dealmill.plans.indexing import publish_search_indexes, warehouse_resolver
 from dealmill.plans.ingest import load_audit, load_feeds
+from dealmill.plans.load_gate import LoadGate, load_log
 from dealmill.plans.mart_checks import MartChecks
 from dealmill.plans.optional_feeds import OptionalFeeds
 from dealmill.plans.rebuild import rebuild, stored_results
@@ -78,6 +80,7 @@ _OPTIONS = {
     "--roster": {"help": "a CSV file of owner_id,rep_name; by default the reps are the owners of accounts"},
     "--only": {"nargs": "+", "metavar": "FEED", "help": "load just these feeds; unknown ones get deduced types"},
     "--infer": {"action": "store_true", "help": "deduce column types instead of using the declared ones"},
+    "--gate": {"action": "store_const", "const": LoadGate(), "help": "refuse feeds too unlike their last load"},
     "--violations": {"action": "store_true", "help": "list the offending values instead of counting them"},
     "--segment": {"default": "%", "help": "the pattern of the segments in the deal list"},
     "--searches": {"help": "a Parquet table with a search_text column"},
@@ -146,11 +149,17 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("load", "--feeds", "--warehouse", "--only", "--infer")
+@_command("load", "--feeds", "--warehouse", "--only", "--infer", "--gate")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace raw tables by CSV snapshots."""
     schemas = {feed: None if args.infer else FEED_SCHEMAS.get(feed) for feed in args.only or FEED_SCHEMAS}
-    load_feeds(Warehouse(spark, args.warehouse), args.feeds, schemas)
+    load_feeds(Warehouse(spark, args.warehouse), args.feeds, schemas, gate=args.gate)
+
+
+@_command("load-log", "--warehouse", "--out")
+def _load_log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every gated load with its counts, those before it, and why it was refused, if it was."""
+    return load_log(Warehouse(spark, args.warehouse))
 
 
 @_command("load-calls", "--warehouse", "documents")
@@ -226,6 +235,12 @@ def _record_deals(spark: SparkSession, args: Namespace) -> DataFrame:
     return history.changes()
 
 
+@_command("deal-waterfall", "--store", "--out")
+def _deal_waterfall(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explain how the open amount moved between the recorded snapshots of the deals."""
+    return open_amount_waterfall(History(TableStore(spark, args.store)).transitions())
+
+
 @_command("deal-history", "--store", "--on", "--out")
 def _deal_history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the recorded versions of all deals, or rebuild a past snapshot from them."""
@@ -246,12 +261,12 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_sizes(extracts).drop("control_total")
 
 
-@_command("rebuild", "--feeds", "--warehouse", "--extracts", "--as-of", "--block", "--roster")
+@_command("rebuild", "--feeds", "--warehouse", "--extracts", "--as-of", "--block", "--roster", "--gate")
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, refresh and export, going on where a stopped run left off."""
     warehouse, extracts = Warehouse(spark, args.warehouse), PlainStore(spark, args.extracts)
     blocking, roster = _BLOCKING[args.block], _roster(spark, args)
-    rebuild(args.feeds, warehouse, extracts, args.as_of, blocking, roster, mart_checks=MartChecks())
+    rebuild(args.feeds, warehouse, extracts, args.as_of, blocking, roster, mart_checks=MartChecks(), gate=args.gate)
     return stored_results(warehouse, extracts)
 
 

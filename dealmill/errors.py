@@ -11,6 +11,14 @@ class FeedError(JobError):
     """A feed can't be loaded as it was delivered."""
 
 
+class FeedDriftError(FeedError):
+    """Feeds are too unlike their last load, so all kept that. ``drifts`` says how, by feed or column."""
+
+    def __init__(self, drifts: Mapping[str, str]) -> None:
+        super().__init__("too unlike the last load: " + ", ".join(f"{name} ({how})" for name, how in drifts.items()))
+        self.drifts = drifts
+
+
 class NotPublishedError(JobError, KeyError):
     """A table is needed that no earlier job has published."""
 

@@ -56,6 +56,16 @@ class History:
         is_valid = (F.col("valid_from") <= day(when)) & ~holds(F.col("valid_to") <= day(when))
         return self.versions().where(is_valid).select(self.key, *self.tracked)
 
+    def transitions(self) -> DataFrame:
+        """Per key and ``taken_on`` of a snapshot that changed it, the tracked columns as ``before`` and ``after``.
+
+        Each is a struct. ``before`` is null for an insert, and ``after`` for a delete.
+        """
+        versions, content = self.versions(), F.struct(*self.tracked)
+        opened = versions.select(self.key, *named(taken_on="valid_from", after=content))
+        closed = versions.dropna(subset="valid_to").select(self.key, *named(taken_on="valid_to", before=content))
+        return closed.join(opened, [self.key, "taken_on"], "full")
+
     def changes(self) -> DataFrame:
         """The inserts, updates and deletes of each applied snapshot."""
         rows = [(taken_on, *astuple(counts)) for taken_on, counts in self._applied(self.store.latest()).items()]

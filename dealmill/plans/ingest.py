@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from dealmill.errors import FeedError
 from dealmill.plans.journal import Journal
+from dealmill.plans.load_gate import LoadGate
 from dealmill.plans.warehouse import Warehouse
 from dealmill.sources.audit import column_profile, value_profile
 from dealmill.sources.csv_feeds import read_csv
@@ -28,6 +29,7 @@ def load_feeds(
     schemas: Mapping[str, str | None] = FEED_SCHEMAS,
     journal: Journal | None = None,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    gate: LoadGate | None = None,
 ) -> dict[str, int]:
     """Replace raw tables in full by the files or folders ``<feed_dir>/<feed>.csv``; return the rows loaded.
 
@@ -37,6 +39,7 @@ def load_feeds(
     Args:
         schemas: The feeds to load, by default all twelve, each with its schema or None to deduce it.
         max_record_bytes: As for ``read_csv``.
+        gate: How far the feeds may drift from their last load, if that is to be checked.
     """
     paths = delivered_paths(warehouse.spark, feed_dir, schemas)
     session = observing_session(warehouse.spark)
@@ -48,6 +51,8 @@ def load_feeds(
     warehouse.create_layers()
     with scratch_scope(warehouse.spark):
         written = (journal or Journal()).write_groups("raw", warehouse.raw, schemas, write)
+    if gate:
+        gate.admit(warehouse, written)
     warehouse.raw.publish(written)
     warehouse.update_layer("raw")
     loaded = {feed: table.rows for feed, table in written.items()}

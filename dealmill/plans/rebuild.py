@@ -14,6 +14,7 @@ from dealmill.operators.joins import union_all
 from dealmill.plans.export import export_warehouse
 from dealmill.plans.ingest import delivered_paths, load_feeds
 from dealmill.plans.journal import Journal
+from dealmill.plans.load_gate import LoadGate
 from dealmill.plans.mart_checks import MartChecks
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import Warehouse
@@ -36,6 +37,7 @@ def rebuild(
     workers: int = DEFAULT_WORKERS,
     on_step: Callable[[str], None] | None = None,
     mart_checks: MartChecks | None = None,
+    gate: LoadGate | None = None,
 ) -> datetime:
     """Load, refresh and export in turn, halting at the first failure. Return the snapshot time used.
 
@@ -46,10 +48,11 @@ def rebuild(
         as_of: By default the time of the unfinished run, or else now. Another time starts a new run.
         blocking, roster, mart_checks: As for ``refresh``.
         workers, on_step: As for ``Journal``.
+        gate: As for ``load_feeds``.
     """
     run, as_of = _open_run(warehouse.folder.child("_runs"), _fingerprint(warehouse.spark, feed_dir), as_of)
     journal = Journal(run, workers, on_step)
-    journal.once("load", lambda: load_feeds(warehouse, feed_dir, journal=journal))
+    journal.once("load", lambda: load_feeds(warehouse, feed_dir, journal=journal, gate=gate))
     journal.once("refresh", lambda: refresh(warehouse, as_of, blocking, roster, journal, mart_checks))
     journal.once("export", lambda: export_warehouse(warehouse, extracts, journal).number)
     run.create_json("finished.json", {})

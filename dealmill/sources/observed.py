@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named, quoted
@@ -26,8 +26,23 @@ def write_counted(store: TableStore, name: str, rows: DataFrame) -> StoredTable:
 
     They are taken in the tasks that write the files, so a repeated task counts once.
     """
-    observation, filled = Observation(), F.array(*(F.count(quoted(column)) for column in rows.columns))
-    table = store.write(name, rows.observe(observation, *named(rows=F.count("*"), filled=filled)))
-    counts = observation.get
-    nulls = tuple(counts["rows"] - count for count in counts["filled"])
-    return replace(table, parts=(replace(table.parts[0], rows=counts["rows"], nulls=nulls),))
+    observation = Observation()
+    table = store.write(name, rows.observe(observation, *_counts(rows)))
+    return _described(table, **observation.get)
+
+
+def with_counts(store: TableStore, table: StoredTable) -> StoredTable:
+    """A table of one folder with its counts. It is read for them only if they weren't taken as it was written."""
+    if table.rows is not None:
+        return table
+    rows = store.read(table)
+    return _described(table, *rows.agg(*_counts(rows)).first())
+
+
+def _counts(rows: DataFrame) -> list[Column]:
+    return named(rows=F.count("*"), filled=F.array(*(F.count(quoted(column)) for column in rows.columns)))
+
+
+def _described(table: StoredTable, rows: int, filled: list[int]) -> StoredTable:
+    (part,) = table.parts
+    return replace(table, parts=(replace(part, rows=rows, nulls=tuple(rows - count for count in filled)),))

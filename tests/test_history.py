@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from dealmill.cli import main
 from dealmill.errors import SnapshotError
 from dealmill.plans.history import Changes, History
 from dealmill.sources.store import TableStore
@@ -72,3 +73,30 @@ def test_a_replay_a_refused_snapshot_and_a_stopped_job_change_nothing(spark, his
         with pytest.raises(SnapshotError, match=complaint):
             history.apply(*arguments)
     assert history.store.latest().number == release
+
+
+def test_the_waterfall_leads_from_each_open_amount_to_the_next(spark, tmp_path):
+    def deal(stage: str | None = "Discovery", amount: int | None = 10, close_date: date = FEBRUARY) -> dict:
+        return {"stage": stage, "amount": amount, "close_date": close_date}
+
+    moves = {
+        "created": (None, deal(None, 7), 7),
+        "removed": (deal(), None, -10),
+        "reopened": (deal("Closed Lost"), deal(amount=4), 4),
+        "won": (deal(), deal("Closed Won", 99), -10),
+        "lost": (deal(), deal("Closed Lost"), -10),
+        "raised": (deal(amount=None), deal(close_date=MARCH), 10),
+        "lowered": (deal(), deal(amount=8), -2),
+        "pushed_out": (deal(), deal(close_date=MARCH), 0),
+        "pulled_in": (deal(), deal(close_date=JANUARY), 0),
+        "edited": (deal(), deal("Proposal"), 0),
+    }
+    deals = [*moves.values(), (deal(), deal()), (None, deal("Closed Won")), (deal("Closed Lost"), None)]
+    schema = "opp_id bigint, account_id bigint, owner_id bigint, stage string, amount bigint, close_date date"
+    for side, taken_on in enumerate((JANUARY, FEBRUARY)):
+        rows = [{"opp_id": number, **states[side]} for number, states in enumerate(deals) if states[side]]
+        History(TableStore(spark, f"{tmp_path}/history")).apply(frame(spark, schema, rows), taken_on)
+
+    assert main(["deal-waterfall", "--store", f"{tmp_path}/history", "--out", f"{tmp_path}/waterfall"]) == 0
+    explained = [(FEBRUARY, movement, 1, change, 69) for movement, (*_, change) in sorted(moves.items())]
+    assert values(spark.read.parquet(f"{tmp_path}/waterfall")) == [(JANUARY, "created", 9, 80, 80), *explained]
