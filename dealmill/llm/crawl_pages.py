@@ -18,6 +18,8 @@ MAX_INFLATED_BYTES = 256 << 20
 
 # The media types of pages. A response that states none is taken for one.
 _PAGE_TYPES = ("", "text/html", "application/xhtml+xml")
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_READ_BYTES = 1 << 16
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 # Charsets whose names browsers read as those of their supersets.
 _SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "euc_kr": "cp949", "shift_jis": "cp932"}
@@ -68,11 +70,13 @@ def decode_page(
                 payload = _joined_chunks(payload)
             elif coding in ("gzip", "x-gzip", "deflate"):
                 payload = _inflated(payload, coding, max_bytes)
+            elif coding in _ARROW_CODECS:
+                payload = _decompressed(payload, _ARROW_CODECS[coding], max_bytes)
             elif coding not in ("identity", "none"):
                 return None, "unknown_encoding"
     except OverflowError:
         return None, "too_large"
-    except (EOFError, zlib.error):
+    except (EOFError, OSError, zlib.error):
         return None, "broken_encoding"
     return _as_text(payload, charset), None
 
@@ -115,6 +119,16 @@ def _inflated(payload: bytes, coding: str, max_bytes: int) -> bytes:
     return bytes(content)
 
 
+def _decompressed(payload: bytes, codec: str, max_bytes: int) -> bytes:
+    content = bytearray()
+    with pa.CompressedInputStream(pa.BufferReader(payload), codec) as stream:
+        while piece := stream.read(_READ_BYTES):
+            content += piece
+            if len(content) > max_bytes:
+                raise OverflowError
+    return bytes(content)
+
+
 def _as_text(content: bytes, charset: str) -> str:
     """By the first usable one of a byte order mark, the server's charset, the page's own, and UTF-8."""
     for mark, name in _BYTE_ORDER_MARKS.items():

@@ -4,6 +4,7 @@ import gzip
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from dealmill.llm.__main__ import main
@@ -35,6 +36,8 @@ SENT = {
     "two members": (gzip.compress(BODY[:7]) + gzip.compress(BODY[7:]) + b"\n", "x-gzip", ""),
     "wrapped": (zlib.compress(BODY), "deflate", ""),
     "bare": (zlib.compress(BODY, wbits=-15), "identity, deflate", ""),
+    "brotli": (chunked(pa.compress(BODY, "brotli", asbytes=True)), "br,chunked", ""),
+    "zstandard": (pa.compress(BODY, "zstd", asbytes=True), "zstd", ""),
     "undone by the crawler": (BODY, "gzip,chunked", ""),
     "superset": (PAGE.encode("cp1252"), "", "iso-8859-1"),
     "marked": (PAGE.encode("utf-16"), "", "koi8-r"),
@@ -55,11 +58,12 @@ def test_the_page_s_own_charset_counts_only_if_the_server_names_none():
 
 
 def test_unreadable_payloads_name_their_problem_and_none_raises():
-    packed = gzip.compress(BODY)
-    assert decode_page(BODY, "br", "") == (None, "unknown_encoding")
-    for cut_off, coding in ((packed[:-9], "gzip"), (chunked(BODY)[:30], "chunked")):
-        assert decode_page(cut_off, coding, "") == (None, "broken_encoding")
-    assert [decode_page(packed, "gzip", "", len(BODY) - less)[1] for less in (0, 1)] == [None, "too_large"]
+    assert decode_page(BODY, "compress", "") == (None, "unknown_encoding")
+    assert decode_page(chunked(BODY)[:30], "chunked", "") == (None, "broken_encoding")
+    for coding, codec in {"gzip": "gzip", "br": "brotli", "zstd": "zstd"}.items():
+        packed = pa.compress(BODY, codec, asbytes=True)
+        assert decode_page(packed[:-9], coding, "") == (None, "broken_encoding")
+        assert [decode_page(packed, coding, "", len(BODY) - less)[1] for less in (0, 1)] == [None, "too_large"]
     chance = random.Random(1)
     for payload, codings, _ in list(SENT.values()) * 300:
         damaged = payload[: chance.randrange(40)] + chance.randbytes(2) + payload[chance.randrange(40) :]
@@ -75,7 +79,7 @@ def test_a_foreign_crawl_gives_a_row_for_each_page_and_revisit(spark, tmp_path):
         record("untyped", "response", "HTTP/2 200|X-Crawler-Content-Encoding: br", BODY),
         record("picture", "response", "HTTP/1.1 200 OK|Content-Type: image/png", b"\x89PNG"),
         record("gone", "response", "HTTP/1.1 404 Not Found|Content-Type: text/html", BODY),
-        record("unknown", "response", f"{html}|Content-Encoding: br", b"\x1b"),
+        record("unknown", "response", f"{html}|Content-Encoding: compress", b"\x1b"),
         record("unchanged", "revisit", "HTTP/1.1 304 Not Modified", refers_to="coded"),
         record("headless", "revisit", "", refers_to="coded"),
         record("orphan", "revisit", html, refers_to="elsewhere"),
