@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dealmill.llm import queries
 from dealmill.session import build_session
 
+ARCHIVE_JOBS = (queries.pages_of_crawl, queries.audit_of_crawl)
 JOBS = (
     queries.archived_pages,
-    queries.pages_of_crawl,
+    *ARCHIVE_JOBS,
     queries.page_texts,
     queries.document_languages,
     queries.quality_verdicts,
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        inputs = "*.warc.gz files" if job is queries.pages_of_crawl else "documents.parquet and the others"
+        inputs = "*.warc.gz files" if job in ARCHIVE_JOBS else "documents.parquet and the others"
         command.add_argument("--data", required=True, help=f"the folder that holds {inputs}")
         command.add_argument("--out", required=True, help="a new folder for the result, as Parquet")
         if job in (queries.stored_tokens, queries.archived_pages):

@@ -24,6 +24,7 @@ from dealmill.llm.hard_negatives import mine_hard_negatives
 from dealmill.llm.periodic_runs import find_periodic_runs
 from dealmill.llm.sampling import is_held_out
 from dealmill.llm.tokens import ids_checksum
+from dealmill.llm.warc_audit import audit_records
 from dealmill.sources.feeds import parquet_path
 from dealmill.sources.folders import Folder
 from dealmill.sources.scratch import pin, scratch_path
@@ -183,3 +184,8 @@ def archived_pages(spark: SparkSession, data_dir: str, location: str | None = No
 def pages_of_crawl(spark: SparkSession, archives: str) -> DataFrame:
     """The table of pages that the other jobs read, from a file, folder or pattern of web archives."""
     return crawl_pages(warc.read_warc(spark, archives))
+
+
+def audit_of_crawl(spark: SparkSession, archives: str) -> DataFrame:
+    """The place and address of every record in some web archives, and whether its payload still fits its digest."""
+    return audit_records(warc.read_warc(spark, archives, allow_damage=True))

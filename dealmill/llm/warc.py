@@ -11,6 +11,8 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -61,6 +63,7 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 
 _RECORDS = "file string, offset long, length long, headers map<string, string>, http_head string, payload binary"
 _BATCH_BYTES = 8 << 20
+_FETCH_BUFFER_BYTES = 64 << 10
 _EMPTY_MEMBER = zlib.compress(b"", wbits=GZIP_WINDOW)
 _HADOOP_PATH = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 
@@ -104,11 +107,12 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, al
     ``record_id``, ``url``, ``captured_at``, ``refers_to``, the ``page_id`` of our own archives, all
     ``headers`` by lower-case name, and the block as its ``http_head``, if it has one, and ``payload``.
     Payloads are as they were sent, in any transfer or content encoding. The result doesn't depend on
-    ``split_bytes``, and an empty file or folder gives no rows.
+    ``split_bytes``, and an empty file or folder gives no rows. A file that was compressed as a whole,
+    not by record, can't be split: one task streams it, and its records share their place.
 
     Args:
         allow_damage: Bytes that are no record fail the job. With this, each such stretch is a row with
-            nothing but its place instead. So is a file that was compressed as a whole, not by record.
+            nothing but its place instead.
     """
     ship_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
@@ -119,17 +123,32 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, al
                 stretches = Archive(opened).stretches(start.as_py(), end.as_py())
                 yield from _in_batches(file.as_py(), stretches, schema, allow_damage)
 
-    header = F.col("headers").getItem
-    described = named(
-        record_type=header("warc-type"),
-        record_id=header("warc-record-id"),
-        url=header("warc-target-uri"),
-        captured_at=header("warc-date").try_cast("timestamp"),
-        refers_to=header("warc-refers-to"),
-        page_id=header("page-id").try_cast("long"),
-    )
-    records = _byte_ranges(spark, path, split_bytes).mapInArrow(read_ranges, _RECORDS)
-    return records.select("file", "offset", "length", *described, "headers", "http_head", "payload")
+    return _described(_byte_ranges(spark, path, split_bytes).mapInArrow(read_ranges, _RECORDS))
+
+
+def fetch_records(places: DataFrame, allow_damage: bool = False) -> DataFrame:
+    """The rows of ``read_warc`` at some places (``file``, ``offset``, ``length``), without reading the rest.
+
+    So a crawl is scanned once for an index, such as the places and addresses of its records, and any
+    later selection from that costs only its own bytes. PyArrow must be able to open the files.
+
+    A repeated place is read once, one with a null is none, and an empty table gives no rows. Other
+    columns are ignored. A place at which no member lies is damage, as for ``read_warc``.
+    """
+    ship_package(places.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+
+    def read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, in_file in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file")):
+            with _open(file) as opened:
+                archive = Archive(opened, _FETCH_BUFFER_BYTES)
+                stretches = (one for place in in_file for one in archive.stretches_at(place["offset"], place["end"]))
+                yield from _in_batches(file, stretches, schema, allow_damage)
+
+    wanted = pin(places.select("file", "offset", "length").dropna().distinct())
+    tasks = _tasks(places.sparkSession, wanted.agg(F.sum("length")).first()[0] or 0, SPLIT_BYTES)
+    in_order = wanted.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return _described(in_order.withColumn("end", F.col("offset") + F.col("length")).mapInArrow(read_places, _RECORDS))
 
 
 def follow_revisits(records: DataFrame, restored: Sequence[str] = ("payload",)) -> DataFrame:
@@ -183,6 +202,23 @@ def _members_without_final_zero(records: pa.Array) -> pa.Array:
     return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
 
 
+def _described(records: DataFrame) -> DataFrame:
+    header = F.col("headers").getItem
+    described = named(
+        record_type=header("warc-type"),
+        record_id=header("warc-record-id"),
+        url=header("warc-target-uri"),
+        captured_at=header("warc-date").try_cast("timestamp"),
+        refers_to=header("warc-refers-to"),
+        page_id=header("page-id").try_cast("long"),
+    )
+    return records.select("file", "offset", "length", *described, "headers", "http_head", "payload")
+
+
+def _tasks(spark: SparkSession, total_bytes: int, task_bytes: int) -> int:
+    return max(math.ceil(total_bytes / task_bytes), spark.sparkContext.defaultParallelism)
+
+
 def _byte_ranges(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
     """Each task's ranges as ``path``, ``start`` and ``end``, with the ``content`` of files that it can't open."""
     files = spark.read.format("binaryFile").load(path).where("length > 0")
@@ -191,7 +227,7 @@ def _byte_ranges(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
         return files.select("path", *named(start=F.lit(0), end="length"), "content")
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
     rest = named(end=F.least(F.col("start") + split_bytes, "length"), content=F.lit(None).cast("binary"))
-    tasks = max(math.ceil(total_bytes / max(split_bytes, SPLIT_BYTES)), spark.sparkContext.defaultParallelism)
+    tasks = _tasks(spark, total_bytes, max(split_bytes, SPLIT_BYTES))
     return ranges.select("path", "start", *rest).repartition(tasks)
 
 
@@ -203,7 +239,7 @@ def _in_batches(
         if stretch.headers is None and not allow_damage:
             raise ValueError(f"bytes {stretch.offset} to {stretch.end} of {file} are no gzipped WARC records")
         rows.append(_row(file, stretch))
-        size += len(stretch.block) + stretch.end - stretch.offset
+        size += len(file) + len(stretch.block) + sum(map(len, (stretch.headers or {}).values()))
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows, size = [], 0

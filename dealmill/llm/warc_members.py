@@ -5,11 +5,14 @@ only if it inflates to a WARC header and a block of the stated length. Even that
 of an archive that was itself captured as a payload, since deflate stores such data as it is. But it
 stores at most 65,535 bytes in one piece. So a *boundary* is a candidate from which members follow one
 another for longer than that, or to the end of the file. Every reader finds the same boundaries.
+
+A file that was compressed as a whole is one member with many records. They all belong to the range
+in which it starts, and are inflated a few at a time.
 """
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,10 +28,12 @@ _BUFFER_BYTES = 1 << 20
 _PIECE_BYTES = 1 << 13
 _FOLD = re.compile(r"\r\n[ \t]+")
 
+_Record = tuple[dict[str, str], bytes]
+
 
 @dataclass(frozen=True)
 class Stretch:
-    """The bytes from ``offset`` to ``end``: a record, an empty member without headers, or damage, with None."""
+    """The bytes from ``offset`` to ``end``: the member that holds a record, or damage, without headers."""
 
     offset: int
     end: int
@@ -36,11 +41,17 @@ class Stretch:
     block: bytes = b""
 
 
+@dataclass(frozen=True)
+class _Member:
+    end: int
+    records: Iterable[_Record]
+
+
 class Archive:
     """One file, read through a small buffer. Memory follows the longest record, not the file or the range."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        self._file, self._size = file, file.size()
+    def __init__(self, file: pa.NativeFile, buffer_bytes: int = _BUFFER_BYTES) -> None:
+        self._file, self._size, self._buffer_bytes = file, file.size(), max(buffer_bytes, _PIECE_BYTES)
         self._buffer, self._buffer_start = b"", 0
 
     def stretches(self, start: int, end: int) -> Iterator[Stretch]:
@@ -52,10 +63,15 @@ class Archive:
         offset = self._first_boundary(start, end) if start else 0
         stop = self._first_boundary(end, self._size) if offset < end else offset
         while offset < stop:
-            stretch = self._member_at(offset) or Stretch(offset, self._first_boundary(offset + 1, stop), None)
-            if stretch.headers != {}:
-                yield stretch
-            offset = stretch.end
+            member = self._member_at(offset)
+            reached = member.end if member else self._first_boundary(offset + 1, stop)
+            yield from _stretches(offset, reached, member)
+            offset = reached
+
+    def stretches_at(self, offset: int, end: int) -> Iterator[Stretch]:
+        """The records of the member that is known to lie exactly there, or damage if none does. Nothing is scanned."""
+        member = self._member_at(offset) if 0 <= offset < self._size else None
+        return _stretches(offset, end, member if member and member.end == end else None)
 
     def _first_boundary(self, start: int, end: int) -> int:
         """The first boundary in a range, or its end if it has none."""
@@ -75,37 +91,65 @@ class Archive:
                 return min(offset + found, end)
         return end
 
-    def _member_at(self, offset: int) -> Stretch | None:
-        inflater, content, read = zlib.decompressobj(GZIP_WINDOW), bytearray(), offset
+    def _member_at(self, offset: int) -> _Member | None:
+        """A member counts only once its checksum is reached. If it has many records, they are inflated again later."""
+        kept, count, end = [], 0, offset
+        try:
+            for records, end in self._inflated(offset):
+                kept, count = kept or records, count + len(records)
+        except (ValueError, zlib.error):
+            return None
+        again = (record for records, _ in self._inflated(offset) for record in records)
+        return _Member(end, kept if count == len(kept) else again)
+
+    def _inflated(self, offset: int) -> Iterator[tuple[list[_Record], int]]:
+        """For each piece of a member, the records that it completes and the offset that it reaches."""
+        inflater, content = zlib.decompressobj(GZIP_WINDOW), bytearray()
         while not inflater.eof:
-            piece = self._piece(read)
-            read += len(piece)
-            try:
-                content += inflater.decompress(piece)
-            except zlib.error:
-                return None
-            if not piece or not _OPENING.startswith(content[: len(_OPENING)]):
-                return None
-        record = _decode_record(content) if content else ({}, b"")
-        return record and Stretch(offset, read - len(inflater.unused_data), *record)
+            piece = self._piece(offset)
+            content += inflater.decompress(piece)
+            offset += len(piece) - len(inflater.unused_data)
+            records = list(_taken_records(content))
+            if not piece or (inflater.eof and content):
+                raise ValueError("the member breaks off")
+            yield records, offset
 
     def _piece(self, offset: int) -> bytes:
         wanted_end = min(offset + _PIECE_BYTES, self._size)
         if offset < self._buffer_start or wanted_end > self._buffer_start + len(self._buffer):
-            self._buffer, self._buffer_start = self._file.read_at(_BUFFER_BYTES, offset), offset
+            self._buffer, self._buffer_start = self._file.read_at(self._buffer_bytes, offset), offset
         return self._buffer[offset - self._buffer_start : wanted_end - self._buffer_start]
 
 
-def _decode_record(content: bytearray) -> tuple[dict[str, str], bytes] | None:
-    """The headers, by lower-case name, and the block of exactly one record. Repeated headers are joined by commas."""
-    head_end = content.find(BLANK_LINE)
-    if head_end < 0:
-        return None
+def _stretches(offset: int, end: int, member: _Member | None) -> Iterator[Stretch]:
+    records = member.records if member else [(None, b"")]
+    return (Stretch(offset, end, headers, block) for headers, block in records)
+
+
+def _taken_records(content: bytearray) -> Iterator[_Record]:
+    """Take the whole records off the front of ``content``. What can't become a record raises ``ValueError``."""
+    while _OPENING.startswith(content[: len(_OPENING)]):
+        if (head_end := content.find(BLANK_LINE)) < 0:
+            return
+        headers = _decoded_headers(content[:head_end])
+        if "warc-type" not in headers or not headers.get("content-length", "").isdecimal():
+            break
+        start = head_end + len(BLANK_LINE)
+        end = start + int(headers["content-length"])
+        if len(content) < end + len(BLANK_LINE):
+            return
+        if not content.startswith(BLANK_LINE, end):
+            break
+        yield headers, bytes(memoryview(content)[start:end])
+        del content[: end + len(BLANK_LINE)]
+    raise ValueError("this is no WARC record")
+
+
+def _decoded_headers(head: bytearray) -> dict[str, str]:
+    """By lower-case name. Repeated headers are joined by commas."""
     headers: dict[str, str] = {}
-    for line in _FOLD.sub(" ", content[:head_end].decode(errors="replace")).split("\r\n")[1:]:
+    for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")[1:]:
         name, _, value = line.partition(":")
         name, value = name.lower(), value.strip(" \t")
         headers[name] = f"{headers[name]}, {value}" if name in headers else value
-    block = bytes(memoryview(content)[head_end + len(BLANK_LINE) : -len(BLANK_LINE)])
-    has_its_length = headers.get("content-length", "-").lstrip("0") == str(len(block)).lstrip("0")
-    return (headers, block) if has_its_length and "warc-type" in headers and content.endswith(BLANK_LINE) else None
+    return headers

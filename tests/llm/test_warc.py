@@ -3,8 +3,10 @@
 import gzip
 import random
 import re
+import tracemalloc
+from base64 import b32encode
 from datetime import UTC, datetime
-from hashlib import sha1
+from hashlib import md5, sha1, sha256
 from itertools import accumulate
 from pathlib import Path
 
@@ -12,7 +14,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dealmill.llm.warc import follow_revisits, read_warc, write_warc
+from dealmill.llm.__main__ import main
+from dealmill.llm.warc import fetch_records, follow_revisits, read_warc, write_warc
 from dealmill.llm.warc_members import GZIP_MAGIC, Archive
 from dealmill.session import session_settings
 from tests.llm.corpora import prose, with_clashing_columns
@@ -80,6 +83,71 @@ def test_damage_is_reported_once_and_costs_only_its_own_record(size):
     assert in_ranges(b"".join(members), size) == list(zip([0, *ends], ends, survivors))
 
 
+@pytest.mark.parametrize("size", [3000, 10**7])
+def test_a_member_with_many_records_gives_all_of_them_or_none(size):
+    chance = random.Random(3)
+    blocks = [chance.randbytes(chance.choice([0, 10, 20_000])) for _ in range(30)]
+    plain, last = b"".join(gzip.decompress(member(block)) for block in blocks), member(b"last")
+    whole, with_junk = gzip.compress(plain), gzip.compress(plain + b"junk")
+    assert in_ranges(whole + last, size)[:-1] == [(0, len(whole), block) for block in blocks]
+    for damaged in (with_junk, whole[:-8] + bytes(4) + whole[-4:]):
+        assert [block for _, _, block in in_ranges(damaged + last, size)] == [None, b"last"]
+
+
+def test_a_file_that_was_compressed_as_a_whole_is_read_in_little_memory():
+    record = gzip.decompress(member(random.Random(4).randbytes(50_000)))
+    content = gzip.compress(record * 1000, compresslevel=0)
+    tracemalloc.start()
+    count = sum(1 for _ in Archive(pa.BufferReader(content)).stretches(0, len(content)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 1000 and peak < len(content) / 10
+
+
+def test_records_are_fetched_by_their_places_whatever_lies_between_them(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(member(f"{name}{n}".encode()) for n in range(40)))
+    chosen = read_warc(spark, str(tmp_path)).where("string(payload) LIKE '%7'")
+    expected = values(chosen, "file", "offset", "length", "payload")
+    for path in tmp_path.glob("*.warc.gz"):
+        spans = [range(offset, offset + length) for file, offset, length, _ in expected if file.endswith(path.name)]
+        path.write_bytes(bytes(byte * any(at in span for span in spans) for at, byte in enumerate(path.read_bytes())))
+
+    def fetched(places: list[tuple], allow_damage: bool = False) -> list[tuple]:
+        table = frame(spark, "file string, offset long, length long, payload binary", places)
+        return values(fetch_records(table, allow_damage), "file", "offset", "length", "payload")
+
+    file, offset, length, _ = expected[0]
+    assert fetched([*expected, *expected, (file, None, 5, None)]) == expected and len(expected) == 8
+    stale = [(file, -1, 9, None), (file, 0, length, None), (file, offset, length + 1, None), (file, 10**9, 9, None)]
+    assert fetched(stale, allow_damage=True) == stale and fetched([]) == []
+
+
+def test_an_audit_holds_payloads_against_their_digests_in_any_notation(spark, tmp_path):
+    def record(name: str, digest: str, payload: bytes = b"page", refers_to: str = "") -> bytes:
+        headers = {"Record-ID": name, "Payload-Digest": digest, "Refers-To": refers_to}
+        written = member(payload, headers="".join(f"WARC-{key}: {text}\r\n" for key, text in headers.items() if text))
+        return gzip.compress(gzip.decompress(written).replace(b"resource", b"revisit")) if refers_to else written
+
+    usual = f"sha1:{b32encode(sha1(b'page').digest()).decode()}"
+    cases = {
+        "base32": ("intact", usual),
+        "padded": ("intact", f"SHA-256:{b32encode(sha256(b'page').digest()).decode()}"),
+        "hexadecimal": ("intact", f"md5:{md5(b'page').hexdigest().upper()}"),
+        "altered": ("digest_mismatch", usual, b"Page"),
+        "unstated": ("unchecked", ""),
+        "unknown": ("unchecked", "other:1234"),
+        "again": ("intact", usual, b"", "base32"),
+        "altered again": ("digest_mismatch", usual, b"", "altered"),
+        "otherwise hashed": ("unchecked", usual, b"", "padded"),
+        "orphan": ("missing_original", usual, b"", "elsewhere"),
+    }
+    (tmp_path / "crawl.warc.gz").write_bytes(b"junk" + b"".join(record(name, *cases[name][1:]) for name in cases))
+    main(["audit_of_crawl", "--data", f"{tmp_path}/*.warc.gz", "--out", f"{tmp_path}/audit"])
+    found = values(spark.read.parquet(f"{tmp_path}/audit"), "record_id", "finding")
+    assert_same_rows(found, [(None, "damaged"), *((name, case[0]) for name, case in cases.items())])
+
+
 def test_a_foreign_archive_is_read_and_its_damage_fails_the_job_unless_allowed(spark, tmp_path):
     headers = "warc-target-uri:\t dns:a\r\nNote: one\r\n\ttwo\r\nNote: three\r\nWARC-Date: 2024-03-10T02:30:00Z\r\n"
     whole, folder = member(b"a\r\n\r\nb", headers=headers), tmp_path / "two words 100%"
