@@ -78,17 +78,31 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray,
 def _runs(symbols: np.ndarray, bounds: np.ndarray, min_words: int, min_repeats: int) -> np.ndarray:
     """The starts, lengths and periods of all runs, by start and period."""
     forwards, backwards = CommonExtensions(symbols), CommonExtensions(symbols[::-1])
-    found = [np.empty((3, 0), np.int64)]
-    for at, period, spacing in _matching_probes(symbols, bounds, min_words, min_repeats):
+    runs = np.empty((3, 0), np.int64)
+    for probes in _matching_probes(symbols, bounds, min_words, min_repeats):
+        at, period, spacing = np.compress(~_meets_known_run(*probes[:2], runs), probes, axis=1)
         behind = backwards.lengths(len(symbols) - at, len(symbols) - at - period)
         matching = behind + forwards.lengths(at, at + period)
         # Of the probes that meet the same run, the first one reports it.
-        found.append(np.stack([at - behind, matching + period, period])[:, (behind < spacing) & (matching >= spacing)])
+        found = np.stack([at - behind, matching + period, period])[:, (behind < spacing) & (matching >= spacing)]
+        runs = _with_smallest_periods(np.hstack([runs, found]))
+    starts, _, periods = runs
+    return runs.take(np.lexsort([periods, starts]), axis=1)
 
-    # A multiple of a run's period finds the very same stretch again (Fine and Wilf), and sorts after it.
-    starts, lengths, periods = stretches = np.unique(np.hstack(found), axis=1)
-    smallest = np.flatnonzero(np.diff(starts, prepend=-1) | np.diff(lengths, prepend=0))
-    return stretches.take(smallest[np.lexsort([periods[smallest], starts[smallest]])], axis=1)
+
+def _meets_known_run(at: np.ndarray, period: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Whether a probe spans whole periods of the run that reaches farthest from it, and so can find only that."""
+    starts, lengths, periods = np.insert(runs, 0, (0, 0, 1), axis=1)
+    reach = np.maximum.accumulate(starts + lengths)
+    reached_by = np.maximum.accumulate(np.arange(len(reach)) * (starts + lengths == reach))
+    last_begun = np.searchsorted(starts, at, "right") - 1
+    return (at + period < reach[last_begun]) & (period % periods[reached_by][last_begun] == 0)
+
+
+def _with_smallest_periods(stretches: np.ndarray) -> np.ndarray:
+    """Each stretch once, by start. Every multiple of a run's period finds the very same stretch (Fine and Wilf)."""
+    starts, lengths, _ = in_order = stretches.take(np.lexsort(stretches[::-1]), axis=1)
+    return in_order.take(np.flatnonzero(np.diff(starts, prepend=-1) | np.diff(lengths, prepend=0)), axis=1)
 
 
 def _matching_probes(

@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 from hashlib import sha256
 from os.path import commonprefix
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,18 @@ def test_very_long_runs_of_short_and_long_periods():
     assert [row["collapsed"] for row in found] == ["x ", f"start {unit} end"]
 
 
+def test_probes_inside_a_known_run_are_skipped_and_no_other_run_is_lost(monkeypatch):
+    monkeypatch.setattr(periodic_runs, "_PROBES_AT_ONCE", 40)
+    chance = random.Random(9)
+    for words in [fibonacci_words(400), (["a"] * 30 + ["b"]) * 5, *(looping(chance) for _ in range(60))]:
+        (row,) = runs_in_texts(pa.array([" ".join(words)]), 1, 2).to_pylist()
+        assert [tuple(run.values()) for run in row["runs"]] == brute_force.periodic_runs(words, 1, 2)
+
+    with patch.object(CommonExtensions, "lengths", autospec=True, side_effect=CommonExtensions.lengths) as extend:
+        runs_in_texts(pa.array(["x " * 5000]))
+    assert sum(len(call.args[1]) for call in extend.call_args_list) < 1000
+
+
 def test_odd_rows_keep_their_text_and_its_white_space(spark):
     looped = (9, "\tBuy\n\n" + "now  or\nNEVER " * 8 + "now\r\nplease ")
     docs = with_clashing_columns(documents(spark, [*odd_rows(), looped])).withColumn("runs", F.lit("mine"))
