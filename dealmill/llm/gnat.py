@@ -7,7 +7,8 @@ the query. A subtree is skipped if some split point's range to it can't meet tha
 only ever rule subtrees out: leaves are scored exactly, in integers.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -83,7 +84,8 @@ class Gnat:
 
     def search(self, queries: Queries, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` highest scores in each query's windows and their ids, smaller ids first, then ``NO_SCORE``."""
-        best = _Best(queries, k)
+        fits_doubles = squared_lengths(queries.vectors).max(initial=0) * self._squared_radius < _EXACT_IN_DOUBLES**2
+        best = _Best(replace(queries, vectors=queries.vectors.astype(float if fits_doubles else np.int64)), k)
         self._visit(self._root, best, np.arange(len(queries.tags)))
         return best.scores, best.ids
 
@@ -91,7 +93,9 @@ class Gnat:
         if len(rows) <= self._leaf_size or depth == _MAX_DEPTH:
             return rows
         members = on_sphere(self._vectors[rows], self._squared_radius)
-        points = spread_out(self._random.choice(members, CANDIDATES_PER_SPLIT * self._degree), self._degree)
+        # The degree follows the subtree's size, or a node that is barely too large would crumble into tiny leaves.
+        degree = min(self._degree, math.ceil(len(rows) / self._leaf_size) + 1)
+        points = spread_out(self._random.choice(members, CANDIDATES_PER_SPLIT * degree), degree)
         if len(points) == 1:
             return rows
         to_points = distances(members, points)
@@ -114,16 +118,16 @@ class Gnat:
 
     def _scan(self, rows: np.ndarray, best: "_Best", asking: np.ndarray) -> None:
         queries = best.queries[asking]
-        fits_doubles = squared_lengths(queries.vectors).max() * self._squared_radius < _EXACT_IN_DOUBLES**2
-        scores = np.matmul(queries.vectors, self._vectors[rows].T, dtype=float if fits_doubles else np.int64)
+        scores = queries.vectors @ self._vectors[rows].T.astype(queries.vectors.dtype)
         self.scored += scores.size
         still_wanted = np.where(queries.lowest <= queries.highest, queries.lowest, -NO_SCORE).min(axis=1)
-        # A zero query ties with every row, so rows that would lose the tie are ruled out before any are listed.
-        wins_tie = self._ids[rows] <= best.last_ids(asking)[:, None]
-        query, column = np.nonzero((scores > still_wanted[:, None]) | ((scores == still_wanted[:, None]) & wins_tie))
-        found, row = scores[query, column].astype(np.int64)[:, None], rows[column]
-        is_other = (queries.tags[query] != self._tags[row])[:, None]
-        hit, window = np.nonzero(is_other & (queries.lowest[query] <= found) & (found <= queries.highest[query]))
+        query, column = np.divmod(np.flatnonzero(scores >= still_wanted.astype(scores.dtype)[:, None]), len(rows))
+        found, row = scores[query, column].astype(np.int64), rows[column]
+        # A zero query ties with every row, so rows that would lose the tie are ruled out before any are ranked.
+        can_win = (found > still_wanted[query]) | (self._ids[row] <= best.last_ids(asking)[query])
+        kept = np.flatnonzero(can_win & (queries.tags[query] != self._tags[row]))
+        query, row, found = query[kept], row[kept], found[kept, None]
+        hit, window = np.nonzero((queries.lowest[query] <= found) & (found <= queries.highest[query]))
         if len(hit):
             best.add(asking[query[hit]], window, found[hit, 0], self._ids[row[hit]])
 
@@ -132,7 +136,7 @@ class _Best:
     """The best so far in each window. Once a window has ``k``, its lower end rises to the last of them."""
 
     def __init__(self, queries: Queries, k: int) -> None:
-        self.queries = Queries(queries.vectors, queries.tags, queries.lowest.copy(), queries.highest)
+        self.queries = replace(queries, lowest=queries.lowest.copy())
         self.scores = np.full((*queries.lowest.shape, k), NO_SCORE)
         self.ids = np.full_like(self.scores, np.iinfo(np.int64).max)
 
