@@ -52,6 +52,11 @@ class Snapshot:
         """The six marts by name."""
         return LazyTables(MARTS, lambda name: getattr(self, name))
 
+    def pin_deals(self) -> "Snapshot":
+        """Clean the deals once, for a job that reads the marts several times. Call it before asking for them."""
+        self._staged["opportunities"] = pin(self.staged("opportunities"))
+        return self
+
     def pin_shared(self) -> "Snapshot":
         """Compute the two costly inputs that several marts share. Call it before asking for the marts."""
         cleaned_deals, topic_calls = self.staged("opportunities"), self.topic_calls

@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+# A filter of keys has at most so many words of 64 bits, which bounds its broadcast however many keys there are.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_KEY = 3
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", salts: Sequence[Column] = ()
@@ -55,6 +59,31 @@ def not_among(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> Data
     return splittable_join(rows, unwanted, keys, "left_anti")
 
 
+def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows whose keys occur in ``wanted``, nulls included, and for a few others.
+
+    ``rows`` aren't shuffled: the wanted keys come to them as a Bloom filter. Beyond some ten million
+    keys it flags ever more of the others, but it never misses a row.
+    """
+
+    def word_and_bits(own: DataFrame, other: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*(_widened(key, own.schema[key], other.schema[key]) for key in keys))
+        places = (F.shiftright(hashed, 32 + 6 * turn).bitwiseAND(63).cast("int") for turn in range(_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return hashed.bitwiseAND(_FILTER_WORDS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    word, bits = word_and_bits(wanted, rows)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(rows, wanted)
+    met = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return met.withColumn(flag, F.isnotnull("_bits") & (F.col("_bits").bitwiseAND(bits) == bits)).drop("_word", "_bits")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``flag_possible`` flags. Ahead of a join, it spares the shuffle most rows without a partner."""
+    return flag_possible(rows, wanted, keys, "_possible").where("_possible").drop("_possible")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom), frames)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.functions.text import contains_pattern
-from dealmill.operators.joins import lookup, splittable_join
+from dealmill.operators.joins import lookup, possibly_among, splittable_join
 from dealmill.operators.ranking import first_per_key
 
 # Texts are cut up once for each anchor size in use, so only a few sizes are allowed.
@@ -27,6 +27,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 _PIECES_OFFERED = 4
 _STRETCHES_PER_PIECE = 8
 _BYTES_PER_BROADCAST_ROW = 48
+_MOST_BYTES_CARRIED = 128
 
 
 def has_literal(pattern: Column) -> Column:
@@ -58,7 +59,8 @@ def substring_join(
     Both tables are read several times, so they should be stored. Rows without an anchor are ignored,
     and a pattern's other columns come with it.
     Patterns of as many anchor sizes as fit in ``max_broadcast_bytes`` are broadcast, so that neither
-    stretches nor matches leave their task. The other sizes are joined by a shuffle.
+    stretches nor matches leave their task. The other sizes are joined by a shuffle of just the
+    stretches that may be an anchor.
     """
     anchored, carried = anchored.dropna(subset="anchor"), anchored.drop("anchor_size", "anchor").columns
     weight = F.sum(F.octet_length(pattern) + _BYTES_PER_BROADCAST_ROW)
@@ -74,12 +76,17 @@ def substring_join(
     met = _stretches(texts, text, light).join(F.broadcast(patterns_of(light)), "anchor")
     hits = met.where(_is_first_occurrence(text)).select(*carried, *texts.columns)
     if heavy:
-        # A hash stands in for the text on the way. The hints keep the optimizer, which doesn't see
-        # that the stretches far outweigh their texts, from broadcasting them.
-        hashed = texts.withColumn("_text_hash", F.xxhash64(text))
-        stretches = _stretches(hashed, text, heavy).select("_text_hash", "anchor").hint("merge")
-        pairs = splittable_join(stretches, patterns_of(heavy), ["anchor"]).select(*carried, "_text_hash").distinct()
-        hits = hits.union(splittable_join(pairs.hint("merge"), hashed, ["_text_hash"]).select(*hits.columns))
+        # A short text travels with its stretches, so that false pairs end where they meet. A hash stands in
+        # for a long one. The hints keep the optimizer, which doesn't see that the stretches far outweigh
+        # their texts, from broadcasting them.
+        is_short = F.octet_length(text) <= _MOST_BYTES_CARRIED
+        tags = {"_short_text": F.when(is_short, F.col(text)), "_text_hash": F.when(~is_short, F.xxhash64(text))}
+        stretches = _stretches(texts.select(text).distinct().withColumns(tags), text, heavy).select(*tags, "anchor")
+        promising = possibly_among(stretches, patterns_of(heavy), ["anchor"])
+        met = splittable_join(promising.hint("merge"), patterns_of(heavy), ["anchor"])
+        may_hold = F.isnull("_short_text") | contains_pattern(F.col("_short_text"), F.col(pattern))
+        pairs = met.where(may_hold).select(*carried, *tags).distinct().hint("merge")
+        hits = hits.union(splittable_join(pairs, texts.withColumns(tags), list(tags)).select(*hits.columns))
     return hits.where(contains_pattern(F.col(text), F.col(pattern)))
 
 

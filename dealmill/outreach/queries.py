@@ -78,7 +78,8 @@ def search_briefings(
     """
     store = open_store(spark, location)
     with scratch_scope(spark):
-        prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
+        snapshot = Snapshot.from_folder(spark, data_dir, as_of).pin_deals()
+        prepared, resolver = prepare_snapshot(spark, snapshot, searches)
         return briefed_searches(brief_searches(prepared, resolver, store))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from dealmill.functions.columns import named, quoted
 from dealmill.functions.text import non_empty
-from dealmill.operators.joins import splittable_join, union_all
+from dealmill.operators.joins import flag_possible, possibly_among, splittable_join, union_all
 from dealmill.operators.ranking import top_per_key
 from dealmill.operators.substrings import choose_anchors, has_literal, substring_join
 from dealmill.search.catalog import SearchableColumns
@@ -35,8 +35,6 @@ LABEL_FIELDS = ("first_name", "last_name", "email", "company", "name", "account_
 _RECORD_ORDER = ("record_id", "usage_month", "account_id", "matched_record", "matched_value")
 _RECORD_FIELDS = (*_RECORD_ORDER, "stated_name")
 _ANCHOR = ("anchor_size", "anchor")
-# Sought ids are hashed to so many slots, which bounds their broadcast however many searches there are.
-_ID_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,41 +72,54 @@ class SearchableRecords:
     def __init__(self, tables: Mapping[str, DataFrame], index: DataFrame | None = None) -> None:
         self._columns = SearchableColumns(tables)
         self._cells = self._columns.cells(self._columns.records(_record_fields))
+        self._rivals = F.col("value_text")
         self._index = index
 
     def build_index(self) -> DataFrame:
         """One row per ``value_text`` and ``column``, with the first ``records`` that have it."""
-        first = _first_records(self._cells, "value_text", MATCHES_PER_COLUMN)
-        return first.groupBy("value_text", "column").agg(F.collect_list(F.struct(*_RECORD_FIELDS)).alias("records"))
+        cells = self._cells.withColumn("rivals", self._rivals).drop("value_text")
+        first = _first_records(cells, "rivals", MATCHES_PER_COLUMN).withColumn("value_text", F.lower("matched_value"))
+        records = F.collect_list(F.struct(*_RECORD_FIELDS)).alias("records")
+        return first.groupBy("rivals", "value_text", "column").agg(records).drop("rivals")
 
     def index(self) -> DataFrame:
         if self._index is None:
             self._index = pin(self.build_index())
         return self._index
 
-    def within_reach(self, searches: DataFrame) -> "SearchableRecords":
-        """The records without the numbers that none of the searches can match, unless all are indexed already.
+    def within_reach(self, searches: DataFrame, probe: Column | bool = False) -> "SearchableRecords":
+        """The records without the values that none of the searches can return, unless all are indexed already.
 
         Most values are ids, and those of the largest tables all are. Only the same number finds one,
-        or a pattern of digits and wildcards.
+        or a pattern of digits and wildcards. If no search is a name, every value must be sought as it is.
+        Wildcards alone tell values apart only by length, so they need just the first records of each length.
+
+        Args:
+            probe: Which names to look for in the bare values first. They reach only those that they occur in.
         """
         if self._index is not None:
             return self
-
-        def holds_only(text: str, characters: str) -> Column:
-            return F.btrim(text, F.lit(characters)) == ""
-
-        def slot(text: str) -> Column:
-            return F.pmod(F.xxhash64(text), F.lit(_ID_SLOTS))
-
-        narrowed, fits_numbers = copy(self), holds_only("search_value", f"{string.digits}%_")
-        has_number_pattern = searches.agg(F.bool_or(fits_numbers & (input_type() == "name"))).first()[0]
-        if has_number_pattern is None:
+        narrowed, is_number = copy(self), _holds_only("value_text", string.digits)
+        is_wildcards = ~has_literal(F.col("search_value"))
+        is_name = (input_type() == "name") & ~is_wildcards
+        is_probed, is_unprobed = is_name & F.lit(probe), is_name & ~F.lit(probe)
+        kinds = map(F.bool_or, (is_unprobed, is_unprobed & fits_numbers(), is_probed, is_wildcards))
+        needs_all_text, needs_all_numbers, has_probes, has_wildcards = searches.agg(*kinds).first()
+        if needs_all_text is None:
             narrowed._cells = self._cells.limit(0)
-        elif not has_number_pattern:
-            sought = searches.where(fits_numbers).select(slot("search_value").alias("slot")).distinct()
-            marked = self._cells.join(F.broadcast(sought), slot("value_text") == F.col("slot"), "left")
-            narrowed._cells = marked.where(F.isnotnull("slot") | ~holds_only("value_text", string.digits)).drop("slot")
+        elif not needs_all_numbers:
+            in_doubt = is_number | (not needs_all_text)
+            sought = searches.where(fits_numbers() | (not needs_all_text)).select(*named(value_text="search_value"))
+            if has_probes:
+                bare = self._cells.where(in_doubt).select("value_text")
+                found = substring_join(searches.where(is_probed), "search_value", bare, "value_text")
+                sought = sought.union(found.select("value_text"))
+            flagged = flag_possible(self._cells, sought, ["value_text"], "is_sought")
+            in_reach = F.col("is_sought") | ~in_doubt
+            narrowed._cells = flagged if has_wildcards else flagged.where(in_reach)
+            # Values are in lower case, so the capital keeps the rivals by length apart from those by value.
+            same_length = F.concat(F.lit("L"), F.length("value_text").cast("string"))
+            narrowed._rivals = F.when(in_reach, F.col("value_text")).otherwise(same_length)
         return narrowed
 
     def match(self, searches: DataFrame, k: int = MATCHES_PER_COLUMN) -> DataFrame:
@@ -141,10 +152,19 @@ class SearchableRecords:
         return matches.withColumns({"input_type": input_type(), **self._columns.origin()})
 
 
+def fits_numbers() -> Column:
+    """Whether a search has only digits and wildcards, and so can match a number."""
+    return _holds_only("search_value", f"{string.digits}%_")
+
+
+def _holds_only(text: str, characters: str) -> Column:
+    return F.btrim(text, F.lit(characters)) == ""
+
+
 def _by_value(searches: DataFrame, values: DataFrame) -> DataFrame:
     """The rows whose value contains a search that has an anchor, or equals one that hasn't."""
-    whole = searches.where(F.isnull("anchor")).drop(*_ANCHOR)
-    equal = splittable_join(values, whole.withColumn("value_text", F.col("search_value")), ["value_text"])
+    whole = searches.where(F.isnull("anchor")).drop(*_ANCHOR).withColumn("value_text", F.col("search_value"))
+    equal = splittable_join(possibly_among(values, whole, ["value_text"]), whole, ["value_text"])
     return substring_join(searches, "search_value", values, "value_text").unionByName(equal)
 
 

@@ -66,4 +66,4 @@ def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime | Non
 
 def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
     searches, resolver = prepare_snapshot(spark, snapshot)
-    return searches.for_each_spelling(resolver.records["marts"].match(searches.values))
+    return searches.for_each_spelling(resolver.within_reach("marts", searches.values).match(searches.values))

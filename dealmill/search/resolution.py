@@ -16,6 +16,7 @@ from dealmill.search.matching import (
     MATCHES_PER_COLUMN,
     PreparedSearches,
     SearchableRecords,
+    fits_numbers,
 )
 from dealmill.search.requests import typed_searches
 from dealmill.sources.scratch import pin
@@ -102,6 +103,10 @@ class Resolver:
             for layer, tables in zip(LAYERS, (marts, staging))
         }
 
+    def within_reach(self, layer: str, values: DataFrame) -> SearchableRecords:
+        """The records of a layer that the searches need. Names that the marts lack are rare in staging too."""
+        return self.records[layer].within_reach(values, probe=fits_numbers() | (layer == "staging"))
+
     def resolve(self, searches: PreparedSearches) -> DataFrame:
         """The ranked candidate accounts of each ``search_text``. A search without any gets no row."""
         return searches.for_each_spelling(self._resolve(searches.values)).select("search_text", *CANDIDATE_COLUMNS)
@@ -128,7 +133,7 @@ class Resolver:
         Only a search whose matches were cut off at its best confidence is matched again in full, and
         only its matches of that confidence leave their task to be counted.
         """
-        records = self.records[layer].within_reach(values)
+        records = self.within_reach(layer, values)
         matches = pin(score_matches(records.match(values)))
         candidates = rank_candidates(link_accounts(matches, self.marts["dim_accounts"]))
         highest = F.max("confidence").over(Window.partitionBy("search_value"))
@@ -151,7 +156,7 @@ class Resolver:
         return found.unionByName(self._candidates("staging", unresolved))
 
     def _candidates(self, layer: str, values: DataFrame) -> DataFrame:
-        matches = self.records[layer].within_reach(values).match(values)
+        matches = self.within_reach(layer, values).match(values)
         scored = score_matches(link_accounts(matches, self.marts["dim_accounts"]))
         return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *CANDIDATE_COLUMNS)
 
@@ -159,18 +164,14 @@ class Resolver:
 def prepare_snapshot(
     spark: SparkSession, snapshot: Snapshot, searches: DataFrame | None = None
 ) -> tuple[PreparedSearches, Resolver]:
-    """Searches, by default the snapshot's own typed ones, and a resolver with a fresh index of the marts.
+    """Searches, by default the snapshot's own typed ones, and a resolver for the snapshot.
 
-    Staging is indexed later, and only as far as the searches that the marts leave unresolved need it.
+    Each layer is indexed when it is searched, and only as far as the searches that come to it need it.
     """
-
-    def indexed_resolver() -> Resolver:
-        resolver = Resolver(snapshot.marts(), snapshot.staging())
-        resolver.records["marts"].index()
-        return resolver
-
     texts = typed_searches(snapshot.raw) if searches is None else searches
-    prepared, resolver = run_together(spark, lambda: PreparedSearches.of(texts), indexed_resolver)
+    prepared, resolver = run_together(
+        spark, lambda: PreparedSearches.of(texts), lambda: Resolver(snapshot.marts(), snapshot.staging())
+    )
     return prepared, resolver
 
 
