@@ -15,6 +15,11 @@ def count_labels(column: str, labels: Mapping[str, str]) -> dict[str, Column]:
     return {measure: F.count_if(F.col(column) == label) for measure, label in labels.items()}
 
 
+def count_kinds(column: str) -> Column:
+    """The exact distinct count of a column with few values per group. It needs no shuffle beyond the grouping's."""
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
 def sum_where(condition: Column, column: str) -> Column:
     """A sum to which other rows add 0. It is null only if every row qualifies and none has a value."""
     return F.sum(F.when(condition, F.col(column)).otherwise(0))

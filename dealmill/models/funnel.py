@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
 from dealmill.functions.labels import holds
-from dealmill.functions.measures import count_labels
+from dealmill.functions.measures import count_kinds, count_labels
 from dealmill.operators.joins import lookup
 from dealmill.vocabulary import MQL_STATUSES, SQL_STATUSES, TOUCH_TYPES
 
@@ -79,7 +79,7 @@ def flagged_leads(leads: DataFrame) -> DataFrame:
 
 def with_touches(leads: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add each lead's engagement and first campaign. An untouched lead gets zero counts."""
-    measures = (*engagement_measures(F.count_distinct("campaign_id")), *first_campaign_measures())
+    measures = (*engagement_measures(count_kinds("campaign_id")), *first_campaign_measures())
     touches = with_campaign(activities, campaigns, "left").groupBy("lead_id").agg(*measures)
     return leads.join(touches, "lead_id", "left").fillna(0, ["total_activities", "campaigns_touched", *TOUCH_TYPES])
 

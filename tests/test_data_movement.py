@@ -8,7 +8,8 @@ from dealmill.operators.substrings import choose_anchors, substring_join
 from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.session import session_settings
 from dealmill.sources.scratch import pin
-from tests.support import assert_same_frames, frame, values
+from tests.rows import touch
+from tests.support import assert_same_frames, final_plan, frame, snapshot_of, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -67,3 +68,12 @@ def test_values_and_stretches_that_nobody_seeks_are_not_shuffled(spark):
     anchored = pin(choose_anchors(frame(spark, "pattern string", [("@1234.",)]), "pattern"))
     found = substring_join(anchored, "pattern", shops(spark), "company", max_broadcast_bytes=0)
     assert max(shuffles(found)) <= 2000 and values(found, "account_id") == [1234]
+
+
+def test_touches_are_summed_up_per_lead_before_their_shuffle(spark):
+    touches = [touch(number, 1, number % 3 or None, 1) for number in range(30)]
+    snapshot = snapshot_of(spark, leads=[{"lead_id": 1}], lead_activities=touches, campaigns=[{"campaign_id": 2}])
+    leads = snapshot.touched_leads
+    assert values(leads, "total_activities", "campaigns_touched", "first_campaign_id") == [(30, 2, 2)]
+    exchanges = [line for line in final_plan(leads).splitlines() if "Exchange hashpartitioning(lead_id" in line]
+    assert exchanges and not any("campaign_id" in line for line in exchanges)
