@@ -91,6 +91,6 @@ def with_outcome(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return with_deal.withColumn("reached_closed_won", holds(F.col("opp_is_won")))
 
 
-def fct_funnel(touched_leads: DataFrame, deals: DataFrame) -> DataFrame:
-    """Each row of ``with_touches`` with its deal outcome: one row per lead."""
-    return with_outcome(touched_leads, deals).selectExpr(*FUNNEL_COLUMNS)
+def fct_funnel(lead_outcomes: DataFrame, activities: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each row of ``with_outcome`` with its touches, which come last so that they are shuffled only once."""
+    return with_touches(lead_outcomes, activities, campaigns).selectExpr(*FUNNEL_COLUMNS)

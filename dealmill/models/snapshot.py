@@ -123,7 +123,7 @@ class Snapshot:
 
     @cached_property
     def fct_funnel(self) -> DataFrame:
-        return funnel.fct_funnel(self.touched_leads, self.staged("opportunities"))
+        return funnel.fct_funnel(self.lead_outcomes, self.staged("lead_activities"), self.staged("campaigns"))
 
     @cached_property
     def fct_opportunities(self) -> DataFrame:

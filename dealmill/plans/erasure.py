@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dealmill.concurrency import run_each
 from dealmill.functions.columns import named
 from dealmill.functions.text import search_form
-from dealmill.operators.joins import lookup, union_all
+from dealmill.operators.joins import flag_possible, lookup, possibly_among, union_all
 from dealmill.plans.indexing import publish_search_indexes
 from dealmill.plans.refresh import CONTROL_TOTALS, refresh
 from dealmill.plans.warehouse import Warehouse
@@ -75,9 +75,21 @@ def remaining_rows(
     def without_people(feed: str) -> dict[str, DataFrame]:
         key, doings = _PEOPLE[feed]
         people = raw[feed].withColumn("address", search_form("email"))
-        ids = pin(lookup(people, addresses, "address", "left_semi").select(key).distinct())
-        others = lookup(people, addresses, "address", "left_anti", spread_by=key).drop("address")
-        return {feed: lookup(others, ids, key, "left_anti"), doings: lookup(raw[doings], ids, key, "left_anti")}
+        requested = lookup(possibly_among(people, addresses, ["address"]), addresses, "address", "inner")
+        ids = pin(requested.select(key).distinct())
+
+        def without(rows: DataFrame, unwanted: Mapping[str, DataFrame]) -> DataFrame:
+            """Only rows that may have a requested person's id, even a null one, are shuffled for a closer look."""
+            flagged = flag_possible(rows, ids, [key], "_suspect")
+            suspects = flagged.where("_suspect")
+            # The optimizer would move an anti join ahead of the flag, and so shuffle every row.
+            for column, listed in unwanted.items():
+                marked = lookup(suspects, listed.withColumn("_listed", F.lit(True)), column, spread_by=key)
+                suspects = marked.where(F.isnull("_listed")).drop("_listed")
+            return flagged.where("NOT _suspect").unionByName(suspects).drop("_suspect")
+
+        others = without(people, {"address": addresses, key: ids}).drop("address")
+        return {feed: others, doings: without(raw[doings], {key: ids})}
 
     pairs = run_each(addresses.sparkSession, without_people, _PEOPLE).values()
     return {feed: rows for pair in pairs for feed, rows in pair.items()}

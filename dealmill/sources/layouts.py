@@ -3,11 +3,20 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dealmill.functions.columns import identifier
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", parquet_codec(rows.sparkSession))
+
+
 @dataclass(frozen=True)
 class Layout:
     """By default, plain Parquet files in one folder.
@@ -31,9 +40,9 @@ class Layout:
         elif self.partition_by:
             order = filter(None, (self.partition_by, self.sort_by))
             arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)
-            arranged.write.partitionBy(self.partition_by).parquet(path)
+            _writer(arranged).partitionBy(self.partition_by).parquet(path)
         else:
-            rows.write.parquet(path)
+            _writer(rows).parquet(path)
 
     def clause(self) -> str:
         """What ``CREATE TABLE`` must say of files in this layout."""
@@ -45,6 +54,6 @@ class Layout:
     def _write_buckets(self, rows: DataFrame, path: str) -> None:
         """Spark writes buckets only for a catalog table. It is an external one, so dropping it leaves the files."""
         name = f"default.dealmill_{uuid.uuid4().hex}"
-        writer = rows.write.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
+        writer = _writer(rows).bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
         writer.saveAsTable(name, format="parquet", path=path)
         rows.sparkSession.sql(f"DROP TABLE {name}")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 
 from dealmill.operators.joins import possibly_among
 from dealmill.operators.substrings import choose_anchors, substring_join
+from dealmill.plans.erasure import remaining_rows
 from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.session import session_settings
+from dealmill.sources.layouts import Layout
 from dealmill.sources.scratch import pin
 from tests.rows import touch
 from tests.support import assert_same_frames, final_plan, frame, snapshot_of, values
@@ -77,3 +79,18 @@ def test_touches_are_summed_up_per_lead_before_their_shuffle(spark):
     assert values(leads, "total_activities", "campaigns_touched", "first_campaign_id") == [(30, 2, 2)]
     exchanges = [line for line in final_plan(leads).splitlines() if "Exchange hashpartitioning(lead_id" in line]
     assert exchanges and not any("campaign_id" in line for line in exchanges)
+
+
+def test_an_erasure_shuffles_only_the_rows_of_the_people_concerned(spark):
+    leads = [{"lead_id": number, "email": f"{number}@a.example"} for number in range(300)]
+    raw = snapshot_of(spark, leads=leads, lead_activities=[touch(n, n // 2, None, 1) for n in range(600)]).raw
+    remaining = remaining_rows(raw, frame(spark, "email string", [("7@a.example",)]))
+    for feed, rows_each in (("leads", 1), ("lead_activities", 2)):
+        assert max(shuffles(remaining[feed])) <= rows_each
+        assert values(remaining[feed], "lead_id") == sorted([*range(7), *range(8, 300)] * rows_each)
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(partition_by="kind"), Layout(bucket_by="id", buckets=2)])
+def test_tables_are_stored_with_zstandard(spark, tmp_path, layout):
+    layout.write(spark.range(4).selectExpr("id", "id % 2 AS kind"), f"{tmp_path}/table")
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
