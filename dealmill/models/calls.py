@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named
-from dealmill.functions.measures import count_rows, mean_where, or_zero, sum_where
+from dealmill.functions.measures import count_kinds, count_rows, mean_where, or_zero, sum_where
 from dealmill.models.accounts import account_attributes
 from dealmill.operators.joins import lookup
 from dealmill.operators.rollups import attach_rollups
@@ -32,8 +32,8 @@ def call_topic_summary(trackers: DataFrame) -> DataFrame:
     }
     return trackers.groupBy("call_id").agg(
         *named(
-            unique_topics=F.count_distinct("tracker_name"),
-            unique_categories=F.count_distinct("tracker_category"),
+            unique_topics=count_kinds("tracker_name"),
+            unique_categories=count_kinds("tracker_category"),
             total_mentions=or_zero(F.sum("mention_count")),
             **mentions,
         )

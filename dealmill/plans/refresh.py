@@ -37,6 +37,8 @@ MARTS_BY_DEAL = ("fct_calls", "fct_opportunities")
 # Those marts get a bucket for about this many bytes of the larger of their feeds.
 BUCKET_BYTES = 128 << 20
 MIN_BUCKETS, MAX_BUCKETS = 4, 1 << 16
+# Up to so many buckets, a file per task and bucket costs less than one more shuffle of the finished rows.
+FEW_BUCKETS = 8
 
 
 def refresh(
@@ -119,4 +121,5 @@ def published_relations(warehouse: Warehouse) -> DataFrame:
 def _by_deal(raw: Release) -> Layout:
     """The number of buckets is a power of two, so that it changes only when the feeds have doubled."""
     wanted = max(MIN_BUCKETS, *(raw.size_of(feed) / BUCKET_BYTES for feed in ("calls", "opportunities")))
-    return Layout(bucket_by="opp_id", buckets=min(2 ** math.ceil(math.log2(wanted)), MAX_BUCKETS))
+    buckets = min(2 ** math.ceil(math.log2(wanted)), MAX_BUCKETS)
+    return Layout(bucket_by="opp_id", buckets=buckets, gather_buckets=buckets > FEW_BUCKETS)

@@ -26,17 +26,20 @@ class Layout:
         bucket_by: A column by whose hash the rows are dealt into so many ``buckets``. Two tables with as
             many buckets join on it bucket by bucket, if they are read through the catalog.
         sort_by: The order within the files of a partitioned table. Buckets are sorted by their column.
+        gather_buckets: Whether to shuffle the rows by bucket first. Otherwise each task writes a file per bucket.
     """
 
     partition_by: str | None = None
     bucket_by: str | None = None
     buckets: int = 0
     sort_by: str | None = None
+    gather_buckets: bool = True
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write to a new folder. Rebalancing gives a small partition or bucket one file, and a hot one many tasks."""
         if self.bucket_by:
-            self._write_buckets(rows.hint("rebalance", self.buckets, self.bucket_by), path)
+            arranged = rows.hint("rebalance", self.buckets, self.bucket_by) if self.gather_buckets else rows
+            self._write_buckets(arranged, path)
         elif self.partition_by:
             order = filter(None, (self.partition_by, self.sort_by))
             arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(*order)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from dealmill.models.calls import call_topic_summary
 from dealmill.operators.joins import possibly_among
 from dealmill.operators.substrings import choose_anchors, substring_join
 from dealmill.plans.erasure import remaining_rows
@@ -10,7 +11,7 @@ from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.session import session_settings
 from dealmill.sources.layouts import Layout
 from dealmill.sources.scratch import pin
-from tests.rows import touch
+from tests.rows import touch, tracker
 from tests.support import assert_same_frames, final_plan, frame, snapshot_of, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,3 +95,17 @@ def test_an_erasure_shuffles_only_the_rows_of_the_people_concerned(spark):
 def test_tables_are_stored_with_zstandard(spark, tmp_path, layout):
     layout.write(spark.range(4).selectExpr("id", "id % 2 AS kind"), f"{tmp_path}/table")
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+def test_the_topics_of_calls_are_counted_in_one_shuffle(spark):
+    trackers = [tracker(number, 1, f"topic {number % 3}") for number in range(30)]
+    trackers.append({**tracker(30, 1, "other"), "tracker_category": None})
+    summary = call_topic_summary(snapshot_of(spark, call_trackers=trackers).staged("call_trackers"))
+    assert len(shuffles(summary)) == 1
+    assert values(summary, "unique_topics", "unique_categories", "total_mentions") == [(4, 3, 31)]
+
+
+def test_buckets_can_be_written_from_where_the_rows_lie(spark, tmp_path):
+    Layout(bucket_by="id", buckets=4, gather_buckets=False).write(spark.range(0, 300, 1, 3), f"{tmp_path}/table")
+    assert len(list(tmp_path.glob("table/*.parquet"))) == 3 * 4
+    assert values(spark.read.parquet(f"{tmp_path}/table"), "id") == list(range(300))
