@@ -77,7 +77,9 @@ def refresh(
         return {mart: warehouse.marts.write(mart, snapshot.marts()[mart], layout)}
 
     with scratch_scope(warehouse.spark):
-        snapshot.pin_shared()
+        # The usage mart reads none of the shared inputs, so a restart that owes no other mart does without them.
+        if not all(journal.is_done(f"marts.{mart}") for mart in MARTS if mart != USAGE_TABLE):
+            snapshot.pin_shared()
         written = journal.write_groups("marts", warehouse.marts, MARTS, write)
     notes = {**staging.notes, **forgetting_deliveries(warehouse.marts.latest()), "failures": failures}
     register_views(warehouse.marts.publish(written, notes))

@@ -1,5 +1,6 @@
 """Starting a Spark session and adjusting its settings."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and narrow rows take ten to fifty times as much in a sort or a hash table.
+FILE_BYTES_PER_TASK = 16 << 20
+SHUFFLE_BYTES_PER_TASK = 8 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing and the checkpoint folder are left to the cluster's settings."""
@@ -26,6 +31,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session with the settings of ``spark``, but for the given ones."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def small_task_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A session in which more input gives more tasks rather than larger ones. Finer settings of ``spark`` stay."""
+
+    def at_most(key: str, limit: int) -> dict[str, str]:
+        number, unit = re.match(r"\s*(\d+)([kmgtp]?)", (spark.conf.get(key, None) or str(limit)).lower()).groups()
+        return {key: str(min(limit, int(number) * 1024 ** "bkmgtp".index(unit or "b")))}
+
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes // FILE_BYTES_PER_TASK)
+    settings = {
+        **at_most("spark.sql.files.maxPartitionBytes", FILE_BYTES_PER_TASK),
+        **at_most("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES_PER_TASK),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return session_like(spark, settings)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some settings for a block, and put them back as they were."""

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealmill.session import small_task_session
+from dealmill.sources.folders import Folder
+from dealmill.sources.layouts import parquet_codec
 from dealmill.sources.lazy import LazyTables
 from dealmill.sources.store import TableStore
 
@@ -85,3 +88,11 @@ def parquet_feeds(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]
     """
     loaded = TableStore(spark, data_dir).latest()
     return loaded if loaded.number else LazyTables(FEED_SCHEMAS, lambda feed: read_feed(spark, data_dir, feed))
+
+
+def feed_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A ``small_task_session`` for work on the Parquet feeds that a folder has. It writes compact files."""
+    folder, files = Folder(spark, data_dir), [f"{feed}.parquet" for feed in FEED_SCHEMAS]
+    session = small_task_session(spark, sum(folder.size_of(file) for file in files if folder.has(file)))
+    session.conf.set("spark.sql.parquet.compression.codec", parquet_codec(spark))
+    return session

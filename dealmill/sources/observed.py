@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.columns import named, quoted
+from dealmill.session import session_like
 from dealmill.sources.store import StoredTable, TableStore
 
 
@@ -15,10 +16,7 @@ def observing_session(spark: SparkSession) -> SparkSession:
     A session that has observed a metric can't be serialized any more, and fitted MLlib models carry
     theirs to the executors. So the caller's own session never observes.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
+    return session_like(spark)
 
 
 def write_counted(store: TableStore, name: str, rows: DataFrame) -> StoredTable:

@@ -4,17 +4,23 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dealmill.models.calls import call_topic_summary
+from dealmill.models.snapshot import MARTS, Snapshot
 from dealmill.operators.joins import possibly_among
 from dealmill.operators.substrings import choose_anchors, substring_join
 from dealmill.plans.erasure import remaining_rows
+from dealmill.plans.journal import Journal
+from dealmill.plans.refresh import refresh
+from dealmill.plans.warehouse import Warehouse
 from dealmill.search.matching import PreparedSearches, SearchableRecords
-from dealmill.session import session_settings
+from dealmill.session import session_settings, small_task_session
 from dealmill.sources.layouts import Layout
 from dealmill.sources.scratch import pin
-from tests.rows import touch, tracker
-from tests.support import assert_same_frames, final_plan, frame, snapshot_of, values
+from tests.rows import events, touch, tracker
+from tests.support import AS_OF, assert_same_frames, final_plan, frame, snapshot_of, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shuffles(result: DataFrame) -> list[int]:
@@ -109,3 +115,28 @@ def test_buckets_can_be_written_from_where_the_rows_lie(spark, tmp_path):
     Layout(bucket_by="id", buckets=4, gather_buckets=False).write(spark.range(0, 300, 1, 3), f"{tmp_path}/table")
     assert len(list(tmp_path.glob("table/*.parquet"))) == 3 * 4
     assert values(spark.read.parquet(f"{tmp_path}/table"), "id") == list(range(300))
+
+
+def test_a_restart_does_not_prepare_the_inputs_of_marts_that_are_stored(spark, tmp_path, monkeypatch):
+    def stop_before_usage(step: str) -> None:
+        if step == "marts.fct_opportunities":
+            raise InterruptedError
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.store_raw(snapshot_of(spark, product_events=events(1, 1, 3)).raw)
+    run = warehouse.folder.child("_run")
+    with pytest.raises(InterruptedError):
+        refresh(warehouse, AS_OF, blocking=(), journal=Journal(run, 1, stop_before_usage))
+    monkeypatch.setattr(Snapshot, "pin_shared", lambda snapshot: pytest.fail("the shared inputs were computed again"))
+    refresh(warehouse, AS_OF, blocking=(), journal=Journal(run))
+    marts = warehouse.marts.latest()
+    assert set(marts) == set(MARTS) and values(marts["fct_product_usage"], "total_events") == [3]
+
+
+def test_more_input_gives_more_tasks_in_a_session_of_their_own(spark):
+    with session_settings(spark, {TASK_SIZES[0]: "2MB", TASK_SIZES[1]: "1g"}):
+        before = spark.conf.getAll
+        small, large = small_task_session(spark, 1000), small_task_session(spark, 16 << 30)
+        assert spark.conf.getAll == before
+    assert [int(large.conf.get(key)) for key in (*TASK_SIZES, PARTITIONS)] == [2 << 20, 8 << 20, 1024]
+    assert all(small.conf.get(key) == before[key] for key in (PARTITIONS, "spark.sql.session.timeZone"))
