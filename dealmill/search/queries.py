@@ -60,7 +60,7 @@ def resolve_accounts(
 @frees_scratch
 def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The searches that fit several accounts equally well and need a look before anyone writes to them."""
-    searches, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of))
+    searches, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of).pin_deals())
     return resolver.ambiguous(searches)
 
 

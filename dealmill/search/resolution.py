@@ -134,7 +134,8 @@ class Resolver:
         only its matches of that confidence leave their task to be counted.
         """
         records = self.within_reach(layer, values)
-        matches = pin(score_matches(records.match(values)))
+        deciding = ("search_value", "column", "match_rank", "account_id", "stated_name", "confidence")
+        matches = pin(score_matches(records.match(values)).select(*deciding))
         candidates = rank_candidates(link_accounts(matches, self.marts["dim_accounts"]))
         highest = F.max("confidence").over(Window.partitionBy("search_value"))
         tied = candidates.withColumn("highest", highest).where("confidence = highest")

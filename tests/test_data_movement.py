@@ -11,6 +11,7 @@ from dealmill.plans.erasure import remaining_rows
 from dealmill.plans.journal import Journal
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import Warehouse
+from dealmill.search import resolution
 from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.session import session_settings, small_task_session
 from dealmill.sources.layouts import Layout
@@ -38,6 +39,24 @@ def shuffles(result: DataFrame) -> list[int]:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def first_arguments(monkeypatch, owner: object, name: str) -> list:
+    """The list to which a function adds its first argument from now on, whenever it is called."""
+    function, seen = getattr(owner, name), []
+
+    def noting(first: object, *others: object, **options: object) -> object:
+        seen.append(first)
+        return function(first, *others, **options)
+
+    monkeypatch.setattr(owner, name, noting)
+    return seen
+
+
+def resolver_of_two_mills(spark) -> resolution.Resolver:
+    accounts = frame(spark, "account_id bigint, name string", [(1, "North Mill"), (2, "South Mill")])
+    visits = spark.range(10).selectExpr("id", "id % 2 + 1 AS account_id", "'Mill' AS company")
+    return resolution.Resolver({"dim_accounts": accounts, "visits": visits}, {"stg_accounts": accounts})
+
+
 def prepared(spark, *texts: str) -> PreparedSearches:
     return PreparedSearches.of(frame(spark, "search_text string", [(text,) for text in texts]))
 
@@ -140,3 +159,10 @@ def test_more_input_gives_more_tasks_in_a_session_of_their_own(spark):
         assert spark.conf.getAll == before
     assert [int(large.conf.get(key)) for key in (*TASK_SIZES, PARTITIONS)] == [2 << 20, 8 << 20, 1024]
     assert all(small.conf.get(key) == before[key] for key in (PARTITIONS, "spark.sql.session.timeZone"))
+
+
+def test_ties_are_counted_without_storing_the_labels_of_matches(spark, monkeypatch):
+    stored = first_arguments(monkeypatch, resolution, "pin")
+    ties = resolver_of_two_mills(spark).ambiguous(prepared(spark, "mill"))
+    assert values(ties, "confidence", "tied_accounts", "first_account_name") == [(75, 2, "North Mill")]
+    assert not {"matched_record", "matched_value", "reason"} & {column for table in stored for column in table.columns}
