@@ -10,6 +10,7 @@ from dealmill.functions.columns import named
 from dealmill.functions.labels import first_that_fits
 from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import lookup, not_among
+from dealmill.operators.ranking import first_per_key
 from dealmill.search.matching import (
     ACCOUNT_ID_FIELDS,
     ACCOUNT_NAME_FIELDS,
@@ -158,7 +159,9 @@ class Resolver:
 
     def _candidates(self, layer: str, values: DataFrame) -> DataFrame:
         matches = self.within_reach(layer, values).match(values)
-        scored = score_matches(link_accounts(matches, self.marts["dim_accounts"]))
+        # An account's first match in a column is also its best one there, and finding it takes no shuffle.
+        leading = first_per_key(matches, ["search_value", "column", "account_id", "stated_name"], ["match_rank"])
+        scored = score_matches(link_accounts(leading, self.marts["dim_accounts"]))
         return rank_candidates(scored).withColumn("layer", F.lit(layer)).select("search_value", *CANDIDATE_COLUMNS)
 
 

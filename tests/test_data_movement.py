@@ -166,3 +166,10 @@ def test_ties_are_counted_without_storing_the_labels_of_matches(spark, monkeypat
     ties = resolver_of_two_mills(spark).ambiguous(prepared(spark, "mill"))
     assert values(ties, "confidence", "tied_accounts", "first_account_name") == [(75, 2, "North Mill")]
     assert not {"matched_record", "matched_value", "reason"} & {column for table in stored for column in table.columns}
+
+
+def test_only_the_first_match_of_an_account_in_each_column_is_linked(spark, monkeypatch):
+    linked = first_arguments(monkeypatch, resolution, "link_accounts")
+    candidates = resolver_of_two_mills(spark).resolve(prepared(spark, "mill"))
+    assert values(candidates, "candidate_rank", "account_id", "confidence") == [(1, 1, 75), (2, 2, 75)]
+    assert values(linked[0].where("table_name = 'visits'"), "account_id", "match_rank") == [(1, 1), (2, 2)]
