@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dealmill.models.snapshot import Snapshot
 from dealmill.operators.joins import union_all
 from dealmill.search.catalog import searchable_values
+from dealmill.search.matching import PreparedSearches
 from dealmill.search.requests import classify, typed_searches
 from dealmill.search.resolution import link_accounts, prepare_snapshot, score_matches
 from dealmill.sources.feeds import parquet_feeds
@@ -35,15 +36,17 @@ def search_index(spark: SparkSession, data_dir: str, as_of: datetime | None = No
 @frees_scratch
 def match_records(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The best ten mart records per search and column."""
-    matches = _mart_matches(spark, Snapshot.from_folder(spark, data_dir, as_of))
-    return matches.select(*_MATCH_KEY, "role", "record_id", "usage_month", "matched_value", "is_exact")
+    searches, matches = _mart_matches(spark, Snapshot.from_folder(spark, data_dir, as_of))
+    details = ("role", "record_id", "usage_month", "matched_value", "is_exact")
+    return searches.for_each_spelling(matches).select(*_MATCH_KEY, *details)
 
 
 @frees_scratch
 def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The matched mart records that lead to an account, each with a confidence, a reason and a label."""
     snapshot = Snapshot.from_folder(spark, data_dir, as_of)
-    scored = score_matches(link_accounts(_mart_matches(spark, snapshot), snapshot.dim_accounts))
+    searches, matches = _mart_matches(spark, snapshot)
+    scored = score_matches(searches.for_each_spelling(link_accounts(matches, snapshot.dim_accounts)))
     details = ("account_id", "account_name", "confidence", "reason", "matched_value", "matched_record")
     return scored.select(*_MATCH_KEY, *details)
 
@@ -64,6 +67,6 @@ def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime | Non
     return resolver.ambiguous(searches)
 
 
-def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> DataFrame:
+def _mart_matches(spark: SparkSession, snapshot: Snapshot) -> tuple[PreparedSearches, DataFrame]:
     searches, resolver = prepare_snapshot(spark, snapshot)
-    return searches.for_each_spelling(resolver.within_reach("marts", searches.values).match(searches.values))
+    return searches, resolver.within_reach("marts", searches.values).match(searches.values)

@@ -11,6 +11,7 @@ from dealmill.plans.erasure import remaining_rows
 from dealmill.plans.journal import Journal
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import Warehouse
+from dealmill.search import queries as search
 from dealmill.search import resolution
 from dealmill.search.matching import PreparedSearches, SearchableRecords
 from dealmill.session import session_settings, small_task_session
@@ -173,3 +174,9 @@ def test_only_the_first_match_of_an_account_in_each_column_is_linked(spark, monk
     candidates = resolver_of_two_mills(spark).resolve(prepared(spark, "mill"))
     assert values(candidates, "candidate_rank", "account_id", "confidence") == [(1, 1, 75), (2, 2, 75)]
     assert values(linked[0].where("table_name = 'visits'"), "account_id", "match_rank") == [(1, 1), (2, 2)]
+
+
+def test_matches_are_linked_once_for_all_spellings_of_a_search(spark, datasets, monkeypatch):
+    linked = first_arguments(monkeypatch, search, "link_accounts")
+    assert not search.score_candidates(spark, datasets["tiny"]).isEmpty()
+    assert ["search_text" in matches.columns for matches in linked] == [False]
