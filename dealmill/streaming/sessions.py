@@ -16,6 +16,7 @@ from dealmill.functions.dates import moment
 from dealmill.functions.measures import count_rows
 from dealmill.operators.joins import not_among
 from dealmill.operators.sequences import with_running_max
+from dealmill.session import session_settings
 from dealmill.sources.store import TableStore
 from dealmill.streaming.admission import Admission
 from dealmill.streaming.clock import duration
@@ -24,6 +25,7 @@ from dealmill.streaming.runner import Inbox
 
 _EVENT_COLUMNS = ("event_id", "product_user_id", "account_id", "feature", "action", "event_timestamp")
 _COLUMNS = "first_event_id product_user_id is_late started_at ended_at events features".split()
+_EVENTS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,13 @@ class _EventAdmission(Admission):
         events = self.inbox.read(self.store.spark, self.feed).dropna(subset=["event_id", "product_user_id"])
         return events.where(F.col(self.time) < moment(self.as_of))
 
+    def _admit(self, batch: DataFrame, number: int) -> None:
+        """Judging sorts the batch but keeps no state, so its tasks follow the batch's size, not the state's layout."""
+        spark, key = batch.sparkSession, "spark.sql.shuffle.partitions"
+        partitions = max(int(spark.conf.get(key)), batch.count() // _EVENTS_PER_TASK)
+        with session_settings(spark, {key: str(partitions)}):
+            super()._admit(batch, number)
+
     def _with_latest(self, batch: DataFrame, number: int) -> DataFrame:
         judged = with_running_max(self._unseen(batch, number), ["event_id"], "microsecond", "latest")
         return judged.withColumn("latest", F.greatest("latest", F.lit(self.progress(number - 1)["latest"])))

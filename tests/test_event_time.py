@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from dealmill.cli import main
 from dealmill.errors import StreamEndedError
+from dealmill.operators.sequences import with_running_max
 from dealmill.plain_sql import statement
 from dealmill.sources.feeds import FEED_SCHEMAS, parquet_path
 from dealmill.sources.store import TableStore
@@ -250,3 +251,19 @@ def test_corrections_lead_from_the_stored_followups_to_the_batch_join(datasets,
     added, withdrawn = (changes.where(changes.correction == kind).drop("correction") for kind in ("added", "withdrawn"))
     assert set(values(withdrawn, "status")) == {"missed"}
     assert_same_frames(job.stored().exceptAll(withdrawn).union(added), job.corrected())
+
+
+def test_a_large_batch_of_events_is_judged_in_more_tasks_than_the_state_has(inboxes, store, monkeypatch):
+    partitions = []
+
+    def noting_partitions(rows, *others):
+        partitions.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return with_running_max(rows, *others)
+
+    monkeypatch.setattr("dealmill.streaming.sessions._EVENTS_PER_TASK", 10)
+    monkeypatch.setattr("dealmill.streaming.sessions.with_running_max", noting_partitions)
+    job = ProductSessions(inboxes["product_events"], store, as_of=AS_OF)
+    deliver(job.inbox, [*(event(number, 1, at(40, number)) for number in range(59)), event(59, 1, at())])
+    job.finish()
+    assert partitions == ["6"]
+    assert values(job.sessions_and_late_events(), "is_late", "events") == [(False, 59), (True, 1)]
