@@ -10,7 +10,7 @@ from dealmill.concurrency import run_together
 from dealmill.functions.dates import snapshot_time
 from dealmill.models import accounts, calls, deals, funnel, reps, usage
 from dealmill.models.staging import CLEANERS
-from dealmill.sources.feeds import parquet_feeds
+from dealmill.sources.feeds import feed_session, parquet_feeds
 from dealmill.sources.json_feeds import UNDECLARED
 from dealmill.sources.lazy import LazyTables
 from dealmill.sources.scratch import pin
@@ -38,6 +38,11 @@ class Snapshot:
         """The snapshot held by a folder of ``<feed>.parquet`` files."""
         return cls(parquet_feeds(spark, data_dir), as_of)
 
+    @classmethod
+    def in_small_tasks(cls, spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> "Snapshot":
+        """Like ``from_folder``, for jobs that multiply their rows: all work on it runs in a ``feed_session``."""
+        return cls.from_folder(feed_session(spark, data_dir), data_dir, as_of)
+
     def staged(self, feed: str) -> DataFrame:
         """The cleaned view of one feed. Fields that nobody declared stay in the raw table."""
         if feed not in self._staged:

@@ -9,6 +9,7 @@ from dealmill.outreach import context
 from dealmill.outreach.batch import brief_searches, briefed_searches, draft_for_searches
 from dealmill.outreach.drafts import STANDARD_WORDING, Templates, draft
 from dealmill.search.resolution import prepare_snapshot
+from dealmill.sources.feeds import feed_session
 from dealmill.sources.scratch import frees_scratch, scratch_scope
 from dealmill.sources.store import open_store
 
@@ -76,11 +77,12 @@ def search_briefings(
 
     The tables ``matches`` and ``briefings`` are published at ``location``, by default in a scratch folder.
     """
-    store = open_store(spark, location)
+    store = open_store(feed_session(spark, data_dir), location)
     with scratch_scope(spark):
-        snapshot = Snapshot.from_folder(spark, data_dir, as_of).pin_deals()
+        snapshot = Snapshot.from_folder(store.spark, data_dir, as_of).pin_deals()
         prepared, resolver = prepare_snapshot(spark, snapshot, searches)
-        return briefed_searches(brief_searches(prepared, resolver, store))
+        briefed = brief_searches(prepared, resolver, store)
+    return briefed_searches(open_store(spark, store.location).release(briefed.number))
 
 
 @frees_scratch
@@ -92,6 +94,6 @@ def outreach_batch(
     templates: Templates = STANDARD_WORDING,
 ) -> DataFrame:
     """For every search, by default each typed company name and sign-up email: its account and an email to it."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of).pin_deals()
+    snapshot = Snapshot.in_small_tasks(spark, data_dir, as_of).pin_deals()
     prepared, resolver = prepare_snapshot(spark, snapshot, searches)
     return draft_for_searches(prepared, resolver, templates, draft_all=searches is None)

@@ -36,7 +36,7 @@ def search_index(spark: SparkSession, data_dir: str, as_of: datetime | None = No
 @frees_scratch
 def match_records(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The best ten mart records per search and column."""
-    searches, matches = _mart_matches(spark, Snapshot.from_folder(spark, data_dir, as_of))
+    searches, matches = _mart_matches(spark, Snapshot.in_small_tasks(spark, data_dir, as_of))
     details = ("role", "record_id", "usage_month", "matched_value", "is_exact")
     return searches.for_each_spelling(matches).select(*_MATCH_KEY, *details)
 
@@ -44,7 +44,7 @@ def match_records(spark: SparkSession, data_dir: str, as_of: datetime | None = N
 @frees_scratch
 def score_candidates(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The matched mart records that lead to an account, each with a confidence, a reason and a label."""
-    snapshot = Snapshot.from_folder(spark, data_dir, as_of)
+    snapshot = Snapshot.in_small_tasks(spark, data_dir, as_of)
     searches, matches = _mart_matches(spark, snapshot)
     scored = score_matches(searches.for_each_spelling(link_accounts(matches, snapshot.dim_accounts)))
     details = ("account_id", "account_name", "confidence", "reason", "matched_value", "matched_record")
@@ -56,14 +56,14 @@ def resolve_accounts(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, searches: DataFrame | None = None
 ) -> DataFrame:
     """Each search's ranked candidate accounts, from the marts or else from staging."""
-    prepared, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of), searches)
+    prepared, resolver = prepare_snapshot(spark, Snapshot.in_small_tasks(spark, data_dir, as_of), searches)
     return resolver.resolve(prepared)
 
 
 @frees_scratch
 def ambiguous_searches(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The searches that fit several accounts equally well and need a look before anyone writes to them."""
-    searches, resolver = prepare_snapshot(spark, Snapshot.from_folder(spark, data_dir, as_of).pin_deals())
+    searches, resolver = prepare_snapshot(spark, Snapshot.in_small_tasks(spark, data_dir, as_of).pin_deals())
     return resolver.ambiguous(searches)
 
 

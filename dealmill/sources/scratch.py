@@ -34,7 +34,7 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share one computation, and tells the optimizer the
     true size, so that it broadcasts the table if and only if it is small.
     """
-    return _pin_in(_current_folder(rows.sparkSession), rows)
+    return _pin_in(_current_folder(rows.sparkSession), rows, rows.sparkSession)
 
 
 def unpin(pinned: DataFrame) -> None:
@@ -43,10 +43,10 @@ def unpin(pinned: DataFrame) -> None:
 
 
 def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Pin the result of ``compute``, and free all else that it pinned on the way."""
+    """Pin the result of ``compute`` as a table of ``spark``, and free all else that it pinned on the way."""
     outer = _current_folder(spark)
     with scratch_scope(spark):
-        return _pin_in(outer, compute())
+        return _pin_in(outer, compute(), spark)
 
 
 def frees_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -84,8 +84,7 @@ def _current_folder(spark: SparkSession) -> TemporaryFolder:
     return _scope_folder.get() or application_folder(spark)
 
 
-def _pin_in(parent: TemporaryFolder, rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
+def _pin_in(parent: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
     folder = TemporaryFolder(spark, parent.location, "pinned", until_exit=False)
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.location)
     pinned = spark.read.schema(rows.schema).parquet(folder.location)

@@ -180,3 +180,9 @@ def test_matches_are_linked_once_for_all_spellings_of_a_search(spark, datasets,
     linked = first_arguments(monkeypatch, search, "link_accounts")
     assert not search.score_candidates(spark, datasets["tiny"]).isEmpty()
     assert ["search_text" in matches.columns for matches in linked] == [False]
+
+
+def test_matching_runs_in_small_tasks_and_returns_to_the_callers_session(spark, datasets, monkeypatch):
+    searched = first_arguments(monkeypatch, SearchableRecords, "match")
+    assert search.match_records(spark, datasets["tiny"]).sparkSession is spark
+    assert [int(searched[0].index().sparkSession.conf.get(key)) for key in TASK_SIZES] == [16 << 20, 8 << 20]
