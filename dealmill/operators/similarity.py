@@ -4,7 +4,8 @@ Similar sets must share many grams. With every set sorted rarest gram first, the
 grams therefore lie near the front of both (the prefix principle of Bayardo, Ma and Srikant, 2007).
 A language has few trigrams, so single grams would pair ever more texts as the tables grow. Sets are
 joined on *signatures* instead, combinations of three front grams, which are far rarer (Wang et al.,
-2016). Pairs that meet are then compared in full.
+2016). Most pairs that meet are ruled out on the spot by their *sketches*, words in which each gram flips
+one bit: sets differ in at least as many grams as their sketches do in bits. The rest are compared in full.
 
 In a *family* of texts with one long stem, such as numbered branches, all would meet all. But members
 that agree in a signature, in everything after it and in size are equally close to any text that first
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.columns import named
 from dealmill.functions.measures import count_rows
 from dealmill.functions.text import grams
-from dealmill.operators.joins import among, lookup, not_among, splittable_join, union_all
+from dealmill.operators.joins import among, lookup, not_among, possibly_among, splittable_join, union_all
 from dealmill.operators.ranking import top_per_key
 from dealmill.sources.scratch import pin
 
@@ -33,12 +34,14 @@ _GRAMS_PER_SIGNATURE = 3
 _GRAMS_PER_CLASS = 32
 # Families do without classes. Their signatures have two grams up to this size of set, and one beyond.
 _MOST_GRAMS_FOR_PAIRS = 256
-# A family's signatures carry their whole set up to this size. Pairs with a larger one are compared later.
+# A family's signatures carry their text, which is lighter than its set, up to these sizes. Pairs with a
+# larger one are compared later.
 _MOST_GRAMS_CARRIED = 96
+_MOST_BYTES_CARRIED = 8 * _MOST_GRAMS_CARRIED
 _STEM_PARTS = 4
 _FEWEST_GRAMS_IN_PART = 5
 _SLACK = 1e-9
-_SET_COLUMNS = ("id", "size", "reach", "members", "precedence")
+_SET_COLUMNS = ("id", "size", "reach", "sketch", "carried", "precedence")
 
 
 def nearest_texts(left: DataFrame, right: DataFrame, threshold: float, k: int, tie_break: str = "text") -> DataFrame:
@@ -73,10 +76,14 @@ def _packed(gram: Column) -> Column:
 
 def _rarest_first(texts: DataFrame) -> DataFrame:
     """The sets with hashes in place of grams. They never collide, as a gram is a single 64-bit number."""
-    members = texts.select("id", "left", "right", "precedence", F.explode("grams").alias("gram"))
-    counted = lookup(members, members.groupBy("gram").count(), "gram")
+    members = texts.select("id", F.explode("grams").alias("gram"))
+    counted = lookup(members, pin(members.groupBy("gram").count()), "gram")
     ordered = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("gram").alias("hash"))))["hash"]
-    return counted.groupBy("id", "left", "right", "precedence").agg(*named(grams=ordered, size=count_rows()))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64("gram").bitwiseAND(63).cast("int"))
+    sets = counted.groupBy("id").agg(*named(grams=ordered, size=count_rows(), sketch=F.bit_xor(bit)))
+    is_light = (F.size("grams") <= _MOST_GRAMS_CARRIED) & (F.octet_length("text") <= _MOST_BYTES_CARRIED)
+    carried = F.when(is_light, F.col("text")).alias("carried")
+    return sets.join(texts.select("id", "left", "right", "precedence", carried), "id")
 
 
 def _candidates(sets: DataFrame, threshold: float, k: int) -> DataFrame:
@@ -122,7 +129,7 @@ def _ordinary_pairs(lefts: DataFrame, rights: DataFrame, threshold: float) -> Da
     # The right set's size fixes the number of classes, so a left set prepares for each that it may meet.
     levels = F.sequence(_level(size * threshold**2), _level(size / threshold**2))
     left = _signatures(lefts.withColumn("level", F.explode(levels)), threshold)
-    met = _meet(left, _signatures(rights.withColumn("level", _level(size)), threshold), threshold)
+    met = _meet(left, _signatures(rights.withColumn("level", _level(size)), threshold), threshold, screen=True)
     return met.select("left_id", "right_id")
 
 
@@ -130,7 +137,8 @@ def _family_pairs(lefts: DataFrame, members: DataFrame, threshold: float, k: int
     left, right = (_signatures(sets.withColumn("level", F.lit(0)), threshold, length) for sets in (lefts, members))
     with_rest = right.withColumn("rest", F.xxhash64(F.slice("grams", F.col("place_0"), F.size("grams"))))
     met = _meet(left, top_per_key(with_rest, ["signature", "rest", "size"], ["precedence"], k, "rank"), threshold)
-    closeness = F.pow(F.array_size(F.array_intersect("left_members", "right_members")), 2) / F.col("right_size")
+    shared = F.array_intersect(grams("left_carried", GRAM_SIZE), grams("right_carried", GRAM_SIZE))
+    closeness = F.pow(F.array_size(shared), 2) / F.col("right_size")
     # A pair takes one place however many signatures it shares, and so do all uncompared pairs together.
     order = [F.desc_nulls_first("closeness"), F.when(F.isnotnull("closeness"), F.col("right_precedence"))]
     place = F.dense_rank().over(Window.partitionBy("left_id").orderBy(*order))
@@ -138,8 +146,12 @@ def _family_pairs(lefts: DataFrame, members: DataFrame, threshold: float, k: int
     return placed.where(F.col("place") <= k + 1).select("left_id", "right_id")
 
 
-def _meet(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets that share a signature with enough reach, once for each such signature."""
+def _meet(left: DataFrame, right: DataFrame, threshold: float, screen: bool = False) -> DataFrame:
+    """The pairs of sets with close sketches that share a signature with enough reach, once for each such signature.
+
+    Args:
+        screen: Compute the right signatures twice, so that left ones without a partner needn't be shuffled.
+    """
     left, right = (
         rows.select("signature", *(F.col(name).alias(f"{side}_{name}") for name in _SET_COLUMNS))
         for side, rows in (("left", left), ("right", right))
@@ -152,10 +164,13 @@ def _meet(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
 
     left = left.withColumn("lane", F.explode(F.when(is_early("left"), F.lit([0, 1])).otherwise(F.lit([0]))))
     right = right.withColumn("lane", F.when(is_early("right"), 0).otherwise(1))
+    promising = possibly_among(left, right, ["signature", "lane"]) if screen else left
     # The optimizer doesn't see that signatures far outweigh their sets, and mustn't broadcast them.
-    met = splittable_join(left.hint("merge"), right, ["signature", "lane"])
+    met = splittable_join(promising.hint("merge"), right, ["signature", "lane"])
     needed = threshold * F.sqrt(F.col("left_size") * F.col("right_size"))
-    return met.where(F.least("left_reach", "right_reach") >= needed)
+    differing = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch")))
+    most_shared = F.shiftright(F.col("left_size") + F.col("right_size") - differing, 1)
+    return met.where(F.least("left_reach", "right_reach", most_shared) >= needed)
 
 
 def _level(size: Column) -> Column:
@@ -174,8 +189,7 @@ def _signatures(sets: DataFrame, threshold: float, length: int = _GRAMS_PER_SIGN
     front = (F.col("size") - F.ceil(F.col("size") * threshold**2) + witnesses).cast("int")
     # Fillers that all sets end in stand in as witnesses where fewer real grams need to be shared.
     padded = F.concat("grams", F.sequence(F.lit(1).cast("bigint"), witnesses.cast("bigint")))
-    members = F.when(F.col("size") <= _MOST_GRAMS_CARRIED, F.col("grams"))
-    laid_out = {"members": members, "grams": padded, "front": front, "witnesses": witnesses, "classes": classes}
+    laid_out = {"grams": padded, "front": front, "witnesses": witnesses, "classes": classes}
     rows = _by_class(sets.withColumns(laid_out))
     available, chosen = F.size("places"), []
     for turn in range(length):

@@ -1,11 +1,15 @@
 """How much the jobs shuffle, store and give to one task. All names and addresses are made up for the tests."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import DataFrame
 
 from dealmill.models.calls import call_topic_summary
 from dealmill.models.snapshot import MARTS, Snapshot
 from dealmill.operators.joins import possibly_among
+from dealmill.operators.similarity import nearest_texts
 from dealmill.operators.substrings import choose_anchors, substring_join
 from dealmill.plans.erasure import remaining_rows
 from dealmill.plans.journal import Journal
@@ -186,3 +190,11 @@ def test_matching_runs_in_small_tasks_and_returns_to_the_callers_session(spark,
     searched = first_arguments(monkeypatch, SearchableRecords, "match")
     assert search.match_records(spark, datasets["tiny"]).sparkSession is spark
     assert [int(searched[0].index().sparkSession.conf.get(key)) for key in TASK_SIZES] == [16 << 20, 8 << 20]
+
+
+def test_the_signatures_of_texts_that_resemble_nothing_are_not_shuffled(spark):
+    chance = random.Random(6)
+    names = [("".join(chance.choices(ascii_lowercase, k=20)),) for _ in range(500)]
+    nearest = nearest_texts(frame(spark, "text string", names), frame(spark, "text string", names[:2]), 0.8, k=3)
+    assert max(shuffles(nearest)) == len(names)
+    assert values(nearest, "left_text", "right_text") == sorted(name * 2 for name in names[:2])
