@@ -9,7 +9,8 @@ from dealmill.models.snapshot import Snapshot
 from dealmill.quality.checks import check_report, check_violations
 from dealmill.quality.reconciliation import reconcile
 from dealmill.quality.rules import RULES, Rule
-from dealmill.sources.feeds import parquet_feeds
+from dealmill.sources.feeds import feed_session, parquet_feeds
+from dealmill.sources.scratch import frees_scratch
 from dealmill.sources.store import open_store
 
 
@@ -18,9 +19,10 @@ def quality_report(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = R
     return check_report(parquet_feeds(spark, data_dir), rules)
 
 
+@frees_scratch
 def quality_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The null keys, repeated keys and orphans behind those failures, for the feeds' owners to repair."""
-    return check_violations(parquet_feeds(spark, data_dir), rules)
+    return check_violations(parquet_feeds(feed_session(spark, data_dir), data_dir), rules)
 
 
 def staging_reconciliation(

@@ -15,6 +15,7 @@ from dealmill.plans.erasure import remaining_rows
 from dealmill.plans.journal import Journal
 from dealmill.plans.refresh import refresh
 from dealmill.plans.warehouse import Warehouse
+from dealmill.quality import queries as quality
 from dealmill.search import queries as search
 from dealmill.search import resolution
 from dealmill.search.matching import PreparedSearches, SearchableRecords
@@ -198,3 +199,9 @@ def test_the_signatures_of_texts_that_resemble_nothing_are_not_shuffled(spark):
     nearest = nearest_texts(frame(spark, "text string", names), frame(spark, "text string", names[:2]), 0.8, k=3)
     assert max(shuffles(nearest)) == len(names)
     assert values(nearest, "left_text", "right_text") == sorted(name * 2 for name in names[:2])
+
+
+def test_violations_are_sought_in_small_tasks(spark, datasets, monkeypatch):
+    checked = first_arguments(monkeypatch, quality, "check_violations")
+    assert quality.quality_violations(spark, datasets["tiny"]).sparkSession is spark
+    assert [int(checked[0]["product_events"].sparkSession.conf.get(key)) for key in TASK_SIZES] == [16 << 20, 8 << 20]
