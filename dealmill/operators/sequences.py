@@ -94,11 +94,16 @@ def _so_far(keys: Sequence[str], order: Sequence[Column | str], last: int = Wind
 def _in_ranges(
     rows: DataFrame, keys: list[str], order: Sequence[Column | str], columns: Sequence[str], total: Callable
 ) -> DataFrame:
-    """Each row with its ``_range`` and, as ``_before``, the columns' totals over its group's earlier ranges."""
+    """Each row with its ``_range`` and, as ``_before``, the columns' totals over its group's earlier ranges.
+
+    Each range is a partition of its own. Left to a window, they would be dealt by hash, several to some tasks.
+    """
     ranges = pin(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranges.groupBy(*keys, "_range").agg(*(total(name).alias(name) for name in columns))
     before = F.struct(*(total(name).over(_so_far(keys, ["_range"], last=-1)).alias(name) for name in columns))
-    return splittable_join(ranges, pin(totals.select(*keys, "_range", before.alias("_before"))), [*keys, "_range"])
+    starts = pin(totals.select(*keys, "_range", before.alias("_before")))
+    last_range = starts.agg(or_zero(F.max("_range"))).first()[0]
+    return splittable_join(ranges, starts, [*keys, "_range"]).repartitionById(last_range + 1, "_range")
 
 
 def _split_by_size(rows: DataFrame, key: str, max_window_rows: int) -> tuple[DataFrame, DataFrame | None]:

@@ -17,7 +17,13 @@ from dealmill.functions.text import contains_pattern
 from dealmill.operators.components import connected_components, links_by_shared_value
 from dealmill.operators.joins import among, lookup, not_among
 from dealmill.operators.markov import AbsorbingChain, chances_through
-from dealmill.operators.sequences import with_next, with_position
+from dealmill.operators.sequences import (
+    with_next,
+    with_position,
+    with_running_extreme,
+    with_running_max,
+    with_running_sums,
+)
 from dealmill.operators.similarity import nearest_texts
 from dealmill.operators.substrings import choose_anchors, substring_join
 from dealmill.session import session_settings
@@ -214,3 +220,21 @@ def test_a_large_chain_is_solved_on_the_cluster_with_the_same_result(spark):
     moves = frame(spark, "source string, target string, count bigint", [(*pair, n) for pair, n in counts.items()])
     in_memory = chances_through(moves, "start", "won").where("chance > 0")
     assert_same_frames(chances_through(moves, "start", "won", max_moves_in_memory=0), in_memory)
+
+
+@pytest.mark.parametrize(
+    "running, expected",
+    [
+        (lambda rows: with_running_max(rows.drop("total"), ["id"], "id", "total"), "id"),
+        (lambda rows: with_running_extreme(rows, "key", ["id"], "total", lowest=True, max_window_rows=10), "0"),
+        (lambda rows: with_running_sums(rows, "key", ["id"], ["total"], max_window_rows=10), "id * (id + 1) div 2"),
+    ],
+    ids=["max", "extreme", "sums"],
+)
+def test_no_task_sorts_more_than_one_range_of_a_running_total(spark, running, expected):
+    rows = spark.range(1200).withColumns({"key": F.col("id") % 1, "total": F.col("id")})
+    settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        placed = running(rows).select(F.spark_partition_id().alias("task"), F.expr(f"total = {expected} AS is_right"))
+        sizes = values(placed.groupBy("task").agg(F.count_if("is_right").alias("rows")), "rows")
+    assert sum(sizes) == 1200 and max(sizes) < 150
